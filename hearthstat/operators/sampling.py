@@ -72,13 +72,18 @@ def split_within_groups(
     )
 
 
+def class_sizes(rows: DataFrame, label: str) -> tuple[int, int]:
+    """How many rows have label 0 and label 1."""
+    return tuple(rows.selectExpr(f"count_if({label} = 0)", f"count_if({label} = 1)").collect()[0])
+
+
 def oversample(rows: DataFrame, label: str, identity: Sequence[str], seed: int = DEFAULT_SEED) -> DataFrame:
     """Balance two classes by redrawing rows of the rarer one uniformly, with replacement.
 
     Adds how many ``copies`` of each row the balanced set holds, the ``class_rows`` that both classes then
     have, and the row's random ``rank`` in its class.
     """
-    sizes = roll_up(rows, [], {"zeros": f"count_if({label} = 0)", "ones": f"count_if({label} = 1)"}).first()
+    sizes = class_sizes(rows, label)
     rare_rows, class_rows = sorted(sizes)
     draws = rows.sparkSession.range(class_rows - rare_rows if rare_rows else 0).select(
         F.lit(sizes.index(rare_rows)).alias(label),

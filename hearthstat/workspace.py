@@ -34,6 +34,10 @@ class Workspace:
         """The table that an earlier job stored in the output folder, or else the result of ``build``."""
         return self.store.read(table) if self.output_dir and self.store.has(table) else build()
 
+    def stored_once(self, table: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """Like ``stored_or``, but a table that had to be built is stored for the next run."""
+        return self.stored_or(table, lambda: self.store.replace(table, build()))
+
     def store_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several independent tables side by side and return them as read back."""
         writes = [partial(self.store.replace, name, rows) for name, rows in tables.items()]
