@@ -1,11 +1,6 @@
-"""Column expressions. Each takes column names or Columns and stays inside the JVM."""
+"""Builders of Spark SQL expressions.
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-ColumnLike = Column | str
-
-
-def column(value: ColumnLike) -> Column:
-    """Turn a column name or SQL expression into a Column."""
-    return F.expr(value) if isinstance(value, str) else value
+Each takes expressions as text, such as a column name, and returns one for ``selectExpr``, ``where`` or
+``derive``. All use built-in functions only. As text, a whole formula reaches the JVM in one call, and
+formulas can stand in module-level tables before a session exists.
+"""

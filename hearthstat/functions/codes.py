@@ -2,63 +2,52 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from hearthstat.functions import ColumnLike, column
-from hearthstat.functions.numbers import extract_number
-
 # All years in this library are Minguo years: the Gregorian year minus this offset.
 MINGUO_OFFSET = 1911
 TOWN_CODE_WIDTH = 8
 VILLAGE_CODE_WIDTH = 11
 
 
-def parse_year(label: ColumnLike) -> Column:
-    """The year of a label such as ``108``, ``108Y`` or ``108年``; null for any other text."""
-    return extract_number(label, r"(?U)\A\s*([0-9]+)\s*[Y年]?\s*\z", "int")
+def parse_year(label: str) -> str:
+    """The year of a label such as ``108``, ``108Y`` or ``108年``; null for other text."""
+    return f"try_cast(trim(TRAILING 'Y年' FROM {label}) AS int)"
 
 
-def leading_year(text: ColumnLike) -> Column:
+def leading_year(text: str) -> str:
     """The first three characters as a year, if they are digits."""
-    return extract_number(text, r"\A([0-9]{3})", "int")
+    return f"IF({text} RLIKE '^[0-9]{{3}}', int(substr({text}, 1, 3)), NULL)"
 
 
-def split_period(label: ColumnLike) -> dict[str, Column]:
+def split_period(label: str) -> dict[str, str]:
     """The ``year`` and ``season`` of a label such as ``099Q4``."""
-    return {
-        "year": extract_number(label, r"\A([0-9]+)Q[0-9]\z", "int"),
-        "season": extract_number(label, r"\A[0-9]+Q([0-9])\z", "int"),
-    }
+    return {name: f"try_cast(get(split({label}, 'Q'), {at}) AS int)" for at, name in enumerate(("year", "season"))}
 
 
-def minguo_year(gregorian_year: ColumnLike) -> Column:
+def minguo_year(gregorian_year: str) -> str:
     """Convert a Gregorian year."""
-    return column(gregorian_year) - MINGUO_OFFSET
+    return f"({gregorian_year} - {MINGUO_OFFSET})"
 
 
-def calendar_age(year: ColumnLike, birthday: ColumnLike) -> Column:
+def calendar_age(year: str, birthday: str) -> str:
     """The age reached during ``year``, ignoring month and day."""
-    return column(year) - minguo_year(F.year(column(birthday)))
+    return f"({year} + {MINGUO_OFFSET} - year({birthday}))"
 
 
-def town_code(code: ColumnLike) -> Column:
+def town_code(code: str) -> str:
     """Restore the leading zero of a town code that was stored as a number."""
-    code = column(code)
-    return F.when(F.length(code) == TOWN_CODE_WIDTH - 1, F.concat(F.lit("0"), code)).otherwise(code)
+    return f"IF(length({code}) = {TOWN_CODE_WIDTH - 1}, concat('0', {code}), {code})"
 
 
-def resident_village_code(code: ColumnLike) -> Column:
+def resident_village_code(code: str) -> str:
     """Prefix one zero to a person's village code unless it has full width. It is never cut or filled up."""
-    code = column(code)
-    return F.when(F.length(code) == VILLAGE_CODE_WIDTH, code).otherwise(F.concat(F.lit("0"), code))
+    return f"IF(length({code}) = {VILLAGE_CODE_WIDTH}, {code}, concat('0', {code}))"
 
 
-def village_code(hyphenated: ColumnLike) -> Column:
+def village_code(hyphenated: str) -> str:
     """The village table's id in the form that person records use."""
-    return F.replace(column(hyphenated), F.lit("-"))
+    return f"replace({hyphenated}, '-')"
 
 
-def bracketed_code(address: ColumnLike) -> Column:
+def bracketed_code(address: str) -> str:
     """The first run of digits directly enclosed in square brackets."""
-    return extract_number(address, r"\[([0-9]+)\]", "bigint")
+    return rf"try_cast(regexp_substr({address}, r'(?<=\[)[0-9]+(?=\])') AS bigint)"

@@ -4,58 +4,52 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from hearthstat.functions import ColumnLike, column
-from hearthstat.functions.text import blank_to_null
-
-
-def extract_number(text: ColumnLike, pattern: str, data_type: str) -> Column:
-    """Group 1 of ``pattern`` as a number; null without a match or if it does not fit the type."""
-    return blank_to_null(F.regexp_extract(column(text), pattern, 1)).try_cast(data_type)
-
-
-def to_number(text: ColumnLike) -> Column:
+def to_number(text: str) -> str:
     """Digits with an optional minus and fraction. Markers such as ``-``, ``…`` or ``NaN`` give null."""
-    return extract_number(text, r"\A(-?[0-9]+(?:\.[0-9]+)?)\z", "double")
+    return rf"IF({text} RLIKE r'\A-?[0-9]+(\.[0-9]+)?\z', double({text}), NULL)"
 
 
-def to_digits(text: ColumnLike) -> Column:
+def to_digits(text: str) -> str:
     """Text made of nothing but digits as a bigint; anything else gives null."""
-    return extract_number(text, r"\A([0-9]+)\z", "bigint")
+    return rf"IF({text} RLIKE r'\A[0-9]+\z', try_cast({text} AS bigint), NULL)"
+
+
+def to_whole(number: str) -> str:
+    """A number as a bigint, or null if it has a fraction."""
+    return f"IF({number} % 1 = 0, try_cast({number} AS bigint), NULL)"
 
 
-def ratio(numerator: ColumnLike, denominator: ColumnLike, digits: int | None = None) -> Column:
-    """A quotient that is null for a zero divisor, optionally rounded half away from zero.
+def ratio(numerator: str, denominator: str, digits: int | None = None, per: int = 1) -> str:
+    """A quotient ``per`` so many, null for a zero divisor, optionally rounded half away from zero.
 
-    Spark rounds the decimal form of a double, so a quotient of integers that is an exact tie rounds as
-    one. Scale the numerator, not the result, to keep that property.
+    Spark rounds the decimal form of a double. With the scaling done before the division, a quotient of
+    integers that is an exact tie therefore rounds as one.
     """
-    quotient = F.try_divide(column(numerator), column(denominator))
-    return quotient if digits is None else F.round(quotient, digits)
+    scaled = numerator if per == 1 else f"({numerator}) * {per}"
+    quotient = f"try_divide({scaled}, {denominator})"
+    return quotient if digits is None else f"round({quotient}, {digits})"
 
 
-def flag_above(value: ColumnLike, threshold: ColumnLike | float) -> Column:
+def flag_above(value: str, threshold: str | float) -> str:
     """1 if strictly above the threshold, else 0, also when either side is null."""
-    return F.when(column(value) > column(threshold), 1).otherwise(0)
+    return f"IF({value} > {threshold}, 1, 0)"
 
 
-def sigmoid(log_odds: ColumnLike) -> Column:
+def sigmoid(log_odds: str) -> str:
     """Log-odds as a probability."""
-    return 1 / (1 + F.exp(F.negative(column(log_odds))))
+    return f"(1 / (1 + exp(-({log_odds}))))"
 
 
-def equal_width_bin(value: ColumnLike, low: ColumnLike, high: ColumnLike, bins: int) -> Column:
+def equal_width_bin(value: str, low: str, high: str, bins: int) -> str:
     """The bin of a value, from 0. The last bin is closed, and values outside the range give null."""
-    value, low, high = column(value), column(low), column(high)
-    position = F.coalesce(F.floor(F.try_divide(bins * (value - low), high - low)), F.lit(0))
-    return F.when(value.between(low, high), F.least(position, F.lit(bins - 1)).cast("int"))
+    position = f"coalesce(floor(try_divide({bins} * ({value} - {low}), {high} - {low})), 0)"
+    return f"IF({low} <= {value} AND {value} <= {high}, int(least({position}, {bins - 1})), NULL)"
 
 
-def band_value(value: ColumnLike, bands: Sequence[str], first: int, width: int) -> Column:
+def band_value(value: str, bands: Sequence[str], first: int, width: int) -> str:
     """Pick, among one column per equally wide band, the band that holds ``value``; null outside them.
 
     This does the work of a range join against the bands without joining.
     """
-    return F.get(F.array(*bands), F.floor((column(value) - first) / width).cast("int"))
+    return f"get(array({', '.join(bands)}), int(floor(({value} - {first}) / {width})))"

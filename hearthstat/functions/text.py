@@ -4,50 +4,40 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from hearthstat.functions import ColumnLike, column
+from hearthstat.functions.syntax import literal
 
 # Without (?U), Java's \s misses the ideographic and no-break spaces that pad report labels.
-WHITE_SPACE = r"(?U)\s+"
-
-
-def blank_to_null(text: ColumnLike) -> Column:
-    """Null for empty text."""
-    return F.nullif(column(text), F.lit(""))
+_WHITE_SPACE = literal(r"(?U)\s+")
 
 
-def strip_whitespace(text: ColumnLike) -> Column:
+def strip_whitespace(text: str) -> str:
     """Remove all Unicode white space, also between characters."""
-    return F.regexp_replace(column(text), WHITE_SPACE, "")
+    return f"regexp_replace({text}, {_WHITE_SPACE}, '')"
 
 
-def pick_token(text: ColumnLike, index: int = 1) -> Column:
+def pick_token(text: str, index: int = 1) -> str:
     """One piece of untrimmed text split at white space, or null if there are too few.
 
     Leading white space makes piece 0 empty, so piece 1 of an indented bilingual label is its first word.
     """
-    return F.get(F.split(column(text), WHITE_SPACE), index)
+    return f"get(split({text}, {_WHITE_SPACE}), {index})"
 
 
-def recode(value: ColumnLike, codes: Mapping) -> Column:
+def recode(value: str, codes: Mapping) -> str:
     """Look a value up in a small mapping; anything unmapped gives null."""
-    table = F.create_map(*(F.lit(item) for pair in codes.items() for item in pair))
-    return F.try_element_at(table, column(value))
+    return f"map({', '.join(literal(item) for pair in codes.items() for item in pair)})[{value}]"
 
 
-def repair_name(name: ColumnLike, repairs: Mapping[str, str]) -> Column:
+def repair_name(name: str, repairs: Mapping[str, str]) -> str:
     """Replace names that match a misspelling as a whole, and keep all others."""
-    return F.coalesce(recode(name, repairs), column(name))
+    return f"coalesce({recode(name, repairs)}, {name})"
 
 
-def repair_characters(name: ColumnLike, repairs: Mapping[str, str]) -> Column:
+def repair_characters(name: str, repairs: Mapping[str, str]) -> str:
     """Replace variant characters wherever they occur in a name."""
-    return F.translate(column(name), "".join(repairs), "".join(repairs.values()))
+    return f"translate({name}, {literal(''.join(repairs))}, {literal(''.join(repairs.values()))})"
 
 
-def display_label(feature: ColumnLike, labels: Mapping[str, str]) -> Column:
+def display_label(feature: str, labels: Mapping[str, str]) -> str:
     """A feature's display label. The query fails on a feature that has none."""
-    failure = F.raise_error(F.concat(F.lit("no display label for feature "), column(feature)))
-    return F.coalesce(recode(feature, labels), failure)
+    return f"coalesce({recode(feature, labels)}, raise_error(concat('no display label for feature ', {feature})))"

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthstat.functions.numbers import equal_width_bin
+from hearthstat.functions.syntax import array_of
 from hearthstat.learning.moments import INFLATION_LIMIT, Moments
 from hearthstat.operators.aggregates import roll_up
 from hearthstat.runtime import small_table
@@ -18,7 +19,7 @@ def per_feature(rows: DataFrame, names: Sequence[str], keep: Sequence[str], arra
     """One row per row and ``feature``, with its ``feature_value`` and its entry of each of ``arrays``."""
     return rows.selectExpr("*", "posexplode(features) AS (position, feature_value)").selectExpr(
         *keep,
-        f"array({', '.join(map(repr, names))})[position] AS feature",
+        f"{array_of(names)}[position] AS feature",
         "feature_value",
         *(f"{name}[position] AS {name}" for name in arrays),
     )
@@ -54,7 +55,7 @@ def split_histogram(rows: DataFrame, names: Sequence[str], bins: int) -> DataFra
     binned = (
         per_feature(rows, names, ["split"])
         .join(F.broadcast(ranges), "feature")
-        .withColumn("bin", equal_width_bin("feature_value", "low", "high", bins))
+        .selectExpr("*", f"{equal_width_bin('feature_value', 'low', 'high', bins)} AS bin")
         .where("bin IS NOT NULL")
     )
     every_bin = ranges.selectExpr("*", f"explode(sequence(0, {bins - 1})) AS bin")

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 
+from hearthstat.functions.syntax import array_of
 from hearthstat.operators.aggregates import roll_up
 
 CLIP_LIMIT = 3.0
@@ -52,4 +53,4 @@ def _shifted_and_divided(values: str, shifts: Sequence[float], divisors: Sequenc
 
 
 def _literal(numbers: Sequence[float]) -> str:
-    return f"CAST(array({', '.join(f'{float(number)!r}D' for number in numbers)}) AS array<double>)"
+    return f"CAST({array_of(numbers)} AS array<double>)"

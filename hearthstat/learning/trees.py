@@ -22,6 +22,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthstat.functions.syntax import array_of
 from hearthstat.learning.ensemble import TreeEnsemble, load_ensemble
 from hearthstat.learning.tuning import Point, Search, TrainingSet, held_out_scores
 from hearthstat.runtime import concurrently, scratch_folder
@@ -72,7 +73,7 @@ class FittedTrees:
             "id AS node_no",
             "leftChild AS left_no",
             "rightChild AS right_no",
-            f"IF(leftChild < 0, '', array({', '.join(map(repr, self.names))})[split.featureIndex]) AS feature",
+            f"IF(leftChild < 0, '', {array_of(self.names)}[split.featureIndex]) AS feature",
             f"IF(leftChild < 0, 0D, {threshold}) AS threshold",
             f"{self._node_value} AS leaf_value",
             "rawCount AS cover",

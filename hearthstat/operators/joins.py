@@ -21,7 +21,8 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
 def side_by_side(keys: Sequence[str], tables: Iterable[DataFrame]) -> DataFrame:
     """The full outer join of tables with unique, non-null ``keys``, in one shuffle however many there are."""
     stacked = union_all(tables)
-    return stacked.groupBy(*keys).agg(*(F.expr(f"max({name}) AS {name}") for name in stacked.columns if name not in keys))
+    values = [F.expr(f"max({name}) AS {name}") for name in stacked.columns if name not in keys]
+    return stacked.groupBy(*keys).agg(*values)
 
 
 def lookup(
@@ -31,11 +32,12 @@ def lookup(
     how: str = "left",
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
-    """Join facts to a derived table of narrow rows, broadcasting it only after counting it.
+    """Join facts to a derived table of narrow rows, broadcasting it only after checking its size.
 
     Spark cannot tell beforehand that an aggregate of a huge table is tiny, and would shuffle the facts by
     a skewed key. Beyond the limit the join is a plain shuffle of both sides, which is the shape that
     adaptive execution needs to split hot keys.
     """
     table = checkpoint(table)
-    return facts.join(F.broadcast(table) if table.count() <= max_broadcast_rows else table, list(keys), how)
+    is_small = table.offset(max_broadcast_rows).isEmpty()
+    return facts.join(F.broadcast(table) if is_small else table, list(keys), how)

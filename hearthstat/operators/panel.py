@@ -4,44 +4,47 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from hearthstat.functions.numbers import flag_above
+from hearthstat.operators.columns import derive
 
 
 def compare_with_previous(
     panel: DataFrame, area: Sequence[str], period: str, value: str, previous: str, rose: str
 ) -> DataFrame:
     """Add the area's ``previous`` value, however far back, and whether the value ``rose`` since."""
-    history = Window.partitionBy(*area).orderBy(period)
-    return panel.withColumn(previous, F.lag(value).over(history)).withColumn(rose, flag_above(value, previous))
+    lagged = panel.selectExpr("*", f"lag({value}) OVER ({_history(area, period)}) AS {previous}")
+    return lagged.selectExpr("*", f"{flag_above(value, previous)} AS {rose}")
 
 
 def compare_with_next(
     panel: DataFrame, area: Sequence[str], period: str, value: str, following: str, will_rise: str
 ) -> DataFrame:
     """Add the area's ``following`` value, however far ahead, and whether the value ``will_rise`` to it."""
-    history = Window.partitionBy(*area).orderBy(period)
-    return panel.withColumn(following, F.lead(value).over(history)).withColumn(will_rise, flag_above(following, value))
+    led = panel.selectExpr("*", f"lead({value}) OVER ({_history(area, period)}) AS {following}")
+    return led.selectExpr("*", f"{flag_above(following, value)} AS {will_rise}")
 
 
 def forward_fill(panel: DataFrame, area: Sequence[str], period: str, columns: Sequence[str]) -> DataFrame:
     """Replace nulls by the area's latest earlier value, in each column separately."""
-    so_far = Window.partitionBy(*area).orderBy(period).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return panel.withColumns({name: F.last(name, ignorenulls=True).over(so_far) for name in columns})
+    so_far = f"{_history(area, period)} ROWS UNBOUNDED PRECEDING"
+    return derive(panel, **{name: f"last({name}) IGNORE NULLS OVER ({so_far})" for name in columns})
 
 
 def change_over_periods(
-    figures: DataFrame, report: str, area: str, period: Sequence[str], value: str, steps: int, digits: int
+    figures: DataFrame, series: Sequence[str], period_number: str, value: str, steps: int, digits: int
 ) -> DataFrame:
-    """Add the ``change`` from the area's value ``steps`` entries earlier in the report's list of periods.
+    """Add the exact ``change`` from the value that the same series had ``steps`` period numbers earlier.
 
-    The list is shared by all areas of a report. An area with a gap thus gets a null change, where a plain
-    lag would compare it with the wrong period. Windows hold at most the figures of one report file.
+    A series with a gap there gets a null change, where a plain lag would compare it with the wrong period.
     """
-    entry = F.dense_rank().over(Window.partitionBy(report).orderBy(*period))
-    earlier = Window.partitionBy(report, area).orderBy("_entry").rangeBetween(-steps, -steps)
-    exact = F.expr(f"try_cast({value} AS decimal(36, 16))")
-    change = F.round(exact - F.max(exact).over(earlier), digits).cast("double")
-    return figures.withColumn("_entry", entry).withColumn("change", change).drop("_entry")
+    exact = f"try_cast({value} AS decimal(36, 16))"
+    earlier = f"{_history(series, '_period')} RANGE BETWEEN {steps} PRECEDING AND {steps} PRECEDING"
+    return figures.selectExpr("*", f"{period_number} AS _period", f"{exact} AS _exact").selectExpr(
+        "* EXCEPT (_period, _exact)", f"double(round(_exact - max(_exact) OVER ({earlier}), {digits})) AS change"
+    )
+
+
+def _history(area: Sequence[str], period: str) -> str:
+    return f"PARTITION BY {', '.join(area)} ORDER BY {period}"

@@ -6,6 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from hearthstat.functions.syntax import all_present
+
 MAX_NAMED_FILES = 50
 
 
@@ -15,7 +17,7 @@ class LayoutError(ValueError):
 
 def rows_with_nulls(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """The rows with a null in any of ``columns``, by default in any column."""
-    return rows.where(" OR ".join(f"`{name}` IS NULL" for name in columns or rows.columns))
+    return rows.where(f"NOT ({all_present(columns or rows.columns)})")
 
 
 def name_nulls(rows: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> DataFrame:

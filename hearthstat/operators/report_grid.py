@@ -1,8 +1,9 @@
 """Tidy report workbooks, given as cells, by declared layouts.
 
 Cells have the columns ``file_name, sheet_no, sheet_name, row_no, col_no, cell_text``. A layout says where
-an area's name and figures stand. Any number of layouts and workbooks are handled in one scan and one
-shuffle. A task needs no more than one workbook's figures at a time, which the spreadsheet format bounds.
+an area's name and figures stand; the row or column that holds them is the area's *line*. Any number of
+layouts and workbooks are handled in one scan and one shuffle. A task needs no more than one workbook's
+figures at a time, which the spreadsheet format bounds.
 """
 
 from __future__ import annotations
@@ -13,38 +14,41 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from hearthstat.functions.codes import leading_year
-from hearthstat.functions.numbers import to_number
-from hearthstat.functions.text import repair_name
+from hearthstat.functions.numbers import to_number, to_whole
+from hearthstat.functions.syntax import array_of, first_match, literal, named
+from hearthstat.functions.text import recode
 from hearthstat.operators.aggregates import roll_up
 
+_COLUMNS_PRESENT = "bit_or(shiftleft(1L, col_no))"
+
 
 @dataclass(frozen=True)
 class Check:
-    """A guard against shifted or incomplete sheets: each sheet needs ``times`` lines for which ``holds``.
+    """A guard against shifted or incomplete sheets. Conditions and values are SQL over a cell.
 
-    A line is the row or column of one area. All other attributes but ``name`` are SQL expressions.
+    A sheet passes if exactly ``times`` of its complete lines have an inspected cell that is as expected.
 
     Attributes:
-        holds: Condition on the line's ``inspected`` text, or on its being ``complete`` in all cells.
-        found: What to report for a sheet, from its ``inspected`` text or the count of lines that ``held``.
         sheets: Array of the sheets that must pass. If one fails, the workbook's year gives no figures.
-        inspected_cell: Condition for the cell whose text is ``inspected``.
+        inspected: Condition for the cells to look at, at most one per line.
+        expected: Condition that such a cell should meet.
+        shown: What to report of an inspected cell. Without it, the number of good lines is reported.
     """
 
     name: str
-    holds: str
-    found: str
     sheets: str
-    inspected_cell: str = "false"
+    inspected: str
+    expected: str = "true"
+    shown: str | None = None
     times: int = 1
 
 
-UNCHECKED = Check("none", holds="false", found="NULL", sheets="array()")
+UNCHECKED = Check("none", sheets="array()", inspected="false")
 
 
 @dataclass(frozen=True)
 class Layout:
-    """Where one kind of report keeps its figures. Conditions are SQL over a cell and its ``year``.
+    """Where one kind of report keeps its figures. Conditions and values are SQL over a cell.
 
     Attributes:
         applies_to: Condition on the file or sheet name.
@@ -52,10 +56,10 @@ class Layout:
         line: ``row_no`` if each area has a row, ``col_no`` if each has a column.
         area_cell: Condition for the cell that names a line's area.
         area_name: The area's name, from that cell's text. Lines with none, or an empty one, are left out.
-        measures: The condition for each measure's cell. It may use ``row_label`` if ``label_cell`` is set.
+        measures: Each measure, and the value that ``position`` has in its cells.
+        label_cell: If set, only this cell of a row is matched by ``position``, and decides for the whole row.
         counts: The measures that must be whole numbers.
-        label_cell: Condition for the cell that labels its row.
-        complete_lines_only: Whether a line needs its name and all its figure cells to count.
+        min_columns: How many cells a row needs to be complete. Other rows are left out.
         year_source: The column whose first three characters are the year.
     """
 
@@ -65,52 +69,58 @@ class Layout:
     line: str
     area_cell: str
     area_name: str
-    measures: Mapping[str, str]
-    counts: Sequence[str] = ()
+    position: str
+    measures: Mapping[str, int | str]
     label_cell: str | None = None
-    complete_lines_only: bool = False
+    counts: Sequence[str] = ()
+    min_columns: int = 0
     year_source: str = "file_name"
     check: Check = UNCHECKED
 
 
-def tidy_areas(
-    cells: DataFrame, layouts: Sequence[Layout], workbook: Sequence[str] = (), renamed: Mapping[str, str] | None = None
-) -> DataFrame:
-    """One row per workbook, ``report``, ``year`` and ``area``, with its ``figures`` in the layout's order.
+def read_figures(cells: DataFrame, layouts: Sequence[Layout], workbook: Sequence[str] = ()) -> DataFrame:
+    """The cells of every area's line in the workbooks that pass: ``report, year, area, measure, figure``.
 
-    ``workbook`` names the columns that tell apart workbooks of the same report and year, and ``renamed``
-    maps former area names to current ones. Missing cells and non-numbers give null figures, and repeated
-    cells count once.
+    ``workbook`` names the columns that tell apart workbooks of the same report and year. The cell that
+    ``names_area`` is included, so an area without any figure is still there. Non-numbers are null figures.
     """
-    issue = [*workbook, "report", "year"]
-    read = _identify(cells, layouts).where(f"year IS NOT NULL AND ({_in_region(layouts)})")
-    lines = _lines(_label_rows(read.repartition(*workbook, "year"), layouts, issue), layouts, issue)
+    issue = ", ".join([*workbook, "year", "report"])
+    line = f"OVER (PARTITION BY {issue}, sheet_no, line)"
+    labelled = any(layout.label_cell for layout in layouts)
+    row_measure = f"max(row_measure) OVER (PARTITION BY {issue}, sheet_no, row_no)" if labelled else "NULL"
+    in_region = " OR ".join(f"({layout.applies_to}) AND ({layout.region})" for layout in layouts)
     required = _per_report(layouts, lambda layout: f"{layout.check.times} * size({layout.check.sheets})")
-    checked = lines.selectExpr("*", f"count_if(holds) OVER (PARTITION BY {', '.join(issue)}) = {required} AS passed")
-    figures = ", ".join(f"max(figure_{slot})" for slot in _slots(layouts))
-    counted = _per_report(layouts, lambda layout: "complete" if layout.complete_lines_only else "true")
-    usable = checked.where(f"passed AND area != '' AND {counted}")
-    if renamed:
-        usable = usable.withColumn("area", repair_name("area", renamed))
-    return roll_up(usable, [*issue, "area"], {"figures": f"array({figures})"})
-
-
-def measure_columns(layout: Layout) -> list[str]:
-    """Select expressions that turn ``figures`` into one typed column per measure."""
-    return [
-        f"try_cast(figures[{slot}] AS {'bigint' if name in layout.counts else 'double'}) AS {name}"
-        for slot, name in enumerate(layout.measures)
-    ]
-
-
-def melt_figures(areas: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
-    """Replace ``figures`` by one row per ``measure`` and ``figure``. Null figures keep their row."""
-    names = _per_report(layouts, lambda layout: f"array({', '.join(map(repr, layout.measures))})")
-    return areas.selectExpr("*", f"posexplode({names}) AS (slot, measure)").selectExpr(
-        "* EXCEPT (slot, figures)", "figures[slot] AS figure"
+    return (
+        _describe(cells.where(in_region), layouts, workbook)
+        .repartition(*workbook, "year")
+        .selectExpr(
+            "* EXCEPT (area, measure)",
+            f"coalesce({row_measure}, measure) AS measure",
+            "area IS NOT NULL AS names_area",
+            f"max(area) {line} AS area",
+            f"{_is_complete(layouts, f'{_COLUMNS_PRESENT} {line}')} AS complete",
+        )
+        .selectExpr("*", f"count_if(as_expected AND complete) OVER (PARTITION BY {issue}) AS good_lines")
+        .where(f"good_lines = {required} AND complete AND area != '' AND year IS NOT NULL")
     )
 
 
+def measure_aggregate(layout: Layout, measure: str) -> str:
+    """The aggregate over an area's ``read_figures`` rows that gives one measure as a typed column."""
+    return f"max(IF(measure = '{measure}', {to_whole('figure') if measure in layout.counts else 'figure'}, NULL))"
+
+
+def long_figures(figures: DataFrame, layouts: Sequence[Layout], workbook: Sequence[str]) -> DataFrame:
+    """One row per workbook, report, year, area and measure. A missing cell gives a null ``figure``."""
+    all_measures = _per_report(layouts, lambda layout: array_of(layout.measures))
+    counts = array_of(name for layout in layouts for name in layout.counts)
+    entries = figures.selectExpr(
+        "* EXCEPT (measure)", f"explode(IF(names_area, {all_measures}, array(measure))) AS measure"
+    ).where("measure IS NOT NULL")
+    figure = f"max(IF(names_area OR figure % 1 != 0 AND array_contains({counts}, measure), NULL, figure))"
+    return roll_up(entries, [*workbook, "report", "year", "area", "measure"], {"figure": figure})
+
+
 def check_sheets(cells: DataFrame, layouts: Sequence[Layout], workbook: Sequence[str]) -> DataFrame:
     """One row per sheet that a check requires: ``check_name``, what was ``found`` and whether it ``passed``.
 
@@ -118,102 +128,57 @@ def check_sheets(cells: DataFrame, layouts: Sequence[Layout], workbook: Sequence
     """
     layouts = [layout for layout in layouts if layout.check is not UNCHECKED]
     issue = [*workbook, "report", "year"]
-    lines = _lines(_identify(cells_in_use(cells, layouts), layouts), layouts, issue)
-    required = lines.selectExpr(
-        "* EXCEPT (sheet_no)",
-        "sheet_no AS own_sheet",
-        f"explode({_per_report(layouts, lambda layout: layout.check.sheets)}) AS sheet_no",
-    )
-    evidence = {
-        "held": "count_if(holds AND own_sheet = sheet_no)",
-        "inspected": "max(inspected) FILTER (WHERE own_sheet = sheet_no)",
-    }
-    return roll_up(required, [*issue, "sheet_no"], evidence).selectExpr(
+    per_line = {"good": f"bool_or(as_expected) AND {_is_complete(layouts, _COLUMNS_PRESENT)}", "shown": "max(shown)"}
+    lines = roll_up(_describe(cells_in_use(cells, layouts), layouts, workbook), [*issue, "sheet_no", "line"], per_line)
+    required = lines.selectExpr("*", f"explode({_per_report(layouts, lambda layout: layout.check.sheets)}) AS sheet")
+    per_sheet = {"good_lines": "count_if(good AND sheet_no = sheet)", "shown": "max(IF(sheet_no = sheet, shown, NULL))"}
+    return roll_up(required, [*issue, "sheet"], per_sheet).selectExpr(
         *issue,
-        "sheet_no",
-        f"{_per_report(layouts, lambda layout: repr(layout.check.name))} AS check_name",
-        f"{_per_report(layouts, lambda layout: f'string({layout.check.found})')} AS found",
-        f"held = {_per_report(layouts, lambda layout: layout.check.times)} AS passed",
+        "sheet AS sheet_no",
+        f"{_per_report(layouts, lambda layout: literal(layout.check.name))} AS check_name",
+        f"{_per_report(layouts, lambda layout: 'shown' if layout.check.shown else 'string(good_lines)')} AS found",
+        f"good_lines = {_per_report(layouts, lambda layout: layout.check.times)} AS passed",
     )
 
 
 def cells_in_use(cells: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
-    """Blank the position and text of cells that no layout reads; they only show that their sheet exists."""
-    blanked = {name: f"IF(in_region, {name}, NULL) AS {name}" for name in ("row_no", "col_no", "cell_text")}
-    return (
-        _identify(cells, layouts)
-        .selectExpr("*", f"{_in_region(layouts)} AS in_region")
-        .selectExpr(*(blanked.get(name, name) for name in cells.columns))
-    )
-
-
-def _first_match(cases: Sequence[tuple[str, object]]) -> str:
-    """SQL for the value of the first condition that holds, given that one of them does."""
-    *tested, (_, last) = cases
-    branches = " ".join(f"WHEN {condition} THEN {value}" for condition, value in tested)
-    return f"CASE {branches} ELSE {last} END" if tested else f"({last})"
-
-
-def _per_report(layouts: Sequence[Layout], part: Callable[[Layout], object]) -> str:
-    return _first_match([(f"report = '{layout.name}'", part(layout)) for layout in layouts])
-
-
-def _in_region(layouts: Sequence[Layout]) -> str:
-    return _first_match([(layout.applies_to, layout.region) for layout in layouts])
-
-
-def _slots(layouts: Sequence[Layout]) -> range:
-    return range(max(len(layout.measures) for layout in layouts))
-
-
-def _identify(cells: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
-    """Keep the cells of known reports and tag them with ``report`` and ``year``."""
-    report = _first_match([(layout.applies_to, repr(layout.name)) for layout in layouts])
+    """The cells of known reports. Those that no layout reads are blanked, and only show that their sheet exists."""
+    in_region = first_match((layout.applies_to, layout.region) for layout in layouts)
+    content = ("row_no", "col_no", "cell_text")
     return (
         cells.where(" OR ".join(f"({layout.applies_to})" for layout in layouts))
-        .selectExpr("*", f"{report} AS report")
-        .withColumn("year", leading_year(_per_report(layouts, lambda layout: layout.year_source)))
+        .selectExpr("*", f"{in_region} AS in_region")
+        .selectExpr(*(f"IF(in_region, {name}, NULL) AS {name}" if name in content else name for name in cells.columns))
     )
 
 
-def _label_rows(cells: DataFrame, layouts: Sequence[Layout], issue: Sequence[str]) -> DataFrame:
-    if not any(layout.label_cell for layout in layouts):
-        return cells
-    is_label = _per_report(layouts, lambda layout: layout.label_cell or "false")
-    row = ", ".join([*issue, "sheet_no", "row_no"])
-    return cells.selectExpr("*", f"max(IF({is_label}, cell_text, NULL)) OVER (PARTITION BY {row}) AS row_label")
-
-
-def _slot(layout: Layout) -> str:
-    return f"CASE {' '.join(f'WHEN {cell} THEN {slot}' for slot, cell in enumerate(layout.measures.values()))} END"
-
-
-def _is_count(layout: Layout) -> str:
-    return " OR ".join(f"slot = {list(layout.measures).index(name)}" for name in layout.counts) or "false"
+def _per_report(layouts: Sequence[Layout], part: Callable[[Layout], object]) -> str:
+    return first_match((f"report = '{layout.name}'", part(layout)) for layout in layouts)
+
+
+def _is_complete(layouts: Sequence[Layout], columns_present: str) -> str:
+    return f"bit_count({columns_present}) >= {_per_report(layouts, lambda layout: layout.min_columns)}"
+
+
+def _roles(layout: Layout) -> str:
+    """A struct of what a cell means under one layout."""
+    measure = recode(layout.position, {position: name for name, position in layout.measures.items()})
+    check = layout.check
+    roles = {
+        "report": literal(layout.name),
+        "year": leading_year(layout.year_source),
+        "line": layout.line,
+        "area": f"IF({layout.area_cell}, {layout.area_name}, NULL)",
+        "measure": "string(NULL)" if layout.label_cell else measure,
+        "row_measure": f"IF({layout.label_cell}, {measure}, NULL)" if layout.label_cell else "string(NULL)",
+        "as_expected": f"({check.inspected}) AND {check.expected}",
+        "shown": f"IF({check.inspected}, {check.shown}, NULL)" if check.shown else "string(NULL)",
+    }
+    return f"struct({', '.join(named(roles))})"
 
 
-def _lines(cells: DataFrame, layouts: Sequence[Layout], issue: Sequence[str]) -> DataFrame:
-    """Gather each line's area and figures, and say whether the layout's check ``holds`` for it."""
-    area = _per_report(layouts, lambda layout: f"IF({layout.area_cell}, ifnull({layout.area_name}, ''), NULL)")
-    placed = cells.withColumn("number", to_number("cell_text")).selectExpr(
-        *issue,
-        "sheet_no",
-        "number",
-        f"{_per_report(layouts, lambda layout: layout.line)} AS line",
-        f"{_per_report(layouts, _slot)} AS slot",
-        f"{area} AS area",
-        f"IF({_per_report(layouts, lambda layout: layout.check.inspected_cell)}, cell_text, NULL) AS inspected",
-    )
-    typed = placed.selectExpr("*", f"IF({_per_report(layouts, _is_count)} AND number % 1 != 0, NULL, number) AS figure")
-    gathered = {
-        "area": "max(area)",
-        "inspected": "max(inspected)",
-        "measures_present": "bit_count(bit_or(shiftleft(1L, slot)))",
-        **{f"figure_{slot}": f"max(IF(slot = {slot}, figure, NULL))" for slot in _slots(layouts)},
-    }
-    measures = _per_report(layouts, lambda layout: len(layout.measures))
-    return (
-        roll_up(typed, [*issue, "sheet_no", "line"], gathered)
-        .selectExpr("*", f"area IS NOT NULL AND measures_present = {measures} AS complete")
-        .selectExpr("*", f"{_per_report(layouts, lambda layout: layout.check.holds)} AS holds")
+def _describe(cells: DataFrame, layouts: Sequence[Layout], workbook: Sequence[str]) -> DataFrame:
+    roles = first_match((layout.applies_to, _roles(layout)) for layout in layouts)
+    return cells.selectExpr(
+        *workbook, "sheet_no", "row_no", "col_no", f"{to_number('cell_text')} AS figure", f"inline(array({roles}))"
     )

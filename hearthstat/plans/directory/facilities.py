@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthstat.functions.codes import bracketed_code
 from hearthstat.functions.numbers import ratio, to_digits
 from hearthstat.operators.aggregates import roll_up
+from hearthstat.operators.columns import derive
 from hearthstat.plans.directory.postal import postal_codes
 from hearthstat.plans.towns.panel import STUDY_YEAR, indicator_panel
 from hearthstat.runtime import concurrently, spread
@@ -41,8 +42,8 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
 def facilities_of(parsed: DataFrame, keep: Sequence[str] = ("page_id",)) -> DataFrame:
     """One row per facility and ``position`` on its page, with the postal code from its address."""
-    records = zip_records(parsed, list(keep), list(FIELD_MARKERS))
-    return records.withColumns({"quota": to_digits("quota"), "postal_code": bracketed_code("address")})
+    records = zip_records(parsed, keep, list(FIELD_MARKERS))
+    return derive(records, quota=to_digits("quota"), postal_code=bracketed_code("address"))
 
 
 def unusable_pages(parsed: DataFrame) -> DataFrame:
@@ -94,15 +95,19 @@ def facility_supply_by_town(
     space = Workspace(spark, data_dir, output_dir)
     listed = space.stored_or(DIRECTORY_TABLE, lambda: facilities_of(parse_pages(space.input("directory_pages"))))
     facilities = listed.select("county", "postal_code", "name", "address", "types", "quota").distinct()
-    supply = {"facilities": "count(*)", "public_facilities": f"count_if(types = '{PUBLIC_TYPE}')", "places": "sum(quota)"}
+    supply = {
+        "facilities": "count(*)",
+        "public_facilities": f"count_if(types = '{PUBLIC_TYPE}')",
+        "places": "sum(quota)",
+    }
     # Summing per code before the join keeps shared codes from multiplying facility rows.
     per_code = roll_up(facilities, ["county", "postal_code"], supply)
     located = attach_towns(per_code, postal_codes(space).select("zipcode", "town").distinct())
     per_town = roll_up(located, ["county", "town"], {name: f"sum({name})" for name in supply})
     return (
-        indicator_panel(space.input("demographic"), year)
+        indicator_panel(space.input("demographic"), ["age_3_6_population"], year)
         .join(per_town, ["county", "town"], "left")
         .select("town_id", "county", "town", "age_3_6_population", *supply)
         .fillna(0)
-        .withColumn("places_per_child", ratio("places", "age_3_6_population"))
+        .selectExpr("*", f"{ratio('places', 'age_3_6_population')} AS places_per_child")
     )

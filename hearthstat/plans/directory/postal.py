@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hearthstat.functions.numbers import to_digits
 from hearthstat.sources.json_documents import array_elements, json_objects
@@ -15,18 +14,15 @@ POSTAL_FIELDS = "COUNTYNAME string, TOWNNAME string, ZIPCODE variant"
 
 def tidy_postal_codes(documents: DataFrame) -> DataFrame:
     """One row per object of the readable documents. A code counts as a JSON integer or as a text of digits."""
-    as_integer = F.expr("IF(schema_of_variant(ZIPCODE) = 'BIGINT', bigint(ZIPCODE), NULL)")
-    as_text = to_digits("IF(schema_of_variant(ZIPCODE) = 'STRING', string(ZIPCODE), NULL)")
-    return (
-        json_objects(documents, "body", POSTAL_FIELDS)
-        .withColumn("code", F.coalesce(as_integer, as_text))
-        .selectExpr("COUNTYNAME AS county", "TOWNNAME AS town", "code AS zipcode")
-    )
+    code = f"""CASE schema_of_variant(ZIPCODE)
+        WHEN 'BIGINT' THEN bigint(ZIPCODE) WHEN 'STRING' THEN {to_digits("string(ZIPCODE)")} END"""
+    objects = json_objects(documents, "body", POSTAL_FIELDS)
+    return objects.selectExpr("COUNTYNAME AS county", "TOWNNAME AS town", f"{code} AS zipcode")
 
 
 def unreadable_documents(documents: DataFrame) -> DataFrame:
     """The downloads that are empty, cut off or otherwise not one JSON array."""
-    return documents.where(F.isnull(array_elements("body"))).selectExpr(
+    return documents.where(f"{array_elements('body')} IS NULL").selectExpr(
         "file_name", "IF(body IS NULL, 'no_body', 'not_a_json_array') AS reason"
     )
 

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from hearthstat.functions.codes import calendar_age, resident_village_code, village_code
 from hearthstat.functions.numbers import band_value, flag_above, to_number
+from hearthstat.functions.syntax import all_present, first_match, literal, named
 from hearthstat.functions.text import recode
 from hearthstat.operators.joins import lookup
 from hearthstat.operators.quality import profile_columns, rows_with_nulls
 from hearthstat.plans.reports.layouts import LABOR_AGE_BAND_COLUMNS
-from hearthstat.plans.towns.counties import PUBLIC_CHILDREN_RATIO, county_indicators, county_source
-from hearthstat.plans.towns.panel import STUDY_YEAR, keyed_villages
+from hearthstat.plans.reports.tidy import LABOR_TABLE
+from hearthstat.plans.towns.counties import CHILD_CARE_COVER_RATIO, PUBLIC_CHILDREN_RATIO, county_facts
+from hearthstat.plans.towns.panel import STUDY_YEAR, in_year
 from hearthstat.runtime import checkpoint, concurrently
 from hearthstat.workspace import Workspace
 
@@ -28,7 +28,12 @@ OWN_FEATURES = (
     "having_house_type_cd",
 )
 VILLAGE_FEATURES = {"population_density": "column7", "aging_index": "column11", "social_increase_rate": "column73"}
-COUNTY_FEATURES = ("house_price_income_ratio", "unemployment_rate", "public_children_ratio", "child_care_cover_ratio")
+COUNTY_FEATURES = {
+    "house_price_income_ratio": "pir",
+    "unemployment_rate": "unemployment_rate",
+    "public_children_ratio": PUBLIC_CHILDREN_RATIO,
+    "child_care_cover_ratio": CHILD_CARE_COVER_RATIO,
+}
 AREA_FEATURES = (*VILLAGE_FEATURES, *COUNTY_FEATURES)
 PERSON_FEATURES = (*OWN_FEATURES, *AREA_FEATURES, "female_labor_ratio")
 PLACE = ("county", "town", "village")
@@ -58,64 +63,72 @@ ANSWERS_KNOWN = "child_cnt IS NOT NULL AND education_cd != 6 AND having_house_ty
 HAS_LOW_INCOME = {"L": 1, "M": 1, "N": 0}
 OWNS_A_HOME = {"A": 1, "B": 0, "C1": 1, "C2": 1, "D1": 1, "D2": 1, "E": 1, "F": 1}
 
-LABOR_TABLE = "labor_force_participation_rate"
 LABOR_AGES = range(15, 45)
 FEMALE_BANDS = [f"age_{band}_female" for band in LABOR_AGE_BAND_COLUMNS]
+FEMALE_LABOR_RATIO = f"{band_value('age', FEMALE_BANDS, first=LABOR_AGES.start, width=5)} AS female_labor_ratio"
 
-# Each source also gives a flag, which tells a missing row from a row of nulls.
 COUNTY_SOURCES = {
-    "house_burden_data": {"has_housing": "true", "house_price_income_ratio": "pir"},
-    "unemployment_rate": {"has_unemployment": "true", "unemployment_rate": "total"},
-    "kindergarten_data": {"has_kindergarten": "true", "public_children_ratio": PUBLIC_CHILDREN_RATIO},
-    "childcare_coverage": {"has_childcare": "true", "child_care_cover_ratio": "child_care_cover_ratio"},
-    LABOR_TABLE: {"has_labor": "true", **{band: band for band in FEMALE_BANDS}},
+    "house_burden_data": ["pir"],
+    "unemployment_rate": ["unemployment_rate"],
+    "kindergarten_data": ["public_children", "total_children"],
+    "childcare_centers": ["enrolled"],
+    "demographic": ["age_0_2_population"],
+    LABOR_TABLE: FEMALE_BANDS,
+}
+
+# The matches that a member needs, each with the flag that tells a missing row from a row of nulls.
+MATCHES = {
+    "village": "in_villages",
+    "housing": "in_house_burden_data",
+    "unemployment": "in_unemployment_rate",
+    "kindergarten": "in_kindergarten_data",
+    "childcare": "in_childcare_centers",
+    "labor": f"in_{LABOR_TABLE}",
 }
-MATCHES = ("village", "housing", "unemployment", "kindergarten", "childcare", "labor")
 
 
 def select_cohort(records: DataFrame, year: int = STUDY_YEAR) -> DataFrame:
     """Married women of 18 to 40 with known answers, once each, with repaired and recoded attributes."""
-    attributes = {
+    age = calendar_age("year", "birthday_date")
+    columns = {
         "have_child": flag_above("child_cnt", 0),
         "addr_village_cd": resident_village_code("addr_village_cd"),
-        "age": calendar_age("year", "birthday_date"),
+        **{name: name for name in OWN_FEATURES},
+    } | {
+        "age": age,
         "low_type_cd": recode("low_type_cd", HAS_LOW_INCOME),
         "having_house_type_cd": recode("having_house_type_cd", OWNS_A_HOME),
     }
-    return (
-        records.where(f"year = {year} AND {MARRIED_WOMAN} AND {ANSWERS_KNOWN}")
-        .withColumns(attributes)
-        .where("age BETWEEN 18 AND 40")
-        .selectExpr("person_sn", "have_child", "addr_village_cd", *OWN_FEATURES)
-        .distinct()
-    )
-
-
-def female_labor_ratio(age: str) -> Column:
-    """The women's participation rate of the five-year band that holds an age."""
-    return band_value(age, FEMALE_BANDS, first=LABOR_AGES.start, width=5)
+    members = records.where(f"year = {year} AND {MARRIED_WOMAN} AND {ANSWERS_KNOWN} AND {age} BETWEEN 18 AND 40")
+    return members.selectExpr("person_sn", *named(columns)).distinct()
 
 
 def enrich_cohort(space: Workspace, cohort: DataFrame, year: int = STUDY_YEAR) -> DataFrame:
-    """Add the village and county features to every member, and a ``has_`` flag for each source that matched.
+    """Add the village and county features to every member, and the flags of ``MATCHES``.
 
     The village table grows with the data, so Spark decides by its size whether to broadcast it, and splits
     a crowded village's rows if it shuffles.
     """
     villages = (
-        keyed_villages(space.input("demographic"), year)
-        .withColumns({name: to_number(column) for name, column in VILLAGE_FEATURES.items()})
-        .withColumn("addr_village_cd", village_code("v_id"))
-        .selectExpr("addr_village_cd", *PLACE, *VILLAGE_FEATURES, "true AS has_village")
+        space.input("demographic")
+        .where(in_year(year))
+        .selectExpr(
+            f"{village_code('v_id')} AS addr_village_cd",
+            *PLACE,
+            *(f"{to_number(column)} AS {name}" for name, column in VILLAGE_FEATURES.items()),
+            "true AS in_villages",
+        )
+    )
+    counties = county_facts(space, COUNTY_SOURCES, year).selectExpr(
+        "county", *named(COUNTY_FEATURES), *FEMALE_BANDS, *(f"in_{source}" for source in COUNTY_SOURCES)
     )
-    counties = county_indicators(space, COUNTY_SOURCES, year).drop("year")
     located = cohort.join(villages, "addr_village_cd", "left")
-    return lookup(located, counties, ["county"]).withColumn("female_labor_ratio", female_labor_ratio("age"))
+    return lookup(located, counties, ["county"]).selectExpr("*", FEMALE_LABOR_RATIO)
 
 
 def complete_persons(enriched: DataFrame) -> DataFrame:
     """The members who have every column of the learning table."""
-    return enriched.selectExpr(*TABLE_COLUMNS).where(_all_present(TABLE_COLUMNS))
+    return enriched.selectExpr(*TABLE_COLUMNS).where(all_present(TABLE_COLUMNS))
 
 
 def build_person_features(space: Workspace, year: int = STUDY_YEAR) -> DataFrame:
@@ -141,12 +154,12 @@ def villages_of(persons: DataFrame) -> DataFrame:
 def labor_by_age(space: Workspace, year: int = STUDY_YEAR) -> DataFrame:
     """Women's participation per county and single age. If the year has no report, the ages stand alone."""
     rates = (
-        county_source(space, LABOR_TABLE, year)
+        county_facts(space, {LABOR_TABLE: FEMALE_BANDS}, year)
+        .where(MATCHES["labor"])
         .selectExpr("*", f"explode(sequence({LABOR_AGES[0]}, {LABOR_AGES[-1]})) AS age")
-        .withColumn("female_labor_ratio", female_labor_ratio("age"))
     )
     ages = space.spark.range(LABOR_AGES.start, LABOR_AGES.stop).selectExpr("int(id) AS age")
-    return ages.join(rates, "age", "left").select("county", "age", "female_labor_ratio")
+    return ages.join(rates, "age", "left").selectExpr("county", "age", FEMALE_LABOR_RATIO)
 
 
 def person_cohort(
@@ -166,7 +179,7 @@ def person_features(
     space = Workspace(spark, data_dir, output_dir)
     store = space.store
     enriched = enrich_cohort(space, select_cohort(space.input("simulation"), year), year)
-    matched = checkpoint(enriched.where(_all_present(f"has_{name}" for name in MATCHES)).selectExpr(*TABLE_COLUMNS))
+    matched = checkpoint(enriched.where(all_present(MATCHES.values())).selectExpr(*TABLE_COLUMNS))
     persons = complete_persons(matched)
     writes = [
         lambda: store.replace(FEATURE_TABLE, persons),
@@ -182,16 +195,16 @@ def person_join_attrition(
 ) -> DataFrame:
     """Account for every cohort member: the first source that lacks them, a null value, or kept."""
     space = Workspace(spark, data_dir, output_dir)
-    outcomes = {f"no_{name}": f"has_{name} IS NULL" for name in MATCHES}
-    outcomes |= {"null_value": f"NOT ({_all_present(TABLE_COLUMNS)})", "kept": "true"}
-    branches = " ".join(f"WHEN {applies} THEN '{name}'" for name, applies in outcomes.items())
+    outcomes = {f"no_{name}": f"{flag} IS NULL" for name, flag in MATCHES.items()}
+    outcomes |= {"null_value": f"NOT ({all_present(TABLE_COLUMNS)})", "kept": "true"}
+    outcome = first_match((applies, literal(name)) for name, applies in outcomes.items())
     counts = ", ".join(
         f"('{name}', count_if(outcome = '{name}'), count_if(outcome = '{name}' AND have_child = 1))"
         for name in outcomes
     )
     return (
         enrich_cohort(space, select_cohort(space.input("simulation"), year), year)
-        .selectExpr("have_child", f"CASE {branches} END AS outcome")
+        .selectExpr("have_child", f"{outcome} AS outcome")
         .selectExpr(f"array({counts}) AS counts")
         .selectExpr("inline(counts) AS (outcome, persons, with_child)")
     )
@@ -207,7 +220,3 @@ def labor_age_lookup(
 def village_feature_lookup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List the villages of the learning table with their seven area features, to prefill what-if forms."""
     return villages_of(person_feature_table(Workspace(spark, data_dir, output_dir)))
-
-
-def _all_present(columns: Iterable[str]) -> str:
-    return " AND ".join(f"{name} IS NOT NULL" for name in columns)

@@ -50,9 +50,8 @@ def score_persons(model: TreeEnsemble, persons: DataFrame) -> DataFrame:
     """Add the log-odds ``margin``, the probability ``score`` and the call to any rows with the 14 features."""
     return (
         model.score(with_features(persons, PERSON_FEATURES))
-        .selectExpr("* EXCEPT (features, score)", "score AS margin")
-        .withColumn("score", sigmoid("margin"))
-        .withColumn("predicted", flag_above("score", DEFAULT_CUTOFF))
+        .selectExpr("* EXCEPT (features, score)", "score AS margin", f"{sigmoid('score')} AS score")
+        .selectExpr("*", f"{flag_above('score', DEFAULT_CUTOFF)} AS predicted")
     )
 
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
-from hearthstat.functions.text import WHITE_SPACE
+from hearthstat.functions.syntax import one_of
+from hearthstat.functions.text import pick_token, strip_whitespace
 from hearthstat.operators.report_grid import Check, Layout
 
 # A county that became a city; older reports use its former name.
@@ -38,14 +39,6 @@ BUDGET_LABELS = {
 LABOR_AGE_BAND_COLUMNS = {"15_19": 9, "20_24": 13, "25_29": 19, "30_34": 22, "35_39": 28, "40_44": 31}
 
 
-def _stripped(text: str) -> str:
-    return f"regexp_replace({text}, r'{WHITE_SPACE}', '')"
-
-
-def _one_of(column: str, values: Iterable) -> str:
-    return f"{column} IN ({', '.join(map(repr, values))})"
-
-
 def _yearly(name: str) -> list[str]:
     return [name.format(year=year) for year in REPORT_YEARS]
 
@@ -54,74 +47,75 @@ def _labor_layout(name: str, file_name: str, label_column: int, columns: Mapping
     """Areas go down the first sheet under indented bilingual labels, among notes and partial rows."""
     return Layout(
         name=name,
-        applies_to=_one_of("file_name", _yearly(file_name)),
-        region=f"sheet_no = 0 AND row_no >= 12 AND {_one_of('col_no', [label_column, *columns.values()])}",
+        applies_to=one_of("file_name", _yearly(file_name)),
+        region=f"sheet_no = 0 AND row_no >= 12 AND {one_of('col_no', [label_column, *columns.values()])}",
         line="row_no",
         area_cell=f"col_no = {label_column}",
-        area_name=f"get(split(cell_text, r'{WHITE_SPACE}'), 1)",
-        measures={measure: f"col_no = {column}" for measure, column in columns.items()},
-        complete_lines_only=True,
-        check=Check("row_count", holds="complete", times=25, found="held", sheets="array(0)"),
+        area_name=pick_token("cell_text"),
+        position="col_no",
+        measures=columns,
+        min_columns=len(columns) + 1,
+        check=Check("row_count", sheets="array(0)", inspected=f"col_no = {label_column}", times=25),
     )
 
 
+_STRIPPED = strip_whitespace("cell_text")
+
 # Counties go across sheets 0 to 2, whose rows continue on sheets 3 to 5.
 BUDGET = Layout(
     name="budget",
     applies_to="contains(file_name, '平均每戶家庭收支按區域別分.xls')",
-    region="""col_no BETWEEN 0 AND 7 AND (
-        sheet_no BETWEEN 0 AND 2 AND (row_no IN (5, 29) OR row_no BETWEEN 9 AND 14)
-        OR sheet_no BETWEEN 3 AND 5 AND (row_no = 5 OR row_no BETWEEN 32 AND 38))""",
+    region="""col_no <= 7 AND sheet_no <= 5
+        AND IF(sheet_no <= 2, row_no IN (5, 9, 10, 11, 12, 13, 14, 29), row_no IN (5, 32, 33, 34, 35, 36, 37, 38))""",
     line="col_no",
     area_cell="row_no = 5 AND col_no > 0",
-    area_name=_stripped("cell_text"),
+    area_name=_STRIPPED,
     label_cell="row_no > 5 AND col_no = 0",
-    measures={measure: f"row_label = '{label}'" for measure, label in BUDGET_LABELS.items()},
+    position="cell_text",
+    measures=BUDGET_LABELS,
     counts=("households", "numbers_of_samples"),
 )
 
 OWNERSHIP = Layout(
     name="ownership",
     applies_to="contains(file_name, '家庭住宅及主要設備概況按區域別分.xls')",
-    region="sheet_no BETWEEN 0 AND 2 AND row_no IN (5, 16) AND col_no BETWEEN 0 AND 7",
+    region="sheet_no <= 2 AND row_no IN (5, 16) AND col_no <= 7",
     line="col_no",
     area_cell="row_no = 5 AND col_no > 0",
-    area_name=_stripped("cell_text"),
-    measures={"home_ownership_rate": "row_no = 16"},
+    area_name=_STRIPPED,
+    position="row_no",
+    measures={"home_ownership_rate": 16},
     check=Check(
         "anchor_label",
-        inspected_cell="row_no = 16 AND col_no = 0",
-        holds="contains(inspected, '自有(戶內經常居住成員所擁有)')",
-        found="inspected",
         sheets="array(0, 1, 2)",
+        inspected="row_no = 16 AND col_no = 0",
+        expected="contains(cell_text, '自有(戶內經常居住成員所擁有)')",
+        shown="cell_text",
     ),
 )
 
-# One sheet per year with 25 areas. The banner grew by a row after 102, and the pupil counts moved twice.
-_LAST_AREA_ROW = "IF(year = 102, 30, 31)"
-_PUPIL_COLUMN = "CASE year WHEN 102 THEN 17 WHEN 109 THEN 20 ELSE 18 END"
-_KINDERGARTEN_COUNTS = {
-    "total_school_nums": "col_no = 2",
-    "public_school_nums": "col_no = 3",
-    "total_children": f"col_no = {_PUPIL_COLUMN}",
-    "public_children": f"col_no = {_PUPIL_COLUMN} + 1",
-}
+# One sheet per year with 25 areas. Positions are those of 103 to 108: in 102 the banner is a row shorter and
+# the pupil counts stand a column further left, and in 109 they stand two columns further right.
+_AREA_ROW = "row_no + IF(sheet_name = '102縣市', 1, 0)"
+_PUPIL_COLUMN = "col_no + CASE sheet_name WHEN '102縣市' THEN 1 WHEN '109縣市' THEN -2 ELSE 0 END"
+_KINDERGARTEN_COLUMNS = {"total_school_nums": 2, "public_school_nums": 3, "total_children": 18, "public_children": 19}
 KINDERGARTEN = Layout(
     name="kindergarten",
-    applies_to=f"file_name = '{KINDERGARTEN_FILE}' AND {_one_of('sheet_name', _yearly(KINDERGARTEN_SHEET))}",
+    applies_to=f"file_name = '{KINDERGARTEN_FILE}' AND {one_of('sheet_name', _yearly(KINDERGARTEN_SHEET))}",
     year_source="sheet_name",
-    region=f"(col_no IN (0, 2, 3) OR col_no BETWEEN 17 AND 21) AND {_LAST_AREA_ROW} - row_no BETWEEN 0 AND 24",
+    region=f"col_no IN (0, 2, 3, 17, 18, 19, 20, 21) AND {_AREA_ROW} >= 7 AND {_AREA_ROW} <= 31",
     line="row_no",
     area_cell="col_no = 0",
-    area_name=_stripped("cell_text"),
-    measures=_KINDERGARTEN_COUNTS,
-    counts=tuple(_KINDERGARTEN_COUNTS),
+    area_name=_STRIPPED,
+    position=f"IF(col_no <= 3, col_no, {_PUPIL_COLUMN})",
+    measures=_KINDERGARTEN_COLUMNS,
+    counts=tuple(_KINDERGARTEN_COLUMNS),
     check=Check(
         "last_label",
-        inspected_cell=f"row_no = {_LAST_AREA_ROW} AND col_no = 0",
-        holds=f"{_stripped('inspected')} = '連江縣'",
-        found=_stripped("inspected"),
         sheets="array(sheet_no)",
+        inspected=f"{_AREA_ROW} = 31 AND col_no = 0",
+        expected=f"{_STRIPPED} = '連江縣'",
+        shown=_STRIPPED,
     ),
 )
 
@@ -148,4 +142,5 @@ LABOR_AGE = _labor_layout(
     },
 )
 
-ALL_LAYOUTS = (BUDGET, OWNERSHIP, KINDERGARTEN, LABOR_MARITAL, LABOR_AGE)
+LABOR_LAYOUTS = (LABOR_MARITAL, LABOR_AGE)
+ALL_LAYOUTS = (BUDGET, OWNERSHIP, KINDERGARTEN, *LABOR_LAYOUTS)

@@ -6,10 +6,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthstat.functions.text import repair_name
 from hearthstat.operators.aggregates import roll_up
+from hearthstat.operators.columns import derive
 from hearthstat.operators.joins import union_all
 from hearthstat.operators.quality import require_none
-from hearthstat.operators.report_grid import check_sheets, melt_figures, tidy_areas
+from hearthstat.operators.report_grid import check_sheets, long_figures, read_figures
 from hearthstat.plans.reports.layouts import ALL_LAYOUTS, RENAMED_COUNTIES
 from hearthstat.workspace import Workspace
 
@@ -21,7 +23,8 @@ REJECTED_TABLE = "rejected/report_reissues"
 
 def tidy_figures(cells: DataFrame, workbook: Sequence[str] = ISSUE) -> DataFrame:
     """One row per workbook, report, year, area and measure, for workbooks of all five kinds."""
-    return melt_figures(tidy_areas(cells, ALL_LAYOUTS, workbook, RENAMED_COUNTIES), ALL_LAYOUTS)
+    figures = derive(read_figures(cells, ALL_LAYOUTS, workbook), area=repair_name("area", RENAMED_COUNTIES))
+    return long_figures(figures, ALL_LAYOUTS, workbook)
 
 
 def check_reissues(cells: DataFrame) -> DataFrame:
@@ -77,7 +80,7 @@ def merge_report_reissues(spark: SparkSession, data_dir: str, output_dir: str |
     order and more than once.
     """
     space = Workspace(spark, data_dir, output_dir)
-    stored = space.stored_or(FIGURES_TABLE, lambda: space.store.replace(FIGURES_TABLE, _original_figures(space)))
+    stored = space.stored_once(FIGURES_TABLE, lambda: _original_figures(space))
     cells = space.input("report_reissues")
     results = {
         FIGURES_TABLE: merge_figures(stored, _reissued_figures(cells)),

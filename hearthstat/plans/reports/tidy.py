@@ -2,19 +2,32 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hearthstat.functions.codes import parse_year, split_period
 from hearthstat.functions.numbers import to_number
+from hearthstat.functions.syntax import named, one_of
 from hearthstat.functions.text import repair_characters, repair_name, strip_whitespace
 from hearthstat.operators.aggregates import roll_up
+from hearthstat.operators.joins import side_by_side
 from hearthstat.operators.panel import change_over_periods
-from hearthstat.operators.report_grid import Layout, measure_columns, tidy_areas
+from hearthstat.operators.report_grid import measure_aggregate, read_figures
 from hearthstat.plans.reports import layouts
 from hearthstat.plans.reports.layouts import RENAMED_COUNTIES
 from hearthstat.sources.csv_files import melt_csv_documents
 
+COUNTY_YEAR = ("year", "county")
+
+LABOR_TABLE = "labor_force_participation_rate"
+WORKBOOK_TABLES = {
+    "family_income_exp": (layouts.BUDGET,),
+    "home_ownership_rate": (layouts.OWNERSHIP,),
+    "kindergarten_data": (layouts.KINDERGARTEN,),
+    LABOR_TABLE: layouts.LABOR_LAYOUTS,
+}
+
 FERTILITY_FILE = "育齡婦女之年齡別生育率.xlsx"
 FERTILITY_LAST_COLUMN = 217
 FIRST_FERTILITY_YEAR = 100
@@ -33,107 +46,122 @@ VARIANT_CHARACTERS = {"台": "臺"}
 
 def tidy_household_budget(cells: DataFrame) -> DataFrame:
     """Fourteen income and spending measures per year and county."""
-    return _county_table(cells, layouts.BUDGET)
+    return _workbook_table(cells, "family_income_exp")
 
 
 def tidy_home_ownership(cells: DataFrame) -> DataFrame:
     """The share of households that own their home, per year and county."""
-    return _county_table(cells, layouts.OWNERSHIP)
+    return _workbook_table(cells, "home_ownership_rate")
 
 
 def tidy_kindergarten(cells: DataFrame) -> DataFrame:
     """All and public kindergartens and their pupils, per year and county."""
-    return _county_table(cells, layouts.KINDERGARTEN)
+    return _workbook_table(cells, "kindergarten_data")
 
 
 def tidy_labor_force(cells: DataFrame) -> DataFrame:
-    """Participation rates by marital status and by age band, for the years in which both reports pass.
+    """Participation rates by marital status and by age band, per year and area."""
+    return _workbook_table(cells, LABOR_TABLE).withColumnRenamed("county", "area")
+
 
-    The marital-status report decides which areas there are.
+def workbook_measures(cells: DataFrame, wanted: Mapping[str, Sequence[str]]) -> DataFrame:
+    """The ``wanted`` measures of several of the ``WORKBOOK_TABLES`` at once, by ``year`` and ``county``.
+
+    ``in_<table>`` is true where that table has the row, and else null. A county that reports spell in two
+    ways has a row for each, which ``side_by_side`` merges. The labour table has the areas of the
+    marital-status report, in the years whose age report passes too.
     """
-    both = (layouts.LABOR_MARITAL, layouts.LABOR_AGE)
-    rates = {
-        name: f"max(IF(report = '{layout.name}', figures[{slot}], NULL))"
-        for layout in both
-        for slot, name in enumerate(layout.measures)
-    }
-    listed = {f"in_{layout.name}": f"bool_or(report = '{layout.name}')" for layout in both}
+    used = [layout for table in wanted for layout in WORKBOOK_TABLES[table]]
+    owner = {measure: layout for layout in used for measure in layout.measures}
+    measures = {name: measure_aggregate(owner[name], name) for names in wanted.values() for name in names}
+    listed = {f"in_{layout.name}": f"bool_or(report = '{layout.name}')" for layout in used}
+    has_row = {table: f"in_{WORKBOOK_TABLES[table][0].name}" for table in wanted}
+    if LABOR_TABLE in wanted:
+        has_row[LABOR_TABLE] += " AND bool_or(in_labor_age) OVER (PARTITION BY year)"
     return (
-        roll_up(tidy_areas(cells, both), ["year", "area"], rates | listed)
-        .selectExpr("*", "bool_or(in_labor_age) OVER (PARTITION BY year) AS ages_passed")
-        .where("in_labor_marital AND ages_passed")
-        .drop("ages_passed", *listed)
-        .withColumn("area", repair_name("area", RENAMED_COUNTIES))
+        roll_up(read_figures(cells, used), ["year", "area"], measures | listed)
+        .selectExpr("*", *(f"IF({condition}, true, NULL) AS in_{table}" for table, condition in has_row.items()))
+        .selectExpr(
+            "year",
+            f"{repair_name('area', RENAMED_COUNTIES)} AS county",
+            *(f"IF(in_{table}, {name}, NULL) AS {name}" for table, names in wanted.items() for name in names),
+            *(f"in_{table}" for table in wanted),
+        )
     )
 
 
 def tidy_fertility(cells: DataFrame) -> DataFrame:
     """Births per 1,000 women in seven age bands and the mothers' mean ages, per year and county."""
-    return _fertility_rates(cells).join(_mother_ages(cells), ["year", "county"], "left")
+    return _fertility_rates(cells).join(_mother_ages(cells), list(COUNTY_YEAR), "left")
 
 
-def tidy_housing_burden(files: DataFrame) -> DataFrame:
-    """Price-to-income and mortgage burden per quarter and city, each with its change over four quarters."""
-    wanted = files.where(F.col("file_name").isin(*HOUSING_FILES.values()))
-    figures = (
-        melt_csv_documents(wanted, HOUSING_PERIOD_HEADER, "Big5")
-        .where(f"cell_text IS DISTINCT FROM '{HOUSING_NOT_REPORTED}'")
-        .withColumns(
-            {**split_period("id"), "city": repair_characters("header", VARIANT_CHARACTERS), "value": to_number("cell_text")}
-        )
-        .where("year IS NOT NULL")
+def tidy_housing_burden(files: DataFrame, by_calendar: bool = False) -> DataFrame:
+    """Price-to-income and mortgage burden per quarter and city, each with its change over four quarters.
+
+    Quarters are counted in the list of those that a file reports for any city, so a quarter that is missing
+    everywhere is stepped over. With ``by_calendar``, the change is always against the same quarter a year ago.
+    """
+    cells = melt_csv_documents(files.where(one_of("file_name", HOUSING_FILES.values())), HOUSING_PERIOD_HEADER, "Big5")
+    parsed = split_period("id") | {"city": repair_characters("header", VARIANT_CHARACTERS)}
+    figures = cells.selectExpr("file_name", "cell_text", *named(parsed)).where(
+        f"cell_text IS DISTINCT FROM '{HOUSING_NOT_REPORTED}' AND year + season IS NOT NULL"
     )
-    changes = change_over_periods(figures, "file_name", "city", ["year", "season"], "value", steps=4, digits=4)
+    quarter = "4 * year + season" if by_calendar else "dense_rank() OVER (PARTITION BY file_name ORDER BY year, season)"
+    changes = change_over_periods(figures, ["file_name", "city"], quarter, to_number("cell_text"), steps=4, digits=4)
     measures = {
         f"{prefix}{measure}": f"max(IF(file_name = '{file_name}', {source}, NULL))"
         for measure, file_name in HOUSING_FILES.items()
-        for prefix, source in (("", "value"), ("year_change_", "change"))
+        for prefix, source in (("", to_number("cell_text")), ("year_change_", "change"))
     }
     quarters = roll_up(changes, ["year", "season", "city"], measures | {"files": "count(*)"})
     return quarters.where(f"files = {len(HOUSING_FILES)}").drop("files")
 
 
-def _county_table(cells: DataFrame, layout: Layout) -> DataFrame:
-    areas = tidy_areas(cells, [layout], renamed=RENAMED_COUNTIES)
-    return areas.selectExpr("year", "area AS county", *measure_columns(layout))
+def _workbook_table(cells: DataFrame, table: str) -> DataFrame:
+    measures = [name for layout in WORKBOOK_TABLES[table] for name in layout.measures]
+    rows = workbook_measures(cells, {table: measures}).where(f"in_{table}").drop(f"in_{table}")
+    return side_by_side(COUNTY_YEAR, [rows])
 
 
 def _fertility_rates(cells: DataFrame) -> DataFrame:
     """Unstack the sheet in which years go down and each county owns a block of one column per band."""
     width = len(FERTILITY_BANDS)
     sheet = cells.where(f"file_name = '{FERTILITY_FILE}' AND sheet_no = 0 AND col_no <= {FERTILITY_LAST_COLUMN}")
-    # A merged heading may stand anywhere above its block, so its order decides; the first is a caption.
-    counties = sheet.where("row_no = 2").selectExpr(
-        "row_number() OVER (PARTITION BY file_name ORDER BY col_no) - 2 AS block", "cell_text AS county"
-    )
-    bands = sheet.where(f"row_no = 3 AND col_no BETWEEN 1 AND {width}").select(
-        F.expr("col_no - 1 AS offset"), strip_whitespace("cell_text").alias("band")
+    headed = sheet.repartition("file_name").selectExpr(
+        "row_no",
+        "col_no",
+        f"{to_number('cell_text')} AS rate",
+        "max(IF(col_no = 0, cell_text, NULL)) OVER (PARTITION BY file_name, row_no) AS year_label",
+        *(
+            f"collect_set(IF(row_no = {row}, (col_no, cell_text), NULL)) OVER (PARTITION BY file_name) AS {name}"
+            for name, row in (("counties", 2), ("bands", 3))
+        ),
     )
-    years = sheet.where("row_no >= 4 AND col_no = 0").select("row_no", parse_year("cell_text").alias("year"))
+    # A merged heading may stand anywhere above its block, so its order decides; the first is a caption.
+    county = f"get(sort_array(counties), int((col_no - 1) div {width}) + 1).cell_text"
     # Without its non-numbers, a county-year that has no rate at all disappears before gaps are filled.
-    rates = (
-        sheet.withColumn("rate", to_number("cell_text"))
-        .where("row_no >= 4 AND col_no > 0 AND rate IS NOT NULL")
-        .selectExpr("row_no", f"(col_no - 1) div {width} AS block", f"(col_no - 1) % {width} AS offset", "rate")
-        .join(years.where(f"year >= {FIRST_FERTILITY_YEAR}"), "row_no")
-        .join(bands, "offset")
-        .join(counties.withColumn("county", repair_name("county", RENAMED_COUNTIES)), "block")
+    rates = headed.where("row_no >= 4 AND col_no > 0 AND rate IS NOT NULL").selectExpr(
+        f"{parse_year(strip_whitespace('year_label'))} AS year",
+        f"{repair_name(county, RENAMED_COUNTIES)} AS county",
+        f"{strip_whitespace(f'map_from_entries(bands)[(col_no - 1) % {width} + 1]')} AS band",
+        "rate",
     )
     by_band = {name: f"ifnull(max(IF(band = '{band}', rate, NULL)), 0)" for name, band in FERTILITY_BANDS.items()}
-    return roll_up(rates, ["year", "county"], by_band)
+    return roll_up(rates.where(f"year >= {FIRST_FERTILITY_YEAR} AND county IS NOT NULL"), COUNTY_YEAR, by_band)
 
 
 def _mother_ages(cells: DataFrame) -> DataFrame:
     """Melt the two sheets in which counties go down column 37 and years across the ten after it."""
     region = cells.where(
-        f"file_name = '{MOTHER_AGE_FILE}' AND sheet_no IN {tuple(MOTHER_AGE_SHEETS.values())}"
+        f"file_name = '{MOTHER_AGE_FILE}' AND {one_of('sheet_no', MOTHER_AGE_SHEETS.values())}"
         " AND row_no BETWEEN 2 AND 25 AND col_no BETWEEN 37 AND 47"
     )
-    headings = {
-        "year": parse_year("max(IF(row_no = 2, cell_text, NULL)) OVER (PARTITION BY sheet_no, col_no)"),
-        "county": strip_whitespace("max(IF(col_no = 37, cell_text, NULL)) OVER (PARTITION BY sheet_no, row_no)"),
-        "age": to_number("cell_text"),
-    }
-    ages = region.repartition("sheet_no").withColumns(headings).where("row_no > 2 AND col_no > 37")
+    label = strip_whitespace("cell_text")
+    ages = region.repartition("sheet_no").selectExpr(
+        "*",
+        f"max(IF(row_no = 2, {parse_year(label)}, NULL)) OVER (PARTITION BY sheet_no, col_no) AS year",
+        f"max(IF(col_no = 37, {label}, NULL)) OVER (PARTITION BY sheet_no, row_no) AS county",
+        f"{to_number('cell_text')} AS age",
+    )
     by_sheet = {name: f"max(IF(sheet_no = {sheet}, age, NULL))" for name, sheet in MOTHER_AGE_SHEETS.items()}
-    return roll_up(ages, ["year", "county"], by_sheet)
+    return roll_up(ages.where("row_no > 2 AND col_no > 37"), COUNTY_YEAR, by_sheet)

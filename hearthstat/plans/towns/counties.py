@@ -6,7 +6,8 @@ never match.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,60 +16,53 @@ from hearthstat.functions.numbers import ratio
 from hearthstat.operators.aggregates import roll_up
 from hearthstat.operators.joins import side_by_side
 from hearthstat.plans.reports.loaders import TIDY_TABLES, tidy_table
+from hearthstat.plans.reports.tidy import COUNTY_YEAR, WORKBOOK_TABLES, workbook_measures
 from hearthstat.plans.towns.panel import COUNTS, keyed_villages
+from hearthstat.runtime import concurrently
 from hearthstat.workspace import Workspace
 
-COUNTY_YEAR = ("year", "county")
-PUBLIC_CHILDREN_RATIO = "round(try_divide(public_children, total_children), 4)"
+PUBLIC_CHILDREN_RATIO = ratio("public_children", "total_children", digits=4)
+CHILD_CARE_COVER_RATIO = ratio("enrolled", "age_0_2_population", digits=4)
 
 
-def coverage_by_county(centers: DataFrame, villages: DataFrame, year: int | None = None) -> DataFrame:
-    """Children enrolled in childcare as a share of the county's children aged 0 to 2."""
-    infants = roll_up(keyed_villages(villages, year), COUNTY_YEAR, {"age_0_2_population": COUNTS["age_0_2_population"]})
-    return (
-        _keyed_centers(centers)
-        .selectExpr(*COUNTY_YEAR, "total AS enrolled")
-        .join(infants, list(COUNTY_YEAR), "left")
-        .withColumn("child_care_cover_ratio", ratio("enrolled", "age_0_2_population", digits=4))
-    )
-
-
-def county_source(space: Workspace, source: str, year: int | None = None) -> DataFrame:
-    """One indicator source with at most one row per ``year`` and ``county``, optionally of one year.
+def county_facts(space: Workspace, wanted: Mapping[str, Sequence[str]], year: int | None = None) -> DataFrame:
+    """Put columns of several sources side by side, so that a large table needs one join to get them all.
 
-    A source is a tidy table, ``unemployment_rate``, ``childcare_centers`` or ``childcare_coverage``. The
-    fourth quarter stands for the year in the quarterly housing table.
+    ``wanted`` maps sources to their columns. A source is a tidy table, ``unemployment_rate``,
+    ``childcare_centers``, or ``demographic`` for sums over villages. ``in_<source>`` is true where the source
+    has the row, and else null. Tidy tables that are not stored share one pass over the report cells.
     """
-    if source == "unemployment_rate":
-        table = space.input(source).withColumnRenamed("area", "county")
-    elif source == "childcare_centers":
-        table = _keyed_centers(space.input(source))
-    elif source == "childcare_coverage":
-        table = coverage_by_county(space.input("childcare_centers"), space.input("demographic"), year)
-    else:
-        table = tidy_table(space, source).withColumnRenamed(TIDY_TABLES[source].county, "county")
-    if source == "house_burden_data":
-        table = table.where("season = 4")
-    return table if year is None else table.where(f"year = {year}")
-
-
-def county_indicators(space: Workspace, wanted: Mapping[str, Mapping[str, str]], year: int | None = None) -> DataFrame:
-    """Put indicators side by side, so that a large table needs only one join to get them all.
-
-    ``wanted`` maps each source to its output columns and their SQL expressions.
-    """
-    tables = (
-        county_source(space, source, year).selectExpr(*COUNTY_YEAR, *(f"{sql} AS {name}" for name, sql in columns.items()))
-        for source, columns in wanted.items()
-    )
-    return side_by_side(COUNTY_YEAR, tables)
+    unstored = {name: wanted[name] for name in wanted if name in WORKBOOK_TABLES and not space.has_stored(name)}
+    parts = [partial(_source, space, name, wanted[name], year) for name in wanted if name not in unstored]
+    if unstored:
+        parts.insert(0, lambda: workbook_measures(space.input("report_cells"), unstored))
+    facts = side_by_side(COUNTY_YEAR, concurrently(space.spark, parts))
+    return facts if year is None else facts.where(f"year = {year}")
 
 
 def childcare_coverage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Relate childcare enrolment to the population aged 0 to 2 per county and year."""
-    return county_source(Workspace(spark, data_dir, output_dir), "childcare_coverage")
+    wanted = {"childcare_centers": ["enrolled"], "demographic": ["age_0_2_population"]}
+    facts = county_facts(Workspace(spark, data_dir, output_dir), wanted).where("in_childcare_centers")
+    return facts.selectExpr(
+        *COUNTY_YEAR, "enrolled", "age_0_2_population", f"{CHILD_CARE_COVER_RATIO} AS child_care_cover_ratio"
+    )
 
 
-def _keyed_centers(centers: DataFrame) -> DataFrame:
-    """The childcare statistics are the only ones that count in Gregorian years."""
-    return centers.withColumn("year", minguo_year("year")).withColumnRenamed("city", "county")
+def _source(space: Workspace, source: str, columns: Sequence[str], year: int | None) -> DataFrame:
+    """One source, with at most one row per year and county."""
+    if source == "demographic":
+        table = roll_up(keyed_villages(space.input(source), year), COUNTY_YEAR, {name: COUNTS[name] for name in columns})
+    elif source == "unemployment_rate":
+        table = space.input(source).toDF("year", "county", "unemployment_rate")
+    elif source == "childcare_centers":
+        # The only statistics that count in Gregorian years.
+        table = space.input(source).selectExpr(
+            "* EXCEPT (year)", f"{minguo_year('year')} AS year", "city AS county", "total AS enrolled"
+        )
+    else:
+        table = tidy_table(space, source).withColumnRenamed(TIDY_TABLES[source].county, "county")
+    if source == "house_burden_data":
+        # The fourth quarter stands for the year.
+        table = table.where("season = 4")
+    return table.selectExpr(*COUNTY_YEAR, *columns, f"true AS in_{source}")

@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthstat.functions.numbers import ratio
+from hearthstat.functions.syntax import named
 from hearthstat.operators.joins import lookup
 from hearthstat.operators.quality import name_nulls, profile_columns
-from hearthstat.plans.reports.tidy import MOTHER_AGE_SHEETS
-from hearthstat.plans.towns.counties import COUNTY_YEAR, PUBLIC_CHILDREN_RATIO, county_indicators, county_source
-from hearthstat.plans.towns.panel import ON_MAINLAND, STUDY_YEAR, indicator_panel, with_direction
+from hearthstat.plans.reports.layouts import KINDERGARTEN
+from hearthstat.plans.reports.tidy import COUNTY_YEAR, LABOR_TABLE, MOTHER_AGE_SHEETS
+from hearthstat.plans.towns.counties import CHILD_CARE_COVER_RATIO, PUBLIC_CHILDREN_RATIO, county_facts
+from hearthstat.plans.towns.panel import IDENTIFIERS, ON_MAINLAND, STUDY_YEAR, indicator_panel, with_direction
 from hearthstat.plans.towns.sales import TOWN_BY_NAME, price_to_income
 from hearthstat.runtime import concurrently
 from hearthstat.workspace import Workspace
 
 FEATURE_TABLE = "town_features"
-IDENTIFIERS = ("year", "town_id", "county", "town")
 CHILDBEARING_BANDS = ("20_24", "25_29", "30_34", "35_39")
 
 OWN_FEATURES = (
@@ -28,29 +30,33 @@ OWN_FEATURES = (
     "density",
 )
 
+COUNTY_SOURCES = {
+    "family_income_exp": ["disposable_income_median"],
+    "unemployment_rate": ["unemployment_rate"],
+    "house_burden_data": ["mbr", "year_change_mbr", "pir", "year_change_pir"],
+    LABOR_TABLE: [f"age_{band}_female" for band in CHILDBEARING_BANDS],
+    "home_ownership_rate": ["home_ownership_rate"],
+    "kindergarten_data": list(KINDERGARTEN.measures),
+    "childcare_centers": ["enrolled", "public_to_private_childcare_center", "totla_childcare_center"],
+    "demographic": ["age_0_2_population"],
+}
 COUNTY_FEATURES = {
-    "family_income_exp": {"disposable_income_median": "disposable_income_median"},
-    "unemployment_rate": {"unemployment_rate": "total"},
-    "house_burden_data": {
-        "house_burden_ratio": "mbr",
-        "house_burden_yoy": "round(year_change_mbr, 2)",
-        "house_price_income_ratio": "pir",
-        "house_price_income_yoy": "round(year_change_pir, 2)",
-    },
-    "labor_force_participation_rate": {f"female_labor_ratio_{band}": f"age_{band}_female" for band in CHILDBEARING_BANDS},
-    "home_ownership_rate": {"home_ownership_rate": "home_ownership_rate"},
-    "kindergarten_data": {
-        "public_kindergarten_ratio": "round(try_divide(public_school_nums, total_school_nums), 4)",
-        "public_children_ratio": PUBLIC_CHILDREN_RATIO,
-    },
-    "childcare_centers": {
-        "public_child_care_center_ratio": "round(try_divide(public_to_private_childcare_center, totla_childcare_center), 4)"
-    },
-    "childcare_coverage": {"child_care_cover_ratio": "child_care_cover_ratio"},
+    "disposable_income_median": "disposable_income_median",
+    "unemployment_rate": "unemployment_rate",
+    "house_burden_ratio": "mbr",
+    "house_burden_yoy": "round(year_change_mbr, 2)",
+    "house_price_income_ratio": "pir",
+    "house_price_income_yoy": "round(year_change_pir, 2)",
+    **{f"female_labor_ratio_{band}": f"age_{band}_female" for band in CHILDBEARING_BANDS},
+    "home_ownership_rate": "home_ownership_rate",
+    "public_kindergarten_ratio": ratio("public_school_nums", "total_school_nums", digits=4),
+    "public_children_ratio": PUBLIC_CHILDREN_RATIO,
+    "public_child_care_center_ratio": ratio("public_to_private_childcare_center", "totla_childcare_center", digits=4),
+    "child_care_cover_ratio": CHILD_CARE_COVER_RATIO,
 }
 
 # The 23 features in model order. Counts of births and the rates made from them would leak the target.
-TOWN_FEATURES = (*OWN_FEATURES, *(name for columns in COUNTY_FEATURES.values() for name in columns))
+TOWN_FEATURES = (*OWN_FEATURES, *COUNTY_FEATURES)
 
 POPULATION_SHARES = ("toddler_population", "worker_population", "elderly_population", "aboriginal_population_ratio")
 FERTILITY_FEATURES = (*(f"age{band}_childbearing" for band in CHILDBEARING_BANDS), *MOTHER_AGE_SHEETS)
@@ -58,8 +64,9 @@ FERTILITY_FEATURES = (*(f"age{band}_childbearing" for band in CHILDBEARING_BANDS
 
 def build_town_features(space: Workspace) -> DataFrame:
     """Every mainland town and year with its birth rate, the features, and whether the rate rose."""
-    towns = with_direction(indicator_panel(space.input("demographic")).select(*IDENTIFIERS, "birth_rate", *OWN_FEATURES))
-    enriched = lookup(towns.where(ON_MAINLAND), county_indicators(space, COUNTY_FEATURES), COUNTY_YEAR)
+    towns = with_direction(indicator_panel(space.input("demographic"), ["birth_rate", *OWN_FEATURES]))
+    counties = county_facts(space, COUNTY_SOURCES).selectExpr(*COUNTY_YEAR, *named(COUNTY_FEATURES))
+    enriched = lookup(towns.where(ON_MAINLAND), counties, COUNTY_YEAR)
     return enriched.selectExpr(*IDENTIFIERS, "birth_rate", *TOWN_FEATURES, "lag_birth_rate", "rose")
 
 
@@ -95,8 +102,8 @@ def incomplete_town_features(spark: SparkSession, data_dir: str, output_dir: str
 def town_features_extended(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give the optional town features: population shares, local price-to-income and county fertility."""
     space = Workspace(spark, data_dir, output_dir)
-    towns = indicator_panel(space.input("demographic")).where(ON_MAINLAND)
+    towns = indicator_panel(space.input("demographic"), POPULATION_SHARES).where(ON_MAINLAND)
     priced = towns.join(price_to_income(space), list(TOWN_BY_NAME), "left")
-    return lookup(priced, county_source(space, "fertility_rate"), COUNTY_YEAR).select(
+    return lookup(priced, county_facts(space, {"fertility_rate": FERTILITY_FEATURES}), COUNTY_YEAR).selectExpr(
         *IDENTIFIERS, *POPULATION_SHARES, "location_house_price_to_income", *FERTILITY_FEATURES
     )

@@ -9,8 +9,8 @@ from hearthstat.operators.ordering import number_rows
 from hearthstat.operators.quality import rows_with_nulls
 from hearthstat.plans.directory.postal import postal_codes
 from hearthstat.plans.reports.layouts import KINDERGARTEN, LABOR_AGE_BAND_COLUMNS
-from hearthstat.plans.reports.tidy import MOTHER_AGE_SHEETS
-from hearthstat.plans.towns.counties import COUNTY_YEAR, county_indicators
+from hearthstat.plans.reports.tidy import COUNTY_YEAR, LABOR_TABLE, MOTHER_AGE_SHEETS
+from hearthstat.plans.towns.counties import county_facts
 from hearthstat.plans.towns.panel import COUNTS, STUDY_YEAR, TOWN_YEAR, keyed_villages, town_measures
 from hearthstat.runtime import checkpoint, concurrently
 from hearthstat.sources.store import TableStore
@@ -18,18 +18,28 @@ from hearthstat.workspace import Workspace
 
 TOWN_MART_COUNTS = [name for name in COUNTS if name != "divorce_pairs"]
 
-COUNTY_MART_INDICATORS = {
-    "family_income_exp": {"disposable_income_median": "disposable_income_median"},
-    "unemployment_rate": {"unemployment_rate": "total"},
-    "house_burden_data": {"mortgage_burden_ratio": "mbr", "price_income_ratio": "pir"},
-    "labor_force_participation_rate": {
-        f"female_labor_ratio_{band}": f"age_{band}_female" for band in LABOR_AGE_BAND_COLUMNS
-    },
-    "fertility_rate": {name: f"round({name}, 1)" for name in MOTHER_AGE_SHEETS},
-    "home_ownership_rate": {"home_ownership_rate": "round(home_ownership_rate, 2)"},
-    "kindergarten_data": {name: name for name in KINDERGARTEN.measures},
-    "childcare_centers": {name: name for name in ("private_childcare_center", "public_to_private_childcare_center")},
+CHILDCARE_COUNTS = ("private_childcare_center", "public_to_private_childcare_center")
+COUNTY_MART_SOURCES = {
+    "family_income_exp": ["disposable_income_median"],
+    "unemployment_rate": ["unemployment_rate"],
+    "house_burden_data": ["mbr", "pir"],
+    LABOR_TABLE: [f"age_{band}_female" for band in LABOR_AGE_BAND_COLUMNS],
+    "fertility_rate": list(MOTHER_AGE_SHEETS),
+    "home_ownership_rate": ["home_ownership_rate"],
+    "kindergarten_data": list(KINDERGARTEN.measures),
+    "childcare_centers": CHILDCARE_COUNTS,
 }
+COUNTY_MART_COLUMNS = (
+    "disposable_income_median",
+    "unemployment_rate",
+    "mbr AS mortgage_burden_ratio",
+    "pir AS price_income_ratio",
+    *(f"age_{band}_female AS female_labor_ratio_{band}" for band in LABOR_AGE_BAND_COLUMNS),
+    *(f"round({name}, 1) AS {name}" for name in MOTHER_AGE_SHEETS),
+    "round(home_ownership_rate, 2) AS home_ownership_rate",
+    *KINDERGARTEN.measures,
+    *CHILDCARE_COUNTS,
+)
 
 
 def town_mart(
@@ -38,10 +48,10 @@ def town_mart(
     """Roll villages up to eleven sums per town and year, numbered in the order of postal codes."""
     space = Workspace(spark, data_dir, output_dir)
     towns = (
-        town_measures(space.input("demographic"))
+        town_measures(space.input("demographic"), TOWN_MART_COUNTS)
         .where(f"year <= {last_year}")
         .join(postal_codes(space), ["county", "town"], "left")
-        .select(*TOWN_YEAR, *TOWN_MART_COUNTS, "zipcode")
+        .selectExpr(*TOWN_YEAR, *TOWN_MART_COUNTS, "zipcode")
     )
     mart = number_rows(towns, [F.asc_nulls_last("zipcode"), "year", "town_id"], "position")
     return _publish(space.store, "town_mart", mart)
@@ -53,8 +63,8 @@ def county_mart(
     """Put eight indicator tables side by side for every county and year of the register; gaps stay null."""
     space = Workspace(spark, data_dir, output_dir)
     spine = keyed_villages(space.input("demographic")).where(f"year <= {last_year}").select(*COUNTY_YEAR).distinct()
-    mart = spine.join(county_indicators(space, COUNTY_MART_INDICATORS), list(COUNTY_YEAR), "left")
-    return _publish(space.store, "county_mart", checkpoint(mart))
+    mart = spine.join(county_facts(space, COUNTY_MART_SOURCES), list(COUNTY_YEAR), "left")
+    return _publish(space.store, "county_mart", checkpoint(mart.selectExpr(*COUNTY_YEAR, *COUNTY_MART_COLUMNS)))
 
 
 def _publish(store: TableStore, name: str, mart: DataFrame) -> DataFrame:

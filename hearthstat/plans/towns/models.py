@@ -18,6 +18,7 @@ from hearthstat.learning.kernel import KernelModel, fit_kernel, tune_kernel
 from hearthstat.learning.linear import LinearModel, fit_logistic
 from hearthstat.learning.trees import FittedTrees, fit_trees, tune_trees
 from hearthstat.learning.tuning import FOLDS, Point, TrainingSet, grid
+from hearthstat.operators.columns import derive
 from hearthstat.operators.evaluation import rmse
 from hearthstat.plans.towns.features import TOWN_FEATURES, town_feature_table
 from hearthstat.plans.towns.training import ROW_KEY, TownData
@@ -93,7 +94,7 @@ def fit_saved_logistic(data: TownData, store: TableStore) -> TownModel:
     """Fit the logistic model on the balanced rows, save it, and return it as reloaded."""
     fitted = fit_logistic(data.rise_training.rows, TOWN_FEATURES, "label")
     model = LinearModel.from_table(store.replace("models/town_logistic", fitted.to_table(data.spark)), TOWN_FEATURES)
-    return TownModel(model, lambda rows: model.score(rows).withColumn("score", sigmoid("score")))
+    return TownModel(model, lambda rows: derive(model.score(rows), score=sigmoid("score")))
 
 
 def scaled_training(data: TownData, train: TrainingSet) -> DataFrame:
@@ -232,6 +233,5 @@ def _predictions(data: TownData, model: TownModel | None, classify: bool) -> Dat
     scored = model.score(data.rows) if model else data.rows.where("false").selectExpr("*", "double(NULL) AS score")
     if not classify:
         return scored.selectExpr(*ROW_KEY, "split", "birth_rate AS actual", "score AS prediction")
-    return scored.selectExpr(*ROW_KEY, "split", "rose AS actual", "score").withColumn(
-        "predicted", flag_above("score", model.cutoff if model else 0.0)
-    )
+    predicted = flag_above("score", model.cutoff if model else 0)
+    return scored.selectExpr(*ROW_KEY, "split", "rose AS actual", "score", f"{predicted} AS predicted")

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthstat.functions.codes import parse_year, town_code
-from hearthstat.functions.numbers import to_number
+from hearthstat.functions.numbers import ratio, to_number
 from hearthstat.operators.aggregates import roll_up
+from hearthstat.operators.columns import derive
 from hearthstat.operators.joins import union_all
 from hearthstat.operators.ordering import first_rows
 from hearthstat.operators.panel import compare_with_next, compare_with_previous
@@ -22,10 +25,11 @@ ON_MAINLAND = "county NOT IN ('金門縣', '連江縣')"
 
 PANEL_TABLE = "town_birth_panel"
 TOWN_YEAR = ("year", "county_id", "county", "town_id", "town")
+IDENTIFIERS = ("year", "town_id", "county", "town")
 
 
 def _rate(numerator: str, per: int, denominator: str = "sum(column2)", digits: int = 4) -> str:
-    return f"round(try_divide(({numerator}) * {per}, {denominator}), {digits})"
+    return ratio(numerator, denominator, digits, per)
 
 
 # The register's numbered columns. A sum of added columns skips a village that lacks any of them.
@@ -63,26 +67,34 @@ RATES = {
 }
 
 # The register has no areas, so each village's is recovered from its population and its density.
-_LAND_AREA = "sum(try_divide(column2, village_density))"
-DENSITY = {"land_area": _LAND_AREA, "density": f"try_divide(sum(column2), {_LAND_AREA})"}
+_LAND_AREA = f"sum({ratio('column2', to_number('column7'))})"
+DENSITY = {"land_area": _LAND_AREA, "density": ratio("sum(column2)", _LAND_AREA)}
+
+MEASURES = COUNTS | RATES | DENSITY
+INDICATORS = [name for name in COUNTS | RATES if name not in ("toddler_nums", "worker_nums", "elderly_nums")]
+
+
+def in_year(year: int) -> str:
+    """The condition for one year's village rows, in a form that reaches the scan."""
+    return f"info_time = '{year}Y'"
 
 
 def keyed_villages(villages: DataFrame, year: int | None = None) -> DataFrame:
     """Village rows with an integer ``year`` and a full ``town_id``, optionally of one year only."""
     if year is not None:
-        villages = villages.where(f"info_time = '{year}Y'")
-    return villages.withColumns({"year": parse_year("info_time"), "town_id": town_code("town_id")})
+        villages = villages.where(in_year(year))
+    return derive(villages, year=parse_year("info_time"), town_id=town_code("town_id"))
 
 
-def town_measures(villages: DataFrame, year: int | None = None) -> DataFrame:
-    """All counts, rates and the density of each town and year. Spark computes only those that are used."""
-    keyed = keyed_villages(villages, year).withColumn("village_density", to_number("column7"))
-    return roll_up(keyed, TOWN_YEAR, COUNTS | RATES | DENSITY)
+def town_measures(villages: DataFrame, names: Iterable[str]) -> DataFrame:
+    """The named ``MEASURES`` of each town and year, null where they are unknown."""
+    return roll_up(keyed_villages(villages), TOWN_YEAR, {name: MEASURES[name] for name in names})
 
 
-def indicator_panel(villages: DataFrame, year: int | None = None) -> DataFrame:
-    """``town_measures`` with unknown counts and rates set to 0. An unknown density stays null."""
-    return town_measures(villages, year).fillna(0, [*COUNTS, *RATES])
+def indicator_panel(villages: DataFrame, names: Iterable[str], year: int | None = None) -> DataFrame:
+    """Like ``town_measures``, with unknown counts and rates set to 0. An unknown density stays null."""
+    filled = {name: DENSITY.get(name) or f"coalesce({MEASURES[name]}, 0)" for name in names}
+    return roll_up(keyed_villages(villages, year), TOWN_YEAR, filled)
 
 
 def with_direction(panel: DataFrame) -> DataFrame:
@@ -92,7 +104,7 @@ def with_direction(panel: DataFrame) -> DataFrame:
 
 def birth_rates(villages: DataFrame) -> DataFrame:
     """Births per 1,000 residents for each town and year."""
-    return indicator_panel(villages).select("year", "town_id", "county", "town", "birth_rate")
+    return indicator_panel(villages, ["birth_rate"]).selectExpr(*IDENTIFIERS, "birth_rate")
 
 
 def merge_delivery(store: TableStore, villages: DataFrame) -> DataFrame:
@@ -118,8 +130,7 @@ def town_indicators(
     """
     space = Workspace(spark, data_dir, output_dir)
     store = space.store
-    unused = ["toddler_nums", "worker_nums", "elderly_nums", *DENSITY]
-    unfilled = checkpoint(town_measures(space.input("demographic")).drop(*unused))
+    unfilled = checkpoint(town_measures(space.input("demographic"), INDICATORS))
     filled = unfilled.fillna(0)
     concurrently(
         spark,
@@ -134,7 +145,7 @@ def town_indicators(
 def town_density(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Compute each town's land area and population density per year."""
     villages = Workspace(spark, data_dir, output_dir).input("demographic")
-    return town_measures(villages).select("year", "town_id", "county", "town", *DENSITY)
+    return town_measures(villages, DENSITY).selectExpr(*IDENTIFIERS, *DENSITY)
 
 
 def birth_rate_direction(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -151,9 +162,8 @@ def next_year_target(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def town_panel_ends(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, rows: int = 10) -> DataFrame:
     """Show the first and last rows of the town panel, sorted by county, town and year."""
-    panel = indicator_panel(Workspace(spark, data_dir, output_dir).input("demographic")).select(
-        "year", "county_id", "town_id", "town", "population", "birth_rate"
-    )
+    villages = Workspace(spark, data_dir, output_dir).input("demographic")
+    panel = indicator_panel(villages, ["population", "birth_rate"]).drop("county")
     order = ["county_id", "town_id", "year"]
     return union_all(
         first_rows(panel, order, rows, "position", descending=side == "tail").selectExpr(f"'{side}' AS side", "*")

@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthstat.functions.codes import leading_year
 from hearthstat.functions.numbers import ratio
+from hearthstat.functions.syntax import all_present, named, one_of
 from hearthstat.functions.text import repair_name
 from hearthstat.operators.aggregates import middle_values, roll_up
 from hearthstat.operators.joins import lookup, union_all
 from hearthstat.operators.panel import forward_fill
 from hearthstat.operators.quality import rows_with_nulls
 from hearthstat.plans.directory.postal import postal_codes
-from hearthstat.plans.towns.counties import COUNTY_YEAR, county_source
+from hearthstat.plans.reports.tidy import COUNTY_YEAR
+from hearthstat.plans.towns.counties import county_facts
 from hearthstat.plans.towns.panel import ON_MAINLAND, keyed_villages
 from hearthstat.workspace import Workspace
 
@@ -30,7 +32,7 @@ TOWN_REPAIRS = {
 }
 
 # Sales in these cities give the city's name in place of a town's.
-UNDIVIDED_CITIES = ("嘉義市", "新竹市")
+IN_UNDIVIDED_CITY = one_of("county", ["嘉義市", "新竹市"])
 
 # Prices or incomes are not published for these years, so gaps in them need no review.
 UNPUBLISHED_YEARS = (104, 109)
@@ -40,12 +42,9 @@ TOWN_BY_NAME = ("year", "county", "town")
 
 def home_sales(register: DataFrame) -> DataFrame:
     """The home sales whose year, county and town are known. Equal rows are different sales."""
-    return (
-        register.where(f"transaction_sign IN {HOME_SALES} AND city IS NOT NULL AND township IS NOT NULL")
-        .withColumns({"year": leading_year("transaction_day"), "town": repair_name("township", TOWN_REPAIRS)})
-        .where("year IS NOT NULL")
-        .selectExpr("year", "city AS county", "town", "total_price")
-    )
+    place = {"year": leading_year("transaction_day"), "county": "city", "town": repair_name("township", TOWN_REPAIRS)}
+    homes = register.where(one_of("transaction_sign", HOME_SALES))
+    return homes.selectExpr(*named(place), "total_price").where(all_present(place))
 
 
 def sale_medians(register: DataFrame) -> DataFrame:
@@ -59,15 +58,14 @@ def price_to_income(space: Workspace) -> DataFrame:
     """Median price over median income for every town and year, with the last known values over gaps."""
     towns = keyed_villages(space.input("demographic")).select(*TOWN_BY_NAME).distinct()
     prices = sale_medians(space.input("real_price_immovables")).withColumnRenamed("town", "market")
-    incomes = county_source(space, "family_income_exp").select(*COUNTY_YEAR, "disposable_income_median")
-    priced = towns.selectExpr("*", f"IF(county IN {UNDIVIDED_CITIES}, county, town) AS market").join(
+    incomes = county_facts(space, {"family_income_exp": ["disposable_income_median"]})
+    priced = towns.selectExpr("*", f"IF({IN_UNDIVIDED_CITY}, county, town) AS market").join(
         prices, [*COUNTY_YEAR, "market"], "left"
     )
     known = lookup(priced, incomes, COUNTY_YEAR)
-    return (
-        forward_fill(known, ["county", "town"], "year", ["house_median_price", "disposable_income_median"])
-        .select(*TOWN_BY_NAME, "house_median_price", "sale_count", "disposable_income_median")
-        .withColumn("location_house_price_to_income", ratio("house_median_price", "disposable_income_median"))
+    price, income = "house_median_price", "disposable_income_median"
+    return forward_fill(known, ["county", "town"], "year", [price, income]).selectExpr(
+        *TOWN_BY_NAME, price, "sale_count", income, f"{ratio(price, income)} AS location_house_price_to_income"
     )
 
 
@@ -100,7 +98,7 @@ def unmatched_town_names(spark: SparkSession, data_dir: str, output_dir: str | N
     space = Workspace(spark, data_dir, output_dir)
     sales = home_sales(space.input("real_price_immovables"))
     mentions = [
-        sales.where(f"NOT (county IN {UNDIVIDED_CITIES} AND town = county)").selectExpr(
+        sales.where(f"NOT ({IN_UNDIVIDED_CITY} AND town = county)").selectExpr(
             "'sales' AS source", "county", "town", "total_price IS NOT NULL AS counted"
         ),
         postal_codes(space)

@@ -14,8 +14,8 @@ from hearthstat.learning.tuning import TrainingSet, training_set
 from hearthstat.operators import sampling
 from hearthstat.operators.aggregates import roll_up
 from hearthstat.operators.sampling import DEFAULT_SEED
-from hearthstat.plans.towns.features import IDENTIFIERS, TOWN_FEATURES, town_feature_table
-from hearthstat.plans.towns.panel import STUDY_YEAR
+from hearthstat.plans.towns.features import TOWN_FEATURES, town_feature_table
+from hearthstat.plans.towns.panel import IDENTIFIERS, STUDY_YEAR
 from hearthstat.runtime import checkpoint, small_table
 from hearthstat.workspace import Workspace
 

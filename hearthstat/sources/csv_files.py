@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from hearthstat.functions import ColumnLike, column
+from hearthstat.functions.syntax import literal
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
@@ -40,22 +39,15 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str, encoding:
     return spark.read.schema(schema).options(**_DIALECT, **options).csv(path)
 
 
-def csv_records(document: ColumnLike) -> Column:
-    """The records of a CSV document. Blank ones keep their place; quoted line breaks start none."""
-    text = F.regexp_replace(column(document), rf"\A{BYTE_ORDER_MARK}", "")
-    return F.regexp_extract_all(text, F.lit(_RECORD), 1)
+def csv_records(document: str) -> str:
+    """SQL for the records of a CSV document. Blank ones keep their place; quoted line breaks start none."""
+    return f"regexp_extract_all(trim(LEADING '{BYTE_ORDER_MARK}' FROM {document}), {literal(_RECORD)}, 1)"
 
 
-def csv_fields(record: ColumnLike) -> Column:
-    """The fields of a CSV record, however many there are, still quoted."""
-    return F.regexp_extract_all(F.concat(column(record), F.lit(",")), F.lit(_FIELD), 1)
-
-
-def unquote(field: ColumnLike) -> Column:
-    """The text of a CSV field."""
-    field = column(field)
-    inner = F.replace(F.regexp_replace(field, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
-    return F.when(F.startswith(field, F.lit('"')), inner).otherwise(field)
+def csv_fields(record: str) -> str:
+    """SQL for the unquoted fields of a CSV record, however many there are."""
+    unquoted = """IF(startswith(field, '"'), replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
+    return f"transform(regexp_extract_all(concat({record}, ','), {literal(_FIELD)}, 1), field -> {unquoted})"
 
 
 def melt_csv_documents(files: DataFrame, id_header: str, encoding: str) -> DataFrame:
@@ -65,14 +57,14 @@ def melt_csv_documents(files: DataFrame, id_header: str, encoding: str) -> DataF
     ``id`` is the record's field under ``id_header``. Fields missing from a short record are null.
     """
     _allow_encoding(files.sparkSession, encoding)
-    documents = files.select("file_name", csv_records(F.decode("content", encoding)).alias("records"))
-    records = documents.withColumn("headers", F.transform(csv_fields("get(records, 0)"), unquote)).selectExpr(
-        "file_name", "headers", "explode(slice(records, 2, size(records))) AS record"
-    )
-    id_index = (F.array_position("headers", id_header) - 1).cast("int")
+    records = csv_records(f"decode(content, {literal(encoding)})")
     return (
-        records.withColumn("fields", F.transform(csv_fields("record"), unquote))
-        .withColumn("id", F.get("fields", id_index))
-        .selectExpr("file_name", "id", "inline(arrays_zip(headers, fields)) AS (header, cell_text)")
-        .where(column("header") != id_header)
+        files.selectExpr("file_name", f"transform({records}, record -> {csv_fields('record')}) AS records")
+        .selectExpr("file_name", "records[0] AS headers", "explode(slice(records, 2, size(records))) AS fields")
+        .selectExpr(
+            "file_name",
+            f"get(fields, int(array_position(headers, {literal(id_header)})) - 1) AS id",
+            "inline(arrays_zip(headers, fields)) AS (header, cell_text)",
+        )
+        .where(f"header != {literal(id_header)}")
     )

@@ -3,19 +3,17 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from hearthstat.functions import ColumnLike, column
-from hearthstat.functions.text import blank_to_null
+from hearthstat.functions.syntax import literal, named
 
 _QUOTED = r""""[^"]*+"|'[^']*+'"""
 _REST_OF_TAG = rf"""(?:[^>"']++|{_QUOTED})*+>"""
 _HIDDEN = r"(?s)<(?:!--.*?(?:-->|\z)|(?i:script\b.*?(?:</script\s*>|\z)))"
 _INNER_TAG = rf"</?[A-Za-z]{_REST_OF_TAG}"
-_ENTITY_DECODER = ("org.apache.commons.text.StringEscapeUtils", "unescapeHtml4")
+_ENTITY_DECODER = "'org.apache.commons.text.StringEscapeUtils', 'unescapeHtml4'"
 
 
 def _element_pattern(markers: Iterable[str]) -> str:
@@ -28,46 +26,45 @@ def _element_pattern(markers: Iterable[str]) -> str:
     return rf"(?s){up_to_id}{marked}({_REST_OF_TAG}.*?)</(?i:span|a)\s*>"
 
 
-def _with_marker(elements: str, marker: str) -> Column:
-    return F.filter(elements, lambda element: F.contains(element["id"], F.lit(marker)))["markup"]
-
-
-def element_text(markup: ColumnLike) -> Column:
-    """An element's text: tags removed, entities decoded, white space kept, null if empty."""
-    text = F.regexp_replace(column(markup), rf"\A{_REST_OF_TAG}|{_INNER_TAG}", "")
-    decoded = F.try_reflect(*map(F.lit, _ENTITY_DECODER), F.replace(text, F.lit("&apos;"), F.lit("'")))
-    return blank_to_null(F.coalesce(decoded, text))
-
-
 def collect_fields(pages: DataFrame, markers: Mapping[str, str]) -> DataFrame:
     """Give each page one array of elements per field, and the least and greatest array length.
 
     ``markers`` maps each field to the text that the ids of its elements contain. The ``html`` column is
     searched once for all fields; comments and scripts are ignored.
     """
-    visible = F.regexp_replace(F.coalesce("html", F.lit("")), _HIDDEN, "")
-    found = F.regexp_extract_all(visible, F.lit(_element_pattern(markers.values())), 1)
-    elements = F.transform(
-        found, lambda markup: F.struct(F.regexp_extract(markup, _QUOTED, 0).alias("id"), markup.alias("markup"))
-    )
-    counts = F.array(*(F.size(field) for field in markers))
+    visible = f"regexp_replace(coalesce(html, ''), {literal(_HIDDEN)}, '')"
+    found = f"regexp_extract_all({visible}, {literal(_element_pattern(markers.values()))}, 1)"
+    elements = f"transform({found}, markup -> (substring_index(markup, left(markup, 1), 2) AS id, markup AS markup))"
+    fields = {
+        field: f"filter(elements, element -> contains(element.id, {literal(marker)})).markup"
+        for field, marker in markers.items()
+    }
+    counts = f"array({', '.join(f'size({field})' for field in markers)})"
     # Exploding a one-item array stops the optimizer from copying the search into every later filter.
     return (
-        pages.withColumn("elements", F.explode(F.array(elements)))
-        .withColumns({field: _with_marker("elements", marker) for field, marker in markers.items()})
-        .withColumns({"min_count": F.array_min(counts), "max_count": F.array_max(counts)})
-        .drop("elements")
+        pages.selectExpr("*", f"explode(array({elements})) AS elements")
+        .selectExpr("* EXCEPT (elements)", f"inline(array(struct({', '.join(named(fields))})))")
+        .selectExpr("*", f"array_min({counts}) AS min_count", f"array_max({counts}) AS max_count")
     )
 
 
-def zip_records(collected: DataFrame, keep: list[str], fields: list[str]) -> DataFrame:
+def zip_records(collected: DataFrame, keep: Sequence[str], fields: Sequence[str]) -> DataFrame:
     """Zip the n-th elements of all fields into the record at ``position`` n.
 
-    A page whose fields differ in count gives no records, since zipping it would mix up neighbours.
+    A value is the element's text: tags removed, entities decoded, white space kept, null if empty. A page
+    whose fields differ in count gives no records, since zipping it would mix up neighbours.
     """
+    tags = literal(rf"\A{_REST_OF_TAG}|{_INNER_TAG}")
+    untagged = {field: f"regexp_replace(record.{field}, {tags}, '')" for field in fields}
     return (
         collected.where("min_count = max_count")
-        .select(*keep, F.posexplode(F.arrays_zip(*fields)).alias("position", "record"))
-        .withColumns({field: element_text(f"record.{field}") for field in fields})
-        .drop("record")
+        .selectExpr(*keep, f"posexplode(arrays_zip({', '.join(fields)})) AS (position, record)")
+        .selectExpr(*keep, "position", *named(untagged))
+        .selectExpr(*keep, "position", *named({field: _decoded(field) for field in fields}))
     )
+
+
+def _decoded(text: str) -> str:
+    """The decoder that ships with Spark knows all numeric and HTML 4 entities, which leaves out the apostrophe."""
+    decoded = f"try_reflect({_ENTITY_DECODER}, replace({text}, '&apos;', '&#39;'))"
+    return f"CASE WHEN contains({text}, '&') THEN coalesce({decoded}, {text}) WHEN {text} != '' THEN {text} END"

@@ -2,29 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from hearthstat.functions import ColumnLike, column
+from hearthstat.functions.syntax import literal
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
-def array_elements(document: ColumnLike) -> Column:
-    """The elements of a JSON array as text; null unless the document is exactly one complete array.
+def array_elements(document: str) -> str:
+    """SQL for the elements of a JSON array as text; null unless the document is exactly one complete array.
 
     ``from_json`` alone accepts a lone object and ignores whatever follows the array. The document is
     therefore put before a closing field, which is only reached if all of it is well formed.
     """
-    wrapped = F.concat(F.lit('{"elements":'), column(document), F.lit(',"complete":true}'))
-    parsed = F.from_json(wrapped, "elements array<string>, complete boolean", _STRICT)
-    return F.get(F.transform(F.array(parsed), lambda whole: F.when(whole["complete"], whole["elements"])), 0)
+    wrapped = f"""concat('{{"elements":', {document}, ',"complete":true}}')"""
+    parsed = f"from_json({wrapped}, 'elements array<string>, complete boolean', {_STRICT})"
+    return f"transform(array({parsed}), whole -> IF(whole.complete, whole.elements, NULL))[0]"
 
 
 def json_objects(documents: DataFrame, document: str, schema: str) -> DataFrame:
     """One row per object of every readable document, with the fields that ``schema`` declares."""
     return (
-        documents.select(F.explode(array_elements(document)).alias("element"))
+        documents.selectExpr(f"explode({array_elements(document)}) AS element")
         .where("startswith(element, '{')")
-        .select(F.inline(F.array(F.from_json("element", schema, _STRICT))))
+        .selectExpr(f"inline(array(from_json(element, {literal(schema)}, {_STRICT})))")
     )

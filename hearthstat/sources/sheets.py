@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hearthstat.functions.codes import leading_year
-from hearthstat.sources.csv_files import csv_fields, csv_records, unquote
+from hearthstat.functions.syntax import literal
+from hearthstat.sources.csv_files import csv_fields, csv_records
 
 YEARLY_WORKBOOKS = r"\A[0-9]{3}年"
 
@@ -21,12 +21,15 @@ def scan_sheets(spark: SparkSession, folder: str, name_pattern: str = YEARLY_WOR
     Spark's CSV reader skips blank rows and numbers none, so each sheet is read as one text instead.
     """
     sheets = spark.read.schema("value string, file_name string, sheet_no int").text(folder, wholetext=True)
-    sheet = ["file_name", "year", *(name for name in sheets.columns if name not in ("value", "file_name"))]
+    path_levels = [name for name in sheets.columns if name not in ("value", "file_name")]
     return (
-        sheets.where(F.rlike("file_name", F.lit(name_pattern)))
-        .withColumn("year", leading_year("file_name"))
-        .select(*sheet, F.posexplode(csv_records("value")).alias("row_no", "record"))
-        .select(*sheet, "row_no", F.posexplode(csv_fields("record")).alias("col_no", "cell_text"))
-        .withColumn("cell_text", unquote("cell_text"))
+        sheets.where(f"file_name RLIKE {literal(name_pattern)}")
+        .selectExpr(
+            "file_name",
+            f"{leading_year('file_name')} AS year",
+            *path_levels,
+            f"posexplode({csv_records('value')}) AS (row_no, record)",
+        )
+        .selectExpr("* EXCEPT (record)", f"posexplode({csv_fields('record')}) AS (col_no, cell_text)")
         .where("cell_text != ''")
     )

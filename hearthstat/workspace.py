@@ -30,9 +30,13 @@ class Workspace:
         """A raw input table."""
         return read_input(self.spark, self.data_dir, table)
 
+    def has_stored(self, table: str) -> bool:
+        """Whether an earlier job stored the table in the output folder."""
+        return self.output_dir is not None and self.store.has(table)
+
     def stored_or(self, table: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The table that an earlier job stored in the output folder, or else the result of ``build``."""
-        return self.store.read(table) if self.output_dir and self.store.has(table) else build()
+        return self.store.read(table) if self.has_stored(table) else build()
 
     def stored_once(self, table: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Like ``stored_or``, but a table that had to be built is stored for the next run."""
