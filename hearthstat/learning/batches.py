@@ -38,16 +38,16 @@ def number_per_row(function: Callable[[np.ndarray], np.ndarray], features: str =
     return model_output(features)
 
 
-def vector_per_row(function: Callable[[np.ndarray], np.ndarray], features: str = "features") -> Column:
-    """Apply a function from a matrix of rows to one vector per row."""
+def vector_per_row(function: Callable[..., np.ndarray], *extra_columns: str) -> Column:
+    """Apply a function from a matrix of rows, and any extra columns, to one vector per row."""
 
     @F.arrow_udf("array<double>")
-    def model_outputs(rows: pa.Array) -> pa.Array:
-        vectors = function(_to_numpy(rows))
+    def model_outputs(*columns: pa.Array) -> pa.Array:
+        vectors = function(*map(_to_numpy, columns))
         starts = np.arange(len(vectors) + 1, dtype=np.int32) * vectors.shape[1]
         return pa.ListArray.from_arrays(starts, vectors.ravel())
 
-    return model_outputs(features)
+    return model_outputs("features", *extra_columns)
 
 
 def fold_batches(

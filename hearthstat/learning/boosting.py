@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from hearthstat.learning.batches import fold_batches
 from hearthstat.learning.ensemble import TreeEnsemble
-from hearthstat.learning.trees import MAX_BINS, VECTOR, FittedTrees, with_vector
+from hearthstat.learning.trees import MAX_BINS, MIN_TREE_ROWS_PER_TASK, VECTOR, FittedTrees, with_vector
 from hearthstat.learning.tuning import Point, TrainingSet
 from hearthstat.runtime import concurrently
 
@@ -86,7 +86,7 @@ def fit_boosting(train: TrainingSet, settings: Point, seed: int, without_fold: i
         maxBins=MAX_BINS,
         seed=seed,
     )
-    rows = train.rows if without_fold is None else train.rows.where(f"fold != {without_fold}")
+    rows = train.for_fit(without_fold, MIN_TREE_ROWS_PER_TASK)
     return FittedTrees(estimator.fit(with_vector(rows)), train.names)
 
 

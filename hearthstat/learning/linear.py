@@ -53,6 +53,10 @@ class LinearModel:
     slopes: np.ndarray
     intercept: float
 
+    def predict(self, features: np.ndarray) -> np.ndarray:
+        """The output for a matrix of rows."""
+        return features @ self.slopes + self.intercept
+
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``score``."""
         terms = "".join(f" + features[{index}] * {slope!r}D" for index, slope in enumerate(self.slopes.tolist()))

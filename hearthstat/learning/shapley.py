@@ -6,7 +6,7 @@ Every ``explain_`` function adds ``phi``, an array in the order of ``features``,
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -16,7 +16,6 @@ from hearthstat.learning.batches import fold_batches, vector_per_row
 from hearthstat.learning.ensemble import Tree, TreeEnsemble
 from hearthstat.learning.kernel import KernelModel
 from hearthstat.learning.linear import LinearModel
-from hearthstat.operators.aggregates import roll_up
 
 KERNEL_BLOCK_ROWS = 256
 
@@ -85,42 +84,6 @@ def explain_kernel(model: KernelModel, rows: DataFrame, background: DataFrame, o
     return rows.withColumns({"phi": phi, "base": F.lit(float(model.intercept + weights[0, 0].sum().real))})
 
 
-def explain_any(
-    score: Callable[[DataFrame], DataFrame],
-    rows: DataFrame,
-    identity: Sequence[str],
-    baseline: Sequence[float],
-    orders: int,
-    seed: int,
-) -> DataFrame:
-    """Estimated values for any model, from its outputs alone. ``score`` adds ``score`` to rows of ``features``.
-
-    Each row walks from the ``baseline`` to its own values one feature at a time, in ``orders`` random orders
-    of its own and in their reverses, which makes the estimate exact for effects of up to two features. The
-    copies along the way are made, scored and summed inside one stage. Returns ``identity``, ``features``,
-    ``phi`` and ``base``.
-    """
-    size = len(baseline)
-    positions = range(size)
-    draws = f"transform(features, (value, position) -> xxhash64({seed}, {', '.join(identity)}, walk, position))"
-    # A feature's turn is the number of features that become known before it.
-    turns = "transform(draws, draw -> size(filter(draws, other -> other < draw)))"
-    both_ways = f"array(forward, transform(forward, turn -> {size - 1} - turn))"
-    masked = ", ".join(f"IF(turns[{at}] < known, own[{at}], {float(baseline[at])!r}D)" for at in positions)
-    copies = (
-        rows.selectExpr(*identity, "features", f"explode(sequence(1, {orders})) AS walk")
-        .selectExpr(*identity, "features AS own", f"{draws} AS draws")
-        .selectExpr(*identity, "own", f"{turns} AS forward")
-        .selectExpr(*identity, "own", f"explode({both_ways}) AS turns")
-        .selectExpr("*", f"explode(sequence(0, {size})) AS known")
-        .selectExpr(*identity, "turns", "known", f"array({masked}) AS features")
-    )
-    gains = {f"gain_{at}": f"sum(CASE known - turns[{at}] WHEN 1 THEN score WHEN 0 THEN -score END)" for at in positions}
-    totals = roll_up(score(copies), identity, gains | {"base": "max(IF(known = 0, score, NULL))"})
-    phi = ", ".join(f"IF(features[{at}] = {float(baseline[at])!r}D, 0D, gain_{at} / {2 * orders})" for at in positions)
-    return rows.join(totals, list(identity)).selectExpr(*identity, "features", f"array({phi}) AS phi", "base")
-
-
 def _running_products(factors: np.ndarray, walk: np.ndarray) -> Iterator[np.ndarray]:
     """The product of the first 0, 1, 2 and so on factors of a walk, updated in place."""
     product = np.ones_like(factors[0])

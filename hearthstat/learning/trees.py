@@ -29,6 +29,7 @@ from hearthstat.runtime import concurrently, scratch_folder
 
 VECTOR = "feature_vector"
 MAX_BINS = 32
+MIN_TREE_ROWS_PER_TASK = 25_000
 
 
 def with_vector(rows: DataFrame) -> DataFrame:
@@ -112,7 +113,7 @@ def fit_trees(train: TrainingSet, point: Point, seed: int, without_fold: int | N
         estimator = RandomForestClassifier(numTrees=point["trees"], featureSubsetStrategy="sqrt", **settings)
     else:
         estimator = RandomForestRegressor(numTrees=point["trees"], featureSubsetStrategy="all", **settings)
-    rows = train.rows if without_fold is None else train.rows.where(f"fold != {without_fold}")
+    rows = train.for_fit(without_fold, math.ceil(MIN_TREE_ROWS_PER_TASK / math.sqrt(point.get("trees", 1))))
     return FittedTrees(estimator.fit(with_vector(rows)), train.names)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from itertools import product
@@ -15,8 +16,7 @@ from hearthstat.runtime import checkpoint
 
 FOLDS = 5
 
-# Fits make hundreds of passes. Tasks below this size cost more to start than to run.
-MIN_ROWS_PER_TASK = 10_000
+MIN_ROWS_PER_TASK = 2_500
 MAX_ROWS_PER_TASK = 1_000_000
 
 Point = dict[str, float]
@@ -38,6 +38,12 @@ class TrainingSet:
     names: tuple[str, ...]
     classify: bool
     folds: tuple[int, ...]
+    size: int
+
+    def for_fit(self, without_fold: int | None, min_rows_per_task: int) -> DataFrame:
+        """The rows outside a fold, in tasks that are large enough to be worth starting hundreds of times."""
+        rows = self.rows if without_fold is None else self.rows.where(f"fold != {without_fold}")
+        return rows.coalesce(math.ceil(self.size / min_rows_per_task))
 
 
 def training_set(ranked: DataFrame, names: Sequence[str], label: str, classify: bool, weight: str = "1") -> TrainingSet:
@@ -62,9 +68,9 @@ def training_set(ranked: DataFrame, names: Sequence[str], label: str, classify:
     ]
     size = sum(part.size for part in parts)
     cores = ranked.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(size // MIN_ROWS_PER_TASK, cores), size // MAX_ROWS_PER_TASK, 2)
+    tasks = max(min(size // MIN_ROWS_PER_TASK + 1, cores), size // MAX_ROWS_PER_TASK)
     laid_out = rows.repartition(tasks, "rank").sortWithinPartitions("rank", "label").drop("rank")
-    return TrainingSet(checkpoint(laid_out), tuple(names), classify, tuple(folds))
+    return TrainingSet(checkpoint(laid_out), tuple(names), classify, tuple(folds), size)
 
 
 @dataclass(frozen=True)

@@ -90,6 +90,14 @@ def load_labor_force(
     return _load_checked(space, "labor_force_participation_rate", _rejected_or_absent(space, reports), strict)
 
 
+def housing_burden_by_calendar(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Give housing affordability with its change against the same quarter of the year before.
+
+    The stored table counts back four reported quarters, which lands a quarter off after one is skipped.
+    """
+    return tidy.tidy_housing_burden(Workspace(spark, data_dir, output_dir).input("housing_files"), by_calendar=True)
+
+
 def indicator_county_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count each tidy table's rows per county, to spot missing years and names that will never join."""
     space = Workspace(spark, data_dir, output_dir)

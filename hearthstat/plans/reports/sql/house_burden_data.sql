@@ -1,34 +1,9 @@
--- uses: big5_characters
-WITH housing_texts AS (
-    SELECT file_name, string_agg(coalesce(glyph, chr(CAST('0x' || code AS INTEGER))), '' ORDER BY place) AS text
-    FROM (
-        SELECT file_name, unnest(codes) AS code, generate_subscripts(codes, 1) AS place
-        FROM (SELECT file_name, regexp_extract_all(hex(content), '[89A-F]...|..') AS codes FROM housing_files)
-    ) LEFT JOIN big5_characters USING (code)
-    GROUP BY file_name
-),
-records AS (
-    SELECT file_name, string_split(lines[1], ',') AS headers, string_split(unnest(lines[2:]), ',') AS fields
-    FROM (SELECT file_name, string_split(text, chr(13) || chr(10)) AS lines FROM housing_texts)
-),
-cells AS (
-    SELECT file_name, string_split(fields[list_position(headers, '年度季別')], 'Q') AS period,
-        unnest(headers) AS header, unnest(fields) AS field
-    FROM records
-),
-figures AS (
-    SELECT file_name, CAST(period[1] AS INTEGER) AS year, CAST(period[2] AS INTEGER) AS season,
-        replace(header, '台', '臺') AS city,
-        CASE WHEN regexp_full_match(field, '-?[0-9]+(\.[0-9]+)?') THEN CAST(field AS DECIMAL(18, 8)) END AS figure,
-        dense_rank() OVER (PARTITION BY file_name ORDER BY year, season) AS entry
-    FROM cells
-    WHERE len(period) = 2 AND header <> '年度季別' AND field IS DISTINCT FROM '---'
-),
-changes AS (
+-- uses: housing_figures
+WITH changes AS (
     SELECT now.file_name, now.year, now.season, now.city, CAST(now.figure AS DOUBLE) AS figure,
         CAST(round(now.figure - earlier.figure, 4) AS DOUBLE) AS change
-    FROM figures now
-    LEFT JOIN figures earlier
+    FROM housing_figures now
+    LEFT JOIN housing_figures earlier
         ON earlier.file_name = now.file_name AND earlier.city = now.city AND earlier.entry = now.entry - 4
 )
 SELECT year, season, city, p.figure AS pir, p.change AS year_change_pir, m.figure AS mbr, m.change AS year_change_mbr

@@ -49,6 +49,11 @@ def correlation_matrix(spark: SparkSession, data_dir: str, output_dir: str | Non
     return correlation_table(spark, _person_moments(Workspace(spark, data_dir, output_dir)))
 
 
+def town_correlation_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Compute the Pearson correlation of every pair among the town features and the birth rate, in training."""
+    return correlation_table(spark, TownData.load(spark, data_dir, output_dir).moments)
+
+
 def variance_inflation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, centred: bool = False
 ) -> DataFrame:

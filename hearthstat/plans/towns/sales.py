@@ -59,10 +59,8 @@ def price_to_income(space: Workspace) -> DataFrame:
     towns = keyed_villages(space.input("demographic")).select(*TOWN_BY_NAME).distinct()
     prices = sale_medians(space.input("real_price_immovables")).withColumnRenamed("town", "market")
     incomes = county_facts(space, {"family_income_exp": ["disposable_income_median"]})
-    priced = towns.selectExpr("*", f"IF({IN_UNDIVIDED_CITY}, county, town) AS market").join(
-        prices, [*COUNTY_YEAR, "market"], "left"
-    )
-    known = lookup(priced, incomes, COUNTY_YEAR)
+    markets = towns.selectExpr("*", f"IF({IN_UNDIVIDED_CITY}, county, town) AS market")
+    known = lookup(markets, prices, [*COUNTY_YEAR, "market"]).join(incomes, list(COUNTY_YEAR), "left")
     price, income = "house_median_price", "disposable_income_median"
     return forward_fill(known, ["county", "town"], "year", [price, income]).selectExpr(
         *TOWN_BY_NAME, price, "sale_count", income, f"{ratio(price, income)} AS location_house_price_to_income"

@@ -12,6 +12,11 @@ from graphlib import TopologicalSorter
 from pathlib import Path
 
 
+def definition_names() -> list[str]:
+    """The names of all definitions."""
+    return sorted(_definitions())
+
+
 def standalone_sql(name: str) -> str:
     """One definition as a single statement, with all that it uses as common table expressions."""
     texts = _definitions()

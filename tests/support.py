@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import io
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from hearthstat.runtime import small_table
 from hearthstat.sources.inputs import SCHEMAS
 
 
@@ -33,6 +36,24 @@ def tuples(rows: DataFrame) -> list[tuple]:
     return sorted(map(tuple, rows.collect()), key=_sort_key)
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
+def matrix_rows(spark: SparkSession, features: np.ndarray, labels: np.ndarray) -> DataFrame:
+    """A matrix and its labels as rows for learning, ranked in their given order."""
+    rows = zip(range(1, len(features) + 1), features.astype(float).tolist(), map(float, labels))
+    return small_table(spark, rows, "rank bigint, features array<double>, label double")
+
+
+def pairwise_auc(labels: np.ndarray, scores: np.ndarray) -> float:
+    """The ROC area by comparing every positive with every negative."""
+    return np.mean(np.sign(scores[labels == 1][:, None] - scores[labels == 0]) + 1) / 2
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns, types and rows, in any order. Doubles may differ by rounding noise only."""
     actual, expected = (side if isinstance(side, pa.Table) else side.toArrow() for side in (actual, expected))
