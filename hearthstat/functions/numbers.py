@@ -20,15 +20,18 @@ def to_whole(number: str) -> str:
     return f"IF({number} % 1 = 0, try_cast({number} AS bigint), NULL)"
 
 
-def ratio(numerator: str, denominator: str, digits: int | None = None, per: int = 1) -> str:
-    """A quotient ``per`` so many, null for a zero divisor, optionally rounded half away from zero.
+def ratio(numerator: str, denominator: str) -> str:
+    """A quotient that is null for a zero divisor."""
+    return f"try_divide({numerator}, {denominator})"
 
-    Spark rounds the decimal form of a double. With the scaling done before the division, a quotient of
-    integers that is an exact tie therefore rounds as one.
+
+def rounded_ratio(numerator: str, denominator: str, digits: int, per: int = 1) -> str:
+    """A quotient of counts ``per`` so many, rounded half away from zero; null for a zero divisor.
+
+    All scaling comes before the division, so an exact tie arrives as a whole number and a half.
     """
-    scaled = numerator if per == 1 else f"({numerator}) * {per}"
-    quotient = f"try_divide({scaled}, {denominator})"
-    return quotient if digits is None else f"round({quotient}, {digits})"
+    units = ratio(f"({numerator}) * {per * 10**digits}D", denominator)
+    return f"(bigint({units} + signum({units}) / 2) / {10**digits})"
 
 
 def flag_above(value: str, threshold: str | float) -> str:

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from hearthstat.learning.batches import number_per_row
@@ -32,13 +33,15 @@ class Tree(NamedTuple):
 
     def predict(self, columns: np.ndarray, max_depth: float = np.inf) -> np.ndarray:
         """The value that each row reaches within ``max_depth`` splits. ``columns`` is features by rows."""
+        node_type = np.min_scalar_type(len(self.left)).type
 
         def reached(node: int, depth: int) -> np.ndarray:
             if self.left[node] < 0 or depth >= max_depth:
-                return np.int32(node)
-            goes_left = columns[self.feature[node]] < self.threshold[node]
-            right = reached(self.right[node], depth + 1)
-            return right + goes_left * (reached(self.left[node], depth + 1) - right)
+                return node_type(node)
+            goes_left = (columns[self.feature[node]] < self.threshold[node]).view(np.uint8)
+            left, right = reached(self.left[node], depth + 1), reached(self.right[node], depth + 1)
+            # A choice without branches, which is several times faster than np.where.
+            return right ^ goes_left * (left ^ right)
 
         return np.broadcast_to(self.value.take(reached(0, 0)), columns.shape[1])
 
@@ -67,10 +70,12 @@ def load_ensemble(nodes: DataFrame, names: Sequence[str]) -> TreeEnsemble:
         raise ValueError(f"the model has more than {MAX_MODEL_NODES} nodes")
     if unknown := set(table.feature[table.left_no >= 0]) - set(names):
         raise ValueError(f"the model splits on unknown features: {', '.join(sorted(unknown))}")
-    table["position"] = table.feature.map({name: index for index, name in enumerate(names)}).fillna(-1).astype(int)
-    trees = []
-    for _, tree in table.sort_values(["tree_no", "node_no"]).groupby("tree_no"):
-        links = [np.where(side < 0, -1, np.searchsorted(tree.node_no, side)) for side in (tree.left_no, tree.right_no)]
-        details = [tree[name].to_numpy() for name in ("position", "threshold", "leaf_value", "cover")]
-        trees.append(Tree(*links, *details))
+    table = table.sort_values(["tree_no", "node_no"])
+    table["feature"] = pd.Index(names).get_indexer(table.feature)
+    starts = np.flatnonzero(table.node_no == 0)
+    columns = ("node_no", "left_no", "right_no", "feature", "threshold", "leaf_value", "cover")
+    trees = [
+        Tree(*(np.where(side < 0, -1, np.searchsorted(numbers, side)) for side in (left, right)), *details)
+        for numbers, left, right, *details in zip(*(np.split(table[name].to_numpy(), starts)[1:] for name in columns))
+    ]
     return TreeEnsemble(tuple(names), tuple(trees))

@@ -36,7 +36,7 @@ def explain_trees(model: TreeEnsemble, rows: DataFrame) -> DataFrame:
 
     A split on an unknown feature follows both children, weighted by their training rows.
     """
-    base = sum(tree.value[tree.left < 0] @ tree.cover[tree.left < 0] / tree.cover[0] for tree in model.trees)
+    base = sum((tree.value * tree.cover)[tree.left < 0].sum() / max(tree.cover[0], 1) for tree in model.trees)
 
     def contributions(features: np.ndarray) -> np.ndarray:
         columns = np.ascontiguousarray(features.T)
@@ -112,11 +112,11 @@ def _add_leaf(phi: np.ndarray, columns: np.ndarray, value: float, path: dict) ->
     the feature becomes known. Shapley values are the integrals of its partial derivatives along the diagonal
     (Owen, 1972), and Gauss quadrature gives these exactly.
     """
-    pattern = np.zeros(columns.shape[1], np.int64)
-    for bit, (feature, (low, high, _)) in enumerate(path.items()):
-        pattern += ((low <= columns[feature]) & (columns[feature] < high)) * (1 << bit)
+    pattern = np.zeros(columns.shape[1], np.min_scalar_type((1 << len(path)) - 1))
+    for feature, (low, high, _) in reversed(path.items()):
+        pattern += pattern + ((low <= columns[feature]) & (columns[feature] < high)).view(np.uint8)
     if 1 << len(path) <= len(pattern):
-        patterns = np.arange(1 << len(path))
+        patterns, pattern = np.arange(1 << len(path)), pattern.astype(np.intp)
     else:
         patterns, pattern = np.unique(pattern, return_inverse=True)
     shares = np.array([[share] for _, _, share in path.values()])

@@ -30,6 +30,8 @@ from hearthstat.runtime import concurrently, scratch_folder
 VECTOR = "feature_vector"
 MAX_BINS = 32
 MIN_TREE_ROWS_PER_TASK = 25_000
+# MLlib draws each row on its own, so from fewer rows a tree may draw none and would then predict 0.
+MIN_BOOTSTRAP_ROWS = 30
 
 
 def with_vector(rows: DataFrame) -> DataFrame:
@@ -109,10 +111,13 @@ def fit_trees(train: TrainingSet, point: Point, seed: int, without_fold: int | N
     }
     if "trees" not in point:
         estimator = (DecisionTreeClassifier if train.classify else DecisionTreeRegressor)(**settings)
-    elif train.classify:
-        estimator = RandomForestClassifier(numTrees=point["trees"], featureSubsetStrategy="sqrt", **settings)
     else:
-        estimator = RandomForestRegressor(numTrees=point["trees"], featureSubsetStrategy="all", **settings)
+        estimator = (RandomForestClassifier if train.classify else RandomForestRegressor)(
+            numTrees=point["trees"],
+            featureSubsetStrategy="sqrt" if train.classify else "all",
+            bootstrap=train.size >= MIN_BOOTSTRAP_ROWS,
+            **settings,
+        )
     rows = train.for_fit(without_fold, math.ceil(MIN_TREE_ROWS_PER_TASK / math.sqrt(point.get("trees", 1))))
     return FittedTrees(estimator.fit(with_vector(rows)), train.names)
 

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthstat.operators.joins import lookup
+from hearthstat.operators.joins import Lookup
 
 SORTABLE_GROUP_ROWS = 100_000
 BRACKET_ACCURACY = 10_000
@@ -36,7 +36,7 @@ def middle_values(
     brackets = roll_up(rows, keys, {"group_rows": f"count({value})", "bracket": sketch})
     # With at least `accuracy` rows, the margin beyond the sketch's own error is a whole rank or more.
     large = brackets.where(f"group_rows > {max(sortable_rows, accuracy)}").drop("group_rows")
-    clamped = lookup(rows, large, keys).selectExpr(
+    clamped = Lookup(large, keys).attach(rows).selectExpr(
         *keys,
         f"""CASE WHEN {value} < bracket[0] THEN bracket[0]
                  WHEN {value} > bracket[1] THEN bracket[1] ELSE {value} END AS value""",

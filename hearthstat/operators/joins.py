@@ -8,9 +8,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthstat.runtime import checkpoint
+from hearthstat.runtime import checkpoint, task_count
 
 MAX_BROADCAST_ROWS = 200_000
+ROWS_PER_SALT = 10_000
+SALTS_PER_TASK = 8
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -25,19 +27,44 @@ def side_by_side(keys: Sequence[str], tables: Iterable[DataFrame]) -> DataFrame:
     return stacked.groupBy(*keys).agg(*values)
 
 
-def lookup(
-    facts: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    how: str = "left",
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+class Lookup:
+    """A table of narrow rows, made ready for joining facts whose keys may be badly skewed.
+
+    Spark cannot tell beforehand that an aggregate of a huge table is tiny, so the table is checkpointed and
+    measured. Within the limit it is broadcast; beyond it, joins go through ``salted_join``.
+    """
+
+    def __init__(self, table: DataFrame, keys: Sequence[str], max_broadcast_rows: int = MAX_BROADCAST_ROWS):
+        self.table = checkpoint(table)
+        self.keys = list(keys)
+        self.is_small = self.table.offset(max_broadcast_rows).isEmpty()
+
+    def attach(self, facts: DataFrame, how: str = "left") -> DataFrame:
+        """The facts with the table's columns, by a ``left`` or an ``inner`` join."""
+        if self.is_small:
+            return facts.join(F.broadcast(self.table), self.keys, how)
+        return salted_join(checkpoint(facts), self.table, self.keys, how)
+
+
+def salted_join(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str, rows_per_salt: int = ROWS_PER_SALT
 ) -> DataFrame:
-    """Join facts to a derived table of narrow rows, broadcasting it only after checking its size.
+    """A left or inner shuffle join that spreads the facts of crowded keys over many tasks.
 
-    Spark cannot tell beforehand that an aggregate of a huge table is tiny, and would shuffle the facts by
-    a skewed key. Beyond the limit the join is a plain shuffle of both sides, which is the shape that
-    adaptive execution needs to split hot keys.
+    Only crowded keys are salted, each in proportion to its facts, so the table barely grows. There are at
+    most as many of them as the cluster runs tasks, since any further key holds less than one task's share.
+    ``facts`` is read twice.
     """
-    table = checkpoint(table)
-    is_small = table.offset(max_broadcast_rows).isEmpty()
-    return facts.join(F.broadcast(table) if is_small else table, list(keys), how)
+    keys, tasks = list(keys), task_count(facts.sparkSession)
+    key = f"struct({', '.join(keys)}) AS _key"
+    salts = f"least(ceil(count / {rows_per_salt}), {SALTS_PER_TASK * tasks}) AS _salts"
+    sizes = facts.groupBy(*keys).count().where(f"count > {rows_per_salt}")
+    crowded = F.broadcast(sizes.orderBy(F.desc("count"), *keys).limit(tasks).selectExpr(key, salts))
+
+    def salted(rows: DataFrame, salt: str) -> DataFrame:
+        # Matching on a struct also finds a crowded null key, whose facts a left join has to carry along.
+        with_salts = rows.selectExpr("*", key).join(crowded, "_key", "left").fillna({"_salts": 1})
+        return with_salts.selectExpr("* EXCEPT (_key, _salts)", f"{salt} AS _salt")
+
+    copies = salted(table, "explode(sequence(0, _salts - 1))")
+    return salted(facts, "pmod(xxhash64(*), _salts)").join(copies, [*keys, "_salt"], how).drop("_salt")

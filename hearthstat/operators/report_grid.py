@@ -8,6 +8,7 @@ figures at a time, which the spreadsheet format bounds.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from hearthstat.functions.codes import leading_year
 from hearthstat.functions.numbers import to_number, to_whole
-from hearthstat.functions.syntax import array_of, first_match, literal, named
+from hearthstat.functions.syntax import array_of, first_match, literal, one_of
 from hearthstat.functions.text import recode
 from hearthstat.operators.aggregates import roll_up
 
@@ -91,7 +92,7 @@ def read_figures(cells: DataFrame, layouts: Sequence[Layout], workbook: Sequence
     in_region = " OR ".join(f"({layout.applies_to}) AND ({layout.region})" for layout in layouts)
     required = _per_report(layouts, lambda layout: f"{layout.check.times} * size({layout.check.sheets})")
     return (
-        _describe(cells.where(in_region), layouts, workbook)
+        _describe(cells.where(in_region), layouts, workbook, "line", "area", "measure", "row_measure", "as_expected")
         .repartition(*workbook, "year")
         .selectExpr(
             "* EXCEPT (area, measure)",
@@ -128,8 +129,11 @@ def check_sheets(cells: DataFrame, layouts: Sequence[Layout], workbook: Sequence
     """
     layouts = [layout for layout in layouts if layout.check is not UNCHECKED]
     issue = [*workbook, "report", "year"]
-    per_line = {"good": f"bool_or(as_expected) AND {_is_complete(layouts, _COLUMNS_PRESENT)}", "shown": "max(shown)"}
-    lines = roll_up(_describe(cells_in_use(cells, layouts), layouts, workbook), [*issue, "sheet_no", "line"], per_line)
+    described = _describe(cells_in_use(cells, layouts), layouts, workbook, "line", "as_expected", "shown")
+    # Text in an aggregate would force a sort of all cells, so the cells are first shrunk with it as a key.
+    parts = roll_up(described, [*issue, "sheet_no", "line", "as_expected", "shown"], {"present": _COLUMNS_PRESENT})
+    per_line = {"good": f"bool_or(as_expected) AND {_is_complete(layouts, 'bit_or(present)')}", "shown": "max(shown)"}
+    lines = roll_up(parts.repartition(*issue), [*issue, "sheet_no", "line"], per_line)
     required = lines.selectExpr("*", f"explode({_per_report(layouts, lambda layout: layout.check.sheets)}) AS sheet")
     per_sheet = {"good_lines": "count_if(good AND sheet_no = sheet)", "shown": "max(IF(sheet_no = sheet, shown, NULL))"}
     return roll_up(required, [*issue, "sheet"], per_sheet).selectExpr(
@@ -153,20 +157,22 @@ def cells_in_use(cells: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
 
 
 def _per_report(layouts: Sequence[Layout], part: Callable[[Layout], object]) -> str:
-    return first_match((f"report = '{layout.name}'", part(layout)) for layout in layouts)
+    """SQL that picks a part of the cell's own layout. Layouts that agree on it share one branch."""
+    reports = defaultdict(list)
+    for layout in layouts:
+        reports[part(layout)].append(layout.name)
+    return first_match((one_of("report", names), value) for value, names in reports.items())
 
 
 def _is_complete(layouts: Sequence[Layout], columns_present: str) -> str:
     return f"bit_count({columns_present}) >= {_per_report(layouts, lambda layout: layout.min_columns)}"
 
 
-def _roles(layout: Layout) -> str:
-    """A struct of what a cell means under one layout."""
+def _roles(layout: Layout) -> dict[str, str]:
+    """What a cell means under one layout."""
     measure = recode(layout.position, {position: name for name, position in layout.measures.items()})
     check = layout.check
-    roles = {
-        "report": literal(layout.name),
-        "year": leading_year(layout.year_source),
+    return {
         "line": layout.line,
         "area": f"IF({layout.area_cell}, {layout.area_name}, NULL)",
         "measure": "string(NULL)" if layout.label_cell else measure,
@@ -174,11 +180,18 @@ def _roles(layout: Layout) -> str:
         "as_expected": f"({check.inspected}) AND {check.expected}",
         "shown": f"IF({check.inspected}, {check.shown}, NULL)" if check.shown else "string(NULL)",
     }
-    return f"struct({', '.join(named(roles))})"
 
 
-def _describe(cells: DataFrame, layouts: Sequence[Layout], workbook: Sequence[str]) -> DataFrame:
-    roles = first_match((layout.applies_to, _roles(layout)) for layout in layouts)
-    return cells.selectExpr(
-        *workbook, "sheet_no", "row_no", "col_no", f"{to_number('cell_text')} AS figure", f"inline(array({roles}))"
+def _describe(cells: DataFrame, layouts: Sequence[Layout], workbook: Sequence[str], *roles: str) -> DataFrame:
+    """Each cell's workbook, report, year, position and figure, and the named roles."""
+    report = first_match((layout.applies_to, literal(layout.name)) for layout in layouts)
+    return cells.selectExpr("*", f"{report} AS report").selectExpr(
+        *workbook,
+        "report",
+        f"{leading_year(_per_report(layouts, lambda layout: layout.year_source))} AS year",
+        "sheet_no",
+        "row_no",
+        "col_no",
+        f"{to_number('cell_text')} AS figure",
+        *(f"{_per_report(layouts, lambda layout, role=role: _roles(layout)[role])} AS {role}" for role in roles),
     )

@@ -12,8 +12,8 @@ from hearthstat.operators.aggregates import roll_up
 from hearthstat.operators.columns import derive
 from hearthstat.plans.directory.postal import postal_codes
 from hearthstat.plans.towns.panel import STUDY_YEAR, indicator_panel
-from hearthstat.runtime import concurrently, spread
-from hearthstat.sources.html_pages import collect_fields, zip_records
+from hearthstat.runtime import checkpoint, concurrently, spread
+from hearthstat.sources.html_pages import extract_records
 from hearthstat.workspace import Workspace
 
 DIRECTORY_TABLE = "kindergarten_info"
@@ -35,23 +35,20 @@ FIELD_MARKERS = {
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Find the elements of every field on each page, and keep of its markup only whether there was any."""
-    parsed = collect_fields(spread(pages, "page_id"), FIELD_MARKERS)
-    return parsed.selectExpr("* EXCEPT (html)", "html IS NOT NULL AS has_html")
+    """One row per facility, or a single row without a ``position`` for a page that yields none."""
+    return extract_records(spread(pages, "page_id").selectExpr("*", "html IS NOT NULL AS has_html"), FIELD_MARKERS)
 
 
 def facilities_of(parsed: DataFrame, keep: Sequence[str] = ("page_id",)) -> DataFrame:
-    """One row per facility and ``position`` on its page, with the postal code from its address."""
-    records = zip_records(parsed, keep, list(FIELD_MARKERS))
+    """The facilities of parsed pages, with the postal code from their address."""
+    records = parsed.where("position IS NOT NULL").selectExpr(*keep, "position", *FIELD_MARKERS)
     return derive(records, quota=to_digits("quota"), postal_code=bracketed_code("address"))
 
 
 def unusable_pages(parsed: DataFrame) -> DataFrame:
-    """The pages that yield no facilities, and why."""
+    """The parsed pages that yield no facilities, and why."""
     reason = "CASE WHEN NOT has_html THEN 'no_html' WHEN max_count = 0 THEN 'no_records' ELSE 'uneven' END"
-    return parsed.where("max_count = 0 OR min_count != max_count").selectExpr(
-        "page_id", "url", f"{reason} AS reason", "min_count", "max_count"
-    )
+    return parsed.where("position IS NULL").selectExpr("page_id", "url", f"{reason} AS reason", "min_count", "max_count")
 
 
 def attach_towns(facilities: DataFrame, postal: DataFrame) -> DataFrame:
@@ -67,7 +64,7 @@ def load_facility_directory(spark: SparkSession, data_dir: str, output_dir: str
     """
     space = Workspace(spark, data_dir, output_dir)
     store = space.store
-    parsed = parse_pages(space.input("directory_pages"))
+    parsed = checkpoint(parse_pages(space.input("directory_pages")))
 
     def store_directory() -> DataFrame:
         stored = store.replace(DIRECTORY_TABLE, attach_towns(facilities_of(parsed), postal_codes(space)))

@@ -8,7 +8,7 @@ from hearthstat.functions.codes import calendar_age, resident_village_code, vill
 from hearthstat.functions.numbers import band_value, flag_above, to_number
 from hearthstat.functions.syntax import all_present, first_match, literal, named
 from hearthstat.functions.text import recode
-from hearthstat.operators.joins import lookup
+from hearthstat.operators.joins import Lookup
 from hearthstat.operators.quality import profile_columns, rows_with_nulls
 from hearthstat.plans.reports.layouts import LABOR_AGE_BAND_COLUMNS
 from hearthstat.plans.reports.tidy import LABOR_TABLE
@@ -103,27 +103,30 @@ def select_cohort(records: DataFrame, year: int = STUDY_YEAR) -> DataFrame:
     return members.selectExpr("person_sn", *named(columns)).distinct()
 
 
-def enrich_cohort(space: Workspace, cohort: DataFrame, year: int = STUDY_YEAR) -> DataFrame:
-    """Add the village and county features to every member, and the flags of ``MATCHES``.
+class AreaFeatures:
+    """One year's village and county features, ready to be attached to any number of cohorts."""
 
-    The village table grows with the data, so Spark decides by its size whether to broadcast it, and splits
-    a crowded village's rows if it shuffles.
-    """
-    villages = (
-        space.input("demographic")
-        .where(in_year(year))
-        .selectExpr(
-            f"{village_code('v_id')} AS addr_village_cd",
-            *PLACE,
-            *(f"{to_number(column)} AS {name}" for name, column in VILLAGE_FEATURES.items()),
-            "true AS in_villages",
-        )
-    )
-    counties = county_facts(space, COUNTY_SOURCES, year).selectExpr(
-        "county", *named(COUNTY_FEATURES), *FEMALE_BANDS, *(f"in_{source}" for source in COUNTY_SOURCES)
-    )
-    located = cohort.join(villages, "addr_village_cd", "left")
-    return lookup(located, counties, ["county"]).selectExpr("*", FEMALE_LABOR_RATIO)
+    def __init__(self, space: Workspace, year: int = STUDY_YEAR):
+        def villages() -> Lookup:
+            figures = {name: to_number(column) for name, column in VILLAGE_FEATURES.items()}
+            columns = {"addr_village_cd": village_code("v_id"), **figures, "in_villages": "true"}
+            table = space.input("demographic").where(in_year(year)).selectExpr(*PLACE, *named(columns))
+            return Lookup(table, ["addr_village_cd"])
+
+        def counties() -> Lookup:
+            columns = ["county", *named(COUNTY_FEATURES), *FEMALE_BANDS, *(f"in_{name}" for name in COUNTY_SOURCES)]
+            return Lookup(county_facts(space, COUNTY_SOURCES, year).selectExpr(*columns), ["county"])
+
+        self.counties, self.villages = concurrently(space.spark, [counties, villages])
+
+    def attach(self, cohort: DataFrame) -> DataFrame:
+        """Add the features that each member has, and the flags of ``MATCHES``."""
+        return self.counties.attach(self.villages.attach(cohort)).selectExpr("*", FEMALE_LABOR_RATIO)
+
+
+def enriched_cohort(space: Workspace, year: int = STUDY_YEAR) -> DataFrame:
+    """The whole cohort of a year with its area features."""
+    return AreaFeatures(space, year).attach(select_cohort(space.input("simulation"), year))
 
 
 def complete_persons(enriched: DataFrame) -> DataFrame:
@@ -133,7 +136,7 @@ def complete_persons(enriched: DataFrame) -> DataFrame:
 
 def build_person_features(space: Workspace, year: int = STUDY_YEAR) -> DataFrame:
     """The learning table, built from its sources."""
-    return complete_persons(enrich_cohort(space, select_cohort(space.input("simulation"), year), year))
+    return complete_persons(enriched_cohort(space, year))
 
 
 def person_feature_table(space: Workspace) -> DataFrame:
@@ -178,7 +181,7 @@ def person_features(
     """
     space = Workspace(spark, data_dir, output_dir)
     store = space.store
-    enriched = enrich_cohort(space, select_cohort(space.input("simulation"), year), year)
+    enriched = enriched_cohort(space, year)
     matched = checkpoint(enriched.where(all_present(MATCHES.values())).selectExpr(*TABLE_COLUMNS))
     persons = complete_persons(matched)
     writes = [
@@ -203,7 +206,7 @@ def person_join_attrition(
         for name in outcomes
     )
     return (
-        enrich_cohort(space, select_cohort(space.input("simulation"), year), year)
+        enriched_cohort(space, year)
         .selectExpr("have_child", f"{outcome} AS outcome")
         .selectExpr(f"array({counts}) AS counts")
         .selectExpr("inline(counts) AS (outcome, persons, with_child)")

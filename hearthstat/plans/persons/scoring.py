@@ -18,7 +18,7 @@ from hearthstat.learning.ensemble import TreeEnsemble, load_ensemble
 from hearthstat.operators import evaluation
 from hearthstat.operators.aggregates import roll_up
 from hearthstat.operators.evaluation import DEFAULT_CUTOFF
-from hearthstat.operators.joins import lookup
+from hearthstat.operators.joins import Lookup
 from hearthstat.operators.ordering import first_rows
 from hearthstat.plans.persons.features import (
     PERSON_FEATURES,
@@ -28,7 +28,7 @@ from hearthstat.plans.persons.features import (
     reusable_person_features,
     villages_of,
 )
-from hearthstat.runtime import small_table
+from hearthstat.runtime import concurrently, small_table
 from hearthstat.workspace import Workspace
 
 MODEL_TABLE = "model_nodes"
@@ -144,10 +144,16 @@ def what_if_by_village(
     if unknown := set(profile or {}) - set(DEFAULT_PROFILE):
         raise ValueError(f"a profile cannot set {', '.join(sorted(unknown))}")
     space = Workspace(spark, data_dir, output_dir)
-    model = saved_model(space)
+    model, persons, labor = concurrently(
+        spark,
+        [
+            lambda: saved_model(space),
+            lambda: person_feature_table(space),
+            lambda: Lookup(labor_by_age(space).dropna(), ["county", "age"]),
+        ],
+    )
     attributes = {name: F.lit(value) for name, value in {**DEFAULT_PROFILE, **(profile or {})}.items()}
-    villages = villages_of(person_feature_table(space)).withColumns(attributes)
-    rows = lookup(villages, labor_by_age(space).dropna(), ["county", "age"], "inner")
+    rows = labor.attach(villages_of(persons).withColumns(attributes), "inner")
     for name, owns_home in (("score_with_home", 1), ("score_without_home", 0)):
         scored = score_persons(model, rows.withColumn("having_house_type_cd", F.lit(owns_home)))
         rows = scored.withColumnRenamed("score", name).drop("margin", "predicted")

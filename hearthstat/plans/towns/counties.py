@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthstat.functions.codes import minguo_year
-from hearthstat.functions.numbers import ratio
+from hearthstat.functions.numbers import rounded_ratio
 from hearthstat.operators.aggregates import roll_up
 from hearthstat.operators.joins import side_by_side
 from hearthstat.plans.reports.loaders import TIDY_TABLES, tidy_table
@@ -21,8 +21,8 @@ from hearthstat.plans.towns.panel import COUNTS, keyed_villages
 from hearthstat.runtime import concurrently
 from hearthstat.workspace import Workspace
 
-PUBLIC_CHILDREN_RATIO = ratio("public_children", "total_children", digits=4)
-CHILD_CARE_COVER_RATIO = ratio("enrolled", "age_0_2_population", digits=4)
+PUBLIC_CHILDREN_RATIO = rounded_ratio("public_children", "total_children", digits=4)
+CHILD_CARE_COVER_RATIO = rounded_ratio("enrolled", "age_0_2_population", digits=4)
 
 
 def county_facts(space: Workspace, wanted: Mapping[str, Sequence[str]], year: int | None = None) -> DataFrame:

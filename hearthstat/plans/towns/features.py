@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthstat.functions.numbers import ratio
+from hearthstat.functions.numbers import rounded_ratio
 from hearthstat.functions.syntax import named
-from hearthstat.operators.joins import lookup
+from hearthstat.operators.joins import Lookup
 from hearthstat.operators.quality import name_nulls, profile_columns
 from hearthstat.plans.reports.layouts import KINDERGARTEN
 from hearthstat.plans.reports.tidy import COUNTY_YEAR, LABOR_TABLE, MOTHER_AGE_SHEETS
@@ -49,9 +49,11 @@ COUNTY_FEATURES = {
     "house_price_income_yoy": "round(year_change_pir, 2)",
     **{f"female_labor_ratio_{band}": f"age_{band}_female" for band in CHILDBEARING_BANDS},
     "home_ownership_rate": "home_ownership_rate",
-    "public_kindergarten_ratio": ratio("public_school_nums", "total_school_nums", digits=4),
+    "public_kindergarten_ratio": rounded_ratio("public_school_nums", "total_school_nums", digits=4),
     "public_children_ratio": PUBLIC_CHILDREN_RATIO,
-    "public_child_care_center_ratio": ratio("public_to_private_childcare_center", "totla_childcare_center", digits=4),
+    "public_child_care_center_ratio": rounded_ratio(
+        "public_to_private_childcare_center", "totla_childcare_center", digits=4
+    ),
     "child_care_cover_ratio": CHILD_CARE_COVER_RATIO,
 }
 
@@ -66,7 +68,7 @@ def build_town_features(space: Workspace) -> DataFrame:
     """Every mainland town and year with its birth rate, the features, and whether the rate rose."""
     towns = with_direction(indicator_panel(space.input("demographic"), ["birth_rate", *OWN_FEATURES]))
     counties = county_facts(space, COUNTY_SOURCES).selectExpr(*COUNTY_YEAR, *named(COUNTY_FEATURES))
-    enriched = lookup(towns.where(ON_MAINLAND), counties, COUNTY_YEAR)
+    enriched = Lookup(counties, COUNTY_YEAR).attach(towns.where(ON_MAINLAND))
     return enriched.selectExpr(*IDENTIFIERS, "birth_rate", *TOWN_FEATURES, "lag_birth_rate", "rose")
 
 
@@ -103,7 +105,13 @@ def town_features_extended(spark: SparkSession, data_dir: str, output_dir: str |
     """Give the optional town features: population shares, local price-to-income and county fertility."""
     space = Workspace(spark, data_dir, output_dir)
     towns = indicator_panel(space.input("demographic"), POPULATION_SHARES).where(ON_MAINLAND)
-    priced = towns.join(price_to_income(space), list(TOWN_BY_NAME), "left")
-    return lookup(priced, county_facts(space, {"fertility_rate": FERTILITY_FEATURES}), COUNTY_YEAR).selectExpr(
+    prices, fertility = concurrently(
+        spark,
+        [
+            lambda: price_to_income(space),
+            lambda: Lookup(county_facts(space, {"fertility_rate": FERTILITY_FEATURES}), COUNTY_YEAR),
+        ],
+    )
+    return fertility.attach(towns.join(prices, list(TOWN_BY_NAME), "left")).selectExpr(
         *IDENTIFIERS, *POPULATION_SHARES, "location_house_price_to_income", *FERTILITY_FEATURES
     )

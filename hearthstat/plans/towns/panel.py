@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthstat.functions.codes import parse_year, town_code
-from hearthstat.functions.numbers import ratio, to_number
+from hearthstat.functions.numbers import ratio, rounded_ratio, to_number
 from hearthstat.operators.aggregates import roll_up
 from hearthstat.operators.columns import derive
 from hearthstat.operators.joins import union_all
@@ -29,7 +29,7 @@ IDENTIFIERS = ("year", "town_id", "county", "town")
 
 
 def _rate(numerator: str, per: int, denominator: str = "sum(column2)", digits: int = 4) -> str:
-    return ratio(numerator, denominator, digits, per)
+    return rounded_ratio(numerator, denominator, digits, per)
 
 
 # The register's numbered columns. A sum of added columns skips a village that lacks any of them.

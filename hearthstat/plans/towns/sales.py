@@ -9,7 +9,7 @@ from hearthstat.functions.numbers import ratio
 from hearthstat.functions.syntax import all_present, named, one_of
 from hearthstat.functions.text import repair_name
 from hearthstat.operators.aggregates import middle_values, roll_up
-from hearthstat.operators.joins import lookup, union_all
+from hearthstat.operators.joins import Lookup, union_all
 from hearthstat.operators.panel import forward_fill
 from hearthstat.operators.quality import rows_with_nulls
 from hearthstat.plans.directory.postal import postal_codes
@@ -60,7 +60,7 @@ def price_to_income(space: Workspace) -> DataFrame:
     prices = sale_medians(space.input("real_price_immovables")).withColumnRenamed("town", "market")
     incomes = county_facts(space, {"family_income_exp": ["disposable_income_median"]})
     markets = towns.selectExpr("*", f"IF({IN_UNDIVIDED_CITY}, county, town) AS market")
-    known = lookup(markets, prices, [*COUNTY_YEAR, "market"]).join(incomes, list(COUNTY_YEAR), "left")
+    known = Lookup(prices, [*COUNTY_YEAR, "market"]).attach(markets).join(incomes, list(COUNTY_YEAR), "left")
     price, income = "house_median_price", "disposable_income_median"
     return forward_fill(known, ["county", "town"], "year", [price, income]).selectExpr(
         *TOWN_BY_NAME, price, "sale_count", income, f"{ratio(price, income)} AS location_house_price_to_income"

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -11,57 +12,50 @@ from hearthstat.functions.syntax import literal, named
 
 _QUOTED = r""""[^"]*+"|'[^']*+'"""
 _REST_OF_TAG = rf"""(?:[^>"']++|{_QUOTED})*+>"""
-_HIDDEN = r"(?s)<(?:!--.*?(?:-->|\z)|(?i:script\b.*?(?:</script\s*>|\z)))"
-_INNER_TAG = rf"</?[A-Za-z]{_REST_OF_TAG}"
+_COMMENT_OR_SCRIPT = r"!--.*?(?:-->|\z)|(?i:script\b.*?(?:</script\s*>|\z))"
+_TAGS = rf"\A{_REST_OF_TAG}|<(?s:{_COMMENT_OR_SCRIPT}|/?[A-Za-z]{_REST_OF_TAG})"
 _ENTITY_DECODER = "'org.apache.commons.text.StringEscapeUtils', 'unescapeHtml4'"
 
 
-def _element_pattern(markers: Iterable[str]) -> str:
-    """Matches a marked element. Group 1 runs from the opening quote of its id to the end of its content.
-
-    Quoted values are stepped over whole, so an id that another attribute mentions marks nothing.
-    """
-    up_to_id = rf"""<(?i:span|a)(?=\s)(?:[^>"'\s]++|{_QUOTED}|\s(?!(?i:id)\s*=))*+\s(?i:id)\s*=\s*"""
-    marked = rf"""(?=["'][^"']*?(?:{"|".join(map(re.escape, markers))}))"""
-    return rf"(?s){up_to_id}{marked}({_REST_OF_TAG}.*?)</(?i:span|a)\s*>"
-
+def extract_records(pages: DataFrame, markers: Mapping[str, str]) -> DataFrame:
+    """Replace ``html`` by one row per record: the n-th elements of all fields form the one at ``position`` n.
 
-def collect_fields(pages: DataFrame, markers: Mapping[str, str]) -> DataFrame:
-    """Give each page one array of elements per field, and the least and greatest array length.
+    ``markers`` maps each field to the text that the ids of its elements contain. A value is the element's
+    text: tags removed, entities decoded, white space kept, null if empty.
 
-    ``markers`` maps each field to the text that the ids of its elements contain. The ``html`` column is
-    searched once for all fields; comments and scripts are ignored.
+    ``min_count`` and ``max_count`` are the least and greatest number of elements among a page's fields. If
+    they differ, zipping would mix up neighbours. Such a page, like one without records, keeps a single row
+    with a null ``position``.
     """
-    visible = f"regexp_replace(coalesce(html, ''), {literal(_HIDDEN)}, '')"
-    found = f"regexp_extract_all({visible}, {literal(_element_pattern(markers.values()))}, 1)"
+    found = f"regexp_extract_all(coalesce(html, ''), {literal(_element_pattern(list(markers.values())))}, 1)"
     elements = f"transform({found}, markup -> (substring_index(markup, left(markup, 1), 2) AS id, markup AS markup))"
     fields = {
         field: f"filter(elements, element -> contains(element.id, {literal(marker)})).markup"
         for field, marker in markers.items()
     }
-    counts = f"array({', '.join(f'size({field})' for field in markers)})"
-    # Exploding a one-item array stops the optimizer from copying the search into every later filter.
+    counts = ", ".join(f"size({field})" for field in markers)
+    own = [*(name for name in pages.columns if name != "html"), "min_count", "max_count"]
+    # Exploding one-item arrays stops the optimizer from copying the search into every later filter.
     return (
         pages.selectExpr("*", f"explode(array({elements})) AS elements")
-        .selectExpr("* EXCEPT (elements)", f"inline(array(struct({', '.join(named(fields))})))")
-        .selectExpr("*", f"array_min({counts}) AS min_count", f"array_max({counts}) AS max_count")
+        .selectExpr("*", f"inline(array(struct({', '.join(named(fields))})))")
+        .selectExpr("*", f"least({counts}, NULL) AS min_count", f"greatest({counts}, NULL) AS max_count")
+        .selectExpr(*own, f"posexplode_outer(IF(min_count = max_count, arrays_zip({', '.join(markers)}), NULL))")
+        .selectExpr(*own, "pos", *named({name: f"regexp_replace(col.{name}, {literal(_TAGS)}, '')" for name in markers}))
+        .selectExpr(*own, "pos AS position", *named({name: _decoded(name) for name in markers}))
     )
 
 
-def zip_records(collected: DataFrame, keep: Sequence[str], fields: Sequence[str]) -> DataFrame:
-    """Zip the n-th elements of all fields into the record at ``position`` n.
+def _element_pattern(markers: Sequence[str]) -> str:
+    """Matches a marked element. Group 1 runs from the opening quote of its id to the end of its content.
 
-    A value is the element's text: tags removed, entities decoded, white space kept, null if empty. A page
-    whose fields differ in count gives no records, since zipping it would mix up neighbours.
+    Comments, scripts and quoted values are stepped over whole, so ids that they mention mark nothing.
     """
-    tags = literal(rf"\A{_REST_OF_TAG}|{_INNER_TAG}")
-    untagged = {field: f"regexp_replace(record.{field}, {tags}, '')" for field in fields}
-    return (
-        collected.where("min_count = max_count")
-        .selectExpr(*keep, f"posexplode(arrays_zip({', '.join(fields)})) AS (position, record)")
-        .selectExpr(*keep, "position", *named(untagged))
-        .selectExpr(*keep, "position", *named({field: _decoded(field) for field in fields}))
-    )
+    shared = os.path.commonprefix(markers)
+    any_marker = f"{re.escape(shared)}(?:{'|'.join(re.escape(marker.removeprefix(shared)) for marker in markers)})"
+    up_to_id = rf"""(?i:span|a)(?=\s)(?:[^>"'\s]++|{_QUOTED}|\s(?!(?i:id)\s*=))*+\s(?i:id)\s*=\s*"""
+    element = rf"""{up_to_id}(?=["'][^"']*?{any_marker})({_REST_OF_TAG}.*?)</(?i:span|a)\s*>"""
+    return rf"(?s)<(?:{element}|{_COMMENT_OR_SCRIPT})"
 
 
 def _decoded(text: str) -> str:

@@ -20,7 +20,9 @@ def scan_sheets(spark: SparkSession, folder: str, name_pattern: str = YEARLY_WOR
 
     Spark's CSV reader skips blank rows and numbers none, so each sheet is read as one text instead.
     """
-    sheets = spark.read.schema("value string, file_name string, sheet_no int").text(folder, wholetext=True)
+    sheets = spark.read.text(folder, wholetext=True)
+    if "file_name" not in sheets.columns and sheets.isEmpty():
+        sheets = sheets.selectExpr("value", "string(NULL) AS file_name", "int(NULL) AS sheet_no")
     path_levels = [name for name in sheets.columns if name not in ("value", "file_name")]
     return (
         sheets.where(f"file_name RLIKE {literal(name_pattern)}")

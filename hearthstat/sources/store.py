@@ -38,10 +38,13 @@ class TableStore:
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store ``rows`` as the Parquet table ``name`` and return the table as read back."""
-        folder = _new_folder()
-        rows.write.partitionBy(*partition_by).parquet(self._path(name, folder))
-        version = {"format": "parquet", "folders": [folder], "schema": rows.schema.jsonValue()}
-        return self._load(name, self._commit(name, version))
+        return self._load(name, self._commit(name, self._write_part(name, rows, [], partition_by)))
+
+    def append(self, name: str, rows: DataFrame, batch_no: int) -> None:
+        """Add a batch of rows to a table. If the last batch comes again, it takes its own place."""
+        current = self._current(name) if self.has(name) else {"folders": []}
+        earlier = current["folders"][:-1] if current.get("batch_no") == batch_no else current["folders"]
+        self._commit(name, self._write_part(name, rows, earlier) | {"batch_no": batch_no})
 
     def export_csv(self, name: str, rows: DataFrame, bom: bool) -> DataFrame:
         """Store ``rows`` as headed UTF-8 CSV and return them as read back with their own schema."""
@@ -61,10 +64,7 @@ class TableStore:
         if len(earlier) > MAX_PENDING_UPSERTS:
             self.replace(name, self.read(name))
             earlier = self._current(name)["folders"]
-        folder = _new_folder()
-        rows.write.parquet(self._path(name, folder))
-        version = {"format": "parquet", "folders": [*earlier, folder], "schema": rows.schema.jsonValue()}
-        self._commit(name, version | {"keys": list(keys), "newest_by": list(newest_by)})
+        self._commit(name, self._write_part(name, rows, earlier) | {"keys": list(keys), "newest_by": list(newest_by)})
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table or CSV export."""
@@ -82,7 +82,7 @@ class TableStore:
         """All members of the current bundle."""
         version = self._current(name)
         path = self._path(name, version["folders"][0])
-        return {member: self._parquet(f"{path}/{member}", schema) for member, schema in version["members"].items()}
+        return {member: self._parquet(schema, f"{path}/{member}") for member, schema in version["members"].items()}
 
     def set_note(self, name: str, text: str) -> None:
         """Keep a short text, such as the mark of a finished job."""
@@ -121,17 +121,25 @@ class TableStore:
         self._files.create_atomically(self._version_path(name, self._version_number(name) + 1), json.dumps(version))
         return version
 
-    def _parquet(self, path: str, schema: dict) -> DataFrame:
+    def _write_part(self, name: str, rows: DataFrame, earlier: list[str], partition_by: Sequence[str] = ()) -> dict:
+        """Write rows to a new folder and describe the version that has it after the ``earlier`` ones."""
+        folder = _new_folder()
+        rows.write.partitionBy(*partition_by).parquet(self._path(name, folder))
+        return {"format": "parquet", "folders": [*earlier, folder], "schema": rows.schema.jsonValue()}
+
+    def _parquet(self, schema: dict, *paths: str) -> DataFrame:
         struct = StructType.fromJson(schema)
-        rows = self.spark.read.schema(struct).parquet(path)
+        rows = self.spark.read.schema(struct).parquet(*paths)
         return rows if rows.columns == struct.names else rows.select(*struct.names)
 
     def _load(self, name: str, version: dict) -> DataFrame:
         paths = [self._path(name, folder) for folder in version["folders"]]
         if version["format"] == "csv":
             return read_csv(self.spark, paths[0], StructType.fromJson(version["schema"]))
-        parts = [self._parquet(path, version["schema"]) for path in paths]
-        return parts[0] if len(parts) == 1 else _merge_upserts(parts, version["keys"], version["newest_by"])
+        if len(paths) == 1 or "keys" not in version:
+            return self._parquet(version["schema"], *paths)
+        parts = [self._parquet(version["schema"], path) for path in paths]
+        return _merge_upserts(parts, version["keys"], version["newest_by"])
 
 
 def _new_folder() -> str:

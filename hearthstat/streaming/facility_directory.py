@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthstat.operators.aggregates import roll_up
-from hearthstat.plans.directory.facilities import FIELD_MARKERS, facilities_of, parse_pages, unusable_pages
+from hearthstat.plans.directory.facilities import facilities_of, parse_pages, unusable_pages
 from hearthstat.runtime import checkpoint, concurrently
 from hearthstat.sources.inputs import DEFAULT_BATCH_BYTES, stream_input
 from hearthstat.streaming.runner import catch_up
@@ -17,10 +17,9 @@ RECENCY = ("fetched_at", "page_id")
 
 def latest_listings(parsed: DataFrame) -> DataFrame:
     """The facilities on each url's usable page with the latest fetch time, then the highest page id."""
-    usable = parsed.where("min_count > 0 AND min_count = max_count")
-    page = ", ".join([*RECENCY, "min_count", "max_count", *FIELD_MARKERS])
-    latest = roll_up(usable, ["url"], {"page": f"max_by(({page}), ({', '.join(RECENCY)}))"})
-    return facilities_of(latest.select("url", "page.*"), ["url", *RECENCY])
+    facilities = facilities_of(parsed, ["url", *RECENCY])
+    latest = roll_up(facilities.where("position = 0"), ["url"], {"page_id": f"max(({', '.join(RECENCY)})).page_id"})
+    return facilities.join(latest.select("page_id"), "page_id", "left_semi")
 
 
 def stream_facility_directory(
@@ -42,9 +41,6 @@ def stream_facility_directory(
         ]
         concurrently(spark, upserts)
 
-    catch_up(pages.writeStream.foreachBatch(apply), store, CURRENT_DIRECTORY)
-    if not store.has(CURRENT_DIRECTORY):
-        apply(spark.createDataFrame([], pages.schema), 0)
-    return store.read(CURRENT_DIRECTORY).select(
+    return catch_up(pages, apply, store, CURRENT_DIRECTORY).selectExpr(
         "url", "position", "page_id", "name", "county", "types", "address", "quota", "postal_code"
     )

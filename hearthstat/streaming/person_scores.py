@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthstat.plans.persons.features import complete_persons, enrich_cohort, select_cohort
+from hearthstat.plans.persons.features import AreaFeatures, complete_persons, select_cohort
 from hearthstat.plans.persons.scoring import SCORE_COLUMNS, saved_model, score_persons
+from hearthstat.runtime import concurrently
 from hearthstat.sources.inputs import DEFAULT_BATCH_BYTES, stream_input
 from hearthstat.streaming.runner import catch_up
 from hearthstat.workspace import Workspace
 
-SCORES_FOLDER = "streamed_person_scores"
+SCORES_TABLE = "streamed_person_scores"
 
 
 def stream_person_scores(
@@ -22,9 +23,11 @@ def stream_person_scores(
     late it comes. The other tables and the model are taken as they are when the run starts.
     """
     space = Workspace(spark, data_dir, output_dir)
-    newcomers = select_cohort(stream_input(spark, data_dir, "simulation", batch_bytes))
-    persons = complete_persons(enrich_cohort(space, newcomers))
-    scores = score_persons(saved_model(space), persons).selectExpr(*SCORE_COLUMNS).drop("margin")
-    folder = f"{space.store.root}/{SCORES_FOLDER}"
-    catch_up(scores.writeStream.format("parquet").option("path", folder), space.store, SCORES_FOLDER)
-    return spark.read.schema(scores.schema).parquet(folder)
+    store = space.store
+    areas, model = concurrently(spark, [lambda: AreaFeatures(space), lambda: saved_model(space)])
+
+    def score(newcomers: DataFrame, batch_no: int) -> None:
+        scores = score_persons(model, complete_persons(areas.attach(newcomers)))
+        store.append(SCORES_TABLE, scores.selectExpr(*SCORE_COLUMNS).drop("margin"), batch_no)
+
+    return catch_up(select_cohort(stream_input(spark, data_dir, "simulation", batch_bytes)), score, store, SCORES_TABLE)

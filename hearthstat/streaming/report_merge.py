@@ -50,12 +50,9 @@ def stream_report_merge(
     cells = cells_in_use(stream_input(spark, data_dir, "report_reissues", batch_bytes), ALL_LAYOUTS)
     gathered = {"cells": "collect_set((sheet_no, sheet_name, row_no, col_no, cell_text))"}
     workbooks = roll_up(cells, [*ISSUE, "file_name"], gathered)
-    writer = workbooks.writeStream.outputMode("update").foreachBatch(lambda batch, _: apply_workbooks(store, batch))
-    catch_up(writer, store, LATEST_TABLE)
-    if not store.has(LATEST_TABLE):
-        apply_workbooks(store, spark.createDataFrame([], workbooks.schema))
+    latest = catch_up(workbooks, lambda batch, _: apply_workbooks(store, batch), store, LATEST_TABLE)
     store.replace(f"rejected/{LATEST_TABLE}", failed_sheets(store.read(CHECKS_TABLE)))
-    return store.read(LATEST_TABLE)
+    return latest
 
 
 def _contenders(store: TableStore, touched: DataFrame, figures: DataFrame) -> DataFrame:

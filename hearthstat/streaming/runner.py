@@ -2,15 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql.streaming import DataStreamWriter
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 
 from hearthstat.sources.store import TableStore
 
 
-def catch_up(writer: DataStreamWriter, store: TableStore, name: str) -> None:
-    """Process all files that have arrived since the last run of the stream ``name``, then stop."""
-    query = writer.option("checkpointLocation", f"{store.root}/streams/{name}").trigger(availableNow=True).start()
+def catch_up(changes: DataFrame, apply: Callable[[DataFrame, int], None], store: TableStore, table: str) -> DataFrame:
+    """Apply every micro-batch of new or changed rows since the last run, then return the stored ``table``.
+
+    A batch is applied again if a run stopped in the middle of it, so ``apply`` must be repeatable.
+    """
+    writer = changes.writeStream.outputMode("update").foreachBatch(apply).trigger(availableNow=True)
+    query = writer.option("checkpointLocation", f"{store.root}/streams/{table}").start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
+    if not store.has(table):
+        # No file has arrived yet. An empty batch creates the table with its columns.
+        apply(store.spark.createDataFrame([], changes.schema), -1)
+    return store.read(table)

@@ -28,6 +28,4 @@ def stream_town_totals(
     """
     store = Workspace(spark, data_dir, output_dir).store
     totals = roll_up(keyed_villages(stream_input(spark, data_dir, "demographic", batch_bytes)), KEY, TOTALS)
-    changes = totals.writeStream.outputMode("update")
-    catch_up(changes.foreachBatch(lambda changed, _: store.upsert(TOTALS_TABLE, changed, KEY)), store, TOTALS_TABLE)
-    return store.read(TOTALS_TABLE) if store.has(TOTALS_TABLE) else spark.createDataFrame([], totals.schema)
+    return catch_up(totals, lambda changed, _: store.upsert(TOTALS_TABLE, changed, KEY), store, TOTALS_TABLE)

@@ -65,7 +65,8 @@ def test_ratio_rounds_exact_ties_away_from_zero(table):
     pairs += [(n, 20_000_000) for n in range(-999, 1000, 2)]
     rows = table("n bigint, d bigint", [*pairs, (1, 0), (None, 1)])
     expected = [float((Decimal(1000 * n) / d).quantize(Decimal("0.0001"), ROUND_HALF_UP)) for n, d in pairs]
-    assert [row[0] for row in rows.selectExpr(numbers.ratio("n", "d", 4, per=1000)).collect()] == [*expected, None, None]
+    rates = rows.selectExpr(numbers.rounded_ratio("n", "d", 4, per=1000))
+    assert [row[0] for row in rates.collect()] == [*expected, None, None]
 
 
 def test_a_feature_without_a_label_fails(table):

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from hearthstat.operators import panel, quality
 from hearthstat.operators.aggregates import approx_deciles, middle_values
-from hearthstat.operators.joins import lookup, side_by_side
+from hearthstat.operators.joins import Lookup, salted_join, side_by_side
 from hearthstat.operators.ordering import first_rows, number_rows
-from tests.support import plan_of, tuples
+from tests.support import frame, plan_of, tuples
 
 
 @pytest.mark.parametrize("sortable_rows", [0, 10**6], ids=["bracketed", "sorted"])
@@ -50,11 +50,22 @@ def test_side_by_side_is_a_full_outer_join(table):
 def test_lookup_broadcasts_only_within_its_limit(table, settings, limit, broadcast):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     facts, names = table("k int", [(1,), (1,), (9,), (None,)]), table("k int, n int", [(1, 5), (2, 6), (None, 7)])
-    joined = lookup(facts, names, ["k"], max_broadcast_rows=limit)
-    assert ("BroadcastHashJoin" in plan_of(joined)) == broadcast
+    joined = Lookup(names, ["k"], max_broadcast_rows=limit).attach(facts)
+    assert ("SortMergeJoin" in plan_of(joined)) != broadcast
     assert tuples(joined) == [(None, None), (1, 5), (1, 5), (9, None)]
 
 
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_salting_spreads_crowded_keys_and_changes_no_row(spark, settings, many_partitions, how):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    facts = spark.range(6000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS k")
+    names = spark.range(8000).selectExpr("nullif(id % 4000, 0) AS k", "id AS name")
+    joined = salted_join(facts, names, ["k"], how, rows_per_salt=10)
+    assert tuples(joined) == tuples(facts.join(names, "k", how))
+    per_task = frame(joined.withColumn("task", F.spark_partition_id())).task.value_counts(normalize=True)
+    assert per_task.max() < 0.22
+
+
 def test_rows_are_numbered_across_partitions(table, many_partitions):
     rows = [(None if number % 3 == 0 else number % 7, number) for number in range(500)]
     numbered = number_rows(table("code int, id int", rows), [F.asc_nulls_last("code"), "id"], "position")

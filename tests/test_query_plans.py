@@ -5,8 +5,6 @@ import re
 import pytest
 
 from hearthstat.cli import find_jobs
-from hearthstat.plans.persons.features import enrich_cohort
-from hearthstat.workspace import Workspace
 from tests.support import plan_of
 
 JOBS = find_jobs()
@@ -49,19 +47,3 @@ def test_all_kinds_of_workbook_share_one_scan(spark, tiny_dir):
 
 def test_pages_are_searched_once(spark, tiny_dir):
     assert plan_of(JOBS["directory_page_violations"](spark, tiny_dir)).count("regexp_extract_all") == 1
-
-
-def test_a_crowded_village_is_split_when_villages_are_too_many_to_broadcast(spark, data_dir, refreshed, settings):
-    settings(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        }
-    )
-    cohort = spark.range(100_000, numPartitions=8).selectExpr(
-        "id", "30 AS age", "IF(id % 10 = 0, string(id), '04000000000') AS addr_village_cd"
-    )
-    enriched = enrich_cohort(Workspace(spark, data_dir, refreshed), cohort)
-    assert enriched.toArrow().num_rows == 100_000
-    assert "skew=true" in plan_of(enriched)

@@ -52,6 +52,12 @@ def test_upserts_keep_the_newest_rows_of_each_key(table, store, monkeypatch):
     assert tuples(store.read("items")) == [("a", 2, "z"), ("b", 5, "x")]
 
 
+def test_a_replayed_batch_is_appended_once(spark, store):
+    for batch_no in (0, 1, 1, 2):
+        store.append("log", spark.range(batch_no, batch_no + 1), batch_no)
+    assert tuples(store.read("log")) == [(0,), (1,), (2,)]
+
+
 def test_partitioned_tables_keep_their_columns(table, store):
     rows = table("county string, n int", [("臺北市", 1), ("007", 2)])
     assert tuples(store.replace("report", rows, partition_by=["county"])) == tuples(rows)
