@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from hearthstat.functions.codes import leading_year
 from hearthstat.functions.numbers import to_number, to_whole
-from hearthstat.functions.syntax import array_of, first_match, literal, one_of
+from hearthstat.functions.syntax import array_of, first_match, literal, named, one_of
 from hearthstat.functions.text import recode
 from hearthstat.operators.aggregates import roll_up
 
@@ -91,9 +91,9 @@ def read_figures(cells: DataFrame, layouts: Sequence[Layout], workbook: Sequence
     row_measure = f"max(row_measure) OVER (PARTITION BY {issue}, sheet_no, row_no)" if labelled else "NULL"
     in_region = " OR ".join(f"({layout.applies_to}) AND ({layout.region})" for layout in layouts)
     required = _per_report(layouts, lambda layout: f"{layout.check.times} * size({layout.check.sheets})")
+    by_workbook = _identify(cells.where(in_region), layouts).repartition(*workbook, "year")
     return (
-        _describe(cells.where(in_region), layouts, workbook, "line", "area", "measure", "row_measure", "as_expected")
-        .repartition(*workbook, "year")
+        _describe(by_workbook, layouts, workbook, "line", "area", "measure", "row_measure", "as_expected")
         .selectExpr(
             "* EXCEPT (area, measure)",
             f"coalesce({row_measure}, measure) AS measure",
@@ -129,7 +129,8 @@ def check_sheets(cells: DataFrame, layouts: Sequence[Layout], workbook: Sequence
     """
     layouts = [layout for layout in layouts if layout.check is not UNCHECKED]
     issue = [*workbook, "report", "year"]
-    described = _describe(cells_in_use(cells, layouts), layouts, workbook, "line", "as_expected", "shown")
+    in_use = _identify(cells_in_use(cells, layouts), layouts)
+    described = _describe(in_use, layouts, workbook, "line", "as_expected", "shown")
     # Text in an aggregate would force a sort of all cells, so the cells are first shrunk with it as a key.
     parts = roll_up(described, [*issue, "sheet_no", "line", "as_expected", "shown"], {"present": _COLUMNS_PRESENT})
     per_line = {"good": f"bool_or(as_expected) AND {_is_complete(layouts, 'bit_or(present)')}", "shown": "max(shown)"}
@@ -182,16 +183,15 @@ def _roles(layout: Layout) -> dict[str, str]:
     }
 
 
-def _describe(cells: DataFrame, layouts: Sequence[Layout], workbook: Sequence[str], *roles: str) -> DataFrame:
-    """Each cell's workbook, report, year, position and figure, and the named roles."""
+def _identify(cells: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+    """Add the ``report`` and ``year`` to cells of known reports."""
     report = first_match((layout.applies_to, literal(layout.name)) for layout in layouts)
-    return cells.selectExpr("*", f"{report} AS report").selectExpr(
-        *workbook,
-        "report",
-        f"{leading_year(_per_report(layouts, lambda layout: layout.year_source))} AS year",
-        "sheet_no",
-        "row_no",
-        "col_no",
-        f"{to_number('cell_text')} AS figure",
-        *(f"{_per_report(layouts, lambda layout, role=role: _roles(layout)[role])} AS {role}" for role in roles),
-    )
+    year = leading_year(_per_report(layouts, lambda layout: layout.year_source))
+    return cells.selectExpr("*", f"{report} AS report", f"{year} AS year")
+
+
+def _describe(cells: DataFrame, layouts: Sequence[Layout], workbook: Sequence[str], *roles: str) -> DataFrame:
+    """Each identified cell's workbook, position and figure, and the named roles."""
+    columns = {role: _per_report(layouts, lambda layout, role=role: _roles(layout)[role]) for role in roles}
+    columns["figure"] = to_number("cell_text")
+    return cells.selectExpr(*workbook, "report", "year", "sheet_no", "row_no", "col_no", *named(columns))

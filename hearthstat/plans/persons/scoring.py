@@ -68,13 +68,22 @@ def entered_persons(spark: SparkSession, entries: Sequence[Mapping[str, float]])
     return small_table(spark, rows, f"person_sn bigint, have_child int, county string, town string{features}")
 
 
+def model_and_persons(
+    space: Workspace, entries: Sequence[Mapping[str, float]] = (), reusable: bool = False
+) -> tuple[TreeEnsemble, DataFrame]:
+    """The saved model, with the entered persons if there are any, and else with the learning table."""
+    if entries:
+        return saved_model(space), entered_persons(space.spark, entries)
+    table = reusable_person_features if reusable else person_feature_table
+    return tuple(concurrently(space.spark, [lambda: saved_model(space), lambda: table(space)]))
+
+
 def person_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, entries: Sequence[Mapping[str, float]] = ()
 ) -> DataFrame:
     """Score every person with the saved model, or score hand-entered ``entries`` of the 14 features."""
-    space = Workspace(spark, data_dir, output_dir)
-    persons = entered_persons(spark, entries) if entries else person_feature_table(space)
-    return score_persons(saved_model(space), persons).selectExpr(*SCORE_COLUMNS)
+    model, persons = model_and_persons(Workspace(spark, data_dir, output_dir), entries)
+    return score_persons(model, persons).selectExpr(*SCORE_COLUMNS)
 
 
 def classification_report(
@@ -120,9 +129,8 @@ def boosting_early_stop(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, patience: int = 20
 ) -> DataFrame:
     """Trace the saved model's log loss on the current persons by round, and mark where early stopping cuts it."""
-    space = Workspace(spark, data_dir, output_dir)
-    persons = with_features(reusable_person_features(space), PERSON_FEATURES)
-    trace = early_stopping(log_loss_by_round(saved_model(space), persons, "have_child"), patience)
+    model, persons = model_and_persons(Workspace(spark, data_dir, output_dir), reusable=True)
+    trace = early_stopping(log_loss_by_round(model, with_features(persons, PERSON_FEATURES), "have_child"), patience)
     return small_table(spark, trace, "round_no int, log_loss double, best_round int, stopped boolean")
 
 
