@@ -87,7 +87,7 @@ def fit_boosting(train: TrainingSet, settings: Point, seed: int, without_fold: i
         seed=seed,
     )
     rows = train.for_fit(without_fold, MIN_TREE_ROWS_PER_TASK)
-    return FittedTrees(estimator.fit(with_vector(rows)), train.names)
+    return FittedTrees(rows.sparkSession, estimator.fit(with_vector(rows)), train.names)
 
 
 def tune_boosting(

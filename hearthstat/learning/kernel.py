@@ -67,8 +67,8 @@ def tune_kernel(train: TrainingSet, points: Sequence[Point], seed: int) -> Searc
         scores = concurrently(spark, [partial(on_fold, fold) for fold in train.folds])
         return {index: [fold_scores[place] for fold_scores in scores] for place, index in enumerate(family)}
 
-    families = concurrently(spark, [partial(evaluate, gamma) for gamma in {point["gamma"] for point in points}])
-    by_point = {index: scores for family in families for index, scores in family.items()}
+    gammas = {point["gamma"] for point in points}
+    by_point = {index: scores for gamma in gammas for index, scores in evaluate(gamma).items()}
     return Search(points, [by_point[index] for index in range(len(points))])
 
 

@@ -103,15 +103,18 @@ def minimise(
 
     A problem is done when a Newton step promises to lower its objective by less than the share ``tolerance``.
     """
-    rows = rows.select("features", "label", "fold")
     descents = [_Descent(problem, start) for problem in problems]
-    for _ in range(MAX_NEWTON_PASSES):
-        running = [descent for descent in descents if not descent.done]
-        if not running:
-            return [descent.trial for descent in descents]
-        trials = [(descent.trial, descent.problem.without_fold) for descent in running]
-        for descent, sums in zip(running, fold_batches(rows, _derivative_sums(basis, loss, trials))):
-            descent.advance(sums, tolerance)
+    cached = rows.select("features", "label", "fold").persist()
+    try:
+        for _ in range(MAX_NEWTON_PASSES):
+            running = [descent for descent in descents if not descent.done]
+            if not running:
+                return [descent.trial for descent in descents]
+            trials = [(descent.trial, descent.problem.without_fold) for descent in running]
+            for descent, sums in zip(running, fold_batches(cached, _derivative_sums(basis, loss, trials))):
+                descent.advance(sums, tolerance)
+    finally:
+        cached.unpersist()
     raise ArithmeticError(f"no convergence in {MAX_NEWTON_PASSES} passes")
 
 

@@ -55,7 +55,8 @@ class Moments:
             own, others = columns[:, index], np.delete(columns, index, axis=1)
             residual = own - others @ np.linalg.lstsq(others, own, rcond=_RANK_TOLERANCE)[0]
             left = float(residual @ residual)
-            inflation[name] = None if not own.any() else np.inf if left < COLLINEAR else max(1 / left, 1.0)
+            factor = np.inf if left < COLLINEAR else max(1 / left, 1.0)
+            inflation[name] = factor if own.any() else None
         return inflation
 
     def least_squares(self, features: Sequence[str], target: str) -> tuple[np.ndarray, float]:

@@ -8,7 +8,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 from pyspark.ml import Model
@@ -43,6 +43,7 @@ def with_vector(rows: DataFrame) -> DataFrame:
 class FittedTrees:
     """An MLlib tree, forest or boosted model, with the names of its features."""
 
+    spark: SparkSession
     model: Model
     names: tuple[str, ...]
 
@@ -56,15 +57,16 @@ class FittedTrees:
         """Each feature's share of the impurity that the splits remove."""
         return dict(zip(self.names, self.model.featureImportances.toArray().tolist()))
 
-    def node_table(self, spark: SparkSession) -> DataFrame:
+    @cached_property
+    def node_table(self) -> DataFrame:
         """The model as a node table whose leaf values add up to its score, or to a boosted classifier's log-odds.
 
         A split keeps the ``leaf_value`` that it would have as a leaf. The table is read from MLlib's saved
         form, the only public one that has the row counts of nodes.
         """
-        folder = scratch_folder(spark)
+        folder = scratch_folder(self.spark)
         self.model.save(folder)
-        nodes = spark.read.parquet(f"{folder}/data")
+        nodes = self.spark.read.parquet(f"{folder}/data")
         if "treeID" in nodes.columns:
             nodes = nodes.selectExpr("treeID AS tree_no", "nodeData.*")
         else:
@@ -83,9 +85,10 @@ class FittedTrees:
             "IF(leftChild < 0, 0D, gain * rawCount) AS gain",
         )
 
-    def ensemble(self, spark: SparkSession) -> TreeEnsemble:
+    @cached_property
+    def ensemble(self) -> TreeEnsemble:
         """The model in the form that can be explained."""
-        return load_ensemble(self.node_table(spark), self.names)
+        return load_ensemble(self.node_table, self.names)
 
     @property
     def _classifies(self) -> bool:
@@ -119,7 +122,7 @@ def fit_trees(train: TrainingSet, point: Point, seed: int, without_fold: int | N
             **settings,
         )
     rows = train.for_fit(without_fold, math.ceil(MIN_TREE_ROWS_PER_TASK / math.sqrt(point.get("trees", 1))))
-    return FittedTrees(estimator.fit(with_vector(rows)), train.names)
+    return FittedTrees(rows.sparkSession, estimator.fit(with_vector(rows)), train.names)
 
 
 def tune_trees(train: TrainingSet, points: Sequence[Point], seed: int) -> Search:
@@ -133,7 +136,7 @@ def tune_trees(train: TrainingSet, points: Sequence[Point], seed: int) -> Search
     def evaluate(min_leaf: int, fold: int) -> dict[int, float]:
         family = {index: point for index, point in enumerate(points) if point["min_leaf"] == min_leaf}
         largest = {name: max(point[name] for point in family.values()) for name in points[0]}
-        ensemble = fit_trees(train, largest, seed, without_fold=fold).ensemble(spark)
+        ensemble = fit_trees(train, largest, seed, without_fold=fold).ensemble
         cuts = [(point.get("trees", 1), point["max_depth"]) for point in family.values()]
 
         def predict(features: np.ndarray) -> np.ndarray:

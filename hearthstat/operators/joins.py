@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hearthstat.runtime import checkpoint, task_count
 
-MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_ROWS = 500_000
 ROWS_PER_SALT = 10_000
 SALTS_PER_TASK = 8
 
@@ -39,11 +39,14 @@ class Lookup:
         self.keys = list(keys)
         self.is_small = self.table.offset(max_broadcast_rows).isEmpty()
 
-    def attach(self, facts: DataFrame, how: str = "left") -> DataFrame:
-        """The facts with the table's columns, by a ``left`` or an ``inner`` join."""
+    def attach(self, facts: DataFrame, how: str = "left", checkpointed: bool = False) -> DataFrame:
+        """The facts with the table's columns, by a ``left`` or an ``inner`` join.
+
+        Salting reads the facts twice, so it checkpoints them unless they are ``checkpointed`` already.
+        """
         if self.is_small:
             return facts.join(F.broadcast(self.table), self.keys, how)
-        return salted_join(checkpoint(facts), self.table, self.keys, how)
+        return salted_join(facts if checkpointed else checkpoint(facts), self.table, self.keys, how)
 
 
 def salted_join(

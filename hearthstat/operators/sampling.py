@@ -17,6 +17,7 @@ from hearthstat.operators.ordering import first_rows
 from hearthstat.runtime import task_count
 
 DEFAULT_SEED = 666
+SLICES_PER_TASK = 8
 
 
 def seeded_hash(identity: Sequence[str], seed: int) -> Column:
@@ -33,11 +34,11 @@ def sample_rows(rows: DataFrame, identity: Sequence[str], count: int, seed: int
 def shuffled_rank(rows: DataFrame, groups: Sequence[str], identity: Sequence[str], seed: int) -> DataFrame:
     """Add each row's ``rank``, from 1, in a random order of its group, and the ``group_rows``.
 
-    Every group is cut into as many slices as the cluster runs tasks, by the leading bits of the hash. Rows
+    Every group is cut into a few slices per task of the cluster, by the leading bits of the hash. Rows
     are ranked within their slice and shifted by the sizes of the earlier slices, so a huge group is
     ranked by all tasks together. ``rows`` is read twice.
     """
-    bits = task_count(rows.sparkSession).bit_length()
+    bits = (SLICES_PER_TASK * task_count(rows.sparkSession) - 1).bit_length()
     hashed = seeded_hash(identity, seed)
     sliced = rows.withColumns({"_hash": hashed, "_slice": F.shiftright(hashed, 64 - bits)})
     slice_keys = [*groups, "_slice"]

@@ -10,6 +10,7 @@ from hearthstat.functions.codes import bracketed_code
 from hearthstat.functions.numbers import ratio, to_digits
 from hearthstat.operators.aggregates import roll_up
 from hearthstat.operators.columns import derive
+from hearthstat.operators.joins import Lookup
 from hearthstat.plans.directory.postal import postal_codes
 from hearthstat.plans.towns.panel import STUDY_YEAR, indicator_panel
 from hearthstat.runtime import checkpoint, concurrently, spread
@@ -48,13 +49,18 @@ def facilities_of(parsed: DataFrame, keep: Sequence[str] = ("page_id",)) -> Data
 def unusable_pages(parsed: DataFrame) -> DataFrame:
     """The parsed pages that yield no facilities, and why."""
     reason = "CASE WHEN NOT has_html THEN 'no_html' WHEN max_count = 0 THEN 'no_records' ELSE 'uneven' END"
-    return parsed.where("position IS NULL").selectExpr("page_id", "url", f"{reason} AS reason", "min_count", "max_count")
+    pages = parsed.where("position IS NULL")
+    return pages.selectExpr("page_id", "url", f"{reason} AS reason", "min_count", "max_count")
+
+
+def towns_by_code(postal: DataFrame) -> DataFrame:
+    """The postal table as ``(postal_code, town)``."""
+    return postal.selectExpr("zipcode AS postal_code", "town")
 
 
 def attach_towns(facilities: DataFrame, postal: DataFrame) -> DataFrame:
     """Add the ``town`` of each postal code. A code that towns share gives one row for each of them."""
-    towns = postal.selectExpr("zipcode AS postal_code", "town")
-    return facilities.join(towns, "postal_code", "left").select(*facilities.columns, "town")
+    return Lookup(towns_by_code(postal), ["postal_code"]).attach(facilities).selectExpr(*facilities.columns, "town")
 
 
 def load_facility_directory(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -65,16 +71,13 @@ def load_facility_directory(spark: SparkSession, data_dir: str, output_dir: str
     space = Workspace(spark, data_dir, output_dir)
     store = space.store
     parsed = checkpoint(parse_pages(space.input("directory_pages")))
-
-    def store_directory() -> DataFrame:
-        stored = store.replace(DIRECTORY_TABLE, attach_towns(facilities_of(parsed), postal_codes(space)))
-        store.export_csv(f"exports/{DIRECTORY_TABLE}", stored, bom=True)
-        return stored
-
-    def set_aside() -> DataFrame:
-        return store.replace(f"rejected/{DIRECTORY_TABLE}", unusable_pages(parsed))
-
-    return concurrently(spark, [store_directory, set_aside])[0]
+    directory = attach_towns(facilities_of(parsed), postal_codes(space))
+    writes = [
+        lambda: store.replace(DIRECTORY_TABLE, directory),
+        lambda: store.export_csv(f"exports/{DIRECTORY_TABLE}", directory, bom=True),
+        lambda: store.replace(f"rejected/{DIRECTORY_TABLE}", unusable_pages(parsed)),
+    ]
+    return concurrently(spark, writes)[0]
 
 
 def directory_page_violations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -99,7 +102,7 @@ def facility_supply_by_town(
     }
     # Summing per code before the join keeps shared codes from multiplying facility rows.
     per_code = roll_up(facilities, ["county", "postal_code"], supply)
-    located = attach_towns(per_code, postal_codes(space).select("zipcode", "town").distinct())
+    located = per_code.join(towns_by_code(postal_codes(space)).distinct(), "postal_code")
     per_town = roll_up(located, ["county", "town"], {name: f"sum({name})" for name in supply})
     return (
         indicator_panel(space.input("demographic"), ["age_3_6_population"], year)

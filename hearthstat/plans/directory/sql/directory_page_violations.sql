@@ -1,5 +1,6 @@
 -- uses: page_fields
-SELECT page_id, url, CASE WHEN html IS NULL THEN 'no_html' WHEN max_count = 0 THEN 'no_records' ELSE 'uneven' END AS reason,
+SELECT page_id, url,
+    CASE WHEN html IS NULL THEN 'no_html' WHEN max_count = 0 THEN 'no_records' ELSE 'uneven' END AS reason,
     min_count, max_count
 FROM directory_pages JOIN (
     SELECT page_id, CAST(min(len(elements)) AS INTEGER) AS min_count, CAST(max(len(elements)) AS INTEGER) AS max_count

@@ -14,7 +14,7 @@ from hearthstat.plans.reports.layouts import LABOR_AGE_BAND_COLUMNS
 from hearthstat.plans.reports.tidy import LABOR_TABLE
 from hearthstat.plans.towns.counties import CHILD_CARE_COVER_RATIO, PUBLIC_CHILDREN_RATIO, county_facts
 from hearthstat.plans.towns.panel import STUDY_YEAR, in_year
-from hearthstat.runtime import checkpoint, concurrently
+from hearthstat.runtime import checkpoint, concurrently, spread
 from hearthstat.workspace import Workspace
 
 FEATURE_TABLE = "person_features"
@@ -119,14 +119,19 @@ class AreaFeatures:
 
         self.counties, self.villages = concurrently(space.spark, [counties, villages])
 
-    def attach(self, cohort: DataFrame) -> DataFrame:
+    def attach(self, cohort: DataFrame, checkpointed: bool = False) -> DataFrame:
         """Add the features that each member has, and the flags of ``MATCHES``."""
-        return self.counties.attach(self.villages.attach(cohort)).selectExpr("*", FEMALE_LABOR_RATIO)
+        located = self.villages.attach(cohort, checkpointed=checkpointed)
+        return self.counties.attach(located).selectExpr("*", FEMALE_LABOR_RATIO)
 
 
 def enriched_cohort(space: Workspace, year: int = STUDY_YEAR) -> DataFrame:
     """The whole cohort of a year with its area features."""
-    return AreaFeatures(space, year).attach(select_cohort(space.input("simulation"), year))
+    areas, cohort = concurrently(
+        space.spark,
+        [lambda: AreaFeatures(space, year), lambda: checkpoint(select_cohort(space.input("simulation"), year))],
+    )
+    return areas.attach(spread(cohort, "person_sn"), checkpointed=True)
 
 
 def complete_persons(enriched: DataFrame) -> DataFrame:
@@ -177,18 +182,20 @@ def person_features(
 ) -> DataFrame:
     """Store the person learning table as ``person_features`` and as CSV, with its profile.
 
-    Members who found all their sources but are dropped for a null are listed under ``review/``.
+    Members who found all their sources but are dropped for a null are listed under ``review/``. Another
+    ``year`` is stored as ``person_features_<year>``, since the later jobs work on the study year.
     """
+    name = FEATURE_TABLE if year == STUDY_YEAR else f"{FEATURE_TABLE}_{year}"
     space = Workspace(spark, data_dir, output_dir)
     store = space.store
     enriched = enriched_cohort(space, year)
     matched = checkpoint(enriched.where(all_present(MATCHES.values())).selectExpr(*TABLE_COLUMNS))
     persons = complete_persons(matched)
     writes = [
-        lambda: store.replace(FEATURE_TABLE, persons),
-        lambda: store.export_csv(f"exports/{FEATURE_TABLE}", persons, bom=True),
-        lambda: store.replace(f"profiles/{FEATURE_TABLE}", profile_columns(persons)),
-        lambda: store.replace(f"review/{FEATURE_TABLE}", rows_with_nulls(matched)),
+        lambda: store.replace(name, persons),
+        lambda: store.export_csv(f"exports/{name}", persons, bom=True),
+        lambda: store.replace(f"profiles/{name}", profile_columns(persons)),
+        lambda: store.replace(f"review/{name}", rows_with_nulls(matched)),
     ]
     return concurrently(spark, writes)[0]
 

@@ -12,14 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthstat.functions.numbers import flag_above, sigmoid
+from hearthstat.learning.attribution_reports import gain_ranking
 from hearthstat.learning.batches import with_features
 from hearthstat.learning.boosting import early_stopping, log_loss_by_round
 from hearthstat.learning.ensemble import TreeEnsemble, load_ensemble
 from hearthstat.operators import evaluation
-from hearthstat.operators.aggregates import roll_up
 from hearthstat.operators.evaluation import DEFAULT_CUTOFF
 from hearthstat.operators.joins import Lookup
-from hearthstat.operators.ordering import first_rows
 from hearthstat.plans.persons.features import (
     PERSON_FEATURES,
     PLACE,
@@ -136,10 +135,7 @@ def boosting_early_stop(
 
 def gain_importance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rank the features of the saved model by their mean gain per split."""
-    splits = model_nodes(Workspace(spark, data_dir, output_dir)).where("left_no != -1")
-    gains = roll_up(splits, ["feature"], {"splits": "count(*)", "mean_gain": "avg(gain)", "negated": "-avg(gain)"})
-    ranked = first_rows(gains, ["negated", "feature"], len(PERSON_FEATURES), "feature_rank")
-    return ranked.select("feature", "splits", "mean_gain", "feature_rank")
+    return gain_ranking(model_nodes(Workspace(spark, data_dir, output_dir)), PERSON_FEATURES)
 
 
 def what_if_by_village(

@@ -4,7 +4,8 @@ FROM unnest([
     'no_village', 'no_housing', 'no_unemployment', 'no_kindergarten', 'no_childcare', 'no_labor', 'null_value', 'kept'
 ]) outcomes (outcome)
 LEFT JOIN (
-    SELECT *, coalesce(unmatched, IF(person_sn IN (SELECT person_sn FROM person_features), 'kept', 'null_value')) AS outcome
+    SELECT *,
+        coalesce(unmatched, IF(person_sn IN (SELECT person_sn FROM person_features), 'kept', 'null_value')) AS outcome
     FROM matched_cohort
 ) USING (outcome)
 GROUP BY outcome

@@ -4,7 +4,8 @@ SELECT county, count(*) FILTER (have_child = 1) AS positives, count(*) FILTER (h
     (sum(have_child * mean_rank) - positives * (positives + 1) / 2) / nullif(positives * negatives, 0) AS roc_auc
 FROM (
     SELECT *,
-        rank() OVER (PARTITION BY county ORDER BY score) + (count(*) OVER (PARTITION BY county, score) - 1) / 2 AS mean_rank
+        rank() OVER (PARTITION BY county ORDER BY score)
+        + (count(*) OVER (PARTITION BY county, score) - 1) / 2 AS mean_rank
     FROM person_scores
 )
 GROUP BY county

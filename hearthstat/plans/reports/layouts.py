@@ -17,7 +17,7 @@ KINDERGARTEN_SHEET = "{year}縣市"
 LABOR_MARITAL_FILE = "{year}年婚姻狀況別勞動力參與率.xls"
 LABOR_AGE_FILE = "{year}年年齡組別勞動力參與率.xls"
 
-# The row label under which the household budget survey prints each measure.
+# The row label under which the household budget report prints each measure.
 BUDGET_LABELS = {
     "households": "家庭戶數",
     "persons_per_household": "平均每戶人數",

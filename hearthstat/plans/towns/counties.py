@@ -18,7 +18,7 @@ from hearthstat.operators.joins import side_by_side
 from hearthstat.plans.reports.loaders import TIDY_TABLES, tidy_table
 from hearthstat.plans.reports.tidy import COUNTY_YEAR, WORKBOOK_TABLES, workbook_measures
 from hearthstat.plans.towns.panel import COUNTS, keyed_villages
-from hearthstat.runtime import concurrently
+from hearthstat.runtime import checkpoint, concurrently
 from hearthstat.workspace import Workspace
 
 PUBLIC_CHILDREN_RATIO = rounded_ratio("public_children", "total_children", digits=4)
@@ -32,12 +32,23 @@ def county_facts(space: Workspace, wanted: Mapping[str, Sequence[str]], year: in
     ``childcare_centers``, or ``demographic`` for sums over villages. ``in_<source>`` is true where the source
     has the row, and else null. Tidy tables that are not stored share one pass over the report cells.
     """
-    unstored = {name: wanted[name] for name in wanted if name in WORKBOOK_TABLES and not space.has_stored(name)}
-    parts = [partial(_source, space, name, wanted[name], year) for name in wanted if name not in unstored]
-    if unstored:
-        parts.insert(0, lambda: workbook_measures(space.input("report_cells"), unstored))
-    facts = side_by_side(COUNTY_YEAR, concurrently(space.spark, parts))
-    return facts if year is None else facts.where(f"year = {year}")
+    unstored = [name for name in wanted if name in TIDY_TABLES and not space.has_stored(name)]
+    workbooks = {name: wanted[name] for name in unstored if name in WORKBOOK_TABLES}
+
+    def in_scope(rows: DataFrame) -> DataFrame:
+        return rows if year is None else rows.where(f"year = {year}")
+
+    # Sources that take work are computed side by side. One long plan would be optimised anew after each stage.
+    def from_workbooks() -> DataFrame:
+        return checkpoint(in_scope(workbook_measures(space.input("report_cells"), workbooks)))
+
+    def from_source(name: str) -> DataFrame:
+        rows = in_scope(_source(space, name, wanted[name], year))
+        return checkpoint(rows) if name in unstored or name == "demographic" else rows
+
+    parts = [from_workbooks] if workbooks else []
+    parts += [partial(from_source, name) for name in wanted if name not in workbooks]
+    return side_by_side(COUNTY_YEAR, concurrently(space.spark, parts))
 
 
 def childcare_coverage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -52,7 +63,8 @@ def childcare_coverage(spark: SparkSession, data_dir: str, output_dir: str | Non
 def _source(space: Workspace, source: str, columns: Sequence[str], year: int | None) -> DataFrame:
     """One source, with at most one row per year and county."""
     if source == "demographic":
-        table = roll_up(keyed_villages(space.input(source), year), COUNTY_YEAR, {name: COUNTS[name] for name in columns})
+        sums = {name: COUNTS[name] for name in columns}
+        table = roll_up(keyed_villages(space.input(source), year), COUNTY_YEAR, sums)
     elif source == "unemployment_rate":
         table = space.input(source).toDF("year", "county", "unemployment_rate")
     elif source == "childcare_centers":

@@ -13,7 +13,7 @@ from hearthstat.plans.reports.tidy import COUNTY_YEAR, LABOR_TABLE, MOTHER_AGE_S
 from hearthstat.plans.towns.counties import CHILD_CARE_COVER_RATIO, PUBLIC_CHILDREN_RATIO, county_facts
 from hearthstat.plans.towns.panel import IDENTIFIERS, ON_MAINLAND, STUDY_YEAR, indicator_panel, with_direction
 from hearthstat.plans.towns.sales import TOWN_BY_NAME, price_to_income
-from hearthstat.runtime import concurrently
+from hearthstat.runtime import checkpoint, concurrently
 from hearthstat.workspace import Workspace
 
 FEATURE_TABLE = "town_features"
@@ -66,9 +66,17 @@ FERTILITY_FEATURES = (*(f"age{band}_childbearing" for band in CHILDBEARING_BANDS
 
 def build_town_features(space: Workspace) -> DataFrame:
     """Every mainland town and year with its birth rate, the features, and whether the rate rose."""
-    towns = with_direction(indicator_panel(space.input("demographic"), ["birth_rate", *OWN_FEATURES]))
-    counties = county_facts(space, COUNTY_SOURCES).selectExpr(*COUNTY_YEAR, *named(COUNTY_FEATURES))
-    enriched = Lookup(counties, COUNTY_YEAR).attach(towns.where(ON_MAINLAND))
+
+    def county_side() -> Lookup:
+        facts = county_facts(space, COUNTY_SOURCES)
+        return Lookup(facts.selectExpr(*COUNTY_YEAR, *named(COUNTY_FEATURES)), COUNTY_YEAR)
+
+    def town_side() -> DataFrame:
+        panel = indicator_panel(space.input("demographic"), ["birth_rate", *OWN_FEATURES])
+        return checkpoint(with_direction(panel).where(ON_MAINLAND))
+
+    counties, towns = concurrently(space.spark, [county_side, town_side])
+    enriched = counties.attach(towns, checkpointed=True)
     return enriched.selectExpr(*IDENTIFIERS, "birth_rate", *TOWN_FEATURES, "lag_birth_rate", "rose")
 
 

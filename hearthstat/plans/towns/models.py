@@ -209,7 +209,7 @@ def tree_grid_search(spark: SparkSession, data_dir: str, output_dir: str | None
     if sum(data.class_sizes) < 2 * FOLDS:
         return small_table(spark, [], schema)
     search = tune_trees(data.rate_training, FULL_GRIDS.tree, data.seed)
-    space.store.replace("models/town_tree", fit_trees(data.rate_training, search.settings, data.seed).node_table(spark))
+    space.store.replace("models/town_tree", fit_trees(data.rate_training, search.settings, data.seed).node_table)
     report = [
         (index + 1, point["max_depth"], point["min_leaf"], scores, mean, index == search.winner)
         for index, (point, scores, mean) in enumerate(zip(search.points, search.fold_scores, search.mean_scores))

@@ -20,7 +20,7 @@ from hearthstat.workspace import Workspace
 
 # The latest year whose statistics are complete.
 STUDY_YEAR = 108
-# The household and labour surveys leave out these two island counties.
+# The household and labour reports leave out these two island counties.
 ON_MAINLAND = "county NOT IN ('金門縣', '連江縣')"
 
 PANEL_TABLE = "town_birth_panel"

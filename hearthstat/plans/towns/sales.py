@@ -16,6 +16,7 @@ from hearthstat.plans.directory.postal import postal_codes
 from hearthstat.plans.reports.tidy import COUNTY_YEAR
 from hearthstat.plans.towns.counties import county_facts
 from hearthstat.plans.towns.panel import ON_MAINLAND, keyed_villages
+from hearthstat.runtime import concurrently
 from hearthstat.workspace import Workspace
 
 # The kinds of sale that are homes: land with a building, without or with a parking space.
@@ -57,10 +58,17 @@ def sale_medians(register: DataFrame) -> DataFrame:
 def price_to_income(space: Workspace) -> DataFrame:
     """Median price over median income for every town and year, with the last known values over gaps."""
     towns = keyed_villages(space.input("demographic")).select(*TOWN_BY_NAME).distinct()
-    prices = sale_medians(space.input("real_price_immovables")).withColumnRenamed("town", "market")
-    incomes = county_facts(space, {"family_income_exp": ["disposable_income_median"]})
     markets = towns.selectExpr("*", f"IF({IN_UNDIVIDED_CITY}, county, town) AS market")
-    known = Lookup(prices, [*COUNTY_YEAR, "market"]).attach(markets).join(incomes, list(COUNTY_YEAR), "left")
+
+    def prices() -> Lookup:
+        medians = sale_medians(space.input("real_price_immovables"))
+        return Lookup(medians.withColumnRenamed("town", "market"), [*COUNTY_YEAR, "market"])
+
+    def incomes() -> Lookup:
+        return Lookup(county_facts(space, {"family_income_exp": ["disposable_income_median"]}), COUNTY_YEAR)
+
+    by_market, by_county = concurrently(space.spark, [prices, incomes])
+    known = by_county.attach(by_market.attach(markets))
     price, income = "house_median_price", "disposable_income_median"
     return forward_fill(known, ["county", "town"], "year", [price, income]).selectExpr(
         *TOWN_BY_NAME, price, "sale_count", income, f"{ratio(price, income)} AS location_house_price_to_income"

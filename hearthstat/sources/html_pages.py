@@ -34,6 +34,7 @@ def extract_records(pages: DataFrame, markers: Mapping[str, str]) -> DataFrame:
         for field, marker in markers.items()
     }
     counts = ", ".join(f"size({field})" for field in markers)
+    untagged = {field: f"regexp_replace(col.{field}, {literal(_TAGS)}, '')" for field in markers}
     own = [*(name for name in pages.columns if name != "html"), "min_count", "max_count"]
     # Exploding one-item arrays stops the optimizer from copying the search into every later filter.
     return (
@@ -41,7 +42,7 @@ def extract_records(pages: DataFrame, markers: Mapping[str, str]) -> DataFrame:
         .selectExpr("*", f"inline(array(struct({', '.join(named(fields))})))")
         .selectExpr("*", f"least({counts}, NULL) AS min_count", f"greatest({counts}, NULL) AS max_count")
         .selectExpr(*own, f"posexplode_outer(IF(min_count = max_count, arrays_zip({', '.join(markers)}), NULL))")
-        .selectExpr(*own, "pos", *named({name: f"regexp_replace(col.{name}, {literal(_TAGS)}, '')" for name in markers}))
+        .selectExpr(*own, "pos", *named(untagged))
         .selectExpr(*own, "pos AS position", *named({name: _decoded(name) for name in markers}))
     )
 

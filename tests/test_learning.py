@@ -118,8 +118,9 @@ def test_node_tables_reproduce_their_models(spark, ring, bowl, kind):
         if kind == "boosted":
             fitted = boosting.fit_boosting(train, POINT | {"rounds": 3}, seed=1)
         else:
-            fitted = trees.fit_trees(train, {"max_depth": 3, "min_leaf": 5} | ({"trees": 4} if kind == "forest" else {}), 1)
-        model = fitted.ensemble(spark)
+            size = {"trees": 4} if kind == "forest" else {}
+            fitted = trees.fit_trees(train, {"max_depth": 3, "min_leaf": 5} | size, seed=1)
+        model = fitted.ensemble
         cuts = np.concatenate([tree.threshold for tree in model.trees])
         probes = np.random.default_rng(7).choice(np.r_[cuts, np.nextafter(cuts, -np.inf)], (300, 3))
         outputs = model.predict(probes)
@@ -136,7 +137,8 @@ def test_a_model_with_foreign_features_is_refused(table):
 
 def test_early_stopping_keeps_the_earliest_best_and_stays_stopped():
     trace = list(boosting.early_stopping([3, 2, 2, 4, 1], patience=2))
-    assert [(step.best_round, step.stopped) for step in trace] == [(1, False), (2, False), (2, False), (2, True), (5, True)]
+    assert [step.best_round for step in trace] == [1, 2, 2, 2, 5]
+    assert [step.stopped for step in trace] == [False, False, False, True, True]
 
 
 def test_boosting_search_grows_until_it_stops(spark, features):

@@ -5,11 +5,12 @@ from pathlib import Path
 import pytest
 
 from hearthstat import cli
+from hearthstat.plans.exchange import publish_to_database
 from hearthstat.plans.refresh import refresh_all_tables
 from hearthstat.plans.towns.panel import birth_rate_direction, merge_delivery
 from hearthstat.sources.inputs import SCHEMAS, read_input
 from hearthstat.sources.store import TableStore
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, tuples
 
 JOBS = ["load_postal_codes", "town_mart"]
 
@@ -41,6 +42,11 @@ def test_unknown_jobs_are_refused(spark, tiny_dir):
         refresh_all_tables(spark, tiny_dir, jobs=["load_weather"])
 
 
+def test_refreshed_tables_reach_a_database(spark, inputs):
+    data = inputs(postal_files=[("a.json", '[{"TOWNNAME": "東區"}, {}]')])
+    assert tuples(publish_to_database(spark, data, jobs=["load_postal_codes"])) == [("postal_code", 2)]
+
+
 def test_the_town_mart_is_exported_in_order_without_a_byte_order_mark(spark, refreshed):
     files = sorted(Path(TableStore(spark, refreshed).location("exports/town_mart")).glob("*.csv"))
     texts = [file.read_text(encoding="utf-8") for file in files]

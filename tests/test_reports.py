@@ -69,13 +69,15 @@ def test_housing_change_over_a_quarter_that_is_missing_everywhere(table, by_cale
     burdens = "台市,年度季別,甲市,丙市\r\n" + "".join(f"1,{period},1,1\r\n" for period, _, _ in quarters)
     files = zip(tidy.HOUSING_FILES.values(), [prices.encode("big5"), burdens.encode("big5")])
     housing = tidy.tidy_housing_burden(table(SCHEMAS["housing_files"], files), by_calendar)
-    assert [row[2] for row in tuples(housing.where("year = 100").select("city", "season", "year_change_pir"))] == changes
+    second_year = housing.where("year = 100").select("city", "season", "year_change_pir")
+    assert [change for _, _, change in tuples(second_year)] == changes
     assert tuples(housing.where("year = 99 AND city = '臺市'").select("season", "pir")) == [(1, 1.0), (4, None)]
 
 
 def test_strict_mode_keeps_the_stored_table(spark, inputs, tmp_path):
     store = TableStore(spark, str(tmp_path))
-    stored = tuples(loaders.load_home_ownership(spark, inputs(report_cells=ownership(107, "80")), store.root, strict=True))
+    sound = inputs(report_cells=ownership(107, "80"))
+    stored = tuples(loaders.load_home_ownership(spark, sound, store.root, strict=True))
     assert (107, "桃園市", 80.0) in stored
     faulty = inputs(report_cells=ownership(107, "81") + ownership(108, "82", labels=(OWNED_LABEL, "租用")))
     with pytest.raises(LayoutError, match="108年家庭住宅"):

@@ -33,6 +33,14 @@ def test_job_after_a_refresh(spark, data_dir, output_dir, job):
     assert_same_rows(JOBS[job](spark, data_dir, output_dir), run_sql(standalone_sql(DEFINITIONS[job]), data_dir))
 
 
+def test_persons_of_another_year_leave_the_study_table_alone(spark, data_dir, output_dir):
+    store = TableStore(spark, output_dir)
+    study_table = store.location("person_features")
+    sql = standalone_sql("person_features").replace("year = 108", "year = 107").replace("'108Y'", "'107Y'")
+    assert_same_rows(JOBS["person_features"](spark, data_dir, output_dir, year=107), run_sql(sql, data_dir))
+    assert not store.read("person_features_107").isEmpty() and store.location("person_features") == study_table
+
+
 @pytest.mark.parametrize("job", ["county_mart", "town_mart", "town_features", "person_features"])
 def test_job_straight_from_the_inputs(spark, tiny_dir, job):
     assert_same_rows(JOBS[job](spark, tiny_dir), run_sql(standalone_sql(job), tiny_dir))

@@ -129,4 +129,5 @@ def test_estimated_medians_lie_in_the_middle(spark, data_dir):
     prices = frame(sales.home_sales(spark.read.parquet(f"{data_dir}/real_price_immovables.parquet"))).dropna()
     rows = prices.merge(frame(sales.approx_sale_medians(spark, data_dir)))
     sides = rows.assign(low=rows.total_price <= rows.approx_median, high=rows.total_price >= rows.approx_median)
-    assert len(rows) == len(prices) and sides.groupby(["year", "county", "town"])[["low", "high"]].mean().min(None) >= 0.49
+    assert len(rows) == len(prices)
+    assert sides.groupby(["year", "county", "town"])[["low", "high"]].mean().min(None) >= 0.49
