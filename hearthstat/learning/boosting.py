@@ -20,7 +20,6 @@ from hearthstat.learning.batches import fold_batches
 from hearthstat.learning.ensemble import TreeEnsemble
 from hearthstat.learning.trees import MAX_BINS, MIN_TREE_ROWS_PER_TASK, VECTOR, FittedTrees, with_vector
 from hearthstat.learning.tuning import Point, TrainingSet
-from hearthstat.runtime import concurrently
 
 FIRST_ATTEMPT_ROUNDS = 128
 ATTEMPT_GROWTH = 3
@@ -107,7 +106,7 @@ def tune_boosting(
             for index in running
             for fold in train.folds
         ]
-        curves = np.reshape(concurrently(train.rows.sparkSession, fits), (len(running), -1, rounds)).mean(axis=1)
+        curves = np.reshape(train.run_fits(fits), (len(running), -1, rounds)).mean(axis=1)
         unstopped = []
         for index, curve in zip(running, curves.tolist()):
             end = next((step.round_no for step in early_stopping(curve, plan.patience) if step.stopped), None)

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthstat.functions.syntax import array_of
 from hearthstat.learning.ensemble import TreeEnsemble, load_ensemble
 from hearthstat.learning.tuning import Point, Search, TrainingSet, held_out_scores
-from hearthstat.runtime import concurrently, scratch_folder
+from hearthstat.runtime import scratch_folder
 
 VECTOR = "feature_vector"
 MAX_BINS = 32
@@ -131,7 +131,6 @@ def tune_trees(train: TrainingSet, points: Sequence[Point], seed: int) -> Search
     Trees grow greedily, so a shallow tree is the top of a deep one, and a small forest is part of a large
     one. Only the largest model is fitted and the others are read off it.
     """
-    spark = train.rows.sparkSession
 
     def evaluate(min_leaf: int, fold: int) -> dict[int, float]:
         family = {index: point for index, point in enumerate(points) if point["min_leaf"] == min_leaf}
@@ -147,7 +146,7 @@ def tune_trees(train: TrainingSet, points: Sequence[Point], seed: int) -> Search
         return dict(zip(family, held_out_scores(train, fold, predict, cutoff=0.5)))
 
     leaf_sizes = sorted({point["min_leaf"] for point in points})
-    results = concurrently(spark, [partial(evaluate, size, fold) for size in leaf_sizes for fold in train.folds])
+    results = train.run_fits(partial(evaluate, size, fold) for size in leaf_sizes for fold in train.folds)
     return Search(points, [[scores[index] for scores in results if index in scores] for index in range(len(points))])
 
 

@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame
 
 from hearthstat.learning.batches import fold_batches
 from hearthstat.operators.aggregates import roll_up
-from hearthstat.runtime import checkpoint
+from hearthstat.runtime import MAX_CONCURRENT_ACTIONS, checkpoint, concurrently
 
 FOLDS = 5
 
 MIN_ROWS_PER_TASK = 2_500
 MAX_ROWS_PER_TASK = 1_000_000
+CACHED_ROWS_PER_CORE = 500_000
 
 Point = dict[str, float]
 
@@ -40,6 +41,12 @@ class TrainingSet:
     folds: tuple[int, ...]
     size: int
 
+    def run_fits(self, fits: Iterable[Callable]) -> list:
+        """Run fits side by side, and fewer at a time the more rows each of them has to cache."""
+        spark = self.rows.sparkSession
+        room = CACHED_ROWS_PER_CORE * spark.sparkContext.defaultParallelism // self.size
+        return concurrently(spark, fits, at_once=min(max(room, 2), MAX_CONCURRENT_ACTIONS))
+
     def for_fit(self, without_fold: int | None, min_rows_per_task: int) -> DataFrame:
         """The rows outside a fold, in tasks that are large enough to be worth starting hundreds of times."""
         rows = self.rows if without_fold is None else self.rows.where(f"fold != {without_fold}")

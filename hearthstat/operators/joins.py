@@ -31,13 +31,13 @@ class Lookup:
     """A table of narrow rows, made ready for joining facts whose keys may be badly skewed.
 
     Spark cannot tell beforehand that an aggregate of a huge table is tiny, so the table is checkpointed and
-    measured. Within the limit it is broadcast; beyond it, joins go through ``salted_join``.
+    measured. Up to ``MAX_BROADCAST_ROWS`` it is broadcast; beyond that, joins go through ``salted_join``.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], max_broadcast_rows: int = MAX_BROADCAST_ROWS):
+    def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.table = checkpoint(table)
         self.keys = list(keys)
-        self.is_small = self.table.offset(max_broadcast_rows).isEmpty()
+        self.is_small = self.table.offset(MAX_BROADCAST_ROWS).isEmpty()
 
     def attach(self, facts: DataFrame, how: str = "left", checkpointed: bool = False) -> DataFrame:
         """The facts with the table's columns, by a ``left`` or an ``inner`` join.
@@ -49,9 +49,7 @@ class Lookup:
         return salted_join(facts if checkpointed else checkpoint(facts), self.table, self.keys, how)
 
 
-def salted_join(
-    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str, rows_per_salt: int = ROWS_PER_SALT
-) -> DataFrame:
+def salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """A left or inner shuffle join that spreads the facts of crowded keys over many tasks.
 
     Only crowded keys are salted, each in proportion to its facts, so the table barely grows. There are at
@@ -60,8 +58,8 @@ def salted_join(
     """
     keys, tasks = list(keys), task_count(facts.sparkSession)
     key = f"struct({', '.join(keys)}) AS _key"
-    salts = f"least(ceil(count / {rows_per_salt}), {SALTS_PER_TASK * tasks}) AS _salts"
-    sizes = facts.groupBy(*keys).count().where(f"count > {rows_per_salt}")
+    salts = f"least(ceil(count / {ROWS_PER_SALT}), {SALTS_PER_TASK * tasks}) AS _salts"
+    sizes = facts.groupBy(*keys).count().where(f"count > {ROWS_PER_SALT}")
     crowded = F.broadcast(sizes.orderBy(F.desc("count"), *keys).limit(tasks).selectExpr(key, salts))
 
     def salted(rows: DataFrame, salt: str) -> DataFrame:

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hearthstat.operators import panel, quality
+from hearthstat.operators import joins, panel, quality
 from hearthstat.operators.aggregates import approx_deciles, middle_values
 from hearthstat.operators.joins import Lookup, salted_join, side_by_side
 from hearthstat.operators.ordering import first_rows, number_rows
@@ -47,20 +47,22 @@ def test_side_by_side_is_a_full_outer_join(table):
 
 
 @pytest.mark.parametrize(("limit", "broadcast"), [(3, True), (2, False)])
-def test_lookup_broadcasts_only_within_its_limit(table, settings, limit, broadcast):
+def test_lookup_broadcasts_only_within_its_limit(table, settings, monkeypatch, limit, broadcast):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", limit)
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     facts, names = table("k int", [(1,), (1,), (9,), (None,)]), table("k int, n int", [(1, 5), (2, 6), (None, 7)])
-    joined = Lookup(names, ["k"], max_broadcast_rows=limit).attach(facts)
+    joined = Lookup(names, ["k"]).attach(facts)
     assert ("SortMergeJoin" in plan_of(joined)) != broadcast
     assert tuples(joined) == [(None, None), (1, 5), (1, 5), (9, None)]
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
-def test_salting_spreads_crowded_keys_and_changes_no_row(spark, settings, many_partitions, how):
+def test_salting_spreads_crowded_keys_and_changes_no_row(spark, settings, many_partitions, monkeypatch, how):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     facts = spark.range(6000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS k")
     names = spark.range(8000).selectExpr("nullif(id % 4000, 0) AS k", "id AS name")
-    joined = salted_join(facts, names, ["k"], how, rows_per_salt=10)
+    joined = salted_join(facts, names, ["k"], how)
     assert tuples(joined) == tuples(facts.join(names, "k", how))
     per_task = frame(joined.withColumn("task", F.spark_partition_id())).task.value_counts(normalize=True)
     assert per_task.max() < 0.22

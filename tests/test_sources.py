@@ -15,7 +15,7 @@ from hearthstat.sources.sheets import scan_sheets
 from tests.pages import facility, page
 from tests.support import tuples
 
-AWKWARD_TEXTS = ["0901", " padded ", 'say "a,b"', '"', "two\nlines", "back\\slash", "𥕢里", "#note"]
+AWKWARD_TEXTS = ["0901", " padded ", 'say "a,b"', '"', "two\nlines", "cr\r\nlf\r", "back\\slash", "𥕢里", "#note"]
 
 
 @pytest.mark.parametrize("bom", [True, False])
