@@ -8,9 +8,9 @@ TOWN_CODE_WIDTH = 8
 VILLAGE_CODE_WIDTH = 11
 
 
-def parse_year(label: str) -> str:
-    """The year of a label such as ``108``, ``108Y`` or ``108年``; null for other text."""
-    return f"try_cast(trim(TRAILING 'Y年' FROM {label}) AS int)"
+def parse_year(label: str, suffix: str) -> str:
+    """The year of a label such as ``108Y`` or ``108年``; null for other text."""
+    return f"try_cast(replace({label}, '{suffix}') AS int)"
 
 
 def leading_year(text: str) -> str:

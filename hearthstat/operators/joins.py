@@ -31,13 +31,13 @@ class Lookup:
     """A table of narrow rows, made ready for joining facts whose keys may be badly skewed.
 
     Spark cannot tell beforehand that an aggregate of a huge table is tiny, so the table is checkpointed and
-    measured. Up to ``MAX_BROADCAST_ROWS`` it is broadcast; beyond that, joins go through ``salted_join``.
+    counted. Up to ``MAX_BROADCAST_ROWS`` it is broadcast; beyond that, joins go through ``salted_join``.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.table = checkpoint(table)
         self.keys = list(keys)
-        self.is_small = self.table.offset(MAX_BROADCAST_ROWS).isEmpty()
+        self.is_small = self.table.count() <= MAX_BROADCAST_ROWS
 
     def attach(self, facts: DataFrame, how: str = "left", checkpointed: bool = False) -> DataFrame:
         """The facts with the table's columns, by a ``left`` or an ``inner`` join.

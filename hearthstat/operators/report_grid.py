@@ -20,6 +20,7 @@ from hearthstat.functions.syntax import array_of, first_match, literal, named, o
 from hearthstat.functions.text import recode
 from hearthstat.operators.aggregates import roll_up
 
+# One bit for each column of a row that has a cell, so that repeated cells count once.
 _COLUMNS_PRESENT = "bit_or(shiftleft(1L, col_no))"
 
 
@@ -60,7 +61,7 @@ class Layout:
         measures: Each measure, and the value that ``position`` has in its cells.
         label_cell: If set, only this cell of a row is matched by ``position``, and decides for the whole row.
         counts: The measures that must be whole numbers.
-        min_columns: How many cells a row needs to be complete. Other rows are left out.
+        min_columns: How many of its first 64 columns a row must fill to be complete. Others are left out.
         year_source: The column whose first three characters are the year.
     """
 
@@ -78,6 +79,10 @@ class Layout:
     year_source: str = "file_name"
     check: Check = UNCHECKED
 
+    def __post_init__(self) -> None:
+        if self.min_columns and self.check.shown:
+            raise ValueError("a check either counts complete rows or shows a cell")
+
 
 def read_figures(cells: DataFrame, layouts: Sequence[Layout], workbook: Sequence[str] = ()) -> DataFrame:
     """The cells of every area's line in the workbooks that pass: ``report, year, area, measure, figure``.
@@ -131,10 +136,9 @@ def check_sheets(cells: DataFrame, layouts: Sequence[Layout], workbook: Sequence
     issue = [*workbook, "report", "year"]
     in_use = _identify(cells_in_use(cells, layouts), layouts)
     described = _describe(in_use, layouts, workbook, "line", "as_expected", "shown")
-    # Text in an aggregate would force a sort of all cells, so the cells are first shrunk with it as a key.
-    parts = roll_up(described, [*issue, "sheet_no", "line", "as_expected", "shown"], {"present": _COLUMNS_PRESENT})
-    per_line = {"good": f"bool_or(as_expected) AND {_is_complete(layouts, 'bit_or(present)')}", "shown": "max(shown)"}
-    lines = roll_up(parts.repartition(*issue), [*issue, "sheet_no", "line"], per_line)
+    good = f"bool_or(as_expected) AND {_is_complete(layouts, _COLUMNS_PRESENT)}"
+    # Aggregating the shown text would force a sort of all cells, so it is a key here.
+    lines = roll_up(described, [*issue, "sheet_no", "line", "shown"], {"good": good})
     required = lines.selectExpr("*", f"explode({_per_report(layouts, lambda layout: layout.check.sheets)}) AS sheet")
     per_sheet = {"good_lines": "count_if(good AND sheet_no = sheet)", "shown": "max(IF(sheet_no = sheet, shown, NULL))"}
     return roll_up(required, [*issue, "sheet"], per_sheet).selectExpr(

@@ -141,7 +141,7 @@ def _fertility_rates(cells: DataFrame) -> DataFrame:
     county = f"get(sort_array(counties), int((col_no - 1) div {width}) + 1).cell_text"
     # Without its non-numbers, a county-year that has no rate at all disappears before gaps are filled.
     rates = headed.where("row_no >= 4 AND col_no > 0 AND rate IS NOT NULL").selectExpr(
-        f"{parse_year(strip_whitespace('year_label'))} AS year",
+        f"{parse_year(strip_whitespace('year_label'), '年')} AS year",
         f"{repair_name(county, RENAMED_COUNTIES)} AS county",
         f"{strip_whitespace(f'map_from_entries(bands)[(col_no - 1) % {width} + 1]')} AS band",
         "rate",
@@ -159,7 +159,7 @@ def _mother_ages(cells: DataFrame) -> DataFrame:
     label = strip_whitespace("cell_text")
     ages = region.repartition("sheet_no").selectExpr(
         "*",
-        f"max(IF(row_no = 2, {parse_year(label)}, NULL)) OVER (PARTITION BY sheet_no, col_no) AS year",
+        f"max(IF(row_no = 2, {parse_year(label, '年')}, NULL)) OVER (PARTITION BY sheet_no, col_no) AS year",
         f"max(IF(col_no = 37, {label}, NULL)) OVER (PARTITION BY sheet_no, row_no) AS county",
         f"{to_number('cell_text')} AS age",
     )

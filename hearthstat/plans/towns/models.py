@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthstat.functions.numbers import flag_above, sigmoid
+from hearthstat.functions.syntax import literal, named
 from hearthstat.learning.boosting import BoostingPlan, fit_boosting, tune_boosting
 from hearthstat.learning.kernel import KernelModel, fit_kernel, tune_kernel
 from hearthstat.learning.linear import LinearModel, fit_logistic
@@ -60,6 +61,13 @@ ROUTINE_GRIDS = Grids(
     ),
 )
 
+_SETTING_COLUMNS = {
+    "tree": "max_depth int, min_leaf int",
+    "forest": "max_depth int, min_leaf int, trees int",
+    "kernel": "cost double, gamma double",
+    "boosted": "learning_rate double, max_depth int, column_share double, row_share double, rounds int",
+}
+
 
 @dataclass(frozen=True)
 class TownModel:
@@ -74,16 +82,6 @@ class TownModel:
     cutoff: float = 0.5
 
 
-def choose_grids(full_search: bool) -> Grids:
-    """The whole grids, or the few points of a routine run."""
-    return FULL_GRIDS if full_search else ROUTINE_GRIDS
-
-
-def can_learn(data: TownData, classify: bool) -> bool:
-    """Whether there are training rows; for classification, of both classes."""
-    return all(data.class_sizes) if classify else any(data.class_sizes)
-
-
 def fit_linear(data: TownData) -> TownModel:
     """Least squares on the unscaled features."""
     model = LinearModel(TOWN_FEATURES, *data.moments.least_squares(TOWN_FEATURES, "birth_rate"))
@@ -103,9 +101,9 @@ def scaled_training(data: TownData, train: TrainingSet) -> DataFrame:
     return scaled.selectExpr("scaled AS features", "label", "weight", "fold")
 
 
-def fit_tuned(data: TownData, kind: str, classify: bool, grids: Grids) -> TownModel:
+def fit_tuned(data: TownData, kind: str, *, classify: bool, full_search: bool) -> TownModel:
     """Tune and refit a ``tree``, ``forest``, ``kernel`` or ``boosted`` model."""
-    train, points = data.training(classify), getattr(grids, kind)
+    train, points = data.training(classify), getattr(FULL_GRIDS if full_search else ROUTINE_GRIDS, kind)
     if kind == "kernel":
         train = replace(train, rows=checkpoint(scaled_training(data, train)))
         settings = tune_kernel(train, points, data.seed).settings
@@ -124,13 +122,15 @@ def fit_tuned(data: TownData, kind: str, classify: bool, grids: Grids) -> TownMo
 def town_linear_regression(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Predict each town's birth rate by least squares."""
     data = TownData.load(spark, data_dir, output_dir)
-    return _predictions(data, fit_linear(data) if can_learn(data, classify=False) else None, classify=False)
+    if not data.can_learn(classify=False):
+        return _no_predictions(data, classify=False)
+    return _predictions(data, fit_linear(data), classify=False)
 
 
 def regression_rmse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Measure the least-squares model's error per split, beside that of always guessing the training mean."""
     data = TownData.load(spark, data_dir, output_dir)
-    if not can_learn(data, classify=False):
+    if not data.can_learn(classify=False):
         return small_table(spark, [], "split string, row_count bigint, rmse double, baseline_rmse double")
     (mean_rate,) = data.moments.means(["birth_rate"]).tolist()
     guesses = {"rmse": "score", "baseline_rmse": f"{mean_rate!r}D"}
@@ -141,7 +141,9 @@ def town_logistic_classification(spark: SparkSession, data_dir: str, output_dir:
     """Say whether each town's birth rate rose with a penalised logistic model, saved under ``models/``."""
     space = Workspace(spark, data_dir, output_dir)
     data = TownData(town_feature_table(space))
-    return _predictions(data, fit_saved_logistic(data, space.store) if can_learn(data, True) else None, classify=True)
+    if not data.can_learn(classify=True):
+        return _no_predictions(data, classify=True)
+    return _predictions(data, fit_saved_logistic(data, space.store), classify=True)
 
 
 def town_tree_regression(
@@ -218,20 +220,21 @@ def tree_grid_search(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def _tuned_predictions(data: TownData, kind: str, full_search: bool, classify: bool) -> DataFrame:
-    grids = choose_grids(full_search)
-    if can_learn(data, classify):
-        model = fit_tuned(data, kind, classify, grids)
-        settings = model.settings
+    if not data.can_learn(classify):
+        return _no_predictions(data, classify, _SETTING_COLUMNS[kind])
+    return _predictions(data, fit_tuned(data, kind, classify=classify, full_search=full_search), classify)
+
+
+def _predictions(data: TownData, model: TownModel, classify: bool) -> DataFrame:
+    """Every row's actual value, the model's output and the chosen settings."""
+    if classify:
+        outputs = {"actual": "rose", "score": "score", "predicted": flag_above("score", model.cutoff)}
     else:
-        model = None
-        settings = grids.boosted.points[0] | {"rounds": 1} if kind == "boosted" else getattr(grids, kind)[0]
-    return _predictions(data, model, classify).withColumns({name: F.lit(value) for name, value in settings.items()})
-
-
-def _predictions(data: TownData, model: TownModel | None, classify: bool) -> DataFrame:
-    """Every row's actual value and the model's output; no rows without a model."""
-    scored = model.score(data.rows) if model else data.rows.where("false").selectExpr("*", "double(NULL) AS score")
-    if not classify:
-        return scored.selectExpr(*ROW_KEY, "split", "birth_rate AS actual", "score AS prediction")
-    predicted = flag_above("score", model.cutoff if model else 0)
-    return scored.selectExpr(*ROW_KEY, "split", "rose AS actual", "score", f"{predicted} AS predicted")
+        outputs = {"actual": "birth_rate", "prediction": "score"}
+    settings = {name: literal(value) for name, value in model.settings.items()}
+    return model.score(data.rows).selectExpr(*ROW_KEY, "split", *named(outputs | settings))
+
+
+def _no_predictions(data: TownData, classify: bool, *setting_columns: str) -> DataFrame:
+    outputs = "actual int, score double, predicted int" if classify else "actual double, prediction double"
+    return small_table(data.spark, [], ", ".join(["year int, town_id string, split string", outputs, *setting_columns]))

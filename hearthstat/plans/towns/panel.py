@@ -83,7 +83,7 @@ def keyed_villages(villages: DataFrame, year: int | None = None) -> DataFrame:
     """Village rows with an integer ``year`` and a full ``town_id``, optionally of one year only."""
     if year is not None:
         villages = villages.where(in_year(year))
-    return derive(villages, year=parse_year("info_time"), town_id=town_code("town_id"))
+    return derive(villages, year=parse_year("info_time", "Y"), town_id=town_code("town_id"))
 
 
 def town_measures(villages: DataFrame, names: Iterable[str]) -> DataFrame:

@@ -76,6 +76,10 @@ class TownData:
         """The balanced training rows, for predicting whether the birth rate rose."""
         return training_set(sampling.repeat_rows(self.oversampled), TOWN_FEATURES, "rose", classify=True)
 
+    def can_learn(self, classify: bool) -> bool:
+        """Whether there are training rows; for classification, of both classes."""
+        return all(self.class_sizes) if classify else any(self.class_sizes)
+
     def training(self, classify: bool) -> TrainingSet:
         """The training set of the classifiers or of the regressors."""
         return self.rise_training if classify else self.rate_training

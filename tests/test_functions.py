@@ -20,7 +20,8 @@ TEXT_CASES = {
     ),
     "digits": (numbers.to_digits("x"), {"030": 30, "-3": None, "3.0": None, "9" * 30: None}),
     "whole": (numbers.to_whole("double(x)"), {"12.0": 12, "12.5": None, "-3": -3, "1e30": None}),
-    "year": (codes.parse_year("x"), {"108Y": 108, "99年": 99, "108": 108, "說明": None}),
+    "year": (codes.parse_year("x", "Y"), {"108Y": 108, "108": 108}),
+    "report year": (codes.parse_year("x", "年"), {"99年": 99, "說明": None}),
     "leading year": (codes.leading_year("x"), {"1080315": 108, "990512": 990, "10": None, "不詳": None, "-10": None}),
     "season": (codes.split_period("x")["season"], {"099Q4": 4, "099": None}),
     "town": (codes.town_code("x"), {"9007010": "09007010", "63000010": "63000010", "123456": "123456"}),
