@@ -11,19 +11,22 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthstat.learning.batches import fold_batches
 from hearthstat.learning.ensemble import TreeEnsemble
-from hearthstat.learning.trees import MAX_BINS, MIN_TREE_ROWS_PER_TASK, VECTOR, FittedTrees, with_vector
+from hearthstat.learning.trees import MAX_BINS, MIN_TREE_ROWS_PER_TASK, VECTOR, FittedTrees, lean_estimator, with_vector
 from hearthstat.learning.tuning import Point, TrainingSet
 
 FIRST_ATTEMPT_ROUNDS = 128
 ATTEMPT_GROWTH = 3
 
+BoostedClassifier = lean_estimator(GBTClassifier, GBTClassificationModel)
+BoostedRegressor = lean_estimator(GBTRegressor, GBTRegressionModel)
+
 
 class Round(NamedTuple):
     """One round of a loss curve, the best round so far, and whether early stopping has struck."""
@@ -74,7 +77,7 @@ def early_stopping(losses: Sequence[float], patience: int) -> Iterator[Round]:
 
 def fit_boosting(train: TrainingSet, settings: Point, seed: int, without_fold: int | None = None) -> FittedTrees:
     """Fit ``rounds`` trees with logistic loss for classes, else squared error, honouring the row weights."""
-    estimator = (GBTClassifier if train.classify else GBTRegressor)(
+    estimator = (BoostedClassifier if train.classify else BoostedRegressor)(
         featuresCol=VECTOR,
         weightCol="weight",
         maxIter=settings["rounds"],

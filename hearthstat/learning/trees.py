@@ -11,15 +11,8 @@ from dataclasses import dataclass
 from functools import cached_property, partial
 
 import numpy as np
-from pyspark.ml import Model
-from pyspark.ml.classification import (
-    DecisionTreeClassifier,
-    GBTClassificationModel,
-    ProbabilisticClassificationModel,
-    RandomForestClassifier,
-)
+from pyspark.ml import Model, classification, regression
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthstat.functions.syntax import array_of
@@ -34,6 +27,26 @@ MIN_TREE_ROWS_PER_TASK = 25_000
 MIN_BOOTSTRAP_ROWS = 30
 
 
+def lean_estimator(estimator_type: type, model_type: type) -> type:
+    """An ensemble estimator whose models have no Python handle for each tree.
+
+    PySpark makes those handles as soon as a model exists, at some eighty JVM calls per tree.
+    """
+
+    class LeanModel(model_type):
+        trees = None
+
+    class LeanEstimator(estimator_type):
+        def _create_model(self, java_model):
+            return LeanModel(java_model)
+
+    return LeanEstimator
+
+
+ForestClassifier = lean_estimator(classification.RandomForestClassifier, classification.RandomForestClassificationModel)
+ForestRegressor = lean_estimator(regression.RandomForestRegressor, regression.RandomForestRegressionModel)
+
+
 def with_vector(rows: DataFrame) -> DataFrame:
     """Add ``features`` in the form that MLlib takes."""
     return rows.withColumn(VECTOR, array_to_vector("features"))
@@ -92,11 +105,11 @@ class FittedTrees:
 
     @property
     def _classifies(self) -> bool:
-        return isinstance(self.model, ProbabilisticClassificationModel)
+        return isinstance(self.model, classification.ProbabilisticClassificationModel)
 
     @property
     def _node_value(self) -> str:
-        if isinstance(self.model, (GBTClassificationModel, GBTRegressionModel)):
+        if isinstance(self.model, (classification.GBTClassificationModel, regression.GBTRegressionModel)):
             # MLlib does not shrink the first tree, and its classifier's trees add up to half the log-odds.
             return f"prediction * IF(tree_no = 0, 1D, {self.model.getStepSize()!r}D) * {2 if self._classifies else 1}"
         share = "ifnull(get(impurityStats, 1), 0) / aggregate(impurityStats, 0D, (total, part) -> total + part)"
@@ -113,9 +126,10 @@ def fit_trees(train: TrainingSet, point: Point, seed: int, without_fold: int | N
         "seed": seed,
     }
     if "trees" not in point:
-        estimator = (DecisionTreeClassifier if train.classify else DecisionTreeRegressor)(**settings)
+        single_tree = classification.DecisionTreeClassifier if train.classify else regression.DecisionTreeRegressor
+        estimator = single_tree(**settings)
     else:
-        estimator = (RandomForestClassifier if train.classify else RandomForestRegressor)(
+        estimator = (ForestClassifier if train.classify else ForestRegressor)(
             numTrees=point["trees"],
             featureSubsetStrategy="sqrt" if train.classify else "all",
             bootstrap=train.size >= MIN_BOOTSTRAP_ROWS,

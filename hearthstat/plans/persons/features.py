@@ -87,8 +87,8 @@ MATCHES = {
 }
 
 
-def select_cohort(records: DataFrame, year: int = STUDY_YEAR) -> DataFrame:
-    """Married women of 18 to 40 with known answers, once each, with repaired and recoded attributes."""
+def cohort_records(records: DataFrame, year: int = STUDY_YEAR) -> DataFrame:
+    """The records of married women of 18 to 40 with known answers, with repaired and recoded attributes."""
     age = calendar_age("year", "birthday_date")
     columns = {
         "have_child": flag_above("child_cnt", 0),
@@ -100,7 +100,12 @@ def select_cohort(records: DataFrame, year: int = STUDY_YEAR) -> DataFrame:
         "having_house_type_cd": recode("having_house_type_cd", OWNS_A_HOME),
     }
     members = records.where(f"year = {year} AND {MARRIED_WOMAN} AND {ANSWERS_KNOWN} AND {age} BETWEEN 18 AND 40")
-    return members.selectExpr("person_sn", *named(columns)).distinct()
+    return members.selectExpr("person_sn", *named(columns))
+
+
+def select_cohort(records: DataFrame, year: int = STUDY_YEAR) -> DataFrame:
+    """Each member of the cohort once, however often their record is repeated."""
+    return cohort_records(records, year).distinct()
 
 
 class AreaFeatures:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthstat.plans.persons.features import AreaFeatures, complete_persons, select_cohort
+from hearthstat.operators.aggregates import roll_up
+from hearthstat.plans.persons.features import AreaFeatures, cohort_records, complete_persons
 from hearthstat.plans.persons.scoring import SCORE_COLUMNS, saved_model, score_persons
 from hearthstat.runtime import concurrently
 from hearthstat.sources.inputs import DEFAULT_BATCH_BYTES, stream_input
@@ -14,6 +15,17 @@ from hearthstat.workspace import Workspace
 SCORES_TABLE = "streamed_person_scores"
 
 
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch in which it first comes.
+
+    ``dropDuplicates`` would send all copies of a row to one task. An aggregation merges them before the
+    shuffle, and the batch's timestamp, which stays the same in a replay, tells new rows from known ones.
+    """
+    stamped = stream.selectExpr("*", "current_timestamp() AS batch_time")
+    sightings = roll_up(stamped, stream.columns, {"is_new": "min(batch_time) = max(batch_time)"})
+    return sightings.where("is_new").drop("is_new")
+
+
 def stream_person_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, batch_bytes: int = DEFAULT_BATCH_BYTES
 ) -> DataFrame:
@@ -30,4 +42,5 @@ def stream_person_scores(
         scores = score_persons(model, complete_persons(areas.attach(newcomers)))
         store.append(SCORES_TABLE, scores.selectExpr(*SCORE_COLUMNS).drop("margin"), batch_no)
 
-    return catch_up(select_cohort(stream_input(spark, data_dir, "simulation", batch_bytes)), score, store, SCORES_TABLE)
+    records = cohort_records(stream_input(spark, data_dir, "simulation", batch_bytes))
+    return catch_up(first_sightings(records), score, store, SCORES_TABLE)
