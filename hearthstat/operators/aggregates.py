@@ -27,22 +27,13 @@ def middle_values(
 ) -> DataFrame:
     """The exact ``lower_median`` and ``upper_median`` of each group, and its non-null ``value_count``.
 
-    A group of more than ``sortable_rows`` is never sorted. A quantile sketch first brackets its median,
-    and values outside the bracket are moved to its ends. That leaves the median unchanged, and leaves at
-    most 6 in ``accuracy`` of the values distinct, so counting by value shrinks the group before the shuffle.
+    Rows are counted by value before the shuffle, and the counts are summed up in order. A group of more than
+    ``sortable_rows`` is first narrowed down to at most 6 in ``accuracy`` of its values.
     """
-    margin = 2 / accuracy
-    sketch = f"percentile_approx({value}, array({0.5 - margin}, {0.5 + margin}), {accuracy})"
-    brackets = roll_up(rows, keys, {"group_rows": f"count({value})", "bracket": sketch})
-    # With at least `accuracy` rows, the margin beyond the sketch's own error is a whole rank or more.
-    large = brackets.where(f"group_rows > {max(sortable_rows, accuracy)}").drop("group_rows")
-    clamped = Lookup(large, keys).attach(rows).selectExpr(
-        *keys,
-        f"""CASE WHEN {value} < bracket[0] THEN bracket[0]
-                 WHEN {value} > bracket[1] THEN bracket[1] ELSE {value} END AS value""",
-    )
+    values = rows.selectExpr(*keys, f"{value} AS value")
+    narrowed = _narrow_large_groups(values, keys, sortable_rows, accuracy)
     group = Window.partitionBy(*keys)
-    ranked = roll_up(clamped, [*keys, "value"], {"repeats": "count(value)"}).withColumns(
+    ranked = roll_up(narrowed, [*keys, "value"], {"repeats": "count(value)"}).withColumns(
         {"reached": F.sum("repeats").over(group.orderBy("value")), "total": F.sum("repeats").over(group)}
     )
     middle = {
@@ -65,3 +56,20 @@ def approx_deciles(rows: DataFrame, columns: Sequence[str], accuracy: int) -> Da
         .selectExpr("feature", "row_count", "posexplode(estimates) AS (position, estimate)")
         .selectExpr("feature", "position + 1 AS decile", "row_count", "estimate")
     )
+
+
+def _narrow_large_groups(values: DataFrame, keys: Sequence[str], sortable_rows: int, accuracy: int) -> DataFrame:
+    """Bracket each large group's median with a quantile sketch, and move outlying values to the bracket's ends.
+
+    No value crosses the middle, so the median stays exactly the same.
+    """
+    sizes = roll_up(values, keys, {"group_rows": "count(value)"})
+    # With more than `accuracy` rows, the margin beyond the sketch's own error is a whole rank or more.
+    large = Lookup(sizes.where(f"group_rows > {max(sortable_rows, accuracy)}"), keys)
+    if not large.size:
+        return values
+    margin = 2 / accuracy
+    sketch = f"percentile_approx(value, array({0.5 - margin}, {0.5 + margin}), {accuracy})"
+    brackets = Lookup(roll_up(large.attach(values, "inner"), keys, {"bracket": sketch}), keys)
+    moved = "CASE WHEN value < bracket[0] THEN bracket[0] WHEN value > bracket[1] THEN bracket[1] ELSE value END"
+    return brackets.attach(values).selectExpr(*keys, f"{moved} AS value")

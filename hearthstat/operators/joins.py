@@ -37,14 +37,14 @@ class Lookup:
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.table = checkpoint(table)
         self.keys = list(keys)
-        self.is_small = self.table.count() <= MAX_BROADCAST_ROWS
+        self.size = self.table.count()
 
     def attach(self, facts: DataFrame, how: str = "left", checkpointed: bool = False) -> DataFrame:
         """The facts with the table's columns, by a ``left`` or an ``inner`` join.
 
         Salting reads the facts twice, so it checkpoints them unless they are ``checkpointed`` already.
         """
-        if self.is_small:
+        if self.size <= MAX_BROADCAST_ROWS:
             return facts.join(F.broadcast(self.table), self.keys, how)
         return salted_join(facts if checkpointed else checkpoint(facts), self.table, self.keys, how)
 

@@ -34,21 +34,17 @@ def county_facts(space: Workspace, wanted: Mapping[str, Sequence[str]], year: in
     """
     unstored = [name for name in wanted if name in TIDY_TABLES and not space.has_stored(name)]
     workbooks = {name: wanted[name] for name in unstored if name in WORKBOOK_TABLES}
+    builders = {name: partial(_source, space, name, wanted[name], year) for name in wanted if name not in workbooks}
+    if workbooks:
+        builders["report_cells"] = lambda: workbook_measures(space.input("report_cells"), workbooks)
+    costly = {"report_cells", "demographic", *unstored} & set(builders)
 
-    def in_scope(rows: DataFrame) -> DataFrame:
-        return rows if year is None else rows.where(f"year = {year}")
+    def prepare(name: str) -> DataFrame:
+        rows = builders[name]().where("true" if year is None else f"year = {year}")
+        # Costly sources are computed side by side. One long plan would be optimised anew after each stage.
+        return checkpoint(rows) if name in costly and len(costly) > 1 else rows
 
-    # Sources that take work are computed side by side. One long plan would be optimised anew after each stage.
-    def from_workbooks() -> DataFrame:
-        return checkpoint(in_scope(workbook_measures(space.input("report_cells"), workbooks)))
-
-    def from_source(name: str) -> DataFrame:
-        rows = in_scope(_source(space, name, wanted[name], year))
-        return checkpoint(rows) if name in unstored or name == "demographic" else rows
-
-    parts = [from_workbooks] if workbooks else []
-    parts += [partial(from_source, name) for name in wanted if name not in workbooks]
-    return side_by_side(COUNTY_YEAR, concurrently(space.spark, parts))
+    return side_by_side(COUNTY_YEAR, concurrently(space.spark, [partial(prepare, name) for name in builders]))
 
 
 def childcare_coverage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthstat.sources.csv_files import BYTE_ORDER_MARK
+
 
 def read_downloads(spark: SparkSession, folder: str, name_glob: str) -> DataFrame:
-    """``(file_name, content, body)`` of the matching files: the bytes, and the same as UTF-8 text.
+    """``(file_name, content, body)`` of the matching files under a folder: the bytes, and the same as UTF-8 text.
 
     This is the form in which the housing and postal jobs take their CSV and JSON downloads.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", name_glob).load(folder)
-    body = "trim(LEADING '\N{ZERO WIDTH NO-BREAK SPACE}' FROM try_validate_utf8(content))"
+    files = spark.read.format("binaryFile").options(pathGlobFilter=name_glob, recursiveFileLookup=True).load(folder)
+    body = f"trim(LEADING '{BYTE_ORDER_MARK}' FROM try_validate_utf8(content))"
     return files.selectExpr("substring_index(path, '/', -1) AS file_name", "content", f"{body} AS body")

@@ -5,7 +5,9 @@ import pytest
 from hearthstat.operators.quality import LayoutError
 from hearthstat.plans.reports import loaders, reissues, tidy
 from hearthstat.plans.reports.layouts import KINDERGARTEN_FILE
+from hearthstat.sources.downloads import read_downloads
 from hearthstat.sources.inputs import SCHEMAS
+from hearthstat.sources.sheets import scan_sheets
 from hearthstat.sources.store import TableStore
 from tests.support import tuples
 from tests.workbooks import OWNED_LABEL, areas, labor, ownership, reissue, sheet
@@ -74,6 +76,19 @@ def test_housing_change_over_a_quarter_that_is_missing_everywhere(table, by_cale
     assert tuples(housing.where("year = 99 AND city = '臺市'").select("season", "pir")) == [(1, 1.0), (4, None)]
 
 
+def test_loaders_run_on_tables_made_from_downloads(spark, tmp_path):
+    sheet_folder = tmp_path / "sheets" / f"file_name={KINDERGARTEN_FILE}" / "sheet_no=1" / "sheet_name=108縣市"
+    sheet_folder.mkdir(parents=True)
+    (sheet_folder / "sheet.csv").write_text("\n" * 31 + "連江縣,,5,4\n", encoding="utf-8")
+    for name in tidy.HOUSING_FILES.values():
+        (tmp_path / name).write_text("年度季別,台北市\n108Q4,1.5\n", encoding="big5")
+    data = str(tmp_path / "data")
+    scan_sheets(spark, str(tmp_path / "sheets"), name_pattern="").write.parquet(f"{data}/report_cells.parquet")
+    read_downloads(spark, str(tmp_path), "*.csv").write.parquet(f"{data}/housing_files.parquet")
+    assert tuples(loaders.load_kindergarten(spark, data)) == [(108, "連江縣", 5, 4, None, None)]
+    assert tuples(loaders.load_housing_burden(spark, data)) == [(108, 4, "臺北市", 1.5, None, 1.5, None)]
+
+
 def test_strict_mode_keeps_the_stored_table(spark, inputs, tmp_path):
     store = TableStore(spark, str(tmp_path))
     sound = inputs(report_cells=ownership(107, "80"))
