@@ -93,9 +93,10 @@ def cohort_records(records: DataFrame, year: int = STUDY_YEAR) -> DataFrame:
     columns = {
         "have_child": flag_above("child_cnt", 0),
         "addr_village_cd": resident_village_code("addr_village_cd"),
-        **{name: name for name in OWN_FEATURES},
-    } | {
         "age": age,
+        "education_cd": "education_cd",
+        "living_type_cd": "living_type_cd",
+        "new_disability_category": "new_disability_category",
         "low_type_cd": recode("low_type_cd", HAS_LOW_INCOME),
         "having_house_type_cd": recode("having_house_type_cd", OWNS_A_HOME),
     }
@@ -124,9 +125,9 @@ class AreaFeatures:
 
         self.counties, self.villages = concurrently(space.spark, [counties, villages])
 
-    def attach(self, cohort: DataFrame, checkpointed: bool = False) -> DataFrame:
-        """Add the features that each member has, and the flags of ``MATCHES``."""
-        located = self.villages.attach(cohort, checkpointed=checkpointed)
+    def attach(self, cohort: DataFrame) -> DataFrame:
+        """Add to a checkpointed cohort the features that each member has, and the flags of ``MATCHES``."""
+        located = self.villages.attach(spread(cohort, "person_sn"), checkpointed=True)
         return self.counties.attach(located).selectExpr("*", FEMALE_LABOR_RATIO)
 
 
@@ -136,7 +137,7 @@ def enriched_cohort(space: Workspace, year: int = STUDY_YEAR) -> DataFrame:
         space.spark,
         [lambda: AreaFeatures(space, year), lambda: checkpoint(select_cohort(space.input("simulation"), year))],
     )
-    return areas.attach(spread(cohort, "person_sn"), checkpointed=True)
+    return areas.attach(cohort)
 
 
 def complete_persons(enriched: DataFrame) -> DataFrame:

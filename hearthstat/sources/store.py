@@ -147,7 +147,7 @@ def _new_folder() -> str:
 
 
 def _merge_upserts(parts: Iterable[DataFrame], keys: list[str], newest_by: list[str]) -> DataFrame:
-    """Keep each key's newest rows. A key occurs at most once per part, so the windows stay small."""
+    """Keep each key's newest rows. A part holds one version of a key, so the windows stay small."""
     numbered = (part.withColumn("_part", F.lit(number)) for number, part in enumerate(parts))
     newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, [*newest_by, "_part"]))
     ranked = reduce(DataFrame.unionByName, numbered).withColumn("_rank", F.rank().over(newest_first))

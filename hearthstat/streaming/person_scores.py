@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthstat.operators.aggregates import roll_up
 from hearthstat.plans.persons.features import AreaFeatures, cohort_records, complete_persons
 from hearthstat.plans.persons.scoring import SCORE_COLUMNS, saved_model, score_persons
-from hearthstat.runtime import concurrently
+from hearthstat.runtime import checkpoint, concurrently
 from hearthstat.sources.inputs import DEFAULT_BATCH_BYTES, stream_input
 from hearthstat.streaming.runner import catch_up
 from hearthstat.workspace import Workspace
@@ -39,7 +39,7 @@ def stream_person_scores(
     areas, model = concurrently(spark, [lambda: AreaFeatures(space), lambda: saved_model(space)])
 
     def score(newcomers: DataFrame, batch_no: int) -> None:
-        scores = score_persons(model, complete_persons(areas.attach(newcomers)))
+        scores = score_persons(model, complete_persons(areas.attach(checkpoint(newcomers))))
         store.append(SCORES_TABLE, scores.selectExpr(*SCORE_COLUMNS).drop("margin"), batch_no)
 
     records = cohort_records(stream_input(spark, data_dir, "simulation", batch_bytes))

@@ -88,5 +88,7 @@ def test_without_rows_there_is_nothing_to_learn_score_or_explain(spark, inputs,
         "scale_town_features",
         "sampled_attributions",
         "roc_curve",
+        "town_birth_rate_forecast",
+        "stream_person_scores",
     ):
         assert JOBS[job](spark, empty, str(tmp_path)).isEmpty(), job

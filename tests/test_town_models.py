@@ -8,6 +8,7 @@ import pytest
 from hearthstat.learning.tuning import grid
 from hearthstat.plans.towns import explanations, models, sales, studies, training
 from hearthstat.plans.towns.features import TOWN_FEATURES
+from hearthstat.plans.towns.forecast import town_birth_rate_forecast
 from hearthstat.sources.store import TableStore
 from tests.support import frame
 
@@ -66,6 +67,15 @@ def test_least_squares_and_its_error(spark, data_dir, refreshed, panel):
     assert errors.baseline_rmse["train"] == pytest.approx(np.std(panel.birth_rate[train]))
 
 
+def test_the_forecast_beats_the_training_mean_a_year_ahead(spark, data_dir, refreshed, panel):
+    rows = dict(list(frame(town_birth_rate_forecast(spark, data_dir, refreshed)).groupby("split")))
+    test, outcomes = rows["test"], rows["test"].next_birth_rate
+    assert (test.forecast - outcomes).abs().mean() < (rows["train"].next_birth_rate.mean() - outcomes).abs().mean()
+    assert rows["ahead"].next_birth_rate.isna().all() and len(rows["ahead"]) >= sum(panel.split == "test")
+    later = test.merge(panel[panel.split == "test"], on="town_id")
+    assert later.next_birth_rate.tolist() == later.birth_rate_y.tolist()
+
+
 def test_a_tree_predicts_the_training_mean_of_each_leaf(spark, data_dir, refreshed):
     rows = frame(models.town_tree_regression(spark, data_dir, refreshed))
     leaves = rows[rows.split == "train"].groupby("prediction").actual
