@@ -7,10 +7,9 @@ default a job searches a few points of each grid; with ``full_search`` it search
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hearthstat.functions.numbers import flag_above, sigmoid
 from hearthstat.functions.syntax import literal, named
@@ -18,12 +17,12 @@ from hearthstat.learning.boosting import BoostingPlan, fit_boosting, tune_boosti
 from hearthstat.learning.kernel import KernelModel, fit_kernel, tune_kernel
 from hearthstat.learning.linear import LinearModel, fit_logistic
 from hearthstat.learning.trees import FittedTrees, fit_trees, tune_trees
-from hearthstat.learning.tuning import FOLDS, Point, TrainingSet, grid
+from hearthstat.learning.tuning import FOLDS, Point, grid
 from hearthstat.operators.columns import derive
 from hearthstat.operators.evaluation import rmse
 from hearthstat.plans.towns.features import TOWN_FEATURES, town_feature_table
 from hearthstat.plans.towns.training import ROW_KEY, TownData
-from hearthstat.runtime import checkpoint, small_table
+from hearthstat.runtime import small_table
 from hearthstat.sources.store import TableStore
 from hearthstat.workspace import Workspace
 
@@ -95,28 +94,32 @@ def fit_saved_logistic(data: TownData, store: TableStore) -> TownModel:
     return TownModel(model, lambda rows: derive(model.score(rows), score=sigmoid("score")))
 
 
-def scaled_training(data: TownData, train: TrainingSet) -> DataFrame:
-    """A training set's rows with their scaled values as ``features``."""
-    scaled = data.scaler.transform(train.rows.withColumn("split", F.lit("train")))
-    return scaled.selectExpr("scaled AS features", "label", "weight", "fold")
+def choose_settings(data: TownData, kind: str, *, classify: bool, full_search: bool) -> Point:
+    """Cross-validate the grid of a ``tree``, ``forest``, ``kernel`` or ``boosted`` model."""
+    points = getattr(FULL_GRIDS if full_search else ROUTINE_GRIDS, kind)
+    if kind == "kernel":
+        return tune_kernel(data.scaled_training(classify), points, data.seed).settings
+    tune = tune_boosting if kind == "boosted" else tune_trees
+    return tune(data.training(classify), points, data.seed).settings
+
+
+def refit(data: TownData, kind: str, settings: Point, *, classify: bool) -> TownModel:
+    """Fit a model with the chosen settings on all training rows."""
+    if kind != "kernel":
+        trees = (fit_boosting if kind == "boosted" else fit_trees)(data.training(classify), settings, data.seed)
+        return TownModel(trees, trees.score, settings)
+    kernel = fit_kernel(data.scaled_training(classify), settings, data.seed)
+
+    def score(rows: DataFrame) -> DataFrame:
+        return kernel.score(data.scaler.transform(rows), "scaled").select(*rows.columns, "score")
+
+    return TownModel(kernel, score, settings, cutoff=0.0)
 
 
 def fit_tuned(data: TownData, kind: str, *, classify: bool, full_search: bool) -> TownModel:
-    """Tune and refit a ``tree``, ``forest``, ``kernel`` or ``boosted`` model."""
-    train, points = data.training(classify), getattr(FULL_GRIDS if full_search else ROUTINE_GRIDS, kind)
-    if kind == "kernel":
-        train = replace(train, rows=checkpoint(scaled_training(data, train)))
-        settings = tune_kernel(train, points, data.seed).settings
-        kernel = fit_kernel(train, settings, data.seed)
-
-        def score(rows: DataFrame) -> DataFrame:
-            return kernel.score(data.scaler.transform(rows), "scaled").select(*rows.columns, "score")
-
-        return TownModel(kernel, score, settings, cutoff=0.0)
-    tune, fit = (tune_boosting, fit_boosting) if kind == "boosted" else (tune_trees, fit_trees)
-    settings = tune(train, points, data.seed).settings
-    trees = fit(train, settings, data.seed)
-    return TownModel(trees, trees.score, settings)
+    """Tune a model and refit it."""
+    settings = choose_settings(data, kind, classify=classify, full_search=full_search)
+    return refit(data, kind, settings, classify=classify)
 
 
 def town_linear_regression(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

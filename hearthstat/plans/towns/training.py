@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +40,7 @@ class TownData:
         self.spark = features.sparkSession
         self.rows = checkpoint(split_panel(features))
         self.train = self.rows.where("split = 'train'")
+        self._scaled: dict[bool, TrainingSet] = {}
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str, output_dir: str | None) -> TownData:
@@ -84,6 +86,15 @@ class TownData:
         """The training set of the classifiers or of the regressors."""
         return self.rise_training if classify else self.rate_training
 
+    def scaled_training(self, classify: bool) -> TrainingSet:
+        """The same training set with the scaled values as its features."""
+        if classify not in self._scaled:
+            train = self.training(classify)
+            stages = self.scaler.transform(train.rows.selectExpr("*", "'train' AS split"))
+            rows = checkpoint(stages.selectExpr("scaled AS features", "label", "weight", "fold"))
+            self._scaled[classify] = replace(train, rows=rows)
+        return self._scaled[classify]
+
 
 def split_by_period(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split the town panel by year, drop incomplete rows, and set the targets apart from the features."""
