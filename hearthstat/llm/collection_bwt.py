@@ -22,7 +22,7 @@ from pyarrow.fs import FileSystem, SubTreeFileSystem
 
 from hearthstat.llm.words import flat_bytes
 
-BLOCK_ENTRIES = 1 << 16
+BLOCK_ENTRIES = 1 << 17
 ALPHABET = np.arange(256, dtype=np.uint8)
 
 

@@ -1,9 +1,9 @@
 """Removal of every long substring that already occurred, found in the suffix order of the corpus.
 
-A *window* is a string of ``min_bytes``. Its *anchor* is the smallest hash among the short strings inside it, so
-equal windows have equal anchors. Neighbouring windows with one anchor form a *segment*. Dealing segments out by
-anchor splits the suffix order into collections that are built independently and still miss no repeat. Hashes only
-decide where a segment goes; that two windows are equal is read from their common prefix.
+A *window* is a string of ``min_bytes``. Its *anchor* is the part of about half its length that has the smallest
+hash, so equal windows have the same anchor at the same offset. Neighbouring windows with one anchor form a
+*segment*. Dealing segments out by anchor splits the suffix order into collections that are built independently and
+still miss no repeat. Hashes only decide where a segment goes; equal windows are read from common prefixes.
 """
 
 from __future__ import annotations
@@ -21,11 +21,12 @@ from hearthstat.llm.collection_bwt import build_collection_bwt
 from hearthstat.llm.frames import Carried, digest, distinct_texts, id_order, lone_rows, or_empty
 from hearthstat.llm.joins import attach
 from hearthstat.llm.staging import Staging, store
-from hearthstat.llm.words import GOLDEN, eight_bytes, flat_bytes, use_small_batches
+from hearthstat.llm.words import GOLDEN, cut_bytes, eight_bytes, flat_bytes, use_small_batches
 from hearthstat.operators.columns import derive
 from hearthstat.runtime import shared_folder, task_count
 
-COLLECTION_SEGMENTS = 10_000
+COLLECTION_SEGMENTS = 20_000
+MIN_BYTES_RANGE = range(16, 1001)
 PLACE_BITS = 20
 SLAB_WINDOWS = 1 << 17
 # The columns that say where a segment stands, most significant first.
@@ -44,8 +45,8 @@ def remove_repeated_substrings(
     A null text stays null and has no bytes. Null ids come last. Rows with the same doc_id and text are one document
     and get the same result; different texts under one doc_id are ordered by their hash.
     """
-    if not 8 <= min_bytes <= SLAB_WINDOWS:
-        raise ValueError(f"min_bytes must be from 8 to {SLAB_WINDOWS}")
+    if min_bytes not in MIN_BYTES_RANGE:
+        raise ValueError(f"min_bytes must be from {MIN_BYTES_RANGE[0]} to {MIN_BYTES_RANGE[-1]}")
     use_small_batches(docs.sparkSession)
     inputs = Carried(docs)
     with Staging(docs.sparkSession) as staging:
@@ -71,11 +72,15 @@ def remove_repeated_substrings(
     )
 
 
-def find_segments(text: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first window of each segment of a text of at least ``min_bytes``, and its anchor."""
-    lanes = max(min_bytes // 24, 1)
-    choices = min_bytes - 8 * lanes + 1
-    firsts, anchors = [], []
+def anchor_bytes(min_bytes: int) -> int:
+    """The length of an anchor: whole eight-byte lanes, up to half a window."""
+    return min_bytes // 16 * 8
+
+
+def find_segments(text: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each segment of a text of ``min_bytes`` or more: its start, and its anchor's offset in it and hash."""
+    lanes, choices = anchor_bytes(min_bytes) // 8, min_bytes - anchor_bytes(min_bytes) + 1
+    slabs = []
     for offset in range(0, len(text) - min_bytes + 1, SLAB_WINDOWS):
         loads = eight_bytes(text[offset : offset + SLAB_WINDOWS + min_bytes - 1]).copy()
         hashes = np.zeros(len(loads) - 8 * lanes + 1, np.uint64)
@@ -88,9 +93,9 @@ def find_segments(text: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.ndar
             step = min(reach, choices - reach)
             least, reach = np.minimum(least[:-step], least[step:]), reach + step
         changes = np.concatenate([[0], np.flatnonzero(least[1:] != least[:-1]) + 1])
-        firsts.append(offset + changes)
-        anchors.append(hashes[least[changes] & ((1 << PLACE_BITS) - 1)])
-    return np.concatenate(firsts), np.concatenate(anchors).view(np.int64)
+        places = least[changes].view(np.int64) & ((1 << PLACE_BITS) - 1)
+        slabs.append((offset + changes, places - changes, hashes[places].view(np.int64)))
+    return tuple(map(np.concatenate, zip(*slabs)))
 
 
 def _shared_segments(texts: DataFrame, min_bytes: int, staging: Staging) -> DataFrame:
@@ -98,7 +103,7 @@ def _shared_segments(texts: DataFrame, min_bytes: int, staging: Staging) -> Data
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [find_segments(np.frombuffer(text, np.uint8), min_bytes)[1] for text in batch["text"].to_pylist()]
+            found = [find_segments(np.frombuffer(text, np.uint8), min_bytes)[2] for text in batch["text"].to_pylist()]
             yield pa.record_batch(
                 {
                     "anchor": np.concatenate(found),
@@ -109,17 +114,19 @@ def _shared_segments(texts: DataFrame, min_bytes: int, staging: Staging) -> Data
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for text_id, order, version, text, lone in zip(*batch.to_pydict().values()):
-                firsts, keys = (part.tolist() for part in find_segments(np.frombuffer(text, np.uint8), min_bytes))
-                flags, stops = dict(lone or ()), [*firsts[1:], len(text)]
-                rows += [
-                    (keys[number], text[first : stops[number] + min_bytes - 1], order, version, text_id, first)
-                    for number, first in enumerate(firsts)
-                    if not flags.get(number >> 6, 0) >> (number & 63) & 1
-                ]
-            if rows:
-                yield pa.record_batch(list(map(pa.array, zip(*rows))), ["anchor", "symbols", *PLACE])
+            found, symbols = [], []
+            for text, lone in zip(batch["text"].to_pylist(), batch["lone"].to_pylist()):
+                starts, leads, keys = find_segments(np.frombuffer(text, np.uint8), min_bytes)
+                bitmap = np.zeros(len(starts) // 64 + 1, "<i8")
+                for word, bits in lone or ():
+                    bitmap[word] = bits
+                shared = np.unpackbits(bitmap.view(np.uint8), count=len(starts), bitorder="little") == 0
+                stops = np.append(starts[1:] + min_bytes - 1, len(text))
+                symbols += [text[start:stop] for start, stop in zip(starts[shared].tolist(), stops[shared].tolist())]
+                found.append((starts[shared], leads[shared], keys[shared]))
+            owners = batch.select(PLACE[:-1]).take(np.repeat(np.arange(len(found)), [len(part[0]) for part in found]))
+            columns = [*owners.columns, *map(np.concatenate, zip(*found)), pa.array(symbols, pa.binary())]
+            yield pa.record_batch(columns, [*PLACE, "lead", "anchor", "symbols"])
 
     long_texts = texts.where(F.octet_length("text") >= min_bytes).select(
         "text_id",
@@ -131,7 +138,7 @@ def _shared_segments(texts: DataFrame, min_bytes: int, staging: Staging) -> Data
     words = lone_rows(numbered, "anchor").groupBy("text_id", F.shiftright("number", 6).alias("word"))
     bitmaps = words.agg(F.expr("bit_or(shiftleft(1L, number)) AS bits")).groupBy("text_id")
     lone = staging.store(bitmaps.agg(F.expr("map_from_entries(collect_list(struct(word, bits))) AS lone")))
-    schema = f"anchor long, symbols binary, {', '.join(f'{name} long' for name in PLACE)}"
+    schema = f"{', '.join(f'{name} long' for name in PLACE)}, lead long, anchor long, symbols binary"
     return long_texts.join(lone, "text_id", "left").mapInArrow(cut, schema)
 
 
@@ -147,7 +154,7 @@ def _earliest_windows(segments: DataFrame, min_bytes: int, collection_segments:
             "*", f"explode(sequence(0, length(symbols) - {min_bytes})) AS shift"
         )
         windows = derive(shifts, symbols=f"substring(symbols, shift + 1, {min_bytes})", start="start + shift")
-        spread = _first_of_each(derive(windows, anchor="xxhash64(symbols)"))
+        spread = _first_of_each(derive(windows, anchor="xxhash64(symbols)", lead="lead - shift"))
         strings = staging.store(marked.where("count IS NULL").drop("count").unionByName(spread))
 
     search = partial(_search_collection, min_bytes=min_bytes, folder=shared_folder(spark))
@@ -162,21 +169,34 @@ def _earliest_windows(segments: DataFrame, min_bytes: int, collection_segments:
 
 def _first_of_each(strings: DataFrame) -> DataFrame:
     """Equal strings enter their collection once, under the earliest place."""
-    firsts = strings.groupBy("anchor", "symbols").agg(F.min(F.struct(*PLACE)).alias("place"))
-    return firsts.select("anchor", "symbols", "place.*")
+    firsts = strings.groupBy("anchor", "lead", "symbols").agg(F.min(F.struct(*PLACE)).alias("place"))
+    return firsts.select("anchor", "lead", "symbols", "place.*")
 
 
 def _search_collection(collection: pa.Table, min_bytes: int, folder: str) -> pa.Table:
-    """Equal windows are neighbours in the suffix order, with common prefixes of ``min_bytes`` between them."""
+    """Find the first of each set of equal windows.
+
+    Segments with the same anchor bytes form a family. Their anchors are cut out, which halves the rounds of the
+    transform, and a family of one has nothing to be sorted against. Two windows of a family that have the anchor at
+    the same offset are equal if the common prefixes between their suffixes are as long as the rest of a window.
+    """
     # Segments do not share windows, so in the order of their places all windows are in the order of theirs.
     collection = collection.sort_by([(name, "ascending") for name in PLACE])
-    strings = collection["symbols"].combine_chunks()
-    windows = np.diff(flat_bytes(strings)[1]) - min_bytes + 1
-    transform = build_collection_bwt(strings, folder)
-
-    exists = np.arange(windows.max()) < windows[:, None]
-    groups = np.cumsum(transform.common_prefixes < min_bytes, dtype=np.int32)
-    _, earliest = np.unique(groups[transform.suffix_rows(windows.max())[exists]], return_index=True)
+    data, bounds = flat_bytes(collection["symbols"].combine_chunks())
+    lengths, leads, width = np.diff(bounds), collection["lead"].to_numpy(), anchor_bytes(min_bytes)
+    thirds = np.column_stack([leads, np.full_like(leads, width), lengths - leads - width])
+    in_anchor = np.tile([False, True, False], len(leads)).repeat(thirds.ravel())
+    anchor_bounds = np.arange(len(bounds)) * width
+    family = cut_bytes(data[in_anchor], anchor_bounds).dictionary_encode().indices.to_numpy()
+
+    offsets = np.arange(min_bytes - width + 1)
+    runs = np.zeros((len(leads), len(offsets)), np.int64)
+    if len(related := np.flatnonzero(np.bincount(family)[family] > 1)):
+        transform = build_collection_bwt(cut_bytes(data[~in_anchor], bounds - anchor_bounds).take(related), folder)
+        runs[related] = np.cumsum(transform.common_prefixes < min_bytes - width)[transform.suffix_rows(len(offsets))]
+    exists = offsets <= (lengths - min_bytes)[:, None]
+    classes = (runs * len(leads) + family[:, None]) * len(offsets) + leads[:, None] - offsets
+    _, earliest = np.unique(classes[exists], return_index=True)
     comes_first = np.zeros(exists.shape, np.int8)
     comes_first.flat[np.flatnonzero(exists)[earliest]] = 1
 
