@@ -6,7 +6,7 @@ Both directions are narrow steps over Arrow batches: the vocabulary is broadcast
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -21,6 +21,8 @@ from hearthstat.llm.words import cut_bytes, flat_bytes, use_small_batches
 
 # The pattern that splits text into the pre-tokens of byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# No token, or no rank.
+NONE = -1
 
 
 def read_ranks(path: str | Path) -> dict[bytes, int]:
@@ -42,29 +44,23 @@ def encode_texts(docs: DataFrame, ranks: Mapping[bytes, int], text: str = "text"
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known, memo = vocabulary.open()
-        split, queue = regex.compile(SPLIT_PATTERN).findall, RankQueue(max(known.values()) + 1)
-
-        def tokenize(chunk: bytes) -> list[int]:
-            ids = []
-            for pre_token in split(chunk.decode(errors="surrogateescape")):
-                ids += merge_bytes(pre_token.encode(errors="surrogateescape"), known, queue)
-            return ids
-
+        encoder = BytePairEncoder(known)
         for texts in batches:
-            yield encode_by_chunks(texts, lambda chunks: list(map(tokenize, chunks)), memo)
+            yield encode_by_chunks(texts, encoder.encode, memo)
 
     inputs = Carried(docs)
     return inputs.restore(inputs.rows, ids=encode(inputs[text].cast("binary")))
 
 
-def decode_ids(rows: DataFrame, ranks: Mapping[bytes, int], ids: str = "ids") -> DataFrame:
-    """Add ``decoded``: the bytes that packed ids stand for. Null ids are empty; an unknown id is an error."""
+def decode_ids(rows: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
+    """Add ``decoded``: the bytes that the packed ``ids`` stand for. Null ids are empty; an unknown id is an error."""
     use_small_batches(rows.sparkSession)
     by_id = {rank: token for token, rank in ranks.items()}
     tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.large_binary())
     vocabulary = rows.sparkSession.sparkContext.broadcast(tokens)
 
-    @F.arrow_udf("binary")
+    # Handing the ids back leaves this their only reader, so Spark can run it in the worker that made them.
+    @F.arrow_udf("ids binary, decoded binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for packed in batches:
             data, bounds = flat_bytes(packed)
@@ -72,10 +68,12 @@ def decode_ids(rows: DataFrame, ranks: Mapping[bytes, int], ids: str = "ids") ->
             if pieces.null_count or np.any(bounds % TOKEN_ID.itemsize):
                 raise ValueError("the ids are not those of this vocabulary")
             text, piece_bounds = flat_bytes(pieces)
-            yield cut_bytes(text, piece_bounds[bounds // TOKEN_ID.itemsize]).cast(pa.binary())
+            decoded = cut_bytes(text, piece_bounds[bounds // TOKEN_ID.itemsize]).cast(pa.binary())
+            yield pa.StructArray.from_arrays([packed, decoded], ["ids", "decoded"])
 
     inputs = Carried(rows)
-    return inputs.restore(inputs.rows, decoded=decode(inputs[ids]))
+    both = inputs.rows.withColumn("both", decode(inputs["ids"]))
+    return inputs.restore(both, ids="both.ids", decoded="both.decoded")
 
 
 class RankQueue:
@@ -86,77 +84,105 @@ class RankQueue:
     """
 
     def __init__(self, ranks: int):
-        self._buckets: dict[int, list[int]] = {}
-        self._unsorted: set[int] = set()
+        self._buckets: list[list[int]] = [[] for _ in range(ranks)]
+        self._sorted: set[int] = set()
         self._leaves = [0] * ((ranks >> 6) + 1)
         self._branches = [0] * ((ranks >> 12) + 1)
         self._root = 0
 
     def push(self, rank: int, position: int) -> None:
-        """Add a position; this may happen while the queue is drained."""
-        if rank in self._buckets:
-            self._buckets[rank].append(position)
-            self._unsorted.add(rank)
-        else:
-            self._buckets[rank] = [position]
+        """Add a position to a bucket that has not been handed out."""
+        bucket = self._buckets[rank]
+        if not bucket:
             self._leaves[rank >> 6] |= 1 << (rank & 63)
             self._branches[rank >> 12] |= 1 << (rank >> 6 & 63)
             self._root |= 1 << (rank >> 12)
-
-    def drain(self) -> Iterator[tuple[int, int]]:
-        """Take out the lowest rank's leftmost position, again and again until the queue is empty."""
-        buckets, leaves, branches = self._buckets, self._leaves, self._branches
-        while word := self._root:
-            branch = (word & -word).bit_length() - 1
-            word = branches[branch]
-            leaf = (branch << 6) + (word & -word).bit_length() - 1
-            word = leaves[leaf]
-            rank = (leaf << 6) + (word & -word).bit_length() - 1
-            bucket = buckets[rank]
-            if rank in self._unsorted:
-                self._unsorted.remove(rank)
+        bucket.append(position)
+
+    def lowest_buckets(self) -> Iterator[tuple[int, list[int]]]:
+        """The lowest rank and its bucket, to be popped from the leftmost position on, until all are empty.
+
+        A bucket that is not used up comes again in its turn.
+        """
+        while self._root:
+            branch = _first_set(self._root)
+            leaf = branch << 6 | _first_set(self._branches[branch])
+            rank = leaf << 6 | _first_set(self._leaves[leaf])
+            bucket = self._buckets[rank]
+            if rank not in self._sorted:
+                self._sorted.add(rank)
                 bucket.sort(reverse=True)
-            position = bucket.pop()
+            yield rank, bucket
             if not bucket:
-                del buckets[rank]
-                leaves[leaf] &= word - 1
-                if not leaves[leaf]:
-                    branches[branch] &= branches[branch] - 1
-                    if not branches[branch]:
-                        self._root &= self._root - 1
-            yield rank, position
-
-
-def merge_bytes(piece: bytes, ranks: Mapping[bytes, int], queue: RankQueue) -> list[int]:
-    """The ids of one pre-token: its own if it has one, else from merging the lowest-ranked, leftmost pair first.
-
-    Parts form a linked list over their first bytes. A merge leaves its neighbours' old entries in the queue; they
-    are skipped when their rank is no longer that of the pair at their position. Time is near linear in the length.
-    """
-    if piece in ranks:
-        return [ranks[piece]]
-    size, rank_of, push = len(piece), ranks.get, queue.push
-    following, preceding = list(range(1, size + 1)), list(range(-1, size))
-    pair_rank = [rank_of(piece[start : start + 2]) for start in range(size - 1)] + [None]
-    for start, rank in enumerate(pair_rank):
-        if rank is not None:
-            push(rank, start)
-    for rank, start in queue.drain():
-        if pair_rank[start] != rank:
-            continue
-        absorbed, before = following[start], preceding[start]
-        end = following[start] = following[absorbed]
-        preceding[end] = start
-        pair_rank[absorbed] = None
-        pair_rank[start] = rank_of(piece[start : following[end]]) if end < size else None
-        if pair_rank[start] is not None:
-            push(pair_rank[start], start)
-        if before >= 0:
-            pair_rank[before] = rank_of(piece[before:end])
-            if pair_rank[before] is not None:
-                push(pair_rank[before], before)
-    ids, start = [], 0
-    while start < size:
-        ids.append(ranks[piece[start : following[start]]])
-        start = following[start]
-    return ids
+                self._sorted.remove(rank)
+                self._leaves[leaf] ^= 1 << (rank & 63)
+                if not self._leaves[leaf]:
+                    self._branches[branch] ^= 1 << (leaf & 63)
+                    if not self._branches[branch]:
+                        self._root ^= 1 << branch
+
+
+class BytePairEncoder:
+    """Gives a pre-token its own id if it has one, and else merges its lowest-ranked, leftmost pair again and again."""
+
+    def __init__(self, ranks: Mapping[bytes, int]):
+        self._ranks, self._queue = ranks, RankQueue(max(ranks.values()) + 1)
+        self._split = regex.compile(SPLIT_PATTERN).findall
+        self._byte_ranks = np.array([ranks[bytes([byte])] for byte in range(256)])
+        self._pair_ranks = np.full((256, 256), NONE)
+        for token, rank in ranks.items():
+            if len(token) == 2:
+                self._pair_ranks[token[0], token[1]] = rank
+
+    def encode(self, texts: Sequence[bytes]) -> pa.Array:
+        """The packed ids of each text. All pre-tokens are merged together, with an empty position between two."""
+        pieces, firsts = [], [0]
+        for text in texts:
+            for pre_token in self._split(text.decode("utf-8", "surrogateescape")):
+                pieces.append(pre_token.encode("utf-8", "surrogateescape"))
+            firsts.append(len(pieces))
+        data, gaps = b"\0".join([b"", *pieces, b""]), np.cumsum([0, *map(len, pieces)]) + np.arange(len(pieces) + 1)
+        codes = np.frombuffer(data, np.uint8)
+        tokens = self._byte_ranks[codes]
+        tokens[gaps] = NONE
+        for piece, gap in zip(pieces, gaps.tolist()):
+            if piece in self._ranks:
+                tokens[gap + 1], tokens[gap + 2 : gap + 1 + len(piece)] = self._ranks[piece], NONE
+        pairs = np.where(np.minimum(tokens[:-1], tokens[1:]) == NONE, NONE, self._pair_ranks[codes[:-1], codes[1:]])
+        merged = np.array(self._merge(data, tokens.tolist(), pairs.tolist()))
+        bounds = np.cumsum(merged != NONE)[gaps[firsts]] * TOKEN_ID.itemsize
+        return cut_bytes(merged[merged != NONE].astype(TOKEN_ID), bounds)
+
+    def _merge(self, data: bytes, tokens: list[int], pairs: list[int]) -> list[int]:
+        """Merge in place. ``pairs`` has the rank of joining each token with the next.
+
+        Tokens form a linked list over their first bytes. A merge leaves its neighbours' old entries in the queue;
+        they are skipped when their rank is no longer that of their pair. Time is near linear in the length.
+        """
+        rank_of, push = self._ranks.get, self._queue.push
+        following, preceding = list(range(1, len(data) + 1)), list(range(-1, len(data)))
+        for start, rank in enumerate(pairs):
+            if rank != NONE:
+                push(rank, start)
+        for rank, bucket in self._queue.lowest_buckets():
+            while bucket:
+                if pairs[start := bucket.pop()] != rank:
+                    continue
+                absorbed, before = following[start], preceding[start]
+                after = following[start] = following[absorbed]
+                preceding[after], tokens[start] = start, rank
+                tokens[absorbed] = pairs[absorbed] = NONE
+                left = pairs[before] = NONE if tokens[before] == NONE else rank_of(data[before:after], NONE)
+                right = pairs[start] = NONE if tokens[after] == NONE else rank_of(data[start : following[after]], NONE)
+                if left != NONE:
+                    push(left, before)
+                if right != NONE:
+                    push(right, start)
+                # A new pair is longer than this token and so has another rank. If that is lower, it goes first.
+                if NONE < left < rank or NONE < right < rank:
+                    break
+        return tokens
+
+
+def _first_set(word: int) -> int:
+    return (word & -word).bit_length() - 1

@@ -49,15 +49,15 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str | Path, capacity: int, end_i
         tokenizer.no_padding()
         kind = pa.list_(pa.struct({"start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}))
 
-        def tokenize(chunks: list[bytes]) -> list[list[int]]:
+        def tokenize(chunks: list[bytes]) -> pa.Array:
             texts = [chunk.decode(errors="replace") for chunk in chunks]
-            return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            return pack_ids([found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
 
         for texts in batches:
             if _splits_like_byte_level(tokenizer):
                 encoded = encode_by_chunks(texts, tokenize, memo)
             else:
-                encoded = pack_ids(tokenize(texts.to_pylist()))
+                encoded = tokenize(texts.to_pylist())
             yield pa.array([pieces(ids + end) for ids in encoded.to_pylist()], kind)
 
     inputs = Carried(docs)

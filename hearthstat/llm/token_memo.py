@@ -26,7 +26,8 @@ CHUNKS_PER_CALL = 2_000
 # The first UTF-8 bytes of all white space outside ASCII.
 WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 
-Tokenize = Callable[[list[bytes]], Sequence[Sequence[int]]]
+# From texts to their packed ids.
+Tokenize = Callable[[list[bytes]], pa.Array]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -89,7 +90,7 @@ class Memo:
         rows[unknown] = self._rows[slots[unknown]] = len(self._chunks.values) + np.arange(len(unknown))
         for first in range(0, len(unknown), CHUNKS_PER_CALL):
             new = chunks.take(unknown[first : first + CHUNKS_PER_CALL])
-            self._ids.extend(pack_ids(tokenize(new.to_pylist())))
+            self._ids.extend(tokenize(new.to_pylist()))
             self._chunks.extend(new)
         return self._ids.values.take(rows)
 

@@ -12,9 +12,9 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hearthstat.llm.bpe import SPLIT_PATTERN, RankQueue, decode_ids, encode_texts, merge_bytes, read_ranks
+from hearthstat.llm.bpe import SPLIT_PATTERN, BytePairEncoder, RankQueue, decode_ids, encode_texts, read_ranks
 from hearthstat.llm.queries import RANK_FILE, bpe_round_trip
-from hearthstat.llm.token_memo import Memo, chunk_bounds, encode_by_chunks, tokenizer_file
+from hearthstat.llm.token_memo import Memo, chunk_bounds, encode_by_chunks, pack_ids, tokenizer_file
 from hearthstat.llm.words import cut_bytes, flat_bytes
 from tests.llm.corpus import ODD_TEXTS, bag, carried, prose, sample
 from tests.support import plan_of, tuples
@@ -39,7 +39,8 @@ def test_the_queue_gives_ranks_then_positions_in_order():
     queue = RankQueue(300_000)
     for entry in entries:
         queue.push(*entry)
-    assert list(queue.drain()) == sorted(entries) and not list(queue.drain())
+    assert [(rank, bucket.pop()) for rank, bucket in queue.lowest_buckets()] == sorted(entries)
+    assert not list(queue.lowest_buckets())
 
 
 @pytest.mark.parametrize("seed", range(20))
@@ -48,9 +49,9 @@ def test_merges_follow_ranks_that_are_not_in_training_order(seed):
     merged = dict.fromkeys(bytes(chance.choices(b"ab", k=chance.randint(2, 5))) for _ in range(30))
     ranks = {token: rank for rank, token in enumerate([*merged, *(bytes([byte]) for byte in range(256))])}
     encoding = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    for size in range(1, 60):
-        word = "".join(chance.choices("ab", k=size))
-        assert merge_bytes(word.encode(), ranks, RankQueue(len(ranks))) == encoding.encode_ordinary(word)
+    words = ["".join(chance.choices("ab", k=size)) for size in range(60)]
+    found = BytePairEncoder(ranks).encode([word.encode() for word in words])
+    assert found == pack_ids([encoding.encode_ordinary(word) for word in words])
 
 
 @settings(max_examples=500, deadline=None, database=None)
@@ -67,7 +68,7 @@ def test_the_memo_changes_no_result(max_bytes):
     memo = Memo(max_bytes)
     for seed in range(4):
         text = prose(seed, 300, vocabulary=200).encode()
-        encoded = encode_by_chunks(pa.array([text]), lambda chunks: list(map(list, chunks)), memo)
+        encoded = encode_by_chunks(pa.array([text]), lambda chunks: pack_ids(list(map(list, chunks))), memo)
         assert np.frombuffer(encoded[0].as_py(), "<u4").tolist() == list(text)
 
 
