@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthstat.functions.numbers import to_digits
-from hearthstat.sources.json_documents import array_elements, json_objects
+from hearthstat.sources.json_documents import is_json_array, json_objects
 from hearthstat.workspace import Workspace
 
 POSTAL_TABLE = "postal_code"
@@ -22,7 +22,7 @@ def tidy_postal_codes(documents: DataFrame) -> DataFrame:
 
 def unreadable_documents(documents: DataFrame) -> DataFrame:
     """The downloads that are empty, cut off or otherwise not one JSON array."""
-    return documents.where(f"{array_elements('body')} IS NULL").selectExpr(
+    return documents.where(f"NOT {is_json_array('body')}").selectExpr(
         "file_name", "IF(body IS NULL, 'no_body', 'not_a_json_array') AS reason"
     )
 

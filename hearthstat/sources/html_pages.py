@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Mapping, Sequence
+from html import entities, unescape
 
 from pyspark.sql import DataFrame
 
@@ -13,8 +15,18 @@ from hearthstat.functions.syntax import literal, named
 _QUOTED = r""""[^"]*+"|'[^']*+'"""
 _REST_OF_TAG = rf"""(?:[^>"']++|{_QUOTED})*+>"""
 _COMMENT_OR_SCRIPT = r"!--.*?(?:-->|\z)|(?i:script\b.*?(?:</script\s*>|\z))"
-_TAGS = rf"\A{_REST_OF_TAG}|<(?s:{_COMMENT_OR_SCRIPT}|/?[A-Za-z]{_REST_OF_TAG})"
-_ENTITY_DECODER = "'org.apache.commons.text.StringEscapeUtils', 'unescapeHtml4'"
+_ANY_TAG = rf"[A-Za-z](?:[^>=]++|=\s*+(?:{_QUOTED})?+)*+>"
+_FIELD_END = r"/(?i:span|a)\s*>"
+_CONTENT = rf"(?:[^<]++|<(?:{_COMMENT_OR_SCRIPT}|{_ANY_TAG}|(?!{_FIELD_END})))*+"
+_TAGS = rf"\A{_REST_OF_TAG}|<(?s:{_COMMENT_OR_SCRIPT}|/?{_ANY_TAG})"
+
+# A character reference at the start of a text: its name, its decimal digits or its hexadecimal digits.
+_REFERENCE = r"\A&(?:([A-Za-z0-9]+;)|#0*([0-9]+);?|#[xX]0*([0-9A-Fa-f]+);?)"
+# Spark searches a map from the front, so the usual names come first.
+_NAMES = ["amp;", "nbsp;", "lt;", "gt;", "quot;", *(name for name in entities.html5 if name.endswith(";"))]
+_NAMED_CHARACTERS = json.dumps({name: entities.html5[name] for name in _NAMES}, separators=(",", ":"))
+# HTML reads the codes of the C1 controls as Windows-1252.
+_WINDOWS_CHARACTERS = "".join(unescape(f"&#{code};") for code in range(0x80, 0xA0))
 
 
 def extract_records(pages: DataFrame, markers: Mapping[str, str]) -> DataFrame:
@@ -28,13 +40,14 @@ def extract_records(pages: DataFrame, markers: Mapping[str, str]) -> DataFrame:
     with a null ``position``.
     """
     found = f"regexp_extract_all(coalesce(html, ''), {literal(_element_pattern(list(markers.values())))}, 1)"
-    elements = f"transform({found}, markup -> (substring_index(markup, left(markup, 1), 2) AS id, markup AS markup))"
+    element = "(substring_index(markup, left(markup, 1), 2) AS id, markup AS markup)"
+    elements = f"transform(array_remove({found}, ''), markup -> {element})"
     fields = {
         field: f"filter(elements, element -> contains(element.id, {literal(marker)})).markup"
         for field, marker in markers.items()
     }
     counts = ", ".join(f"size({field})" for field in markers)
-    untagged = {field: f"regexp_replace(col.{field}, {literal(_TAGS)}, '')" for field in markers}
+    untagged = ", ".join(f"regexp_replace(col.{field}, {literal(_TAGS)}, '')" for field in markers)
     own = [*(name for name in pages.columns if name != "html"), "min_count", "max_count"]
     # Exploding one-item arrays stops the optimizer from copying the search into every later filter.
     return (
@@ -42,24 +55,35 @@ def extract_records(pages: DataFrame, markers: Mapping[str, str]) -> DataFrame:
         .selectExpr("*", f"inline(array(struct({', '.join(named(fields))})))")
         .selectExpr("*", f"least({counts}, NULL) AS min_count", f"greatest({counts}, NULL) AS max_count")
         .selectExpr(*own, f"posexplode_outer(IF(min_count = max_count, arrays_zip({', '.join(markers)}), NULL))")
-        .selectExpr(*own, "pos", *named(untagged))
-        .selectExpr(*own, "pos AS position", *named({name: _decoded(name) for name in markers}))
+        .selectExpr(*own, "pos", f"transform(array({untagged}), text -> {_decoded('text')}) AS texts")
+        .selectExpr(*own, "pos AS position", *named({name: f"texts[{place}]" for place, name in enumerate(markers)}))
     )
 
 
 def _element_pattern(markers: Sequence[str]) -> str:
     """Matches a marked element. Group 1 runs from the opening quote of its id to the end of its content.
 
-    Comments, scripts and quoted values are stepped over whole, so ids that they mention mark nothing.
+    Comments, scripts and all other tags are stepped over whole, so ids that they mention mark nothing.
     """
     shared = os.path.commonprefix(markers)
     any_marker = f"{re.escape(shared)}(?:{'|'.join(re.escape(marker.removeprefix(shared)) for marker in markers)})"
     up_to_id = rf"""(?i:span|a)(?=\s)(?:[^>"'\s]++|{_QUOTED}|\s(?!(?i:id)\s*=))*+\s(?i:id)\s*=\s*"""
-    element = rf"""{up_to_id}(?=["'][^"']*?{any_marker})({_REST_OF_TAG}.*?)</(?i:span|a)\s*>"""
-    return rf"(?s)<(?:{element}|{_COMMENT_OR_SCRIPT})"
+    element = rf"""{up_to_id}(?=["'][^"']*?{any_marker})({_REST_OF_TAG}{_CONTENT})<{_FIELD_END}"""
+    return rf"(?s)<(?:{element}|{_COMMENT_OR_SCRIPT}|{_ANY_TAG})"
 
 
 def _decoded(text: str) -> str:
-    """The decoder that ships with Spark knows all numeric and HTML 4 entities, which leaves out the apostrophe."""
-    decoded = f"try_reflect({_ENTITY_DECODER}, replace({text}, '&apos;', '&#39;'))"
-    return f"CASE WHEN contains({text}, '&') THEN coalesce({decoded}, {text}) WHEN {text} != '' THEN {text} END"
+    """A text with each character reference decoded on its own; null if it is empty.
+
+    An unknown name stays as written, and a code that is no character becomes U+FFFD.
+    """
+    name, decimal, hexadecimal = (f"regexp_extract(part, {literal(_REFERENCE)}, {group})" for group in (1, 2, 3))
+    code = f"try_cast(coalesce(conv(nullif(left({hexadecimal}, 8), ''), 16, 10), left({decimal}, 8)) AS bigint)"
+    by_code = f"""transform(array({code}), code -> CASE
+        WHEN code = 0 OR code BETWEEN {0xD800} AND {0xDFFF} OR code > {0x10FFFF} THEN '\\uFFFD'
+        WHEN code BETWEEN {0x80} AND {0x9F} THEN substr({literal(_WINDOWS_CHARACTERS)}, int(code) - {0x7F}, 1)
+        ELSE decode(unhex('0000FEFF' || lpad(hex(code), 8, '0')), 'UTF-32') END)[0]"""
+    by_name = f"try_element_at(from_json({literal(_NAMED_CHARACTERS)}, 'map<string, string>'), nullif({name}, ''))"
+    part = f"coalesce(coalesce({by_code}, {by_name}) || regexp_replace(part, {literal(_REFERENCE)}, ''), part)"
+    decoded = f"array_join(transform(split({text}, '(?=&)'), part -> {part}), '')"
+    return f"CASE WHEN contains({text}, '&') THEN {decoded} WHEN {text} != '' THEN {text} END"

@@ -7,23 +7,27 @@ from pyspark.sql import DataFrame
 from hearthstat.functions.syntax import literal
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 
-def array_elements(document: str) -> str:
-    """SQL for the elements of a JSON array as text; null unless the document is exactly one complete array.
+def is_json_array(document: str) -> str:
+    """SQL for whether a document is exactly one complete JSON array.
 
-    ``from_json`` alone accepts a lone object and ignores whatever follows the array. The document is
-    therefore put before a closing field, which is only reached if all of it is well formed.
+    ``from_json`` alone accepts a lone object and ignores whatever follows the array. The document is therefore
+    put in a list before its own digest, which comes second only if the document is one well-formed value.
     """
-    wrapped = f"""concat('{{"elements":', {document}, ',"complete":true}}')"""
-    parsed = f"from_json({wrapped}, 'elements array<string>, complete boolean', {_STRICT})"
-    return f"transform(array({parsed}), whole -> IF(whole.complete, whole.elements, NULL))[0]"
+    pair = f"""from_json(concat('[', {document}, ',"', md5({document}), '"]'), 'array<string>', {_STRICT})"""
+    return rf"coalesce({document} RLIKE r'\A\s*\[' AND get({pair}, 1) = md5({document}), false)"
 
 
 def json_objects(documents: DataFrame, document: str, schema: str) -> DataFrame:
-    """One row per object of every readable document, with the fields that ``schema`` declares."""
+    """One row per object of every document that is an array, with the fields that ``schema`` declares."""
+    # As text, an object looks like a string that holds one. With all strings emptied they differ.
+    outline = f"""regexp_replace({document}, {literal(_STRING)}, '""')"""
+    elements, outlines = (f"from_json({text}, 'array<string>', {_STRICT})" for text in (document, outline))
     return (
-        documents.selectExpr(f"explode({array_elements(document)}) AS element")
-        .where("startswith(element, '{')")
+        documents.where(is_json_array(document))
+        .selectExpr(f"inline(arrays_zip({elements}, {outlines})) AS (element, outline)")
+        .where("startswith(outline, '{')")
         .selectExpr(f"inline(array(from_json(element, {literal(schema)}, {_STRICT})))")
     )

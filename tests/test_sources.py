@@ -2,6 +2,7 @@
 
 import csv
 import json
+from html import unescape
 
 import pytest
 
@@ -52,7 +53,8 @@ def test_postal_documents(table):
     entries = [{"TOWNNAME": f"區{number} ", "COUNTYNAME": "縣", "ZIPCODE": code} for number, code in enumerate(codes)]
     # The broken documents are made up for this test.
     broken = {"cut": '[{"ZIPCODE": 1}, {"ZIP', "object": '{"ZIPCODE": 1}', "tail": '[{"ZIPCODE": 1}] x', "none": None}
-    readable = {"good": json.dumps([*entries, {}, {}, 5], indent=2), "empty": "[]"}
+    broken |= {"field": '[{"ZIPCODE":1}],"x":1', "two": "[{}],[{}]", "closed": "[{}]]", "text": '"[{}]"', "blank": ""}
+    readable = {"good": json.dumps([*entries, {}, {}, 5, None, '{"ZIPCODE": 1}', [{}]], indent=2), "empty": "[]"}
     documents = table(SCHEMAS["postal_files"], (broken | readable).items())
     towns = [("縣", f"區{number} ", code) for number, code in enumerate([100, 200, -3, *[None] * 6])]
     assert tuples(tidy_postal_codes(documents)) == [(None, None, None)] * 2 + towns
@@ -65,6 +67,24 @@ def test_facility_text_is_cleaned(table):
     assert (record.name, record.tel, record.quota, record.postal_code) == (" A&B<i>𥕢'&lt;\n", None, None, None)
 
 
+def test_each_character_reference_is_decoded_on_its_own(table):
+    texts = ["&lbrack;300&rbrack;&NotEqualTilde;", "A&amp;B&#x110000;", "&#0065&#x96;&#0;&#xD800;&#xFEFF;"]
+    texts += ["&#99999999999;", "&zzz; & &; &#; &#x;", "&#38;amp;"]
+    html = "".join(facility(number, address=text) for number, text in enumerate(texts))
+    records = facilities_of(parse_pages(table(SCHEMAS["directory_pages"], [page(1, html)]))).collect()
+    assert [record.address for record in records] == list(map(unescape, texts)) and records[0].postal_code == 300
+
+
+def test_markup_inside_the_attributes_of_other_tags_marks_nothing(table):
+    pages = [
+        page(1, f"""<input value='<span id="GridView1_lblTel_9">x</span>'>{facility(0)}"""),
+        page(2, f"""<div title="<span id='GridView1_lblSchName_9'>">{facility(0)}</div>"""),
+        page(3, f"""<p class=it's title="<!--">{facility(0, name='na<b title="</span>">me</b>')}"""),
+    ]
+    records = facilities_of(parse_pages(table(SCHEMAS["directory_pages"], pages)))
+    assert tuples(records.select("page_id", "name", "tel")) == [(number, "name", "tel") for number in (1, 2, 3)]
+
+
 def test_only_real_ids_mark_fields(table):
     decoys = """<script>s = '<span id="GridView1_lblTel_9">x</span>'</script><!-- <a id="GridView1_hlUrl_9">x</a> -->
         <span data-id="GridView1_lblTel_9" title=" id='GridView1_lblTel_9'">x</span><label for="GridView1_lblTel_0">
