@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthstat.operators.aggregates import roll_up
 from hearthstat.plans.persons.features import AreaFeatures, cohort_records, complete_persons
 from hearthstat.plans.persons.scoring import SCORE_COLUMNS, saved_model, score_persons
 from hearthstat.runtime import checkpoint, concurrently
@@ -15,15 +18,17 @@ from hearthstat.workspace import Workspace
 SCORES_TABLE = "streamed_person_scores"
 
 
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the batch in which it first comes.
+def first_sightings(stream: DataFrame, key: str) -> DataFrame:
+    """One row per ``key`` of a stream, in the batch in which the key first comes. The state holds only the keys.
 
-    ``dropDuplicates`` would send all copies of a row to one task. An aggregation merges them before the
-    shuffle, and the batch's timestamp, which stays the same in a replay, tells new rows from known ones.
+    ``dropDuplicates`` alone would send all copies of a row to one task, so they are thinned out before the shuffle.
     """
-    stamped = stream.selectExpr("*", "current_timestamp() AS batch_time")
-    sightings = roll_up(stamped, stream.columns, {"is_new": "min(batch_time) = max(batch_time)"})
-    return sightings.where("is_new").drop("is_new")
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    return stream.mapInArrow(thinned, stream.schema).dropDuplicates([key])
 
 
 def stream_person_scores(
@@ -43,4 +48,4 @@ def stream_person_scores(
         store.append(SCORES_TABLE, scores.selectExpr(*SCORE_COLUMNS).drop("margin"), batch_no)
 
     records = cohort_records(stream_input(spark, data_dir, "simulation", batch_bytes))
-    return catch_up(first_sightings(records), score, store, SCORES_TABLE)
+    return catch_up(first_sightings(records, "person_sn"), score, store, SCORES_TABLE)

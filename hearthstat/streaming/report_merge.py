@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthstat.operators.aggregates import roll_up
 from hearthstat.operators.report_grid import cells_in_use
 from hearthstat.plans.reports.layouts import ALL_LAYOUTS
-from hearthstat.plans.reports.reissues import ISSUE, check_reissues, failed_sheets, latest_figures, tidy_figures
+from hearthstat.plans.reports.reissues import check_reissues, failed_sheets, latest_figures, tidy_figures
 from hearthstat.runtime import checkpoint, concurrently
 from hearthstat.sources.inputs import DEFAULT_BATCH_BYTES, stream_input
 from hearthstat.sources.store import TableStore
@@ -17,13 +19,20 @@ from hearthstat.workspace import Workspace
 LATEST_TABLE = "latest_report_figures"
 ARCHIVE_TABLE = "reissued_figures"
 CHECKS_TABLE = "reissue_checks"
+CELLS_TABLE = "reissued_cells"
+ID_RANGES = 32
+
 
+def apply_cells(store: TableStore, batch: DataFrame, batch_no: int) -> None:
+    """Store a batch of cells, judge their workbooks anew on all cells so far, and bring the tables up to date."""
+    cells = arrived = checkpoint(batch.distinct())
+    touched = checkpoint(arrived.select("workbook_id").distinct())
+    if store.has(CELLS_TABLE):
+        earlier = store.read(CELLS_TABLE).where(_id_ranges(touched)).join(touched, "workbook_id", "left_semi")
+        cells = checkpoint(arrived.unionByName(earlier).distinct())
 
-def apply_workbooks(store: TableStore, workbooks: DataFrame) -> None:
-    """Judge workbooks anew on all their ``cells`` so far, and bring the stored tables up to date."""
-    workbooks = checkpoint(workbooks)
-    touched = workbooks.select("workbook_id")
-    cells = workbooks.selectExpr(*ISSUE, "file_name", "inline(cells)")
+    def keep_cells() -> None:
+        store.append(CELLS_TABLE, arrived.orderBy("workbook_id"), batch_no)
 
     def update_figures() -> None:
         figures = checkpoint(tidy_figures(cells))
@@ -34,7 +43,7 @@ def apply_workbooks(store: TableStore, workbooks: DataFrame) -> None:
     def update_checks() -> None:
         store.upsert(CHECKS_TABLE, check_reissues(cells), ["workbook_id"])
 
-    concurrently(store.spark, [update_figures, update_checks])
+    concurrently(store.spark, [keep_cells, update_figures, update_checks])
 
 
 def stream_report_merge(
@@ -42,19 +51,27 @@ def stream_report_merge(
 ) -> DataFrame:
     """Keep ``latest_report_figures`` at each indicator's latest valid issue while workbook cells arrive.
 
-    A workbook may come in pieces and more than once. The stream's state gathers its distinct cells, and it
-    is judged anew whenever more arrive. If a late piece makes it fail its check, the earlier issues that it
-    had displaced come back. Sheets that fail in the end are listed under ``rejected/``.
+    A workbook may come in pieces and more than once. Its cells are kept in ``reissued_cells``, not in the
+    stream's state, and it is judged anew whenever more arrive. If a late piece makes it fail its check, the earlier
+    issues that it had displaced come back. Sheets that fail in the end are listed under ``rejected/``.
     """
     store = Workspace(spark, data_dir, output_dir).store
     cells = cells_in_use(stream_input(spark, data_dir, "report_reissues", batch_bytes), ALL_LAYOUTS)
-    gathered = {"cells": "collect_set((sheet_no, sheet_name, row_no, col_no, cell_text))"}
-    workbooks = roll_up(cells, [*ISSUE, "file_name"], gathered)
-    latest = catch_up(workbooks, lambda batch, _: apply_workbooks(store, batch), store, LATEST_TABLE)
+    latest = catch_up(cells, partial(apply_cells, store), store, LATEST_TABLE)
     store.replace(f"rejected/{LATEST_TABLE}", failed_sheets(store.read(CHECKS_TABLE)))
     return latest
 
 
+def _id_ranges(touched: DataFrame) -> str:
+    """A few ranges that hold all touched workbook ids, by which a scan skips the files and row groups of others."""
+    low, high = touched.selectExpr("min(workbook_id)", "max(workbook_id)").first()
+    if low is None:
+        return "false"
+    parts = touched.selectExpr("*", f"workbook_id div {(high - low) // ID_RANGES + 1} AS part")
+    ranges = roll_up(parts, ["part"], {"low": "min(workbook_id)", "high": "max(workbook_id)"}).collect()
+    return " OR ".join(f"workbook_id BETWEEN {part.low} AND {part.high}" for part in ranges)
+
+
 def _contenders(store: TableStore, touched: DataFrame, figures: DataFrame) -> DataFrame:
     """All figures that may now be the latest. The archive is read only if a leading workbook has changed."""
     if not store.has(LATEST_TABLE):

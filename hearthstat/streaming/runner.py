@@ -8,14 +8,24 @@ from pyspark.sql import DataFrame
 
 from hearthstat.sources.store import TableStore
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def catch_up(changes: DataFrame, apply: Callable[[DataFrame, int], None], store: TableStore, table: str) -> DataFrame:
     """Apply every micro-batch of new or changed rows since the last run, then return the stored ``table``.
 
-    A batch is applied again if a run stopped in the middle of it, so ``apply`` must be repeatable.
+    A batch is applied again if a run stopped in the middle of it, so ``apply`` must be repeatable. State never
+    expires, so it is kept in RocksDB and off the heap unless the session names another state store.
     """
     writer = changes.writeStream.outputMode("update").foreachBatch(apply).trigger(availableNow=True)
-    query = writer.option("checkpointLocation", f"{store.root}/streams/{table}").start()
+    chosen = store.spark.conf.get(STATE_STORE, None)
+    store.spark.conf.set(STATE_STORE, chosen or ROCKSDB)
+    try:
+        query = writer.option("checkpointLocation", f"{store.root}/streams/{table}").start()
+    finally:
+        if not chosen:
+            store.spark.conf.unset(STATE_STORE)
     try:
         query.awaitTermination()
     finally:

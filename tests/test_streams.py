@@ -45,6 +45,8 @@ def test_shuffled_pieces_with_a_replayed_batch(spark, tiny_dir, tmp_path, defini
         record.unlink()
     pq.write_table(rows.take(pieces[1]), data / f"{source}.parquet" / "1.parquet")
     assert_same_rows(job(spark, str(data), str(output)), run_sql(standalone_sql(definition), tiny_dir))
+    assert "RocksDB" in next(output.glob("streams/*/offsets/1")).read_text()
+    assert any(output.glob("streams/*/state")) == (source in ("demographic", "simulation"))
 
 
 def test_a_workbook_that_fails_late_gives_way_to_the_earlier_issue(spark, table, inputs, tmp_path):
