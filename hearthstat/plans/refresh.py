@@ -17,8 +17,6 @@ from hearthstat.plans.reports import loaders
 from hearthstat.plans.towns.features import town_features
 from hearthstat.plans.towns.marts import county_mart, town_mart
 from hearthstat.runtime import concurrently, scratch_folder
-from hearthstat.sources.file_system import FileSystem
-from hearthstat.sources.inputs import input_path
 from hearthstat.workspace import Workspace
 
 
@@ -75,7 +73,7 @@ def refresh_all_tables(
     space = Workspace(spark, data_dir, output_dir or scratch_folder(spark))
     chosen = [step for step in STEPS if not jobs or step.name in jobs]
     needed = [step for step in STEPS if step in chosen or any(step in later.after for later in chosen)]
-    stamps = {table: _input_stamp(space, table) for table in {table for step in needed for table in step.inputs}}
+    stamps = {table: space.fingerprint(table) for table in {table for step in needed for table in step.inputs}}
 
     def run(step: Step) -> None:
         sources = [stamps[table] for source in (step, *step.after) for table in source.inputs]
@@ -89,8 +87,3 @@ def refresh_all_tables(
     return union_all(
         space.store.read(step.table).selectExpr(f"'{step.name}' AS job", "count(*) AS row_count") for step in chosen
     )
-
-
-def _input_stamp(space: Workspace, table: str) -> tuple:
-    path = input_path(space.data_dir, table)
-    return sorted(space.input(table).inputFiles()), FileSystem(space.spark, path).stamp(path)

@@ -23,9 +23,11 @@ class FileSystem:
         matches = self._glob(pattern)
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
-    def stamp(self, path: str) -> tuple[int, int]:
-        """The total size and the modification time of a file or folder."""
+    def stamp(self, path: str) -> tuple[int, int] | None:
+        """The total size and the modification time of a file or folder; None if there is none."""
         target = self._path(path)
+        if not self._fs.exists(target):
+            return None
         return self._fs.getContentSummary(target).getLength(), self._fs.getFileStatus(target).getModificationTime()
 
     def read_text(self, path: str) -> str:

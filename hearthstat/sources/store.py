@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -25,9 +25,13 @@ MAX_PENDING_UPSERTS = 16
 
 
 class TableStore:
-    """Tables, CSV exports and bundles under one root folder of any file system that Spark can write."""
+    """Tables, CSV exports and bundles under one root folder of any file system that Spark can write.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``describe_origin`` says what a result of a given name is being made from; that is kept with each version.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, describe_origin: Callable[[str], dict] = lambda _: {}):
+        self._describe_origin = describe_origin
         self.spark = spark
         self.root = root.rstrip("/")
         self._files = FileSystem(spark, self.root)
@@ -36,6 +40,10 @@ class TableStore:
         """Whether a complete version of ``name`` exists."""
         return self._version_number(name) > 0
 
+    def origin(self, name: str) -> dict:
+        """What the current version of ``name`` was made from."""
+        return self._current(name).get("origin", {})
+
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store ``rows`` as the Parquet table ``name`` and return the table as read back."""
         return self._load(name, self._commit(name, self._write_part(name, rows, [], partition_by)))
@@ -118,6 +126,7 @@ class TableStore:
         return json.loads(self._files.read_text(self._version_path(name, number)))
 
     def _commit(self, name: str, version: dict) -> dict:
+        version = version | {"origin": self._describe_origin(name)}
         self._files.create_atomically(self._version_path(name, self._version_number(name) + 1), json.dumps(version))
         return version
 

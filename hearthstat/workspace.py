@@ -2,16 +2,34 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthstat.runtime import concurrently, scratch_folder
-from hearthstat.sources.inputs import read_input
+from hearthstat.sources.file_system import FileSystem
+from hearthstat.sources.inputs import input_path, read_input
 from hearthstat.sources.store import TableStore
 
+_AREA_INPUTS = ("demographic", "report_cells", "housing_files", "unemployment_rate", "childcare_centers")
+
+# The stored tables that later jobs reuse, and the raw tables that each is made from.
+RAW_INPUTS = {
+    "family_income_exp": ("report_cells",),
+    "fertility_rate": ("report_cells",),
+    "home_ownership_rate": ("report_cells",),
+    "kindergarten_data": ("report_cells",),
+    "labor_force_participation_rate": ("report_cells",),
+    "house_burden_data": ("housing_files",),
+    "postal_code": ("postal_files",),
+    "kindergarten_info": ("directory_pages", "postal_files"),
+    "town_features": _AREA_INPUTS,
+    "person_features": ("simulation", *_AREA_INPUTS),
+}
+
 
 @dataclass
 class Workspace:
@@ -20,22 +38,38 @@ class Workspace:
     spark: SparkSession
     data_dir: str
     output_dir: str | None = None
+    _fingerprints: dict[str, str | None] = field(default_factory=dict, init=False, repr=False)
 
     @cached_property
     def store(self) -> TableStore:
         """The stored results."""
-        return TableStore(self.spark, self.output_dir or scratch_folder(self.spark))
+        if self.output_dir is None:
+            return TableStore(self.spark, scratch_folder(self.spark))
+        return TableStore(self.spark, self.output_dir, self._origin)
 
     def input(self, table: str) -> DataFrame:
         """A raw input table."""
+        if self.output_dir is not None:
+            self.fingerprint(table)
         return read_input(self.spark, self.data_dir, table)
 
+    def fingerprint(self, table: str) -> str | None:
+        """A digest of a raw table's file names, size and age as this job first found them; None if it is absent."""
+        if table not in self._fingerprints:
+            path = input_path(self.data_dir, table)
+            stamp = FileSystem(self.spark, path).stamp(path)
+            files = stamp and sorted(read_input(self.spark, self.data_dir, table).inputFiles())
+            self._fingerprints[table] = stamp and hashlib.sha256(repr((files, stamp)).encode()).hexdigest()
+        return self._fingerprints[table]
+
     def has_stored(self, table: str) -> bool:
-        """Whether an earlier job stored the table in the output folder."""
-        return self.output_dir is not None and self.store.has(table)
+        """Whether an earlier job stored the table, and none of its raw inputs that are present has changed since."""
+        if self.output_dir is None or not self.store.has(table):
+            return False
+        return self._origin(table).items() <= self.store.origin(table).items()
 
     def stored_or(self, table: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """The table that an earlier job stored in the output folder, or else the result of ``build``."""
+        """The table that an earlier job stored from the same input, or else the result of ``build``."""
         return self.store.read(table) if self.has_stored(table) else build()
 
     def stored_once(self, table: str, build: Callable[[], DataFrame]) -> DataFrame:
@@ -46,3 +80,6 @@ class Workspace:
         """Replace several independent tables side by side and return them as read back."""
         writes = [partial(self.store.replace, name, rows) for name, rows in tables.items()]
         return dict(zip(tables, concurrently(self.spark, writes)))
+
+    def _origin(self, table: str) -> dict[str, str]:
+        return {raw: mark for raw in RAW_INPUTS.get(table, ()) if (mark := self.fingerprint(raw))}

@@ -6,11 +6,14 @@ import pytest
 
 from hearthstat import cli
 from hearthstat.plans.exchange import publish_to_database
-from hearthstat.plans.refresh import refresh_all_tables
+from hearthstat.plans.refresh import STEPS, refresh_all_tables
+from hearthstat.plans.towns.features import build_town_features
 from hearthstat.plans.towns.panel import birth_rate_direction, merge_delivery
 from hearthstat.sources.inputs import SCHEMAS, read_input
 from hearthstat.sources.store import TableStore
-from tests.support import assert_same_rows, tuples
+from hearthstat.sql_definitions import standalone_sql
+from hearthstat.workspace import RAW_INPUTS, Workspace
+from tests.support import assert_same_rows, run_sql, tuples
 
 JOBS = ["load_postal_codes", "town_mart"]
 
@@ -37,6 +40,21 @@ def test_a_restart_redoes_only_unfinished_jobs(spark, table, inputs, tmp_path, m
     assert store.read("postal_code").count() == 2 and store.location("exports/town_mart") != mart
 
 
+def test_a_stored_table_is_reused_only_while_its_input_is_unchanged(spark, data_dir, tiny_dir, output_dir):
+    assert all(Workspace(spark, data_dir, output_dir).has_stored(table) for table in RAW_INPUTS)
+    assert Workspace(spark, "no inputs are present", output_dir).has_stored("town_features")
+    other = Workspace(spark, tiny_dir, output_dir)
+    assert not any(other.has_stored(table) for table in RAW_INPUTS)
+    rebuilt = other.stored_once("town_features", lambda: build_town_features(other))
+    assert_same_rows(rebuilt, run_sql(standalone_sql("town_features"), tiny_dir))
+    assert Workspace(spark, tiny_dir, output_dir).has_stored("town_features")
+
+
+def test_reused_tables_name_all_their_raw_inputs():
+    needed = {step.table: {name for source in (step, *step.after) for name in source.inputs} for step in STEPS}
+    assert all(set(names) == needed[table] for table, names in RAW_INPUTS.items())
+
+
 def test_unknown_jobs_are_refused(spark, tiny_dir):
     with pytest.raises(ValueError, match="unknown jobs: load_weather"):
         refresh_all_tables(spark, tiny_dir, jobs=["load_weather"])
