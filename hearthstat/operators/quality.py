@@ -12,7 +12,11 @@ MAX_NAMED_FILES = 50
 
 
 class LayoutError(ValueError):
-    """Input files do not have the layout that their loader expects."""
+    """Input files do not have the layout that their loader expects. ``violations`` lists every failure."""
+
+    def __init__(self, message: str, violations: DataFrame):
+        super().__init__(message)
+        self.violations = violations
 
 
 def rows_with_nulls(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -43,4 +47,5 @@ def require_none(violations: DataFrame) -> None:
     files = violations.select("file_name").distinct()
     if names := [row.file_name for row in files.orderBy("file_name").take(MAX_NAMED_FILES)]:
         unnamed = files.count() - len(names)
-        raise LayoutError(f"layout check failed for {', '.join(names)}" + (f" and {unnamed} more" if unnamed else ""))
+        others = f" and {unnamed} more" if unnamed else ""
+        raise LayoutError(f"layout check failed for {', '.join(names)}{others}", violations)

@@ -6,18 +6,22 @@ the input is ordered or divided, and a task that is run again draws the same row
 
 from __future__ import annotations
 
+import math
+from collections import Counter
 from collections.abc import Sequence
 from fractions import Fraction
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthstat.operators.aggregates import roll_up
 from hearthstat.operators.ordering import first_rows
-from hearthstat.runtime import task_count
+from hearthstat.runtime import small_table, task_count
 
 DEFAULT_SEED = 666
 SLICES_PER_TASK = 8
+MIN_SLICE_ROWS = 500
 
 
 def seeded_hash(identity: Sequence[str], seed: int) -> Column:
@@ -34,42 +38,71 @@ def sample_rows(rows: DataFrame, identity: Sequence[str], count: int, seed: int
 def shuffled_rank(rows: DataFrame, groups: Sequence[str], identity: Sequence[str], seed: int) -> DataFrame:
     """Add each row's ``rank``, from 1, in a random order of its group, and the ``group_rows``.
 
-    Every group is cut into a few slices per task of the cluster, by the leading bits of the hash. Rows
-    are ranked within their slice and shifted by the sizes of the earlier slices, so a huge group is
-    ranked by all tasks together. ``rows`` is read twice.
+    Crowded groups are cut into slices by ranges of the hash. Their rows are ranked within a slice and shifted
+    by the sizes of the earlier slices, so a huge group is ranked by all tasks together. All other groups are
+    ranked whole in the same window, and ``rows`` is shuffled once. Its keys are read up to twice more.
     """
-    bits = (SLICES_PER_TASK * task_count(rows.sparkSession) - 1).bit_length()
-    hashed = seeded_hash(identity, seed)
-    sliced = rows.withColumns({"_hash": hashed, "_slice": F.shiftright(hashed, 64 - bits)})
-    slice_keys = [*groups, "_slice"]
-    group = Window.partitionBy(*groups)
-    earlier_slices = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = roll_up(sliced, slice_keys, {"_size": "count(*)"}).withColumns(
-        {"_offset": F.coalesce(F.sum("_size").over(earlier_slices), F.lit(0)), "group_rows": F.sum("_size").over(group)}
-    )
-    within_slice = F.row_number().over(Window.partitionBy(*slice_keys).orderBy("_hash", *identity))
-    return (
-        sliced.repartition(*slice_keys)
-        .withColumn("_position", within_slice)
-        .join(offsets, slice_keys)
-        .selectExpr(*rows.columns, "_offset + _position AS rank", "group_rows")
+    groups, hashed = list(groups), rows.withColumn("_hash", seeded_hash(identity, seed))
+    if (crowded := _crowded_groups(rows, groups)) is None:
+        sliced = hashed.selectExpr("*", "0L AS _slice", "0L AS _offset", "bigint(NULL) AS _size")
+    else:
+        hash_range = F.expr("shiftright((shiftright(_hash, 32) + shiftleft(1L, 31)) * _slices, 32)")
+        sliced = hashed.withColumn("_key", F.struct(groups)).join(F.broadcast(crowded), "_key", "left")
+        sliced = sliced.withColumn("_slice", hash_range)
+        sliced = sliced.join(F.broadcast(_slice_offsets(sliced)), ["_group", "_slice"], "left")
+    part = Window.partitionBy(*groups, "_slice").orderBy("_hash", *identity)
+    part_rows = F.count("*").over(part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return sliced.select(
+        *rows.columns,
+        (F.coalesce("_offset", F.lit(0)) + F.row_number().over(part)).alias("rank"),
+        F.coalesce("_size", part_rows).alias("group_rows"),
     )
 
 
+def _crowded_groups(rows: DataFrame, groups: list[str]) -> DataFrame | None:
+    """The largest groups, at most one per task, and how many slices each gets; None if all groups are small."""
+    tasks = task_count(rows.sparkSession)
+    sizes = roll_up(rows, groups, {"_size": "count(*)"}).where(f"_size > {MIN_SLICE_ROWS}")
+    keyed = sizes.select(F.struct(groups).alias("_key"), "_size")
+    largest = keyed.orderBy(F.desc("_size"), "_key").limit(tasks).toArrow()
+    if not (counts := largest["_size"].to_pylist()):
+        return None
+    slice_rows = max(MIN_SLICE_ROWS, sum(counts) / (SLICES_PER_TASK * tasks))
+    largest = largest.append_column("_slices", pa.array(math.ceil(count / slice_rows) for count in counts))
+    return rows.sparkSession.createDataFrame(largest.append_column("_group", pa.array(range(len(counts)))))
+
+
+def _slice_offsets(sliced: DataFrame) -> DataFrame:
+    """How many rows of its group precede each slice. There are at most ``SLICES_PER_TASK + 1`` slices per task."""
+    sizes = sliced.where("_group IS NOT NULL").groupBy("_group", "_slice").count()
+    offsets, passed = [], Counter()
+    for group, part, size in sorted(sizes.collect()):
+        offsets.append((group, part, passed[group]))
+        passed[group] += size
+    return small_table(sliced.sparkSession, offsets, "_group bigint, _slice bigint, _offset bigint")
+
+
 def split_within_groups(
-    rows: DataFrame, groups: Sequence[str], identity: Sequence[str], test_share: float, seed: int = DEFAULT_SEED
+    rows: DataFrame,
+    groups: Sequence[str],
+    identity: Sequence[str],
+    test_share: float,
+    seed: int = DEFAULT_SEED,
+    keep_single: bool = False,
 ) -> DataFrame:
     """Send exactly ``test_share`` of each group, rounded up, to ``split`` test and the rest to train.
 
-    Adds ``group_rows`` and ``test_rows``. A group of one row cannot be split and is left out.
+    Adds ``group_rows`` and ``test_rows``. A group of one row cannot be split. It is left out, or with
+    ``keep_single`` stays with a null split.
     """
     share = Fraction(str(test_share))
     rounded_up = f"(group_rows * {share.numerator} + {share.denominator - 1}) div {share.denominator}"
+    side = "CASE WHEN group_rows = 1 THEN NULL WHEN rank <= test_rows THEN 'test' ELSE 'train' END"
     return (
         shuffled_rank(rows, groups, identity, seed)
-        .where("group_rows > 1")
+        .where("true" if keep_single else "group_rows > 1")
         .selectExpr("*", f"{rounded_up} AS test_rows")
-        .selectExpr("* EXCEPT (rank)", "IF(rank <= test_rows, 'test', 'train') AS split")
+        .selectExpr("* EXCEPT (rank)", f"{side} AS split")
     )
 
 
