@@ -21,6 +21,7 @@ cloudpickle.register_pickle_by_value(hearthstat)
 Summary = TypeVar("Summary")
 
 MERGE_FAN_IN = 32
+MAX_MERGE_BYTES = 96 * 2**20
 
 
 def with_features(rows: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -51,13 +52,17 @@ def vector_per_row(function: Callable[..., np.ndarray], *extra_columns: str) ->
 
 
 def fold_batches(
-    rows: DataFrame, summarise: Callable[..., Summary], merge: Callable[[Summary, Summary], Summary] = np.add
+    rows: DataFrame,
+    summarise: Callable[..., Summary],
+    merge: Callable[[Summary, Summary], Summary] = np.add,
+    summary_bytes: int = 1,
 ) -> Summary | None:
     """Summarise every batch and merge the summaries; None if there are no rows.
 
     ``summarise`` gets the columns as numpy arrays, in their order. Summaries are merged within each task
-    and then in a tree of stages, so nothing gathers much more than ``MERGE_FAN_IN`` of them. Pass stored or
-    checkpointed rows: asking other rows for their partitions would run their shuffles an extra time.
+    and then in a tree of stages, so nothing gathers much more than ``MERGE_FAN_IN`` of them, or than
+    ``MAX_MERGE_BYTES`` if each has ``summary_bytes``. Pass stored or checkpointed rows: asking other rows for
+    their partitions would run their shuffles an extra time.
     """
 
     def merged(summaries: Iterable[Summary]) -> Iterator[pa.RecordBatch]:
@@ -72,9 +77,9 @@ def fold_batches(
         return merged(pickle.loads(cell.as_py()) for batch in batches for cell in batch["summary"])
 
     summaries = rows.mapInArrow(from_rows, "summary binary")
-    tasks = rows.rdd.getNumPartitions()
-    while tasks > MERGE_FAN_IN:
-        tasks = -(-tasks // MERGE_FAN_IN)
+    tasks, fan_in = rows.rdd.getNumPartitions(), max(min(MERGE_FAN_IN, MAX_MERGE_BYTES // summary_bytes), 2)
+    while tasks > fan_in:
+        tasks = -(-tasks // fan_in)
         summaries = summaries.repartition(tasks).mapInArrow(from_summaries, "summary binary")
     gathered = [pickle.loads(row.summary) for row in summaries.collect()]
     return reduce(merge, gathered) if gathered else None

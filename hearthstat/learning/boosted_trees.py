@@ -1,0 +1,122 @@
+"""The trees of a boosted model, grown from histograms of gradients that tasks add up.
+
+Splits and leaf values are Newton steps with an L2 penalty (Chen and Guestrin, 2016). The *fits* of one grid point,
+one per held-out fold and a last one on all rows, use the same draws and are handled as one array.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import numpy as np
+
+from hearthstat.learning.ensemble import Tree
+from hearthstat.learning.tuning import Point
+
+LEAF_PENALTY = 1.0
+MIN_LEAF_CURVATURE = 1 - 1e-9
+MIN_GAIN = 1e-9
+# No bin lies above this cut, so a node that is not split hands all rows to its left child.
+NO_CUT = np.iinfo(np.int16).max
+
+
+class Wave(NamedTuple):
+    """Complete binary trees of consecutive rounds, which grow together by one level per pass.
+
+    ``feature``, ``cut`` and ``gain`` are rounds by fits by nodes, with node n above 2n and 2n + 1 and the root at 1.
+    ``values`` is rounds by fits by leaves. Each round has its sampled ``columns`` and a seed for sampling rows.
+    """
+
+    columns: np.ndarray
+    row_seeds: np.ndarray
+    feature: np.ndarray
+    cut: np.ndarray
+    gain: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def planted(cls, point: Point, rounds: int, fits: int, width: int, chance: np.random.Generator) -> Wave:
+        """Trees that are a single leaf."""
+        columns = np.sort(chance.random((rounds, width)).argsort()[:, : max(round(point["column_share"] * width), 1)])
+        row_seeds = chance.integers(2**64, size=rounds, dtype=np.uint64) | np.uint64(1)
+        nodes = (np.zeros((rounds, fits, 1), kind) for kind in (np.intp, np.int16, float, float))
+        return cls(columns, row_seeds, *nodes)
+
+    @property
+    def depth(self) -> int:
+        """How many levels have been split."""
+        return self.values.shape[2].bit_length() - 1
+
+    def leaves(self, tree: int, bins: np.ndarray) -> np.ndarray:
+        """The leaf of each fit and row in one round's trees, counted on through the fits. ``bins`` is features by rows."""
+        (fits, size), rows = self.values.shape[1:], np.arange(bins.shape[1])
+        starts, node, column_starts = np.arange(fits)[:, None] * size, 1, self.feature[tree] * len(rows)
+        for _ in range(self.depth):
+            place = starts + node
+            node = 2 * node + (bins.take(column_starts.take(place) + rows) > self.cut[tree].take(place))
+        return np.broadcast_to(starts - size + node, (fits, len(rows)))
+
+    def histograms(self, point: Point, bins: np.ndarray, draws: np.ndarray, slopes: np.ndarray) -> np.ndarray:
+        """Sums of ``slopes`` (gradient and curvature, by fits by rows) per round, column, fit, leaf and bin."""
+        width = point["max_bins"]
+        sums = np.empty((2, *self.columns.shape, self.values[0].size * width))
+        for tree, columns in enumerate(self.columns):
+            sample = np.flatnonzero(draws * self.row_seeds[tree] >> 40 < point["row_share"] * 2**24)
+            own_bins, own_slopes = bins.take(sample, axis=1), slopes.take(sample, axis=2).reshape(2, -1)
+            first_cells = self.leaves(tree, own_bins) * width
+            for place, column in enumerate(columns):
+                cells = (first_cells + own_bins[column]).ravel()
+                for order in range(2):
+                    sums[order, tree, place] = np.bincount(cells, own_slopes[order], sums.shape[-1])
+        return sums.reshape(*sums.shape[:3], *self.values.shape[1:], width)
+
+    def split(self, point: Point, histograms: np.ndarray) -> Wave:
+        """The trees one level deeper, with every leaf split where the loss falls most."""
+        below = np.moveaxis(histograms, 2, 4).cumsum(axis=-1)
+        left, whole = below.reshape(*below.shape[:4], -1), below[..., 0, -1:]
+        gains = (_merit(left) + _merit(whole - left) - _merit(whole)) / 2
+        gains[np.minimum(left[1], whole[1] - left[1]) < MIN_LEAF_CURVATURE] = 0
+        # Equal splits, as on two features of the same counties, are not told apart by rounding noise.
+        best = gains.astype(np.float32).argmax(axis=-1)
+        gain = gains.max(axis=-1)
+        splits = gain > MIN_GAIN
+        left = np.where(splits[..., None], np.take_along_axis(left, best[None, ..., None], -1), whole)
+        gradient, curvature = np.concatenate([left, whole - left], axis=-1).reshape(*left.shape[:3], -1)
+        column, cut = np.divmod(best, point["max_bins"])
+        return self._replace(
+            feature=np.dstack([self.feature, np.take_along_axis(self.columns[:, None], column, -1)]),
+            cut=np.dstack([self.cut, np.where(splits, cut, NO_CUT).astype(np.int16)]),
+            gain=np.dstack([self.gain, gain]),
+            values=-point["learning_rate"] * gradient / (curvature + LEAF_PENALTY),
+        )
+
+    def last_fit(self) -> Wave:
+        """Only the trees that were fitted on all rows."""
+        return Wave(self.columns, self.row_seeds, *(nodes[:, -1:].copy() for nodes in self[2:]))
+
+    def to_tree(self, tree: int, edges: Sequence[np.ndarray], leaf_rows: np.ndarray, shift: float) -> Tree:
+        """One round's tree of the last fit over raw feature values, with ``shift`` added to its leaves."""
+        feature, cut, gain, values = (nodes[tree, -1] for nodes in self[2:])
+        table = []
+
+        def add(node: int) -> int:
+            while node < len(values) and cut[node] == NO_CUT:
+                node *= 2
+            number = len(table)
+            if node >= len(values):
+                leaf = node - len(values)
+                table.append(Tree(-1, -1, -1, 0.0, values[leaf] + shift, leaf_rows[leaf], 0.0))
+                return number
+            table.append(None)
+            left, right = add(2 * node), add(2 * node + 1)
+            threshold, cover = edges[feature[node]][cut[node]], table[left].cover + table[right].cover
+            table[number] = Tree(left, right, feature[node], threshold, 0.0, cover, gain[node])
+            return number
+
+        add(1)
+        return Tree(*map(np.array, zip(*table)))
+
+
+def _merit(sums: np.ndarray) -> np.ndarray:
+    return sums[0] ** 2 / (sums[1] + LEAF_PENALTY)

@@ -1,31 +1,39 @@
-"""Gradient-boosted trees, fitted by MLlib, with cross-validated early stopping.
+"""Gradient-boosted trees with cross-validated early stopping, in about one pass over the rows per round.
 
-A grid point has ``learning_rate``, ``max_depth`` and the sampled ``column_share`` and ``row_share``.
+A grid point has ``learning_rate``, ``max_depth``, the sampled ``column_share`` and ``row_share``, and optionally
+``max_bins``. All points and folds share the same passes, as does each point's refit on all rows, and a point leaves
+when its patience runs out. Only histograms and losses come back from the tasks.
+
+Trees overlap in time. A pass splits the root of a new tree, the second level of the one before, and so on, and the
+oldest tree gets its last level and its leaf values. Upper splits are thus chosen from gradients a few rounds old.
+Below a learning rate of ``RATE_PER_PASS``, several consecutive rounds are grown from the same gradients.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
+from itertools import count
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthstat.learning.batches import fold_batches
-from hearthstat.learning.ensemble import TreeEnsemble
-from hearthstat.learning.trees import MAX_BINS, MIN_TREE_ROWS_PER_TASK, VECTOR, FittedTrees, lean_estimator, with_vector
-from hearthstat.learning.tuning import Point, TrainingSet
-
-FIRST_ATTEMPT_ROUNDS = 128
-ATTEMPT_GROWTH = 3
+from hearthstat.functions.numbers import sigmoid
+from hearthstat.functions.syntax import array_of
+from hearthstat.learning.batches import MAX_MERGE_BYTES, fold_batches, vector_per_row
+from hearthstat.learning.boosted_trees import Wave
+from hearthstat.learning.ensemble import FittedTrees, TreeEnsemble
+from hearthstat.learning.tuning import MAX_BINS, Point, TrainingSet
+from hearthstat.operators.aggregates import roll_up
+from hearthstat.runtime import checkpoint, small_table
 
-BoostedClassifier = lean_estimator(GBTClassifier, GBTClassificationModel)
-BoostedRegressor = lean_estimator(GBTRegressor, GBTRegressionModel)
+RATE_PER_PASS = 0.1
+# Tasks replay the trees that were finished since the rows' margins were last saved.
+PASSES_PER_CHECKPOINT = 8
 
 
 class Round(NamedTuple):
@@ -45,13 +53,21 @@ class BoostingPlan:
     max_rounds: int
     patience: int
 
+    def __post_init__(self) -> None:
+        if not self.points or self.max_rounds < 1:
+            raise ValueError("a search needs at least one point and one round")
+
 
 @dataclass(frozen=True)
 class BoostingSearch:
-    """Each point's mean held-out loss by round: log loss for classes, else root mean squared error."""
+    """Each point's mean held-out loss by round: log loss for classes, else root mean squared error.
+
+    ``model`` is the best point, fitted on all rows for its best number of rounds.
+    """
 
     points: Sequence[Point]
     losses: Sequence[Sequence[float]]
+    model: FittedTrees | None = None
 
     @property
     def winner(self) -> int:
@@ -75,49 +91,32 @@ def early_stopping(losses: Sequence[float], patience: int) -> Iterator[Round]:
         yield Round(round_no, loss, best_round, stopped)
 
 
-def fit_boosting(train: TrainingSet, settings: Point, seed: int, without_fold: int | None = None) -> FittedTrees:
-    """Fit ``rounds`` trees with logistic loss for classes, else squared error, honouring the row weights."""
-    estimator = (BoostedClassifier if train.classify else BoostedRegressor)(
-        featuresCol=VECTOR,
-        weightCol="weight",
-        maxIter=settings["rounds"],
-        stepSize=settings["learning_rate"],
-        maxDepth=settings["max_depth"],
-        featureSubsetStrategy=str(float(settings["column_share"])),
-        subsamplingRate=settings["row_share"],
-        maxBins=MAX_BINS,
-        seed=seed,
-    )
-    rows = train.for_fit(without_fold, MIN_TREE_ROWS_PER_TASK)
-    return FittedTrees(rows.sparkSession, estimator.fit(with_vector(rows)), train.names)
-
-
-def tune_boosting(
-    train: TrainingSet, plan: BoostingPlan, seed: int, first_attempt: int = FIRST_ATTEMPT_ROUNDS
-) -> BoostingSearch:
-    """Cross-validate every point until its mean loss stops falling, fitting all folds side by side.
-
-    MLlib cannot add rounds to a model. A point that has not stopped is fitted again with several times the
-    rounds, so the work follows the rounds that are needed, however high the limit is.
+def tune_boosting(train: TrainingSet, plan: BoostingPlan, seed: int) -> BoostingSearch:
+    """Cross-validate every point until its mean unweighted loss stops falling, and refit the best on all rows.
+
+    Trees have logistic loss for classes, else squared error, and honour the row weights.
     """
-    losses: list[list[float]] = [[] for _ in plan.points]
-    running = list(range(len(plan.points))) if train.folds else []
-    rounds = min(first_attempt, plan.max_rounds)
-    while running:
-        fits = [
-            partial(_held_out_losses, train, plan.points[index] | {"rounds": rounds}, seed, fold)
-            for index in running
-            for fold in train.folds
-        ]
-        curves = np.reshape(train.run_fits(fits), (len(running), -1, rounds)).mean(axis=1)
-        unstopped = []
-        for index, curve in zip(running, curves.tolist()):
-            end = next((step.round_no for step in early_stopping(curve, plan.patience) if step.stopped), None)
-            losses[index] = curve[:end]
-            if end is None and rounds < plan.max_rounds:
-                unstopped.append(index)
-        running, rounds = unstopped, min(rounds * ATTEMPT_GROWTH, plan.max_rounds)
-    return BoostingSearch(plan.points, losses)
+    folds = _Folds.of(train)
+    boosters = [_Booster({"max_bins": MAX_BINS} | point, plan, folds, len(train.names), seed) for point in plan.points]
+    edges = {bins: _bin_edges(train, bins) for bins in {booster.point["max_bins"] for booster in boosters}}
+    for team in _teams(boosters):
+        _boost(_binned(train, edges[team[0].point["max_bins"]]), team, folds)
+    search = BoostingSearch(plan.points, [booster.losses for booster in boosters])
+    best = boosters[search.winner]
+    return replace(search, model=_final_model(train, best, search.settings["rounds"], edges[best.point["max_bins"]]))
+
+
+def search_table(spark: SparkSession, search: BoostingSearch | None) -> DataFrame:
+    """One row per point searched, with its loss by round and whether it was chosen."""
+    settings = itemgetter("column_share", "learning_rate", "max_depth", "row_share")
+    rows = [
+        (index + 1, *settings(point), losses, int(np.argmin(losses)) + 1, min(losses), index == search.winner)
+        for index, (point, losses) in enumerate(zip(search.points, search.losses) if search else [])
+        if losses
+    ]
+    schema = """ordinal int, column_share double, learning_rate double, max_depth int, row_share double,
+        losses array<double>, best_round int, best_loss double, chosen boolean"""
+    return small_table(spark, rows, schema)
 
 
 def log_loss_by_round(model: TreeEnsemble, rows: DataFrame, label: str) -> list[float]:
@@ -135,10 +134,155 @@ def log_loss_by_round(model: TreeEnsemble, rows: DataFrame, label: str) -> list[
     return [] if totals is None else (totals[1:] / totals[0]).tolist()
 
 
-def _held_out_losses(train: TrainingSet, settings: Point, seed: int, fold: int) -> np.ndarray:
-    model = fit_boosting(train, settings, seed, without_fold=fold).model
-    unweighted = with_vector(train.rows.where(f"fold = {fold}")).withColumn("weight", F.lit(1.0))
-    if train.classify:
-        # MLlib reports twice the log loss.
-        return np.array(model.evaluateEachIteration(unweighted)) / 2
-    return np.sqrt(model.evaluateEachIteration(unweighted, "squared"))
+class _Folds(NamedTuple):
+    """For each fit: the fold that it holds out (-1 for the last), that fold's rows, and the margin it starts from."""
+
+    classify: bool
+    held_out: np.ndarray
+    sizes: np.ndarray
+    starts: np.ndarray
+
+    @classmethod
+    def of(cls, train: TrainingSet) -> _Folds:
+        sums = {"size": "count(*)", "weight": "sum(weight)", "total": "sum(weight * label)"}
+        fold, size, weight, total = np.array(sorted(roll_up(train.rows, ["fold"], sums).collect())).T
+        held_out = np.array([*train.folds, -1])
+        outside = held_out[:, None] != fold
+        means = (outside @ total) / (outside @ weight)
+        return cls(train.classify, held_out, ~outside @ size, np.log(means / (1 - means)) if train.classify else means)
+
+
+class _Work(NamedTuple):
+    """What tasks need to know of one point: its waves that the saved margins lack, and those still growing."""
+
+    point: Point
+    unsaved: Sequence[Wave]
+    growing: Sequence[Wave]
+
+
+class _Booster:
+    """The progress of one grid point."""
+
+    def __init__(self, point: Point, plan: BoostingPlan, folds: _Folds, width: int, seed: int):
+        self.point, self.plan, self.folds, self.done = point, plan, folds, False
+        rounds = min(max(round(RATE_PER_PASS / point["learning_rate"]), 1), plan.max_rounds)
+        self.plant = partial(Wave.planted, point, rounds, len(folds.starts), width, np.random.default_rng(seed))
+        self.growing, self.unsaved, self.refit, self.losses = [self.plant()], [], [], []
+        cells = self.growing[0].columns.size * len(folds.starts) * 2 ** point["max_depth"] * point["max_bins"]
+        self.summary_bytes = 2 * cells * np.dtype(float).itemsize
+
+    def advance(self, loss_sums: np.ndarray, *histograms: np.ndarray) -> None:
+        """Take in one pass: the losses of the wave finished last, and the histograms of the growing ones."""
+        sizes = self.folds.sizes[:-1]
+        if len(sizes):
+            means = loss_sums[:, :-1] / sizes
+            self.losses += (means if self.folds.classify else np.sqrt(means)).mean(axis=1).tolist()
+        stops = (step.round_no for step in early_stopping(self.losses, self.plan.patience) if step.stopped)
+        end = min(next(stops, self.plan.max_rounds), self.plan.max_rounds)
+        self.done = len(self.losses) >= end or bool(self.refit and not len(sizes))
+        del self.losses[end:]
+        self.growing = [wave.split(self.point, sums) for wave, sums in zip(self.growing, histograms)] + [self.plant()]
+        if self.growing[0].depth == self.point["max_depth"]:
+            self.unsaved.append(self.growing.pop(0))
+            self.refit.append(self.unsaved[-1].last_fit())
+
+
+def _teams(boosters: Sequence[_Booster]) -> list[list[_Booster]]:
+    """Groups of points that can share passes: they have the same bins, and their histograms can be merged at once."""
+    teams = []
+    for booster in boosters:
+        team = teams[-1] if teams and teams[-1][0].point["max_bins"] == booster.point["max_bins"] else []
+        if team and 2 * sum(member.summary_bytes for member in [*team, booster]) <= MAX_MERGE_BYTES:
+            team.append(booster)
+        else:
+            teams.append([booster])
+    return teams
+
+
+def _bin_edges(train: TrainingSet, bins: int) -> list[np.ndarray]:
+    """Per feature, the lowest value of each bin but the first: just above each of its quantiles."""
+    shares = array_of((np.arange(bins - 1) / (bins - 1)).tolist())
+    quantiles = train.rows.selectExpr(*(f"percentile_approx(features[{n}], {shares})" for n in range(len(train.names))))
+    return [np.nextafter(np.unique(values), np.inf) for values in quantiles.first()]
+
+
+def _binned(train: TrainingSet, edges: Sequence[np.ndarray]) -> DataFrame:
+    """The rows with bin numbers as their ``features``, and a random ``draw`` each."""
+    bins = vector_per_row(lambda features: _to_bins(features, edges).T.astype(float)).cast("array<smallint>")
+    draw = F.xxhash64(F.monotonically_increasing_id())
+    return train.rows.select(bins.alias("features"), "label", "weight", "fold", draw.alias("draw"))
+
+
+def _to_bins(features: np.ndarray, edges: Sequence[np.ndarray]) -> np.ndarray:
+    return np.array([np.searchsorted(own, values, "right") for own, values in zip(edges, features.T)])
+
+
+def _boost(rows: DataFrame, team: Sequence[_Booster], folds: _Folds) -> None:
+    """Run passes until every point is done. ``margins`` holds each row's output for every point and fit."""
+    rows = checkpoint(rows.withColumn("margins", F.expr(array_of(np.tile(folds.starts, len(team)).tolist()))))
+    summary_bytes = sum(booster.summary_bytes for booster in team)
+    for pass_no in count(1):
+        running = {place: booster for place, booster in enumerate(team) if not booster.done}
+        if not running:
+            return
+        if pass_no % PASSES_PER_CHECKPOINT == 0:
+            # The newest wave stays unsaved, since the next pass measures its losses.
+            saved = {place: booster.unsaved[:-1] for place, booster in running.items()}
+            rows = checkpoint(rows.withColumn("margins", vector_per_row(partial(_new_margins, saved), "margins")))
+            for booster in running.values():
+                del booster.unsaved[:-1]
+        work = {place: _Work(booster.point, booster.unsaved, booster.growing) for place, booster in running.items()}
+        for place, sums in fold_batches(rows, partial(_survey, work, folds), _add_surveys, summary_bytes).items():
+            running[place].advance(*sums)
+
+
+def _new_margins(waves: dict[int, Sequence[Wave]], features: np.ndarray, margins: np.ndarray) -> np.ndarray:
+    bins, margins = features.T.copy(), margins.T.copy()
+    for place, own_waves in waves.items():
+        for wave in own_waves:
+            for tree, values in enumerate(wave.values):
+                margins[place * len(values) : (place + 1) * len(values)] += values.take(wave.leaves(tree, bins))
+    return margins.T
+
+
+def _survey(work: dict[int, _Work], folds: _Folds, *columns: np.ndarray) -> dict[int, list[np.ndarray]]:
+    """One batch's share of what ``_Booster.advance`` takes in, for every running point."""
+    features, labels, weights, fold, draws, saved_margins = columns
+    bins, held_out, sums = features.T.copy(), folds.held_out[:, None] == fold, {}
+    judge, everyone, signs = held_out.argmax(axis=0), np.arange(len(labels)), 1 - 2 * labels
+    for place, (point, unsaved, growing) in work.items():
+        margins, unseen = saved_margins.T[place * len(held_out) : (place + 1) * len(held_out)].copy(), []
+        for wave in unsaved:
+            for tree, values in enumerate(wave.values):
+                margins += values.take(wave.leaves(tree, bins))
+                if wave is unsaved[-1]:
+                    unseen.append(margins[judge, everyone])
+        unseen = np.reshape(unseen, (-1, len(labels)))
+        if folds.classify:
+            chances = (1 + np.tanh(margins / 2)) / 2
+            losses, slopes = np.logaddexp(0, signs * unseen), [chances - labels, chances * (1 - chances)]
+        else:
+            losses, slopes = (unseen - labels) ** 2, [margins - labels, np.ones_like(margins)]
+        slopes = np.array(slopes) * (weights * ~held_out)
+        histograms = [wave.histograms(point, bins, draws.view(np.uint64), slopes) for wave in growing]
+        sums[place] = [np.einsum("rn,fn->rf", losses, held_out), *histograms]
+    return sums
+
+
+def _add_surveys(first: dict[int, list], second: dict[int, list]) -> dict[int, list]:
+    return {place: list(map(np.add, sums, second[place])) for place, sums in first.items()}
+
+
+def _final_model(train: TrainingSet, booster: _Booster, rounds: int, edges: Sequence[np.ndarray]) -> FittedTrees:
+    """The first ``rounds`` trees of a point's refit. One more pass counts the training rows in their leaves."""
+    kept = [(wave, tree) for wave in booster.refit for tree in range(len(wave.values))][:rounds]
+
+    def leaf_rows(features: np.ndarray) -> np.ndarray:
+        bins = _to_bins(features, edges)
+        return np.array([np.bincount(wave.leaves(tree, bins)[0], minlength=2**wave.depth) for wave, tree in kept])
+
+    covers = fold_batches(train.rows.select("features"), leaf_rows, summary_bytes=rounds * kept[0][0].values[0].nbytes)
+    shifts = [booster.folds.starts[-1], *[0.0] * (rounds - 1)]
+    trees = [wave.to_tree(tree, edges, cover, shift) for (wave, tree), cover, shift in zip(kept, covers, shifts)]
+    link = sigmoid("score") if train.classify else "score"
+    return FittedTrees(train.rows.sparkSession, TreeEnsemble(train.names, tuple(trees)), link)

@@ -13,9 +13,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from hearthstat.learning.batches import number_per_row
+from hearthstat.operators.columns import derive
+from hearthstat.sources.inputs import SCHEMAS
 
 # A model travels to every executor, at about 50 bytes per node.
 MAX_MODEL_NODES = 5_000_000
@@ -30,6 +34,7 @@ class Tree(NamedTuple):
     threshold: np.ndarray
     value: np.ndarray
     cover: np.ndarray
+    gain: np.ndarray | None = None
 
     def predict(self, columns: np.ndarray, max_depth: float = np.inf) -> np.ndarray:
         """The value that each row reaches within ``max_depth`` splits. ``columns`` is features by rows."""
@@ -63,6 +68,42 @@ class TreeEnsemble:
         return rows.withColumn("score", number_per_row(self.predict))
 
 
+@dataclass(frozen=True)
+class FittedTrees:
+    """A tree, forest or boosted model. ``link`` is SQL from the trees' sum, as ``score``, to the model's output.
+
+    The trees of a forest are ``alike`` in standing, whereas boosted ones matter less and less.
+    """
+
+    spark: SparkSession
+    ensemble: TreeEnsemble
+    link: str
+    alike: bool = False
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add ``score``: a classifier's probability of class 1, or a regressor's prediction."""
+        return derive(self.ensemble.score(rows), score=self.link)
+
+    def importances(self) -> dict[str, float]:
+        """Each feature's share of the loss that the splits remove; among trees that are alike, its mean share."""
+        names = self.ensemble.names
+        totals = np.zeros(len(names))
+        for tree in self.ensemble.trees:
+            gains = np.bincount(tree.feature[tree.left >= 0], tree.gain[tree.left >= 0], len(names))
+            totals += gains / (gains.sum() or 1) if self.alike else gains
+        return dict(zip(names, (totals / (totals.sum() or 1)).tolist()))
+
+    @property
+    def node_table(self) -> DataFrame:
+        """The saved form of the ensemble."""
+        sizes = [len(tree.left) for tree in self.ensemble.trees]
+        nodes = Tree(*map(np.concatenate, zip(*self.ensemble.trees)))
+        names = np.where(nodes.left < 0, "", np.array(self.ensemble.names, object)[nodes.feature])
+        numbers = np.repeat(np.arange(len(sizes)), sizes), np.concatenate(list(map(np.arange, sizes)))
+        schema = StructType.fromDDL(SCHEMAS["model_nodes"])
+        return self.spark.createDataFrame(pa.table([*numbers, *nodes._replace(feature=names)], schema.names), schema)
+
+
 def load_ensemble(nodes: DataFrame, names: Sequence[str]) -> TreeEnsemble:
     """Load a node table whose splits use the features in ``names``. Fails if it is too large to ship."""
     table = nodes.limit(MAX_MODEL_NODES + 1).toArrow().to_pandas()
@@ -73,7 +114,7 @@ def load_ensemble(nodes: DataFrame, names: Sequence[str]) -> TreeEnsemble:
     table = table.sort_values(["tree_no", "node_no"])
     table["feature"] = pd.Index(names).get_indexer(table.feature)
     starts = np.flatnonzero(table.node_no == 0)
-    columns = ("node_no", "left_no", "right_no", "feature", "threshold", "leaf_value", "cover")
+    columns = ("node_no", "left_no", "right_no", "feature", "threshold", "leaf_value", "cover", "gain")
     trees = [
         Tree(*(np.where(side < 0, -1, np.searchsorted(numbers, side)) for side in (left, right)), *details)
         for numbers, left, right, *details in zip(*(np.split(table[name].to_numpy(), starts)[1:] for name in columns))

@@ -2,7 +2,7 @@
 
 An exact kernel machine compares all pairs of rows. Random Fourier features (Rahimi and Recht, 2007) turn it
 into a linear model over a fixed number of waves, whose cost grows linearly with the rows. Features should
-be scaled first. A grid point has ``cost`` and ``gamma``.
+be scaled first. A grid point has ``cost`` and ``gamma``, and may set the number of ``waves``.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from hearthstat.runtime import concurrently
 
 WAVES = 128
 TOLERANCE = 1e-4
+KERNELS_AT_ONCE = 4
 
 
 @dataclass(frozen=True)
@@ -48,37 +49,43 @@ class KernelModel:
 
 def fit_kernel(train: TrainingSet, point: Point, seed: int) -> KernelModel:
     """Fit one point on all rows."""
-    return _fit(train, point["gamma"], [Problem(point["cost"])], seed)[0]
+    return _fit(train, _kernel(point), [Problem(point["cost"])], seed)[0]
 
 
 def tune_kernel(train: TrainingSet, points: Sequence[Point], seed: int) -> Search:
     """Cross-validate a grid. All costs and folds of one gamma are fitted in the same passes."""
     spark = train.rows.sparkSession
 
-    def evaluate(gamma: float) -> dict[int, Sequence[float]]:
-        family = [index for index, point in enumerate(points) if point["gamma"] == gamma]
+    def evaluate(kernel: tuple[float, int]) -> dict[int, Sequence[float]]:
+        family = [index for index, point in enumerate(points) if _kernel(point) == kernel]
         problems = [Problem(points[index]["cost"], fold) for fold in train.folds for index in family]
-        models = _fit(train, gamma, problems, seed)
+        models = _fit(train, kernel, problems, seed)
 
         def on_fold(fold: int) -> list[float]:
             own = [model for model, problem in zip(models, problems) if problem.without_fold == fold]
-            return held_out_scores(train, fold, lambda rows: np.column_stack([m.predict(rows) for m in own]), cutoff=0)
+            slopes, intercepts = np.column_stack([m.slopes for m in own]), np.array([m.intercept for m in own])
+            return held_out_scores(train, fold, KernelModel(own[0].frequencies, slopes, intercepts).predict, cutoff=0)
 
         scores = concurrently(spark, [partial(on_fold, fold) for fold in train.folds])
         return {index: [fold_scores[place] for fold_scores in scores] for place, index in enumerate(family)}
 
-    gammas = {point["gamma"] for point in points}
-    by_point = {index: scores for gamma in gammas for index, scores in evaluate(gamma).items()}
+    families = concurrently(spark, [partial(evaluate, kernel) for kernel in set(map(_kernel, points))], KERNELS_AT_ONCE)
+    by_point = {index: scores for family in families for index, scores in family.items()}
     return Search(points, [by_point[index] for index in range(len(points))])
 
 
+def _kernel(point: Point) -> tuple[float, int]:
+    return point["gamma"], point.get("waves", WAVES)
+
+
 def _waves(frequencies: np.ndarray, features: np.ndarray) -> np.ndarray:
     phases = features @ frequencies
     return np.hstack([np.cos(phases), np.sin(phases)]) / np.sqrt(phases.shape[1])
 
 
-def _fit(train: TrainingSet, gamma: float, problems: Sequence[Problem], seed: int) -> list[KernelModel]:
-    frequencies = np.sqrt(2 * gamma) * np.random.default_rng(seed).standard_normal((len(train.names), WAVES))
+def _fit(train: TrainingSet, kernel: tuple[float, int], problems: Sequence[Problem], seed: int) -> list[KernelModel]:
+    gamma, waves = kernel
+    frequencies = np.sqrt(2 * gamma) * np.random.default_rng(seed).standard_normal((len(train.names), waves))
     loss = squared_hinge_loss if train.classify else squared_insensitive_loss
-    solutions = minimise(train.rows, partial(_waves, frequencies), loss, problems, np.zeros(2 * WAVES + 1), TOLERANCE)
+    solutions = minimise(train.rows, partial(_waves, frequencies), loss, problems, np.zeros(2 * waves + 1), TOLERANCE)
     return [KernelModel(frequencies, solution[1:], float(solution[0])) for solution in solutions]

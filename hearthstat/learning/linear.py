@@ -111,7 +111,9 @@ def minimise(
             if not running:
                 return [descent.trial for descent in descents]
             trials = [(descent.trial, descent.problem.without_fold) for descent in running]
-            for descent, sums in zip(running, fold_batches(cached, _derivative_sums(basis, loss, trials))):
+            size = len(trials) * start.nbytes * (len(start) + 3) // 2
+            summary = fold_batches(cached, _derivative_sums(basis, loss, trials), summary_bytes=size)
+            for descent, sums in zip(running, summary):
                 descent.advance(sums, tolerance)
     finally:
         cached.unpersist()
@@ -119,20 +121,28 @@ def minimise(
 
 
 def _derivative_sums(basis: Callable, loss: Loss, trials: Sequence[tuple[np.ndarray, int | None]]) -> Callable:
-    """Summarises a batch: for each trial solution, one row of the loss, its gradient and its Hessian."""
+    """Summarises a batch: for each trial solution, one row of the loss, its gradient and its Hessian's upper half."""
 
     def summarise(features: np.ndarray, labels: np.ndarray, folds: np.ndarray) -> np.ndarray:
         design = np.column_stack([np.ones(len(labels)), basis(features)])
-        sums = []
-        for solution, without_fold in trials:
-            value, slope, curvature = np.array(loss(design @ solution, labels)) * (folds != without_fold)
-            curved = design[curvature > 0] * np.sqrt(curvature[curvature > 0, None])
-            sums.append(np.concatenate([[value.sum()], slope @ design, (curved.T @ curved).ravel()]))
+        upper, hessians, sums = _upper_half(design.shape[1]), {}, []
+        margins = np.array([solution for solution, _ in trials]) @ design.T
+        for own_margins, (_, without_fold) in zip(margins, trials):
+            value, slope, curvature = np.array(loss(own_margins, labels)) * (folds != without_fold)
+            # Under the support-vector losses, trials with the same rows beyond the margin share a Hessian.
+            if (active := curvature.tobytes()) not in hessians:
+                curved = design[curvature > 0] * np.sqrt(curvature[curvature > 0, None])
+                hessians[active] = (curved.T @ curved)[upper]
+            sums.append(np.concatenate([[value.sum()], slope @ design, hessians[active]]))
         return np.array(sums)
 
     return summarise
 
 
+def _upper_half(size: int) -> np.ndarray:
+    return ~np.tri(size, k=-1, dtype=bool)
+
+
 class _Descent:
     """Newton's method for one problem. A step that overshoots is halved until the objective falls."""
 
@@ -151,7 +161,9 @@ class _Descent:
             self.trial = (self.trial + self.accepted) / 2
             return
         gradient = sums[1 : size + 1] + penalised * self.trial
-        hessian = sums[size + 1 :].reshape(size, size) + np.diag(np.where(penalised, 1, 1e-9))
+        hessian, upper = np.empty((size, size)), _upper_half(size)
+        hessian[upper] = hessian.T[upper] = sums[size + 1 :]
+        hessian += np.diag(np.where(penalised, 1, 1e-9))
         units = np.sqrt(hessian.diagonal())
         step = np.linalg.solve(hessian / np.outer(units, units) + 1e-13 * np.eye(size), gradient / units) / units
         self.accepted, self.objective = self.trial, objective

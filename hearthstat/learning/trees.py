@@ -1,30 +1,26 @@
 """Decision trees and random forests, fitted by MLlib.
 
-A grid point has ``max_depth`` and ``min_leaf``. With ``trees`` as well, it is a forest.
+A grid point has ``max_depth`` and ``min_leaf``. With ``trees`` as well, it is a forest. It may set ``max_bins``.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import cached_property, partial
+from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import count, islice
 
 import numpy as np
 from pyspark.ml import Model, classification, regression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
 
-from hearthstat.functions.syntax import array_of
-from hearthstat.learning.ensemble import TreeEnsemble, load_ensemble
-from hearthstat.learning.tuning import Point, Search, TrainingSet, held_out_scores
+from hearthstat.functions.syntax import array_of, literal
+from hearthstat.learning.ensemble import FittedTrees, Tree, TreeEnsemble, load_ensemble
+from hearthstat.learning.tuning import MAX_BINS, Point, Search, TrainingSet, held_out_scores
 from hearthstat.runtime import scratch_folder
 
-VECTOR = "feature_vector"
-MAX_BINS = 32
 MIN_TREE_ROWS_PER_TASK = 25_000
-# MLlib draws each row on its own, so from fewer rows a tree may draw none and would then predict 0.
-MIN_BOOTSTRAP_ROWS = 30
 
 
 def lean_estimator(estimator_type: type, model_type: type) -> type:
@@ -47,96 +43,18 @@ ForestClassifier = lean_estimator(classification.RandomForestClassifier, classif
 ForestRegressor = lean_estimator(regression.RandomForestRegressor, regression.RandomForestRegressionModel)
 
 
-def with_vector(rows: DataFrame) -> DataFrame:
-    """Add ``features`` in the form that MLlib takes."""
-    return rows.withColumn(VECTOR, array_to_vector("features"))
-
-
-@dataclass(frozen=True)
-class FittedTrees:
-    """An MLlib tree, forest or boosted model, with the names of its features."""
-
-    spark: SparkSession
-    model: Model
-    names: tuple[str, ...]
-
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``score``: a classifier's probability of class 1, or a regressor's prediction."""
-        scored = self.model.transform(with_vector(rows))
-        score = vector_to_array("probability")[1] if self._classifies else scored["prediction"]
-        return scored.select(*rows.columns, score.alias("score"))
-
-    def importances(self) -> dict[str, float]:
-        """Each feature's share of the impurity that the splits remove."""
-        return dict(zip(self.names, self.model.featureImportances.toArray().tolist()))
-
-    @cached_property
-    def node_table(self) -> DataFrame:
-        """The model as a node table whose leaf values add up to its score, or to a boosted classifier's log-odds.
-
-        A split keeps the ``leaf_value`` that it would have as a leaf. The table is read from MLlib's saved
-        form, the only public one that has the row counts of nodes.
-        """
-        folder = scratch_folder(self.spark)
-        self.model.save(folder)
-        nodes = self.spark.read.parquet(f"{folder}/data")
-        if "treeID" in nodes.columns:
-            nodes = nodes.selectExpr("treeID AS tree_no", "nodeData.*")
-        else:
-            nodes = nodes.selectExpr("0 AS tree_no", "*")
-        # MLlib sends the threshold itself to the left too, which is the same as lying below the next double.
-        threshold = _next_double("split.leftCategoriesOrThreshold[0]")
-        return nodes.selectExpr(
-            "tree_no",
-            "id AS node_no",
-            "leftChild AS left_no",
-            "rightChild AS right_no",
-            f"IF(leftChild < 0, '', {array_of(self.names)}[split.featureIndex]) AS feature",
-            f"IF(leftChild < 0, 0D, {threshold}) AS threshold",
-            f"{self._node_value} AS leaf_value",
-            "rawCount AS cover",
-            "IF(leftChild < 0, 0D, gain * rawCount) AS gain",
-        )
-
-    @cached_property
-    def ensemble(self) -> TreeEnsemble:
-        """The model in the form that can be explained."""
-        return load_ensemble(self.node_table, self.names)
-
-    @property
-    def _classifies(self) -> bool:
-        return isinstance(self.model, classification.ProbabilisticClassificationModel)
-
-    @property
-    def _node_value(self) -> str:
-        if isinstance(self.model, (classification.GBTClassificationModel, regression.GBTRegressionModel)):
-            # MLlib does not shrink the first tree, and its classifier's trees add up to half the log-odds.
-            return f"prediction * IF(tree_no = 0, 1D, {self.model.getStepSize()!r}D) * {2 if self._classifies else 1}"
-        share = "ifnull(get(impurityStats, 1), 0) / aggregate(impurityStats, 0D, (total, part) -> total + part)"
-        return f"{share if self._classifies else 'prediction'} / {getattr(self.model, 'getNumTrees', 1)}"
-
-
 def fit_trees(train: TrainingSet, point: Point, seed: int, without_fold: int | None = None) -> FittedTrees:
-    """Fit a tree or forest. A forest's splits choose among all features, or their square root for classes."""
-    settings = {
-        "featuresCol": VECTOR,
-        "maxDepth": point["max_depth"],
-        "minInstancesPerNode": point["min_leaf"],
-        "maxBins": MAX_BINS,
-        "seed": seed,
-    }
-    if "trees" not in point:
-        single_tree = classification.DecisionTreeClassifier if train.classify else regression.DecisionTreeRegressor
-        estimator = single_tree(**settings)
-    else:
-        estimator = (ForestClassifier if train.classify else ForestRegressor)(
-            numTrees=point["trees"],
-            featureSubsetStrategy="sqrt" if train.classify else "all",
-            bootstrap=train.size >= MIN_BOOTSTRAP_ROWS,
-            **settings,
-        )
-    rows = train.for_fit(without_fold, math.ceil(MIN_TREE_ROWS_PER_TASK / math.sqrt(point.get("trees", 1))))
-    return FittedTrees(rows.sparkSession, estimator.fit(with_vector(rows)), train.names)
+    """Fit a tree, or a forest on bootstrap samples.
+
+    A forest's splits choose among all features, or among their square root for classes.
+    """
+    size = point.get("trees", 1)
+    trees = list(islice(_grow(train, point, seed, without_fold), size))
+    ensemble = TreeEnsemble(train.names, tuple(tree._replace(value=tree.value / size) for tree in trees))
+    # Rounding must not take the mean of the trees outside the range of their leaves.
+    leaves = np.concatenate([tree.value[tree.left < 0] for tree in trees])
+    link = f"greatest(least(score, {literal(leaves.max())}), {literal(leaves.min())})"
+    return FittedTrees(train.rows.sparkSession, ensemble, link, alike=True)
 
 
 def tune_trees(train: TrainingSet, points: Sequence[Point], seed: int) -> Search:
@@ -146,9 +64,9 @@ def tune_trees(train: TrainingSet, points: Sequence[Point], seed: int) -> Search
     one. Only the largest model is fitted and the others are read off it.
     """
 
-    def evaluate(min_leaf: int, fold: int) -> dict[int, float]:
-        family = {index: point for index, point in enumerate(points) if point["min_leaf"] == min_leaf}
-        largest = {name: max(point[name] for point in family.values()) for name in points[0]}
+    def evaluate(kind: tuple, fold: int) -> dict[int, float]:
+        family = {index: point for index, point in enumerate(points) if _kind(point) == kind}
+        largest = {name: max(point[name] for point in family.values()) for name in next(iter(family.values()))}
         ensemble = fit_trees(train, largest, seed, without_fold=fold).ensemble
         cuts = [(point.get("trees", 1), point["max_depth"]) for point in family.values()]
 
@@ -159,11 +77,57 @@ def tune_trees(train: TrainingSet, points: Sequence[Point], seed: int) -> Search
 
         return dict(zip(family, held_out_scores(train, fold, predict, cutoff=0.5)))
 
-    leaf_sizes = sorted({point["min_leaf"] for point in points})
-    results = train.run_fits(partial(evaluate, size, fold) for size in leaf_sizes for fold in train.folds)
+    kinds = sorted(set(map(_kind, points)))
+    results = train.run_fits(partial(evaluate, kind, fold) for kind in kinds for fold in train.folds)
     return Search(points, [[scores[index] for scores in results if index in scores] for index in range(len(points))])
 
 
+def _kind(point: Point) -> tuple[int, int, bool]:
+    """What points must share to be read off one fit."""
+    return point["min_leaf"], point.get("max_bins", MAX_BINS), "trees" in point
+
+
+def _grow(train: TrainingSet, point: Point, seed: int, without_fold: int | None) -> Iterator[Tree]:
+    """Trees without end. MLlib draws each row on its own, so a tree may draw none of a few; it is drawn again."""
+    min_leaf, max_bins, is_forest = _kind(point)
+    settings = {"maxDepth": point["max_depth"], "minInstancesPerNode": min_leaf, "maxBins": max_bins}
+    if is_forest:
+        estimator = ForestClassifier if train.classify else ForestRegressor
+        settings |= {"numTrees": point["trees"], "featureSubsetStrategy": "sqrt" if train.classify else "all"}
+    else:
+        estimator = classification.DecisionTreeClassifier if train.classify else regression.DecisionTreeRegressor
+    rows = train.for_fit(without_fold, math.ceil(MIN_TREE_ROWS_PER_TASK / math.sqrt(point.get("trees", 1))))
+    for attempt in count():
+        model = estimator(seed=seed + attempt, **settings).fit(rows.withColumn("features", array_to_vector("features")))
+        yield from (tree for tree in load_ensemble(_node_table(model, train), train.names).trees if tree.cover[0])
+
+
+def _node_table(model: Model, train: TrainingSet) -> DataFrame:
+    """An MLlib model's nodes, from its saved form, the only public one that has their row counts.
+
+    A split keeps the ``leaf_value`` that it would have as a leaf.
+    """
+    spark = train.rows.sparkSession
+    folder = scratch_folder(spark)
+    model.save(folder)
+    nodes = spark.read.parquet(f"{folder}/data")
+    numbered = ("treeID AS tree_no", "nodeData.*") if "treeID" in nodes.columns else ("0 AS tree_no", "*")
+    # MLlib sends the threshold itself to the left too, which is the same as lying below the next double.
+    threshold = _next_double("split.leftCategoriesOrThreshold[0]")
+    share = "ifnull(try_divide(get(impurityStats, 1), aggregate(impurityStats, 0D, (total, part) -> total + part)), 0)"
+    return nodes.selectExpr(*numbered).selectExpr(
+        "tree_no",
+        "id AS node_no",
+        "leftChild AS left_no",
+        "rightChild AS right_no",
+        f"IF(leftChild < 0, '', {array_of(train.names)}[split.featureIndex]) AS feature",
+        f"IF(leftChild < 0, 0D, {threshold}) AS threshold",
+        f"{share if train.classify else 'prediction'} AS leaf_value",
+        "rawCount AS cover",
+        "IF(leftChild < 0, 0D, gain * rawCount) AS gain",
+    )
+
+
 def _next_double(value: str) -> str:
     """Adding just over half a unit in the last place rounds up to the neighbouring double."""
     return f"{value} + greatest(abs({value}) * {math.nextafter(2**-53, 1)!r}D, {math.ulp(0)!r}D)"

@@ -11,12 +11,13 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from hearthstat.learning.batches import fold_batches
-from hearthstat.operators.aggregates import roll_up
 from hearthstat.runtime import MAX_CONCURRENT_ACTIONS, checkpoint, concurrently
 
 FOLDS = 5
+# Trees split between this many quantile bins of a feature, unless a grid point has ``max_bins`` of its own.
+MAX_BINS = 32
 
-MIN_ROWS_PER_TASK = 2_500
+MIN_ROWS_PER_TASK = 2_000
 MAX_ROWS_PER_TASK = 1_000_000
 CACHED_ROWS_PER_CORE = 500_000
 
@@ -53,11 +54,14 @@ class TrainingSet:
         return rows.coalesce(math.ceil(self.size / min_rows_per_task))
 
 
-def training_set(ranked: DataFrame, names: Sequence[str], label: str, classify: bool, weight: str = "1") -> TrainingSet:
+def training_set(
+    ranked: DataFrame, names: Sequence[str], label: str, classify: bool, weight: str = "1", size: int | None = None
+) -> TrainingSet:
     """Prepare rows for repeated fits, dealing them into folds by their random ``rank``.
 
     Ranks taken within each class give stratified folds, and copies of a row share its rank and so its fold.
-    The rows are laid out by rank, which makes seeded fits independent of the input's order.
+    The rows are laid out by rank, which makes seeded fits independent of the input's order. They are read
+    only once if their number is given as ``size``.
     """
     rows = ranked.selectExpr(
         "rank",
@@ -66,18 +70,17 @@ def training_set(ranked: DataFrame, names: Sequence[str], label: str, classify:
         f"double({weight}) AS weight",
         f"int((rank - 1) % {FOLDS}) AS fold",
     )
-    by_stratum = rows.selectExpr("fold", f"{'label' if classify else 0} AS stratum")
-    parts = roll_up(by_stratum, ["fold", "stratum"], {"size": "count(*)"}).collect()
+    size = ranked.count() if size is None else size
+    cores = ranked.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(size // MIN_ROWS_PER_TASK + 1, cores), size // MAX_ROWS_PER_TASK)
+    laid_out = checkpoint(rows.repartition(tasks, "rank").sortWithinPartitions("rank", "label").drop("rank"))
+    parts = laid_out.selectExpr("fold", f"{'label' if classify else 0} AS stratum").distinct().collect()
     folds = [
         fold
         for fold in sorted({part.fold for part in parts})
         if {part.stratum for part in parts if part.fold != fold} == {part.stratum for part in parts}
     ]
-    size = sum(part.size for part in parts)
-    cores = ranked.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(size // MIN_ROWS_PER_TASK + 1, cores), size // MAX_ROWS_PER_TASK)
-    laid_out = rows.repartition(tasks, "rank").sortWithinPartitions("rank", "label").drop("rank")
-    return TrainingSet(checkpoint(laid_out), tuple(names), classify, tuple(folds), size)
+    return TrainingSet(laid_out, tuple(names), classify, tuple(folds), size)
 
 
 @dataclass(frozen=True)

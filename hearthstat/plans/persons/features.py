@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthstat.functions.codes import calendar_age, resident_village_code, village_code
@@ -13,7 +15,7 @@ from hearthstat.operators.quality import profile_columns, rows_with_nulls
 from hearthstat.plans.reports.layouts import LABOR_AGE_BAND_COLUMNS
 from hearthstat.plans.reports.tidy import LABOR_TABLE
 from hearthstat.plans.towns.counties import CHILD_CARE_COVER_RATIO, PUBLIC_CHILDREN_RATIO, county_facts
-from hearthstat.plans.towns.panel import STUDY_YEAR, in_year
+from hearthstat.plans.towns.panel import STUDY_YEAR, keyed_villages
 from hearthstat.runtime import checkpoint, concurrently, spread
 from hearthstat.workspace import Workspace
 
@@ -87,8 +89,11 @@ MATCHES = {
 }
 
 
-def cohort_records(records: DataFrame, year: int = STUDY_YEAR) -> DataFrame:
-    """The records of married women of 18 to 40 with known answers, with repaired and recoded attributes."""
+def cohort_records(records: DataFrame, year: int | None = STUDY_YEAR) -> DataFrame:
+    """The records of married women of 18 to 40 with known answers, with repaired and recoded attributes.
+
+    With None for the year, the records of all years are taken and keep their ``year``.
+    """
     age = calendar_age("year", "birthday_date")
     columns = {
         "have_child": flag_above("child_cnt", 0),
@@ -100,28 +105,33 @@ def cohort_records(records: DataFrame, year: int = STUDY_YEAR) -> DataFrame:
         "low_type_cd": recode("low_type_cd", HAS_LOW_INCOME),
         "having_house_type_cd": recode("having_house_type_cd", OWNS_A_HOME),
     }
-    members = records.where(f"year = {year} AND {MARRIED_WOMAN} AND {ANSWERS_KNOWN} AND {age} BETWEEN 18 AND 40")
-    return members.selectExpr("person_sn", *named(columns))
+    if year is not None:
+        records = records.where(f"year = {year}")
+    members = records.where(f"{MARRIED_WOMAN} AND {ANSWERS_KNOWN} AND {age} BETWEEN 18 AND 40")
+    return members.selectExpr("person_sn", *named(columns), *_year_key(year))
 
 
-def select_cohort(records: DataFrame, year: int = STUDY_YEAR) -> DataFrame:
+def select_cohort(records: DataFrame, year: int | None = STUDY_YEAR) -> DataFrame:
     """Each member of the cohort once, however often their record is repeated."""
     return cohort_records(records, year).distinct()
 
 
 class AreaFeatures:
-    """One year's village and county features, ready to be attached to any number of cohorts."""
+    """The village and county features of one year, or of all for None, ready to be attached to any number of cohorts."""
+
+    def __init__(self, space: Workspace, year: int | None = STUDY_YEAR):
+        by_year = _year_key(year)
 
-    def __init__(self, space: Workspace, year: int = STUDY_YEAR):
         def villages() -> Lookup:
             figures = {name: to_number(column) for name, column in VILLAGE_FEATURES.items()}
             columns = {"addr_village_cd": village_code("v_id"), **figures, "in_villages": "true"}
-            table = space.input("demographic").where(in_year(year)).selectExpr(*PLACE, *named(columns))
-            return Lookup(table, ["addr_village_cd"])
+            table = keyed_villages(space.input("demographic"), year).selectExpr(*by_year, *PLACE, *named(columns))
+            return Lookup(table, [*by_year, "addr_village_cd"])
 
         def counties() -> Lookup:
             columns = ["county", *named(COUNTY_FEATURES), *FEMALE_BANDS, *(f"in_{name}" for name in COUNTY_SOURCES)]
-            return Lookup(county_facts(space, COUNTY_SOURCES, year).selectExpr(*columns), ["county"])
+            table = county_facts(space, COUNTY_SOURCES, year).selectExpr(*by_year, *columns)
+            return Lookup(table, [*by_year, "county"])
 
         self.counties, self.villages = concurrently(space.spark, [counties, villages])
 
@@ -131,8 +141,8 @@ class AreaFeatures:
         return self.counties.attach(located).selectExpr("*", FEMALE_LABOR_RATIO)
 
 
-def enriched_cohort(space: Workspace, year: int = STUDY_YEAR) -> DataFrame:
-    """The whole cohort of a year with its area features."""
+def enriched_cohort(space: Workspace, year: int | None = STUDY_YEAR) -> DataFrame:
+    """The whole cohort of a year, or of every year for None, with its area features."""
     areas, cohort = concurrently(
         space.spark,
         [lambda: AreaFeatures(space, year), lambda: checkpoint(select_cohort(space.input("simulation"), year))],
@@ -140,9 +150,9 @@ def enriched_cohort(space: Workspace, year: int = STUDY_YEAR) -> DataFrame:
     return areas.attach(cohort)
 
 
-def complete_persons(enriched: DataFrame) -> DataFrame:
-    """The members who have every column of the learning table."""
-    return enriched.selectExpr(*TABLE_COLUMNS).where(all_present(TABLE_COLUMNS))
+def complete_persons(enriched: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """The members who have every column of the learning table, with those and ``also`` some others."""
+    return enriched.selectExpr(*also, *TABLE_COLUMNS).where(all_present(TABLE_COLUMNS))
 
 
 def build_person_features(space: Workspace, year: int = STUDY_YEAR) -> DataFrame:
@@ -236,3 +246,7 @@ def labor_age_lookup(
 def village_feature_lookup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List the villages of the learning table with their seven area features, to prefill what-if forms."""
     return villages_of(person_feature_table(Workspace(spark, data_dir, output_dir)))
+
+
+def _year_key(year: int | None) -> list[str]:
+    return ["year"] if year is None else []

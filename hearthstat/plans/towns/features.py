@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthstat.functions.numbers import rounded_ratio
 from hearthstat.functions.syntax import named
-from hearthstat.operators.joins import Lookup
+from hearthstat.operators.aggregates import roll_up
+from hearthstat.operators.joins import Lookup, side_by_side
 from hearthstat.operators.quality import name_nulls, profile_columns
 from hearthstat.plans.reports.layouts import KINDERGARTEN
 from hearthstat.plans.reports.tidy import COUNTY_YEAR, LABOR_TABLE, MOTHER_AGE_SHEETS
@@ -38,7 +39,6 @@ COUNTY_SOURCES = {
     "home_ownership_rate": ["home_ownership_rate"],
     "kindergarten_data": list(KINDERGARTEN.measures),
     "childcare_centers": ["enrolled", "public_to_private_childcare_center", "totla_childcare_center"],
-    "demographic": ["age_0_2_population"],
 }
 COUNTY_FEATURES = {
     "disposable_income_median": "disposable_income_median",
@@ -62,21 +62,26 @@ TOWN_FEATURES = (*OWN_FEATURES, *COUNTY_FEATURES)
 
 POPULATION_SHARES = ("toddler_population", "worker_population", "elderly_population", "aboriginal_population_ratio")
 FERTILITY_FEATURES = (*(f"age{band}_childbearing" for band in CHILDBEARING_BANDS), *MOTHER_AGE_SHEETS)
+EXTENDED_COLUMNS = (*POPULATION_SHARES, "location_house_price_to_income", *FERTILITY_FEATURES)
+# The three age shares add up to 100, so models leave one out.
+OPTIONAL_FEATURES = tuple(name for name in EXTENDED_COLUMNS if name != "elderly_population")
 
 
 def build_town_features(space: Workspace) -> DataFrame:
     """Every mainland town and year with its birth rate, the features, and whether the rate rose."""
 
-    def county_side() -> Lookup:
-        facts = county_facts(space, COUNTY_SOURCES)
-        return Lookup(facts.selectExpr(*COUNTY_YEAR, *named(COUNTY_FEATURES)), COUNTY_YEAR)
+    def county_side() -> DataFrame:
+        return checkpoint(county_facts(space, COUNTY_SOURCES))
 
     def town_side() -> DataFrame:
-        panel = indicator_panel(space.input("demographic"), ["birth_rate", *OWN_FEATURES])
+        panel = indicator_panel(space.input("demographic"), ["birth_rate", *OWN_FEATURES, "age_0_2_population"])
         return checkpoint(with_direction(panel).where(ON_MAINLAND))
 
-    counties, towns = concurrently(space.spark, [county_side, town_side])
-    enriched = counties.attach(towns, checkpointed=True)
+    reported, towns = concurrently(space.spark, [county_side, town_side])
+    # Summing the towns' infants spares a second scan of the villages.
+    infants = roll_up(towns, COUNTY_YEAR, {"age_0_2_population": "sum(age_0_2_population)"})
+    facts = side_by_side(COUNTY_YEAR, [reported, infants]).selectExpr(*COUNTY_YEAR, *named(COUNTY_FEATURES))
+    enriched = Lookup(facts, COUNTY_YEAR).attach(towns, checkpointed=True)
     return enriched.selectExpr(*IDENTIFIERS, "birth_rate", *TOWN_FEATURES, "lag_birth_rate", "rose")
 
 
@@ -120,6 +125,4 @@ def town_features_extended(spark: SparkSession, data_dir: str, output_dir: str |
             lambda: Lookup(county_facts(space, {"fertility_rate": FERTILITY_FEATURES}), COUNTY_YEAR),
         ],
     )
-    return fertility.attach(towns.join(prices, list(TOWN_BY_NAME), "left")).selectExpr(
-        *IDENTIFIERS, *POPULATION_SHARES, "location_house_price_to_income", *FERTILITY_FEATURES
-    )
+    return fertility.attach(towns.join(prices, list(TOWN_BY_NAME), "left")).selectExpr(*IDENTIFIERS, *EXTENDED_COLUMNS)

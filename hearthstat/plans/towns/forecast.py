@@ -1,43 +1,84 @@
-"""Next year's birth rate from this year's features."""
+"""Next year's birth rate, and whether it will rise, from this year's features."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthstat.functions.numbers import flag_above, sigmoid
 from hearthstat.functions.syntax import all_present
 from hearthstat.learning.batches import with_features
-from hearthstat.learning.linear import LinearModel
+from hearthstat.learning.linear import LinearModel, fit_logistic
 from hearthstat.learning.moments import summarise_moments
+from hearthstat.operators import sampling
+from hearthstat.operators.aggregates import roll_up
+from hearthstat.operators.columns import derive
 from hearthstat.plans.towns.features import TOWN_FEATURES, town_feature_table
 from hearthstat.plans.towns.panel import IDENTIFIERS, STUDY_YEAR
-from hearthstat.runtime import checkpoint
+from hearthstat.plans.towns.training import ROW_KEY
+from hearthstat.runtime import checkpoint, small_table
 from hearthstat.workspace import Workspace
 
 # This year's birth rate is known by the time next year's is forecast, so here it leaks nothing.
 PREDICTORS = (*TOWN_FEATURES, "birth_rate")
 
 
-def town_birth_rate_forecast(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, last_year: int = STUDY_YEAR
-) -> DataFrame:
-    """Forecast each town's birth rate one year ahead by least squares.
+def forecast_panel(features: DataFrame, last_year: int) -> DataFrame:
+    """Each complete town and year up to ``last_year``, with the next year's birth rate as ``actual``.
 
-    Rows of ``last_year`` have split ``ahead`` and no known outcome. Those of the year before are the test
-    split, and all earlier ones train the model. A town's record counts as an outcome only for the year
-    directly before it.
+    Rows of ``last_year`` have split ``forecast`` and no known outcome. Those of the year before are the test
+    split, and all earlier ones train. A town's record counts as an outcome only for the year directly before it.
     """
-    known = town_feature_table(Workspace(spark, data_dir, output_dir)).where(f"year <= {last_year}")
-    outcomes = known.selectExpr("year - 1 AS year", "town_id", "birth_rate AS next_birth_rate")
-    paired = known.where(all_present(PREDICTORS)).join(outcomes, ["year", "town_id"], "left")
-    split = f"CASE year WHEN {last_year} THEN 'ahead' WHEN {last_year - 1} THEN 'test' ELSE 'train' END"
-    rows = checkpoint(
+    known = features.where(f"year <= {last_year}")
+    outcomes = known.selectExpr("year - 1 AS year", "town_id", "birth_rate AS actual")
+    paired = known.where(all_present(PREDICTORS)).join(outcomes, list(ROW_KEY), "left")
+    split = f"CASE year WHEN {last_year} THEN 'forecast' WHEN {last_year - 1} THEN 'test' ELSE 'train' END"
+    return checkpoint(
         with_features(paired, PREDICTORS)
-        .selectExpr(*IDENTIFIERS, f"{split} AS split", "birth_rate", "next_birth_rate", "features")
-        .where("split = 'ahead' OR next_birth_rate IS NOT NULL")
+        .selectExpr(*IDENTIFIERS, f"{split} AS split", "birth_rate", "actual", "features")
+        .where("split = 'forecast' OR actual IS NOT NULL")
     )
+
+
+def town_birth_rate_forecast(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, last_year: int = STUDY_YEAR
+) -> DataFrame:
+    """Forecast each town's birth rate one year ahead by least squares."""
+    rows = forecast_panel(town_feature_table(Workspace(spark, data_dir, output_dir)), last_year)
     train = rows.where("split = 'train'")
     if train.isEmpty():
         return train.selectExpr("* EXCEPT (features)", "double(NULL) AS forecast")
-    moments = summarise_moments(train, PREDICTORS, "next_birth_rate")
-    model = LinearModel(PREDICTORS, *moments.least_squares(PREDICTORS, "next_birth_rate"))
+    model = LinearModel(PREDICTORS, *summarise_moments(train, PREDICTORS, "actual").least_squares(PREDICTORS, "actual"))
     return model.score(rows).selectExpr("* EXCEPT (features, score)", "score AS forecast")
+
+
+def town_rise_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    last_year: int = STUDY_YEAR,
+    seed: int = sampling.DEFAULT_SEED,
+) -> DataFrame:
+    """Forecast whether each town's birth rate will rise next year, with a logistic model on balanced years.
+
+    ``copies`` says how often a row stands in the balanced training set. Class counts before and after balancing,
+    and the accuracy on the train and the test split, go under ``town_rise_forecast/``.
+    """
+    space = Workspace(spark, data_dir, output_dir)
+    rows = derive(forecast_panel(town_feature_table(space), last_year), will_rise="int(actual > birth_rate)")
+    train = rows.where("split = 'train'")
+    if not all(sampling.class_sizes(train, "will_rise")):
+        outputs = "will_rise int, copies bigint, score double, predicted int"
+        return small_table(spark, [], f"year int, town_id string, split string, {outputs}")
+    balanced = checkpoint(sampling.oversample(train, "will_rise", ROW_KEY, seed).drop("rank", "class_rows"))
+    model = fit_logistic(sampling.repeat_rows(balanced), PREDICTORS, "will_rise")
+    margins = model.score(balanced.unionByName(derive(rows.where("split != 'train'"), copies="0L")))
+    scores = margins.selectExpr(*ROW_KEY, "split", "will_rise", "copies", f"{sigmoid('score')} AS score")
+    calls = derive(scores, predicted=flag_above("score", 0.5))
+    accuracy = {"row_count": "count(*)", "accuracy": "avg(int(predicted = will_rise))"}
+    reports = {
+        "class_counts": roll_up(balanced, ["will_rise"], {"rows_before": "count(*)", "rows_after": "sum(copies)"}),
+        "accuracy": roll_up(calls.where("split != 'forecast'"), ["split"], accuracy),
+    }
+    space.store_all({f"town_rise_forecast/{name}": report for name, report in reports.items()})
+    return calls

@@ -1,7 +1,8 @@
 """Ten models of a town's birth rate: five that predict it, and five that say whether it rose.
 
-Models are tuned by five-fold cross-validation on the training years and then refitted on all of them. By
-default a job searches a few points of each grid; with ``full_search`` it searches the whole grid.
+Models are tuned by five-fold cross-validation on the training years and then refitted on all of them. A job
+searches the grid ``points`` that it is given. Without any, trees and kernel models search their whole grids, and
+forests and boosting a part in which every setting varies, or the whole grid with ``full_search``.
 """
 
 from __future__ import annotations
@@ -13,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthstat.functions.numbers import flag_above, sigmoid
 from hearthstat.functions.syntax import literal, named
-from hearthstat.learning.boosting import BoostingPlan, fit_boosting, tune_boosting
+from hearthstat.learning.boosting import BoostingPlan, tune_boosting
+from hearthstat.learning.ensemble import FittedTrees
 from hearthstat.learning.kernel import KernelModel, fit_kernel, tune_kernel
 from hearthstat.learning.linear import LinearModel, fit_logistic
-from hearthstat.learning.trees import FittedTrees, fit_trees, tune_trees
+from hearthstat.learning.trees import fit_trees, tune_trees
 from hearthstat.learning.tuning import FOLDS, Point, grid
 from hearthstat.operators.columns import derive
 from hearthstat.operators.evaluation import rmse
@@ -26,45 +28,34 @@ from hearthstat.runtime import small_table
 from hearthstat.sources.store import TableStore
 from hearthstat.workspace import Workspace
 
-
-@dataclass(frozen=True)
-class Grids:
-    """The points to search for each kind of model."""
-
-    tree: Sequence[Point]
-    forest: Sequence[Point]
-    kernel: Sequence[Point]
-    boosted: BoostingPlan
-
-
 _DEPTHS, _LEAF_SIZES, _SHARES = (3, 5, 7, 10), (1, 3, 5, 10), (0.7, 0.9)
 _POWERS_OF_FOUR = [2.0**power for power in range(-10, 11, 2)]
 
-FULL_GRIDS = Grids(
-    tree=grid(max_depth=_DEPTHS, min_leaf=_LEAF_SIZES),
-    forest=grid(max_depth=_DEPTHS, min_leaf=_LEAF_SIZES, trees=(100, 200, 300, 500)),
-    kernel=grid(cost=_POWERS_OF_FOUR, gamma=_POWERS_OF_FOUR),
-    boosted=BoostingPlan(
-        grid(learning_rate=(0.01, 0.1), max_depth=_DEPTHS, column_share=_SHARES, row_share=_SHARES),
-        max_rounds=1000,
-        patience=20,
-    ),
-)
-
-ROUTINE_GRIDS = Grids(
-    tree=grid(max_depth=(3, 5, 7), min_leaf=(10,)),
-    forest=grid(max_depth=(3, 5), min_leaf=(5,), trees=(100,)),
-    kernel=grid(cost=(1.0, 16.0), gamma=(2.0**-4,)),
-    boosted=BoostingPlan(
-        grid(learning_rate=(0.1,), max_depth=(3,), column_share=_SHARES, row_share=(0.7,)), max_rounds=30, patience=20
-    ),
-)
+MAX_ROUNDS = 1000
+PATIENCE = 20
+
+FULL_GRIDS = {
+    "tree": grid(max_depth=_DEPTHS, min_leaf=_LEAF_SIZES),
+    "forest": grid(max_depth=_DEPTHS, min_leaf=_LEAF_SIZES, trees=(100, 200, 300, 500)),
+    "kernel": grid(cost=_POWERS_OF_FOUR, gamma=_POWERS_OF_FOUR),
+    "boosted": grid(learning_rate=(0.01, 0.1), max_depth=_DEPTHS, column_share=_SHARES, row_share=_SHARES),
+}
+
+ROUTINE_GRIDS = FULL_GRIDS | {
+    "forest": grid(max_depth=(3, 5), min_leaf=(3, 10), trees=(100, 200)),
+    "boosted": [
+        {"learning_rate": 0.01, "max_depth": 3, "column_share": 0.7, "row_share": 0.7},
+        {"learning_rate": 0.1, "max_depth": 3, "column_share": 0.7, "row_share": 0.9},
+        {"learning_rate": 0.1, "max_depth": 3, "column_share": 0.9, "row_share": 0.7},
+        {"learning_rate": 0.1, "max_depth": 5, "column_share": 0.9, "row_share": 0.9},
+    ],
+}
 
 _SETTING_COLUMNS = {
-    "tree": "max_depth int, min_leaf int",
-    "forest": "max_depth int, min_leaf int, trees int",
-    "kernel": "cost double, gamma double",
-    "boosted": "learning_rate double, max_depth int, column_share double, row_share double, rounds int",
+    "tree": ("max_depth int", "min_leaf int"),
+    "forest": ("max_depth int", "min_leaf int", "trees int"),
+    "kernel": ("cost double", "gamma double"),
+    "boosted": ("learning_rate double", "max_depth int", "column_share double", "row_share double", "rounds int"),
 }
 
 
@@ -81,9 +72,10 @@ class TownModel:
     cutoff: float = 0.5
 
 
-def fit_linear(data: TownData) -> TownModel:
-    """Least squares on the unscaled features."""
-    model = LinearModel(TOWN_FEATURES, *data.moments.least_squares(TOWN_FEATURES, "birth_rate"))
+def fit_linear(data: TownData, width: int | None = None) -> TownModel:
+    """Least squares on the unscaled features, or on the first ``width`` of them."""
+    names = data.names[:width]
+    model = LinearModel(names, *data.moments.least_squares(names, "birth_rate"))
     return TownModel(model, model.score)
 
 
@@ -94,20 +86,34 @@ def fit_saved_logistic(data: TownData, store: TableStore) -> TownModel:
     return TownModel(model, lambda rows: derive(model.score(rows), score=sigmoid("score")))
 
 
-def choose_settings(data: TownData, kind: str, *, classify: bool, full_search: bool) -> Point:
-    """Cross-validate the grid of a ``tree``, ``forest``, ``kernel`` or ``boosted`` model."""
-    points = getattr(FULL_GRIDS if full_search else ROUTINE_GRIDS, kind)
-    if kind == "kernel":
-        return tune_kernel(data.scaled_training(classify), points, data.seed).settings
-    tune = tune_boosting if kind == "boosted" else tune_trees
-    return tune(data.training(classify), points, data.seed).settings
+@dataclass(frozen=True)
+class Tuning:
+    """A job's choice of what to search, and the most rounds that boosting may take."""
+
+    points: Sequence[Point] = ()
+    full_search: bool = False
+    max_rounds: int = MAX_ROUNDS
+
+    def grid(self, kind: str) -> Sequence[Point]:
+        """The points for one kind of model."""
+        return self.points or (FULL_GRIDS if self.full_search else ROUTINE_GRIDS)[kind]
 
+    @property
+    def boosting(self) -> BoostingPlan:
+        """The search of a boosted model."""
+        return BoostingPlan(self.grid("boosted"), self.max_rounds, PATIENCE)
 
-def refit(data: TownData, kind: str, settings: Point, *, classify: bool) -> TownModel:
-    """Fit a model with the chosen settings on all training rows."""
+
+def fit_tuned(data: TownData, kind: str, tuning: Tuning, *, classify: bool) -> TownModel:
+    """Cross-validate a ``tree``, ``forest``, ``kernel`` or ``boosted`` model, and refit it on all training rows."""
+    if kind == "boosted":
+        search = tune_boosting(data.training(classify), tuning.boosting, data.seed)
+        return TownModel(search.model, search.model.score, search.settings)
     if kind != "kernel":
-        trees = (fit_boosting if kind == "boosted" else fit_trees)(data.training(classify), settings, data.seed)
+        settings = tune_trees(data.training(classify), tuning.grid(kind), data.seed).settings
+        trees = fit_trees(data.training(classify), settings, data.seed)
         return TownModel(trees, trees.score, settings)
+    settings = tune_kernel(data.scaled_training(classify), tuning.grid(kind), data.seed).settings
     kernel = fit_kernel(data.scaled_training(classify), settings, data.seed)
 
     def score(rows: DataFrame) -> DataFrame:
@@ -116,12 +122,6 @@ def refit(data: TownData, kind: str, settings: Point, *, classify: bool) -> Town
     return TownModel(kernel, score, settings, cutoff=0.0)
 
 
-def fit_tuned(data: TownData, kind: str, *, classify: bool, full_search: bool) -> TownModel:
-    """Tune a model and refit it."""
-    settings = choose_settings(data, kind, classify=classify, full_search=full_search)
-    return refit(data, kind, settings, classify=classify)
-
-
 def town_linear_regression(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Predict each town's birth rate by least squares."""
     data = TownData.load(spark, data_dir, output_dir)
@@ -150,59 +150,89 @@ def town_logistic_classification(spark: SparkSession, data_dir: str, output_dir:
 
 
 def town_tree_regression(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, full_search: bool = False
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, points: Sequence[Point] = ()
 ) -> DataFrame:
     """Predict each town's birth rate with a tuned regression tree."""
-    return _tuned_predictions(TownData.load(spark, data_dir, output_dir), "tree", full_search, classify=False)
+    data = TownData.load(spark, data_dir, output_dir)
+    return _tuned_predictions(data, "tree", Tuning(points), classify=False)
 
 
 def town_forest_regression(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, full_search: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    points: Sequence[Point] = (),
+    full_search: bool = False,
 ) -> DataFrame:
     """Predict each town's birth rate with a tuned random forest."""
-    return _tuned_predictions(TownData.load(spark, data_dir, output_dir), "forest", full_search, classify=False)
+    data = TownData.load(spark, data_dir, output_dir)
+    return _tuned_predictions(data, "forest", Tuning(points, full_search), classify=False)
 
 
 def town_kernel_regression(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, full_search: bool = False
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, points: Sequence[Point] = ()
 ) -> DataFrame:
     """Predict each town's birth rate with a tuned radial-kernel support-vector model."""
-    return _tuned_predictions(TownData.load(spark, data_dir, output_dir), "kernel", full_search, classify=False)
+    data = TownData.load(spark, data_dir, output_dir)
+    return _tuned_predictions(data, "kernel", Tuning(points), classify=False)
 
 
 def town_boosted_regression(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, full_search: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    points: Sequence[Point] = (),
+    full_search: bool = False,
+    max_rounds: int = MAX_ROUNDS,
 ) -> DataFrame:
     """Predict each town's birth rate with tuned gradient-boosted trees."""
-    return _tuned_predictions(TownData.load(spark, data_dir, output_dir), "boosted", full_search, classify=False)
+    data = TownData.load(spark, data_dir, output_dir)
+    return _tuned_predictions(data, "boosted", Tuning(points, full_search, max_rounds), classify=False)
 
 
 def town_tree_classification(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, full_search: bool = False
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, points: Sequence[Point] = ()
 ) -> DataFrame:
     """Say whether each town's birth rate rose with a tuned decision tree."""
-    return _tuned_predictions(TownData.load(spark, data_dir, output_dir), "tree", full_search, classify=True)
+    data = TownData.load(spark, data_dir, output_dir)
+    return _tuned_predictions(data, "tree", Tuning(points), classify=True)
 
 
 def town_forest_classification(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, full_search: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    points: Sequence[Point] = (),
+    full_search: bool = False,
 ) -> DataFrame:
     """Say whether each town's birth rate rose with a tuned random forest."""
-    return _tuned_predictions(TownData.load(spark, data_dir, output_dir), "forest", full_search, classify=True)
+    data = TownData.load(spark, data_dir, output_dir)
+    return _tuned_predictions(data, "forest", Tuning(points, full_search), classify=True)
 
 
 def town_kernel_classification(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, full_search: bool = False
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, points: Sequence[Point] = ()
 ) -> DataFrame:
     """Say whether each town's birth rate rose with a tuned radial-kernel support-vector model."""
-    return _tuned_predictions(TownData.load(spark, data_dir, output_dir), "kernel", full_search, classify=True)
+    data = TownData.load(spark, data_dir, output_dir)
+    return _tuned_predictions(data, "kernel", Tuning(points), classify=True)
 
 
 def town_boosted_classification(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, full_search: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    points: Sequence[Point] = (),
+    full_search: bool = False,
+    max_rounds: int = MAX_ROUNDS,
 ) -> DataFrame:
     """Say whether each town's birth rate rose with tuned gradient-boosted trees."""
-    return _tuned_predictions(TownData.load(spark, data_dir, output_dir), "boosted", full_search, classify=True)
+    data = TownData.load(spark, data_dir, output_dir)
+    return _tuned_predictions(data, "boosted", Tuning(points, full_search, max_rounds), classify=True)
 
 
 def tree_grid_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -213,7 +243,7 @@ def tree_grid_search(spark: SparkSession, data_dir: str, output_dir: str | None
     # R² needs at least two rows in every fold.
     if sum(data.class_sizes) < 2 * FOLDS:
         return small_table(spark, [], schema)
-    search = tune_trees(data.rate_training, FULL_GRIDS.tree, data.seed)
+    search = tune_trees(data.rate_training, FULL_GRIDS["tree"], data.seed)
     space.store.replace("models/town_tree", fit_trees(data.rate_training, search.settings, data.seed).node_table)
     report = [
         (index + 1, point["max_depth"], point["min_leaf"], scores, mean, index == search.winner)
@@ -222,22 +252,22 @@ def tree_grid_search(spark: SparkSession, data_dir: str, output_dir: str | None
     return small_table(spark, report, schema)
 
 
-def _tuned_predictions(data: TownData, kind: str, full_search: bool, classify: bool) -> DataFrame:
+def _tuned_predictions(data: TownData, kind: str, tuning: Tuning, classify: bool) -> DataFrame:
     if not data.can_learn(classify):
         return _no_predictions(data, classify, _SETTING_COLUMNS[kind])
-    return _predictions(data, fit_tuned(data, kind, classify=classify, full_search=full_search), classify)
+    return _predictions(data, fit_tuned(data, kind, tuning, classify=classify), classify, _SETTING_COLUMNS[kind])
 
 
-def _predictions(data: TownData, model: TownModel, classify: bool) -> DataFrame:
+def _predictions(data: TownData, model: TownModel, classify: bool, setting_columns: Sequence[str] = ()) -> DataFrame:
     """Every row's actual value, the model's output and the chosen settings."""
     if classify:
         outputs = {"actual": "rose", "score": "score", "predicted": flag_above("score", model.cutoff)}
     else:
         outputs = {"actual": "birth_rate", "prediction": "score"}
-    settings = {name: literal(value) for name, value in model.settings.items()}
+    settings = {name: f"{kind}({literal(model.settings[name])})" for name, kind in map(str.split, setting_columns)}
     return model.score(data.rows).selectExpr(*ROW_KEY, "split", *named(outputs | settings))
 
 
-def _no_predictions(data: TownData, classify: bool, *setting_columns: str) -> DataFrame:
+def _no_predictions(data: TownData, classify: bool, setting_columns: Sequence[str] = ()) -> DataFrame:
     outputs = "actual int, score double, predicted int" if classify else "actual double, prediction double"
     return small_table(data.spark, [], ", ".join(["year int, town_id string, split string", outputs, *setting_columns]))

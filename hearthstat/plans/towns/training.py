@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import cached_property
 
@@ -24,10 +25,15 @@ FIRST_TRAIN_YEAR = 105
 ROW_KEY = ("year", "town_id")
 
 
-def split_panel(features: DataFrame, first_year: int = FIRST_TRAIN_YEAR, test_year: int = STUDY_YEAR) -> DataFrame:
+def split_panel(
+    features: DataFrame,
+    names: Sequence[str] = TOWN_FEATURES,
+    first_year: int = FIRST_TRAIN_YEAR,
+    test_year: int = STUDY_YEAR,
+) -> DataFrame:
     """The complete rows from ``first_year`` on, with ``test_year`` as the test split and the features as an array."""
     complete = features.where(f"year BETWEEN {first_year} AND {test_year}").dropna()
-    return with_features(complete, TOWN_FEATURES).selectExpr(
+    return with_features(complete, names).selectExpr(
         *IDENTIFIERS, f"IF(year = {test_year}, 'test', 'train') AS split", "birth_rate", "rose", "features"
     )
 
@@ -35,10 +41,11 @@ def split_panel(features: DataFrame, first_year: int = FIRST_TRAIN_YEAR, test_ye
 class TownData:
     """The split panel and what the models derive from it, each computed once and on first use."""
 
-    def __init__(self, features: DataFrame, seed: int = DEFAULT_SEED):
+    def __init__(self, features: DataFrame, seed: int = DEFAULT_SEED, names: Sequence[str] = TOWN_FEATURES):
         self.seed = seed
+        self.names = tuple(names)
         self.spark = features.sparkSession
-        self.rows = checkpoint(split_panel(features))
+        self.rows = checkpoint(split_panel(features, names))
         self.train = self.rows.where("split = 'train'")
         self._scaled: dict[bool, TrainingSet] = {}
 
@@ -55,7 +62,7 @@ class TownData:
     @cached_property
     def moments(self) -> Moments:
         """Moments of the features and the birth rate in the training rows."""
-        return summarise_moments(self.train, TOWN_FEATURES, "birth_rate")
+        return summarise_moments(self.train, self.names, "birth_rate")
 
     @cached_property
     def scaler(self) -> Scaler:
@@ -71,12 +78,13 @@ class TownData:
     def rate_training(self) -> TrainingSet:
         """The training rows, for predicting the birth rate."""
         ranked = sampling.shuffled_rank(self.train, ["split"], ROW_KEY, self.seed)
-        return training_set(checkpoint(ranked), TOWN_FEATURES, "birth_rate", classify=False)
+        return training_set(ranked, self.names, "birth_rate", classify=False, size=sum(self.class_sizes))
 
     @cached_property
     def rise_training(self) -> TrainingSet:
         """The balanced training rows, for predicting whether the birth rate rose."""
-        return training_set(sampling.repeat_rows(self.oversampled), TOWN_FEATURES, "rose", classify=True)
+        balanced = sampling.repeat_rows(self.oversampled)
+        return training_set(balanced, self.names, "rose", classify=True, size=2 * max(self.class_sizes))
 
     def can_learn(self, classify: bool) -> bool:
         """Whether there are training rows; for classification, of both classes."""

@@ -13,16 +13,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthstat.runtime import small_table
-from hearthstat.sources.inputs import SCHEMAS
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run SQL in DuckDB, with the input tables of a folder as views."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            path = Path(data_dir, f"{table}.parquet")
-            if path.exists():
-                connection.execute(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return connection.sql(sql).to_arrow_table()
 
 

@@ -89,6 +89,9 @@ def test_without_rows_there_is_nothing_to_learn_score_or_explain(spark, inputs,
         "sampled_attributions",
         "roc_curve",
         "town_birth_rate_forecast",
+        "town_rise_forecast",
+        "explain_town_rise",
+        "town_attribution_summary",
         "stream_person_scores",
     ):
         assert JOBS[job](spark, empty, str(tmp_path)).isEmpty(), job

@@ -2,8 +2,12 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import DecisionTreeRegressor
 
 from hearthstat.learning import batches, boosting, kernel, linear, trees
+from hearthstat.learning.attribution_reports import gain_ranking
 from hearthstat.learning.diagnostics import split_histogram
 from hearthstat.learning.ensemble import load_ensemble
 from hearthstat.learning.moments import summarise_moments
@@ -39,6 +43,17 @@ def test_summaries_are_merged_in_stages(spark, monkeypatch):
     assert batches.fold_batches(spark.range(0), np.sum) is None
 
 
+def test_large_summaries_reach_the_caller_two_at_a_time(spark):
+    merged_here = []
+
+    def merge(first, second):
+        merged_here.append(second)
+        return first + second
+
+    assert batches.fold_batches(spark.range(8, numPartitions=8), np.sum, merge, batches.MAX_MERGE_BYTES) == 28
+    assert len(merged_here) <= 1
+
+
 def test_moments_match_numpy_despite_large_offsets(spark, features):
     scaled = features * [1e-3, 1, 1e5] + [0, 1e6, 1e6]
     target = features @ [1, 2, 3] + np.sin(9 * features[:, 0])
@@ -112,54 +127,58 @@ def test_shallow_trees_read_off_a_deep_one_score_like_their_own_fits(bowl):
     assert search.settings["max_depth"] == 4 and len(search.fold_scores[0]) == 5
 
 
-@pytest.mark.parametrize("kind", ["tree", "forest", "boosted"])
-def test_node_tables_reproduce_their_models(spark, ring, bowl, kind):
-    for train in (ring, bowl):
-        if kind == "boosted":
-            fitted = boosting.fit_boosting(train, POINT | {"rounds": 3}, seed=1)
-        else:
-            size = {"trees": 4} if kind == "forest" else {}
-            fitted = trees.fit_trees(train, {"max_depth": 3, "min_leaf": 5} | size, seed=1)
-        model = fitted.ensemble
-        cuts = np.concatenate([tree.threshold for tree in model.trees])
-        probes = np.random.default_rng(7).choice(np.r_[cuts, np.nextafter(cuts, -np.inf)], (300, 3))
-        outputs = model.predict(probes)
-        expected = 1 / (1 + np.exp(-outputs)) if kind == "boosted" and train.classify else outputs
-        scored = frame(fitted.score(matrix_rows(spark, probes, outputs))).sort_values("rank")
-        np.testing.assert_allclose(scored.score, expected, atol=1e-12)
-        assert sum(fitted.importances().values()) == pytest.approx(1)
+@pytest.mark.parametrize(
+    ("estimator", "settings"),
+    [
+        (DecisionTreeClassifier, {}),
+        (DecisionTreeRegressor, {}),
+        (trees.ForestClassifier, {"numTrees": 4, "featureSubsetStrategy": "sqrt"}),
+        (trees.ForestRegressor, {"numTrees": 4, "featureSubsetStrategy": "all"}),
+    ],
+)
+def test_node_tables_reproduce_their_models(spark, ring, bowl, estimator, settings):
+    train = ring if hasattr(estimator, "probabilityCol") else bowl
+    fitted = trees.fit_trees(train, {"max_depth": 3, "min_leaf": 5} | ({"trees": 4} if settings else {}), seed=1)
+    as_vector = {"features": array_to_vector("features")}
+    original = estimator(maxDepth=3, minInstancesPerNode=5, seed=1, **settings).fit(train.rows.withColumns(as_vector))
+    reloaded = load_ensemble(fitted.node_table, NAMES)
+    cuts = np.concatenate([tree.threshold for tree in reloaded.trees])
+    probes = np.random.default_rng(7).choice(np.r_[cuts, np.nextafter(cuts, -np.inf)], (300, 3))
+    scored = fitted.score(matrix_rows(spark, probes, reloaded.predict(probes)))
+    scored = original.transform(scored.withColumns(as_vector))
+    expected = vector_to_array("probability")[1] if train.classify else scored.prediction
+    rows = frame(scored.select("label", "score", expected.alias("expected")))
+    np.testing.assert_allclose(rows[["label", "score"]], rows[["expected"] * 2], atol=1e-12)
+    np.testing.assert_allclose(list(fitted.importances().values()), original.featureImportances.toArray(), atol=0.02)
+    assert sum(fitted.importances().values()) == pytest.approx(1)
+
+
+@pytest.mark.parametrize("size", [2, 10, 29])
+def test_forests_of_few_rows_are_bootstrapped_without_empty_trees(spark, features, size):
+    labels = 5 + features[:size, 0]
+    train = training_set(matrix_rows(spark, features[:size], labels), NAMES, "label", classify=False)
+    forest = trees.fit_trees(train, {"max_depth": 3, "min_leaf": 1, "trees": 40}, seed=1).ensemble
+    assert len(forest.trees) == 40 and len({tree.value.tobytes() for tree in forest.trees}) > size
+    assert all(tree.cover[0] for tree in forest.trees)
+    assert labels.min() <= forest.predict(features).min() < forest.predict(features).max() <= labels.max()
+
+
+def test_points_may_set_their_bins_and_waves(bowl):
+    coarse = trees.fit_trees(bowl, {"max_depth": 4, "min_leaf": 1, "max_bins": 3}, seed=1).ensemble.trees[0]
+    assert len(set(coarse.threshold[coarse.feature == 0])) == 2
+    assert len(kernel.fit_kernel(bowl, {"cost": 1, "gamma": 1, "waves": 8}, seed=1).slopes) == 16
 
 
 def test_a_model_with_foreign_features_is_refused(table):
-    with pytest.raises(ValueError, match="height"):
-        load_ensemble(table(SCHEMAS["model_nodes"], [(0, 0, 1, 2, "height", 1.0, 0.0, 2, 1.0)]), NAMES)
-
-
-def test_early_stopping_keeps_the_earliest_best_and_stays_stopped():
-    trace = list(boosting.early_stopping([3, 2, 2, 4, 1], patience=2))
-    assert [step.best_round for step in trace] == [1, 2, 2, 2, 5]
-    assert [step.stopped for step in trace] == [False, False, False, True, True]
-
-
-def test_boosting_search_grows_until_it_stops(spark, features):
-    noise = np.random.default_rng(8).random(len(features)) < 0.5
-    train = training_set(matrix_rows(spark, features, noise), NAMES, "label", classify=True, weight="1 + 3 * label")
-    plan = boosting.BoostingPlan([POINT], max_rounds=1000, patience=2)
-    search = boosting.tune_boosting(train, plan, seed=1, first_attempt=2)
-    (losses,) = search.losses
-    assert len(losses) == search.settings["rounds"] + plan.patience
-
-    def unweighted_loss(fold):
-        model = boosting.fit_boosting(train, POINT | {"rounds": 1}, seed=1, without_fold=fold)
-        rows = frame(model.score(train.rows.where(f"fold = {fold}")))
-        return -np.mean(np.log(np.where(rows.label == 1, rows.score, 1 - rows.score)))
-
-    assert losses[0] == pytest.approx(np.mean([unweighted_loss(fold) for fold in range(5)]))
+    nodes = table(SCHEMAS["model_nodes"], [(0, 0, 1, 2, "height", 1.0, 0.0, 2, 1.0)])
+    for read in (load_ensemble, gain_ranking):
+        with pytest.raises(ValueError, match="height"):
+            read(nodes, NAMES)
 
 
 def test_too_few_rows_to_hold_any_out_still_give_a_model(spark, features):
     train = training_set(matrix_rows(spark, features[:1], [2.0]), NAMES, "label", classify=False)
     points = grid(max_depth=(3, 5), min_leaf=(1,))
     assert train.folds == () and trees.tune_trees(train, points, seed=1).settings == points[0]
-    settings = boosting.tune_boosting(train, boosting.BoostingPlan([POINT], 5, 2), seed=1).settings
-    assert boosting.fit_boosting(train, settings, seed=1).score(train.rows).first().score == 2.0
+    search = boosting.tune_boosting(train, boosting.BoostingPlan([POINT], 5, 2), seed=1)
+    assert search.settings["rounds"] == 1 and search.model.score(train.rows).first().score == 2.0

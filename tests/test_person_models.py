@@ -1,18 +1,18 @@
 """The person study and the jobs around it, on the sample tables."""
 
 import math
-from dataclasses import replace
 
 import numpy as np
 import pytest
 
 from hearthstat.plans import review
 from hearthstat.plans.persons import explanations, scoring, training
-from hearthstat.plans.persons.features import PERSON_FEATURES
+from hearthstat.plans.persons.backtest import person_model_backtest
+from hearthstat.plans.persons.features import PERSON_FEATURES, build_person_features
 from hearthstat.plans.persons.study import person_child_study
 from hearthstat.sources.store import TableStore
 from hearthstat.workspace import Workspace
-from tests.support import frame, pairwise_auc
+from tests.support import assert_same_rows, frame, pairwise_auc
 
 FEATURES = list(PERSON_FEATURES)
 
@@ -37,9 +37,10 @@ def test_the_study_learns_and_publishes_its_model(spark, data_dir, output_dir, p
     assert rescored.score[scored.index].tolist() == scored.score.tolist()
 
 
-def test_the_search_chooses_its_lowest_loss(spark, data_dir, refreshed, monkeypatch):
-    monkeypatch.setattr(training, "ROUTINE_SEARCH", replace(training.ROUTINE_SEARCH, max_rounds=3))
+def test_the_search_ends_by_patience_and_chooses_its_lowest_loss(spark, data_dir, refreshed):
     points = frame(training.person_boosting_search(spark, data_dir, refreshed))
+    assert points.losses.map(len).tolist() == (points.best_round + 50).tolist()
+    assert (points[list(training.FULL_GRID[0])].nunique() > 1).all()
     assert [losses[best - 1] for losses, best in zip(points.losses, points.best_round)] == points.best_loss.tolist()
     assert points[points.chosen].best_loss.tolist() == [np.concatenate(points.losses).min()]
 
@@ -51,6 +52,36 @@ def test_each_village_tests_a_fifth(spark, data_dir, refreshed, persons):
     assert tested.to_dict() == (-(-sizes[sizes > 1] // 5)).to_dict() and len(split) == sizes[sizes > 1].sum()
 
 
+def test_class_counts_follow_the_split(spark, data_dir, refreshed):
+    counts = frame(training.split_within_villages(spark, data_dir, refreshed)).groupby(["split", "have_child"]).size()
+    found = frame(training.person_class_distribution(spark, data_dir, refreshed)).set_index(["split", "have_child"])
+    assert found.row_count.to_dict() == counts.to_dict()
+    assert found.weight["train", 1] == counts["train", 0] / counts["train", 1] and sum(found.weight == 1) == 3
+
+
+def test_the_estimated_roc_area_is_within_its_bound(spark, data_dir, refreshed):
+    scores = frame(scoring.person_scores(spark, data_dir, refreshed))
+    exact = pairwise_auc(scores.have_child.to_numpy(), scores.score.to_numpy())
+    assert scoring.approx_roc_auc(spark, data_dir, refreshed).first()[-1] == pytest.approx(exact, abs=0.002)
+
+
+def test_the_bins_of_a_town_add_up_to_its_report(spark, data_dir, output_dir):
+    key = ["county", "town", "feature"]
+    report = frame(explanations.town_attribution_report(spark, data_dir, output_dir)).set_index(key).sort_index()
+    bins = frame(explanations.town_attribution_summary(spark, data_dir, output_dir))
+    sums = bins.assign(phi=bins.persons * bins.mean_phi).groupby(key)[["persons", "phi"]].sum()
+    assert sums.persons.to_dict() == report.persons.to_dict()
+    np.testing.assert_allclose(sums.phi / sums.persons, report.mean_phi, atol=1e-12)
+
+
+def test_the_backtest_agrees_with_each_years_own_table(spark, data_dir, output_dir):
+    report, store = person_model_backtest(spark, data_dir, output_dir), TableStore(spark, output_dir)
+    by_county = scoring.roc_auc_by_county(spark, data_dir, output_dir)
+    assert_same_rows(report.where("year = 108").select(by_county.columns), by_county)
+    earlier = build_person_features(Workspace(spark, data_dir, output_dir), 107)
+    assert_same_rows(store.read("person_scores_by_year").where("year = 107").select(earlier.columns), earlier)
+
+
 def test_the_baseline_is_at_its_optimum(spark, data_dir, refreshed, persons):
     scores = frame(training.person_logistic_baseline(spark, data_dir, refreshed)).sort_values("person_sn").score
     design = np.c_[np.ones(len(persons)), persons[FEATURES]]

@@ -5,6 +5,10 @@ import re
 import pytest
 
 from hearthstat.cli import find_jobs
+from hearthstat.operators import sampling
+from hearthstat.plans.towns.features import build_town_features
+from hearthstat.sources.inputs import read_input
+from hearthstat.workspace import Workspace
 from tests.support import plan_of
 
 JOBS = find_jobs()
@@ -47,3 +51,16 @@ def test_all_kinds_of_workbook_share_one_scan(spark, tiny_dir):
 
 def test_pages_are_searched_once(spark, tiny_dir):
     assert plan_of(JOBS["directory_page_violations"](spark, tiny_dir)).count("regexp_extract_all") == 1
+
+
+def test_the_village_split_shuffles_persons_once(spark, data_dir, refreshed, monkeypatch, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(sampling, "MIN_SLICE_ROWS", 20)
+    plan = plan_of(JOBS["split_within_villages"](spark, data_dir, refreshed))
+    assert plan.count("Exchange hashpartitioning") == 1 and "SortMergeJoin" not in plan and "_offset" in plan
+
+
+def test_town_features_read_the_villages_once(spark, data_dir, refreshed, monkeypatch):
+    space, read = Workspace(spark, data_dir, refreshed), []
+    monkeypatch.setattr(space, "input", lambda table: read.append(table) or read_input(spark, data_dir, table))
+    assert "demographic" not in plan_of(build_town_features(space)) and read.count("demographic") == 1

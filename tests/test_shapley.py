@@ -9,8 +9,9 @@ from hearthstat.learning.attribution_reports import waterfall
 from hearthstat.learning.ensemble import Tree, TreeEnsemble
 from hearthstat.learning.kernel import KernelModel
 from hearthstat.learning.linear import LinearModel
-from hearthstat.learning.sampled_shapley import explain_any
+from hearthstat.learning.sampled_shapley import explain_any, explain_calls
 from hearthstat.learning.shapley import explain_kernel, explain_linear, explain_trees
+from hearthstat.plans.towns.explanations import DEFAULT_DRAWS
 from tests.support import frame, matrix_rows, tuples
 
 NAMES = tuple("abcde")
@@ -91,6 +92,19 @@ def test_kernel_values_use_every_background_row(rows, matrix):
         assert row.base + sum(row.phi) == pytest.approx(row.score)
 
 
+def test_call_values_are_close_to_exact_at_the_default_draws(rows, matrix):
+    generator = np.random.default_rng(11)
+    model = KernelModel(generator.normal(0, 0.3, (len(NAMES), 16)), generator.normal(size=32), 0.0)
+    model = KernelModel(model.frequencies, model.slopes, -np.quantile(model.predict(matrix), 0.4))
+    errors = []
+    for row in explain_calls(model, model.score(rows), ["rank"], rows, DEFAULT_DRAWS, seed=1).collect():
+        expected = exact_shapley(lambda known: np.mean(model.predict(np.where(known, row.features, matrix)) > 0))
+        errors.append(row.phi - expected)
+        assert row.base == 0.6 and row.base + sum(row.phi) == pytest.approx(float(row.score > 0))
+    assert len(errors) == len(matrix) and np.abs(errors).mean() < 0.04 and np.abs(errors).max() < 0.2
+    assert np.abs(np.mean(errors, axis=0)).max() < 0.02
+
+
 def test_sampled_values_converge_and_agree_for_both_kinds_of_model(ensemble, rows):
     baseline = np.ones(len(NAMES))
     in_batches, as_rows = (

@@ -1,18 +1,24 @@
 """The town models on the sample tables, by held-out accuracy and by the laws of their outputs."""
 
-from dataclasses import replace
-
 import numpy as np
 import pytest
 
 from hearthstat.learning.tuning import grid
+from hearthstat.operators.columns import derive
 from hearthstat.plans.towns import explanations, models, sales, studies, training
-from hearthstat.plans.towns.features import TOWN_FEATURES
-from hearthstat.plans.towns.forecast import town_birth_rate_forecast
+from hearthstat.plans.towns.features import OPTIONAL_FEATURES, TOWN_FEATURES, town_features_extended
+from hearthstat.plans.towns.forecast import town_birth_rate_forecast, town_rise_forecast
 from hearthstat.sources.store import TableStore
 from tests.support import frame
 
 KEY = ["year", "town_id"]
+# For laws that hold at any model size. The studies run the real grids.
+SMALL = {
+    "tree": {"points": grid(max_depth=(3, 5), min_leaf=(10,))},
+    "forest": {"points": grid(max_depth=(3, 5), min_leaf=(5,), trees=(8,))},
+    "kernel": {"points": grid(cost=(1, 16), gamma=(2**-4,))},
+    "boosted": {"points": models.ROUTINE_GRIDS["boosted"][:2], "max_rounds": 5},
+}
 
 
 @pytest.fixture(scope="module")
@@ -20,22 +26,23 @@ def panel(spark, data_dir, refreshed):
     return frame(training.split_by_period(spark, data_dir, refreshed)).sort_values(KEY, ignore_index=True)
 
 
-@pytest.fixture
-def small_ensembles(monkeypatch):
-    """For laws that hold at any model size. The studies below run the real grids."""
-    routine = models.ROUTINE_GRIDS
-    forest = grid(max_depth=(3, 5), min_leaf=(5,), trees=(8,))
-    monkeypatch.setattr(
-        models, "ROUTINE_GRIDS", replace(routine, forest=forest, boosted=replace(routine.boosted, max_rounds=3))
-    )
-
-
 def assert_adds_up(cells, key, total):
     rows = cells.groupby(key)
     assert (rows.size() == len(TOWN_FEATURES)).all() and cells.base.nunique() == 1
     np.testing.assert_allclose(rows.phi.sum() + rows.base.first(), rows[total].first(), atol=1e-9)
 
 
+def assert_chosen_point(settings, options):
+    (chosen,) = settings.drop_duplicates().to_dict("records") or [{}]
+    if "max_rounds" in options:
+        assert 1 <= chosen.pop("rounds") <= options["max_rounds"]
+    assert list(chosen.items()) in [list(point.items()) for point in options.get("points", [{}])]
+
+
+def mean_recall(rows, actual):
+    return (rows.predicted == rows[actual]).groupby(rows[actual]).mean().mean()
+
+
 def test_every_regressor_beats_the_training_mean(spark, output_dir, panel):
     compared = frame(studies.town_birth_rate_study(spark, "no inputs are needed", output_dir))
     guess = panel[panel.split == "train"].birth_rate.mean()
@@ -69,11 +76,11 @@ def test_least_squares_and_its_error(spark, data_dir, refreshed, panel):
 
 def test_the_forecast_beats_the_training_mean_a_year_ahead(spark, data_dir, refreshed, panel):
     rows = dict(list(frame(town_birth_rate_forecast(spark, data_dir, refreshed)).groupby("split")))
-    test, outcomes = rows["test"], rows["test"].next_birth_rate
-    assert (test.forecast - outcomes).abs().mean() < (rows["train"].next_birth_rate.mean() - outcomes).abs().mean()
-    assert rows["ahead"].next_birth_rate.isna().all() and len(rows["ahead"]) >= sum(panel.split == "test")
+    test, outcomes = rows["test"], rows["test"].actual
+    assert (test.forecast - outcomes).abs().mean() < (rows["train"].actual.mean() - outcomes).abs().mean()
+    assert rows["forecast"].actual.isna().all() and len(rows["forecast"]) >= sum(panel.split == "test")
     later = test.merge(panel[panel.split == "test"], on="town_id")
-    assert later.next_birth_rate.tolist() == later.birth_rate_y.tolist()
+    assert later.actual.tolist() == later.birth_rate_y.tolist()
 
 
 def test_a_tree_predicts_the_training_mean_of_each_leaf(spark, data_dir, refreshed):
@@ -83,18 +90,76 @@ def test_a_tree_predicts_the_training_mean_of_each_leaf(spark, data_dir, refresh
     np.testing.assert_allclose(leaves.mean(), leaves.mean().index)
 
 
-@pytest.mark.parametrize(
-    ("job", "cutoff", "chosen"),
-    [
-        (models.town_logistic_classification, 0.5, []),
-        (models.town_kernel_classification, 0.0, ["cost", "gamma"]),
-        (models.town_forest_classification, 0.5, ["max_depth", "min_leaf", "trees"]),
-    ],
-)
-def test_classifier_jobs_score_every_row_once(spark, data_dir, output_dir, panel, small_ensembles, job, cutoff, chosen):
-    rows = frame(job(spark, data_dir, output_dir)).sort_values(KEY)
-    assert rows.actual.tolist() == panel.rose.tolist() and (rows.predicted == (rows.score > cutoff)).all()
-    assert rows.columns[6:].tolist() == chosen and (rows[chosen].nunique() == 1).all()
+@pytest.mark.parametrize("kind", ["logistic", *SMALL])
+def test_classifier_jobs_score_every_row_once(spark, data_dir, output_dir, panel, kind):
+    job, options = getattr(models, f"town_{kind}_classification"), SMALL.get(kind, {})
+    rows = frame(job(spark, data_dir, output_dir, **options)).sort_values(KEY)
+    assert rows.actual.tolist() == panel.rose.tolist()
+    assert (rows.predicted == (rows.score > (0 if kind == "kernel" else 0.5))).all()
+    assert_chosen_point(rows.iloc[:, 6:], options)
+    assert mean_recall(rows[rows.split == "test"], "actual") > 0.55
+
+
+@pytest.mark.parametrize("kind", ["forest", "kernel", "boosted"])
+def test_regression_jobs_predict_every_row_once(spark, data_dir, refreshed, panel, kind):
+    job = getattr(models, f"town_{kind}_regression")
+    rows = frame(job(spark, data_dir, refreshed, **SMALL[kind])).sort_values(KEY)
+    assert rows.actual.tolist() == panel.birth_rate.tolist()
+    assert_chosen_point(rows.iloc[:, 5:], SMALL[kind])
+    test, guess = rows[rows.split == "test"], rows[rows.split == "train"].actual.mean()
+    assert (test.prediction - test.actual).abs().mean() < (guess - test.actual).abs().mean()
+
+
+def test_test_labels_influence_no_model(spark, refreshed):
+    features = TableStore(spark, refreshed).read("town_features")
+    changed = derive(features, birth_rate="IF(year = 108, 99, birth_rate)", rose="IF(year = 108, 1 - rose, rose)")
+    both = [training.TownData(table) for table in (features, changed)]
+    for kind, classify in (("forest", False), ("kernel", True), ("boosted", False)):
+        first, second = (models.fit_tuned(data, kind, models.Tuning(**SMALL[kind]), classify=classify) for data in both)
+        assert first.settings == second.settings
+        np.testing.assert_allclose(*(frame(model.score(both[0].rows)).score for model in (first, second)), atol=1e-9)
+
+
+def test_routine_grids_vary_every_setting_within_the_full_ones():
+    for kind, points in models.ROUTINE_GRIDS.items():
+        assert [point for point in models.FULL_GRIDS[kind] if point in points] == points
+        assert all(len({point[name] for point in points}) > 1 for name in points[0])
+
+
+def test_the_optional_features_are_compared_on_the_same_rows(spark, data_dir, output_dir, panel):
+    points = models.ROUTINE_GRIDS["boosted"][1:3]
+    rows = frame(studies.town_extended_study(spark, data_dir, output_dir, points=points)).sort_values(KEY)
+    complete = panel.merge(frame(town_features_extended(spark, data_dir, output_dir))).dropna().sort_values(KEY)
+    features, train = np.c_[np.stack(complete.features), complete[list(OPTIONAL_FEATURES)]], complete.split == "train"
+    design = np.c_[np.ones(len(features)), (features - features.mean(axis=0)) / features.std(axis=0)]
+    for name, columns in (("core_linear", design[:, :24]), ("extended_linear", design)):
+        expected = columns @ np.linalg.lstsq(columns[train], complete.birth_rate[train])[0]
+        np.testing.assert_allclose(rows[name], expected, atol=1e-8)
+    test, guess = rows[rows.split == "test"], complete.birth_rate[train].mean()
+    assert (test.extended_boosted - test.actual).abs().mean() < (guess - test.actual).abs().mean()
+    assert (rows.rounds_tried == rows.rounds + 20).all()
+    assert TableStore(spark, output_dir).read("town_extended_study/importances").count() == 33
+
+
+def test_next_years_rise_is_forecast_from_balanced_years(spark, data_dir, output_dir):
+    rates = frame(town_birth_rate_forecast(spark, data_dir, output_dir))
+    rows = frame(town_rise_forecast(spark, data_dir, output_dir)).merge(rates, how="outer", validate="1:1")
+    known = rows[rows.split != "forecast"]
+    assert len(rows) == len(rates) and rows.will_rise.count() == len(known) and rows.score.notna().all()
+    assert (known.will_rise == (known.actual > known.birth_rate)).all()
+    assert ((rows.copies > 0) == (rows.split == "train")).all()
+    assert rows.groupby("will_rise").copies.sum().nunique() == 1
+    assert mean_recall(rows[rows.split == "test"], "will_rise") > 0.6
+
+
+def test_each_test_towns_rise_is_explained(spark, data_dir, output_dir, panel):
+    cells = frame(explanations.explain_town_rise(spark, data_dir, output_dir))
+    assert_adds_up(cells, "town_id", "margin")
+    towns, test = cells.groupby("town_id").first(), panel[panel.split == "test"].set_index("town_id")
+    assert (towns.actual == "出生率增加").to_dict() == (test.rose == 1).to_dict()
+    assert ((towns.predicted == "出生率增加") == (towns.margin > 0)).all() and mean_recall(towns, "actual") > 0.55
+    assert explanations.explain_town_rise(spark, data_dir, output_dir, town_ids=[test.index[0]]).count() == 23
+    assert frame(TableStore(spark, output_dir).read("explain_town_rise/shapley_summary")).towns.sum() == len(cells)
 
 
 def test_the_grid_search_chooses_its_best_row(spark, data_dir, output_dir):
@@ -116,21 +181,26 @@ def test_balanced_rows_are_the_background_of_the_logistic_values(spark, data_dir
     np.testing.assert_allclose(cells.phi, cells.coefficient * (cells.feature_value - cells.background))
 
 
-@pytest.mark.parametrize("job", [explanations.town_forest_attributions, explanations.kernel_model_attributions])
-def test_training_rows_are_explained_once_each(spark, data_dir, refreshed, panel, small_ensembles, job):
-    cells = frame(job(spark, data_dir, refreshed))
-    assert_adds_up(cells, KEY, "score")
+@pytest.mark.parametrize("kind", ["forest", "kernel"])
+def test_training_rows_are_explained_once_each(spark, data_dir, refreshed, panel, kind):
+    if kind == "forest":
+        cells = frame(explanations.town_forest_attributions(spark, data_dir, refreshed, **SMALL[kind]))
+        assert_adds_up(cells, KEY, "score")
+    else:
+        cells = frame(explanations.kernel_model_attributions(spark, data_dir, refreshed, **SMALL[kind]))
+        assert_adds_up(cells, KEY, "predicted")
+        assert_adds_up(cells.assign(phi=cells.score_phi, base=cells.score_base), KEY, "score")
     assert cells.feature_value.sum() == pytest.approx(np.stack(panel[panel.split == "train"].features).sum())
 
 
-def test_the_towns_with_the_highest_rates_are_explained(spark, data_dir, refreshed, panel, small_ensembles):
-    cells = frame(explanations.explain_town_predictions(spark, data_dir, refreshed))
+def test_the_towns_with_the_highest_rates_are_explained(spark, data_dir, refreshed, panel):
+    cells = frame(explanations.explain_town_predictions(spark, data_dir, refreshed, **SMALL["boosted"]))
     assert_adds_up(cells, "town_id", "prediction")
     assert set(cells.town_id) == set(panel[panel.split == "test"].nlargest(10, "birth_rate").town_id)
 
 
-def test_marriages_matter_to_both_forests(spark, data_dir, refreshed, small_ensembles):
-    forests = frame(explanations.forest_importance(spark, data_dir, refreshed)).groupby("model")
+def test_marriages_matter_to_both_forests(spark, data_dir, refreshed):
+    forests = frame(explanations.forest_importance(spark, data_dir, refreshed, **SMALL["forest"])).groupby("model")
     np.testing.assert_allclose(forests.importance.sum(), [1, 1])
     assert all("married_rate" in rows.nlargest(5, "importance").feature.tolist() for _, rows in forests)
 
