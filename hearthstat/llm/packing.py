@@ -11,13 +11,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, pre_tokenizers
 
 from hearthstat.llm.configuration_lp import Configuration, plan_packing
 from hearthstat.llm.draws import row_draw, separate_repeats, shared_draws
 from hearthstat.llm.frames import Carried, or_empty
+from hearthstat.llm.json_tokenizer import JsonTokenizer
 from hearthstat.llm.staging import Staging, store
-from hearthstat.llm.token_memo import TOKEN_ID, SharedVocabulary, encode_by_chunks, pack_ids
+from hearthstat.llm.token_memo import TOKEN_ID
 from hearthstat.llm.words import use_small_batches
 from hearthstat.operators.sampling import shuffled_rank
 from hearthstat.runtime import small_table
@@ -33,7 +33,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str | Path, capacity: int, end_i
     shorter. A null or empty text is ``end_id`` alone, and a repeated row gives its pieces again.
     """
     use_small_batches(docs.sparkSession)
-    vocabulary = SharedVocabulary(docs.sparkSession, Tokenizer.from_file(str(tokenizer_path)))
+    tokenizer = JsonTokenizer(docs.sparkSession, tokenizer_path)
     end, width = np.array(end_id, TOKEN_ID).tobytes(), TOKEN_ID.itemsize
 
     def pieces(ids: bytes) -> list[tuple[int, int, bytes]]:
@@ -43,21 +43,8 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str | Path, capacity: int, end_i
 
     @F.arrow_udf("array<struct<start: bigint, length: bigint, ids: binary>>")
     def tokenized_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer, memo = vocabulary.open()
-        tokenizer.encode_special_tokens = True
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
         kind = pa.list_(pa.struct({"start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}))
-
-        def tokenize(chunks: list[bytes]) -> pa.Array:
-            texts = [chunk.decode(errors="replace") for chunk in chunks]
-            return pack_ids([found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
-
-        for texts in batches:
-            if _splits_like_byte_level(tokenizer):
-                encoded = encode_by_chunks(texts, tokenize, memo)
-            else:
-                encoded = tokenize(texts.to_pylist())
+        for encoded in tokenizer.encode(batches):
             yield pa.array([pieces(ids + end) for ids in encoded.to_pylist()], kind)
 
     inputs = Carried(docs)
@@ -111,9 +98,3 @@ def _places(plan: Counter[Configuration]) -> Iterator[tuple[int, ...]]:
             ranked[size] += uses * copies
             offset += uses * size
         first_sequence += copies
-
-
-def _splits_like_byte_level(tokenizer: Tokenizer) -> bool:
-    split = tokenizer.pre_tokenizer
-    plain = isinstance(split, pre_tokenizers.ByteLevel) and split.use_regex and not split.add_prefix_space
-    return plain and tokenizer.normalizer is None

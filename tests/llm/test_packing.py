@@ -8,6 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from hearthstat.llm.configuration_lp import best_configuration, best_fit, plan_packing, solve_covering
+from hearthstat.llm.json_tokenizer import plain_encoding
 from hearthstat.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from hearthstat.llm.queries import PACKING_TOKENIZER, sequence_packing
 from hearthstat.llm.token_memo import tokenizer_file
@@ -66,6 +67,15 @@ def test_plans_hold_every_piece_with_little_waste(low, high, waste):
     assert plan.total() <= best_fit(np.bincount(lengths, minlength=129), Counter()).total()
 
 
+def test_merge_ranks_give_the_ids_of_the_tokenizer_file(tiny_dir):
+    tokenizer, chance = Tokenizer.from_file(str(tokenizer_file(PACKING_TOKENIZER))), np.random.default_rng(0)
+    texts = [f"a{letter}1{letter} {letter}{letter}.{letter}'s  {letter}" for letter in map(chr, range(0x240))]
+    texts += [tokenizer.decode(ids) for ids in chance.integers(256, 50_000, (50, 200)).tolist()]
+    texts += [text for (text,) in sample(tiny_dir, "documents", "text")]
+    expected = [found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    assert list(map(plain_encoding(tokenizer).encode_ordinary, texts)) == expected
+
+
 @pytest.mark.parametrize("file", [PACKING_TOKENIZER, "word_bpe_49k.json"])
 def test_odd_documents_come_back_out_of_their_sequences(documents, file):
     texts = [*ODD_TEXTS, "<|endoftext|>", prose(0, 5000), *(" a" * words for words in (30, 31, 32, 63))]
