@@ -87,8 +87,8 @@ def _isolated_texts(texts: DataFrame, shingle_words: int, similarity: Fraction)
         for batch in batches:
             sets, sizes = _shingle_sets(batch["text"], shingle_words, probed)
             owners = np.repeat(np.arange(len(sets)), list(map(len, sets)))
-            shingles = np.concatenate(sets).view(np.int64)
-            yield pa.record_batch({"shingle": shingles, "text_id": batch["text_id"].take(owners), "size": sizes[owners]})
+            shingles, text_ids = np.concatenate(sets).view(np.int64), batch["text_id"].take(owners)
+            yield pa.record_batch({"shingle": shingles, "text_id": text_ids, "size": sizes[owners]})
 
     rows = texts.select("text_id", "text").mapInArrow(probes, "shingle long, text_id long, size long")
     own = lone_rows(rows, "shingle").groupBy("text_id", "size").count()
@@ -113,7 +113,8 @@ def _segments(texts: DataFrame, shingle_words: int, fragments: int) -> DataFrame
                 }
             )
 
-    return texts.select("text_id", "text").mapInArrow(cut, "text_id long, size long, fragment int, shingles array<long>")
+    schema = "text_id long, size long, fragment int, shingles array<long>"
+    return texts.select("text_id", "text").mapInArrow(cut, schema)
 
 
 def _components(segments: DataFrame, similarity: Fraction, fragments: int, staging: Staging) -> DataFrame:

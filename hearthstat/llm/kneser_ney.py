@@ -32,7 +32,7 @@ WEIGHT_SCALE = 2**20
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Stored tables of the ``weight`` of each ``gram``, and of each ``lang`` with the ``base`` that every token adds."""
+    """Stored tables: the ``weight`` of each ``gram``, and each ``lang`` with the ``base`` that every token adds."""
 
     order: int
     weights: DataFrame
@@ -48,7 +48,8 @@ def gram_keys(texts: pa.Array, language_hashes: pa.Array, order: int) -> tuple[n
     places = places_within(sizes)
     tokens = np.where(places == 0, START, END)
     tokens[(places > 0) & (np.roll(places, -1) > 0)] = words.hashes()
-    keys, grams = np.empty((order, len(tokens)), np.uint64), np.repeat(language_hashes.to_numpy().view(np.uint64), sizes)
+    keys = np.empty((order, len(tokens)), np.uint64)
+    grams = np.repeat(language_hashes.to_numpy().view(np.uint64), sizes)
     for back in range(order):
         grams = mix(grams * GOLDEN + np.where(places >= back, np.roll(tokens, back), START))
         keys[back] = grams >> (64 - GRAM_BITS)

@@ -66,7 +66,8 @@ def line_chunks(rows: DataFrame, window: int, divisor: int) -> DataFrame:
         earlier = f"slice(array_repeat(0L, {lag}) || hashes, 1, size(hashes))"
         rolling = f"zip_with({rolling}, {earlier}, (total, line) -> (total * {BASE} + line) % {MODULUS})"
     hashed = derive(rows, hashes=f"transform(lines, line -> pmod(xxhash64(line), {MODULUS}))")
-    marked = derive(hashed, hits=f"slice(transform({rolling}, h -> h % {divisor} = 0), 1, greatest(size(lines) - 2, 0))")
+    hits = f"transform({rolling}, h -> h % {divisor} = 0)"
+    marked = derive(hashed, hits=f"slice({hits}, 1, greatest(size(lines) - 2, 0))")
     first_hits = "zip_with(hits, array_prepend(hits, true), (hit, previous) -> hit AND NOT previous)"
     cut = derive(marked, cuts=f"array_compact(transform({first_hits}, (ends, line) -> IF(ends, line + 1, NULL)))")
     spans = """zip_with(array_prepend(cuts, 0), array_append(cuts, size(lines)), (start, stop) ->

@@ -96,7 +96,8 @@ def _level() -> Column:
 
 def _quantile_levels(scores: DataFrame, quantile: float) -> DataFrame:
     """Each language's quantile, from a histogram of all its documents with a few thousand levels."""
-    levels = scores.where("loss IS NOT NULL").groupBy("lang", _level().alias("level")).agg(F.sum("count").alias("count"))
+    judged = scores.where("loss IS NOT NULL")
+    levels = judged.groupBy("lang", _level().alias("level")).agg(F.sum("count").alias("count"))
     language = Window.partitionBy("lang")
     share = F.sum("count").over(language.orderBy("level")) / F.sum("count").over(language)
     reached = levels.withColumn("share", share).where(F.col("share") >= quantile)
@@ -171,4 +172,5 @@ def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             places = np.searchsorted(known[:-1], grams)
             counts, sums = np.bincount(senders), np.bincount(senders, weights[places] * (known[places] == grams))
             keys = pa.array(np.frombuffer(message["payload"], TEXT_KEY).tolist(), pa.binary())
-            yield pa.record_batch({"key": keys, "grams": counts[counts > 0], "weight": sums[counts > 0].astype(np.int64)})
+            asked = counts > 0
+            yield pa.record_batch({"key": keys, "grams": counts[asked], "weight": sums[asked].astype(np.int64)})

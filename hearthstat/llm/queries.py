@@ -46,7 +46,10 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     ranks = read_ranks(tokenizer_file(RANK_FILE, tokenizer_dir))
     encoded = encode_texts(read_table(spark, data_dir, "documents"), ranks).select("doc_id", "ids")
     return decode_ids(encoded, ranks).selectExpr(
-        "doc_id", "length(ids) div 4 AS n_tokens", "sha2(ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
+        "doc_id",
+        "length(ids) div 4 AS n_tokens",
+        "sha2(ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 

@@ -213,7 +213,8 @@ def _removed_spans(segments: DataFrame, earliest: DataFrame, min_bytes: int) ->
         return runs.selectExpr("text_id", f"stack(2, start, {sign}, stop, {-sign}) AS (place, change)")
 
     suspects = derive(segments, stop=f"start + length(symbols) - {min_bytes - 1}")
-    changes = edges(suspects, 1).union(edges(earliest, -1)).groupBy("text_id", "place").agg(F.sum("change").alias("net"))
+    all_edges = edges(suspects, 1).union(edges(earliest, -1))
+    changes = all_edges.groupBy("text_id", "place").agg(F.sum("change").alias("net"))
     # Runs of repeated windows open and close in turn. A close moves past the last window's bytes, and is dropped
     # together with the next opening if it reaches that.
     along = Window.partitionBy("text_id").orderBy("place")

@@ -36,7 +36,8 @@ def edited(text, chance, edits, vocabulary=10**9):
 
 def test_families_chains_and_odd_rows(documents, either_join):
     chance, words, long_text = random.Random(7), prose(1, 300).split(), prose(2, 30_000)
-    texts = [*ODD_TEXTS, *ODD_TEXTS, "Two  WORDS", "two\nwords", "two words more", "É", "é", long_text, f"{long_text} x"]
+    texts = [*ODD_TEXTS, *ODD_TEXTS, "Two  WORDS", "two\nwords", "two words more", "É", "é"]
+    texts += [long_text, f"{long_text} x"]
     texts += [edited(prose(family, 80), chance, chance.randint(0, 3)) for family in range(10, 16) for _ in range(12)]
     texts += [" ".join(words[start : start + 100]) for start in range(0, 80, 8)]
     texts += [prose(3, size) for size in (44, 54)] + [prose(4, size) for size in (43, 54)]

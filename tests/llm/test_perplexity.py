@@ -69,7 +69,8 @@ def test_sharded_sums_equal_the_recursion(table, with_clashes, either_join, monk
     trusted = [(n, "en" if n % 3 else None, skewed_text(n, 40)) for n in range(40)] + [(40, "en", None)]
     textbook = {lang: TextbookModel([t for _, own, t in trusted if own == lang and t], 3) for lang in ("en", None)}
     texts = [*ODD_TEXTS, prose(0, 30), skewed_text(99, 2000), *(skewed_text(n, n) for n in range(30, 50))]
-    rows = [(n, lang, text) for n, text in enumerate(texts) for lang in ("en", None, "xx")] + [(None, "en", "w1 w2")] * 3
+    rows = [(n, lang, text) for n, text in enumerate(texts) for lang in ("en", None, "xx")]
+    rows += [(None, "en", "w1 w2")] * 3
 
     model = train_on_trusted(table(TEXTS, trusted * 2), training_bytes=None)
     result = carried(filter_by_perplexity(with_clashes(TEXTS, rows), model, keep_quantile=0.75, max_passes=2))
