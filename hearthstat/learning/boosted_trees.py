@@ -49,7 +49,7 @@ class Wave(NamedTuple):
         return self.values.shape[2].bit_length() - 1
 
     def leaves(self, tree: int, bins: np.ndarray) -> np.ndarray:
-        """The leaf of each fit and row in one round's trees, counted on through the fits. ``bins`` is features by rows."""
+        """Each fit's leaf for each row in one round, counted on through the fits. ``bins`` is features by rows."""
         (fits, size), rows = self.values.shape[1:], np.arange(bins.shape[1])
         starts, node, column_starts = np.arange(fits)[:, None] * size, 1, self.feature[tree] * len(rows)
         for _ in range(self.depth):

@@ -117,7 +117,7 @@ def select_cohort(records: DataFrame, year: int | None = STUDY_YEAR) -> DataFram
 
 
 class AreaFeatures:
-    """The village and county features of one year, or of all for None, ready to be attached to any number of cohorts."""
+    """The village and county features of one year, or of all for None, ready to be attached to cohorts."""
 
     def __init__(self, space: Workspace, year: int | None = STUDY_YEAR):
         by_year = _year_key(year)

@@ -20,7 +20,7 @@ def test_rank_equals_that_of_one_sort_per_group(spark, many_partitions):
 
 def test_one_huge_group_is_ranked_by_many_tasks(spark, many_partitions):
     ranked = sampling.shuffled_rank(spark.range(9000).selectExpr("id", "id div 9000 AS g"), ["g"], ["id"], 5)
-    assert frame(ranked.groupBy(F.spark_partition_id()).agg(F.count("rank").alias("n"))).n.max() < 4500
+    assert frame(ranked.select("rank", F.spark_partition_id().alias("task"))).task.value_counts().max() < 4500
 
 
 def test_split_rounds_up_and_leaves_out_single_rows(table):
