@@ -22,6 +22,8 @@ from hearthstat.operators.aggregates import roll_up
 
 # One bit for each column of a row that has a cell, so that repeated cells count once.
 _COLUMNS_PRESENT = "bit_or(shiftleft(1L, col_no))"
+# What is shuffled of a cell once its file name has given the report and the year.
+_IDENTIFIED_CELL = ("report", "year", "sheet_no", "sheet_name", "row_no", "col_no", "cell_text")
 
 
 @dataclass(frozen=True)
@@ -53,7 +55,7 @@ class Layout:
     """Where one kind of report keeps its figures. Conditions and values are SQL over a cell.
 
     Attributes:
-        applies_to: Condition on the file or sheet name.
+        applies_to: Condition on the file or sheet name. Lines, areas and measures cannot depend on the file name.
         region: Condition for the cells that are read at all.
         line: ``row_no`` if each area has a row, ``col_no`` if each has a column.
         area_cell: Condition for the cell that names a line's area.
@@ -84,11 +86,14 @@ class Layout:
             raise ValueError("a check either counts complete rows or shows a cell")
 
 
-def read_figures(cells: DataFrame, layouts: Sequence[Layout], workbook: Sequence[str] = ()) -> DataFrame:
+def read_figures(
+    cells: DataFrame, layouts: Sequence[Layout], workbook: Sequence[str] = (), drop_repeats: bool = False
+) -> DataFrame:
     """The cells of every area's line in the workbooks that pass: ``report, year, area, measure, figure``.
 
     ``workbook`` names the columns that tell apart workbooks of the same report and year. The cell that
     ``names_area`` is included, so an area without any figure is still there. Non-numbers are null figures.
+    ``drop_repeats`` costs a second shuffle, and keeps a workbook that was delivered very often from swamping a task.
     """
     issue = ", ".join([*workbook, "year", "report"])
     line = f"OVER (PARTITION BY {issue}, sheet_no, line)"
@@ -96,7 +101,8 @@ def read_figures(cells: DataFrame, layouts: Sequence[Layout], workbook: Sequence
     row_measure = f"max(row_measure) OVER (PARTITION BY {issue}, sheet_no, row_no)" if labelled else "NULL"
     in_region = " OR ".join(f"({layout.applies_to}) AND ({layout.region})" for layout in layouts)
     required = _per_report(layouts, lambda layout: f"{layout.check.times} * size({layout.check.sheets})")
-    by_workbook = _identify(cells.where(in_region), layouts).repartition(*workbook, "year")
+    narrow = _identify(cells.where(in_region), layouts).select(*workbook, *_IDENTIFIED_CELL)
+    by_workbook = (narrow.distinct() if drop_repeats else narrow).repartition(*workbook, "year")
     return (
         _describe(by_workbook, layouts, workbook, "line", "area", "measure", "row_measure", "as_expected")
         .selectExpr(

@@ -21,10 +21,10 @@ FIGURES_TABLE = "report_figures"
 REJECTED_TABLE = "rejected/report_reissues"
 
 
-def tidy_figures(cells: DataFrame, workbook: Sequence[str] = ISSUE) -> DataFrame:
+def tidy_figures(cells: DataFrame, workbook: Sequence[str] = ISSUE, drop_repeats: bool = False) -> DataFrame:
     """One row per workbook, report, year, area and measure, for workbooks of all five kinds."""
-    figures = derive(read_figures(cells, ALL_LAYOUTS, workbook), area=repair_name("area", RENAMED_COUNTIES))
-    return long_figures(figures, ALL_LAYOUTS, workbook)
+    figures = read_figures(cells, ALL_LAYOUTS, workbook, drop_repeats)
+    return long_figures(derive(figures, area=repair_name("area", RENAMED_COUNTIES)), ALL_LAYOUTS, workbook)
 
 
 def check_reissues(cells: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def tidy_report_reissues(spark: SparkSession, data_dir: str, output_dir: str | N
     space = Workspace(spark, data_dir, output_dir)
     cells = space.input("report_reissues")
     space.store.replace(REJECTED_TABLE, failed_sheets(check_reissues(cells)))
-    return _reissued_figures(cells)
+    return tidy_figures(cells, drop_repeats=True)
 
 
 def merge_report_reissues(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -83,17 +83,12 @@ def merge_report_reissues(spark: SparkSession, data_dir: str, output_dir: str |
     stored = space.stored_once(FIGURES_TABLE, lambda: _original_figures(space))
     cells = space.input("report_reissues")
     results = {
-        FIGURES_TABLE: merge_figures(stored, _reissued_figures(cells)),
+        FIGURES_TABLE: merge_figures(stored, tidy_figures(cells, drop_repeats=True)),
         REJECTED_TABLE: failed_sheets(check_reissues(cells)),
     }
     return space.store_all(results)[FIGURES_TABLE]
 
 
-def _reissued_figures(cells: DataFrame) -> DataFrame:
-    # Dropping repeats first keeps a workbook that was delivered very often from swamping one task.
-    return tidy_figures(cells.distinct())
-
-
 def _original_figures(space: Workspace) -> DataFrame:
     return tidy_figures(space.input("report_cells"), ["file_name"]).selectExpr(
         *INDICATOR, "figure", "bigint(NULL) AS workbook_id", "date(NULL) AS issued_on", "figure AS original_figure"

@@ -11,7 +11,7 @@ from hearthstat.plans.directory.postal import postal_codes
 from hearthstat.plans.reports.layouts import KINDERGARTEN, LABOR_AGE_BAND_COLUMNS
 from hearthstat.plans.reports.tidy import COUNTY_YEAR, LABOR_TABLE, MOTHER_AGE_SHEETS
 from hearthstat.plans.towns.counties import county_facts
-from hearthstat.plans.towns.panel import COUNTS, STUDY_YEAR, TOWN_YEAR, keyed_villages, town_measures
+from hearthstat.plans.towns.panel import COUNTS, STUDY_YEAR, TOWN_YEAR, keyed_villages, town_measures, up_to_year
 from hearthstat.runtime import checkpoint, concurrently
 from hearthstat.sources.store import TableStore
 from hearthstat.workspace import Workspace
@@ -48,8 +48,7 @@ def town_mart(
     """Roll villages up to eleven sums per town and year, numbered in the order of postal codes."""
     space = Workspace(spark, data_dir, output_dir)
     towns = (
-        town_measures(space.input("demographic"), TOWN_MART_COUNTS)
-        .where(f"year <= {last_year}")
+        town_measures(space.input("demographic").where(up_to_year(last_year)), TOWN_MART_COUNTS)
         .join(postal_codes(space), ["county", "town"], "left")
         .selectExpr(*TOWN_YEAR, *TOWN_MART_COUNTS, "zipcode")
     )
@@ -62,7 +61,7 @@ def county_mart(
 ) -> DataFrame:
     """Put eight indicator tables side by side for every county and year of the register; gaps stay null."""
     space = Workspace(spark, data_dir, output_dir)
-    spine = keyed_villages(space.input("demographic")).where(f"year <= {last_year}").select(*COUNTY_YEAR).distinct()
+    spine = keyed_villages(space.input("demographic").where(up_to_year(last_year))).select(*COUNTY_YEAR).distinct()
     mart = spine.join(county_facts(space, COUNTY_MART_SOURCES), list(COUNTY_YEAR), "left")
     return _publish(space.store, "county_mart", checkpoint(mart.selectExpr(*COUNTY_YEAR, *COUNTY_MART_COLUMNS)))
 

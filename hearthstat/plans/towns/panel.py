@@ -79,6 +79,11 @@ def in_year(year: int) -> str:
     return f"info_time = '{year}Y'"
 
 
+def up_to_year(year: int) -> str:
+    """The condition for the village rows up to a year. It reaches the scan, since three-digit labels sort as text."""
+    return f"info_time <= '{min(year, 999):03d}Y'"
+
+
 def keyed_villages(villages: DataFrame, year: int | None = None) -> DataFrame:
     """Village rows with an integer ``year`` and a full ``town_id``, optionally of one year only."""
     if year is not None:

@@ -7,6 +7,7 @@ import pytest
 from hearthstat.cli import find_jobs
 from hearthstat.operators import sampling
 from hearthstat.plans.towns.features import build_town_features
+from hearthstat.plans.towns.panel import keyed_villages, up_to_year
 from hearthstat.sources.inputs import read_input
 from hearthstat.workspace import Workspace
 from tests.support import plan_of
@@ -49,6 +50,19 @@ def test_all_kinds_of_workbook_share_one_scan(spark, tiny_dir):
     assert plan_of(JOBS["tidy_report_reissues"](spark, tiny_dir)).count("FileScan") == 1
 
 
+def test_reissued_cells_are_shuffled_without_their_file_names(spark, tiny_dir):
+    exchanges = re.findall("Exchange .*", plan_of(JOBS["tidy_report_reissues"](spark, tiny_dir)))
+    assert len(exchanges) == 2 and not any("file_name" in exchange for exchange in exchanges)
+
+
+@pytest.mark.parametrize("year", [99, 106, 2020])
+def test_the_last_year_of_the_marts_reaches_the_scan(spark, tiny_dir, year):
+    villages = keyed_villages(read_input(spark, tiny_dir, "demographic"))
+    chosen = villages.where(up_to_year(year))
+    assert "LessThanOrEqual(info_time" in plan_of(chosen)
+    assert chosen.count() == villages.where(f"year <= {year}").count()
+
+
 def test_pages_are_searched_once(spark, tiny_dir):
     assert plan_of(JOBS["directory_page_violations"](spark, tiny_dir)).count("regexp_extract_all") == 1
 
