@@ -241,4 +241,5 @@ def _without_spans(text: Column, spans: Column, whole_characters: bool) -> Colum
     def remainders(texts: pa.Array, removed: pa.Array) -> pa.Array:
         return pa.array(map(remainder, texts.to_pylist(), removed.to_pylist()), pa.binary())
 
-    return remainders(text.cast("binary"), spans)
+    # Otherwise a filter on the result gets a copy of the function, and every text passes through two workers.
+    return remainders.asNondeterministic()(text.cast("binary"), spans)

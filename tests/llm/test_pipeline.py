@@ -3,12 +3,14 @@
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 from corpus_pipeline import STAGES, run
 from hearthstat.llm.queries import PACKING_TOKENIZER
 from hearthstat.llm.token_memo import tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, carried, prose
+from tests.support import plan_of
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, kept string"
 
@@ -52,6 +54,13 @@ def test_each_stage_takes_odd_rows_and_keeps_their_columns(spark, with_clashes):
     assert STAGES[-1][1](spark, docs, "").count() == len(rows)
 
 
+@pytest.mark.parametrize("name", ["quality_rules", "suffix_dedup"])
+def test_filtering_on_a_python_result_computes_it_once(spark, table, tmp_path, name):
+    table(SCHEMA, corpus((n, prose(n % 2, 50)) for n in range(3))).write.parquet(f"{tmp_path}/docs")
+    plan = plan_of(dict(STAGES)[name](spark, spark.read.parquet(f"{tmp_path}/docs"), ""))
+    assert plan.count("ArrowEvalPython") == 1 and "pythonUDF1" not in plan
+
+
 def test_an_empty_corpus(spark, table, tmp_path):
     table(SCHEMA, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert run(spark, str(tmp_path)).collect() == []
