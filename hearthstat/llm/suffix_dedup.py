@@ -54,12 +54,13 @@ def remove_repeated_substrings(
         segments = staging.store(_shared_segments(texts, min_bytes, staging))
         earliest = _earliest_windows(segments, min_bytes, collection_segments, staging)
         spans = _removed_spans(segments, earliest, min_bytes)
-        removals = store(texts.join(spans, "text_id", "left").select("digest", "first_id", "copies", "spans"))
+        affected = texts.join(spans, "text_id", "left").where("spans IS NOT NULL OR copies > 1")
+        removals = store(affected.select("digest", "first_id", "copies", "spans"))
 
     text = or_empty(inputs["text"])
     keyed = inputs.rows.withColumns({"digest": digest(text), "n_bytes": F.octet_length(text).cast("bigint")})
-    rows = attach(keyed, removals.drop("copies"), ["digest"], sizes=removals.selectExpr("digest", "copies AS count"))
-    later_copy = ~inputs["doc_id"].eqNullSafe(F.col("first_id")) & (F.col("n_bytes") >= min_bytes)
+    rows = attach(keyed, removals, ["digest"], sizes=removals.selectExpr("digest", "copies AS count"))
+    later_copy = F.expr(f"copies > 1 AND n_bytes >= {min_bytes}") & ~inputs["doc_id"].eqNullSafe(F.col("first_id"))
     whole_text = F.expr("array(struct(0L AS start, n_bytes AS end))")
     removed = F.when(later_copy, whole_text).otherwise(F.coalesce("spans", F.array()))
     kept_text = _without_spans(text, removed, whole_characters=True).cast("string")
