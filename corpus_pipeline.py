@@ -39,7 +39,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Keep one row of each group that shares 0.8 of its five-word shingles, and every document without words."""
     inputs = Carried(docs, READ_COLUMNS)
     kept = group_near_duplicates(inputs.rows, shingle_words=5, threshold=0.8).where("kept")
-    return inputs.restore(kept.dropDuplicates(["doc_id", "text"]))
+    # Repeated rows are kept together. Counting ids first spares a corpus without any a shuffle of all its text.
+    if not inputs.rows.groupBy("doc_id").count().where("count > 1").isEmpty():
+        kept = kept.dropDuplicates(["doc_id", "text"])
+    return inputs.restore(kept)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
