@@ -14,7 +14,7 @@ from hearthstat.llm.line_dedup import remove_repeated_chunks
 from hearthstat.llm.packing import pack_pieces
 from hearthstat.llm.quality_rules import apply_quality_rules
 from hearthstat.llm.queries import SEQUENCE_TOKENS, document_pieces, read_table
-from hearthstat.llm.staging import Staging, store
+from hearthstat.llm.staging import Staging
 from hearthstat.llm.suffix_dedup import remove_repeated_substrings
 
 # What the operators read. Other columns pass under neutral names, so no result can overwrite one of them.
@@ -75,7 +75,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             docs = staging.store(stage(spark, docs, sf_dir))
             staging.discard(*stored)
             stored = [docs]
-        return store(last_stage(spark, docs, sf_dir))
+        # Packing stores its own result, which outlives the tables of this block.
+        return last_stage(spark, docs, sf_dir)
 
 
 def _recounted(inputs: Carried, cleaned: DataFrame) -> DataFrame:
