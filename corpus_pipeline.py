@@ -29,7 +29,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out chunks of lines that occurred before. A document that this leaves without words is dropped."""
+    """Cut out blocks of lines that occurred before. A document that this leaves without words is dropped."""
     inputs = Carried(docs, READ_COLUMNS)
     cleaned = remove_repeated_chunks(inputs.rows).where(f"n_removed_chunks = 0 OR {HAS_WORDS}")
     return _recounted(inputs, cleaned)

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthstat.llm.frames import Carried, id_order, or_empty
-from hearthstat.llm.joins import attach
+from hearthstat.llm.joins import ROWS_PER_SALT, attach
 from hearthstat.llm.staging import Staging, store
 from hearthstat.operators.columns import derive
 
@@ -16,13 +16,17 @@ BASE = 48_271
 
 
 def remove_repeated_chunks(docs: DataFrame, window: int = 2, divisor: int = 2, fingerprint_bits: int = 64) -> DataFrame:
-    """Remove from ``text`` every chunk of lines that also occurs earlier in the corpus.
+    """Remove from ``text`` every block of two or more lines that also occurs earlier in the corpus.
 
-    Adds ``n_lines``, ``n_removed_lines`` and ``n_removed_chunks``. Chunks come from ``line_chunks``. Only their
-    fingerprints are counted over the corpus; chunks whose fingerprint repeats are then compared byte for byte, so
-    fewer ``fingerprint_bits`` cost time and never text. The occurrence with the smallest doc_id and line stays.
+    Repeated chunks of ``line_chunks`` go whole. A block need not fill a chunk, so the rest of it is found through
+    ``line_pairs``. Only fingerprints are counted over the corpus; chunks and pairs whose fingerprint repeats are then
+    compared byte for byte, so fewer ``fingerprint_bits`` cost time and never text. The occurrence with the smallest
+    doc_id and line is the original, and one that overlaps it is no repeat.
 
-    A null text stays null and, like an empty one, has no lines. One-line texts and chunks of white space alone are
+    Adds ``n_lines``, ``n_removed_lines`` and ``n_removed_chunks``, in which each stretch of lines that goes outside
+    the repeated chunks counts as one more chunk.
+
+    A null text stays null and, like an empty one, has no lines. One-line texts and blocks of white space alone are
     never removed. Null ids come last. Rows with the same doc_id and text are one document and get the same result;
     different texts under one doc_id are ordered by their hash.
     """
@@ -31,24 +35,26 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, divisor: int = 2, f
     rows = inputs.rows.withColumns(
         {"doc": id_order(inputs["doc_id"]), "version": F.xxhash64(text), "lines": F.split(text, "\n")}
     )
-    chunks = line_chunks(rows.select("doc", "version", "lines"), window, divisor).withColumn(
-        "fingerprint", F.shiftright(F.xxhash64("chunk"), 64 - fingerprint_bits)
+    texts = rows.select("doc", "version", "lines")
+    chunks = line_chunks(texts, window, divisor).withColumn("is_pair", F.lit(False))
+    spans = chunks.unionByName(line_pairs(texts).withColumn("is_pair", F.lit(True))).withColumn(
+        "fingerprint", F.shiftright(F.xxhash64("chunk", "is_pair"), 64 - fingerprint_bits)
     )
     with Staging(docs.sparkSession) as staging:
-        repeated = staging.store(chunks.groupBy("fingerprint").count().where("count > 1"))
-        suspects = attach(chunks, repeated.select("fingerprint"), ["fingerprint"], "left_semi", sizes=repeated)
-        removals = store(_later_occurrences(staging.store(suspects), repeated, staging))
+        repeated = staging.store(spans.groupBy("fingerprint").count().where("count > 1"))
+        suspects = attach(spans, repeated, ["fingerprint"], "inner", sizes=repeated)
+        removals = store(_removals(_later_occurrences(staging.store(suspects), repeated, staging)))
 
-    # What stays lies between the end of one removed chunk and the start of the next.
+    # What stays lies between one removed line and the next.
     kept_lines = F.expr("""flatten(zip_with(
-        array_prepend(removed.end_line, 0), array_append(removed.first_line, size(lines)),
-        (start, stop) -> slice(lines, start + 1, stop - start)))""")
+        array_prepend(removed, -1), array_append(removed, size(lines)),
+        (gone, stop) -> slice(lines, gone + 2, stop - gone - 1)))""")
     return inputs.restore(
         attach(rows.drop("lines"), removals, ["doc", "version"]).withColumn("lines", F.split(text, "\n")),
         text=F.when(F.isnull("removed"), inputs["text"]).otherwise(F.array_join(kept_lines, "\n")),
         n_lines=F.when(text == "", 0).otherwise(F.size("lines")).cast("bigint"),
-        n_removed_lines=F.coalesce("removed_lines", F.lit(0)),
-        n_removed_chunks=F.coalesce(F.array_size("removed"), F.lit(0)).cast("bigint"),
+        n_removed_lines=F.coalesce(F.array_size("removed"), F.lit(0)).cast("bigint"),
+        n_removed_chunks=F.coalesce("removed_chunks", F.lit(0)).cast("bigint"),
     )
 
 
@@ -77,13 +83,40 @@ def line_chunks(rows: DataFrame, window: int, divisor: int) -> DataFrame:
     )
 
 
+def line_pairs(rows: DataFrame) -> DataFrame:
+    """Replace ``lines`` by one row for every two lines in a row, in the columns of ``line_chunks``."""
+    others = [name for name in rows.columns if name != "lines"]
+    pairs = """zip_with(slice(lines, 1, size(lines) - 1), slice(lines, 2, size(lines) - 1),
+        (line, following) -> concat(line, '\\n', following))"""
+    numbered = rows.selectExpr(*others, f"posexplode({pairs}) AS (first_line, chunk)")
+    return derive(numbered, end_line="first_line + 2").where(r"chunk RLIKE '\\S'")
+
+
 def _later_occurrences(suspects: DataFrame, repeated: DataFrame, staging: Staging) -> DataFrame:
-    """Per document, the ``removed`` chunks in order: those whose very bytes also stand at an earlier place."""
-    place = F.struct("doc", "version", "first_line")
-    firsts = suspects.groupBy("fingerprint", F.col("chunk").alias("original")).agg(F.min(place).alias("first_place"))
-    compared = attach(suspects, staging.store(firsts), ["fingerprint"], "inner", sizes=repeated)
-    later = compared.where((F.col("chunk") == F.col("original")) & (place != F.col("first_place")))
+    """The chunks and pairs whose very bytes also stand at a place that ends before they start.
+
+    The copies of a rare one meet in one task, so their text is shuffled once. Frequent ones would crowd that task,
+    and are joined with their originals instead.
+    """
+    start, end = (F.struct("doc", "version", F.col(line).alias("line")) for line in ("first_line", "end_line"))
+    alike, is_rare = ["fingerprint", "is_pair", "chunk"], F.col("count") <= ROWS_PER_SALT
+    rare = suspects.where(is_rare).withColumn("first_end", F.min(end).over(Window.partitionBy(alike)))
+    frequent = suspects.where(~is_rare)
+    firsts = frequent.groupBy(alike).agg(F.min(end)).toDF("fingerprint", "of_pair", "original", "first_end")
+    compared = attach(frequent, staging.store(firsts), ["fingerprint"], "inner", sizes=repeated)
+    matched = compared.where("is_pair = of_pair AND chunk = original").select(rare.columns)
+    return rare.union(matched).where(start >= F.col("first_end"))
+
+
+def _removals(later: DataFrame) -> DataFrame:
+    """Per document, the numbers of its ``removed`` lines in order, and how many ``removed_chunks`` they make."""
+    numbers = "collect_set(sequence(first_line, end_line - 1))"
     spans = later.groupBy("doc", "version").agg(
-        F.sort_array(F.collect_set(F.struct("first_line", "end_line"))).alias("removed")
+        F.expr(f"{numbers} FILTER (WHERE NOT is_pair) AS chunks"), F.expr(f"{numbers} FILTER (WHERE is_pair) AS pairs")
+    )
+    return derive(spans, rest="array_except(flatten(pairs), flatten(chunks))").selectExpr(
+        "doc",
+        "version",
+        "sort_array(flatten(chunks) || rest) AS removed",
+        "size(chunks) + size(array_except(rest, transform(rest, line -> line + 1))) AS removed_chunks",
     )
-    return derive(spans, removed_lines="aggregate(removed, 0L, (n, span) -> n + span.end_line - span.first_line)")

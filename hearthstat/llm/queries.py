@@ -66,7 +66,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's text without the chunks of lines that occurred before, and how much went."""
+    """Every document's text without the blocks of lines that occurred before, and how much went."""
     cleaned = remove_repeated_chunks(read_table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "n_lines", "n_removed_lines", "n_removed_chunks", "text")
 

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from itertools import pairwise
+from itertools import pairwise, product
 
 import pytest
 import xxhash
@@ -26,14 +26,23 @@ def chunks_of(lines, window, divisor):
 
 
 def brute_force(rows, window=2, divisor=2):
-    seen, results = set(), {}
+    seen, seen_pairs, results = set(), set(), {}
     for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is None, row[0])):
-        lines, kept, removed = text.split("\n") if text else [], [], []
+        lines, start, removed, in_pairs = text.split("\n") if text else [], 0, [], set()
         for chunk in chunks_of(lines, window, divisor):
-            (removed if chunk in seen and len(chunk) > 1 and "".join(chunk).strip() else kept).append(chunk)
+            if chunk in seen and len(chunk) > 1 and "".join(chunk).strip():
+                removed.append(range(start, start + len(chunk)))
             seen.add(chunk)
-        left = "\n".join(line for chunk in kept for line in chunk) if removed else text
-        results[doc_id] = (doc_id, left, len(lines), sum(map(len, removed)), len(removed))
+            start += len(chunk)
+        pairs = list(pairwise(lines))
+        for n, pair in enumerate(pairs):
+            if pair in seen_pairs and "".join(pair).strip():
+                in_pairs |= {n, n + 1}
+            seen_pairs.update(pairs[max(n - 1, 0) : n])
+        seen_pairs.update(pairs)
+        gone, rest = in_pairs.union(*removed), in_pairs.difference(*removed)
+        left = "\n".join(line for n, line in enumerate(lines) if n not in gone) if gone else text
+        results[doc_id] = (doc_id, left, len(lines), len(gone), len(removed) + sum(n - 1 not in rest for n in rest))
     return Counter(results[doc_id] for doc_id, _ in rows)
 
 
@@ -58,6 +67,19 @@ def test_shared_blocks_among_odd_rows(documents, either_join, window, divisor, f
     assert all((row.n_removed_lines > 20) == (row.doc_id > 0) for row in result if row.doc_id in range(30))
 
 
+def test_short_blocks_among_unique_lines_go_whole(documents):
+    rows, expected = [], []
+    for size, place in product(range(2, 9), range(4)):
+        block = [f"shared {size} {place} {n}" for n in range(size)]
+        for at, removed in ((1, 0), (place, size)):
+            own = [f"own {len(rows)} {n}" for n in range(3)]
+            text = "\n".join(own[:at] + block + own[at:])
+            expected.append((len(rows), "\n".join(own) if removed else text, removed))
+            rows.append((len(rows), text))
+    result = remove_repeated_chunks(documents(rows)).collect()
+    assert bag(result, "doc_id", "text", "n_removed_lines") == Counter(expected)
+
+
 def test_an_empty_table(documents):
     assert remove_repeated_chunks(documents([])).collect() == []
 
