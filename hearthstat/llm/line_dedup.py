@@ -13,6 +13,8 @@ from hearthstat.operators.columns import derive
 # The prime modulus and the base of the polynomial rolling hash; their product fits a bigint.
 MODULUS = 2**31 - 1
 BASE = 48_271
+# Where the content gives no cut, one is forced after this many lines times the divisor.
+FORCED_CUT_FACTOR = 8
 
 
 def remove_repeated_chunks(docs: DataFrame, window: int = 2, divisor: int = 2, fingerprint_bits: int = 64) -> DataFrame:
@@ -62,8 +64,12 @@ def line_chunks(rows: DataFrame, window: int, divisor: int) -> DataFrame:
     """Replace ``lines`` by one row per ``chunk`` of several lines, from ``first_line`` up to ``end_line``.
 
     A line is a hit if ``divisor`` divides the rolling hash over its own hash and those of the ``window - 1`` lines
-    before. A chunk ends after a hit that follows a miss, unless one last line would be left over. So every chunk
-    has two lines or more, and inserting or deleting lines moves only the cuts nearby.
+    before. A chunk ends after a hit that follows a miss, unless one last line would be left over. So inserting or
+    deleting lines moves only the cuts nearby.
+
+    The rolling hash is constant in a run of equal lines, so a run is cut off at both ends and after every second
+    line. Any other stretch is cut every ``FORCED_CUT_FACTOR * divisor`` lines. A last line joins the chunk before it
+    in its stretch, and a line that stands alone beside a run is in no chunk.
     """
     others = [name for name in rows.columns if name != "lines"]
     # Arrays are combined by zip_with: one that is named inside a lambda might be computed anew for each element.
@@ -73,10 +79,21 @@ def line_chunks(rows: DataFrame, window: int, divisor: int) -> DataFrame:
         rolling = f"zip_with({rolling}, {earlier}, (total, line) -> (total * {BASE} + line) % {MODULUS})"
     hashed = derive(rows, hashes=f"transform(lines, line -> pmod(xxhash64(line), {MODULUS}))")
     hits = f"transform({rolling}, h -> h % {divisor} = 0)"
-    marked = derive(hashed, hits=f"slice({hits}, 1, greatest(size(lines) - 2, 0))")
+    marked = derive(
+        hashed,
+        hits=f"slice({hits}, 1, greatest(size(lines) - 2, 0))",
+        as_next="zip_with(lines, slice(lines, 2, size(lines)), (line, following) -> line = following)",
+    )
     first_hits = "zip_with(hits, array_prepend(hits, true), (hit, previous) -> hit AND NOT previous)"
-    cut = derive(marked, cuts=f"array_compact(transform({first_hits}, (ends, line) -> IF(ends, line + 1, NULL)))")
-    spans = """zip_with(array_prepend(cuts, 0), array_append(cuts, size(lines)), (start, stop) ->
+    by_run = "zip_with(array_prepend(as_next, false), slice(as_next, 2, size(lines)), (ends, starts) -> ends OR starts)"
+    wanted = f"zip_with({first_hits}, {by_run}, (hit, edge) -> hit OR edge)"
+    ends = f"zip_with({wanted}, as_next, (wanted, in_run) -> wanted AND NOT in_run)"
+    bounded = derive(marked, bounds=f"array_compact(transform({ends}, (ends, line) -> IF(ends, line + 1, NULL)))")
+    step = f"IF(get(lines, start) = get(lines, start + 1), 2, {FORCED_CUT_FACTOR * divisor})"
+    starts = f"""flatten(zip_with(array_prepend(bounds, 0), array_append(bounds, size(lines)), (start, stop) ->
+        sequence(start, greatest(stop - 2, start), {step})))"""
+    cut = derive(bounded, starts=starts)
+    spans = """zip_with(starts, array_append(slice(starts, 2, size(starts)), size(lines)), (start, stop) ->
         struct(start, stop, array_join(slice(lines, start + 1, stop - start), '\\n')))"""
     return cut.selectExpr(*others, f"inline({spans}) AS (first_line, end_line, chunk)").where(
         r"end_line - first_line > 1 AND chunk RLIKE '\\S'"

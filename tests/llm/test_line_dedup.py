@@ -2,12 +2,12 @@
 
 import random
 from collections import Counter
-from itertools import pairwise, product
+from itertools import accumulate, groupby, pairwise, product
 
 import pytest
 import xxhash
 
-from hearthstat.llm.line_dedup import BASE, MODULUS, line_chunks, remove_repeated_chunks
+from hearthstat.llm.line_dedup import BASE, FORCED_CUT_FACTOR, MODULUS, line_chunks, remove_repeated_chunks
 from hearthstat.llm.queries import repeated_line_removal
 from tests.llm.corpus import ODD_TEXTS, bag, carried, prose, sample
 from tests.support import plan_of
@@ -22,7 +22,12 @@ def chunks_of(lines, window, divisor):
     rolling = (sum(h * BASE**k for k, h in enumerate(hashes[n : n + window])) for n in range(len(lines)))
     hits = [value % MODULUS % divisor == 0 for value in rolling]
     cuts = [n + 1 for n in range(1, len(lines) - 2) if hits[n] and not hits[n - 1]]
-    return [tuple(lines[start:stop]) for start, stop in pairwise([0, *cuts, len(lines)])]
+    edges = [0, *accumulate(len(list(equal)) for _, equal in groupby(lines))]
+    runs = {(start, stop) for start, stop in pairwise(edges) if stop - start > 1}
+    starts = []
+    for start, stop in pairwise(sorted(set(cuts).intersection(edges).union({0, len(lines)}, *runs))):
+        starts += range(start, max(stop - 1, start + 1), 2 if (start, stop) in runs else FORCED_CUT_FACTOR * divisor)
+    return [tuple(lines[start:stop]) for start, stop in pairwise([*starts, len(lines)])]
 
 
 def brute_force(rows, window=2, divisor=2):
@@ -80,6 +85,28 @@ def test_short_blocks_among_unique_lines_go_whole(documents):
     assert bag(result, "doc_id", "text", "n_removed_lines") == Counter(expected)
 
 
+def test_one_line_repeated_a_thousand_times(documents):
+    rows = [(0, "\n".join(["again"] * 1000)), (1, "\n".join(["head", *["more"] * 1001, "foot"]))]
+    result = remove_repeated_chunks(documents(rows)).collect()
+    assert bag(result, *RESULT) == Counter(
+        [(0, "again\nagain", 1000, 998, 499), (1, "head\nmore\nmore\nfoot", 1003, 999, 499)]
+    )
+
+
+def test_stretches_without_a_hit_are_cut(table):
+    texts = [(n, [f"tick {n}", f"tock {n}"] * 100) for n in range(20)]
+    chunks = line_chunks(table("n int, lines array<string>", texts), 2, 2).collect()
+    sizes = [row.end_line - row.first_line for row in chunks]
+    assert sum(sizes) == 20 * 200 and max(sizes) <= 17
+
+
+def test_texts_of_few_different_lines(documents):
+    chance = random.Random(7)
+    texts = [chance.choices(["", f"a{n // 2}", f"b{n // 3}"], k=chance.randint(1, 40)) for n in range(300)]
+    rows = list(enumerate(map("\n".join, texts)))
+    assert bag(remove_repeated_chunks(documents(rows)).collect(), *RESULT) == brute_force(rows)
+
+
 def test_an_empty_table(documents):
     assert remove_repeated_chunks(documents([])).collect() == []
 
