@@ -24,7 +24,6 @@ from hearthstat.operators.columns import derive
 from hearthstat.operators.joins import union_all
 from hearthstat.runtime import task_count
 
-TRAINING_BYTES = 3_000_000
 SHARD_GRAMS = 200_000
 # How much text one task looks up in one shard, and how much is worth a pass of its own.
 LANE_BYTES = 16 * 2**20
@@ -38,10 +37,11 @@ TEXT_KEY = np.dtype("V16")
 MESSAGE = "shard int, request boolean, grams binary, payload binary"
 
 
-def train_on_trusted(trusted: DataFrame, order: int = 3, training_bytes: int | None = TRAINING_BYTES) -> LanguageModel:
-    """Fit a model to documents of known quality: about ``training_bytes`` of whole texts per ``lang``, or all for None.
+def train_on_trusted(trusted: DataFrame, order: int = 3, training_bytes: int | None = None) -> LanguageModel:
+    """Fit a model to documents of known quality: all of them, unless ``training_bytes`` is given.
 
-    Texts are sampled by their hash, and copies count once. Null texts are left out; a null language is one of its own.
+    In that case about so many bytes of whole texts per ``lang`` are sampled by their hash. Copies count once. Null
+    texts are left out; a null language is one of its own.
     """
     texts = trusted.select(or_empty(F.col("lang")).alias("lang"), "text").where("text != ''")
     with Staging(trusted.sparkSession) as staging:

@@ -91,6 +91,17 @@ def test_training_text_is_bounded_per_language(table):
     assert 1400 < model.weights.count() < 2600 and model.languages.count() == 2
 
 
+def test_the_verdicts_learn_from_every_trusted_text(spark, table, tmp_path):
+    # Made-up words of 1,000 letters give 5 MB of text and few n-grams.
+    rows = [(n, "en", " ".join(word.ljust(1000, "x") for word in prose(n, 25).split())) for n in range(200)]
+    table(TEXTS, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    labels = table("doc_id bigint, quality int, toxic int", [(n, 1, 0) for n in range(200)])
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    textbook = TextbookModel([text for _, _, text in rows], 3)
+    scores = dict(perplexity_verdicts(spark, str(tmp_path)).select("doc_id", "perplexity").collect())
+    assert scores == pytest.approx({n: textbook.perplexity(text) for n, _, text in rows}, rel=1e-5)
+
+
 def test_empty_tables(table):
     model = train_on_trusted(table(TEXTS, []), order=2)
     assert filter_by_perplexity(table(TEXTS, []), model).collect() == []
