@@ -9,6 +9,7 @@ from hearthstat.llm.bpe import decode_ids, encode_texts, read_ranks
 from hearthstat.llm.embedding_dedup import group_similar_vectors
 from hearthstat.llm.jaccard_join import group_near_duplicates
 from hearthstat.llm.joins import attach
+from hearthstat.llm.license_scan import scan_licenses
 from hearthstat.llm.line_dedup import remove_repeated_chunks
 from hearthstat.llm.packing import cut_pieces, pack_pieces
 from hearthstat.llm.perplexity import filter_by_perplexity, train_on_trusted
@@ -125,3 +126,18 @@ def shuffled_shards(spark: SparkSession, data_dir: str, output_dir: str | None =
         "slot",
         "int(NULL) AS grown_shard",
     )
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that every document names. The ``base`` ones are those whose phrase stands in it word for word."""
+    scanned = scan_licenses(read_table(spark, data_dir, "documents"))
+    return scanned.withColumn("base", F.expr("filter(matches, match -> match.verbatim)")).selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(base)) AS n_base",
+        "array_min(base.first_word) AS first_word",
+        "array_max(base.first_word) AS last_word",
+        "array_join(array_distinct(base.label), ',') AS base_labels",
+        "array_join(labels, ',') AS labels",
+        "score",
+    )
