@@ -34,7 +34,7 @@ def number_per_row(function: Callable[[np.ndarray], np.ndarray], features: str =
 
     @F.arrow_udf("double")
     def model_output(rows: pa.Array) -> pa.Array:
-        return pa.array(function(_to_numpy(rows)))
+        return pa.array(function(to_numpy(rows)))
 
     return model_output(features)
 
@@ -44,7 +44,7 @@ def vector_per_row(function: Callable[..., np.ndarray], *extra_columns: str) ->
 
     @F.arrow_udf("array<double>")
     def model_outputs(*columns: pa.Array) -> pa.Array:
-        vectors = function(*map(_to_numpy, columns))
+        vectors = function(*map(to_numpy, columns))
         starts = np.arange(len(vectors) + 1, dtype=np.int32) * vectors.shape[1]
         return pa.ListArray.from_arrays(starts, vectors.ravel())
 
@@ -56,22 +56,26 @@ def fold_batches(
     summarise: Callable[..., Summary],
     merge: Callable[[Summary, Summary], Summary] = np.add,
     summary_bytes: int = 1,
+    expected_rows: int | None = None,
 ) -> Summary | None:
     """Summarise every batch and merge the summaries; None if there are no rows.
 
     ``summarise`` gets the columns as numpy arrays, in their order. Summaries are merged within each task
     and then in a tree of stages, so nothing gathers much more than ``MERGE_FAN_IN`` of them, or than
-    ``MAX_MERGE_BYTES`` if each has ``summary_bytes``. Pass stored or checkpointed rows: asking other rows for
-    their partitions would run their shuffles an extra time.
+    ``MAX_MERGE_BYTES`` if each has ``summary_bytes``. With ``expected_rows``, it fails unless the result covers
+    exactly so many. Pass stored or checkpointed rows: asking other rows for their partitions would run their
+    shuffles an extra time.
     """
 
-    def merged(summaries: Iterable[Summary]) -> Iterator[pa.RecordBatch]:
-        remaining = iter(summaries)
-        if (first := next(remaining, None)) is not None:
-            yield pa.record_batch({"summary": [pickle.dumps(reduce(merge, remaining, first))]})
+    def merge_counted(first: tuple[int, Summary], second: tuple[int, Summary]) -> tuple[int, Summary]:
+        return first[0] + second[0], merge(first[1], second[1])
+
+    def merged(summaries: Iterable[tuple[int, Summary]]) -> Iterator[pa.RecordBatch]:
+        if counted := merge_evenly(merge_counted, summaries):
+            yield pa.record_batch({"summary": [pickle.dumps(counted)]})
 
     def from_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return merged(summarise(*map(_to_numpy, batch.columns)) for batch in batches)
+        return merged((len(batch), summarise(*map(to_numpy, batch.columns))) for batch in batches)
 
     def from_summaries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return merged(pickle.loads(cell.as_py()) for batch in batches for cell in batch["summary"])
@@ -81,13 +85,27 @@ def fold_batches(
     while tasks > fan_in:
         tasks = -(-tasks // fan_in)
         summaries = summaries.repartition(tasks).mapInArrow(from_summaries, "summary binary")
-    gathered = [pickle.loads(row.summary) for row in summaries.collect()]
-    return reduce(merge, gathered) if gathered else None
+    gathered = (pickle.loads(row.summary) for row in summaries.collect())
+    covered, summary = merge_evenly(merge_counted, gathered) or (0, None)
+    if expected_rows not in (None, covered):
+        raise RuntimeError(f"summaries of {covered} rows arrived, but there are {expected_rows}")
+    return summary
+
+
+def merge_evenly(merge: Callable[[Summary, Summary], Summary], summaries: Iterable[Summary]) -> Summary | None:
+    """Merge neighbours of equal extent, so that no summary goes through more merges than the logarithm of all."""
+    waiting = []
+    for seen, summary in enumerate(summaries, start=1):
+        waiting.append(summary)
+        while len(waiting) > seen.bit_count():
+            waiting[-2:] = [merge(*waiting[-2:])]
+    return reduce(lambda later, earlier: merge(earlier, later), reversed(waiting)) if waiting else None
 
 
-def _to_numpy(values: pa.Array) -> np.ndarray:
+def to_numpy(values: pa.Array) -> np.ndarray:
+    """A column without nulls as a vector, or a column of equally long lists as a matrix."""
     if pa.types.is_list(values.type):
-        return _to_numpy(values.flatten()).reshape(len(values), -1)
+        return to_numpy(values.flatten()).reshape(len(values), -1)
     if values.null_count:
         raise ValueError("model inputs must not be null")
     return values.to_numpy()

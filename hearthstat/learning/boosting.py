@@ -1,39 +1,33 @@
-"""Gradient-boosted trees with cross-validated early stopping, in about one pass over the rows per round.
+"""Gradient-boosted trees with cross-validated early stopping. Every tree corrects all that came before it.
 
-A grid point has ``learning_rate``, ``max_depth``, the sampled ``column_share`` and ``row_share``, and optionally
-``max_bins``. All points and folds share the same passes, as does each point's refit on all rows, and a point leaves
-when its patience runs out. Only histograms and losses come back from the tasks.
-
-Trees overlap in time. A pass splits the root of a new tree, the second level of the one before, and so on, and the
-oldest tree gets its last level and its leaf values. Upper splits are thus chosen from gradients a few rounds old.
-Below a learning rate of ``RATE_PER_PASS``, several consecutive rounds are grown from the same gradients.
+A grid point has ``learning_rate`` and ``max_depth``. It may sample a ``column_share`` and a ``row_share`` for each
+tree, and set ``max_bins``. The trees of one round, one per held-out fold, grow together as a grove.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
-from functools import partial
-from itertools import count
-from operator import itemgetter
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import cache, cached_property, partial
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hearthstat.functions.numbers import sigmoid
-from hearthstat.functions.syntax import array_of
-from hearthstat.learning.batches import MAX_MERGE_BYTES, fold_batches, vector_per_row
-from hearthstat.learning.boosted_trees import Wave
-from hearthstat.learning.ensemble import FittedTrees, TreeEnsemble
-from hearthstat.learning.tuning import MAX_BINS, Point, TrainingSet
-from hearthstat.operators.aggregates import roll_up
-from hearthstat.runtime import checkpoint, small_table
+from hearthstat.learning.batches import fold_batches
+from hearthstat.learning.binned_rows import BinnedRows, Block, Grow, summable
+from hearthstat.learning.ensemble import FittedTrees, Tree, TreeEnsemble, within_node_limit
+from hearthstat.learning.grove import Grove, Growth
+from hearthstat.learning.tuning import NO_FOLD, Point, TrainingSet
+from hearthstat.runtime import small_table
 
-RATE_PER_PASS = 0.1
-# Tasks replay the trees that were finished since the rows' margins were last saved.
-PASSES_PER_CHECKPOINT = 8
+MAX_BINS = 256
+LEAF_PENALTY = 1.0
+MIN_LEAF_CURVATURE = 1.0
+MIN_GAIN = 1e-6
+UNSAMPLED = {"column_share": 1.0, "row_share": 1.0}
 
 
 class Round(NamedTuple):
@@ -52,68 +46,113 @@ class BoostingPlan:
     points: Sequence[Point]
     max_rounds: int
     patience: int
+    max_bins: int = MAX_BINS
 
     def __post_init__(self) -> None:
         if not self.points or self.max_rounds < 1:
             raise ValueError("a search needs at least one point and one round")
 
+    def bins(self, point: Point) -> int:
+        """The most bins that a feature gets at a point."""
+        return point.get("max_bins", self.max_bins)
+
 
 @dataclass(frozen=True)
 class BoostingSearch:
-    """Each point's mean held-out loss by round: log loss for classes, else root mean squared error.
-
-    ``model`` is the best point, fitted on all rows for its best number of rounds.
-    """
+    """Each point's held-out loss by folds and rounds: log loss for classes, else root mean squared error."""
 
     points: Sequence[Point]
-    losses: Sequence[Sequence[float]]
-    model: FittedTrees | None = None
+    fold_losses: Sequence[Sequence[Sequence[float]]]
+    refit: Callable[[Point], FittedTrees]
+
+    @cached_property
+    def losses(self) -> list[list[float]]:
+        """Each point's mean over the folds, round by round; empty if no fold could be held out."""
+        return [np.mean(curves, axis=0).tolist() if curves else [] for curves in self.fold_losses]
+
+    @property
+    def best_rounds(self) -> list[int]:
+        """The first round at which each point has its lowest loss."""
+        return [int(np.argmin(curve)) + 1 if curve else 1 for curve in self.losses]
 
     @property
+    def fold_scores(self) -> list[list[float]]:
+        """Each point's loss on every fold at its best round."""
+        return [[curve[best - 1] for curve in curves] for curves, best in zip(self.fold_losses, self.best_rounds)]
+
+    @property
+    def mean_scores(self) -> list[float]:
+        """Each point's lowest mean loss."""
+        return [min(curve, default=np.inf) for curve in self.losses]
+
+    @cached_property
     def winner(self) -> int:
         """The index of the point with the lowest loss; the first one wins a tie."""
-        return int(np.argmin([min(curve, default=np.inf) for curve in self.losses]))
+        return int(np.argmin(self.mean_scores))
 
     @property
     def settings(self) -> Point:
-        """The best point with its best number of ``rounds``; one round if no fold could be held out."""
-        curve = self.losses[self.winner]
-        return self.points[self.winner] | {"rounds": int(np.argmin(curve)) + 1 if curve else 1}
+        """The best point with its best number of ``rounds``."""
+        return self.points[self.winner] | {"rounds": self.best_rounds[self.winner]}
+
+    @cached_property
+    def model(self) -> FittedTrees:
+        """The best settings, fitted on all rows at first use."""
+        return self.refit(self.settings)
 
 
-def early_stopping(losses: Sequence[float], patience: int) -> Iterator[Round]:
+def early_stopping(losses: Iterable[float], patience: int) -> Iterator[Round]:
     """Follow a loss curve. It is stopped from the round that lies ``patience`` rounds after the best."""
-    best_round, stopped = 1, False
+    best_round, best_loss, stopped = 1, np.inf, False
     for round_no, loss in enumerate(losses, start=1):
-        if loss < losses[best_round - 1]:
-            best_round = round_no
+        if loss < best_loss:
+            best_round, best_loss = round_no, loss
         stopped = stopped or round_no - best_round >= patience
         yield Round(round_no, loss, best_round, stopped)
 
 
 def tune_boosting(train: TrainingSet, plan: BoostingPlan, seed: int) -> BoostingSearch:
-    """Cross-validate every point until its mean unweighted loss stops falling, and refit the best on all rows.
+    """Cross-validate every point until its mean unweighted loss stops falling.
 
     Trees have logistic loss for classes, else squared error, and honour the row weights.
     """
-    folds = _Folds.of(train)
-    boosters = [_Booster({"max_bins": MAX_BINS} | point, plan, folds, len(train.names), seed) for point in plan.points]
-    edges = {bins: _bin_edges(train, bins) for bins in {booster.point["max_bins"] for booster in boosters}}
-    for team in _teams(boosters):
-        _boost(_binned(train, edges[team[0].point["max_bins"]]), team, folds)
-    search = BoostingSearch(plan.points, [booster.losses for booster in boosters])
-    best = boosters[search.winner]
-    return replace(search, model=_final_model(train, best, search.settings["rounds"], edges[best.point["max_bins"]]))
+    journal = train.journal("boosted", seed=seed, rounds=plan.max_rounds, patience=plan.patience, bins=plan.max_bins)
+    binned = cache(partial(BinnedRows.of, train))
+
+    def cross_validate(rows: BinnedRows, point: Point) -> None:
+        booster = _Booster.of(train, rows, point, train.folds, seed)
+        curves = rows.run(booster, partial(booster.loss_curves, plan.max_rounds, plan.patience))
+        journal.record((point, fold, curve) for fold, curve in zip(train.folds, curves))
+
+    # Slow and deep points take longest, so they start first.
+    pending = sorted(journal.unfinished(plan.points, train.folds), key=lambda p: (p["learning_rate"], -p["max_depth"]))
+    for bins in set(map(plan.bins, pending)):
+        rows = binned(bins)
+        rows.side_by_side(partial(cross_validate, rows, point) for point in pending if plan.bins(point) == bins)
+
+    def refit(settings: Point) -> FittedTrees:
+        return fit_boosting(train, binned(plan.bins(settings)), settings, seed)
+
+    return BoostingSearch(plan.points, journal.scores(plan.points, train.folds), refit)
+
+
+def fit_boosting(train: TrainingSet, rows: BinnedRows, settings: Point, seed: int) -> FittedTrees:
+    """Fit a point on all rows for its ``rounds``. The first tree's leaves include the margin that it starts from."""
+    if settings["rounds"] < 1:
+        raise ValueError("a model needs at least one round")
+    booster = _Booster.of(train, rows, settings, [NO_FOLD], seed)
+    trees = rows.run(booster, partial(booster.fitted_trees, settings["rounds"], rows.edges))
+    ensemble = TreeEnsemble(train.names, tuple(Tree(*parts) for parts in trees))
+    return FittedTrees(train.rows.sparkSession, ensemble, sigmoid("score") if train.classify else "score")
 
 
 def search_table(spark: SparkSession, search: BoostingSearch | None) -> DataFrame:
     """One row per point searched, with its loss by round and whether it was chosen."""
-    settings = itemgetter("column_share", "learning_rate", "max_depth", "row_share")
-    rows = [
-        (index + 1, *settings(point), losses, int(np.argmin(losses)) + 1, min(losses), index == search.winner)
-        for index, (point, losses) in enumerate(zip(search.points, search.losses) if search else [])
-        if losses
-    ]
+    rows = []
+    for index, (point, losses) in enumerate(zip(search.points, search.losses) if search else []):
+        settings = ((UNSAMPLED | point)[name] for name in ("column_share", "learning_rate", "max_depth", "row_share"))
+        if losses:
+            rows.append((index + 1, *settings, losses, int(np.argmin(losses)) + 1, min(losses), index == search.winner))
     schema = """ordinal int, column_share double, learning_rate double, max_depth int, row_share double,
         losses array<double>, best_round int, best_loss double, chosen boolean"""
     return small_table(spark, rows, schema)
@@ -134,155 +173,84 @@ def log_loss_by_round(model: TreeEnsemble, rows: DataFrame, label: str) -> list[
     return [] if totals is None else (totals[1:] / totals[0]).tolist()
 
 
-class _Folds(NamedTuple):
-    """For each fit: the fold that it holds out (-1 for the last), that fold's rows, and the margin it starts from."""
+@dataclass(frozen=True)
+class _Booster:
+    """The fits of one point, each without one of the folds ``held_out``. A block's state is its margins in each fit."""
 
+    point: Point
     classify: bool
     held_out: np.ndarray
-    sizes: np.ndarray
-    starts: np.ndarray
+    held_out_rows: np.ndarray
+    first_margins: np.ndarray
+    total_weight: float
+    label_range: float
+    bins: np.ndarray
+    seed: int
 
     @classmethod
-    def of(cls, train: TrainingSet) -> _Folds:
-        sums = {"size": "count(*)", "weight": "sum(weight)", "total": "sum(weight * label)"}
-        fold, size, weight, total = np.array(sorted(roll_up(train.rows, ["fold"], sums).collect())).T
-        held_out = np.array([*train.folds, -1])
-        outside = held_out[:, None] != fold
-        means = (outside @ total) / (outside @ weight)
-        return cls(train.classify, held_out, ~outside @ size, np.log(means / (1 - means)) if train.classify else means)
-
-
-class _Work(NamedTuple):
-    """What tasks need to know of one point: its waves that the saved margins lack, and those still growing."""
-
-    point: Point
-    unsaved: Sequence[Wave]
-    growing: Sequence[Wave]
-
-
-class _Booster:
-    """The progress of one grid point."""
-
-    def __init__(self, point: Point, plan: BoostingPlan, folds: _Folds, width: int, seed: int):
-        self.point, self.plan, self.folds, self.done = point, plan, folds, False
-        rounds = min(max(round(RATE_PER_PASS / point["learning_rate"]), 1), plan.max_rounds)
-        self.plant = partial(Wave.planted, point, rounds, len(folds.starts), width, np.random.default_rng(seed))
-        self.growing, self.unsaved, self.refit, self.losses = [self.plant()], [], [], []
-        cells = self.growing[0].columns.size * len(folds.starts) * 2 ** point["max_depth"] * point["max_bins"]
-        self.summary_bytes = 2 * cells * np.dtype(float).itemsize
-
-    def advance(self, loss_sums: np.ndarray, *histograms: np.ndarray) -> None:
-        """Take in one pass: the losses of the wave finished last, and the histograms of the growing ones."""
-        sizes = self.folds.sizes[:-1]
-        if len(sizes):
-            means = loss_sums[:, :-1] / sizes
-            self.losses += (means if self.folds.classify else np.sqrt(means)).mean(axis=1).tolist()
-        stops = (step.round_no for step in early_stopping(self.losses, self.plan.patience) if step.stopped)
-        end = min(next(stops, self.plan.max_rounds), self.plan.max_rounds)
-        self.done = len(self.losses) >= end or bool(self.refit and not len(sizes))
-        del self.losses[end:]
-        self.growing = [wave.split(self.point, sums) for wave, sums in zip(self.growing, histograms)] + [self.plant()]
-        if self.growing[0].depth == self.point["max_depth"]:
-            self.unsaved.append(self.growing.pop(0))
-            self.refit.append(self.unsaved[-1].last_fit())
-
-
-def _teams(boosters: Sequence[_Booster]) -> list[list[_Booster]]:
-    """Groups of points that can share passes: they have the same bins, and their histograms can be merged at once."""
-    teams = []
-    for booster in boosters:
-        team = teams[-1] if teams and teams[-1][0].point["max_bins"] == booster.point["max_bins"] else []
-        if team and 2 * sum(member.summary_bytes for member in [*team, booster]) <= MAX_MERGE_BYTES:
-            team.append(booster)
-        else:
-            teams.append([booster])
-    return teams
-
-
-def _bin_edges(train: TrainingSet, bins: int) -> list[np.ndarray]:
-    """Per feature, the lowest value of each bin but the first: just above each of its quantiles."""
-    shares = array_of((np.arange(bins - 1) / (bins - 1)).tolist())
-    quantiles = train.rows.selectExpr(*(f"percentile_approx(features[{n}], {shares})" for n in range(len(train.names))))
-    return [np.nextafter(np.unique(values), np.inf) for values in quantiles.first()]
-
-
-def _binned(train: TrainingSet, edges: Sequence[np.ndarray]) -> DataFrame:
-    """The rows with bin numbers as their ``features``, and a random ``draw`` each."""
-    bins = vector_per_row(lambda features: _to_bins(features, edges).T.astype(float)).cast("array<smallint>")
-    draw = F.xxhash64(F.monotonically_increasing_id())
-    return train.rows.select(bins.alias("features"), "label", "weight", "fold", draw.alias("draw"))
-
-
-def _to_bins(features: np.ndarray, edges: Sequence[np.ndarray]) -> np.ndarray:
-    return np.array([np.searchsorted(own, values, "right") for own, values in zip(edges, features.T)])
-
-
-def _boost(rows: DataFrame, team: Sequence[_Booster], folds: _Folds) -> None:
-    """Run passes until every point is done. ``margins`` holds each row's output for every point and fit."""
-    rows = checkpoint(rows.withColumn("margins", F.expr(array_of(np.tile(folds.starts, len(team)).tolist()))))
-    summary_bytes = sum(booster.summary_bytes for booster in team)
-    for pass_no in count(1):
-        running = {place: booster for place, booster in enumerate(team) if not booster.done}
-        if not running:
-            return
-        if pass_no % PASSES_PER_CHECKPOINT == 0:
-            # The newest wave stays unsaved, since the next pass measures its losses.
-            saved = {place: booster.unsaved[:-1] for place, booster in running.items()}
-            rows = checkpoint(rows.withColumn("margins", vector_per_row(partial(_new_margins, saved), "margins")))
-            for booster in running.values():
-                del booster.unsaved[:-1]
-        work = {place: _Work(booster.point, booster.unsaved, booster.growing) for place, booster in running.items()}
-        for place, sums in fold_batches(rows, partial(_survey, work, folds), _add_surveys, summary_bytes).items():
-            running[place].advance(*sums)
-
-
-def _new_margins(waves: dict[int, Sequence[Wave]], features: np.ndarray, margins: np.ndarray) -> np.ndarray:
-    bins, margins = features.T.copy(), margins.T.copy()
-    for place, own_waves in waves.items():
-        for wave in own_waves:
-            for tree, values in enumerate(wave.values):
-                margins[place * len(values) : (place + 1) * len(values)] += values.take(wave.leaves(tree, bins))
-    return margins.T
-
-
-def _survey(work: dict[int, _Work], folds: _Folds, *columns: np.ndarray) -> dict[int, list[np.ndarray]]:
-    """One batch's share of what ``_Booster.advance`` takes in, for every running point."""
-    features, labels, weights, fold, draws, saved_margins = columns
-    bins, held_out, sums = features.T.copy(), folds.held_out[:, None] == fold, {}
-    judge, everyone, signs = held_out.argmax(axis=0), np.arange(len(labels)), 1 - 2 * labels
-    for place, (point, unsaved, growing) in work.items():
-        margins, unseen = saved_margins.T[place * len(held_out) : (place + 1) * len(held_out)].copy(), []
-        for wave in unsaved:
-            for tree, values in enumerate(wave.values):
-                margins += values.take(wave.leaves(tree, bins))
-                if wave is unsaved[-1]:
-                    unseen.append(margins[judge, everyone])
-        unseen = np.reshape(unseen, (-1, len(labels)))
-        if folds.classify:
-            chances = (1 + np.tanh(margins / 2)) / 2
-            losses, slopes = np.logaddexp(0, signs * unseen), [chances - labels, chances * (1 - chances)]
-        else:
-            losses, slopes = (unseen - labels) ** 2, [margins - labels, np.ones_like(margins)]
-        slopes = np.array(slopes) * (weights * ~held_out)
-        histograms = [wave.histograms(point, bins, draws.view(np.uint64), slopes) for wave in growing]
-        sums[place] = [np.einsum("rn,fn->rf", losses, held_out), *histograms]
-    return sums
-
-
-def _add_surveys(first: dict[int, list], second: dict[int, list]) -> dict[int, list]:
-    return {place: list(map(np.add, sums, second[place])) for place, sums in first.items()}
-
-
-def _final_model(train: TrainingSet, booster: _Booster, rounds: int, edges: Sequence[np.ndarray]) -> FittedTrees:
-    """The first ``rounds`` trees of a point's refit. One more pass counts the training rows in their leaves."""
-    kept = [(wave, tree) for wave in booster.refit for tree in range(len(wave.values))][:rounds]
-
-    def leaf_rows(features: np.ndarray) -> np.ndarray:
-        bins = _to_bins(features, edges)
-        return np.array([np.bincount(wave.leaves(tree, bins)[0], minlength=2**wave.depth) for wave, tree in kept])
-
-    covers = fold_batches(train.rows.select("features"), leaf_rows, summary_bytes=rounds * kept[0][0].values[0].nbytes)
-    shifts = [booster.folds.starts[-1], *[0.0] * (rounds - 1)]
-    trees = [wave.to_tree(tree, edges, cover, shift) for (wave, tree), cover, shift in zip(kept, covers, shifts)]
-    link = sigmoid("score") if train.classify else "score"
-    return FittedTrees(train.rows.sparkSession, TreeEnsemble(train.names, tuple(trees)), link)
+    def of(cls, train: TrainingSet, rows: BinnedRows, point: Point, folds: Sequence[int], seed: int) -> _Booster:
+        totals, held_out = train.fold_totals, np.array(folds, np.int8)[:, None]
+        outside = held_out != totals.fold
+        means = (outside @ totals.weighted_labels) / (outside @ totals.weight)
+        margins = np.log(means / (1 - means)) if train.classify else means
+        bounds = totals.weight.sum(), totals.highest.max() - totals.lowest.min()
+        sizes = ~outside @ totals.size
+        return cls(UNSAMPLED | point, train.classify, held_out, sizes, margins, *bounds, rows.bins, seed)
+
+    def start(self, block: Block) -> np.ndarray:
+        return self.first_margins[:, None].repeat(len(block.labels), axis=1)
+
+    def slopes(self, block: Block, margins: np.ndarray, grove: Grove) -> np.ndarray:
+        sampled = block.lots(grove.row_seeds[:1]) < self.point["row_share"]
+        weights = block.weights * sampled * (block.folds != self.held_out)
+        outputs = (1 + np.tanh(0.5 * margins)) * 0.5 if self.classify else margins
+        slopes = np.empty(margins.shape, complex)
+        slopes.real = summable((outputs - block.labels) * weights, self.total_weight * self.label_range)
+        slopes.imag = summable((1 - outputs) * outputs * weights if self.classify else weights, self.total_weight)
+        return slopes
+
+    def absorb(self, block: Block, margins: np.ndarray, grove: Grove, leaves: np.ndarray) -> np.ndarray:
+        """The tally has each fit's summed held-out loss or, for a fit on all rows, each leaf's number of rows."""
+        margins += self._values(grove).take(leaves)
+        if NO_FOLD in self.held_out:
+            return np.bincount(leaves.ravel(), minlength=len(grove.left)).astype(float)
+        fits, rows = np.divmod(entries := np.flatnonzero(block.folds == self.held_out), len(block.labels))
+        unseen, labels = margins.take(entries), block.labels.take(rows)
+        losses = np.logaddexp(0, (1 - 2 * labels) * unseen) if self.classify else np.square(unseen - labels)
+        return np.bincount(fits, losses, grove.trees).astype(float)
+
+    def loss_curves(self, max_rounds: int, patience: int, grow: Grow) -> list[list[float]]:
+        """Each fold's loss by round, up to where their mean has stopped falling."""
+        by_round = []
+
+        def mean_losses() -> Iterator[float]:
+            for grove in islice(self._groves(), max_rounds):
+                means = grow(grove) / self.held_out_rows
+                by_round.append(means if self.classify else np.sqrt(means))
+                yield by_round[-1].mean()
+
+        for step in early_stopping(mean_losses(), patience):
+            if step.stopped:
+                break
+        return np.transpose(by_round).tolist()
+
+    def fitted_trees(self, rounds: int, edges: Sequence[np.ndarray], grow: Grow) -> list[tuple]:
+        """The trees of a fit on all rows."""
+
+        def trees() -> Iterator[Tree]:
+            for round_no, grove in enumerate(islice(self._groves(), rounds)):
+                leaf_rows = grow(grove)
+                values = self._values(grove) + (0 if round_no else self.first_margins[0])
+                yield grove.to_tree(0, edges, np.where(leaf_rows > 0, values, 0), grove.summed_upwards(leaf_rows))
+
+        return list(map(tuple, within_node_limit(trees())))
+
+    def _groves(self) -> Iterator[Grove]:
+        chance, width = np.random.default_rng(self.seed), len(self.bins)
+        growth = Growth(self.point["max_depth"], LEAF_PENALTY, MIN_LEAF_CURVATURE, MIN_GAIN)
+        while True:
+            columns = np.sort(chance.permutation(width)[: max(round(self.point["column_share"] * width), 1)])
+            yield Grove(len(self.held_out), columns, self.bins, growth, chance)
+
+    def _values(self, grove: Grove) -> np.ndarray:
+        return -self.point["learning_rate"] * grove.total.real / (grove.total.imag + LEAF_PENALTY)

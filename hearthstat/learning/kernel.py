@@ -1,27 +1,29 @@
 """Support-vector models with the radial kernel ``exp(-gamma * squared distance)``.
 
 An exact kernel machine compares all pairs of rows. Random Fourier features (Rahimi and Recht, 2007) turn it
-into a linear model over a fixed number of waves, whose cost grows linearly with the rows. Features should
-be scaled first. A grid point has ``cost`` and ``gamma``, and may set the number of ``waves``.
+into a linear model over a number of waves, whose cost grows linearly with the rows. Features should be scaled
+first. A grid point has ``cost`` and ``gamma``. Unless it also sets the ``waves``, it is searched with the fewest
+of ``WAVE_COUNTS``, and fitted with as many as its measured error calls for.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from hearthstat.learning.batches import number_per_row
-from hearthstat.learning.linear import Problem, minimise, squared_hinge_loss, squared_insensitive_loss
-from hearthstat.learning.tuning import Point, Search, TrainingSet, held_out_scores
-from hearthstat.runtime import concurrently
+from hearthstat.learning.batches import fold_batches, number_per_row
+from hearthstat.learning.linear import minimise, squared_hinge_loss, squared_insensitive_loss
+from hearthstat.learning.tuning import NO_FOLD, Point, Search, TrainingSet, held_out_scores
+from hearthstat.runtime import cached, concurrently, small_table
 
-WAVES = 128
+WAVE_COUNTS = (128, 256, 512, 1024)
+MAX_GAP = 0.03
 TOLERANCE = 1e-4
-KERNELS_AT_ONCE = 4
 
 
 @dataclass(frozen=True)
@@ -46,46 +48,91 @@ class KernelModel:
         cosines, sines = np.split(self.slopes, 2)
         return (cosines - 1j * sines) / np.sqrt(len(cosines))
 
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """The saved form: one row per ``wave``."""
+        waves = zip(self.frequencies.T.tolist(), *self.slopes.reshape(2, -1).tolist())
+        schema = "wave int, frequencies array<double>, cosine double, sine double, intercept double"
+        return small_table(spark, [(number, *wave, self.intercept) for number, wave in enumerate(waves)], schema)
+
+    @classmethod
+    def from_table(cls, table: DataFrame) -> KernelModel:
+        """Load the saved form."""
+        _, frequencies, cosines, sines, intercepts = zip(*sorted(table.collect()))
+        return cls(np.column_stack(frequencies), np.array(cosines + sines), intercepts[0])
+
+
+def refine_kernel(train: TrainingSet, point: Point, seed: int) -> list[tuple[KernelModel, float | None]]:
+    """Fit a point on all rows with ever more waves, until a doubling leaves a gap of at most ``MAX_GAP``.
+
+    The gap is the root mean squared change in the outputs, as a share of their standard deviation. Half the waves
+    stay, so it is also an estimate of how far the larger model is from the exact one. The first model has none.
+    """
+    models, start = [], np.zeros(2 * _kernel(point)[1] + 1)
+    with cached(train.for_fit()) as rows:
+        for waves in [point["waves"]] if "waves" in point else WAVE_COUNTS:
+            frequencies = _frequencies(train, point["gamma"], waves, seed)
+            ((solution,),) = _solve(train, rows, frequencies, [point["cost"]], [NO_FOLD], start)
+            model = KernelModel(frequencies, solution[1:], float(solution[0]))
+            models.append((model, gap := _gap(train, models[-1][0], model) if models else None))
+            if gap is not None and gap <= MAX_GAP:
+                break
+            same_outputs = np.pad(math.sqrt(2) * model.slopes.reshape(2, waves), [(0, 0), (0, waves)])
+            start = np.append(model.intercept, same_outputs)
+    return models
+
 
 def fit_kernel(train: TrainingSet, point: Point, seed: int) -> KernelModel:
-    """Fit one point on all rows."""
-    return _fit(train, _kernel(point), [Problem(point["cost"])], seed)[0]
+    """Fit one point on all rows, with as many waves as it needs."""
+    return refine_kernel(train, point, seed)[-1][0]
 
 
 def tune_kernel(train: TrainingSet, points: Sequence[Point], seed: int) -> Search:
-    """Cross-validate a grid. All costs and folds of one gamma are fitted in the same passes."""
-    spark = train.rows.sparkSession
+    """Cross-validate a grid. The folds of one gamma share their passes, and each cost starts from the one below."""
+    journal = train.journal("kernel", seed=seed, waves=WAVE_COUNTS[0], tolerance=TOLERANCE)
+    pending = sorted(journal.unfinished(points, train.folds), key=lambda point: point["cost"])
 
-    def evaluate(kernel: tuple[float, int]) -> dict[int, Sequence[float]]:
-        family = [index for index, point in enumerate(points) if _kernel(point) == kernel]
-        problems = [Problem(points[index]["cost"], fold) for fold in train.folds for index in family]
-        models = _fit(train, kernel, problems, seed)
+    def cross_validate(rows: DataFrame, kernel: tuple[float, int]) -> None:
+        family = [point for point in pending if _kernel(point) == kernel]
+        frequencies, costs = _frequencies(train, *kernel, seed), [point["cost"] for point in family]
+        paths = zip(train.folds, _solve(train, rows, frequencies, costs, train.folds, np.zeros(2 * kernel[1] + 1)))
+        predictors = {fold: KernelModel(frequencies, path.T[1:], path.T[0]).predict for fold, path in paths}
+        scores = held_out_scores(train, predictors, cutoff=0)
+        journal.record((point, fold, score) for fold in train.folds for point, score in zip(family, scores[fold]))
 
-        def on_fold(fold: int) -> list[float]:
-            own = [model for model, problem in zip(models, problems) if problem.without_fold == fold]
-            slopes, intercepts = np.column_stack([m.slopes for m in own]), np.array([m.intercept for m in own])
-            return held_out_scores(train, fold, KernelModel(own[0].frequencies, slopes, intercepts).predict, cutoff=0)
+    with cached(train.for_fit()) as rows:
+        kernels = sorted(set(map(_kernel, pending)))
+        concurrently(rows.sparkSession, [partial(cross_validate, rows, kernel) for kernel in kernels], len(points))
+    return Search(points, journal.scores(points, train.folds), partial(fit_kernel, train, seed=seed))
 
-        scores = concurrently(spark, [partial(on_fold, fold) for fold in train.folds])
-        return {index: [fold_scores[place] for fold_scores in scores] for place, index in enumerate(family)}
 
-    families = concurrently(spark, [partial(evaluate, kernel) for kernel in set(map(_kernel, points))], KERNELS_AT_ONCE)
-    by_point = {index: scores for family in families for index, scores in family.items()}
-    return Search(points, [by_point[index] for index in range(len(points))])
+def _kernel(point: Point) -> tuple[float, int]:
+    return point["gamma"], point.get("waves", WAVE_COUNTS[0])
 
 
-def _kernel(point: Point) -> tuple[float, int]:
-    return point["gamma"], point.get("waves", WAVES)
+def _frequencies(train: TrainingSet, gamma: float, waves: int, seed: int) -> np.ndarray:
+    """Features by waves. They are drawn in blocks, so that more waves begin with the same ones."""
+    shape = math.ceil(waves / WAVE_COUNTS[0]), len(train.names), WAVE_COUNTS[0]
+    return np.sqrt(2 * gamma) * np.hstack(np.random.default_rng(seed).standard_normal(shape))[:, :waves]
+
+
+def _waves(frequencies: np.ndarray, features: np.ndarray, precision: type = np.float64) -> np.ndarray:
+    phases = (features @ frequencies).astype(precision, copy=False)
+    return np.hstack([np.cos(phases), np.sin(phases)]) / math.sqrt(phases.shape[1])
+
 
+def _gap(train: TrainingSet, coarse: KernelModel, fine: KernelModel) -> float:
+    def summarise(features: np.ndarray) -> np.ndarray:
+        outputs = fine.predict(features)
+        return np.array([np.square(outputs - coarse.predict(features)).sum(), outputs.sum(), outputs @ outputs])
 
-def _waves(frequencies: np.ndarray, features: np.ndarray) -> np.ndarray:
-    phases = features @ frequencies
-    return np.hstack([np.cos(phases), np.sin(phases)]) / np.sqrt(phases.shape[1])
+    change, mean, square = fold_batches(train.rows.select("features"), summarise, expected_rows=train.size) / train.size
+    return math.sqrt(change / (square - mean**2)) if square > mean**2 else 0.0
 
 
-def _fit(train: TrainingSet, kernel: tuple[float, int], problems: Sequence[Problem], seed: int) -> list[KernelModel]:
-    gamma, waves = kernel
-    frequencies = np.sqrt(2 * gamma) * np.random.default_rng(seed).standard_normal((len(train.names), waves))
+def _solve(
+    train: TrainingSet, rows: DataFrame, frequencies: np.ndarray, costs: list, folds: Sequence[int], start: np.ndarray
+) -> np.ndarray:
+    # In single precision the waves are cheap enough to compute in every pass; cached, they would dwarf the rows.
+    basis = partial(_waves, frequencies, precision=np.float32)
     loss = squared_hinge_loss if train.classify else squared_insensitive_loss
-    solutions = minimise(train.rows, partial(_waves, frequencies), loss, problems, np.zeros(2 * waves + 1), TOLERANCE)
-    return [KernelModel(frequencies, solution[1:], float(solution[0])) for solution in solutions]
+    return minimise(rows, basis, loss, costs, folds, start, TOLERANCE)

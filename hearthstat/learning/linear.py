@@ -1,21 +1,22 @@
 """Penalised linear models, fitted by Newton's method.
 
 Each step is one aggregation of gradients and Hessians over the rows. On unscaled features that reaches the
-optimum in under ten passes, where quasi-Newton solvers need hundreds, and all folds and costs of a search
-share the same passes.
+optimum in under ten passes, where quasi-Newton solvers need hundreds, and all folds of a search share the same
+passes. Only rows whose curvature has changed are added to a Hessian; under the support-vector losses those are the
+few that crossed the margin.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthstat.learning.batches import fold_batches
-from hearthstat.runtime import small_table
+from hearthstat.learning.tuning import NO_FOLD
+from hearthstat.runtime import cached, small_table
 
 MAX_NEWTON_PASSES = 200
 INTERCEPT = "(intercept)"
@@ -74,20 +75,14 @@ class LinearModel:
         return cls(tuple(names), np.array([terms[name] for name in names]), terms[INTERCEPT])
 
 
-class Problem(NamedTuple):
-    """Minimise ``cost`` times the summed loss plus half the squared slopes, leaving out a fold if given."""
-
-    cost: float
-    without_fold: int | None = None
-
-
 def fit_logistic(rows: DataFrame, names: Sequence[str], label: str, cost: float = 1.0) -> LinearModel:
     """The penalised logistic model of unscaled features, at its optimum. Both classes must be present."""
     rows = rows.selectExpr("features", f"double({label}) AS label", "0 AS fold")
     # Measuring from one of the rows keeps large constant offsets from drowning the intercept in rounding.
     origin = np.array(rows.first().features)
     start = np.zeros(len(names) + 1)
-    (solution,) = minimise(rows, lambda features: features - origin, logistic_loss, [Problem(cost)], start, 1e-13)
+    with cached(rows):
+        ((solution,),) = minimise(rows, lambda values: values - origin, logistic_loss, [cost], [NO_FOLD], start, 1e-13)
     return LinearModel(tuple(names), solution[1:], float(solution[0] - solution[1:] @ origin))
 
 
@@ -95,45 +90,48 @@ def minimise(
     rows: DataFrame,
     basis: Callable[[np.ndarray], np.ndarray],
     loss: Loss,
-    problems: Sequence[Problem],
+    costs: Sequence[float],
+    without_folds: Sequence[int],
     start: np.ndarray,
     tolerance: float,
-) -> list[np.ndarray]:
-    """Solve several problems over ``basis(features)`` at once. Solutions are an intercept, then slopes.
+) -> np.ndarray:
+    """Minimise a cost times the summed loss over ``basis(features)``, plus half the squared slopes.
 
-    A problem is done when a Newton step promises to lower its objective by less than the share ``tolerance``.
+    The result has an intercept and then the slopes, by folds left out and costs. Each cost starts where the one
+    before it ended, and is done when a step promises to lower its objective by less than the share ``tolerance``.
+    """
+    descents = [_Descent(costs, fold, start) for fold in without_folds]
+    rows = rows.select("features", "label", "fold")
+    for _ in range(MAX_NEWTON_PASSES * len(costs)):
+        running = [descent for descent in descents if not descent.done]
+        if not running:
+            return np.array([descent.solutions for descent in descents])
+        trials = [(descent.trial, descent.measured, descent.without_fold) for descent in running]
+        size = len(trials) * start.nbytes * (len(start) + 3) // 2
+        summary = fold_batches(rows, _derivative_sums(basis, loss, trials), summary_bytes=size)
+        for descent, sums in zip(running, summary):
+            descent.advance(sums, tolerance)
+    raise ArithmeticError(f"no convergence in {MAX_NEWTON_PASSES} passes per cost")
+
+
+def _derivative_sums(basis: Callable, loss: Loss, trials: Sequence[tuple]) -> Callable:
+    """Summarises a batch. Each trial gets one row: the loss, its gradient, and how the upper half of the Hessian
+    differs from that of the solution measured last.
     """
-    descents = [_Descent(problem, start) for problem in problems]
-    cached = rows.select("features", "label", "fold").persist()
-    try:
-        for _ in range(MAX_NEWTON_PASSES):
-            running = [descent for descent in descents if not descent.done]
-            if not running:
-                return [descent.trial for descent in descents]
-            trials = [(descent.trial, descent.problem.without_fold) for descent in running]
-            size = len(trials) * start.nbytes * (len(start) + 3) // 2
-            summary = fold_batches(cached, _derivative_sums(basis, loss, trials), summary_bytes=size)
-            for descent, sums in zip(running, summary):
-                descent.advance(sums, tolerance)
-    finally:
-        cached.unpersist()
-    raise ArithmeticError(f"no convergence in {MAX_NEWTON_PASSES} passes")
-
-
-def _derivative_sums(basis: Callable, loss: Loss, trials: Sequence[tuple[np.ndarray, int | None]]) -> Callable:
-    """Summarises a batch: for each trial solution, one row of the loss, its gradient and its Hessian's upper half."""
 
     def summarise(features: np.ndarray, labels: np.ndarray, folds: np.ndarray) -> np.ndarray:
         design = np.column_stack([np.ones(len(labels)), basis(features)])
-        upper, hessians, sums = _upper_half(design.shape[1]), {}, []
-        margins = np.array([solution for solution, _ in trials]) @ design.T
-        for own_margins, (_, without_fold) in zip(margins, trials):
-            value, slope, curvature = np.array(loss(own_margins, labels)) * (folds != without_fold)
-            # Under the support-vector losses, trials with the same rows beyond the margin share a Hessian.
-            if (active := curvature.tobytes()) not in hessians:
-                curved = design[curvature > 0] * np.sqrt(curvature[curvature > 0, None])
-                hessians[active] = (curved.T @ curved)[upper]
-            sums.append(np.concatenate([[value.sum()], slope @ design, hessians[active]]))
+        upper, sums = _upper_half(design.shape[1]), []
+
+        def gram(weights: np.ndarray) -> np.ndarray:
+            weighted = design[weights > 0] * np.sqrt(weights[weights > 0, None])
+            return weighted.T @ weighted
+
+        for trial, measured, without_fold in trials:
+            value, slope, change = np.array(loss(design @ trial, labels)) * (folds != without_fold)
+            if measured is not None:
+                change -= loss(design @ measured, labels)[2] * (folds != without_fold)
+            sums.append(np.concatenate([[value.sum()], slope @ design, (gram(change) - gram(-change))[upper]]))
         return np.array(sums)
 
     return summarise
@@ -144,28 +142,39 @@ def _upper_half(size: int) -> np.ndarray:
 
 
 class _Descent:
-    """Newton's method for one problem. A step that overshoots is halved until the objective falls."""
+    """Newton's method along a path of costs. A step that overshoots is halved until the objective falls."""
 
-    def __init__(self, problem: Problem, start: np.ndarray):
-        self.problem = problem
+    def __init__(self, costs: Sequence[float], without_fold: int, start: np.ndarray):
+        self.costs, self.without_fold, self.solutions = costs, without_fold, []
         self.trial = self.accepted = start
-        self.objective = np.inf
-        self.done = False
+        self.measured, self.curvatures, self.objective = None, 0.0, np.inf
+
+    @property
+    def done(self) -> bool:
+        return len(self.solutions) == len(self.costs)
 
     def advance(self, sums: np.ndarray, tolerance: float) -> None:
-        size = len(self.trial)
-        penalised = np.arange(size) > 0
-        sums = self.problem.cost * sums
-        objective = sums[0] + self.trial[1:] @ self.trial[1:] / 2
-        if objective > self.objective * (1 + 1e-12):
-            self.trial = (self.trial + self.accepted) / 2
-            return
-        gradient = sums[1 : size + 1] + penalised * self.trial
+        """Take in the sums at ``trial``. They hold for any cost, so the next one gets its first step without a pass."""
+        size, penalised = len(self.trial), np.arange(len(self.trial)) > 0
+        self.measured, self.curvatures = self.trial, self.curvatures + sums[size + 1 :]
         hessian, upper = np.empty((size, size)), _upper_half(size)
-        hessian[upper] = hessian.T[upper] = sums[size + 1 :]
-        hessian += np.diag(np.where(penalised, 1, 1e-9))
-        units = np.sqrt(hessian.diagonal())
-        step = np.linalg.solve(hessian / np.outer(units, units) + 1e-13 * np.eye(size), gradient / units) / units
-        self.accepted, self.objective = self.trial, objective
-        self.trial = self.trial - step
-        self.done = gradient @ step <= tolerance * max(objective, tolerance)
+        hessian[upper] = hessian.T[upper] = self.curvatures
+        # Where all rows have left the margin, rounding may leave a little less than nothing.
+        np.fill_diagonal(hessian, np.abs(hessian.diagonal()))
+        for cost in self.costs[len(self.solutions) :]:
+            objective = cost * sums[0] + self.measured[1:] @ self.measured[1:] / 2
+            if objective > self.objective * (1 + 1e-12):
+                self.trial = (self.measured + self.accepted) / 2
+                return
+            gradient = cost * sums[1 : size + 1] + penalised * self.measured
+            step = _solve_scaled(cost * hessian + np.diag(np.where(penalised, 1, 1e-9)), gradient)
+            self.accepted, self.objective, self.trial = self.measured, objective, self.measured - step
+            if gradient @ step > tolerance * max(objective, tolerance):
+                return
+            self.solutions.append(self.trial)
+            self.objective = np.inf
+
+
+def _solve_scaled(hessian: np.ndarray, gradient: np.ndarray) -> np.ndarray:
+    units = np.sqrt(hessian.diagonal())
+    return np.linalg.solve(hessian / np.outer(units, units) + 1e-13 * np.eye(len(units)), gradient / units) / units

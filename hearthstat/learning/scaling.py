@@ -6,10 +6,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from hearthstat.functions.syntax import array_of
 from hearthstat.operators.aggregates import roll_up
+from hearthstat.runtime import small_table
 
 CLIP_LIMIT = 3.0
 STAGES = ("z_score", "clipped", "scaled")
@@ -33,6 +34,17 @@ class Scaler:
             .selectExpr("*", f"{_shifted_and_divided('clipped', self.low, self.span)} AS scaled")
         )
 
+    def to_table(self, spark: SparkSession, names: Sequence[str]) -> DataFrame:
+        """The saved form: one row per ``feature``."""
+        rows = zip(names, self.mean, self.deviation, self.low, self.span)
+        return small_table(spark, rows, "feature string, mean double, deviation double, low double, span double")
+
+    @classmethod
+    def from_table(cls, table: DataFrame, names: Sequence[str]) -> Scaler:
+        """Load the saved form for the features in ``names``."""
+        statistics = {feature: numbers for feature, *numbers in table.where(table.feature.isin(*names)).collect()}
+        return cls(*np.transpose([statistics[name] for name in names]))
+
 
 def fit_scaler(train: DataFrame) -> Scaler:
     """Fit all three stages in one pass: they keep order, so the raw extremes give the clipped ones.

@@ -1,122 +1,101 @@
-"""Decision trees and random forests, fitted by MLlib.
+"""Single decision trees, fitted by MLlib.
 
-A grid point has ``max_depth`` and ``min_leaf``. With ``trees`` as well, it is a forest. It may set ``max_bins``.
+A grid point has ``max_depth`` and ``min_leaf``, and may set ``max_bins``.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import partial
-from itertools import count, islice
 
 import numpy as np
-from pyspark.ml import Model, classification, regression
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from hearthstat.functions.syntax import array_of, literal
-from hearthstat.learning.ensemble import FittedTrees, Tree, TreeEnsemble, load_ensemble
-from hearthstat.learning.tuning import MAX_BINS, Point, Search, TrainingSet, held_out_scores
-from hearthstat.runtime import scratch_folder
+from hearthstat.functions.syntax import array_of
+from hearthstat.learning.ensemble import FittedTrees, TreeEnsemble, load_ensemble
+from hearthstat.learning.tuning import MAX_BINS, NO_FOLD, Point, Search, TrainingSet, held_out_scores
+from hearthstat.operators.aggregates import roll_up
+from hearthstat.runtime import scratch_space, small_table
 
-MIN_TREE_ROWS_PER_TASK = 25_000
 
+def fit_tree(train: TrainingSet, point: Point, seed: int, without_fold: int = NO_FOLD) -> FittedTrees:
+    """Fit a Gini tree for classes, or else a squared-error tree."""
+    estimator = (DecisionTreeClassifier if train.classify else DecisionTreeRegressor)(seed=seed)
+    min_leaf, max_bins = _kind(point)
+    estimator.setParams(maxDepth=point["max_depth"], minInstancesPerNode=min_leaf, maxBins=max_bins)
+    rows = train.for_fit(without_fold).withColumn("features", array_to_vector("features"))
+    with scratch_space(spark := rows.sparkSession) as folder:
+        estimator.fit(rows).save(folder)
+        ensemble = load_ensemble(_node_table(spark.read.parquet(f"{folder}/data"), train), train.names)
+    return FittedTrees(spark, ensemble, "score")
 
-def lean_estimator(estimator_type: type, model_type: type) -> type:
-    """An ensemble estimator whose models have no Python handle for each tree.
 
-    PySpark makes those handles as soon as a model exists, at some eighty JVM calls per tree.
-    """
-
-    class LeanModel(model_type):
-        trees = None
-
-    class LeanEstimator(estimator_type):
-        def _create_model(self, java_model):
-            return LeanModel(java_model)
-
-    return LeanEstimator
-
-
-ForestClassifier = lean_estimator(classification.RandomForestClassifier, classification.RandomForestClassificationModel)
-ForestRegressor = lean_estimator(regression.RandomForestRegressor, regression.RandomForestRegressionModel)
-
-
-def fit_trees(train: TrainingSet, point: Point, seed: int, without_fold: int | None = None) -> FittedTrees:
-    """Fit a tree, or a forest on bootstrap samples.
-
-    A forest's splits choose among all features, or among their square root for classes.
-    """
-    size = point.get("trees", 1)
-    trees = list(islice(_grow(train, point, seed, without_fold), size))
-    ensemble = TreeEnsemble(train.names, tuple(tree._replace(value=tree.value / size) for tree in trees))
-    # Rounding must not take the mean of the trees outside the range of their leaves.
-    leaves = np.concatenate([tree.value[tree.left < 0] for tree in trees])
-    link = f"greatest(least(score, {literal(leaves.max())}), {literal(leaves.min())})"
-    return FittedTrees(train.rows.sparkSession, ensemble, link, alike=True)
-
-
-def tune_trees(train: TrainingSet, points: Sequence[Point], seed: int) -> Search:
+def tune_tree(train: TrainingSet, points: Sequence[Point], seed: int) -> Search:
     """Cross-validate a grid with one fit per fold and leaf size.
 
-    Trees grow greedily, so a shallow tree is the top of a deep one, and a small forest is part of a large
-    one. Only the largest model is fitted and the others are read off it.
+    Trees grow greedily, so a shallow tree is the top of a deep one. Only the deepest is fitted and the others are
+    read off it.
     """
+    journal = train.journal("tree", seed=seed, bins=MAX_BINS)
 
-    def evaluate(kind: tuple, fold: int) -> dict[int, float]:
-        family = {index: point for index, point in enumerate(points) if _kind(point) == kind}
-        largest = {name: max(point[name] for point in family.values()) for name in next(iter(family.values()))}
-        ensemble = fit_trees(train, largest, seed, without_fold=fold).ensemble
-        cuts = [(point.get("trees", 1), point["max_depth"]) for point in family.values()]
+    def cross_validate(kind: tuple, fold: int) -> None:
+        if not (pending := journal.unfinished((point for point in points if _kind(point) == kind), [fold])):
+            return
+        depths = [point["max_depth"] for point in pending]
+        tree = fit_tree(train, pending[np.argmax(depths)], seed, without_fold=fold).ensemble
 
         def predict(features: np.ndarray) -> np.ndarray:
-            return np.column_stack(
-                [ensemble.predict(features, trees, depth) * (len(ensemble.trees) / trees) for trees, depth in cuts]
-            )
+            return np.column_stack([tree.predict(features, max_depth=depth) for depth in depths])
 
-        return dict(zip(family, held_out_scores(train, fold, predict, cutoff=0.5)))
+        scores = held_out_scores(train, {fold: predict}, cutoff=0.5)[fold]
+        journal.record((point, fold, score) for point, score in zip(pending, scores))
 
     kinds = sorted(set(map(_kind, points)))
-    results = train.run_fits(partial(evaluate, kind, fold) for kind in kinds for fold in train.folds)
-    return Search(points, [[scores[index] for scores in results if index in scores] for index in range(len(points))])
+    train.run_fits(partial(cross_validate, kind, fold) for kind in kinds for fold in train.folds)
+    return Search(points, journal.scores(points, train.folds), partial(fit_tree, train, seed=seed))
 
 
-def _kind(point: Point) -> tuple[int, int, bool]:
-    """What points must share to be read off one fit."""
-    return point["min_leaf"], point.get("max_bins", MAX_BINS), "trees" in point
-
+def tree_rules(model: TreeEnsemble, rows: DataFrame, label: str) -> DataFrame:
+    """A single tree as one rule per node, with the count, mean and variance of the labels of the rows that reach it.
 
-def _grow(train: TrainingSet, point: Point, seed: int, without_fold: int | None) -> Iterator[Tree]:
-    """Trees without end. MLlib draws each row on its own, so a tree may draw none of a few; it is drawn again."""
-    min_leaf, max_bins, is_forest = _kind(point)
-    settings = {"maxDepth": point["max_depth"], "minInstancesPerNode": min_leaf, "maxBins": max_bins}
-    if is_forest:
-        estimator = ForestClassifier if train.classify else ForestRegressor
-        settings |= {"numTrees": point["trees"], "featureSubsetStrategy": "sqrt" if train.classify else "all"}
-    else:
-        estimator = classification.DecisionTreeClassifier if train.classify else regression.DecisionTreeRegressor
-    rows = train.for_fit(without_fold, math.ceil(MIN_TREE_ROWS_PER_TASK / math.sqrt(point.get("trees", 1))))
-    for attempt in count():
-        model = estimator(seed=seed + attempt, **settings).fit(rows.withColumn("features", array_to_vector("features")))
-        yield from (tree for tree in load_ensemble(_node_table(model, train), train.names).trees if tree.cover[0])
+    The root has ``node_no`` 1 and node n the children 2n and 2n + 1. Values up to ``threshold`` go left.
+    """
+    (tree,) = model.trees
+    numbers, conditions, waiting = np.ones(len(tree.left), np.int64), [], [0]
+    for node in waiting:
+        if tree.left[node] >= 0:
+            waiting += [tree.left[node], tree.right[node]]
+            numbers[waiting[-2:]] = 2 * numbers[node], 2 * numbers[node] + 1
+            last_to_go_left = math.nextafter(tree.threshold[node], -math.inf)
+            conditions.append((numbers[node], model.names[tree.feature[node]], last_to_go_left))
+    rules = small_table(rows.sparkSession, conditions, "node_no int, feature string, threshold double")
+    leaves = TreeEnsemble(model.names, (tree._replace(value=numbers),)).score(rows)
+    path = "transform(sequence(0, length(bin(int(score))) - 1), up -> shiftright(int(score), up))"
+    statistics = {"train_rows": "count(*)", "prediction": f"avg({label})", "squared_error": f"var_pop({label})"}
+    reached = roll_up(leaves.selectExpr(label, f"explode({path}) AS node_no"), ["node_no"], statistics)
+    return reached.join(F.broadcast(rules), "node_no", "left").select(*rules.columns, *statistics)
+
+
+def _kind(point: Point) -> tuple[int, int]:
+    """What points must share to be read off one fit."""
+    return point["min_leaf"], point.get("max_bins", MAX_BINS)
 
 
-def _node_table(model: Model, train: TrainingSet) -> DataFrame:
-    """An MLlib model's nodes, from its saved form, the only public one that has their row counts.
+def _node_table(saved: DataFrame, train: TrainingSet) -> DataFrame:
+    """An MLlib tree's nodes, from its saved form, the only public one that has their row counts.
 
     A split keeps the ``leaf_value`` that it would have as a leaf.
     """
-    spark = train.rows.sparkSession
-    folder = scratch_folder(spark)
-    model.save(folder)
-    nodes = spark.read.parquet(f"{folder}/data")
-    numbered = ("treeID AS tree_no", "nodeData.*") if "treeID" in nodes.columns else ("0 AS tree_no", "*")
     # MLlib sends the threshold itself to the left too, which is the same as lying below the next double.
     threshold = _next_double("split.leftCategoriesOrThreshold[0]")
     share = "ifnull(try_divide(get(impurityStats, 1), aggregate(impurityStats, 0D, (total, part) -> total + part)), 0)"
-    return nodes.selectExpr(*numbered).selectExpr(
-        "tree_no",
+    return saved.selectExpr(
+        "0 AS tree_no",
         "id AS node_no",
         "leftChild AS left_no",
         "rightChild AS right_no",

@@ -2,22 +2,30 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import product
+from typing import Any, NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from hearthstat.learning.batches import fold_batches
+from hearthstat.learning.journal import Journal
+from hearthstat.operators.aggregates import roll_up
 from hearthstat.runtime import MAX_CONCURRENT_ACTIONS, checkpoint, concurrently
 
 FOLDS = 5
+# What a fit on all rows holds out.
+NO_FOLD = -1
 # Trees split between this many quantile bins of a feature, unless a grid point has ``max_bins`` of its own.
 MAX_BINS = 32
 
 MIN_ROWS_PER_TASK = 2_000
+MIN_ROWS_PER_REPEATED_TASK = 25_000
 MAX_ROWS_PER_TASK = 1_000_000
 CACHED_ROWS_PER_CORE = 500_000
 
@@ -29,11 +37,38 @@ def grid(**axes: Iterable[float]) -> list[Point]:
     return [dict(zip(axes, values)) for values in product(*axes.values())]
 
 
+class FoldTotals(NamedTuple):
+    """Arrays over the folds that have rows. ``variation`` sums the labels' squared distances from the fold's mean."""
+
+    fold: np.ndarray
+    size: np.ndarray
+    weight: np.ndarray
+    weighted_labels: np.ndarray
+    lowest: np.ndarray
+    highest: np.ndarray
+    variation: np.ndarray
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> FoldTotals:
+        """The totals of training rows."""
+        measures = {
+            "size": "count(*)",
+            "weight": "sum(weight)",
+            "weighted_labels": "sum(weight * label)",
+            "lowest": "min(label)",
+            "highest": "max(label)",
+            "variation": "regr_sxx(label, label)",
+        }
+        totals = sorted(roll_up(rows, ["fold"], measures).collect())
+        return cls(*np.reshape(totals, (-1, len(cls._fields))).T)
+
+
 @dataclass(frozen=True)
 class TrainingSet:
     """Checkpointed rows of ``features``, ``label``, ``weight`` and ``fold``.
 
-    ``folds`` are those that can be held out: they have rows, and leave something to learn from.
+    ``folds`` are those that can be held out: they have rows, and leave something to learn from. With a
+    ``journal_dir``, searches keep their finished scores there and resume from them.
     """
 
     rows: DataFrame
@@ -41,6 +76,25 @@ class TrainingSet:
     classify: bool
     folds: tuple[int, ...]
     size: int
+    fold_totals: FoldTotals
+    journal_dir: str | None = None
+
+    def fingerprint(self, **settings: object) -> str:
+        """A digest of the rows, in whatever order, and of the settings of something that is made from them."""
+        described = (self._checksum, self.size, self.names, self.classify, sorted(settings.items()))
+        return hashlib.sha256(repr(described).encode()).hexdigest()
+
+    def journal(self, kind: str, **settings: object) -> Journal:
+        """The scores that searches of one kind of model have finished on these very rows with these settings."""
+        folder = self.journal_dir and f"{self.journal_dir}/{kind}/{self.fingerprint(**settings)}"
+        return Journal(self.rows.sparkSession, folder)
+
+    def fold_score(self, fold: int, squared_error: float) -> float:
+        """A fold's summed squared error as accuracy for classes, and else as R²."""
+        own = FoldTotals(*np.array(self.fold_totals)[:, self.fold_totals.fold == fold].ravel())
+        if not self.classify and own.lowest == own.highest:
+            return float(squared_error == 0)
+        return float(1 - squared_error / (own.size if self.classify else own.variation))
 
     def run_fits(self, fits: Iterable[Callable]) -> list:
         """Run fits side by side, and fewer at a time the more rows each of them has to cache."""
@@ -48,14 +102,23 @@ class TrainingSet:
         room = CACHED_ROWS_PER_CORE * spark.sparkContext.defaultParallelism // self.size
         return concurrently(spark, fits, at_once=min(max(room, 2), MAX_CONCURRENT_ACTIONS))
 
-    def for_fit(self, without_fold: int | None, min_rows_per_task: int) -> DataFrame:
+    def for_fit(self, without_fold: int = NO_FOLD) -> DataFrame:
         """The rows outside a fold, in tasks that are large enough to be worth starting hundreds of times."""
-        rows = self.rows if without_fold is None else self.rows.where(f"fold != {without_fold}")
-        return rows.coalesce(math.ceil(self.size / min_rows_per_task))
+        return self.rows.where(f"fold != {without_fold}").coalesce(math.ceil(self.size / MIN_ROWS_PER_REPEATED_TASK))
+
+    @cached_property
+    def _checksum(self) -> int:
+        return int(self.rows.selectExpr("sum(xxhash64(features, label, weight, fold) :: decimal(28))").first()[0])
 
 
 def training_set(
-    ranked: DataFrame, names: Sequence[str], label: str, classify: bool, weight: str = "1", size: int | None = None
+    ranked: DataFrame,
+    names: Sequence[str],
+    label: str,
+    classify: bool,
+    weight: str = "1",
+    size: int | None = None,
+    journal_dir: str | None = None,
 ) -> TrainingSet:
     """Prepare rows for repeated fits, dealing them into folds by their random ``rank``.
 
@@ -74,13 +137,13 @@ def training_set(
     cores = ranked.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(size // MIN_ROWS_PER_TASK + 1, cores), size // MAX_ROWS_PER_TASK)
     laid_out = checkpoint(rows.repartition(tasks, "rank").sortWithinPartitions("rank", "label").drop("rank"))
-    parts = laid_out.selectExpr("fold", f"{'label' if classify else 0} AS stratum").distinct().collect()
-    folds = [
-        fold
-        for fold in sorted({part.fold for part in parts})
-        if {part.stratum for part in parts if part.fold != fold} == {part.stratum for part in parts}
-    ]
-    return TrainingSet(laid_out, tuple(names), classify, tuple(folds), size)
+    totals = FoldTotals.of(laid_out)
+
+    def strata(chosen: np.ndarray | slice) -> set[float]:
+        return {label * classify for label in (*totals.lowest[chosen], *totals.highest[chosen])}
+
+    folds = [int(fold) for fold in totals.fold if strata(totals.fold != fold) == strata(slice(None))]
+    return TrainingSet(laid_out, tuple(names), classify, tuple(folds), size, totals, journal_dir)
 
 
 @dataclass(frozen=True)
@@ -89,13 +152,14 @@ class Search:
 
     points: Sequence[Point]
     fold_scores: Sequence[Sequence[float]]
+    refit: Callable[[Point], Any]
 
     @property
     def mean_scores(self) -> list[float]:
         """Each point's mean over the folds; 0 if there were too few rows to hold any out."""
         return [float(np.mean(scores)) if len(scores) else 0.0 for scores in self.fold_scores]
 
-    @property
+    @cached_property
     def winner(self) -> int:
         """The index of the best point; the first one wins a tie."""
         return int(np.argmax(self.mean_scores))
@@ -105,24 +169,28 @@ class Search:
         """The best point."""
         return self.points[self.winner]
 
+    @cached_property
+    def model(self) -> Any:
+        """The best point, fitted on all rows at first use."""
+        return self.refit(self.settings)
+
 
 def held_out_scores(
-    train: TrainingSet, fold: int, predict: Callable[[np.ndarray], np.ndarray], cutoff: float
-) -> list[float]:
-    """Score several candidates on one fold in one pass. ``predict`` gives one column per candidate.
+    train: TrainingSet, predictors: Mapping[int, Callable[[np.ndarray], np.ndarray]], cutoff: float
+) -> dict[int, list[float]]:
+    """Score several candidates on some folds in one pass. A fold's predictor gives one column per candidate.
 
     A classifier calls class 1 above ``cutoff``.
     """
     classify = train.classify
 
-    def summarise(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
-        outputs = predict(features) > cutoff if classify else predict(features)
-        errors = np.square(outputs - labels[:, None]).sum(axis=0)
-        return np.array([len(labels), labels.sum(), labels @ labels, *errors])
-
-    held_out = train.rows.where(f"fold = {fold}").select("features", "label")
-    count, total, squares, *errors = fold_batches(held_out, summarise)
-    variation = squares - total**2 / count
-    if not classify and variation <= 1e-12 * squares:
-        return [float(error == 0) for error in errors]
-    return [float(1 - error / (count if classify else variation)) for error in errors]
+    def summarise(features: np.ndarray, labels: np.ndarray, folds: np.ndarray) -> np.ndarray:
+        errors = []
+        for fold, predict in predictors.items():
+            outputs = predict(features[folds == fold])
+            errors.append(np.square((outputs > cutoff if classify else outputs) - labels[folds == fold, None]).sum(0))
+        return np.array(errors)
+
+    rows = train.for_fit().select("features", "label", "fold")
+    errors = fold_batches(rows, summarise, expected_rows=train.size)
+    return {fold: [train.fold_score(fold, error) for error in own] for fold, own in zip(predictors, errors)}

@@ -1,8 +1,8 @@
 """Ten models of a town's birth rate: five that predict it, and five that say whether it rose.
 
 Models are tuned by five-fold cross-validation on the training years and then refitted on all of them. A job
-searches the grid ``points`` that it is given. Without any, trees and kernel models search their whole grids, and
-forests and boosting a part in which every setting varies, or the whole grid with ``full_search``.
+searches its whole grid, or the ``points`` that it is given. With an output folder it keeps the score of each finished
+fit there, so that a restart, or another job with the same model, does not repeat it.
 """
 
 from __future__ import annotations
@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthstat.functions.numbers import flag_above, sigmoid
 from hearthstat.functions.syntax import literal, named
-from hearthstat.learning.boosting import BoostingPlan, tune_boosting
+from hearthstat.learning.boosting import UNSAMPLED, BoostingPlan, BoostingSearch, tune_boosting
 from hearthstat.learning.ensemble import FittedTrees
-from hearthstat.learning.kernel import KernelModel, fit_kernel, tune_kernel
+from hearthstat.learning.forest import tune_forest
+from hearthstat.learning.kernel import KernelModel, refine_kernel, tune_kernel
 from hearthstat.learning.linear import LinearModel, fit_logistic
-from hearthstat.learning.trees import fit_trees, tune_trees
-from hearthstat.learning.tuning import FOLDS, Point, grid
+from hearthstat.learning.trees import tree_rules, tune_tree
+from hearthstat.learning.tuning import Point, Search, TrainingSet, grid
 from hearthstat.operators.columns import derive
 from hearthstat.operators.evaluation import rmse
 from hearthstat.plans.towns.features import TOWN_FEATURES, town_feature_table
@@ -33,24 +34,16 @@ _POWERS_OF_FOUR = [2.0**power for power in range(-10, 11, 2)]
 
 MAX_ROUNDS = 1000
 PATIENCE = 20
+# Enough to keep apart every value of a county feature in the three training years.
+BOOSTING_BINS = 64
 
-FULL_GRIDS = {
+GRIDS = {
     "tree": grid(max_depth=_DEPTHS, min_leaf=_LEAF_SIZES),
     "forest": grid(max_depth=_DEPTHS, min_leaf=_LEAF_SIZES, trees=(100, 200, 300, 500)),
     "kernel": grid(cost=_POWERS_OF_FOUR, gamma=_POWERS_OF_FOUR),
     "boosted": grid(learning_rate=(0.01, 0.1), max_depth=_DEPTHS, column_share=_SHARES, row_share=_SHARES),
 }
 
-ROUTINE_GRIDS = FULL_GRIDS | {
-    "forest": grid(max_depth=(3, 5), min_leaf=(3, 10), trees=(100, 200)),
-    "boosted": [
-        {"learning_rate": 0.01, "max_depth": 3, "column_share": 0.7, "row_share": 0.7},
-        {"learning_rate": 0.1, "max_depth": 3, "column_share": 0.7, "row_share": 0.9},
-        {"learning_rate": 0.1, "max_depth": 3, "column_share": 0.9, "row_share": 0.7},
-        {"learning_rate": 0.1, "max_depth": 5, "column_share": 0.9, "row_share": 0.9},
-    ],
-}
-
 _SETTING_COLUMNS = {
     "tree": ("max_depth int", "min_leaf int"),
     "forest": ("max_depth int", "min_leaf int", "trees int"),
@@ -88,38 +81,35 @@ def fit_saved_logistic(data: TownData, store: TableStore) -> TownModel:
 
 @dataclass(frozen=True)
 class Tuning:
-    """A job's choice of what to search, and the most rounds that boosting may take."""
+    """A job's choice of points, if it does not search the whole grid, and the most rounds that boosting may take."""
 
     points: Sequence[Point] = ()
-    full_search: bool = False
     max_rounds: int = MAX_ROUNDS
 
-    def grid(self, kind: str) -> Sequence[Point]:
-        """The points for one kind of model."""
-        return self.points or (FULL_GRIDS if self.full_search else ROUTINE_GRIDS)[kind]
 
-    @property
-    def boosting(self) -> BoostingPlan:
-        """The search of a boosted model."""
-        return BoostingPlan(self.grid("boosted"), self.max_rounds, PATIENCE)
+def training_for(data: TownData, kind: str, classify: bool) -> TrainingSet:
+    """The rows that a kind of model learns from. Only kernels need scaled features."""
+    return data.scaled_training(classify) if kind == "kernel" else data.training(classify)
 
 
-def fit_tuned(data: TownData, kind: str, tuning: Tuning, *, classify: bool) -> TownModel:
-    """Cross-validate a ``tree``, ``forest``, ``kernel`` or ``boosted`` model, and refit it on all training rows."""
+def search_grid(train: TrainingSet, kind: str, tuning: Tuning, seed: int) -> Search | BoostingSearch:
+    """Cross-validate a ``tree``, ``forest``, ``kernel`` or ``boosted`` model."""
+    points = tuning.points or GRIDS[kind]
     if kind == "boosted":
-        search = tune_boosting(data.training(classify), tuning.boosting, data.seed)
-        return TownModel(search.model, search.model.score, search.settings)
+        return tune_boosting(train, BoostingPlan(points, tuning.max_rounds, PATIENCE, BOOSTING_BINS), seed)
+    return {"tree": tune_tree, "forest": tune_forest, "kernel": tune_kernel}[kind](train, points, seed)
+
+
+def fit_tuned(data: TownData, kind: str, tuning: Tuning, *, classify: bool) -> TownModel:
+    """Cross-validate a kind of model, and refit the best point on all training rows."""
+    search = search_grid(training_for(data, kind, classify), kind, tuning, data.seed)
     if kind != "kernel":
-        settings = tune_trees(data.training(classify), tuning.grid(kind), data.seed).settings
-        trees = fit_trees(data.training(classify), settings, data.seed)
-        return TownModel(trees, trees.score, settings)
-    settings = tune_kernel(data.scaled_training(classify), tuning.grid(kind), data.seed).settings
-    kernel = fit_kernel(data.scaled_training(classify), settings, data.seed)
+        return TownModel(search.model, search.model.score, search.settings)
 
     def score(rows: DataFrame) -> DataFrame:
-        return kernel.score(data.scaler.transform(rows), "scaled").select(*rows.columns, "score")
+        return search.model.score(data.scaler.transform(rows), "scaled").select(*rows.columns, "score")
 
-    return TownModel(kernel, score, settings, cutoff=0.0)
+    return TownModel(search.model, score, search.settings, cutoff=0.0)
 
 
 def town_linear_regression(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -158,16 +148,11 @@ def town_tree_regression(
 
 
 def town_forest_regression(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    points: Sequence[Point] = (),
-    full_search: bool = False,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, points: Sequence[Point] = ()
 ) -> DataFrame:
     """Predict each town's birth rate with a tuned random forest."""
     data = TownData.load(spark, data_dir, output_dir)
-    return _tuned_predictions(data, "forest", Tuning(points, full_search), classify=False)
+    return _tuned_predictions(data, "forest", Tuning(points), classify=False)
 
 
 def town_kernel_regression(
@@ -184,12 +169,11 @@ def town_boosted_regression(
     output_dir: str | None = None,
     *,
     points: Sequence[Point] = (),
-    full_search: bool = False,
     max_rounds: int = MAX_ROUNDS,
 ) -> DataFrame:
     """Predict each town's birth rate with tuned gradient-boosted trees."""
     data = TownData.load(spark, data_dir, output_dir)
-    return _tuned_predictions(data, "boosted", Tuning(points, full_search, max_rounds), classify=False)
+    return _tuned_predictions(data, "boosted", Tuning(points, max_rounds), classify=False)
 
 
 def town_tree_classification(
@@ -201,16 +185,11 @@ def town_tree_classification(
 
 
 def town_forest_classification(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    points: Sequence[Point] = (),
-    full_search: bool = False,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, points: Sequence[Point] = ()
 ) -> DataFrame:
     """Say whether each town's birth rate rose with a tuned random forest."""
     data = TownData.load(spark, data_dir, output_dir)
-    return _tuned_predictions(data, "forest", Tuning(points, full_search), classify=True)
+    return _tuned_predictions(data, "forest", Tuning(points), classify=True)
 
 
 def town_kernel_classification(
@@ -227,24 +206,22 @@ def town_boosted_classification(
     output_dir: str | None = None,
     *,
     points: Sequence[Point] = (),
-    full_search: bool = False,
     max_rounds: int = MAX_ROUNDS,
 ) -> DataFrame:
     """Say whether each town's birth rate rose with tuned gradient-boosted trees."""
     data = TownData.load(spark, data_dir, output_dir)
-    return _tuned_predictions(data, "boosted", Tuning(points, full_search, max_rounds), classify=True)
+    return _tuned_predictions(data, "boosted", Tuning(points, max_rounds), classify=True)
 
 
 def tree_grid_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Cross-validate the whole grid of regression trees, report every score, and save the refitted winner."""
     space = Workspace(spark, data_dir, output_dir)
-    data = TownData(town_feature_table(space))
+    data = TownData(town_feature_table(space), journal_dir=space.journal_dir)
     schema = "ordinal int, max_depth int, min_leaf int, fold_scores array<double>, mean_score double, chosen boolean"
-    # R² needs at least two rows in every fold.
-    if sum(data.class_sizes) < 2 * FOLDS:
+    if not data.can_cross_validate(classify=False):
         return small_table(spark, [], schema)
-    search = tune_trees(data.rate_training, FULL_GRIDS["tree"], data.seed)
-    space.store.replace("models/town_tree", fit_trees(data.rate_training, search.settings, data.seed).node_table)
+    search = tune_tree(data.rate_training, GRIDS["tree"], data.seed)
+    space.store.replace("models/town_tree", search.model.node_table)
     report = [
         (index + 1, point["max_depth"], point["min_leaf"], scores, mean, index == search.winner)
         for index, (point, scores, mean) in enumerate(zip(search.points, search.fold_scores, search.mean_scores))
@@ -252,6 +229,46 @@ def tree_grid_search(spark: SparkSession, data_dir: str, output_dir: str | None
     return small_table(spark, report, schema)
 
 
+def kernel_wave_errors(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, points: Sequence[Point] = ()
+) -> DataFrame:
+    """Report how close the two tuned kernel models are to exact ones, and how many waves that took.
+
+    ``gap`` is how much doubling the waves changed a model's outputs, as a share of their standard deviation.
+    """
+    data, rows = TownData.load(spark, data_dir, output_dir), []
+    for name, classify in (("regression", False), ("classification", True)):
+        if data.can_learn(classify):
+            train = data.scaled_training(classify)
+            point = search_grid(train, "kernel", Tuning(points), data.seed).settings
+            fits = refine_kernel(train, point, data.seed)
+            for model, gap in fits:
+                waves = model.frequencies.shape[1]
+                rows.append((name, point["cost"], point["gamma"], waves, gap, model is fits[-1][0]))
+    return small_table(spark, rows, "model string, cost double, gamma double, waves int, gap double, chosen boolean")
+
+
+def town_tree_rules(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, points: Sequence[Point] = ()
+) -> DataFrame:
+    """Show the tuned birth-rate tree as rules: each node's condition, training rows, mean rate and variance.
+
+    Node n has the children 2n, for values up to the ``threshold``, and 2n + 1. A leaf has no condition.
+    """
+    data = TownData.load(spark, data_dir, output_dir)
+    if not data.can_learn(classify=False):
+        numbers = "train_rows bigint, prediction double, squared_error double, max_depth int, min_leaf int"
+        return small_table(spark, [], f"node_no int, feature string, threshold double, {numbers}")
+    tuned = fit_tuned(data, "tree", Tuning(points), classify=False)
+    rules = tree_rules(tuned.model.ensemble, data.train, "birth_rate")
+    return derive(rules, **_setting_values(tuned, _SETTING_COLUMNS["tree"]))
+
+
+def _setting_values(model: TownModel, setting_columns: Sequence[str]) -> dict[str, str]:
+    chosen = UNSAMPLED | model.settings
+    return {name: f"{kind}({literal(chosen[name])})" for name, kind in map(str.split, setting_columns)}
+
+
 def _tuned_predictions(data: TownData, kind: str, tuning: Tuning, classify: bool) -> DataFrame:
     if not data.can_learn(classify):
         return _no_predictions(data, classify, _SETTING_COLUMNS[kind])
@@ -264,7 +281,7 @@ def _predictions(data: TownData, model: TownModel, classify: bool, setting_colum
         outputs = {"actual": "rose", "score": "score", "predicted": flag_above("score", model.cutoff)}
     else:
         outputs = {"actual": "birth_rate", "prediction": "score"}
-    settings = {name: f"{kind}({literal(model.settings[name])})" for name, kind in map(str.split, setting_columns)}
+    settings = _setting_values(model, setting_columns)
     return model.score(data.rows).selectExpr(*ROW_KEY, "split", *named(outputs | settings))
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,13 +12,20 @@ from hearthstat.learning.batches import with_features
 from hearthstat.learning.diagnostics import per_feature, split_histogram
 from hearthstat.learning.moments import Moments, summarise_moments
 from hearthstat.learning.scaling import STAGES, Scaler, fit_scaler
-from hearthstat.learning.tuning import TrainingSet, training_set
+from hearthstat.learning.tuning import FOLDS, TrainingSet, training_set
 from hearthstat.operators import sampling
 from hearthstat.operators.aggregates import roll_up
 from hearthstat.operators.sampling import DEFAULT_SEED
-from hearthstat.plans.towns.features import TOWN_FEATURES, town_feature_table
+from hearthstat.plans.towns.features import (
+    FEATURE_TABLE,
+    OPTIONAL_FEATURES,
+    TOWN_FEATURES,
+    build_town_features,
+    town_feature_table,
+    town_features_extended,
+)
 from hearthstat.plans.towns.panel import IDENTIFIERS, STUDY_YEAR
-from hearthstat.runtime import checkpoint, small_table
+from hearthstat.runtime import checkpoint, concurrently, small_table
 from hearthstat.workspace import Workspace
 
 FIRST_TRAIN_YEAR = 105
@@ -39,20 +46,44 @@ def split_panel(
 
 
 class TownData:
-    """The split panel and what the models derive from it, each computed once and on first use."""
+    """The split panel and what the models derive from it, each computed once and on first use.
 
-    def __init__(self, features: DataFrame, seed: int = DEFAULT_SEED, names: Sequence[str] = TOWN_FEATURES):
+    Searches keep their finished scores in ``journal_dir``, if there is one.
+    """
+
+    def __init__(
+        self,
+        features: DataFrame,
+        seed: int = DEFAULT_SEED,
+        names: Sequence[str] = TOWN_FEATURES,
+        journal_dir: str | None = None,
+    ):
         self.seed = seed
         self.names = tuple(names)
         self.spark = features.sparkSession
         self.rows = checkpoint(split_panel(features, names))
         self.train = self.rows.where("split = 'train'")
+        self._prepare = partial(training_set, names=self.names, journal_dir=journal_dir)
         self._scaled: dict[bool, TrainingSet] = {}
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str, output_dir: str | None) -> TownData:
         """Start from the stored feature table if there is one, and else from the raw tables."""
-        return cls(town_feature_table(Workspace(spark, data_dir, output_dir)))
+        space = Workspace(spark, data_dir, output_dir)
+        return cls(town_feature_table(space), journal_dir=space.journal_dir)
+
+    @classmethod
+    def extended(cls, space: Workspace, optional_features: Sequence[str]) -> TownData:
+        """The rows that also have the given optional features, which follow the core ones."""
+        if unknown := sorted(set(optional_features) - set(OPTIONAL_FEATURES)):
+            raise ValueError(f"not optional features: {', '.join(unknown)}")
+        tables = [
+            partial(space.stored_once, FEATURE_TABLE, partial(build_town_features, space)),
+            partial(town_features_extended, space.spark, space.data_dir, space.output_dir),
+        ]
+        core, optional = concurrently(space.spark, tables)
+        features = core.join(optional.select(*ROW_KEY, *optional_features), list(ROW_KEY))
+        return cls(features, names=(*TOWN_FEATURES, *optional_features), journal_dir=space.journal_dir)
 
     @cached_property
     def class_sizes(self) -> tuple[int, int]:
@@ -78,18 +109,22 @@ class TownData:
     def rate_training(self) -> TrainingSet:
         """The training rows, for predicting the birth rate."""
         ranked = sampling.shuffled_rank(self.train, ["split"], ROW_KEY, self.seed)
-        return training_set(ranked, self.names, "birth_rate", classify=False, size=sum(self.class_sizes))
+        return self._prepare(ranked, label="birth_rate", classify=False, size=sum(self.class_sizes))
 
     @cached_property
     def rise_training(self) -> TrainingSet:
         """The balanced training rows, for predicting whether the birth rate rose."""
         balanced = sampling.repeat_rows(self.oversampled)
-        return training_set(balanced, self.names, "rose", classify=True, size=2 * max(self.class_sizes))
+        return self._prepare(balanced, label="rose", classify=True, size=2 * max(self.class_sizes))
 
     def can_learn(self, classify: bool) -> bool:
         """Whether there are training rows; for classification, of both classes."""
         return all(self.class_sizes) if classify else any(self.class_sizes)
 
+    def can_cross_validate(self, classify: bool) -> bool:
+        """Whether every fold has rows of both classes, or the two rows that R² needs."""
+        return min(self.class_sizes) >= FOLDS if classify else sum(self.class_sizes) >= 2 * FOLDS
+
     def training(self, classify: bool) -> TrainingSet:
         """The training set of the classifiers or of the regressors."""
         return self.rise_training if classify else self.rate_training

@@ -5,8 +5,9 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -67,12 +68,32 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/hearthstat-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[str]:
+    """A new scratch folder for the time of a ``with`` block."""
+    folder = scratch_folder(spark)
+    try:
+        yield folder
+    finally:
+        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, so that reuse survives the loss of executors."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for the time of a ``with`` block."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks a wide stage should have on this cluster."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -47,6 +47,11 @@ class Workspace:
             return TableStore(self.spark, scratch_folder(self.spark))
         return TableStore(self.spark, self.output_dir, self._origin)
 
+    @property
+    def journal_dir(self) -> str | None:
+        """Where searches keep their finished scores; nowhere without an output folder, as no run could resume."""
+        return self.output_dir and f"{self.store.root}/searches"
+
     def input(self, table: str) -> DataFrame:
         """A raw input table."""
         if self.output_dir is not None:

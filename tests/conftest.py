@@ -10,6 +10,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthstat.learning import binned_rows, tuning
+from hearthstat.plans.model_search import tune_all_models
 from hearthstat.plans.refresh import refresh_all_tables
 from hearthstat.runtime import build_session, small_table
 from hearthstat.sources.inputs import SCHEMAS
@@ -53,6 +55,29 @@ def output_dir(refreshed: str, tmp_path: Path) -> str:
     return str(shutil.copytree(refreshed, tmp_path / "output"))
 
 
+@pytest.fixture(scope="session")
+def tuned(spark: SparkSession, data_dir: str, refreshed: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A refreshed output folder in which all whole grids have been searched. Tests only read it."""
+    folder = str(shutil.copytree(refreshed, tmp_path_factory.mktemp("tuned") / "output"))
+    tune_all_models(spark, data_dir, folder)
+    return folder
+
+
+@pytest.fixture
+def tuned_dir(tuned: str, tmp_path: Path) -> str:
+    """A private copy of the tuned output folder."""
+    return str(shutil.copytree(tuned, tmp_path / "tuned"))
+
+
+@pytest.fixture
+def spread_fits(monkeypatch: pytest.MonkeyPatch) -> Callable[[], None]:
+    """Divides small training sets among tasks. Once called, trees are grown across those, as large sets are."""
+    monkeypatch.setattr(tuning, "MIN_ROWS_PER_TASK", 200)
+    monkeypatch.setattr(binned_rows, "GROVES_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(binned_rows, "HISTOGRAM_BYTES_PER_TASK", 8000)
+    return lambda: monkeypatch.setattr(binned_rows, "MAX_UNDIVIDED_VALUES", 0)
+
+
 @pytest.fixture
 def table(spark: SparkSession) -> Callable[..., DataFrame]:
     """Builds a DataFrame from a schema and rows."""

@@ -1,11 +1,18 @@
 """Boosting against a plain loop over rounds, and the laws of its search."""
 
+from dataclasses import replace
+from itertools import islice
+
 import numpy as np
 import pytest
 
-from hearthstat.learning import boosting
-from hearthstat.learning.boosting import BoostingPlan, early_stopping, tune_boosting
-from hearthstat.learning.tuning import training_set
+from hearthstat.learning import binned_rows, ensemble
+from hearthstat.learning.binned_rows import BinnedRows, summable
+from hearthstat.learning.boosting import BoostingPlan, early_stopping, fit_boosting, tune_boosting
+from hearthstat.learning.grove import Grove, Growth, Walk
+from hearthstat.learning.tuning import grid, training_set
+from hearthstat.runtime import scratch_space
+from tests.plain_trees import boosted_margins
 from tests.support import frame, matrix_rows, tuples
 
 NAMES = ("a", "b", "c")
@@ -18,16 +25,9 @@ def features():
     return np.random.default_rng(5).integers(0, 8, (600, 3)).astype(float)
 
 
-def plain_boosting(features, labels, weights, rounds):
-    """The log-odds of all rows after each round of Newton steps on stumps."""
-    margins = np.full(len(labels), np.log((weights @ labels) / (weights @ (1 - labels))))
-    splits = [[column <= cut, column > cut] for column in features.T for cut in range(7)]
-    for _ in range(rounds):
-        chances = 1 / (1 + np.exp(-margins))
-        gradient, curvature = splits @ (weights * (chances - labels)), splits @ (weights * chances * (1 - chances))
-        best = (gradient**2 / (curvature + 1)).sum(axis=1).argmax()
-        margins = margins - STUMPS["learning_rate"] * (gradient / (curvature + 1))[best] @ splits[best]
-        yield margins
+@pytest.fixture(scope="module")
+def target(features):
+    return features[:, 0] - features[:, 1] + np.random.default_rng(8).logistic(size=600)
 
 
 def test_early_stopping_keeps_the_earliest_best_and_stays_stopped():
@@ -36,19 +36,24 @@ def test_early_stopping_keeps_the_earliest_best_and_stays_stopped():
     assert [step.stopped for step in trace] == [False, False, False, True, True]
 
 
-def test_weighted_fits_and_unweighted_losses_equal_those_of_a_plain_loop(spark, features):
-    labels = (features[:, 0] - features[:, 1] + np.random.default_rng(8).logistic(size=600) > 2).astype(float)
-    weights, folds = 1 + 3 * labels, np.arange(600) % 5
-    train = training_set(matrix_rows(spark, features, labels), NAMES, "label", classify=True, weight="1 + 3 * label")
-    search = tune_boosting(train, BoostingPlan([STUMPS], max_rounds=12, patience=50), seed=1)
+@pytest.mark.parametrize("classify", [True, False])
+def test_weighted_fits_and_unweighted_losses_equal_those_of_a_plain_loop(spark, features, target, classify):
+    labels, folds = (target > 2).astype(float) if classify else target, np.arange(600) % 5
+    weights, points = 1 + 3.0 * (labels > 0), [STUMPS, *grid(learning_rate=(0.01, 0.1), max_depth=(3,))]
+    train = training_set(matrix_rows(spark, features, labels), NAMES, "label", classify, "IF(label > 0, 4, 1)")
+    search = tune_boosting(train, BoostingPlan(points, max_rounds=12, patience=50), seed=1)
 
-    def held_out_losses(fold):
-        margins = np.array(list(plain_boosting(features, labels, weights * (folds != fold), 12)))
-        return np.logaddexp(0, (1 - 2 * labels) * margins)[:, folds == fold].mean(axis=1)
+    def margins(point, own_weights):
+        return np.array(list(islice(boosted_margins(features, labels, own_weights, point, classify), 12)))
 
-    np.testing.assert_allclose(search.losses[0], np.mean([held_out_losses(fold) for fold in range(5)], axis=0))
-    *_, refitted = plain_boosting(features, labels, weights, search.settings["rounds"])
-    np.testing.assert_allclose(search.model.ensemble.predict(features), refitted)
+    for point, curves, mean_curve in zip(points, search.fold_losses, search.losses):
+        for fold, curve in enumerate(curves):
+            unseen, actual = margins(point, weights * (folds != fold))[:, folds == fold], labels[folds == fold]
+            losses = np.logaddexp(0, (1 - 2 * actual) * unseen) if classify else (unseen - actual) ** 2
+            np.testing.assert_allclose(curve, losses.mean(axis=1) ** (1 if classify else 0.5))
+        assert len(curves) == 5 and mean_curve == np.mean(curves, axis=0).tolist()
+        refitted = search.refit(point | {"rounds": 12}).ensemble.predict(features)
+        np.testing.assert_allclose(refitted, margins(point, weights)[-1], atol=1e-9)
 
 
 def test_patience_ends_each_point_and_deep_trees_learn_an_interaction(spark, features):
@@ -58,16 +63,57 @@ def test_patience_ends_each_point_and_deep_trees_learn_an_interaction(spark, fea
     search = tune_boosting(train, BoostingPlan([STUMPS, POINT | {"learning_rate": 0.3, "max_depth": 3}], 1000, 3), 1)
     assert search.winner == 1 and [len(curve) - np.argmin(curve) - 1 for curve in search.losses] == [3, 3]
     assert np.abs(frame(search.model.score(rows)).sort_values("rank").score - target).mean() < 0.35
+    assert len(search.model.ensemble.trees) == search.settings["rounds"]
     for tree in search.model.ensemble.trees:
         values, counts = np.unique(tree.predict(features.T), return_counts=True)
         assert dict(zip(values, counts)) == dict(zip(tree.value[tree.left < 0], tree.cover[tree.left < 0]))
 
 
-def test_sharing_passes_changes_nothing(spark, features, monkeypatch):
-    train = training_set(matrix_rows(spark, features, features[:, 0] * features[:, 2]), NAMES, "label", classify=False)
-    plan = BoostingPlan([POINT | {"learning_rate": 0.05}, POINT], max_rounds=3, patience=5)
-    together = tune_boosting(train, plan, seed=1)
-    monkeypatch.setattr(boosting, "MAX_MERGE_BYTES", 0)
-    apart = tune_boosting(train, plan, seed=1)
-    assert together.losses == apart.losses and list(map(len, apart.losses)) == [3, 3]
-    assert tuples(together.model.node_table) == tuples(apart.model.node_table)
+def test_spread_rows_give_the_same_trees_even_if_their_cache_is_lost(spark, features, target, spread_fits, monkeypatch):
+    train = training_set(matrix_rows(spark, features, target > 0), NAMES, "label", True, weight="1 + label / 3")
+    plan = BoostingPlan([{"learning_rate": 0.1, "max_depth": 3, "column_share": 0.7, "row_share": 0.7}], 3, 5)
+    undivided = tune_boosting(train, plan, seed=1)
+    nodes = tuples(undivided.model.node_table)
+
+    def scratch_space_after_a_loss(session):
+        session.catalog.clearCache()
+        return scratch_space(session)
+
+    spread_fits()
+    monkeypatch.setattr(binned_rows, "scratch_space", scratch_space_after_a_loss)
+    spread = tune_boosting(train, plan, seed=1)
+    np.testing.assert_allclose(spread.fold_losses, undivided.fold_losses, rtol=1e-13)
+    assert tuples(spread.model.node_table) == nodes
+
+
+def test_missing_histograms_are_an_error(spark, features, target, spread_fits):
+    spread_fits()
+    train = training_set(matrix_rows(spark, features, target), NAMES, "label", classify=False)
+    rows = BinnedRows.of(train, 8)
+    with pytest.raises(RuntimeError, match="did not arrive"):
+        fit_boosting(train, replace(rows, blocks=rows.blocks.limit(2)), STUMPS | {"rounds": 1}, seed=1)
+
+
+def test_deep_trees_count_only_the_lighter_child_of_each_split():
+    bins, slopes = np.arange(12)[None], np.array([3.0 ** np.arange(12) + 1j])
+    grove = Grove(1, np.array([0]), np.array([12]), Growth(30, 0, 1, 0), np.random.default_rng(0))
+    walk, parents, counted_rows = Walk(bins, slopes), np.zeros((0, 12)), []
+    while grove.growing:
+        (counted,) = grove.cumulate(grove.histograms([walk]))
+        counted_rows.append(counted[-1].imag)
+        level = np.vstack([counted, parents - counted])
+        parents = level[grove.split(grove.best_splits(level, np.arange(len(level))))]
+        walk.descend(grove)
+    assert counted_rows == [12] + [1] * 11 and grove.total[walk.nodes].tolist() == slopes.tolist()
+
+
+def test_rounded_slopes_add_up_alike_in_any_order():
+    values = np.random.default_rng(1).normal(size=10_000)
+    rounded = summable(values, np.abs(values).sum())
+    assert rounded.cumsum()[-1] == np.sort(rounded).cumsum()[-1] and np.abs(rounded - values).max() < 1e-11
+
+
+def test_a_model_too_large_to_ship_is_refused(monkeypatch):
+    monkeypatch.setattr(ensemble, "MAX_MODEL_NODES", 5)
+    with pytest.raises(ValueError, match="more than 5 nodes"):
+        list(ensemble.within_node_limit([ensemble.Tree(*np.zeros((6, 3)))] * 2))

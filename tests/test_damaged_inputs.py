@@ -93,5 +93,11 @@ def test_without_rows_there_is_nothing_to_learn_score_or_explain(spark, inputs,
         "explain_town_rise",
         "town_attribution_summary",
         "stream_person_scores",
+        "tune_all_models",
+        "train_person_model",
+        "person_feature_bins",
+        "town_feature_ranking",
+        "town_tree_rules",
+        "kernel_wave_errors",
     ):
         assert JOBS[job](spark, empty, str(tmp_path)).isEmpty(), job

@@ -120,27 +120,19 @@ def test_kernel_models_learn_curved_targets(ring, bowl):
 
 def test_shallow_trees_read_off_a_deep_one_score_like_their_own_fits(bowl):
     points = grid(max_depth=(1, 4), min_leaf=(5,))
-    search = trees.tune_trees(bowl, points, seed=1)
+    search = trees.tune_tree(bowl, points, seed=1)
     for point, scores in zip(points, search.fold_scores):
-        held_out = frame(trees.fit_trees(bowl, point, seed=1, without_fold=2).score(bowl.rows.where("fold = 2")))
+        held_out = frame(trees.fit_tree(bowl, point, seed=1, without_fold=2).score(bowl.rows.where("fold = 2")))
         assert scores[2] == pytest.approx(1 - np.mean((held_out.label - held_out.score) ** 2) / np.var(held_out.label))
     assert search.settings["max_depth"] == 4 and len(search.fold_scores[0]) == 5
 
 
-@pytest.mark.parametrize(
-    ("estimator", "settings"),
-    [
-        (DecisionTreeClassifier, {}),
-        (DecisionTreeRegressor, {}),
-        (trees.ForestClassifier, {"numTrees": 4, "featureSubsetStrategy": "sqrt"}),
-        (trees.ForestRegressor, {"numTrees": 4, "featureSubsetStrategy": "all"}),
-    ],
-)
-def test_node_tables_reproduce_their_models(spark, ring, bowl, estimator, settings):
+@pytest.mark.parametrize("estimator", [DecisionTreeClassifier, DecisionTreeRegressor])
+def test_node_tables_reproduce_their_models(spark, ring, bowl, estimator):
     train = ring if hasattr(estimator, "probabilityCol") else bowl
-    fitted = trees.fit_trees(train, {"max_depth": 3, "min_leaf": 5} | ({"trees": 4} if settings else {}), seed=1)
+    fitted = trees.fit_tree(train, {"max_depth": 3, "min_leaf": 5}, seed=1)
     as_vector = {"features": array_to_vector("features")}
-    original = estimator(maxDepth=3, minInstancesPerNode=5, seed=1, **settings).fit(train.rows.withColumns(as_vector))
+    original = estimator(maxDepth=3, minInstancesPerNode=5, seed=1).fit(train.rows.withColumns(as_vector))
     reloaded = load_ensemble(fitted.node_table, NAMES)
     cuts = np.concatenate([tree.threshold for tree in reloaded.trees])
     probes = np.random.default_rng(7).choice(np.r_[cuts, np.nextafter(cuts, -np.inf)], (300, 3))
@@ -153,18 +145,8 @@ def test_node_tables_reproduce_their_models(spark, ring, bowl, estimator, settin
     assert sum(fitted.importances().values()) == pytest.approx(1)
 
 
-@pytest.mark.parametrize("size", [2, 10, 29])
-def test_forests_of_few_rows_are_bootstrapped_without_empty_trees(spark, features, size):
-    labels = 5 + features[:size, 0]
-    train = training_set(matrix_rows(spark, features[:size], labels), NAMES, "label", classify=False)
-    forest = trees.fit_trees(train, {"max_depth": 3, "min_leaf": 1, "trees": 40}, seed=1).ensemble
-    assert len(forest.trees) == 40 and len({tree.value.tobytes() for tree in forest.trees}) > size
-    assert all(tree.cover[0] for tree in forest.trees)
-    assert labels.min() <= forest.predict(features).min() < forest.predict(features).max() <= labels.max()
-
-
 def test_points_may_set_their_bins_and_waves(bowl):
-    coarse = trees.fit_trees(bowl, {"max_depth": 4, "min_leaf": 1, "max_bins": 3}, seed=1).ensemble.trees[0]
+    coarse = trees.fit_tree(bowl, {"max_depth": 4, "min_leaf": 1, "max_bins": 3}, seed=1).ensemble.trees[0]
     assert len(set(coarse.threshold[coarse.feature == 0])) == 2
     assert len(kernel.fit_kernel(bowl, {"cost": 1, "gamma": 1, "waves": 8}, seed=1).slopes) == 16
 
@@ -179,6 +161,6 @@ def test_a_model_with_foreign_features_is_refused(table):
 def test_too_few_rows_to_hold_any_out_still_give_a_model(spark, features):
     train = training_set(matrix_rows(spark, features[:1], [2.0]), NAMES, "label", classify=False)
     points = grid(max_depth=(3, 5), min_leaf=(1,))
-    assert train.folds == () and trees.tune_trees(train, points, seed=1).settings == points[0]
+    assert train.folds == () and trees.tune_tree(train, points, seed=1).settings == points[0]
     search = boosting.tune_boosting(train, boosting.BoostingPlan([POINT], 5, 2), seed=1)
     assert search.settings["rounds"] == 1 and search.model.score(train.rows).first().score == 2.0

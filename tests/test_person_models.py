@@ -9,9 +9,11 @@ from hearthstat.plans import review
 from hearthstat.plans.persons import explanations, scoring, training
 from hearthstat.plans.persons.backtest import person_model_backtest
 from hearthstat.plans.persons.features import PERSON_FEATURES, build_person_features
+from hearthstat.plans.persons.production import train_person_model
 from hearthstat.plans.persons.study import person_child_study
 from hearthstat.sources.store import TableStore
 from hearthstat.workspace import Workspace
+from tests.plain_trees import best_split
 from tests.support import assert_same_rows, frame, pairwise_auc
 
 FEATURES = list(PERSON_FEATURES)
@@ -22,29 +24,67 @@ def persons(spark, refreshed):
     return frame(TableStore(spark, refreshed).read("person_features")).set_index("person_sn").sort_index()
 
 
-def test_the_study_learns_and_publishes_its_model(spark, data_dir, output_dir, persons):
-    scored = frame(person_child_study(spark, "no inputs are needed", output_dir)).set_index("person_sn")
+def test_the_study_learns_and_publishes_its_model(spark, data_dir, tuned_dir, persons):
+    scored = frame(person_child_study(spark, "no inputs are needed", tuned_dir)).set_index("person_sn")
     test = scored[scored.split == "test"]
     area = pairwise_auc(test.have_child.to_numpy(), test.score.to_numpy())
     assert area > 0.66
 
-    store = TableStore(spark, output_dir)
+    store = TableStore(spark, tuned_dir)
     metrics = frame(store.read("person_child_study/metrics")).set_index(["split", "metric"]).metric_value
     assert metrics["test", "roc_auc"] == pytest.approx(area, abs=1e-4)
     assert store.read_bundle("serving_bundle")["test_scores"].count() == len(test)
     assert frame(store.read("person_child_study/shapley_by_town")).persons.sum() == len(persons) * len(FEATURES)
-    rescored = frame(scoring.person_scores(spark, data_dir, output_dir)).set_index("person_sn")
+    rescored = frame(scoring.person_scores(spark, data_dir, tuned_dir)).set_index("person_sn")
     assert rescored.score[scored.index].tolist() == scored.score.tolist()
 
 
-def test_the_search_ends_by_patience_and_chooses_its_lowest_loss(spark, data_dir, refreshed):
-    points = frame(training.person_boosting_search(spark, data_dir, refreshed))
+def test_the_search_ends_by_patience_and_chooses_its_lowest_loss(spark, data_dir, tuned_dir):
+    points = frame(training.person_boosting_search(spark, data_dir, tuned_dir))
     assert points.losses.map(len).tolist() == (points.best_round + 50).tolist()
-    assert (points[list(training.FULL_GRID[0])].nunique() > 1).all()
+    assert points.sort_values("ordinal")[list(training.GRID[0])].to_dict("records") == training.GRID
     assert [losses[best - 1] for losses, best in zip(points.losses, points.best_round)] == points.best_loss.tolist()
     assert points[points.chosen].best_loss.tolist() == [np.concatenate(points.losses).min()]
 
 
+def test_each_trained_tree_corrects_all_earlier_ones(spark, data_dir, output_dir, persons):
+    nodes, labels = frame(train_person_model(spark, data_dir, output_dir)), persons.have_child.to_numpy()
+    weights = np.where(labels, np.sum(labels == 0) / labels.sum(), 1)
+    few_valued = persons[[name for name in FEATURES if persons[name].nunique() <= 256]].to_numpy(float)
+    columns = {name: persons[name].to_numpy() for name in FEATURES}
+    assert nodes.groupby("model_no").learning_rate.first().tolist() == [0.01, 0.1]
+    for model_no, model in nodes.sort_values("node_no").groupby("model_no"):
+        margins = np.zeros(len(labels))
+        for tree_no, tree in model.groupby("tree_no"):
+            chances, reached = 1 / (1 + np.exp(-margins)), {0: (np.arange(len(labels)), 0)}
+            gradient, curvature = weights * (chances - labels), weights * chances * (1 - chances)
+            for node in tree.itertuples():
+                rows, depth = reached.pop(node.node_no)
+                assert node.cover == len(rows) and depth <= 5 and curvature[rows].sum() >= 1
+                if tree_no % 33 == 0 and depth < 5:
+                    assert best_split(few_valued[rows], gradient[rows], curvature[rows], 1, 1)[0] <= node.gain + 1e-6
+                if node.left_no < 0:
+                    step = -gradient[rows].sum() / (curvature[rows].sum() + 1)
+                    assert abs(node.leaf_value - node.learning_rate * step) < 1e-10
+                    margins[rows] += node.leaf_value
+                    continue
+                left = columns[node.feature][rows] < node.threshold
+                reached |= {node.left_no: (rows[left], depth + 1), node.right_no: (rows[~left], depth + 1)}
+                family = rows[left], rows[~left], rows
+                merits = [gradient[own].sum() ** 2 / (curvature[own].sum() + 1) for own in family]
+                assert abs(node.gain - np.dot(merits, [1, 1, -1])) < 1e-8 and node.leaf_value == 0
+        folder = output_dir if model_no == 2 else f"{output_dir}/person_models/{model_no}"
+        rescored = frame(scoring.person_scores(spark, data_dir, folder)).sort_values("person_sn")
+        assert tree_no == 99 and rescored.margin.tolist() == margins.tolist()
+
+
+def test_the_winner_of_a_stored_search_can_be_trained(spark, data_dir, output_dir):
+    search = training.person_boosting_search(spark, data_dir, output_dir, points=training.GRID[9:11], max_rounds=7)
+    TableStore(spark, output_dir).replace("search", search)
+    nodes = frame(train_person_model(spark, data_dir, output_dir, chosen_in="search"))
+    assert (nodes.learning_rate == 0.1).all() and nodes.groupby("tree_no").size().tolist() == [15] * 7
+
+
 def test_each_village_tests_a_fifth(spark, data_dir, refreshed, persons):
     sizes = persons.groupby("addr_village_cd").size()
     split = frame(training.split_within_villages(spark, data_dir, refreshed))

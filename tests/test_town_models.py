@@ -3,21 +3,25 @@
 import numpy as np
 import pytest
 
+from hearthstat.learning.kernel import MAX_GAP, WAVE_COUNTS
+from hearthstat.learning.shapley import explain_trees
 from hearthstat.learning.tuning import grid
 from hearthstat.operators.columns import derive
 from hearthstat.plans.towns import explanations, models, sales, studies, training
 from hearthstat.plans.towns.features import OPTIONAL_FEATURES, TOWN_FEATURES, town_features_extended
 from hearthstat.plans.towns.forecast import town_birth_rate_forecast, town_rise_forecast
 from hearthstat.sources.store import TableStore
+from hearthstat.workspace import Workspace
 from tests.support import frame
 
 KEY = ["year", "town_id"]
+FAST_BOOSTING = grid(learning_rate=(0.1,), max_depth=(3,), column_share=(0.7, 0.9), row_share=(0.9,))
 # For laws that hold at any model size. The studies run the real grids.
 SMALL = {
     "tree": {"points": grid(max_depth=(3, 5), min_leaf=(10,))},
     "forest": {"points": grid(max_depth=(3, 5), min_leaf=(5,), trees=(8,))},
     "kernel": {"points": grid(cost=(1, 16), gamma=(2**-4,))},
-    "boosted": {"points": models.ROUTINE_GRIDS["boosted"][:2], "max_rounds": 5},
+    "boosted": {"points": [models.GRIDS["boosted"][0], FAST_BOOSTING[0]], "max_rounds": 5},
 }
 
 
@@ -43,23 +47,23 @@ def mean_recall(rows, actual):
     return (rows.predicted == rows[actual]).groupby(rows[actual]).mean().mean()
 
 
-def test_every_regressor_beats_the_training_mean(spark, output_dir, panel):
-    compared = frame(studies.town_birth_rate_study(spark, "no inputs are needed", output_dir))
+def test_every_regressor_beats_the_training_mean(spark, tuned_dir, panel):
+    compared = frame(studies.town_birth_rate_study(spark, "no inputs are needed", tuned_dir))
     guess = panel[panel.split == "train"].birth_rate.mean()
     assert len(compared) == sum(panel.split == "test")
     for name in ("linear", *studies.TUNED_KINDS):
         assert (compared[name] - compared.actual).abs().mean() < (guess - compared.actual).abs().mean()
-    store = TableStore(spark, output_dir)
+    store = TableStore(spark, tuned_dir)
     assert store.read("town_birth_rate_study/errors").count() == 10
     strongest = store.read("town_birth_rate_study/boosted_shapley_importance").where("position > 20")
     assert "結婚率" in frame(strongest).label.tolist()
 
 
-def test_every_classifier_beats_chance(spark, output_dir):
-    compared = frame(studies.town_birth_rise_study(spark, "no inputs are needed", output_dir))
+def test_every_classifier_beats_chance(spark, tuned_dir):
+    compared = frame(studies.town_birth_rise_study(spark, "no inputs are needed", tuned_dir))
     for name in ("logistic", *studies.TUNED_KINDS):
         assert (compared[name] == compared.actual).groupby(compared.actual).mean().mean() > 0.55
-    counts = frame(TableStore(spark, output_dir).read("town_birth_rise_study/class_counts"))
+    counts = frame(TableStore(spark, tuned_dir).read("town_birth_rise_study/class_counts"))
     assert (counts.rows_after == counts.rows_before.max()).all()
 
 
@@ -83,8 +87,8 @@ def test_the_forecast_beats_the_training_mean_a_year_ahead(spark, data_dir, refr
     assert later.actual.tolist() == later.birth_rate_y.tolist()
 
 
-def test_a_tree_predicts_the_training_mean_of_each_leaf(spark, data_dir, refreshed):
-    rows = frame(models.town_tree_regression(spark, data_dir, refreshed))
+def test_a_tree_predicts_the_training_mean_of_each_leaf(spark, data_dir, tuned_dir):
+    rows = frame(models.town_tree_regression(spark, data_dir, tuned_dir))
     leaves = rows[rows.split == "train"].groupby("prediction").actual
     assert rows.prediction.nunique() <= 2 ** rows.max_depth[0] and leaves.size().min() >= rows.min_leaf[0]
     np.testing.assert_allclose(leaves.mean(), leaves.mean().index)
@@ -101,9 +105,9 @@ def test_classifier_jobs_score_every_row_once(spark, data_dir, output_dir, panel
 
 
 @pytest.mark.parametrize("kind", ["forest", "kernel", "boosted"])
-def test_regression_jobs_predict_every_row_once(spark, data_dir, refreshed, panel, kind):
+def test_regression_jobs_predict_every_row_once(spark, data_dir, output_dir, panel, kind):
     job = getattr(models, f"town_{kind}_regression")
-    rows = frame(job(spark, data_dir, refreshed, **SMALL[kind])).sort_values(KEY)
+    rows = frame(job(spark, data_dir, output_dir, **SMALL[kind])).sort_values(KEY)
     assert rows.actual.tolist() == panel.birth_rate.tolist()
     assert_chosen_point(rows.iloc[:, 5:], SMALL[kind])
     test, guess = rows[rows.split == "test"], rows[rows.split == "train"].actual.mean()
@@ -120,15 +124,8 @@ def test_test_labels_influence_no_model(spark, refreshed):
         np.testing.assert_allclose(*(frame(model.score(both[0].rows)).score for model in (first, second)), atol=1e-9)
 
 
-def test_routine_grids_vary_every_setting_within_the_full_ones():
-    for kind, points in models.ROUTINE_GRIDS.items():
-        assert [point for point in models.FULL_GRIDS[kind] if point in points] == points
-        assert all(len({point[name] for point in points}) > 1 for name in points[0])
-
-
 def test_the_optional_features_are_compared_on_the_same_rows(spark, data_dir, output_dir, panel):
-    points = models.ROUTINE_GRIDS["boosted"][1:3]
-    rows = frame(studies.town_extended_study(spark, data_dir, output_dir, points=points)).sort_values(KEY)
+    rows = frame(studies.town_extended_study(spark, data_dir, output_dir, points=FAST_BOOSTING)).sort_values(KEY)
     complete = panel.merge(frame(town_features_extended(spark, data_dir, output_dir))).dropna().sort_values(KEY)
     features, train = np.c_[np.stack(complete.features), complete[list(OPTIONAL_FEATURES)]], complete.split == "train"
     design = np.c_[np.ones(len(features)), (features - features.mean(axis=0)) / features.std(axis=0)]
@@ -138,7 +135,45 @@ def test_the_optional_features_are_compared_on_the_same_rows(spark, data_dir, ou
     test, guess = rows[rows.split == "test"], complete.birth_rate[train].mean()
     assert (test.extended_boosted - test.actual).abs().mean() < (guess - test.actual).abs().mean()
     assert (rows.rounds_tried == rows.rounds + 20).all()
-    assert TableStore(spark, output_dir).read("town_extended_study/importances").count() == 33
+    assert frame(TableStore(spark, output_dir).read("town_extended_study/importances")).label.nunique() == 33
+
+
+def test_all_features_are_ranked_by_their_effect(spark, data_dir, output_dir):
+    options = {"points": FAST_BOOSTING, "max_rounds": 12}
+    ranking = frame(explanations.town_feature_ranking(spark, data_dir, output_dir, **options)).set_index("feature")
+    data = training.TownData.extended(Workspace(spark, data_dir, output_dir), OPTIONAL_FEATURES)
+    model = models.fit_tuned(data, "boosted", models.Tuning(**options), classify=False).model
+    phi, names = np.stack(frame(explain_trees(model.ensemble, data.train)).phi), list(data.names)
+    gains = frame(model.node_table).groupby("feature").gain.agg(["size", "mean"]).reindex(names, fill_value=0)
+    expected = np.c_[np.abs(phi).mean(axis=0), gains]
+    np.testing.assert_allclose(ranking.loc[names, ["importance", "splits", "mean_gain"]], expected)
+    in_order = ranking.sort_values(["importance", "feature"], ascending=[False, True])
+    assert in_order.feature_rank.tolist() == list(range(1, 34)) and in_order.splits.iloc[-1] == 0
+    assert ranking.label.nunique() == 33 and "結婚率" in in_order.label[:5].tolist()
+    with pytest.raises(ValueError, match="no display label for death_rate"):
+        explanations.town_feature_ranking(spark, data_dir, labels={})
+
+
+def test_following_the_rules_of_the_tree_gives_its_figures(spark, data_dir, tuned_dir, panel):
+    rules = frame(models.town_tree_rules(spark, data_dir, tuned_dir)).set_index("node_no").sort_index()
+    reached = {1: panel[panel.split == "train"]}
+    for node, rule in rules.iterrows():
+        rows = reached.pop(node)
+        assert len(rows) == rule.train_rows >= rule.min_leaf and node < 2 ** (rule.max_depth + 1)
+        assert (rule.prediction, rule.squared_error) == pytest.approx((rows.birth_rate.mean(), np.var(rows.birth_rate)))
+        if rule.feature:
+            left = np.stack(rows.features)[:, TOWN_FEATURES.index(rule.feature)] <= rule.threshold
+            reached |= {2 * node: rows[left], 2 * node + 1: rows[~left]}
+    leaves = rules[rules.threshold.isna()]
+    assert not reached and np.average(leaves.squared_error, weights=leaves.train_rows) < 0.8 * rules.squared_error[1]
+
+
+def test_each_kernel_model_gets_the_fewest_waves_that_are_close_enough(spark, data_dir, tuned_dir):
+    report = frame(models.kernel_wave_errors(spark, data_dir, tuned_dir)).sort_values("waves").groupby("model")
+    for _, fits in report:
+        assert fits.chosen.tolist() == [False] * (len(fits) - 1) + [True] and (fits.gap[1:-1] > MAX_GAP).all()
+        assert fits.gap.iloc[-1] <= MAX_GAP or fits.waves.iloc[-1] == WAVE_COUNTS[-1]
+    assert len(report) == 2
 
 
 def test_next_years_rise_is_forecast_from_balanced_years(spark, data_dir, output_dir):
@@ -182,25 +217,25 @@ def test_balanced_rows_are_the_background_of_the_logistic_values(spark, data_dir
 
 
 @pytest.mark.parametrize("kind", ["forest", "kernel"])
-def test_training_rows_are_explained_once_each(spark, data_dir, refreshed, panel, kind):
+def test_training_rows_are_explained_once_each(spark, data_dir, output_dir, panel, kind):
     if kind == "forest":
-        cells = frame(explanations.town_forest_attributions(spark, data_dir, refreshed, **SMALL[kind]))
+        cells = frame(explanations.town_forest_attributions(spark, data_dir, output_dir, **SMALL[kind]))
         assert_adds_up(cells, KEY, "score")
     else:
-        cells = frame(explanations.kernel_model_attributions(spark, data_dir, refreshed, **SMALL[kind]))
+        cells = frame(explanations.kernel_model_attributions(spark, data_dir, output_dir, **SMALL[kind]))
         assert_adds_up(cells, KEY, "predicted")
         assert_adds_up(cells.assign(phi=cells.score_phi, base=cells.score_base), KEY, "score")
     assert cells.feature_value.sum() == pytest.approx(np.stack(panel[panel.split == "train"].features).sum())
 
 
-def test_the_towns_with_the_highest_rates_are_explained(spark, data_dir, refreshed, panel):
-    cells = frame(explanations.explain_town_predictions(spark, data_dir, refreshed, **SMALL["boosted"]))
+def test_the_towns_with_the_highest_rates_are_explained(spark, data_dir, output_dir, panel):
+    cells = frame(explanations.explain_town_predictions(spark, data_dir, output_dir, **SMALL["boosted"]))
     assert_adds_up(cells, "town_id", "prediction")
     assert set(cells.town_id) == set(panel[panel.split == "test"].nlargest(10, "birth_rate").town_id)
 
 
-def test_marriages_matter_to_both_forests(spark, data_dir, refreshed):
-    forests = frame(explanations.forest_importance(spark, data_dir, refreshed, **SMALL["forest"])).groupby("model")
+def test_marriages_matter_to_both_forests(spark, data_dir, output_dir):
+    forests = frame(explanations.forest_importance(spark, data_dir, output_dir, **SMALL["forest"])).groupby("model")
     np.testing.assert_allclose(forests.importance.sum(), [1, 1])
     assert all("married_rate" in rows.nlargest(5, "importance").feature.tolist() for _, rows in forests)
 
