@@ -1,129 +1,250 @@
-"""Interpolated modified Kneser-Ney word models, one per language, estimated by Spark aggregates.
+"""Interpolated modified Kneser-Ney word models (Chen and Goodman, 1998), one per language, kept as sharded counts.
 
-An n-gram is a hash of its language and words. A text is one sentence between start and end marks.
-
-The model is kept in additive form. Interpolation gives an unseen n-gram its context's back-off share of the next
-lower order's probability, so a word's log probability is a constant, plus the log back-off of each seen context,
-plus a correction for each seen n-gram. Every context is the n-gram that ends one word earlier, so one ``weight``
-per n-gram holds both, and a text's log probability is a plain sum over a join.
+An n-gram's key is a hash of its language and words. A text is one sentence between start marks and an end mark.
+Training only counts, from the highest order down. Probabilities are worked out when a text is scored, which also lets
+a training text be scored without its own counts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthstat.llm.joins import attach, spread_join
+from hearthstat.llm import gram_shards
+from hearthstat.llm.gram_shards import ENTRY, KEY_BITS, distinct, entries_of, from_cells, sums_by_number, to_cells
 from hearthstat.llm.staging import Staging, store
 from hearthstat.llm.words import GOLDEN, Words, mix, places_within, use_small_batches
-from hearthstat.operators.columns import derive
 from hearthstat.operators.joins import union_all
+from hearthstat.runtime import task_count
+
+# Tokens that no word has. How many n-grams of an order count 1 to 4 is kept as the count of a tally token.
+START, END, FIRST_TALLY = 1, 2, 3
+TALLIED_COUNTS = 4
+# The hashes by which a model knows a language, and a text that it has learnt from.
+HASHES = ("xxhash64(lang) AS language", "xxhash64(lang, text) AS text_hash")
+
+SHARD_TOKENS = 600_000
+PASS_TOKENS = 2_000_000
+MAX_PASSES = 8
 
-GRAM_BITS = 52
-START, END = np.uint64(1), np.uint64(2)
-# Weights are whole multiples of one part in this many, so their sums do not depend on the order of adding.
-WEIGHT_SCALE = 2**20
+COUNTED = "shard int, cell binary, is_entry boolean"
+PACKED = "shard int, cell binary, entries bigint"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Stored tables: the ``weight`` of each ``gram``, and each ``lang`` with the ``base`` that every token adds."""
+    """Stored ``counts``: per ``shard``, its ``entries`` packed into one ``cell``."""
 
     order: int
-    weights: DataFrame
-    languages: DataFrame
+    shards: int
+    counts: DataFrame
 
 
-def gram_keys(texts: pa.Array, language_hashes: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams of orders 1 to ``order`` that end at each text's start mark, words and end mark, one order per
-    row; and how many of those places each text has. Start marks fill the places before a text.
+def train_kneser_ney(texts: DataFrame, order: int) -> LanguageModel:
+    """Count the n-grams of each ``lang`` in all rows of ``text``. Neither may be null, and no row repeated.
+
+    N-grams outweigh their text many times, so they are counted in passes, by the word before their last. All that
+    share a context, or a suffix of two words or more, thus fall into the same pass, and only unigrams wait for the end.
     """
-    words = Words.of(texts)
-    sizes = words.counts + 2
-    places = places_within(sizes)
-    tokens = np.where(places == 0, START, END)
-    tokens[(places > 0) & (np.roll(places, -1) > 0)] = words.hashes()
-    keys = np.empty((order, len(tokens)), np.uint64)
-    grams = np.repeat(language_hashes.to_numpy().view(np.uint64), sizes)
-    for back in range(order):
-        grams = mix(grams * GOLDEN + np.where(places >= back, np.roll(tokens, back), START))
-        keys[back] = grams >> (64 - GRAM_BITS)
-    return keys.view(np.int64), sizes
+    if order < 1:
+        raise ValueError("a model's order is at least 1")
+    use_small_batches(texts.sparkSession)
 
+    @F.arrow_udf("binary")
+    def tokenize(batch: pa.Array) -> pa.Array:
+        tokens, sizes = _tokens(batch, order)
+        return gram_shards.cut_records(tokens, np.append(0, sizes.cumsum()))
 
-def train_kneser_ney(texts: DataFrame, order: int) -> LanguageModel:
-    """Estimate a model for each ``lang`` from all rows of ``text``. Neither may be null."""
-    use_small_batches(texts.sparkSession)
     with Staging(texts.sparkSession) as staging:
-        counts = {order: staging.store(_occurrences(texts, order).groupBy("lang", *_key_names(order)).count())}
-        # A lower order counts in how many different longer n-grams each of its own occurs.
-        for n in range(order - 1, 0, -1):
-            counts[n] = staging.store(counts[n + 1].groupBy("lang", *_key_names(n)).count())
-
-        # Below the unigrams lies the uniform distribution over the known words and one unknown word.
-        lower = uniform = staging.store(counts[1].groupBy("lang").agg(F.expr("1 / (count(*) + 1) AS lower")))
-        weights = []
-        for n in range(1, order + 1):
-            context, suffix = ("lang", "lang") if n == 1 else (f"context_{n}", f"gram_{n - 1}")
-            grams, contexts = _interpolate(counts[n], f"gram_{n}", context, lower.toDF(suffix, "lower"), staging)
-            staging.discard(counts[n])
-            lower = grams.select("gram", "probability")
-            weights.append(grams.select("gram", "weight"))
-            if n == 1:
-                bases = contexts.join(uniform, "lang").select("lang", F.expr("ln(back_off * lower) AS base"))
-            else:
-                weights.append(contexts.selectExpr(f"{context} AS gram", "ln(back_off) AS weight"))
-        summed = union_all(weights).groupBy("gram").agg(F.expr(f"int(rint(sum(weight) * {WEIGHT_SCALE})) AS weight"))
-        return LanguageModel(order, store(summed), store(bases))
-
-
-def _key_names(order: int) -> list[str]:
-    return [f"gram_{n}" for n in range(1, order + 1)] + [f"context_{n}" for n in range(2, order + 1)]
-
-
-def _occurrences(texts: DataFrame, order: int) -> DataFrame:
-    """For every word and end mark, the n-grams that end there and their contexts."""
-    names = _key_names(order)
-
-    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys, sizes = gram_keys(batch["text"], batch["language_hash"], order)
-            predicted = np.flatnonzero(places_within(sizes))
-            languages = batch["lang"].take(np.repeat(np.arange(len(sizes)), sizes - 1))
-            yield pa.record_batch([languages, *keys[:, predicted], *keys[:-1, predicted - 1]], ["lang", *names])
-
-    rows = texts.select("lang", "text", F.xxhash64("lang").alias("language_hash"))
-    return rows.mapInArrow(occurrences, ", ".join(["lang string", *(f"{name} long" for name in names)]))
-
-
-def _interpolate(
-    counts: DataFrame, gram: str, context: str, lower: DataFrame, staging: Staging
-) -> tuple[DataFrame, DataFrame]:
-    """One order's n-grams with their ``probability`` and correction ``weight``, and its contexts' ``back_off``."""
-    discounted = attach(counts, staging.store(_discounts(counts)), ["lang"])
-    discounted = derive(discounted, discount="discounts[int(least(count, 3)) - 1]")
-    sums = ("count(*) AS count", "sum(count) AS total", "sum(discount) / sum(count) AS back_off")
-    contexts = staging.store(discounted.groupBy(context).agg(*map(F.expr, sums)))
-    rows = attach(discounted, contexts.drop("count"), [context], "inner", sizes=contexts)
-    grams = attach(rows, lower, lower.columns[:1], "inner").selectExpr(
-        f"{gram} AS gram",
-        "(count - discount) / total + back_off * lower AS probability",
-        "log1p((count - discount) / total / (back_off * lower)) AS weight",
-    )
-    return staging.store(grams), contexts
-
-
-def _discounts(counts: DataFrame) -> DataFrame:
-    """Per language, the discounts for counts of one, two and more (Chen and Goodman, 1998).
+        sentences = staging.store(texts.select(*map(F.expr, HASHES), tokenize("text").alias("tokens")))
+        size = sentences.selectExpr("sum(length(tokens)) div 8").first()[0] or 1
+        shards = max(math.ceil(size / SHARD_TOKENS), task_count(texts.sparkSession))
+        passes = min(math.ceil(size / PASS_TOKENS), MAX_PASSES)
+
+        def counted(grams: DataFrame, n: int) -> DataFrame:
+            return _per_shard(grams, partial(_count, n=n, shards=shards), COUNTED)
+
+        def packed(tables: Iterable[DataFrame]) -> DataFrame:
+            return staging.store(_per_shard(union_all(tables).where("is_entry"), _pack, PACKED))
+
+        slices, unigrams = [], []
+        for part in range(passes):
+            occurrences = partial(_occurrences, order=order, shards=shards, part=part, passes=passes)
+            grams, levels = sentences.mapInArrow(occurrences, COUNTED), []
+            for n in range(order, 1, -1):
+                levels.append(staging.store(counted(grams, n)))
+                grams = levels[-1].where("NOT is_entry")
+            unigrams.append(staging.store(grams))
+            slices += [packed(levels)] if levels else []
+            staging.discard(*levels)
+        learnt = sentences.select("text_hash").mapInArrow(partial(_learnt_texts, shards=shards), COUNTED)
+        slices.append(packed([counted(union_all(unigrams), 1), learnt]))
+        staging.discard(sentences, *unigrams)
+
+        parts = (union_all(slices).where(f"shard div {math.ceil(shards / passes)} = {part}") for part in range(passes))
+        return LanguageModel(order, shards, union_all(store(_per_shard(part, _merge, PACKED)) for part in parts))
+
+
+def keys_to_score(texts: pa.RecordBatch, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys whose counts ``log_probabilities`` needs for a batch of ``text`` and ``HASHES``, and each text's tokens.
+
+    First come the n-grams that end at each token, by orders; then each text's own key, language and tallies.
+    """
+    (tokens, sizes), languages = _tokens(texts["text"], order), _unsigned(texts["language"])
+    _, *grams = accumulate((np.roll(tokens, back) for back in range(order)), _extend, initial=languages.repeat(sizes))
+    tallies = [_extend(languages, FIRST_TALLY + tally) for tally in range(order * TALLIED_COUNTS)]
+    return _key(np.concatenate([*grams, _unsigned(texts["text_hash"]), languages, *tallies])), sizes
+
+
+def log_probabilities(counts: np.ndarray, places: np.ndarray, sizes: np.ndarray, order: int) -> np.ndarray:
+    """Each text's log probability; NaN if the model has no other text of its language.
+
+    ``places`` has the row of ``counts`` for each of the ``keys_to_score``.
+    """
+    grams = places[: order * sizes.sum()].reshape(order, -1)
+    own_keys, languages, *tallies = places[grams.size :].reshape(-1, len(sizes))
+    predicted = np.flatnonzero(places_within(sizes) >= order - 1)
+    text = np.arange(len(sizes)).repeat(sizes - order + 1)
+    contexts = np.vstack([languages[text], grams[:-1].take(predicted - 1, axis=1)])
+    grams = grams.take(predicted, axis=1)
+    own, followers = counts[:, 0].take(grams), counts[:, 1:].take(contexts, axis=0)
+    if len(learnt := np.flatnonzero(counts[own_keys, 0].take(text))):
+        by_text = text[learnt] * len(counts)
+        _leave_out(own, followers, learnt, by_text + grams[:, learnt], by_text + contexts[:, learnt])
+
+    # Below the unigrams lies the uniform distribution over the known words and one unknown word.
+    known_words = np.einsum("tk->t", followers[0, :, 1:]).astype(float)
+    probability = np.where(known_words > 0, 1 / (known_words + 1), np.nan)
+    for n, tally in enumerate(counts[np.array(tallies), 0].reshape(order, TALLIED_COUNTS, -1)):
+        discounts = _discounts(tally.astype(float))
+        freed = np.einsum("tk,tk->t", discounts[:, 1:].take(text, axis=0), followers[n, :, 1:])
+        kept = own[n] - discounts.take(discounts.shape[1] * text + np.minimum(own[n], 3).astype(int))
+        np.divide(kept + freed * probability, np.maximum(followers[n, :, 0], 1), out=probability, where=freed > 0)
+    return np.bincount(text, np.log(probability))
+
+
+def _leave_out(own: np.ndarray, followers: np.ndarray, at: np.ndarray, grams: np.ndarray, contexts: np.ndarray) -> None:
+    """At some tokens, take out of the counts what their own text put in. ``grams`` and ``contexts`` differ by text."""
+    put_in = np.ones(len(at))
+    for n in reversed(range(len(own))):
+        (firsts, gram), (_, context) = distinct(grams[n]), distinct(contexts[n])
+        before = own[n].take(at[firsts])
+        after = np.maximum(before - np.bincount(gram, put_in), 0)
+        lost = sums_by_number(context[firsts], _as_followers(before) - _as_followers(after))
+        own[n, at] = after.take(gram)
+        followers[n, at] = np.maximum(followers[n].take(at, axis=0) - lost.take(context, axis=0), 0)
+        put_in = np.bincount(firsts, after == 0, len(at))
+
+
+def _discounts(tallies: np.ndarray) -> np.ndarray:
+    """Per text, the discounts for counts of none, one, two and more.
 
     Where the counts of counts give none above 0 and below the count itself, it is half the count.
     """
-    seen = counts.groupBy("lang").agg(*(F.expr(f"count_if(count = {k}) AS n{k}") for k in range(1, 5)))
-    estimates = {f"d{k}": f"{k} - try_divide({k + 1}D * n1 * n{k + 1}, (n1 + 2D * n2) * n{k})" for k in (1, 2, 3)}
-    usable = ", ".join(f"IF(d{k} > 0 AND d{k} < {k}, d{k}, {k / 2}D)" for k in (1, 2, 3))
-    return derive(seen, **estimates).selectExpr("lang", f"array({usable}) AS discounts")
+    counts = np.arange(1, TALLIED_COUNTS)[:, None]
+    with np.errstate(divide="ignore", invalid="ignore"):
+        estimates = counts - (counts + 1) * tallies[0] * tallies[1:] / ((tallies[0] + 2 * tallies[1]) * tallies[:-1])
+    return np.pad(np.where((estimates > 0) & (estimates < counts), estimates, counts / 2), [(1, 0), (0, 0)]).T.copy()
+
+
+def _as_followers(counts: np.ndarray) -> np.ndarray:
+    """What n-grams with these counts add to the entries of their contexts."""
+    return np.array([counts, counts == 1, counts == 2, counts > 2], float).T
+
+
+def _tokens(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all texts' words between their marks, and how many tokens each text has."""
+    words = Words.of(texts)
+    sizes = words.counts + order
+    tokens = np.full(sizes.sum(), START, np.uint64)
+    tokens[sizes.cumsum() - 1] = END
+    marks_before = (np.arange(len(sizes)) * order + order - 1).repeat(words.counts)
+    tokens[np.arange(len(marks_before)) + marks_before] = words.hashes()
+    return tokens, sizes
+
+
+def _extend(hashes: np.ndarray, earlier_tokens: np.ndarray | int) -> np.ndarray:
+    return mix(hashes * GOLDEN + earlier_tokens)
+
+
+def _key(*parts: np.ndarray) -> np.ndarray:
+    """The key of a language's hash followed by tokens, the last of them first."""
+    return (reduce(_extend, parts) >> (64 - KEY_BITS)).view(np.int64)
+
+
+def _unsigned(hashes: pa.Array) -> np.ndarray:
+    return hashes.to_numpy().view(np.uint64)
+
+
+def _per_shard(cells: DataFrame, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    dealt = cells.repartitionById(task_count(cells.sparkSession), "shard")
+    return dealt.groupBy("shard").applyInArrow(lambda shard: function(shard), schema)
+
+
+def _summed(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending keys of rows of a count, a language and tokens, and one such row for each."""
+    keys = _key(*grams.T[1:])
+    firsts, numbers = distinct(keys)
+    summed = grams.take(firsts, axis=0)
+    summed[:, 0] = np.bincount(numbers, grams[:, 0])
+    return keys.take(firsts), summed
+
+
+def _sent(keys: np.ndarray, records: np.ndarray, shards: int) -> pa.RecordBatch:
+    cells = to_cells(keys, records, shards)
+    return pa.record_batch(cells | {"is_entry": np.full(len(cells["shard"]), records.dtype == ENTRY)})
+
+
+def _occurrences(
+    batches: Iterator[pa.RecordBatch], order: int, shards: int, part: int, passes: int
+) -> Iterator[pa.RecordBatch]:
+    """The highest n-grams of one pass, counted within each batch."""
+    for batch in batches:
+        tokens = from_cells(batch["tokens"], np.dtype(np.uint64))
+        places = np.flatnonzero((np.roll(tokens, min(order - 1, 1)) % passes == part) & (tokens != START))
+        languages = _unsigned(batch["language"])[np.searchsorted(np.flatnonzero(tokens == END), places)]
+        words = [tokens.take(places - back) for back in range(order)]
+        yield _sent(*_summed(np.column_stack([np.ones_like(languages), languages, *words])), shards)
+
+
+def _learnt_texts(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        entries = entries_of(_key(_unsigned(batch["text_hash"])), np.ones((len(batch), 1)))
+        yield _sent(entries["key"], entries, shards)
+
+
+def _count(shard: pa.Table, n: int, shards: int) -> pa.Table:
+    """The entries that a shard's n-grams give, and their suffixes, which count each of them once."""
+    keys, grams = _summed(from_cells(shard["cell"], np.dtype((np.uint64, n + 2))))
+    counts, languages, _, *context = grams.T
+    own, rare = np.zeros(len(keys), ENTRY), counts <= TALLIED_COUNTS
+    own["key"], own["counts"][:, 0] = keys, counts
+    tallies = _key(languages[rare], FIRST_TALLY + (n - 1) * TALLIED_COUNTS + counts[rare] - 1)
+    as_followers = entries_of(_key(languages, *context), _as_followers(counts), first_column=1)
+    entries = own, as_followers, entries_of(tallies, np.ones((len(tallies), 1)))
+    batches = [_sent(some["key"], some, shards) for some in entries]
+    if n > 1:
+        counts[:] = 1
+        batches.append(_sent(*_summed(grams[:, :-1]), shards))
+    return pa.Table.from_batches(batches)
+
+
+def _pack(shard: pa.Table) -> pa.Table:
+    entries = from_cells(shard["cell"], ENTRY)
+    return _packed_row(shard, entries_of(entries["key"].copy(), entries["counts"]))
+
+
+def _merge(shard: pa.Table) -> pa.Table:
+    return _packed_row(shard, entries_of(*map(np.concatenate, zip(*map(gram_shards.unpack_shard, shard["cell"])))))
+
+
+def _packed_row(shard: pa.Table, entries: np.ndarray) -> pa.Table:
+    return pa.table({"shard": shard["shard"][:1], "cell": [gram_shards.pack_shard(entries)], "entries": [len(entries)]})

@@ -1,7 +1,7 @@
 """A quality filter: perplexity under a model of trusted text, cut at a quantile of each language.
 
-The model is never broadcast. It is cut into shards by ranges of n-gram hashes; each batch of texts sends every
-shard its n-grams as one packed row, and the shard answers with a partial sum per text.
+The model is never broadcast. Each batch of texts asks every shard for the counts of its different n-grams, so that
+a frequent word costs no more than a rare one, and the answers meet the batch again to be interpolated.
 """
 
 from __future__ import annotations
@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,25 +17,34 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthstat.llm.frames import Carried, digest, or_empty
+from hearthstat.llm.gram_shards import (
+    COUNTS,
+    compress,
+    cut_records,
+    decompress,
+    distinct,
+    from_cells,
+    to_cells,
+    unpack_shard,
+)
 from hearthstat.llm.joins import attach
-from hearthstat.llm.kneser_ney import GRAM_BITS, WEIGHT_SCALE, LanguageModel, gram_keys, train_kneser_ney
+from hearthstat.llm.kneser_ney import HASHES, LanguageModel, keys_to_score, log_probabilities, train_kneser_ney
 from hearthstat.llm.staging import Staging, store
-from hearthstat.llm.words import use_small_batches
+from hearthstat.llm.words import flat_bytes, use_small_batches
 from hearthstat.operators.columns import derive
 from hearthstat.operators.joins import union_all
 from hearthstat.runtime import task_count
 
-SHARD_GRAMS = 200_000
 # How much text one task looks up in one shard, and how much is worth a pass of its own.
 LANE_BYTES = 16 * 2**20
-PASS_BYTES = 48 * 2**20
+PASS_BYTES = 32 * 2**20
 # Quantiles are taken over log perplexity in steps of one part in this many.
 LEVELS_PER_NAT = 1000
 
-TEXT_BITS = 63 - GRAM_BITS
 TEXT_KEY = np.dtype("V16")
-# A row holds either a shard (sorted n-grams and their weights) or a request (n-grams and the keys of their texts).
-MESSAGE = "shard int, request boolean, grams binary, payload binary"
+# The kinds of cells: a shard of the model, what a batch asks it or is answered, and what the batch needs to read that.
+SHARD, LOOKUP, LAYOUT = range(3)
+MESSAGE = "shard int, cell binary, kind int, batch bigint"
 
 
 def train_on_trusted(trusted: DataFrame, order: int = 3, training_bytes: int | None = None) -> LanguageModel:
@@ -52,15 +62,17 @@ def train_on_trusted(trusted: DataFrame, order: int = 3, training_bytes: int | N
 
 
 def filter_by_perplexity(
-    docs: DataFrame, model: LanguageModel, keep_quantile: float = 0.9, max_passes: int = 8
+    docs: DataFrame, model: LanguageModel, keep_quantile: float = 0.9, max_passes: int = 12
 ) -> DataFrame:
     """Add ``n_words``, the whole text's ``perplexity``, its language's ``max_perplexity``, and ``kept``.
 
     The limit is the ``keep_quantile`` of all the language's documents, rounded up to a thousandth in the logarithm;
-    ties stay. A large corpus is scored in up to ``max_passes`` parts, since its n-grams outweigh its text.
+    ties stay. A large corpus is scored in up to ``max_passes`` parts, since its n-grams outweigh its text. A text
+    that the model has learnt from is scored without its own counts, so it does not pull the limit down.
 
     A null text or one without words has a null perplexity and is not kept. A language that the model lacks cannot be
     judged: its perplexities are null and its documents are kept. Repeated rows get the same result and all count.
+    An empty table gives an empty one. Scoring a text takes about 60 times its size in memory.
     """
     if not 0 < keep_quantile <= 1:
         raise ValueError("keep_quantile must be above 0 and at most 1")
@@ -70,15 +82,12 @@ def filter_by_perplexity(
     rows = rows.withColumn("key", F.substring(digest(F.concat_ws("\0", "lang", "text")), 1, TEXT_KEY.itemsize))
     with Staging(docs.sparkSession) as staging:
         members = staging.store(rows.groupBy("key", "lang", F.octet_length("text").alias("bytes")).count())
-        corpus_bytes = members.select(F.sum(F.col("bytes") * F.col("count"))).first()[0] or 1
-        sums = _sum_weights(rows, model, corpus_bytes, max_passes, staging)
-        # Copies add up under one key. A text has one n-gram of each order for every word and for its two marks.
-        counted = derive(members.join(sums, "key"), n_words=f"grams div (count * {model.order}) - 2")
-        log_probability = f"weight / count / {WEIGHT_SCALE} + base * (n_words + 1)"
-        scores = attach(counted, model.languages, ["lang"]).selectExpr(
-            "key", "lang", "count", "n_words", f"IF(n_words > 0, -({log_probability}) / (n_words + 1), NULL) AS loss"
-        )
-        scores = store(scores)
+        size = members.select(F.sum("bytes")).first()[0] or 1
+        passes, parts = min(math.ceil(size / PASS_BYTES), max_passes), []
+        for part in range(passes):
+            texts = rows.where(f"pmod(xxhash64(text, lang), {passes}) = {part}").select("key", "lang", "text")
+            parts.append(staging.store(_losses(texts.distinct(), model, size / passes)))
+        scores = store(members.drop("bytes").join(union_all(parts).hint("merge"), "key"))
     limits = store(_quantile_levels(scores, keep_quantile))
     judged = attach(scores, limits, ["lang"]).select("key", "n_words", "loss", "level")
     return inputs.restore(
@@ -104,73 +113,65 @@ def _quantile_levels(scores: DataFrame, quantile: float) -> DataFrame:
     return reached.groupBy("lang").agg(F.min("level").alias("level"))
 
 
-def _sum_weights(rows: DataFrame, model: LanguageModel, size: int, max_passes: int, staging: Staging) -> DataFrame:
-    """Per ``key``, how many ``grams`` its texts have and their total ``weight``.
+def _losses(texts: DataFrame, model: LanguageModel, size: float) -> DataFrame:
+    """Per ``key`` of different texts with about ``size`` bytes, ``n_words`` and the logarithm of the perplexity.
 
-    A shard is served in several lanes, each for its share of the input partitions, so a frequent word is looked
-    up by as many tasks as any other. A task holds one shard and streams the requests past it.
+    A shard is served in several lanes, each for its share of the batches. A task holds one shard at a time and streams
+    the questions past it. Sorting makes a repeated task form the same batches.
     """
-    shards = max(math.ceil(model.weights.count() / SHARD_GRAMS), 1)
-    passes = min(math.ceil(size / PASS_BYTES), max_passes)
-    lanes = math.ceil(size / (passes * shards * LANE_BYTES))
-    width = 2**GRAM_BITS // shards + 1
-    packed = derive(model.weights, shard=f"int(gram div {width})").groupBy("shard").applyInArrow(_pack_shard, MESSAGE)
-    served = derive(staging.store(packed), lane=f"explode(sequence(0, {lanes - 1}))")
-
-    parts = []
-    for part in range(passes):
-        texts = rows.where(F.pmod(F.xxhash64("text", "lang"), F.lit(passes)) == part)
-        requests = texts.select("key", "text", F.xxhash64("lang").alias("language_hash")).mapInArrow(
-            partial(_requests, order=model.order, shards=shards, width=width), MESSAGE
-        )
-        answers = (
-            served.union(requests.withColumn("lane", F.spark_partition_id() % lanes))
-            .repartition(min(shards * lanes * 2, task_count(rows.sparkSession)), "shard", "lane")
-            .sortWithinPartitions("shard", "lane", "request")
-            .mapInArrow(_answers, "key binary, grams long, weight long")
-        )
-        parts.append(staging.store(answers.groupBy("key").sum("grams", "weight").toDF(*answers.columns)))
-    return union_all(parts)
-
-
-def _messages(rows: list[tuple[int, bool, bytes, bytes]]) -> pa.RecordBatch:
-    kinds = {"shard": pa.int32(), "request": pa.bool_(), "grams": pa.binary(), "payload": pa.binary()}
-    return pa.record_batch(list(zip(*rows)), pa.schema(kinds))
-
-
-def _pack_shard(shard: pa.Table) -> pa.Table:
-    grams, weights = (column.to_numpy().tobytes() for column in shard.select(["gram", "weight"]).sort_by("gram"))
-    return pa.table(_messages([(shard["shard"][0].as_py(), False, grams, weights)]))
-
-
-def _requests(batches: Iterator[pa.RecordBatch], order: int, shards: int, width: int) -> Iterator[pa.RecordBatch]:
-    """Each shard's n-grams in sorted order, with the number of their text in the low bits."""
-    shard_starts = np.arange(1, shards) * width << TEXT_BITS
-    for batch in batches:
-        for first in range(0, len(batch), 1 << TEXT_BITS):
-            texts = batch.slice(first, 1 << TEXT_BITS)
-            keys, sizes = gram_keys(texts["text"], texts["language_hash"], order)
-            entries = np.sort(keys << TEXT_BITS | np.repeat(np.arange(len(texts)), sizes), axis=None)
-            text_keys, rows = np.array(texts["key"].to_pylist(), TEXT_KEY), []
-            for shard, asked in enumerate(np.split(entries, np.searchsorted(entries, shard_starts))):
-                if len(asked):
-                    senders = np.flatnonzero(np.bincount(asked & ((1 << TEXT_BITS) - 1)))
-                    rows.append((shard, True, asked.tobytes(), text_keys[senders].tobytes()))
-            yield _messages(rows)
-
-
-def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Merge each request with the shard that came before it. Ranges are disjoint, so an older shard matches nothing."""
-    known, weights = np.array([-1]), np.zeros(1, np.int32)
+    lanes, tasks = math.ceil(size / (model.shards * LANE_BYTES)), task_count(texts.sparkSession)
+    served = derive(model.counts.drop("entries"), kind=str(SHARD), batch=f"explode(sequence(0L, {lanes - 1}))")
+    batches = texts.selectExpr("key", "text", *HASHES).sortWithinPartitions("key")
+    asked = batches.mapInArrow(partial(_ask, order=model.order, shards=model.shards), MESSAGE)
+    interpolate = partial(_interpolate, order=model.order)
+    return (
+        derive(served.union(asked), lane=f"int(shard * {lanes} + batch % {lanes})")
+        .repartitionById(tasks, "lane")
+        .sortWithinPartitions("lane", "kind")
+        .drop("lane")
+        .mapInArrow(_answer, MESSAGE)
+        .groupBy("batch")
+        .applyInArrow(lambda answers: interpolate(answers), "key binary, n_words bigint, loss double")
+    )
+
+
+def _ask(batches: Iterator[pa.RecordBatch], order: int, shards: int) -> Iterator[pa.RecordBatch]:
+    for texts in batches:
+        keys, sizes = keys_to_score(texts, order)
+        firsts, places = distinct(keys)
+        text_keys, asked = from_cells(texts["key"], TEXT_KEY), keys.take(firsts)
+        name = int.from_bytes(text_keys[0].tobytes()[:8]) >> 1
+        layout = {"shard": pa.array([name % shards], pa.int32()), "cell": [compress([text_keys, sizes, places])]}
+        for kind, cells in ((LOOKUP, to_cells(asked, asked, shards)), (LAYOUT, layout)):
+            rows = len(cells["shard"])
+            yield pa.record_batch(cells | {"kind": np.full(rows, kind, np.int32), "batch": np.full(rows, name)})
+
+
+def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Look keys up in the shard that came before them. Ranges are disjoint, so an older shard knows none of them."""
+    known, counts = np.array([-1]), np.zeros(1, COUNTS)
     for batch in batches:
-        for message in batch.to_pylist():
-            entries = np.frombuffer(message["grams"], np.int64)
-            if not message["request"]:
-                known, weights = entries, np.frombuffer(message["payload"], np.int32)
-                continue
-            grams, senders = entries >> TEXT_BITS, entries & ((1 << TEXT_BITS) - 1)
-            places = np.searchsorted(known[:-1], grams)
-            counts, sums = np.bincount(senders), np.bincount(senders, weights[places] * (known[places] == grams))
-            keys = pa.array(np.frombuffer(message["payload"], TEXT_KEY).tolist(), pa.binary())
-            asked = counts > 0
-            yield pa.record_batch({"key": keys, "grams": counts[asked], "weight": sums[asked].astype(np.int64)})
+        kinds = batch["kind"].to_numpy()
+        starts = np.flatnonzero((np.diff(kinds, prepend=-1) != 0) | (kinds == SHARD))
+        for start, stop in pairwise([*starts, len(batch)]):
+            messages = batch[start:stop]
+            if kinds[start] == SHARD:
+                known, counts = unpack_shard(messages["cell"][0])
+            elif kinds[start] == LAYOUT:
+                yield messages
+            else:
+                keys = from_cells(messages["cell"], known.dtype)
+                places = np.searchsorted(known[:-1], keys)
+                found = counts.take(places, axis=0)
+                found[np.flatnonzero(known.take(places) != keys)] = 0
+                _, byte_bounds = flat_bytes(messages["cell"])
+                yield messages.set_column(1, "cell", cut_records(found, byte_bounds // keys.itemsize))
+
+
+def _interpolate(answers: pa.Table, order: int) -> pa.Table:
+    cells = answers.sort_by([("kind", "descending"), ("shard", "ascending")])["cell"]
+    text_keys, sizes, places = decompress(cells[0])
+    words = sizes - order
+    losses = -log_probabilities(from_cells(cells[1:], COUNTS), places, sizes, order) / (words + 1)
+    losses = pa.array(losses, mask=np.isnan(losses) | (words == 0))
+    return pa.table({"key": pa.array(text_keys.tolist(), pa.binary()), "n_words": words, "loss": losses})

@@ -3,17 +3,20 @@
 import math
 import random
 from collections import Counter, defaultdict
+from functools import cache
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hearthstat.llm import perplexity
+from hearthstat.llm import kneser_ney, perplexity
+from hearthstat.llm.gram_shards import distinct
 from hearthstat.llm.perplexity import filter_by_perplexity, train_on_trusted
 from hearthstat.llm.queries import perplexity_verdicts, read_table
 from tests.llm.corpus import ODD_TEXTS, carried, prose, sample, words_of
 
 TEXTS = "doc_id bigint, lang string, text string"
+cached_words = cache(words_of)
 
 
 class TextbookModel:
@@ -22,7 +25,7 @@ class TextbookModel:
     def __init__(self, texts, order):
         self.order = order
         counts = Counter(gram for text in set(texts) for gram in self.grams(text))
-        self.following, self.discounts = defaultdict(dict), {}
+        self.following, self.discounts, self.sums = defaultdict(dict), {}, {}
         for n in range(order, 0, -1):
             seen = Counter(counts.values())
             self.discounts[n] = [0, *(self.discount(seen, k) for k in (1, 2, 3))]
@@ -37,7 +40,7 @@ class TextbookModel:
         return value if 0 < value < k else k / 2
 
     def grams(self, text):
-        tokens = [" start"] * (self.order - 1) + words_of(text) + [" end"]
+        tokens = [" start"] * (self.order - 1) + cached_words(text) + [" end"]
         return list(zip(*(tokens[n:] for n in range(self.order))))
 
     def probability(self, gram):
@@ -45,13 +48,24 @@ class TextbookModel:
         if not (following := self.following.get(gram[:-1])):
             return lower
         discounts, own = self.discounts[len(gram)], following.get(gram[-1], 0)
-        freed = sum(discounts[min(count, 3)] for count in following.values())
-        return (own - discounts[min(own, 3)] + freed * lower) / sum(following.values())
+        if gram[:-1] not in self.sums:
+            self.sums[gram[:-1]] = sum(discounts[min(n, 3)] for n in following.values()), sum(following.values())
+        freed, total = self.sums[gram[:-1]]
+        return (own - discounts[min(own, 3)] + freed * lower) / total
 
     def perplexity(self, text):
         return math.exp(-np.mean([math.log(self.probability(gram)) for gram in self.grams(text)]))
 
 
+def left_out_perplexities(texts, order):
+    """Each text's perplexity under the counts of all others, with the discounts of the whole model."""
+    discounts = TextbookModel(texts, order).discounts
+    for text in texts:
+        model = TextbookModel(set(texts) - {text}, order)
+        model.discounts = discounts
+        yield model.perplexity(text)
+
+
 def skewed_text(seed, words):
     chance = random.Random(seed)
     return " ".join(f"w{int(chance.paretovariate(0.7))}" for _ in range(words))
@@ -64,8 +78,10 @@ def test_the_textbook_model_is_a_distribution():
 
 
 def test_sharded_sums_equal_the_recursion(table, with_clashes, either_join, monkeypatch):
-    for name, value in {"SHARD_GRAMS": 300, "PASS_BYTES": 5000, "LANE_BYTES": 400}.items():
+    for name, value in {"PASS_BYTES": 5000, "LANE_BYTES": 400}.items():
         monkeypatch.setattr(perplexity, name, value)
+    for name, value in {"SHARD_TOKENS": 100, "PASS_TOKENS": 900}.items():
+        monkeypatch.setattr(kneser_ney, name, value)
     trusted = [(n, "en" if n % 3 else None, skewed_text(n, 40)) for n in range(40)] + [(40, "en", None)]
     textbook = {lang: TextbookModel([t for _, own, t in trusted if own == lang and t], 3) for lang in ("en", None)}
     texts = [*ODD_TEXTS, prose(0, 30), skewed_text(99, 2000), *(skewed_text(n, n) for n in range(30, 50))]
@@ -88,7 +104,9 @@ def test_sharded_sums_equal_the_recursion(table, with_clashes, either_join, monk
 def test_training_text_is_bounded_per_language(table):
     rows = [(n, "en", prose(n, 20, vocabulary=10**8)) for n in range(1000)] + [(1000, "fr", "rare but whole")]
     model = train_on_trusted(table(TEXTS, rows), order=1, training_bytes=20_000)
-    assert 1400 < model.weights.count() < 2600 and model.languages.count() == 2
+    assert 1400 < model.counts.select(F.sum("entries")).first()[0] < 2600
+    unseen = table(TEXTS, [(1, "en", "new"), (2, "fr", "new")])
+    assert filter_by_perplexity(unseen, model).where("perplexity > 1").count() == 2
 
 
 def test_the_verdicts_learn_from_every_trusted_text(spark, table, tmp_path):
@@ -97,9 +115,29 @@ def test_the_verdicts_learn_from_every_trusted_text(spark, table, tmp_path):
     table(TEXTS, rows).write.parquet(f"{tmp_path}/documents.parquet")
     labels = table("doc_id bigint, quality int, toxic int", [(n, 1, 0) for n in range(200)])
     labels.write.parquet(f"{tmp_path}/labels.parquet")
-    textbook = TextbookModel([text for _, _, text in rows], 3)
     scores = dict(perplexity_verdicts(spark, str(tmp_path)).select("doc_id", "perplexity").collect())
-    assert scores == pytest.approx({n: textbook.perplexity(text) for n, _, text in rows}, rel=1e-5)
+    assert scores == pytest.approx(dict(enumerate(left_out_perplexities([row[2] for row in rows], 3))), rel=1e-5)
+
+
+@pytest.mark.parametrize("order", [1, 4])
+def test_training_texts_are_scored_without_their_own_counts(with_clashes, order):
+    texts = [*(skewed_text(n, 2 * n + 1) for n in range(12)), skewed_text(12, 30_000)]
+    docs = with_clashes(TEXTS, [*((n, "en", text) for n, text in enumerate(texts)), (99, "fr", "all alone")])
+    *scored, alone = sorted(carried(filter_by_perplexity(docs, train_on_trusted(docs, order))))
+    assert [row.perplexity for row in scored] == pytest.approx(list(left_out_perplexities(texts, order)), rel=1e-5)
+    assert alone.perplexity is None and alone.kept
+
+
+def test_ties_at_the_quantile_stay(table):
+    model = train_on_trusted(table(TEXTS, [(0, "en", "a b a b c")]), order=2)
+    docs = table(TEXTS, [(n, "en", text) for n, text in enumerate(["a b c", "a x", "a y", "a z", "x y z"])])
+    assert [row.kept for row in sorted(filter_by_perplexity(docs, model, 0.4).collect())] == [True] * 4 + [False]
+
+
+def test_keys_that_differ_only_in_their_low_bits_stay_apart():
+    keys = 2**62 + np.random.default_rng(0).integers(0, 300, 1000)
+    for found, expected in zip(distinct(keys), np.unique(keys, return_index=True, return_inverse=True)[1:]):
+        assert found.tolist() == expected.tolist()
 
 
 def test_empty_tables(table):
