@@ -19,6 +19,11 @@ KEY_BITS = 52
 # Single precision is exact up to 2^24, and off by under one part in ten million beyond.
 COUNTS = np.dtype((np.float32, 5))
 ENTRY = np.dtype([("key", np.int64), ("counts", COUNTS)])
+# Nearly all n-grams have counts that a byte can stand for: an own count, and followers of one and two, below these.
+CODE_LIMITS = (4, 21, 3)
+UNCODED = 255
+CODED_COUNTS = np.zeros(UNCODED + 1, COUNTS)
+CODED_COUNTS[: np.prod(CODE_LIMITS)] = [(own, one + 2 * two, one, two, 0) for own, one, two in np.ndindex(CODE_LIMITS)]
 
 
 def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -33,31 +38,32 @@ def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if ((steps := np.diff(keys.take(order), prepend=-1)) < 0).any():
         order = order.take(np.argsort(keys.take(order), kind="stable"))
         steps = np.diff(keys.take(order), prepend=-1)
-    numbers = np.empty(len(keys), np.int32)
-    numbers[order] = np.cumsum(steps > 0, dtype=np.int32) - 1
+    numbers = np.empty(len(keys), np.intp)
+    numbers[order] = np.cumsum(steps > 0) - 1
     return order[steps > 0], numbers
 
 
-def sums_by_number(numbers: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Add up the rows of a matrix that have the same number."""
-    numbers = numbers.astype(np.intp)
-    return np.column_stack([np.bincount(numbers, column) for column in counts.T])
-
-
 def entries_of(keys: np.ndarray, counts: np.ndarray, first_column: int = 0) -> np.ndarray:
     """Entries by ascending key, with the sums of ``counts`` in their columns from ``first_column`` on."""
     firsts, numbers = distinct(keys)
     entries = np.zeros(len(firsts), ENTRY)
     entries["key"] = keys.take(firsts)
-    entries["counts"][:, first_column : first_column + counts.shape[1]] = sums_by_number(numbers, counts)
+    for column, values in enumerate(counts.T, first_column):
+        entries["counts"][:, column] = np.bincount(numbers, values)
     return entries
 
 
+def shard_runs(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shards that ascending keys fall into, and the bounds between their keys."""
+    numbers = (keys // (2**KEY_BITS // shards + 1)).astype(np.int32)
+    starts = np.flatnonzero(np.diff(numbers, prepend=np.int32(-1)) != 0)
+    return numbers[starts], np.append(starts, len(keys))
+
+
 def to_cells(keys: np.ndarray, records: np.ndarray, shards: int) -> dict[str, pa.Array]:
     """The columns ``shard`` and ``cell`` for records in the order of their ascending keys."""
-    numbers = (keys // (2**KEY_BITS // shards + 1)).astype(np.int32)
-    starts = np.flatnonzero(np.diff(numbers, prepend=-1))
-    return {"shard": pa.array(numbers[starts]), "cell": cut_records(records, np.append(starts, len(keys)))}
+    numbers, bounds = shard_runs(keys, shards)
+    return {"shard": pa.array(numbers), "cell": cut_records(records, bounds)}
 
 
 def cut_records(records: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -67,8 +73,8 @@ def cut_records(records: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 def from_cells(cells: pa.Array | pa.ChunkedArray, record: np.dtype) -> np.ndarray:
     """The records of all cells, end to end."""
-    chunks = cells.chunks if isinstance(cells, pa.ChunkedArray) else [cells]
-    return np.frombuffer(np.concatenate([flat_bytes(chunk)[0] for chunk in chunks]), record)
+    data, _ = flat_bytes(cells.combine_chunks() if isinstance(cells, pa.ChunkedArray) else cells)
+    return np.frombuffer(data, record)
 
 
 def compress(arrays: Sequence[np.ndarray]) -> bytes:
@@ -91,12 +97,52 @@ def decompress(cell: pa.Scalar) -> list[np.ndarray]:
     return arrays
 
 
-def pack_shard(entries: np.ndarray) -> bytes:
-    """A whole shard at about five bytes per entry."""
-    return compress([np.diff(entries["key"], prepend=0), entries["counts"]])
+def encode_counts(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A byte for each row of counts, and the rows that are ``UNCODED``."""
+    own, _, one, two, more = counts.T
+    fits = (own < CODE_LIMITS[0]) & (one < CODE_LIMITS[1]) & (two < CODE_LIMITS[2]) & (more == 0)
+    codes = np.where(fits, (own * CODE_LIMITS[1] + one) * CODE_LIMITS[2] + two, UNCODED)
+    return codes.astype(np.uint8), counts[~fits]
+
+
+def decode_counts(codes: np.ndarray, uncoded: np.ndarray) -> np.ndarray:
+    """The rows of counts again."""
+    counts = CODED_COUNTS.take(codes, axis=0)
+    counts[np.flatnonzero(codes == UNCODED)] = uncoded
+    return counts
+
+
+def pack_entries(entries: np.ndarray) -> bytes:
+    """Entries by ascending key, at about four bytes each."""
+    return compress([np.diff(entries["key"], prepend=0), *encode_counts(entries["counts"])])
+
+
+def unpack_entries(cell: pa.Scalar) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The keys of packed entries, and their encoded counts."""
+    steps, codes, uncoded = decompress(cell)
+    return steps.cumsum(), codes, uncoded
+
+
+def look_up(shard: pa.ChunkedArray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The encoded counts of some keys in a shard's packed cell, if it has one. Unknown keys count nothing."""
+    if not (len(shard) and len(keys)):
+        return encode_counts(np.zeros(len(keys), COUNTS))
+    known, codes, uncoded = unpack_entries(shard[0])
+    places = _places_among(known, keys)
+    found = codes.take(places) * (known.take(places) == keys)
+    rows = np.zeros(len(known), np.int32)
+    rows[np.flatnonzero(codes == UNCODED)] = np.arange(len(uncoded))
+    return found, uncoded.take(rows.take(places.compress(found == UNCODED)), axis=0)
 
 
-def unpack_shard(cell: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
-    """The ascending keys of a packed shard, and their counts."""
-    steps, counts = decompress(cell)
-    return steps.cumsum(), counts
+def _places_among(known: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Where keys would stand among ascending ones. Hashes are even, so their high bits lead to within a few places."""
+    keys = keys.clip(known[0], known[-1])
+    low_bits = (int(known[-1] - known[0]) // len(known)).bit_length()
+    sizes = np.bincount((known - known[0]) >> low_bits)
+    places = (sizes.cumsum() - sizes).take((keys - known[0]) >> low_bits)
+    behind = np.flatnonzero(known.take(places) < keys)
+    while len(behind):
+        places[behind] = further = places.take(behind) + 1
+        behind = behind.compress(known.take(further) < keys.take(behind))
+    return places

@@ -8,22 +8,22 @@ a training text be scored without its own counts.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import accumulate
+from itertools import accumulate, batched, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthstat.llm import gram_shards
-from hearthstat.llm.gram_shards import ENTRY, KEY_BITS, distinct, entries_of, from_cells, sums_by_number, to_cells
-from hearthstat.llm.staging import Staging, store
+from hearthstat.llm.gram_shards import ENTRY, KEY_BITS, distinct, entries_of, from_cells, to_cells
+from hearthstat.llm.staging import Staging, store_bucketed
 from hearthstat.llm.words import GOLDEN, Words, mix, places_within, use_small_batches
 from hearthstat.operators.joins import union_all
-from hearthstat.runtime import task_count
 
 # Tokens that no word has. How many n-grams of an order count 1 to 4 is kept as the count of a tally token.
 START, END, FIRST_TALLY = 1, 2, 3
@@ -31,17 +31,22 @@ TALLIED_COUNTS = 4
 # The hashes by which a model knows a language, and a text that it has learnt from.
 HASHES = ("xxhash64(lang) AS language", "xxhash64(lang, text) AS text_hash")
 
-SHARD_TOKENS = 600_000
-PASS_TOKENS = 2_000_000
-MAX_PASSES = 8
+# How much training text makes a shard, and how much is worth a pass of its own.
+SHARD_BYTES = 4 * 2**20
+PASS_BYTES = 16 * 2**20
+MAX_PASSES = 10
+MERGE_STEPS = 4
+SHARDS_PER_BUCKET = 3
 
-COUNTED = "shard int, cell binary, is_entry boolean"
-PACKED = "shard int, cell binary, entries bigint"
+# What a cell holds: n-grams or entries that a range of keys has still to add up, or packed entries of a shard.
+GRAMS, ENTRIES, PACKED = range(3)
+CELLS = "shard int, cell binary, kind int"
+MODEL = "shard int, cell binary, entries bigint"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Stored ``counts``: per ``shard``, its ``entries`` packed into one ``cell``."""
+    """Stored ``counts``, bucketed by ``shard``: each shard has its ``entries`` packed into one ``cell``."""
 
     order: int
     shards: int
@@ -57,40 +62,29 @@ def train_kneser_ney(texts: DataFrame, order: int) -> LanguageModel:
     if order < 1:
         raise ValueError("a model's order is at least 1")
     use_small_batches(texts.sparkSession)
-
-    @F.arrow_udf("binary")
-    def tokenize(batch: pa.Array) -> pa.Array:
-        tokens, sizes = _tokens(batch, order)
-        return gram_shards.cut_records(tokens, np.append(0, sizes.cumsum()))
-
     with Staging(texts.sparkSession) as staging:
-        sentences = staging.store(texts.select(*map(F.expr, HASHES), tokenize("text").alias("tokens")))
-        size = sentences.selectExpr("sum(length(tokens)) div 8").first()[0] or 1
-        shards = max(math.ceil(size / SHARD_TOKENS), task_count(texts.sparkSession))
-        passes = min(math.ceil(size / PASS_TOKENS), MAX_PASSES)
+        texts = staging.store(texts.selectExpr("text", "octet_length(text) AS bytes", *HASHES))
+        size = texts.select(F.sum("bytes")).first()[0] or 1
+        # A pass has only its share of the n-grams, so it deals them into wider ranges, each of which is several shards.
+        passes = min(math.ceil(size / PASS_BYTES), MAX_PASSES)
+        ranges = math.ceil(size / (passes * SHARD_BYTES))
+        shards = ranges * passes
 
-        def counted(grams: DataFrame, n: int) -> DataFrame:
-            return _per_shard(grams, partial(_count, n=n, shards=shards), COUNTED)
+        def counted(cells: DataFrame, n: int, complete: bool = True) -> DataFrame:
+            return _per_shard(cells, partial(_count, n=n, complete=complete, ranges=ranges, shards=shards), CELLS)
 
-        def packed(tables: Iterable[DataFrame]) -> DataFrame:
-            return staging.store(_per_shard(union_all(tables).where("is_entry"), _pack, PACKED))
-
-        slices, unigrams = [], []
+        slices = []
         for part in range(passes):
-            occurrences = partial(_occurrences, order=order, shards=shards, part=part, passes=passes)
-            grams, levels = sentences.mapInArrow(occurrences, COUNTED), []
-            for n in range(order, 1, -1):
-                levels.append(staging.store(counted(grams, n)))
-                grams = levels[-1].where("NOT is_entry")
-            unigrams.append(staging.store(grams))
-            slices += [packed(levels)] if levels else []
-            staging.discard(*levels)
-        learnt = sentences.select("text_hash").mapInArrow(partial(_learnt_texts, shards=shards), COUNTED)
-        slices.append(packed([counted(union_all(unigrams), 1), learnt]))
-        staging.discard(sentences, *unigrams)
-
-        parts = (union_all(slices).where(f"shard div {math.ceil(shards / passes)} = {part}") for part in range(passes))
-        return LanguageModel(order, shards, union_all(store(_per_shard(part, _merge, PACKED)) for part in parts))
+            cells = texts.mapInArrow(partial(_occurrences, order=order, ranges=ranges, part=part, passes=passes), CELLS)
+            slices.append(staging.store(counted(reduce(counted, range(order, 1, -1), cells), 1, complete=False)))
+        learnt = texts.select("text_hash").mapInArrow(partial(_learnt_texts, ranges=ranges), CELLS)
+        unigrams = staging.store(counted(union_all([*slices, learnt]).where(f"kind != {PACKED}"), 1))
+        staging.discard(texts)
+
+        entries, width = union_all(slices).where(f"kind = {PACKED}").union(unigrams), math.ceil(shards / MERGE_STEPS)
+        steps = (entries.where(F.col("shard").between(low, low + width - 1)) for low in range(0, shards, width))
+        merged = [_per_shard(some, _merge, MODEL) for some in steps]
+        return LanguageModel(order, shards, store_bucketed(merged, "shard", math.ceil(shards / SHARDS_PER_BUCKET)))
 
 
 def keys_to_score(texts: pa.RecordBatch, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -138,7 +132,8 @@ def _leave_out(own: np.ndarray, followers: np.ndarray, at: np.ndarray, grams: np
         (firsts, gram), (_, context) = distinct(grams[n]), distinct(contexts[n])
         before = own[n].take(at[firsts])
         after = np.maximum(before - np.bincount(gram, put_in), 0)
-        lost = sums_by_number(context[firsts], _as_followers(before) - _as_followers(after))
+        changes = (_as_followers(before) - _as_followers(after)).T
+        lost = np.column_stack([np.bincount(context.take(firsts), change) for change in changes])
         own[n, at] = after.take(gram)
         followers[n, at] = np.maximum(followers[n].take(at, axis=0) - lost.take(context, axis=0), 0)
         put_in = np.bincount(firsts, after == 0, len(at))
@@ -185,8 +180,7 @@ def _unsigned(hashes: pa.Array) -> np.ndarray:
 
 
 def _per_shard(cells: DataFrame, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    dealt = cells.repartitionById(task_count(cells.sparkSession), "shard")
-    return dealt.groupBy("shard").applyInArrow(lambda shard: function(shard), schema)
+    return cells.groupBy("shard").applyInArrow(lambda shard: function(shard), schema)
 
 
 def _summed(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -198,53 +192,71 @@ def _summed(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys.take(firsts), summed
 
 
-def _sent(keys: np.ndarray, records: np.ndarray, shards: int) -> pa.RecordBatch:
-    cells = to_cells(keys, records, shards)
-    return pa.record_batch(cells | {"is_entry": np.full(len(cells["shard"]), records.dtype == ENTRY)})
+def _sent(keys: np.ndarray, records: np.ndarray, ranges: int) -> pa.RecordBatch:
+    cells = to_cells(keys, records, ranges)
+    kinds = np.full(len(cells["shard"]), ENTRIES if records.dtype == ENTRY else GRAMS, np.int32)
+    return pa.record_batch(cells | {"kind": kinds})
+
+
+def _packed(entries: np.ndarray, shards: int) -> pa.RecordBatch:
+    """Entries by ascending key, as one packed cell for each of their shards."""
+    numbers, bounds = gram_shards.shard_runs(entries["key"], shards)
+    cells = pa.array([gram_shards.pack_entries(entries[start:stop]) for start, stop in pairwise(bounds)], pa.binary())
+    return pa.record_batch({"shard": numbers, "cell": cells, "kind": np.full(len(cells), PACKED, np.int32)})
 
 
 def _occurrences(
-    batches: Iterator[pa.RecordBatch], order: int, shards: int, part: int, passes: int
+    batches: Iterator[pa.RecordBatch], order: int, ranges: int, part: int, passes: int
 ) -> Iterator[pa.RecordBatch]:
-    """The highest n-grams of one pass, counted within each batch."""
-    for batch in batches:
-        tokens = from_cells(batch["tokens"], np.dtype(np.uint64))
-        places = np.flatnonzero((np.roll(tokens, min(order - 1, 1)) % passes == part) & (tokens != START))
-        languages = _unsigned(batch["language"])[np.searchsorted(np.flatnonzero(tokens == END), places)]
-        words = [tokens.take(places - back) for back in range(order)]
-        yield _sent(*_summed(np.column_stack([np.ones_like(languages), languages, *words])), shards)
+    """The highest n-grams of one pass, counted over as many batches as there are passes."""
 
+    def of_batch(batch: pa.RecordBatch) -> np.ndarray:
+        tokens, sizes = _tokens(batch["text"], order)
+        places = np.flatnonzero(((np.roll(tokens, min(order - 1, 1)) >> 32) * passes >> 32 == part) & (tokens != START))
+        languages = _unsigned(batch["language"]).repeat(np.diff(np.searchsorted(places, sizes.cumsum()), prepend=0))
+        return np.column_stack([np.ones_like(languages), languages, *(tokens[places - back] for back in range(order))])
 
-def _learnt_texts(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
+    for some in batched(map(of_batch, batches), passes):
+        yield _sent(*_summed(np.vstack(some)), ranges)
+
+
+def _learnt_texts(batches: Iterator[pa.RecordBatch], ranges: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         entries = entries_of(_key(_unsigned(batch["text_hash"])), np.ones((len(batch), 1)))
-        yield _sent(entries["key"], entries, shards)
+        yield _sent(entries["key"], entries, ranges)
+
 
+def _count(cells: pa.Table, n: int, complete: bool, ranges: int, shards: int) -> pa.Table:
+    """Add up the n-grams and entries of one range. N-grams whose counts are not ``complete`` stay what they are."""
+    keys, grams = _summed(from_cells(_of_kind(cells, GRAMS)["cell"], np.dtype((np.uint64, n + 2))))
+    arrived = from_cells(_of_kind(cells, ENTRIES)["cell"], ENTRY)
+    made = _spend(keys, grams, ranges, shards) if complete else [_sent(keys, grams, ranges)]
+    made = pa.Table.from_batches([*made, _packed(entries_of(arrived["key"].copy(), arrived["counts"]), shards)])
+    return pa.concat_tables([made, _of_kind(cells, PACKED).cast(made.schema)])
 
-def _count(shard: pa.Table, n: int, shards: int) -> pa.Table:
-    """The entries that a shard's n-grams give, and their suffixes, which count each of them once."""
-    keys, grams = _summed(from_cells(shard["cell"], np.dtype((np.uint64, n + 2))))
+
+def _spend(keys: np.ndarray, grams: np.ndarray, ranges: int, shards: int) -> Iterator[pa.RecordBatch]:
+    """What counted n-grams give: entries for themselves, their tallies and their contexts, and their suffixes."""
     counts, languages, _, *context = grams.T
     own, rare = np.zeros(len(keys), ENTRY), counts <= TALLIED_COUNTS
     own["key"], own["counts"][:, 0] = keys, counts
-    tallies = _key(languages[rare], FIRST_TALLY + (n - 1) * TALLIED_COUNTS + counts[rare] - 1)
+    yield _packed(own, shards)
+    tallies = pc.value_counts(_key(languages[rare], FIRST_TALLY + len(context) * TALLIED_COUNTS + counts[rare] - 1))
+    yield _packed(entries_of(tallies.field("values").to_numpy(), tallies.field("counts").to_numpy()[:, None]), shards)
     as_followers = entries_of(_key(languages, *context), _as_followers(counts), first_column=1)
-    entries = own, as_followers, entries_of(tallies, np.ones((len(tallies), 1)))
-    batches = [_sent(some["key"], some, shards) for some in entries]
-    if n > 1:
+    yield _sent(as_followers["key"], as_followers, ranges) if context else _packed(as_followers, shards)
+    if context:
+        # A lower order counts in how many different longer n-grams each of its own occurs.
         counts[:] = 1
-        batches.append(_sent(*_summed(grams[:, :-1]), shards))
-    return pa.Table.from_batches(batches)
-
-
-def _pack(shard: pa.Table) -> pa.Table:
-    entries = from_cells(shard["cell"], ENTRY)
-    return _packed_row(shard, entries_of(entries["key"].copy(), entries["counts"]))
+        yield _sent(*_summed(grams[:, :-1]), ranges)
 
 
 def _merge(shard: pa.Table) -> pa.Table:
-    return _packed_row(shard, entries_of(*map(np.concatenate, zip(*map(gram_shards.unpack_shard, shard["cell"])))))
+    keys, codes, uncoded = map(np.concatenate, zip(*map(gram_shards.unpack_entries, shard["cell"])))
+    entries = entries_of(keys, gram_shards.decode_counts(codes, uncoded))
+    cell = gram_shards.pack_entries(entries)
+    return pa.table({"shard": shard["shard"][:1], "cell": [cell], "entries": [len(entries)]})
 
 
-def _packed_row(shard: pa.Table, entries: np.ndarray) -> pa.Table:
-    return pa.table({"shard": shard["shard"][:1], "cell": [gram_shards.pack_shard(entries)], "entries": [len(entries)]})
+def _of_kind(cells: pa.Table, kind: int) -> pa.Table:
+    return cells.filter(pc.equal(cells["kind"], kind))

@@ -9,7 +9,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +18,15 @@ from pyspark.sql import functions as F
 from hearthstat.llm.frames import Carried, digest, or_empty
 from hearthstat.llm.gram_shards import (
     COUNTS,
+    UNCODED,
     compress,
     cut_records,
+    decode_counts,
     decompress,
     distinct,
     from_cells,
+    look_up,
     to_cells,
-    unpack_shard,
 )
 from hearthstat.llm.joins import attach
 from hearthstat.llm.kneser_ney import HASHES, LanguageModel, keys_to_score, log_probabilities, train_kneser_ney
@@ -33,7 +34,6 @@ from hearthstat.llm.staging import Staging, store
 from hearthstat.llm.words import flat_bytes, use_small_batches
 from hearthstat.operators.columns import derive
 from hearthstat.operators.joins import union_all
-from hearthstat.runtime import task_count
 
 # How much text one task looks up in one shard, and how much is worth a pass of its own.
 LANE_BYTES = 16 * 2**20
@@ -42,9 +42,10 @@ PASS_BYTES = 32 * 2**20
 LEVELS_PER_NAT = 1000
 
 TEXT_KEY = np.dtype("V16")
-# The kinds of cells: a shard of the model, what a batch asks it or is answered, and what the batch needs to read that.
-SHARD, LOOKUP, LAYOUT = range(3)
-MESSAGE = "shard int, cell binary, kind int, batch bigint"
+# A batch asks a shard with a cell of keys, and is answered with their encoded counts. Its layout, which says what each
+# answer is for, travels along unread.
+QUESTIONS = "shard int, cell binary, batch bigint, is_layout boolean"
+ANSWERS = f"{QUESTIONS}, uncoded binary"
 
 
 def train_on_trusted(trusted: DataFrame, order: int = 3, training_bytes: int | None = None) -> LanguageModel:
@@ -116,23 +117,18 @@ def _quantile_levels(scores: DataFrame, quantile: float) -> DataFrame:
 def _losses(texts: DataFrame, model: LanguageModel, size: float) -> DataFrame:
     """Per ``key`` of different texts with about ``size`` bytes, ``n_words`` and the logarithm of the perplexity.
 
-    A shard is served in several lanes, each for its share of the batches. A task holds one shard at a time and streams
-    the questions past it. Sorting makes a repeated task form the same batches.
+    A task holds one shard at a time with its questions. As a rule the model stays where it is stored. If the texts far
+    outweigh it, each shard is copied into several lanes. Sorting makes a repeated task form the same batches.
     """
-    lanes, tasks = math.ceil(size / (model.shards * LANE_BYTES)), task_count(texts.sparkSession)
-    served = derive(model.counts.drop("entries"), kind=str(SHARD), batch=f"explode(sequence(0L, {lanes - 1}))")
     batches = texts.selectExpr("key", "text", *HASHES).sortWithinPartitions("key")
-    asked = batches.mapInArrow(partial(_ask, order=model.order, shards=model.shards), MESSAGE)
+    asked = batches.mapInArrow(partial(_ask, order=model.order, shards=model.shards), QUESTIONS)
+    served, keys = model.counts.drop("entries"), ["shard"]
+    if (lanes := math.ceil(size / (model.shards * LANE_BYTES))) > 1:
+        served, keys = derive(served, lane=f"explode(sequence(0L, {lanes - 1}))"), ["shard", "lane"]
+        asked = derive(asked, lane=f"batch % {lanes}")
+    answers = asked.groupBy(keys).cogroup(served.groupBy(keys)).applyInArrow(_answer, ANSWERS)
     interpolate = partial(_interpolate, order=model.order)
-    return (
-        derive(served.union(asked), lane=f"int(shard * {lanes} + batch % {lanes})")
-        .repartitionById(tasks, "lane")
-        .sortWithinPartitions("lane", "kind")
-        .drop("lane")
-        .mapInArrow(_answer, MESSAGE)
-        .groupBy("batch")
-        .applyInArrow(lambda answers: interpolate(answers), "key binary, n_words bigint, loss double")
-    )
+    return answers.groupBy("batch").applyInArrow(lambda own: interpolate(own), "key binary, n_words long, loss double")
 
 
 def _ask(batches: Iterator[pa.RecordBatch], order: int, shards: int) -> Iterator[pa.RecordBatch]:
@@ -141,37 +137,30 @@ def _ask(batches: Iterator[pa.RecordBatch], order: int, shards: int) -> Iterator
         firsts, places = distinct(keys)
         text_keys, asked = from_cells(texts["key"], TEXT_KEY), keys.take(firsts)
         name = int.from_bytes(text_keys[0].tobytes()[:8]) >> 1
-        layout = {"shard": pa.array([name % shards], pa.int32()), "cell": [compress([text_keys, sizes, places])]}
-        for kind, cells in ((LOOKUP, to_cells(asked, asked, shards)), (LAYOUT, layout)):
+        packed = compress([text_keys, sizes, places.astype(np.int32)])
+        layout = {"shard": pa.array([name % shards], pa.int32()), "cell": [packed]}
+        for cells in (to_cells(asked, asked, shards), layout):
             rows = len(cells["shard"])
-            yield pa.record_batch(cells | {"kind": np.full(rows, kind, np.int32), "batch": np.full(rows, name)})
-
-
-def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Look keys up in the shard that came before them. Ranges are disjoint, so an older shard knows none of them."""
-    known, counts = np.array([-1]), np.zeros(1, COUNTS)
-    for batch in batches:
-        kinds = batch["kind"].to_numpy()
-        starts = np.flatnonzero((np.diff(kinds, prepend=-1) != 0) | (kinds == SHARD))
-        for start, stop in pairwise([*starts, len(batch)]):
-            messages = batch[start:stop]
-            if kinds[start] == SHARD:
-                known, counts = unpack_shard(messages["cell"][0])
-            elif kinds[start] == LAYOUT:
-                yield messages
-            else:
-                keys = from_cells(messages["cell"], known.dtype)
-                places = np.searchsorted(known[:-1], keys)
-                found = counts.take(places, axis=0)
-                found[np.flatnonzero(known.take(places) != keys)] = 0
-                _, byte_bounds = flat_bytes(messages["cell"])
-                yield messages.set_column(1, "cell", cut_records(found, byte_bounds // keys.itemsize))
+            yield pa.record_batch(cells | {"batch": np.full(rows, name), "is_layout": np.full(rows, cells is layout)})
+
+
+def _answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
+    questions, is_layout = questions.select(range(4)), questions["is_layout"].to_numpy()
+    lookups, layouts = questions.filter(~is_layout), questions.filter(is_layout)
+    data, byte_bounds = flat_bytes(lookups["cell"].combine_chunks())
+    keys = data.view(np.int64)
+    codes, uncoded = look_up(shard["cell"], keys)
+    bounds = byte_bounds // keys.itemsize
+    uncoded_cells = cut_records(uncoded, np.searchsorted(np.flatnonzero(codes == UNCODED), bounds))
+    answers = lookups.set_column(1, "cell", cut_records(codes, bounds)).append_column("uncoded", uncoded_cells)
+    return pa.concat_tables([answers, layouts], promote_options="default")
 
 
 def _interpolate(answers: pa.Table, order: int) -> pa.Table:
-    cells = answers.sort_by([("kind", "descending"), ("shard", "ascending")])["cell"]
-    text_keys, sizes, places = decompress(cells[0])
+    answers = answers.sort_by([("is_layout", "descending"), ("shard", "ascending")])
+    text_keys, sizes, places = decompress(answers["cell"][0])
+    counts = decode_counts(from_cells(answers["cell"][1:], np.dtype(np.uint8)), from_cells(answers["uncoded"], COUNTS))
     words = sizes - order
-    losses = -log_probabilities(from_cells(cells[1:], COUNTS), places, sizes, order) / (words + 1)
+    losses = -log_probabilities(counts, places, sizes, order) / (words + 1)
     losses = pa.array(losses, mask=np.isnan(losses) | (words == 0))
     return pa.table({"key": pa.array(text_keys.tolist(), pa.binary()), "n_words": words, "loss": losses})

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -22,6 +23,22 @@ def store(rows: DataFrame) -> DataFrame:
     return _write(rows, scratch_folder(rows.sparkSession))
 
 
+def store_bucketed(parts: Sequence[DataFrame], key: str, buckets: int) -> DataFrame:
+    """Compute one part after the other into a table that stays, and that can be grouped by ``key`` without a shuffle.
+
+    Spark keeps track of buckets only in its catalog, so the table has an entry there while it is written.
+    """
+    spark = parts[0].sparkSession
+    folder, name = scratch_folder(spark), f"hearthstat_{uuid.uuid4().hex}"
+    try:
+        for rows in parts:
+            with _releasing_shuffles(spark):
+                compact_writer(rows).bucketBy(buckets, key).saveAsTable(name, "parquet", "append", path=folder)
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 class Staging:
     """Tables that are needed only inside a ``with`` block. It removes the folders that it made, and no others."""
 

@@ -14,6 +14,7 @@ from hearthstat.llm.gram_shards import distinct
 from hearthstat.llm.perplexity import filter_by_perplexity, train_on_trusted
 from hearthstat.llm.queries import perplexity_verdicts, read_table
 from tests.llm.corpus import ODD_TEXTS, carried, prose, sample, words_of
+from tests.support import plan_of
 
 TEXTS = "doc_id bigint, lang string, text string"
 cached_words = cache(words_of)
@@ -80,7 +81,7 @@ def test_the_textbook_model_is_a_distribution():
 def test_sharded_sums_equal_the_recursion(table, with_clashes, either_join, monkeypatch):
     for name, value in {"PASS_BYTES": 5000, "LANE_BYTES": 400}.items():
         monkeypatch.setattr(perplexity, name, value)
-    for name, value in {"SHARD_TOKENS": 100, "PASS_TOKENS": 900}.items():
+    for name, value in {"SHARD_BYTES": 500, "PASS_BYTES": 3000}.items():
         monkeypatch.setattr(kneser_ney, name, value)
     trusted = [(n, "en" if n % 3 else None, skewed_text(n, 40)) for n in range(40)] + [(40, "en", None)]
     textbook = {lang: TextbookModel([t for _, own, t in trusted if own == lang and t], 3) for lang in ("en", None)}
@@ -128,6 +129,11 @@ def test_training_texts_are_scored_without_their_own_counts(with_clashes, order)
     assert alone.perplexity is None and alone.kept
 
 
+def test_the_model_is_not_shuffled_and_leaves_no_table_in_the_catalog(spark, table):
+    model = train_on_trusted(table(TEXTS, [(0, "en", "a b a b c")]), order=2)
+    assert "Exchange" not in plan_of(model.counts.groupBy("shard").count()) and spark.catalog.listTables() == []
+
+
 def test_ties_at_the_quantile_stay(table):
     model = train_on_trusted(table(TEXTS, [(0, "en", "a b a b c")]), order=2)
     docs = table(TEXTS, [(n, "en", text) for n, text in enumerate(["a b c", "a x", "a y", "a z", "x y z"])])
