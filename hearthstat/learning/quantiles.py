@@ -5,6 +5,7 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
+from pyspark.sql import DataFrame
 
 from hearthstat.learning.batches import fold_batches
 from hearthstat.learning.tuning import TrainingSet
@@ -51,8 +52,10 @@ class Sketch(NamedTuple):
         return places[places < len(up_to) - 1]
 
 
-def sketch_features(train: TrainingSet, capacity: int = SKETCH_VALUES) -> list[Sketch]:
-    """One sketch per feature, from one pass over all rows with their weights."""
+def sketch_columns(
+    rows: DataFrame, width: int, capacity: int = SKETCH_VALUES, expected_rows: int | None = None
+) -> list[Sketch]:
+    """From one pass over rows of an array and a weight, a sketch of each place in the array; none without rows."""
 
     def summarise(features: np.ndarray, weights: np.ndarray) -> list[tuple]:
         return [tuple(Sketch.of(values, weights, capacity)) for values in features.T]
@@ -60,9 +63,13 @@ def sketch_features(train: TrainingSet, capacity: int = SKETCH_VALUES) -> list[S
     def merge(ones: list[tuple], others: list[tuple]) -> list[tuple]:
         return [tuple(Sketch(*one).merged(Sketch(*other), capacity)) for one, other in zip(ones, others)]
 
-    size = 2 * np.dtype(float).itemsize * capacity * len(train.names)
-    sketches = fold_batches(train.rows.select("features", "weight"), summarise, merge, size, train.size)
-    return [Sketch(*parts) for parts in sketches]
+    size = 2 * np.dtype(float).itemsize * capacity * width
+    return [Sketch(*parts) for parts in fold_batches(rows, summarise, merge, size, expected_rows) or []]
+
+
+def sketch_features(train: TrainingSet, capacity: int = SKETCH_VALUES) -> list[Sketch]:
+    """One sketch per feature, over all rows with their weights."""
+    return sketch_columns(train.rows.select("features", "weight"), len(train.names), capacity, train.size)
 
 
 def bin_edges(train: TrainingSet, bins: int) -> list[np.ndarray]:
