@@ -35,12 +35,13 @@ def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     place_bits = len(keys).bit_length()
     lost_bits = max(int(keys.max(initial=0)).bit_length() + place_bits - 63, 0)
     order = np.sort(keys >> lost_bits << place_bits | np.arange(len(keys))) & ((1 << place_bits) - 1)
-    if ((steps := np.diff(keys.take(order), prepend=-1)) < 0).any():
-        order = order.take(np.argsort(keys.take(order), kind="stable"))
-        steps = np.diff(keys.take(order), prepend=-1)
-    numbers = np.empty(len(keys), np.intp)
-    numbers[order] = np.cumsum(steps > 0) - 1
-    return order[steps > 0], numbers
+    ordered = keys.take(order)
+    if lost_bits and (ordered[1:] < ordered[:-1]).any():
+        ordered = keys.take(order := order.take(ordered.argsort(kind="stable")))
+    is_first, numbers = np.ones(len(keys), bool), np.empty(len(keys), np.intp)
+    is_first[1:] = ordered[1:] != ordered[:-1]
+    numbers[order] = is_first.cumsum() - 1
+    return order.compress(is_first), numbers
 
 
 def entries_of(keys: np.ndarray, counts: np.ndarray, first_column: int = 0) -> np.ndarray:
@@ -82,7 +83,7 @@ def compress(arrays: Sequence[np.ndarray]) -> bytes:
     parts = []
     for array in arrays:
         raw = np.ascontiguousarray(array).view(np.uint8).reshape(-1, array.itemsize)
-        packed = pa.compress((raw.T if array.dtype.kind == "i" else raw).ravel(), "zstd", asbytes=True)
+        packed = pa.compress((raw.T if array.dtype.kind in "iu" else raw).ravel(), "zstd", asbytes=True)
         parts.append((array.dtype, array.shape, array.nbytes, packed))
     return pickle.dumps(parts)
 
@@ -92,7 +93,7 @@ def decompress(cell: pa.Scalar) -> list[np.ndarray]:
     arrays = []
     for kind, shape, size, packed in pickle.loads(cell.as_buffer()):
         raw = np.frombuffer(pa.decompress(packed, size, "zstd", asbytes=True), np.uint8)
-        raw = np.column_stack(raw.reshape(kind.itemsize, -1)) if kind.kind == "i" else raw
+        raw = np.column_stack(raw.reshape(kind.itemsize, -1)) if kind.kind in "iu" else raw
         arrays.append(raw.view(kind).reshape(shape))
     return arrays
 
@@ -105,22 +106,24 @@ def encode_counts(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return codes.astype(np.uint8), counts[~fits]
 
 
-def decode_counts(codes: np.ndarray, uncoded: np.ndarray) -> np.ndarray:
-    """The rows of counts again."""
-    counts = CODED_COUNTS.take(codes, axis=0)
-    counts[np.flatnonzero(codes == UNCODED)] = uncoded
-    return counts
+def decode_counts(codes: np.ndarray, uncoded: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A table of counts, and the row in it that each code stands for."""
+    rows = codes.astype(np.int32)
+    rows[np.flatnonzero(codes == UNCODED)] = len(CODED_COUNTS) + np.arange(len(uncoded))
+    return np.vstack([CODED_COUNTS, uncoded]), rows
 
 
 def pack_entries(entries: np.ndarray) -> bytes:
     """Entries by ascending key, at about four bytes each."""
-    return compress([np.diff(entries["key"], prepend=0), *encode_counts(entries["counts"])])
+    steps = np.diff(entries["key"])
+    narrow = steps.astype(np.min_scalar_type(steps.max(initial=0)))
+    return compress([entries["key"][:1], narrow, *encode_counts(entries["counts"])])
 
 
 def unpack_entries(cell: pa.Scalar) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The keys of packed entries, and their encoded counts."""
-    steps, codes, uncoded = decompress(cell)
-    return steps.cumsum(), codes, uncoded
+    first, steps, codes, uncoded = decompress(cell)
+    return np.concatenate([first, steps], dtype=np.int64).cumsum(), codes, uncoded
 
 
 def look_up(shard: pa.ChunkedArray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -130,9 +133,8 @@ def look_up(shard: pa.ChunkedArray, keys: np.ndarray) -> tuple[np.ndarray, np.nd
     known, codes, uncoded = unpack_entries(shard[0])
     places = _places_among(known, keys)
     found = codes.take(places) * (known.take(places) == keys)
-    rows = np.zeros(len(known), np.int32)
-    rows[np.flatnonzero(codes == UNCODED)] = np.arange(len(uncoded))
-    return found, uncoded.take(rows.take(places.compress(found == UNCODED)), axis=0)
+    table, rows = decode_counts(codes, uncoded)
+    return found, table.take(rows.take(places.compress(found == UNCODED)), axis=0)
 
 
 def _places_among(known: np.ndarray, keys: np.ndarray) -> np.ndarray:

@@ -98,61 +98,71 @@ def keys_to_score(texts: pa.RecordBatch, order: int) -> tuple[np.ndarray, np.nda
     return _key(np.concatenate([*grams, _unsigned(texts["text_hash"]), languages, *tallies])), sizes
 
 
-def log_probabilities(counts: np.ndarray, places: np.ndarray, sizes: np.ndarray, order: int) -> np.ndarray:
+def log_probabilities(
+    table: np.ndarray, rows: np.ndarray, places: np.ndarray, sizes: np.ndarray, order: int
+) -> np.ndarray:
     """Each text's log probability; NaN if the model has no other text of its language.
 
-    ``places`` has the row of ``counts`` for each of the ``keys_to_score``.
+    ``places`` numbers the ``keys_to_score``, and ``rows`` says where in ``table`` each number has its counts.
     """
     grams = places[: order * sizes.sum()].reshape(order, -1)
-    own_keys, languages, *tallies = places[grams.size :].reshape(-1, len(sizes))
-    predicted = np.flatnonzero(places_within(sizes) >= order - 1)
-    text = np.arange(len(sizes)).repeat(sizes - order + 1)
-    contexts = np.vstack([languages[text], grams[:-1].take(predicted - 1, axis=1)])
-    grams = grams.take(predicted, axis=1)
-    own, followers = counts[:, 0].take(grams), counts[:, 1:].take(contexts, axis=0)
-    if len(learnt := np.flatnonzero(counts[own_keys, 0].take(text))):
-        by_text = text[learnt] * len(counts)
-        _leave_out(own, followers, learnt, by_text + grams[:, learnt], by_text + contexts[:, learnt])
-
+    own_keys, languages, *tallies = table[rows[places[grams.size :]]].reshape(-1, len(sizes), table.shape[1])
+    discounts = [_discounts(some) for some in np.array(tallies, float)[..., 0].reshape(order, TALLIED_COUNTS, -1)]
+    all_own, all_followers, totals = table[:, 0].copy(), table[:, 1:].copy(), np.zeros(len(sizes))
+    for learnt in np.unique(own_keys[:, 0] > 0):
+        chosen = (own_keys[:, 0] > 0) == learnt
+        text, numbers = np.flatnonzero(chosen).repeat(sizes[chosen]), grams.compress(chosen.repeat(sizes), axis=1)
+        predicted, found = places_within(sizes[chosen]) >= order - 1, rows.take(numbers)
+        # An n-gram's context is the shorter one that ends a token earlier.
+        own, contexts = list(all_own.take(found)), np.roll(found[:-1], 1, axis=1)
+        followers = [languages[:, 1:].take(text, axis=0), *all_followers.take(contexts, axis=0)]
+        if learnt:
+            _leave_out(own, followers, predicted, text, text * len(rows) + numbers)
+        probabilities = _interpolated(own, followers, discounts, text)
+        totals += np.bincount(text, np.log(probabilities, where=predicted, out=np.zeros(len(text))), len(sizes))
+    return totals
+
+
+def _interpolated(own: list, followers: list, discounts: list, text: np.ndarray) -> np.ndarray:
+    """Each token's probability from its counts, those of its contexts and its text's discounts, all by orders."""
     # Below the unigrams lies the uniform distribution over the known words and one unknown word.
-    known_words = np.einsum("tk->t", followers[0, :, 1:]).astype(float)
+    known_words = sum(followers[0].T[1:]).astype(float)
     probability = np.where(known_words > 0, 1 / (known_words + 1), np.nan)
-    for n, tally in enumerate(counts[np.array(tallies), 0].reshape(order, TALLIED_COUNTS, -1)):
-        discounts = _discounts(tally.astype(float))
-        freed = np.einsum("tk,tk->t", discounts[:, 1:].take(text, axis=0), followers[n, :, 1:])
-        kept = own[n] - discounts.take(discounts.shape[1] * text + np.minimum(own[n], 3).astype(int))
-        np.divide(kept + freed * probability, np.maximum(followers[n, :, 0], 1), out=probability, where=freed > 0)
-    return np.bincount(text, np.log(probability))
+    for count, (total, *kinds), by_count in zip(own, map(np.transpose, followers), discounts):
+        freed = sum(discount.take(text) * number for discount, number in zip(by_count[1:], kinds))
+        kept = count - by_count.take(np.minimum(count, 3).astype(np.intp) * by_count.shape[1] + text)
+        probability = np.where(freed > 0, (kept + freed * probability) / np.maximum(total, 1), probability)
+    return probability
 
 
-def _leave_out(own: np.ndarray, followers: np.ndarray, at: np.ndarray, grams: np.ndarray, contexts: np.ndarray) -> None:
-    """At some tokens, take out of the counts what their own text put in. ``grams`` and ``contexts`` differ by text."""
-    put_in = np.ones(len(at))
+def _leave_out(own: list, followers: list, put_in: np.ndarray, text: np.ndarray, grams: np.ndarray) -> None:
+    """Take out of each token's counts what its own text put in. ``grams`` are numbered apart for each text."""
+    firsts, numbers = zip(*map(distinct, grams))
     for n in reversed(range(len(own))):
-        (firsts, gram), (_, context) = distinct(grams[n]), distinct(contexts[n])
-        before = own[n].take(at[firsts])
-        after = np.maximum(before - np.bincount(gram, put_in), 0)
-        changes = (_as_followers(before) - _as_followers(after)).T
-        lost = np.column_stack([np.bincount(context.take(firsts), change) for change in changes])
-        own[n, at] = after.take(gram)
-        followers[n, at] = np.maximum(followers[n].take(at, axis=0) - lost.take(context, axis=0), 0)
-        put_in = np.bincount(firsts, after == 0, len(at))
+        context, before = np.roll(numbers[n - 1], 1) if n else text, own[n].take(firsts[n])
+        after = np.maximum(before - np.bincount(numbers[n], put_in), 0)
+        lost, owners = np.zeros((context.max() + 1, followers[n].shape[1]), np.float32), context.take(firsts[n])
+        for column, change in zip(lost.T, (_as_followers(before) - _as_followers(after)).T):
+            column[:] = np.bincount(owners, change, len(lost))
+        own[n], followers[n] = after.take(numbers[n]), np.maximum(followers[n] - lost.take(context, axis=0), 0)
+        put_in = np.zeros(len(text))
+        put_in[firsts[n]] = (before > 0) & (after == 0)
 
 
 def _discounts(tallies: np.ndarray) -> np.ndarray:
-    """Per text, the discounts for counts of none, one, two and more.
+    """The discounts by counts of none, one, two and more, and by texts.
 
     Where the counts of counts give none above 0 and below the count itself, it is half the count.
     """
     counts = np.arange(1, TALLIED_COUNTS)[:, None]
     with np.errstate(divide="ignore", invalid="ignore"):
         estimates = counts - (counts + 1) * tallies[0] * tallies[1:] / ((tallies[0] + 2 * tallies[1]) * tallies[:-1])
-    return np.pad(np.where((estimates > 0) & (estimates < counts), estimates, counts / 2), [(1, 0), (0, 0)]).T.copy()
+    return np.pad(np.where((estimates > 0) & (estimates < counts), estimates, counts / 2), [(1, 0), (0, 0)])
 
 
 def _as_followers(counts: np.ndarray) -> np.ndarray:
     """What n-grams with these counts add to the entries of their contexts."""
-    return np.array([counts, counts == 1, counts == 2, counts > 2], float).T
+    return np.array([counts, counts == 1, counts == 2, counts > 2], np.float32).T
 
 
 def _tokens(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -253,7 +263,8 @@ def _spend(keys: np.ndarray, grams: np.ndarray, ranges: int, shards: int) -> Ite
 
 def _merge(shard: pa.Table) -> pa.Table:
     keys, codes, uncoded = map(np.concatenate, zip(*map(gram_shards.unpack_entries, shard["cell"])))
-    entries = entries_of(keys, gram_shards.decode_counts(codes, uncoded))
+    table, rows = gram_shards.decode_counts(codes, uncoded)
+    entries = entries_of(keys, table.take(rows, axis=0))
     cell = gram_shards.pack_entries(entries)
     return pa.table({"shard": shard["shard"][:1], "cell": [cell], "entries": [len(entries)]})
 

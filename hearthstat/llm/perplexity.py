@@ -9,13 +9,15 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthstat.llm.frames import Carried, digest, or_empty
+from hearthstat.learning.quantiles import sketch_columns
+from hearthstat.llm.frames import LAST_ID, Carried, digest, or_empty
 from hearthstat.llm.gram_shards import (
     COUNTS,
     UNCODED,
@@ -68,8 +70,8 @@ def filter_by_perplexity(
     """Add ``n_words``, the whole text's ``perplexity``, its language's ``max_perplexity``, and ``kept``.
 
     The limit is the ``keep_quantile`` of all the language's documents, rounded up to a thousandth in the logarithm;
-    ties stay. A large corpus is scored in up to ``max_passes`` parts, since its n-grams outweigh its text. A text
-    that the model has learnt from is scored without its own counts, so it does not pull the limit down.
+    ties stay. N-grams outweigh their text, so a large corpus is scored in up to ``max_passes`` ranges of ``doc_id``.
+    A text that the model has learnt from is scored without its own counts, so it does not pull the limit down.
 
     A null text or one without words has a null perplexity and is not kept. A language that the model lacks cannot be
     judged: its perplexities are null and its documents are kept. Repeated rows get the same result and all count.
@@ -82,13 +84,14 @@ def filter_by_perplexity(
     rows = inputs.rows.withColumns({"lang": or_empty(inputs["lang"]), "text": or_empty(inputs["text"])})
     rows = rows.withColumn("key", F.substring(digest(F.concat_ws("\0", "lang", "text")), 1, TEXT_KEY.itemsize))
     with Staging(docs.sparkSession) as staging:
-        members = staging.store(rows.groupBy("key", "lang", F.octet_length("text").alias("bytes")).count())
-        size = members.select(F.sum("bytes")).first()[0] or 1
-        passes, parts = min(math.ceil(size / PASS_BYTES), max_passes), []
-        for part in range(passes):
-            texts = rows.where(f"pmod(xxhash64(text, lang), {passes}) = {part}").select("key", "lang", "text")
-            parts.append(staging.store(_losses(texts.distinct(), model, size / passes)))
-        scores = store(members.drop("bytes").join(union_all(parts).hint("merge"), "key"))
+        texts = rows.groupBy("key", "lang", F.octet_length("text").alias("bytes"))
+        members = staging.store(texts.agg(F.count("*").alias("count"), F.min(inputs["doc_id"]).alias("first_id")))
+        parts = [
+            staging.store(_losses(rows.where(within).select("key", "lang", "text").distinct(), model, size))
+            for within, size in _id_ranges(members, inputs["doc_id"], max_passes)
+        ]
+        losses = union_all(parts).dropDuplicates(["key"])
+        scores = store(members.select("key", "lang", "count").join(losses.hint("merge"), "key"))
     limits = store(_quantile_levels(scores, keep_quantile))
     judged = attach(scores, limits, ["lang"]).select("key", "n_words", "loss", "level")
     return inputs.restore(
@@ -100,6 +103,16 @@ def filter_by_perplexity(
     )
 
 
+def _id_ranges(members: DataFrame, doc_id: Column, max_passes: int) -> list[tuple[Column, float]]:
+    """Ranges of ids with about equally much text, and how much. Readers skip the row groups outside a range."""
+    sketches = sketch_columns(members.selectExpr("array(double(coalesce(first_id, 0)))", "double(bytes)"), 1)
+    size = sketches[0].weights.sum() if sketches else 0
+    passes = min(math.ceil(size / PASS_BYTES), max_passes)
+    cuts = [min(math.ceil(edge), LAST_ID) for edge in sketches[0].edges(passes)] if passes > 1 else []
+    below = [F.lit(False), *((doc_id < cut) & doc_id.isNotNull() for cut in cuts), F.lit(True)]
+    return [(~low & high, size / (len(cuts) + 1)) for low, high in pairwise(below)]
+
+
 def _level() -> Column:
     return F.ceil(F.col("loss") * LEVELS_PER_NAT)
 
@@ -161,6 +174,6 @@ def _interpolate(answers: pa.Table, order: int) -> pa.Table:
     text_keys, sizes, places = decompress(answers["cell"][0])
     counts = decode_counts(from_cells(answers["cell"][1:], np.dtype(np.uint8)), from_cells(answers["uncoded"], COUNTS))
     words = sizes - order
-    losses = -log_probabilities(counts, places, sizes, order) / (words + 1)
+    losses = -log_probabilities(*counts, places, sizes, order) / (words + 1)
     losses = pa.array(losses, mask=np.isnan(losses) | (words == 0))
     return pa.table({"key": pa.array(text_keys.tolist(), pa.binary()), "n_words": words, "loss": losses})
