@@ -15,22 +15,24 @@ MODULUS = 2**31 - 1
 BASE = 48_271
 # Where the content gives no cut, one is forced after this many lines times the divisor.
 FORCED_CUT_FACTOR = 8
+# One line among blank ones, such as a heading or a closing brace, is not a block.
+HAS_TWO_LINES = r"chunk RLIKE '\\S[^\\S\\n]*+\\n\\s*+\\S'"
 
 
 def remove_repeated_chunks(docs: DataFrame, window: int = 2, divisor: int = 2, fingerprint_bits: int = 64) -> DataFrame:
-    """Remove from ``text`` every block of two or more lines that also occurs earlier in the corpus.
+    """Remove from ``text`` every block of two or more lines with words that also occurs earlier in the corpus.
 
-    Repeated chunks of ``line_chunks`` go whole. A block need not fill a chunk, so the rest of it is found through
-    ``line_pairs``. Only fingerprints are counted over the corpus; chunks and pairs whose fingerprint repeats are then
-    compared byte for byte, so fewer ``fingerprint_bits`` cost time and never text. The occurrence with the smallest
-    doc_id and line is the original, and one that overlaps it is no repeat.
+    Repeated chunks of ``line_chunks`` go first, with any blank lines in them. A block need not fill its chunks, so what
+    they leave is searched for repeated ``line_pairs``. Only fingerprints are counted over the corpus; if one repeats,
+    the lines are compared byte for byte, so fewer ``fingerprint_bits`` cost time and never text. The occurrence with
+    the smallest doc_id and line is the original, and one that overlaps it is no repeat.
 
     Adds ``n_lines``, ``n_removed_lines`` and ``n_removed_chunks``, in which each stretch of lines that goes outside
     the repeated chunks counts as one more chunk.
 
-    A null text stays null and, like an empty one, has no lines. One-line texts and blocks of white space alone are
-    never removed. Null ids come last. Rows with the same doc_id and text are one document and get the same result;
-    different texts under one doc_id are ordered by their hash.
+    A null text stays null and, like an empty one, has no lines. Null ids come last. Rows with the same doc_id and
+    text are one document and get the same result; different texts under one doc_id are ordered by their hash. An empty
+    table gives an empty one. A task holds one text at a time, with its lines, chunks and pairs.
     """
     inputs = Carried(docs)
     text = or_empty(inputs["text"])
@@ -44,8 +46,11 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, divisor: int = 2, f
     )
     with Staging(docs.sparkSession) as staging:
         repeated = staging.store(spans.groupBy("fingerprint").count().where("count > 1"))
-        suspects = attach(spans, repeated, ["fingerprint"], "inner", sizes=repeated)
-        removals = store(_removals(_later_occurrences(staging.store(suspects), repeated, staging)))
+        suspects = staging.store(attach(spans, repeated, ["fingerprint"], "inner", sizes=repeated))
+        whole = staging.store(_later_occurrences(suspects.where("NOT is_pair"), repeated, staging).distinct())
+        covered = whole.selectExpr("doc", "version", "explode(sequence(first_line, end_line - 2)) AS first_line")
+        left_over = attach(suspects.where("is_pair"), covered, covered.columns, "left_anti")
+        removals = store(_removals(whole.union(_later_occurrences(left_over, repeated, staging))))
 
     # What stays lies between one removed line and the next.
     kept_lines = F.expr("""flatten(zip_with(
@@ -95,18 +100,16 @@ def line_chunks(rows: DataFrame, window: int, divisor: int) -> DataFrame:
     cut = derive(bounded, starts=starts)
     spans = """zip_with(starts, array_append(slice(starts, 2, size(starts)), size(lines)), (start, stop) ->
         struct(start, stop, array_join(slice(lines, start + 1, stop - start), '\\n')))"""
-    return cut.selectExpr(*others, f"inline({spans}) AS (first_line, end_line, chunk)").where(
-        r"end_line - first_line > 1 AND chunk RLIKE '\\S'"
-    )
+    return cut.selectExpr(*others, f"inline({spans}) AS (first_line, end_line, chunk)").where(HAS_TWO_LINES)
 
 
 def line_pairs(rows: DataFrame) -> DataFrame:
-    """Replace ``lines`` by one row for every two lines in a row, in the columns of ``line_chunks``."""
+    """Replace ``lines`` by one row for every two adjacent lines with words, in the columns of ``line_chunks``."""
     others = [name for name in rows.columns if name != "lines"]
     pairs = """zip_with(slice(lines, 1, size(lines) - 1), slice(lines, 2, size(lines) - 1),
         (line, following) -> concat(line, '\\n', following))"""
     numbered = rows.selectExpr(*others, f"posexplode({pairs}) AS (first_line, chunk)")
-    return derive(numbered, end_line="first_line + 2").where(r"chunk RLIKE '\\S'")
+    return derive(numbered, end_line="first_line + 2").where(HAS_TWO_LINES)
 
 
 def _later_occurrences(suspects: DataFrame, repeated: DataFrame, staging: Staging) -> DataFrame:
@@ -122,7 +125,8 @@ def _later_occurrences(suspects: DataFrame, repeated: DataFrame, staging: Stagin
     firsts = frequent.groupBy(alike).agg(F.min(end)).toDF("fingerprint", "of_pair", "original", "first_end")
     compared = attach(frequent, staging.store(firsts), ["fingerprint"], "inner", sizes=repeated)
     matched = compared.where("is_pair = of_pair AND chunk = original").select(rare.columns)
-    return rare.union(matched).where(start >= F.col("first_end"))
+    later = rare.union(matched).where(start >= F.col("first_end"))
+    return later.select("doc", "version", "first_line", "end_line", "is_pair")
 
 
 def _removals(later: DataFrame) -> DataFrame:

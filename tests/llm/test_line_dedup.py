@@ -16,9 +16,12 @@ RESULT = ("doc_id", "text", "n_lines", "n_removed_lines", "n_removed_chunks")
 SPARK_HASH_SEED = 42
 
 
+def spark_hash(text):
+    return int.from_bytes(xxhash.xxh64(text.encode(), seed=SPARK_HASH_SEED).digest(), signed=True)
+
+
 def chunks_of(lines, window, divisor):
-    digests = (xxhash.xxh64(line.encode(), seed=SPARK_HASH_SEED).digest() for line in lines)
-    hashes = [0] * (window - 1) + [int.from_bytes(digest, signed=True) for digest in digests]
+    hashes = [0] * (window - 1) + list(map(spark_hash, lines))
     rolling = (sum(h * BASE**k for k, h in enumerate(hashes[n : n + window])) for n in range(len(lines)))
     hits = [value % MODULUS % divisor == 0 for value in rolling]
     cuts = [n + 1 for n in range(1, len(lines) - 2) if hits[n] and not hits[n - 1]]
@@ -35,13 +38,13 @@ def brute_force(rows, window=2, divisor=2):
     for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is None, row[0])):
         lines, start, removed, in_pairs = text.split("\n") if text else [], 0, [], set()
         for chunk in chunks_of(lines, window, divisor):
-            if chunk in seen and len(chunk) > 1 and "".join(chunk).strip():
+            if chunk in seen and sum(bool(line.strip()) for line in chunk) > 1:
                 removed.append(range(start, start + len(chunk)))
             seen.add(chunk)
             start += len(chunk)
         pairs = list(pairwise(lines))
         for n, pair in enumerate(pairs):
-            if pair in seen_pairs and "".join(pair).strip():
+            if pair in seen_pairs and all(map(str.strip, pair)):
                 in_pairs |= {n, n + 1}
             seen_pairs.update(pairs[max(n - 1, 0) : n])
         seen_pairs.update(pairs)
@@ -85,6 +88,27 @@ def test_short_blocks_among_unique_lines_go_whole(documents):
     assert bag(result, "doc_id", "text", "n_removed_lines") == Counter(expected)
 
 
+def test_single_lines_beside_blank_ones_stay(documents):
+    texts = ["int f() {\n  stop();\n}\n\nint g;", "void h() {\n  run();\n}\n\nlong k;"]
+    texts += [f"Part {n}.\n\nSummary\n\nEnd {n}." for n in range(20)]
+    assert sorted(row.text for row in remove_repeated_chunks(documents(enumerate(texts))).collect()) == sorted(texts)
+
+
+def test_shared_paragraphs_go_through_their_chunks(documents):
+    paragraphs = "\n\n".join(prose(n, 6) for n in range(60))
+    rows = [(n, f"own {n}\n\n{paragraphs}") for n in range(2)]
+    result = sorted(remove_repeated_chunks(documents(rows)).collect())
+    assert bag(result, *RESULT) == brute_force(rows)
+    assert result[0].n_removed_lines == 0 and result[1].n_removed_lines > 80
+
+
+def test_of_different_texts_under_one_id_the_lower_hash_keeps_the_block(documents):
+    texts = [f"own {n}\nshared\nblock" for n in range(3)]
+    first = min(texts, key=spark_hash)
+    result = remove_repeated_chunks(documents([(7, text) for text in texts])).collect()
+    assert {row.text for row in result} == {text if text == first else text[:5] for text in texts}
+
+
 def test_one_line_repeated_a_thousand_times(documents):
     rows = [(0, "\n".join(["again"] * 1000)), (1, "\n".join(["head", *["more"] * 1001, "foot"]))]
     result = remove_repeated_chunks(documents(rows)).collect()
