@@ -1,6 +1,7 @@
 """From raw documents to packed training sequences, in five stages of ``hearthstat.llm``.
 
-Every stage takes ``(spark, docs, sf_dir)``. All but the last return the columns of their input.
+Every stage takes ``(spark, docs, sf_dir)``. All but the last return the columns of their input, whatever they
+are called. An empty table gives an empty one at every stage, and a very long text is processed whole.
 """
 
 from __future__ import annotations
@@ -12,31 +13,40 @@ from hearthstat.llm.frames import Carried
 from hearthstat.llm.jaccard_join import group_near_duplicates
 from hearthstat.llm.line_dedup import remove_repeated_chunks
 from hearthstat.llm.packing import pack_pieces
-from hearthstat.llm.quality_rules import apply_quality_rules
+from hearthstat.llm.quality_rules import Rules, apply_quality_rules
 from hearthstat.llm.queries import SEQUENCE_TOKENS, document_pieces, read_table
 from hearthstat.llm.staging import Staging
 from hearthstat.llm.suffix_dedup import remove_repeated_substrings
 
 # What the operators read. Other columns pass under neutral names, so no result can overwrite one of them.
 READ_COLUMNS = ("doc_id", "text", "source")
-HAS_WORDS = r"text RLIKE '\\S'"
+LONG_ENOUGH = rf"regexp_count(text, '\\S+') >= {Rules.min_words}"
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that fail the quality rules, as null and empty texts do, or whose source mostly fails them."""
+    """Drop documents that fail the quality rules, as null and empty texts do, or whose source mostly fails them.
+
+    A document without a source is judged alone. Repeated rows all count, and stay or go together.
+    """
     inputs = Carried(docs, READ_COLUMNS)
     return inputs.restore(apply_quality_rules(inputs.rows).where("kept"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out blocks of lines that occurred before. A document that this leaves without words is dropped."""
+    """Cut out blocks of lines that occurred before. A document that this leaves too short is dropped.
+
+    The smallest doc_id keeps a block, and null ids come last. Null and empty texts pass. Repeated rows are cut alike.
+    """
     inputs = Carried(docs, READ_COLUMNS)
-    cleaned = remove_repeated_chunks(inputs.rows).where(f"n_removed_chunks = 0 OR {HAS_WORDS}")
+    cleaned = remove_repeated_chunks(inputs.rows).where(f"n_removed_chunks = 0 OR {LONG_ENOUGH}")
     return _recounted(inputs, cleaned)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group that shares 0.8 of its five-word shingles, and every document without words."""
+    """Keep one row of each group that shares 0.8 of its five-word shingles, and every document without words.
+
+    The smallest doc_id stays, and null ids come last. Of repeated rows, one stays.
+    """
     inputs = Carried(docs, READ_COLUMNS)
     kept = group_near_duplicates(inputs.rows, shingle_words=5, threshold=0.8).where("kept")
     # Repeated rows are kept together. Counting ids first spares a corpus without any a shuffle of all its text.
@@ -46,14 +56,20 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages of 100 bytes or more that occurred before. A document left without words is dropped."""
+    """Cut out passages of 100 bytes or more that occurred before. A document left too short is dropped.
+
+    The smallest doc_id keeps a passage, and null ids come last. Null and empty texts pass. Repeated rows are cut alike.
+    """
     inputs = Carried(docs, READ_COLUMNS)
-    cleaned = remove_repeated_substrings(inputs.rows, min_bytes=100).where(f"size(removed_spans) = 0 OR {HAS_WORDS}")
+    cleaned = remove_repeated_substrings(inputs.rows, min_bytes=100).where(f"size(removed_spans) = 0 OR {LONG_ENOUGH}")
     return _recounted(inputs, cleaned)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and give every piece, with its ids, a place in a sequence. A null text is empty."""
+    """Tokenize the documents and give every piece, with its ids, a place in a sequence. A null text is empty.
+
+    Repeated rows are packed as often as they occur.
+    """
     return pack_pieces(document_pieces(docs), SEQUENCE_TOKENS)
 
 
