@@ -1,6 +1,6 @@
 """The five stages on a made-up corpus in which each has something to do."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -9,7 +9,8 @@ from tokenizers import Tokenizer
 from corpus_pipeline import STAGES, run
 from hearthstat.llm.queries import PACKING_TOKENIZER
 from hearthstat.llm.token_memo import tokenizer_file
-from tests.llm.corpus import ODD_TEXTS, carried, prose
+from tests.llm import test_jaccard_join, test_line_dedup, test_packing, test_quality_rules, test_suffix_dedup
+from tests.llm.corpus import ODD_TEXTS, bag, carried, prose, sample, words_of
 from tests.support import plan_of
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, kept string"
@@ -29,6 +30,8 @@ def test_every_decision_reaches_the_packed_tokens(spark, table, tmp_path):
         23: clean[3].upper(),
         24: f"{prose(24, 99)} {passage}",
         25: f"{prose(25, 99)}|{passage}",
+        26: f"a remnant\n{menu}",
+        27: f"another remnant {passage}",
     }
     table(SCHEMA, corpus(texts.items())).write.parquet(f"{tmp_path}/documents.parquet")
     ids = defaultdict(list)
@@ -41,8 +44,21 @@ def test_every_decision_reaches_the_packed_tokens(spark, table, tmp_path):
     assert left == clean | {21: texts[21], 24: texts[24], 25: f"{prose(25, 99)}|"}
 
 
+def test_the_sample_documents_equal_the_chained_brute_force_stages(spark, tiny_dir):
+    def long_enough(before, after):
+        return [(doc_id, text) for doc_id, text in after if text == dict(before)[doc_id] or len(words_of(text)) >= 20]
+
+    rows = [row for row in sample(tiny_dir, "documents", "doc_id", "text") if not test_quality_rules.judged(row[1])[-1]]
+    rows = long_enough(rows, [result[:2] for result in test_line_dedup.brute_force(rows)])
+    rows = [(doc_id, dict(rows)[doc_id]) for doc_id, *_, kept in test_jaccard_join.brute_force(rows, 5, 0.8) if kept]
+    cut = test_suffix_dedup.brute_force(rows, 100)
+    rows = long_enough(rows, [(doc_id, kept.decode(errors="ignore")) for doc_id, (*_, kept) in cut.items()])
+    pieces = bag(run(spark, tiny_dir).collect(), "doc_id", "piece", "start", "length", "ids")
+    assert pieces == Counter(test_packing.expected_pieces(rows, 1024))
+
+
 def test_each_stage_takes_odd_rows_and_keeps_their_columns(spark, with_clashes):
-    clean = [(100 + n, prose(n, 50)) for n in range(10)]
+    clean = [(100 + n, prose(n, 50)) for n in range(10)] + [(200, prose(200, 60_000))]
     rows = [*enumerate(ODD_TEXTS), *clean, clean[0], (None, f"{prose(70, 40)} {prose(1, 30)}")]
     docs = with_clashes(SCHEMA, corpus(rows))
     for name, stage in STAGES[:-1]:
@@ -51,7 +67,7 @@ def test_each_stage_takes_odd_rows_and_keeps_their_columns(spark, with_clashes):
         assert result.dtypes == docs.dtypes and set(clean) <= {(row.doc_id, row.text) for row in kept}, name
         assert all(row.kept == "own value" and (row.n_chars or 0) == len(row.text or "") for row in kept), name
         assert sum(row.doc_id == 100 for row in kept) == (1 if name == "jaccard_join" else 2), name
-    assert STAGES[-1][1](spark, docs, "").count() == len(rows)
+    assert STAGES[-1][1](spark, docs, "").where("piece = 0").count() == len(rows)
 
 
 @pytest.mark.parametrize("name", ["quality_rules", "suffix_dedup"])
