@@ -63,6 +63,12 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def shared_uri(spark: SparkSession) -> str:
+    """The shared folder with the file system that Spark takes it to be on, for tasks that open it themselves."""
+    path, file_system = _on_file_system(spark, shared_folder(spark))
+    return file_system.makeQualified(path).toUri().toString()
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """A path under the shared folder that nothing else uses."""
     return f"{shared_folder(spark)}/hearthstat-{uuid.uuid4().hex}"
@@ -75,8 +81,8 @@ def scratch_space(spark: SparkSession) -> Iterator[str]:
     try:
         yield folder
     finally:
-        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
-        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        path, file_system = _on_file_system(spark, folder)
+        file_system.delete(path, True)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -122,3 +128,8 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def _on_file_system(spark: SparkSession, folder: str) -> tuple:
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+    return path, path.getFileSystem(spark._jsc.hadoopConfiguration())

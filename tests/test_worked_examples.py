@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from hearthstat.cli import find_jobs
 from hearthstat.plans.persons.features import FEMALE_BANDS
-from hearthstat.plans.towns.features import FERTILITY_FEATURES
+from hearthstat.plans.towns.features import FERTILITY_FEATURES, TOWN_FEATURES
 from hearthstat.runtime import concurrently, small_table
 from hearthstat.sources.inputs import SCHEMAS
 from hearthstat.workspace import Workspace
@@ -241,6 +241,49 @@ EXAMPLES = [
             (A, "東鄉", "having_house_type_cd", 9, 0, 1, 1, 1, 0.75, 0.75, 0.75),
         ],
     ),
+    (
+        "boosting_early_stop",
+        "true",
+        "*",
+        [(1, -math.log(chance(1)), 1, False), (2, -math.log(math.prod(map(chance, (1.25, 1.75, 0.75)))) / 3, 2, False)],
+    ),
+    ("roc_operating_point", "true", "*", [(0, 2, chance(0.75), 0, 1)]),
+    (
+        "next_year_target",
+        "town_id = '01001010'",
+        "year birth_rate next_birth_rate will_rise",
+        [(106, 10, 10, 0), (107, 10, 13.3333, 1), (108, 13.3333, None, 0)],
+    ),
+    (
+        "town_sale_medians",
+        "true",
+        "*",
+        [(105, A, "東鄉", 1, 1), (107, A, "東鄉", 350, 4), (108, CITY, CITY, 900, 1), (108, A, "東鄉 ", 5, 2)],
+    ),
+    (
+        "incomplete_town_features",
+        f"year > 106 AND county = '{A}'",
+        "year missing_count missing",
+        [(107, 2, "disposable_income_median,home_ownership_rate")],
+    ),
+    (
+        "column_profile",
+        "column_name IN ('column7', 'column109', 'total_price')",
+        "column_name data_type row_count non_null",
+        [("column109", "bigint", 7, 6), ("column7", "string", 7, 7), ("total_price", "bigint", 10, 9)],
+    ),
+    (
+        "correlation_matrix",
+        "column_a = 'have_child' AND column_b IN ('age', 'education_cd', 'low_type_cd')",
+        "column_b correlation",
+        [("age", 34 / math.sqrt(1456)), ("education_cd", None), ("low_type_cd", -1)],
+    ),
+    (
+        "person_feature_bins",
+        "feature = 'age'",
+        "bin low high persons weight_share",
+        [(0, None, 24, 1, 0.5), (1, 24, 35, 1, 0.25), (2, 35, None, 1, 0.25)],
+    ),
     (
         "person_model_backtest",
         "true",
@@ -270,3 +313,24 @@ def folders(spark, tmp_path_factory):
 def test_worked_example(spark, folders, job, condition, columns, expected):
     found = tuples(JOBS[job](spark, *folders).where(condition).select(columns.split()))
     assert found == [tuple(map(nearly, row)) for row in expected]
+
+
+def test_ranges_and_correlations_of_a_stored_panel(spark, tmp_path):
+    # One death rate of 17 among 16 of 0 has mean 1 and deviation 4. All other features are constant.
+    years = [(107, 17, 2), (107, 0, 1), *[(107, 0, 0)] * 15, (108, 21, 9)]
+    rows = [(year, str(n), A, "東鄉", 0, rate, deaths, *[5] * 22) for n, (year, deaths, rate) in enumerate(years)]
+    schema = "year int, town_id string, county string, town string, rose int" + numbers("birth_rate", *TOWN_FEATURES)
+    folders = "no inputs are needed", str(tmp_path)
+    Workspace(spark, *folders).store.replace("town_features", small_table(spark, rows, schema))
+    ranges = [
+        ("test", "clipped", 0, 5, 23),
+        ("test", "scaled", 0, 5.25 / 3.25, 23),
+        ("test", "z_score", 0, 5, 23),
+        ("train", "clipped", -0.25, 3, 391),
+        ("train", "scaled", 0, 1, 391),
+        ("train", "z_score", -0.25, 4, 391),
+    ]
+    assert tuples(JOBS["scaled_matrix_range"](spark, *folders)) == [tuple(map(nearly, row)) for row in ranges]
+    for job, condition in (("target_correlation", "true"), ("town_correlation_matrix", "column_a < column_b")):
+        (found,) = JOBS[job](spark, *folders).where(f"correlation IS NOT NULL AND {condition}").collect()
+        assert found[-2:] == ("death_rate", nearly(31 / math.sqrt(16 * 76)))
