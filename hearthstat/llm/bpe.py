@@ -34,7 +34,8 @@ def read_ranks(path: str | Path) -> dict[bytes, int]:
 def encode_texts(docs: DataFrame, ranks: Mapping[bytes, int], text: str = "text") -> DataFrame:
     """Add ``ids``: the tokens of the whole text, packed as little-endian unsigned 32-bit integers.
 
-    There are no special tokens. A null or empty text has no ids, and repeated rows are encoded alike.
+    There are no special tokens. A null or empty text has no ids, and repeated rows are encoded alike. An empty table
+    gives an empty one, and an input column ``ids`` is replaced. A text is held whole, in memory linear in its length.
     """
     if missing := [byte for byte in range(256) if bytes([byte]) not in ranks]:
         raise ValueError(f"the vocabulary lacks {len(missing)} of the 256 single bytes")

@@ -49,7 +49,8 @@ def repair_conversations(
 
     Null turns come first, and rows of one turn go by role and then by text. A null role or text counts as empty.
     Rows with a null conv_id are one conversation. Of repeated rows, all but one are duplicates. An empty table gives
-    an empty one. No task holds more than ``chunk_rows`` of a conversation, or more than a few copies of one text.
+    an empty one, and input columns named like a result are replaced. A text is held whole, but a conversation only
+    in chunks of ``chunk_rows``.
     """
     spark, inputs, trellis = turns.sparkSession, Carried(turns), Trellis(costs)
     use_small_batches(spark)

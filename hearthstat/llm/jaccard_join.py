@@ -42,7 +42,8 @@ def group_near_duplicates(
 
     A null text or one without words has an empty set and links with nothing, not even its copies. Null ids come
     last. Rows with the same doc_id and text are one document and get the same result; of different texts under the
-    component's id, only one is kept.
+    component's id, only one is kept. An empty table gives an empty one, and input columns named like a result are
+    replaced. A text is held whole, in memory linear in its length.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")

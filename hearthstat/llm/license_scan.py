@@ -51,7 +51,8 @@ def scan_licenses(docs: DataFrame, notices: Sequence[Notice] = NOTICES) -> DataF
     length is missed. A verbatim notice matches once at every place where it stands.
 
     A null or empty text has no words, and a text without matches has score 0. Equal texts get equal results, whatever
-    their other columns. An empty table gives an empty one. A text takes about 20 times its size in memory.
+    their other columns. An empty table gives an empty one, and input columns named like a result are replaced. A text
+    is held whole, in memory linear in its length.
     """
     spark, inputs = docs.sparkSession, Carried(docs)
     use_small_batches(spark)

@@ -30,7 +30,8 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str | Path, capacity: int, end_i
 
     A document is its whole text under a Hugging Face tokenizer file, then ``end_id``; the strings of special tokens
     are ordinary text. Only documents above ``capacity`` are cut, into full pieces after a first that may be
-    shorter. A null or empty text is ``end_id`` alone, and a repeated row gives its pieces again.
+    shorter. A null or empty text is ``end_id`` alone, and a repeated row gives its pieces again. An empty table has
+    no pieces, and input columns named like a result are replaced. A text is held whole with its ids.
     """
     use_small_batches(docs.sparkSession)
     tokenizer = JsonTokenizer(docs.sparkSession, tokenizer_path)
@@ -58,7 +59,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, seed: int = 0) -> DataFrame:
 
     Only the histogram of lengths is collected, and ``plan_packing`` turns it into counts of configurations. The
     pieces of each length are then ranked at random, by all tasks together, and a piece's rank picks its place.
-    Repeated rows are packed as often as they occur; a null length or one out of range is an error.
+    Repeated rows are packed as often as they occur; a null length or one out of range is an error. An empty table
+    gives no sequences.
     """
     spark, inputs = pieces.sparkSession, Carried(pieces)
     with Staging(spark) as staging:

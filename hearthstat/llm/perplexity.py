@@ -75,7 +75,8 @@ def filter_by_perplexity(
 
     A null text or one without words has a null perplexity and is not kept. A language that the model lacks cannot be
     judged: its perplexities are null and its documents are kept. Repeated rows get the same result and all count.
-    An empty table gives an empty one. Scoring a text takes about 60 times its size in memory.
+    An empty table gives an empty one, and input columns named like a result are replaced. A text is held whole, in
+    memory linear in its length.
     """
     if not 0 < keep_quantile <= 1:
         raise ValueError("keep_quantile must be above 0 and at most 1")

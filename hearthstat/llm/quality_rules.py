@@ -42,7 +42,8 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", rules: Rules = Ru
     the host counts and for the result, and are never stored.
 
     A null text has no words and fails. Documents with a null or empty host are judged alone and have a null rate.
-    Repeated rows count as often as they occur.
+    Repeated rows count as often as they occur. An empty table gives an empty one, and input columns named like a
+    result are replaced. A text is held whole, in memory linear in its length.
     """
     use_small_batches(docs.sparkSession)
     inputs = Carried(docs)

@@ -50,7 +50,7 @@ def shuffle_into_shards(
         buckets = max(math.ceil((total_bytes or 0) / bucket_bytes), shards)
         bucket = F.pmod("draw", F.lit(buckets)).alias("bucket")
         shared = staging.store(shared_draws(census))
-        starts = _first_positions(separate_repeats(census, shared, staging).groupBy(bucket).count())
+        starts = _first_positions(separate_repeats(census, shared, staging).groupBy(bucket).count(), buckets)
 
         scattered = separate_repeats(drawn, shared, staging).select("*", bucket)
         placed = (
@@ -75,7 +75,10 @@ def fisher_yates(size: int, chance: random.Random) -> list[int]:
     return order
 
 
-def _first_positions(bucket_sizes: DataFrame) -> DataFrame:
-    """Where each bucket starts in the whole order. The running sum sees one short row per bucket."""
-    up_to_here = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return bucket_sizes.select("bucket", (F.sum("count").over(up_to_here) - F.col("count")).alias("first_position"))
+def _first_positions(bucket_sizes: DataFrame, buckets: int) -> DataFrame:
+    """Where each bucket starts in the whole order. No running sum sees more than the square root of all buckets."""
+    grouped = bucket_sizes.withColumn("group", F.expr(f"bucket div {math.isqrt(buckets) + 1}"))
+    earlier = F.sum("count").over(Window.orderBy("group")) - F.col("count")
+    group_starts = grouped.groupBy("group").agg(F.sum("count").alias("count")).select("group", earlier.alias("start"))
+    within = F.sum("count").over(Window.partitionBy("group").orderBy("bucket")) - F.col("count")
+    return grouped.join(group_starts, "group").select("bucket", (F.col("start") + within).alias("first_position"))

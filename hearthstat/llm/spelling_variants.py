@@ -58,7 +58,7 @@ def group_spelling_variants(
     Its ``root`` is where following forms ends.
 
     Null and empty words are left out, repeated rows are occurrences like any other, and other columns are ignored.
-    An empty table gives an empty one. A task holds a few times ``block_words`` words, at 30 bytes per letter.
+    An empty table gives an empty one. A task holds a few times ``block_words`` words, each of them whole.
     """
     if min_length < 1 or dominance <= 1:
         raise ValueError("words need at least one letter, and a form must be more frequent than its variants")

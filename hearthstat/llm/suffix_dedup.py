@@ -23,7 +23,7 @@ from hearthstat.llm.joins import attach
 from hearthstat.llm.staging import Staging, store
 from hearthstat.llm.words import GOLDEN, cut_bytes, eight_bytes, flat_bytes, use_small_batches
 from hearthstat.operators.columns import derive
-from hearthstat.runtime import shared_folder, task_count
+from hearthstat.runtime import shared_uri, task_count
 
 COLLECTION_SEGMENTS = 20_000
 MIN_BYTES_RANGE = range(16, 1001)
@@ -43,7 +43,8 @@ def remove_repeated_substrings(
     ``kept_bytes``. ``text`` becomes what is kept, less any part of a character that a cut leaves behind.
 
     A null text stays null and has no bytes. Null ids come last. Rows with the same doc_id and text are one document
-    and get the same result; different texts under one doc_id are ordered by their hash.
+    and get the same result; different texts under one doc_id are ordered by their hash. An empty table gives an empty
+    one, and input columns named like a result are replaced. A text is held whole, in memory linear in its length.
     """
     if min_bytes not in MIN_BYTES_RANGE:
         raise ValueError(f"min_bytes must be from {MIN_BYTES_RANGE[0]} to {MIN_BYTES_RANGE[-1]}")
@@ -158,7 +159,7 @@ def _earliest_windows(segments: DataFrame, min_bytes: int, collection_segments:
         spread = _first_of_each(derive(windows, anchor="xxhash64(symbols)", lead="lead - shift"))
         strings = staging.store(marked.where("count IS NULL").drop("count").unionByName(spread))
 
-    search = partial(_search_collection, min_bytes=min_bytes, folder=shared_folder(spark))
+    search = partial(_search_collection, min_bytes=min_bytes, folder=shared_uri(spark))
     collections = max(math.ceil(strings.count() / collection_segments), spark.sparkContext.defaultParallelism)
     return (
         strings.withColumn("collection", F.pmod(F.xxhash64("anchor"), F.lit(collections)))

@@ -29,7 +29,8 @@ def filter_urls(
 
     The host runs from the first ``://`` to ``/``, ``?`` or ``#``, with A to Z lower-cased, and the path on to ``?``
     or ``#``. Both are empty for a null URL or one without ``://``. Repeated rows get the same verdict. A rule's
-    null path is empty, a rule without a host fits nothing, and any other verdict in a rule is an error.
+    null path is empty, a rule without a host fits nothing, and any other verdict in a rule is an error. An empty
+    table gives an empty one, and input columns named like a result are replaced.
     """
     inputs = Carried(pages)
     address = or_empty(inputs[url])

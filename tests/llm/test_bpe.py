@@ -93,6 +93,11 @@ def test_a_vocabulary_needs_every_byte(documents):
         encode_texts(documents([]), {b"a": 0})
 
 
+def test_the_report_takes_a_null_text_as_empty(spark, documents, tmp_path):
+    documents([(1, None)]).write.parquet(f"{tmp_path}/documents.parquet")
+    assert tuples(bpe_round_trip(spark, str(tmp_path))) == [(1, 0, *[hashlib.sha256().hexdigest()] * 2)]
+
+
 def test_sample_documents(spark, tiny_dir, expected_ids):
     result = bpe_round_trip(spark, tiny_dir)
     encoded = [(doc_id, expected_ids(text), text) for doc_id, text in sample(tiny_dir, "documents", "doc_id", "text")]

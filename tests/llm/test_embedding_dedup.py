@@ -3,7 +3,6 @@
 import math
 
 import numpy as np
-import pytest
 
 from hearthstat.llm.embedding_dedup import close_pairs, group_similar_vectors
 from hearthstat.llm.queries import embedding_duplicates

@@ -67,6 +67,20 @@ def test_plans_hold_every_piece_with_little_waste(low, high, waste):
     assert plan.total() <= best_fit(np.bincount(lengths, minlength=129), Counter()).total()
 
 
+@pytest.mark.parametrize("seed", range(12))
+def test_small_plans_are_at_most_one_sequence_above_the_exhaustive_optimum(seed):
+    def fewest(waiting, rooms):
+        if not waiting:
+            return len(rooms)
+        length, *rest = waiting
+        ways = [[*rooms[:n], room - length, *rooms[n + 1 :]] for n, room in enumerate([*rooms, 24]) if room >= length]
+        return min(fewest(rest, way) for way in ways)
+
+    lengths = np.random.default_rng(seed).integers(4, 15, 9).tolist()
+    assert 0 <= plan_packing(Counter(lengths), 24).total() - fewest(lengths, []) <= 1
+    assert plan_packing(Counter(lengths * 1000), 24).total() <= 1005 * fewest(lengths, [])
+
+
 def test_merge_ranks_give_the_ids_of_the_tokenizer_file(tiny_dir):
     tokenizer, chance = Tokenizer.from_file(str(tokenizer_file(PACKING_TOKENIZER))), np.random.default_rng(0)
     texts = [f"a{letter}1{letter} {letter}{letter}.{letter}'s  {letter}" for letter in map(chr, range(0x240))]

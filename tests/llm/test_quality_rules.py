@@ -58,6 +58,13 @@ def test_a_bad_host_loses_its_good_pages_and_an_unlucky_one_does_not(table, eith
     assert {row.source for row in result if row.host_failed} == {"spam"}
     assert sum(row.kept for row in result) == 30 * 30 + 1
 
+    bad, good = np.transpose(list(hosts.values()))
+    rates, noise = bad / (bad + good), np.mean(1 / (bad + good))
+    correlation = (rates.var() / (rates.mean() * (1 - rates.mean())) - noise) / (1 - noise)
+    trust = (bad + good) / (bad + good + 1 / correlation - 1)
+    shrunk = dict(zip(hosts, trust * rates + (1 - trust) * rates.mean()))
+    assert {row.source: row.host_failure_rate for row in result} == pytest.approx(shrunk, rel=1e-5)
+
 
 def test_the_prior_recovers_the_distribution_of_rates(table):
     chance = np.random.default_rng(6)

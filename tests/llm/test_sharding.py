@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.errors import AnalysisException
 
+from hearthstat.llm.draws import row_draw
 from hearthstat.llm.queries import shuffled_shards
 from hearthstat.llm.sharding import fisher_yates, shuffle_into_shards
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, bag, carried, prose, sample
@@ -37,6 +38,22 @@ def test_the_order_follows_the_seed_and_not_the_layout(table):
     assert all(0.25 < np.mean(part == 2000) < 0.42 for part in np.array_split(first, 7))
 
 
+def test_the_shards_equal_a_shuffle_in_memory(table):
+    docs = table(DOCUMENTS, [(n, f"text {n}") for n in range(500)])
+    buckets, expected = [[] for _ in range(11)], []
+    for draw, doc_id in sorted(docs.select(row_draw(docs, seed=3), "doc_id").collect()):
+        buckets[draw % len(buckets)].append(doc_id)
+    for bucket in buckets:
+        random.Random(f"3/{len(expected)}").shuffle(bucket)
+        expected += bucket
+    assert [row.doc_id for row in in_order(shuffle_into_shards(docs, 11, seed=3).collect(), 11)] == expected
+
+
+def test_the_report_takes_a_null_text_as_empty(spark, table, tmp_path):
+    table(DOCUMENTS, [(1, None)]).write.parquet(f"{tmp_path}/documents.parquet")
+    assert shuffled_shards(spark, str(tmp_path)).collect() == [(1, 1, 0, "rows", 0, 0, None)]
+
+
 def test_odd_rows_arrive_whole_in_the_files(with_clashes, either_join, tmp_path):
     rows = [*enumerate([*ODD_TEXTS, prose(0, 300_000)]), (None, None), (None, None), (3, "x")]
     docs = with_clashes(DOCUMENTS, rows).selectExpr("'old' AS shard", "*", "map('k', array(doc_id)) AS nested")
