@@ -16,7 +16,7 @@ BASE = 48_271
 # Where the content gives no cut, one is forced after this many lines times the divisor.
 FORCED_CUT_FACTOR = 8
 # One line among blank ones, such as a heading or a closing brace, is not a block.
-HAS_TWO_LINES = r"chunk RLIKE '\\S[^\\S\\n]*+\\n\\s*+\\S'"
+HAS_TWO_LINES = r"chunk RLIKE '^\\s*+[^\\n]++\\s*+\\S'"
 
 
 def remove_repeated_chunks(docs: DataFrame, window: int = 2, divisor: int = 2, fingerprint_bits: int = 64) -> DataFrame:
@@ -32,7 +32,7 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, divisor: int = 2, f
 
     A null text stays null and, like an empty one, has no lines. Null ids come last. Rows with the same doc_id and
     text are one document and get the same result; different texts under one doc_id are ordered by their hash. An empty
-    table gives an empty one. A task holds one text at a time, with its lines, chunks and pairs.
+    table gives an empty one, and input columns named like a result are replaced. A text is held whole, with its lines.
     """
     inputs = Carried(docs)
     text = or_empty(inputs["text"])
