@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from hearthstat import plans, streaming
-from hearthstat.runtime import build_session
+from hearthstat.runtime import build_session, temporary_results
 from hearthstat.sources.store import TableStore
 
 JOB_PARAMETERS = ["spark", "data_dir", "output_dir"]
@@ -53,8 +53,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.error(f"{request.job} has no option {', '.join(unknown)}; it has: {', '.join(accepted) or 'none'}")
 
     spark = build_session()
-    result = job(spark, request.data_dir, request.output_dir, **options)
-    TableStore(spark, request.output_dir).replace(f"results/{request.job}", result).show()
+    with temporary_results(spark):
+        result = job(spark, request.data_dir, request.output_dir, **options)
+        TableStore(spark, request.output_dir).replace(f"results/{request.job}", result).show()
 
 
 def _option(text: str) -> tuple[str, object]:

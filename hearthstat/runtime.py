@@ -19,6 +19,8 @@ from pyspark.sql.types import StructType
 T = TypeVar("T")
 
 MAX_CONCURRENT_ACTIONS = 10
+# A local property, so that the threads of a job inherit it and those of other jobs do not.
+SCRATCH_PARENT = "hearthstat.scratchParent"
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -71,7 +73,8 @@ def shared_uri(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A path under the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/hearthstat-{uuid.uuid4().hex}"
+    parent = spark.sparkContext.getLocalProperty(SCRATCH_PARENT) or shared_folder(spark)
+    return f"{parent}/hearthstat-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -85,6 +88,29 @@ def scratch_space(spark: SparkSession) -> Iterator[str]:
         file_system.delete(path, True)
 
 
+@contextmanager
+def temporary_results(spark: SparkSession) -> Iterator[None]:
+    """Release the scratch tables of the jobs inside a ``with`` block when it ends, also by an error.
+
+    Lazy results read those tables, so write or collect them inside the block. Output folders that a job was given
+    are left alone. Blocks may be nested.
+    """
+    context = spark.sparkContext
+    outer = context.getLocalProperty(SCRATCH_PARENT)
+    with scratch_space(spark) as folder:
+        context.setLocalProperty(SCRATCH_PARENT, folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(SCRATCH_PARENT, outer)
+
+
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files in a folder, from the file system's listing."""
+    path, file_system = _on_file_system(spark, folder)
+    return file_system.getContentSummary(path).getLength()
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, so that reuse survives the loss of executors."""
     shared_folder(rows.sparkSession)
