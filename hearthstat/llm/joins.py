@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthstat.llm.staging import stored_bytes
 from hearthstat.runtime import task_count
 
 MAX_BROADCAST_BYTES = 32 * 2**20
@@ -16,9 +17,11 @@ ROWS_PER_SALT = 250
 def attach(
     facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", sizes: DataFrame | None = None
 ) -> DataFrame:
-    """Join a stored table to facts: by broadcast if it measures under ``MAX_BROADCAST_BYTES``, else salted."""
-    size = table.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= MAX_BROADCAST_BYTES:
+    """Join a stored table to facts: by broadcast if it measures under ``MAX_BROADCAST_BYTES``, else salted.
+
+    A table whose compressed files alone exceed that is not read to be measured.
+    """
+    if stored_bytes(table) <= MAX_BROADCAST_BYTES and _plain_bytes(table) <= MAX_BROADCAST_BYTES:
         return facts.join(F.broadcast(table), list(keys), how)
     return spread_join(facts, table, keys, how, sizes)
 
@@ -45,3 +48,7 @@ def spread_join(
     spread = F.coalesce("salts", F.lit(1))
     copies = salted(table, F.explode(F.sequence(F.lit(0), spread - 1)))
     return salted(facts, F.spark_partition_id() % spread).join(copies, [*keys, "salt"], how).drop("salt")
+
+
+def _plain_bytes(table: DataFrame) -> int:
+    return table.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0

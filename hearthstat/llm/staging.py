@@ -5,13 +5,16 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from hearthstat.runtime import scratch_folder
+from hearthstat.runtime import folder_bytes, scratch_folder
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_WRITTEN: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def compact_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer with the fastest level of a codec that shrinks text to under half."""
@@ -23,6 +26,11 @@ def store(rows: DataFrame) -> DataFrame:
     return _write(rows, scratch_folder(rows.sparkSession))
 
 
+def stored_bytes(table: DataFrame) -> int:
+    """The compressed size of a table as ``store`` returned it, found without reading it; 0 for any other table."""
+    return folder_bytes(table.sparkSession, _WRITTEN[table]) if table in _WRITTEN else 0
+
+
 def store_bucketed(parts: Sequence[DataFrame], key: str, buckets: int) -> DataFrame:
     """Compute one part after the other into a table that stays, and that can be grouped by ``key`` without a shuffle.
 
@@ -69,7 +77,9 @@ class Staging:
 def _write(rows: DataFrame, folder: str) -> DataFrame:
     with _releasing_shuffles(rows.sparkSession):
         compact_writer(rows).parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    _WRITTEN[table] = folder
+    return table
 
 
 @contextmanager

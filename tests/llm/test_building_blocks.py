@@ -7,8 +7,9 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from hearthstat.llm import joins
 from hearthstat.llm.components import connected_components
-from hearthstat.llm.joins import spread_join
+from hearthstat.llm.joins import attach, spread_join
 from hearthstat.llm.staging import SHUFFLE_CLEANUP, Staging, store
 from tests.llm.corpus import smallest_reachable
 
@@ -30,6 +31,13 @@ def test_equal_rows_under_a_crowded_key_reach_many_tasks(spark, settings, many_p
     assert (sum(rows), sum(hits)) == (30_000, 25_000) and max(rows) < 10_000
 
 
+def test_a_table_with_large_files_is_not_read_to_be_measured(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000)
+    monkeypatch.setattr(joins, "_plain_bytes", lambda table: pytest.fail("the table was measured"))
+    large = store(spark.range(1000).selectExpr("id", "xxhash64(id) AS noise"))
+    assert attach(spark.range(990, 1010), large, ["id"], "inner").count() == 10
+
+
 def test_components_of_paths_stars_and_tangles(spark, table, either_join):
     chance = random.Random(9)
     path = chance.sample(range(60), 60)
