@@ -3,9 +3,11 @@
 import math
 
 import numpy as np
+import pytest
 
 from hearthstat.llm.embedding_dedup import close_pairs, group_similar_vectors
 from hearthstat.llm.queries import embedding_duplicates
+from hearthstat.llm.vector_cells import fit_grids
 from tests.llm.corpus import bag, carried, sample, smallest_reachable
 
 EMBEDDINGS = "vec_id bigint, embedding array<double>, label int"
@@ -20,6 +22,16 @@ def brute_force(rows, threshold):
     return {(own, links - 1, roots[own], own == roots[own]): 1 for own, links in zip(ids, linked.sum(axis=1))}
 
 
+def unit_rows(matrix):
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
+def partners_at(units, cosine, chance):
+    noise = chance.normal(size=units.shape)
+    sideways = unit_rows(noise - units * np.sum(units * noise, axis=1, keepdims=True))
+    return cosine * units + math.sqrt(1 - cosine**2) * sideways
+
+
 def test_giving_up_early_loses_no_pair():
     vectors = np.random.default_rng(0).normal(size=(400, 10)) * 0.6 ** np.arange(10)
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
@@ -36,18 +48,46 @@ def test_many_tiles_with_chains_crowds_and_copies(with_clashes, either_join):
     chain = [[0, 0, 0, 0, math.cos(step / 4), math.sin(step / 4)] for step in range(12)]
     vectors = np.vstack([scattered, crowd, chain, scattered[[1] * 20]])
     rows = [(1000 - n, vector.tolist(), n % 2 if n < 300 else 1) for n, vector in enumerate(vectors)]
-    result = carried(group_similar_vectors(with_clashes(EMBEDDINGS, rows), 0.93, tile_rows=40))
+    result = carried(group_similar_vectors(with_clashes(EMBEDDINGS, rows), 0.93, tile_rows=40, recall=1))
     assert bag(result, *RESULT) == brute_force(rows, 0.93)
 
 
-def test_odd_vectors_and_the_threshold_itself(with_clashes):
+def test_cells_find_nearly_all_links_once_and_no_others(with_clashes, either_join):
+    chance = np.random.default_rng(2)
+    labels = np.arange(1500) % 2
+    scattered = unit_rows(chance.normal(size=(1500, 24)) + 0.7 * chance.normal(size=(2, 24))[labels])
+    above, below = partners_at(scattered[:600], 0.931, chance), partners_at(scattered[600:900], 0.929, chance)
+    crowd = scattered[0] + chance.normal(size=(70, 24)) * 0.01
+    vectors = np.vstack([scattered, above, below, crowd, scattered[[1] * 5], scattered[:3], above[:3]])
+    labels = [*labels, *labels[:900], *[0] * 70, *[1] * 5, *[2] * 6]
+    rows = [(n, vector.tolist(), int(label)) for n, (vector, label) in enumerate(zip(vectors, labels))]
+    result = carried(group_similar_vectors(with_clashes(EMBEDDINGS, rows), 0.93, tile_rows=60, sample_rows=1500))
+    found, exact = np.array(sorted(bag(result, *RESULT))), np.array(sorted(brute_force(rows, 0.93)))
+    assert np.array_equal(found[:, 0], exact[:, 0]) and np.array_equal(found[-6:], exact[-6:])
+    assert (found[:, 1] <= exact[:, 1]).all() and np.array_equal(exact[found[:, 2], 2], exact[:, 2])
+    assert found[2:600, 1].sum() >= 0.95 * exact[2:600, 1].sum() and found[2400:2470, 1].min() >= 69
+
+
+def test_grids_keep_their_recall_while_copies_stay_few():
+    chance = np.random.default_rng(3)
+    fitted, unseen = (unit_rows(chance.normal(size=(rows, 64))).astype(np.float32) for rows in (8000, 2000))
+    grids, partners = fit_grids(fitted, 0 * fitted, 0.93, 0.98, 2048 / 500_000), partners_at(unseen, 0.93, chance)
+    for grid in grids:
+        assert (grid.cells(unseen)[:, :, None] == grid.cells(partners)[:, None]).any(axis=(1, 2)).mean() >= 0.96
+    copies = np.array([grid.copies(np.array([2000, 50_000, 500_000]), 2048) for grid in grids])
+    assert copies[0].tolist() == [1, 25, 245] and (copies.min(axis=0) <= [1, 8, 12]).all()
+
+
+@pytest.mark.parametrize("tile_rows", [2, 2048])
+def test_odd_vectors_and_the_threshold_itself(with_clashes, tile_rows):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     rows = [(n, vector, 1) for n, vector in enumerate(unusable * 2)]
     rows += [(20, [1.0, 0.0], None), (21, [1.0, 0.0], None), (22, [1.0, 0.0, 0.0], 1), (23, [3.0, -4.0000001], 1)]
     alone = {(vec_id, 0, vec_id, True): 1 for vec_id, *_ in rows}
     rows += [(30, [2.0**900, 0.0], 1), (31, [3.0, 4.0], 1), (31, [3.0, 4.0], 1), (None, [0.0, 1.0], 1)]
     linked = {(30, 2, 30, True): 1, (31, 3, 30, False): 2, (None, 2, 30, False): 1}
-    assert bag(carried(group_similar_vectors(with_clashes(EMBEDDINGS, rows), 0.6)), *RESULT) == alone | linked
+    result = carried(group_similar_vectors(with_clashes(EMBEDDINGS, rows), 0.6, tile_rows))
+    assert bag(result, *RESULT) == alone | linked
 
 
 def test_an_empty_table(table):
