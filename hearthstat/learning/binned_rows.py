@@ -1,44 +1,51 @@
 """Training rows as blocks of bin numbers, and the Spark jobs that grow trees on them.
 
 Each level of a grove is one pass: tasks add up histograms of their cached blocks, a shuffle brings each node's
-together, and only the best splits come back. Rows that fit a single partition leave nothing to exchange, so there
-one task takes a grid point through all its rounds, and the points run side by side. Sums are exact, which makes the
-trees the same however the rows are divided.
+together, and only the best splits come back. The fits of a search share these passes, so a whole grid takes as many as
+its longest fit. Rows that fit a single partition leave nothing to exchange, so there one task takes a fit through all
+its rounds, and the fits run side by side. Sums are exact, which makes the trees the same however the rows are divided.
 """
 
 from __future__ import annotations
 
 import math
 import pickle
-from collections import Counter
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Generator, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple, Protocol, TypeVar
+from itertools import batched, groupby
+from operator import itemgetter
+from typing import Any, NamedTuple, Protocol, TypeVar
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthstat.learning.batches import fold_batches, to_numpy
-from hearthstat.learning.grove import BIN_BITS, Grove, Splits, Walk
+from hearthstat.functions.syntax import array_of, one_of
+from hearthstat.learning.batches import to_numpy
+from hearthstat.learning.grove import BIN_BITS, Grove, Splits, Walk, add_histogram, pack_histogram
 from hearthstat.learning.quantiles import bin_edges
 from hearthstat.learning.tuning import TrainingSet
+from hearthstat.operators.aggregates import roll_up
 from hearthstat.runtime import checkpoint, concurrently, scratch_space, task_count
 
 T = TypeVar("T")
 
 # Up to so many feature values stay in one partition; with their margins they take about 100 MB.
 MAX_UNDIVIDED_VALUES = 4_000_000
-SPREAD_FITS_AT_ONCE = 4
+# Fits share their passes as long as a core caches no more rows for all of them together; that is about 160 MB.
+SHARED_ROWS_PER_CORE = 2_000_000
 GROVES_PER_CHECKPOINT = 10
 HISTOGRAM_BYTES_PER_TASK = 32 * 2**20
 
-BLOCKS = "block binary, state binary, tally array<double>"
+FIT_BLOCKS = "fit bigint, block binary, state binary, rows bigint, tally array<double>"
 # A family is a split node with its two children, or a root. The parent's histogram has null for ``rows``.
-HISTOGRAMS = "family bigint, rows bigint, histogram binary"
-LEVEL = "place bigint, node bigint, rows bigint, split binary, histogram binary"
+HISTOGRAMS = "fit bigint, family bigint, rows bigint, histogram binary"
+LEVEL = "fit bigint, place bigint, node bigint, rows bigint, split binary, histogram binary"
+SPLIT = np.dtype(list(zip(Splits._fields, (complex, np.intp, complex, float))))
 
 
 class Block(NamedTuple):
@@ -68,8 +75,15 @@ class Objective(Protocol):
         """Add a finished grove to the state, and return the block's part of a tally."""
 
 
-# Grows a grove to its end, and returns the tally of all blocks.
-Grow = Callable[[Grove], np.ndarray]
+# Yields one grove after the other, is sent the tally of all blocks when that has grown, and returns a result.
+Course = Generator[Grove, np.ndarray, T]
+
+
+class Fit(NamedTuple):
+    """An objective, and what starts its course. The result must consist of arrays and built-in values only."""
+
+    objective: Objective
+    course: Callable[[], Course]
 
 
 def summable(values: np.ndarray, max_total: float) -> np.ndarray:
@@ -99,34 +113,46 @@ class BinnedRows:
                 features, labels, weights, folds, draws = map(to_numpy, batch.columns)
                 bins = [np.searchsorted(own, values, "right") for own, values in zip(edges, features.T)]
                 bins = np.array(bins, np.min_scalar_type(max_bins - 1))
-                yield _block_row(Block(bins, labels, weights, folds.astype(np.int8), draws.view(np.uint64)))
+                block = bins, labels, weights, folds.astype(np.int8), draws.view(np.uint64)
+                yield pa.record_batch({"block": [pickle.dumps(block)]})
 
         rows = train.rows.select("features", "label", "weight", "fold", F.xxhash64(F.monotonically_increasing_id()))
         rows = rows.coalesce(1 if undivided else task_count(rows.sparkSession))
-        return cls(checkpoint(rows.mapInArrow(pack, BLOCKS)), edges, train.size, undivided)
+        return cls(checkpoint(rows.mapInArrow(pack, "block binary")), edges, train.size, undivided)
 
     @property
     def bins(self) -> np.ndarray:
         """How many bins each feature has."""
         return np.array([len(own) + 1 for own in self.edges])
 
-    def run(self, objective: Objective, fit: Callable[[Grow], T]) -> T:
-        """Call ``fit`` with a way to grow groves on these rows. It must return arrays and built-in values only."""
-        if not self.undivided:
-            with _SpreadGrower(self, objective) as grower:
-                return fit(grower.grow)
+    def run(self, fit: Fit) -> Any:
+        """The result of one fit on these rows."""
+        results = []
+        self.run_all([fit], lambda _, result: results.append(result))
+        return results[0]
 
+    def run_all(self, fits: Sequence[Fit], finished: Callable[[int, Any], None]) -> None:
+        """Run fits side by side, the first ones first. Each one's index and result go to ``finished`` when it ends."""
+        spark = self.blocks.sparkSession
+        if self.undivided:
+            tasks = [partial(self._run_in_task, index, fit, finished) for index, fit in enumerate(fits)]
+            concurrently(spark, tasks, task_count(spark))
+            return
+        at_once = max(SHARED_ROWS_PER_CORE * spark.sparkContext.defaultParallelism // self.size, 1)
+        for together in map(dict, batched(enumerate(fits), at_once)):
+            with _SpreadGrower(self, {index: fit.objective for index, fit in together.items()}) as grower:
+                for index, result in _follow(together, grower.grow):
+                    finished(index, result)
+
+    def _run_in_task(self, index: int, fit: Fit, finished: Callable[[int, Any], None]) -> None:
         def fit_here(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            result = fit(partial(grow_in_memory, objective, list(_unpack(objective, batches))))
-            yield pa.record_batch({"result": [pickle.dumps(result)]})
+            blocks = (Block(*pickle.loads(packed.as_buffer())) for batch in batches for packed in batch["block"])
+            grow = partial(grow_in_memory, fit.objective, [(block, fit.objective.start(block)) for block in blocks])
+            for _, result in _follow({index: fit}, lambda groves: {index: grow(groves[index])}):
+                yield pa.record_batch({"result": [pickle.dumps(result)]})
 
         (row,) = self.blocks.mapInArrow(fit_here, "result binary").collect()
-        return pickle.loads(row.result)
-
-    def side_by_side(self, fits: Iterable[Callable[[], T]]) -> list[T]:
-        """Run several fits, as many at a time as keep the cluster busy."""
-        spark = self.blocks.sparkSession
-        return concurrently(spark, fits, task_count(spark) if self.undivided else SPREAD_FITS_AT_ONCE)
+        finished(index, pickle.loads(row.result))
 
 
 def grow_in_memory(objective: Objective, blocks: Sequence[tuple[Block, np.ndarray]], grove: Grove) -> np.ndarray:
@@ -142,103 +168,151 @@ def grow_in_memory(objective: Objective, blocks: Sequence[tuple[Block, np.ndarra
     return sum(objective.absorb(block, state, grove, walk.nodes) for (block, state), walk in zip(blocks, walks))
 
 
+def _follow(
+    fits: Mapping[int, Fit], grow: Callable[[dict[int, Grove]], dict[int, np.ndarray]]
+) -> Iterator[tuple[int, Any]]:
+    """Grow the next grove of all unfinished fits at once, again and again, and yield each fit's result as it ends."""
+    courses, tallies = {index: fit.course() for index, fit in fits.items()}, dict.fromkeys(fits)
+    while tallies:
+        groves = {}
+        for index, tally in tallies.items():
+            try:
+                groves[index] = courses[index].send(tally)
+            except StopIteration as end:
+                yield index, end.value
+        tallies = grow(groves) if groves else {}
+
+
 class _SpreadGrower:
-    """Grows groves on blocks that are spread over the cluster, and cached with their states over a checkpoint."""
+    """Grows the groves of several fits on blocks that are spread over the cluster.
+
+    Each fit has its own copy of the blocks, cached with its states over a checkpoint. A partition holds the fits one
+    after the other, so a task needs memory for one fit's histograms only. A fit that has ended leaves the cache.
+    """
 
-    def __init__(self, rows: BinnedRows, objective: Objective):
-        self._blocks, self._size, self._objective, self._groves = rows.blocks, rows.size, objective, 0
+    def __init__(self, rows: BinnedRows, objectives: Mapping[int, Objective]):
+        self._size, self._objectives, self._groves = rows.size, objectives, 0
         self._spark, self._partitions = rows.blocks.sparkSession, rows.blocks.rdd.getNumPartitions()
+        copies = rows.blocks.selectExpr(f"explode({array_of(objectives)}) AS fit", "block", "binary(NULL) AS state")
+        self._blocks = copies.sortWithinPartitions("fit")
 
     def __enter__(self) -> _SpreadGrower:
+        self._blocks.persist()
         return self
 
     def __exit__(self, *_: object) -> None:
         self._blocks.unpersist()
 
-    def grow(self, grove: Grove) -> np.ndarray:
+    def grow(self, groves: Mapping[int, Grove]) -> dict[int, np.ndarray]:
         with scratch_space(self._spark) as folder:
-            level = None
-            while grove.growing:
-                self._next_level(grove, level).write.parquet(f"{folder}/{grove.depth}")
-                level = self._spark.read.schema(LEVEL).parquet(f"{folder}/{grove.depth}")
-                found = sorted(level.select("place", "rows", "split").collect())
-                if [row.rows for row in found] != [self._size] * len(grove.open):
-                    raise RuntimeError("the histograms of some rows did not arrive")
-                grove.split(Splits(*map(np.array, zip(*(pickle.loads(row.split) for row in found)))))
+            level, depth = None, 0
+            while growing := {fit: grove for fit, grove in groves.items() if grove.growing}:
+                self._next_level(growing, level).write.parquet(f"{folder}/{depth}")
+                level, depth = self._spark.read.schema(LEVEL).parquet(f"{folder}/{depth}"), depth + 1
+                for fit, found in self._gather(level, "split", growing):
+                    if len(found) != len(growing[fit].open):
+                        raise RuntimeError("the splits of some nodes did not arrive")
+                    splits = np.frombuffer(b"".join(found), SPLIT)
+                    growing[fit].split(Splits(*(splits[name] for name in SPLIT.names)))
         self._groves += 1
-        before, after = self._blocks, self._blocks.mapInArrow(partial(_absorb, self._objective, grove), BLOCKS)
+        before, after = self._blocks, self._over_blocks(_absorb, groves, FIT_BLOCKS)
         self._blocks = (after if self._groves % GROVES_PER_CHECKPOINT else checkpoint(after)).persist()
         try:
-            return fold_batches(self._blocks.select("tally"), partial(np.sum, axis=0))
+            entries = self._blocks.selectExpr("fit", "rows", "posexplode(tally) AS (place, entry)")
+            sums = roll_up(entries, ["fit", "place"], {"rows": "sum(rows)", "entry": "sum(entry)"})
+            return {fit: np.array(tally) for fit, tally in self._gather(sums, "entry", groves)}
         finally:
             before.unpersist()
 
-    def _next_level(self, grove: Grove, above: DataFrame | None) -> DataFrame:
-        histograms = self._blocks.drop("tally").mapInArrow(partial(_count, self._objective, grove), HISTOGRAMS)
-        if above is not None:
-            histograms = histograms.union(above.where("histogram IS NOT NULL").select("node", F.lit(None), "histogram"))
-        size = self._partitions * grove.counted * grove.cells * np.dtype(complex).itemsize
-        tasks = min(math.ceil(size / HISTOGRAM_BYTES_PER_TASK), grove.counted)
-        return histograms.repartition(tasks, "family").mapInArrow(partial(_choose, grove), LEVEL)
-
+    def _over_blocks(self, step: Callable, groves: Mapping[int, Grove], schema: str) -> DataFrame:
+        blocks = self._blocks.where(one_of("fit", groves)).select("fit", "block", "state")
+        return blocks.mapInArrow(partial(_fit_by_fit, step, self._objectives, groves), schema)
 
-def _block_row(block: Block, state: np.ndarray | None = None, tally: Sequence[float] = ()) -> pa.RecordBatch:
-    tallies = pa.array([tally], pa.list_(pa.float64()))
-    return pa.record_batch({"block": [pickle.dumps(tuple(block))], "state": [pickle.dumps(state)], "tally": tallies})
-
-
-def _unpack(objective: Objective, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Block, np.ndarray]]:
-    for batch in batches:
-        for packed, saved in zip(batch["block"], batch["state"]):
-            block, state = Block(*pickle.loads(packed.as_buffer())), pickle.loads(saved.as_buffer())
-            yield block, objective.start(block) if state is None else state
-
-
-def _count(objective: Objective, grove: Grove, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A partition's histogram of each counted node. It holds one block at a time."""
+    def _next_level(self, groves: Mapping[int, Grove], above: DataFrame | None) -> DataFrame:
+        histograms = self._over_blocks(_count, groves, HISTOGRAMS)
+        if above is not None:
+            parents = above.where("histogram IS NOT NULL").select("fit", "node", F.lit(None), "histogram")
+            histograms = histograms.union(parents)
+        size = sum(grove.counted * grove.cells for grove in groves.values()) * np.dtype(complex).itemsize
+        # The limit holds for the sums that a task keeps and, while there are idle cores, also for what it reads.
+        fewest = size / HISTOGRAM_BYTES_PER_TASK
+        tasks = math.ceil(max(fewest, min(fewest * self._partitions, task_count(self._spark))))
+        return histograms.repartition(tasks, "fit", "family").mapInArrow(partial(_choose, groves), LEVEL)
+
+    def _gather(self, table: DataFrame, column: str, fits: Iterable[int]) -> Iterator[tuple[int, list]]:
+        """Each fit's values of a column, by place. All of them must stem from all rows."""
+        found = table.select("fit", "place", "rows", column).toArrow().sort_by("place")
+        for fit in fits:
+            own = found.filter(pc.equal(found["fit"], fit))
+            if own["rows"].unique().to_pylist() != [self._size]:
+                raise RuntimeError("the sums of some rows did not arrive")
+            yield fit, own[column].to_pylist()
+
+
+def _fit_by_fit(
+    step: Callable, objectives: Mapping[int, Objective], groves: Mapping[int, Grove], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Apply a step to each fit's blocks and states in a partition, of which it holds one at a time."""
+
+    def unpacked(fit: int, packed: pa.Scalar, state: pa.Scalar) -> tuple[Block, np.ndarray]:
+        block = Block(*pickle.loads(packed.as_buffer()))
+        return block, pickle.loads(state.as_buffer()) if state.is_valid else objectives[fit].start(block)
+
+    rows = (row for batch in batches for row in zip(batch["fit"].to_pylist(), batch["block"], batch["state"]))
+    for fit, own in groupby(rows, itemgetter(0)):
+        for made in step(objectives[fit], groves[fit], (unpacked(*row) for row in own)):
+            yield _of_fit(fit, made)
+
+
+def _count(objective: Objective, grove: Grove, blocks: Iterable[tuple[Block, np.ndarray]]) -> Iterator[dict]:
+    """The histogram of each counted node over some blocks."""
     sizes = []
 
     def walks() -> Iterator[Walk]:
-        for block, state in _unpack(objective, batches):
+        for block, state in blocks:
             sizes.append(len(block.labels))
             yield Walk(block.bins, objective.slopes(block, state, grove)).descend(grove, grove.depth)
 
-    histograms = [sums.tobytes() for sums in grove.histograms(walks())]
-    families = grove.parent[grove.open[: grove.counted]]
-    yield pa.record_batch({"family": families, "rows": [sum(sizes)] * len(families), "histogram": histograms})
+    histograms = list(map(pack_histogram, grove.histograms(walks())))
+    yield {"family": grove.families, "rows": [sum(sizes)] * grove.counted, "histogram": histograms}
+
 
+def _absorb(objective: Objective, grove: Grove, blocks: Iterable[tuple[Block, np.ndarray]]) -> Iterator[dict]:
+    for block, state in blocks:
+        rows = len(block.labels)
+        leaves = Walk(block.bins, np.zeros((grove.trees, rows))).descend(grove, grove.depth).nodes
+        tally = objective.absorb(block, state, grove, leaves)
+        yield {"block": [pickle.dumps(tuple(block))], "state": [pickle.dumps(state)], "rows": [rows], "tally": [tally]}
 
-def _choose(grove: Grove, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _choose(groves: Mapping[int, Grove], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The best split of each open node of some families, with its histogram if its children will need that."""
-    counted, parents, rows = {}, {}, Counter()
+    sums, rows = defaultdict(dict), Counter()
     for batch in batches:
-        for family, size, packed in zip(batch["family"].to_pylist(), batch["rows"].to_pylist(), batch["histogram"]):
-            histogram = np.frombuffer(packed.as_py(), complex)
-            if size is None:
-                parents[family] = histogram
-            else:
-                counted[family] = counted.get(family, 0) + histogram
-                rows[family] += size
-    for place, family in enumerate(grove.parent[grove.open[: grove.counted]].tolist()):
-        if family in counted:
-            cumulated, places = grove.cumulate(counted[family][None]), np.arange(place, len(grove.open), grove.counted)
-            if grove.depth:
-                cumulated = np.concatenate([cumulated, parents[family] - cumulated])
-            splits = grove.best_splits(cumulated, places)
-            needed = (splits.gain > 0) & (grove.depth + 1 < grove.growth.max_depth)
-            yield pa.record_batch(
-                {
-                    "place": places,
-                    "node": grove.open[places],
-                    "rows": [rows[family]] * len(places),
-                    "split": list(map(pickle.dumps, zip(*splits))),
-                    "histogram": pa.array([sums.tobytes() for sums in cumulated], pa.binary(), mask=~needed),
-                }
-            )
-
-
-def _absorb(objective: Objective, grove: Grove, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block, state in _unpack(objective, batches):
-        leaves = Walk(block.bins, np.zeros((grove.trees, len(block.labels)))).descend(grove, grove.depth).nodes
-        tally = objective.absorb(block, state, grove, leaves)
-        yield _block_row(block, state, tally)
+        for fit, family, size, packed in zip(*batch.to_pydict().values()):
+            if family not in sums[fit]:
+                sums[fit][family] = np.zeros((2, groves[fit].cells), complex)
+            counted, parent = sums[fit][family]
+            add_histogram(parent if size is None else counted, packed)
+            rows[fit, family] += size or 0
+    for fit, by_family in sums.items():
+        grove = groves[fit]
+        places = np.flatnonzero(np.isin(grove.families, list(by_family)))
+        histograms, parents = np.stack([by_family.pop(family) for family in grove.families[places].tolist()], axis=1)
+        if grove.depth:
+            histograms, places = np.vstack([histograms, parents - histograms]), np.r_[places, places + grove.counted]
+        nodes, splits = grove.open[places], grove.best_splits(grove.cumulate(histograms.copy()), places)
+        needed = (splits.gain > 0) & (grove.depth + 1 < grove.growth.max_depth)
+        kept = [pack_histogram(histogram) if wanted else None for histogram, wanted in zip(histograms, needed)]
+        level = {
+            "place": places,
+            "node": nodes,
+            "rows": [rows[fit, family] for family in grove.parent[nodes].tolist()],
+            "split": np.rec.fromarrays(splits, SPLIT).view(f"V{SPLIT.itemsize}").tolist(),
+            "histogram": pa.array(kept, pa.binary()),
+        }
+        yield _of_fit(fit, level)
+
+
+def _of_fit(fit: int, columns: dict) -> pa.RecordBatch:
+    return pa.record_batch({"fit": np.full(len(columns["rows"]), fit), **columns})

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthstat.functions.numbers import sigmoid
 from hearthstat.learning.batches import fold_batches
-from hearthstat.learning.binned_rows import BinnedRows, Block, Grow, summable
+from hearthstat.learning.binned_rows import BinnedRows, Block, Course, Fit, summable
 from hearthstat.learning.ensemble import FittedTrees, Tree, TreeEnsemble, within_node_limit
 from hearthstat.learning.grove import Grove, Growth
 from hearthstat.learning.tuning import NO_FOLD, Point, TrainingSet
@@ -119,16 +119,17 @@ def tune_boosting(train: TrainingSet, plan: BoostingPlan, seed: int) -> Boosting
     journal = train.journal("boosted", seed=seed, rounds=plan.max_rounds, patience=plan.patience, bins=plan.max_bins)
     binned = cache(partial(BinnedRows.of, train))
 
-    def cross_validate(rows: BinnedRows, point: Point) -> None:
-        booster = _Booster.of(train, rows, point, train.folds, seed)
-        curves = rows.run(booster, partial(booster.loss_curves, plan.max_rounds, plan.patience))
-        journal.record((point, fold, curve) for fold, curve in zip(train.folds, curves))
+    def cross_validate(rows: BinnedRows, points: Sequence[Point]) -> None:
+        def record(index: int, curves: Sequence[Sequence[float]]) -> None:
+            journal.record((points[index], fold, curve) for fold, curve in zip(train.folds, curves))
+
+        boosters = (_Booster.of(train, rows, point, train.folds, seed) for point in points)
+        rows.run_all([Fit(one, partial(one.loss_curves, plan.max_rounds, plan.patience)) for one in boosters], record)
 
     # Slow and deep points take longest, so they start first.
     pending = sorted(journal.unfinished(plan.points, train.folds), key=lambda p: (p["learning_rate"], -p["max_depth"]))
     for bins in set(map(plan.bins, pending)):
-        rows = binned(bins)
-        rows.side_by_side(partial(cross_validate, rows, point) for point in pending if plan.bins(point) == bins)
+        cross_validate(binned(bins), [point for point in pending if plan.bins(point) == bins])
 
     def refit(settings: Point) -> FittedTrees:
         return fit_boosting(train, binned(plan.bins(settings)), settings, seed)
@@ -141,7 +142,7 @@ def fit_boosting(train: TrainingSet, rows: BinnedRows, settings: Point, seed: in
     if settings["rounds"] < 1:
         raise ValueError("a model needs at least one round")
     booster = _Booster.of(train, rows, settings, [NO_FOLD], seed)
-    trees = rows.run(booster, partial(booster.fitted_trees, settings["rounds"], rows.edges))
+    trees = rows.run(Fit(booster, partial(booster.fitted_trees, settings["rounds"], rows.edges)))
     ensemble = TreeEnsemble(train.names, tuple(Tree(*parts) for parts in trees))
     return FittedTrees(train.rows.sparkSession, ensemble, sigmoid("score") if train.classify else "score")
 
@@ -219,31 +220,27 @@ class _Booster:
         losses = np.logaddexp(0, (1 - 2 * labels) * unseen) if self.classify else np.square(unseen - labels)
         return np.bincount(fits, losses, grove.trees).astype(float)
 
-    def loss_curves(self, max_rounds: int, patience: int, grow: Grow) -> list[list[float]]:
+    def loss_curves(self, max_rounds: int, patience: int) -> Course[list[list[float]]]:
         """Each fold's loss by round, up to where their mean has stopped falling."""
         by_round = []
-
-        def mean_losses() -> Iterator[float]:
-            for grove in islice(self._groves(), max_rounds):
-                means = grow(grove) / self.held_out_rows
-                by_round.append(means if self.classify else np.sqrt(means))
-                yield by_round[-1].mean()
-
-        for step in early_stopping(mean_losses(), patience):
-            if step.stopped:
+        # The trace is lazy, and reads each round just after it was appended.
+        trace = early_stopping(map(np.mean, by_round), patience)
+        for grove in islice(self._groves(), max_rounds):
+            means = (yield grove) / self.held_out_rows
+            by_round.append(means if self.classify else np.sqrt(means))
+            if next(trace).stopped:
                 break
         return np.transpose(by_round).tolist()
 
-    def fitted_trees(self, rounds: int, edges: Sequence[np.ndarray], grow: Grow) -> list[tuple]:
+    def fitted_trees(self, rounds: int, edges: Sequence[np.ndarray]) -> Course[list[tuple]]:
         """The trees of a fit on all rows."""
-
-        def trees() -> Iterator[Tree]:
-            for round_no, grove in enumerate(islice(self._groves(), rounds)):
-                leaf_rows = grow(grove)
-                values = self._values(grove) + (0 if round_no else self.first_margins[0])
-                yield grove.to_tree(0, edges, np.where(leaf_rows > 0, values, 0), grove.summed_upwards(leaf_rows))
-
-        return list(map(tuple, within_node_limit(trees())))
+        trees, nodes = [], 0
+        for grove in islice(self._groves(), rounds):
+            leaf_rows = yield grove
+            nodes = within_node_limit(nodes + len(leaf_rows))
+            values = self._values(grove) + (0 if trees else self.first_margins[0])
+            trees.append(grove.to_tree(0, edges, np.where(leaf_rows > 0, values, 0), grove.summed_upwards(leaf_rows)))
+        return list(map(tuple, trees))
 
     def _groves(self) -> Iterator[Grove]:
         chance, width = np.random.default_rng(self.seed), len(self.bins)

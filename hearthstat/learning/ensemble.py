@@ -7,7 +7,7 @@ The node table is the saved form of every tree model here: ``tree_no``, ``node_n
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -104,13 +104,11 @@ class FittedTrees:
         return self.spark.createDataFrame(pa.table([*numbers, *nodes._replace(feature=names)], schema.names), schema)
 
 
-def within_node_limit(trees: Iterable[Tree]) -> Iterator[Tree]:
-    """Hand on trees as they are grown, and fail once the model is too large to ship."""
-    nodes = 0
-    for tree in trees:
-        if (nodes := nodes + len(tree.left)) > MAX_MODEL_NODES:
-            raise ValueError(f"the model has more than {MAX_MODEL_NODES} nodes")
-        yield tree
+def within_node_limit(nodes: int) -> int:
+    """The number of a growing model's nodes. Fails once that makes it too large to ship."""
+    if nodes > MAX_MODEL_NODES:
+        raise ValueError(f"the model has more than {MAX_MODEL_NODES} nodes")
+    return nodes
 
 
 def load_ensemble(nodes: DataFrame, names: Sequence[str]) -> TreeEnsemble:

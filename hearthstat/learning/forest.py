@@ -16,7 +16,7 @@ from itertools import count, islice
 import numpy as np
 
 from hearthstat.functions.syntax import literal
-from hearthstat.learning.binned_rows import BinnedRows, Block, Grow, summable
+from hearthstat.learning.binned_rows import BinnedRows, Block, Course, Fit, summable
 from hearthstat.learning.ensemble import FittedTrees, Tree, TreeEnsemble, within_node_limit
 from hearthstat.learning.grove import Grove, Growth
 from hearthstat.learning.tuning import MAX_BINS, NO_FOLD, Point, Search, TrainingSet
@@ -35,18 +35,22 @@ def tune_forest(train: TrainingSet, points: Sequence[Point], seed: int) -> Searc
     """
     journal, binned = train.journal("forest", seed=seed, bins=MAX_BINS), cache(partial(BinnedRows.of, train))
 
-    def cross_validate(rows: BinnedRows, family: Sequence[Point], fold: int) -> None:
-        if pending := journal.unfinished(family, [fold]):
-            bagger = _Bagger.of(train, rows, pending, fold, seed)
-            errors = rows.run(bagger, bagger.held_out_errors)
-            scores = (train.fold_score(fold, errors[point["trees"], point["max_depth"]]) for point in pending)
-            journal.record((point, fold, score) for point, score in zip(pending, scores))
+    def cross_validate(rows: BinnedRows, families: Sequence[Sequence[Point]]) -> None:
+        tasks = ((journal.unfinished(family, [fold]), fold) for family in families for fold in train.folds)
+        pending = [(family, fold) for family, fold in tasks if family]
+
+        def record(index: int, errors: dict[tuple[int, int], float]) -> None:
+            family, fold = pending[index]
+            scores = (train.fold_score(fold, errors[point["trees"], point["max_depth"]]) for point in family)
+            journal.record((point, fold, score) for point, score in zip(family, scores))
+
+        baggers = (_Bagger.of(train, rows, family, fold, seed) for family, fold in pending)
+        rows.run_all([Fit(bagger, bagger.held_out_errors) for bagger in baggers], record)
 
     for bins in set(map(_bins, journal.unfinished(points, train.folds))):
         rows, alike = binned(bins), [point for point in points if _bins(point) == bins]
         leaf_sizes = sorted({point["min_leaf"] for point in alike})
-        families = [[point for point in alike if point["min_leaf"] == size] for size in leaf_sizes]
-        rows.side_by_side(partial(cross_validate, rows, family, fold) for family in families for fold in train.folds)
+        cross_validate(rows, [[point for point in alike if point["min_leaf"] == size] for size in leaf_sizes])
 
     def refit(point: Point) -> FittedTrees:
         return fit_forest(train, binned(_bins(point)), point, seed)
@@ -59,7 +63,7 @@ def fit_forest(
 ) -> FittedTrees:
     """Fit one forest. A split keeps the value that it would have as a leaf."""
     bagger = _Bagger.of(train, rows, [point], without_fold, seed)
-    trees = rows.run(bagger, partial(bagger.fitted_trees, rows.edges))
+    trees = rows.run(Fit(bagger, partial(bagger.fitted_trees, rows.edges)))
     ensemble, totals = TreeEnsemble(train.names, tuple(Tree(*parts) for parts in trees)), train.fold_totals
     # Rounding must not take the mean of the trees outside the range of the labels.
     link = f"greatest(least(score, {literal(totals.highest.max())}), {literal(totals.lowest.min())})"
@@ -125,31 +129,33 @@ class _Bagger:
         outputs = running / np.maximum(stand.sizes, 1)[:, None]
         return np.square((outputs > 0.5 if self.classify else outputs) - block.labels[unseen]).sum(axis=2).ravel()
 
-    def held_out_errors(self, grow: Grow) -> dict[tuple[int, int], float]:
+    def held_out_errors(self) -> Course[dict[tuple[int, int], float]]:
         """The summed squared error for each size and depth."""
-        return {
-            (size, depth): error
-            for stand, tally in self._grown(grow)
-            for depth, errors in zip(self.depths, tally.reshape(len(self.depths), -1).tolist())
-            for size, error in zip(stand.sizes.tolist(), errors)
-            if size in self.sizes
-        }
-
-    def fitted_trees(self, edges: Sequence[np.ndarray], grow: Grow) -> list[tuple]:
+        wanted = {}
+        for stand in self._stands():
+            tally = yield stand
+            for size, errors in zip(stand.sizes.tolist(), tally.reshape(len(self.depths), -1).T.tolist()):
+                if size in self.sizes:
+                    wanted |= {(size, depth): error for depth, error in zip(self.depths, errors)}
+        return wanted
+
+    def fitted_trees(self, edges: Sequence[np.ndarray]) -> Course[list[tuple]]:
         """The trees of the largest forest, with values that add up to their mean."""
-        trees = (
-            stand.to_tree(tree, edges, stand.means / self.sizes[-1], stand.total.imag)
-            for stand, _ in self._grown(grow)
-            for tree in np.flatnonzero(stand.total.imag[: stand.trees])
-        )
-        return list(map(tuple, within_node_limit(islice(trees, self.sizes[-1]))))
-
-    def _grown(self, grow: Grow) -> Iterator[tuple[_Stand, np.ndarray]]:
+        trees, nodes = [], 0
+        for stand in self._stands():
+            yield stand
+            for tree in np.flatnonzero(stand.total.imag[: stand.trees])[: self.sizes[-1] - len(trees)]:
+                trees.append(stand.to_tree(tree, edges, stand.means / self.sizes[-1], stand.total.imag))
+                nodes = within_node_limit(nodes + len(trees[-1].left))
+        return list(map(tuple, trees))
+
+    def _stands(self) -> Iterator[_Stand]:
+        """The stands of the largest forest. Each must have grown before the next is asked for."""
         size = 0
         for number in count():
             chance = np.random.default_rng([self.seed, number])
             stand = _Stand(TREES_PER_GROVE, np.arange(len(self.bins)), self.bins, self.growth, chance)
             stand.earlier = size
-            yield stand, grow(stand)
+            yield stand
             if (size := stand.sizes[-1]) >= self.sizes[-1]:
                 return

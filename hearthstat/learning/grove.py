@@ -89,6 +89,11 @@ class Grove:
         """The length of a node's histogram."""
         return int(self._starts[-1])
 
+    @property
+    def families(self) -> np.ndarray:
+        """The parent of each counted node; a root is its own."""
+        return self.parent[self.open[: self.counted]]
+
     def histograms(self, walks: Iterable[Walk]) -> np.ndarray:
         """The sums of the slopes, by counted nodes and cells."""
         is_counted, first_cells = np.zeros(len(self.left), bool), np.zeros(len(self.left), np.intp)
@@ -186,6 +191,18 @@ class Grove:
             self._drawn = self._chance.random((len(nodes), len(self.columns))).argsort() < self.growth.columns_per_node
 
 
+def pack_histogram(histogram: np.ndarray) -> bytes:
+    """A bitmap of the cells that are not zero, followed by their sums. Deep nodes fill few of their cells."""
+    filled = histogram != 0
+    return np.packbits(filled).tobytes() + histogram[filled].tobytes()
+
+
+def add_histogram(sums: np.ndarray, packed: bytes) -> None:
+    """Add a packed histogram to one with as many cells."""
+    bitmap = np.frombuffer(packed, np.uint8, -(-len(sums) // 8))
+    sums[np.flatnonzero(np.unpackbits(bitmap).view(bool))] += np.frombuffer(packed[len(bitmap) :], complex)
+
+
 def _pick(table: np.ndarray, places: np.ndarray) -> np.ndarray:
     """Entries of a flattened table. All places are in range, and this mode is the fastest way to say so."""
     return table.take(places, mode="wrap")

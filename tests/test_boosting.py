@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from itertools import islice
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ import pytest
 from hearthstat.learning import binned_rows, ensemble
 from hearthstat.learning.binned_rows import BinnedRows, summable
 from hearthstat.learning.boosting import BoostingPlan, early_stopping, fit_boosting, tune_boosting
-from hearthstat.learning.grove import Grove, Growth, Walk
+from hearthstat.learning.grove import Grove, Growth, Walk, add_histogram, pack_histogram
 from hearthstat.learning.tuning import grid, training_set
 from hearthstat.runtime import scratch_space
 from tests.plain_trees import boosted_margins
@@ -86,6 +87,50 @@ def test_spread_rows_give_the_same_trees_even_if_their_cache_is_lost(spark, feat
     assert tuples(spread.model.node_table) == nodes
 
 
+def test_spread_points_share_their_passes_and_end_one_by_one(spark, features, target, spread_fits, monkeypatch):
+    train = training_set(matrix_rows(spark, features, target), NAMES, "label", classify=False)
+    # A rate of 3 overshoots, so those points run out of patience in the second round.
+    plan = BoostingPlan(grid(learning_rate=(0.1, 3), max_depth=(1, 2), column_share=(0.6, 1)), 3, 1)
+    undivided = tune_boosting(train, plan, seed=1)
+    spread_fits()
+    monkeypatch.setattr(binned_rows, "scratch_space", rounds := Mock(wraps=scratch_space))
+    spread = tune_boosting(train, plan, seed=1)
+    assert list(map(len, spread.losses)) == [3] * 4 + [2] * 4 and rounds.call_count == 3
+    for curves, expected in zip(spread.fold_losses, undivided.fold_losses):
+        np.testing.assert_allclose(curves, expected, rtol=1e-13)
+
+
+def test_only_as_many_points_share_passes_as_the_cache_holds(spark, features, target, spread_fits, monkeypatch):
+    train = training_set(matrix_rows(spark, features, target), NAMES, "label", classify=False)
+    plan = BoostingPlan(grid(learning_rate=(0.3, 0.1, 0.2), max_depth=(1,)), 1, 1)
+    undivided = tune_boosting(train, plan, seed=1)
+    spread_fits()
+    monkeypatch.setattr(binned_rows, "SHARED_ROWS_PER_CORE", 1500 // spark.sparkContext.defaultParallelism)
+    monkeypatch.setattr(binned_rows, "scratch_space", rounds := Mock(wraps=scratch_space))
+    np.testing.assert_allclose(tune_boosting(train, plan, seed=1).fold_losses, undivided.fold_losses, rtol=1e-13)
+    assert rounds.call_count == 2
+
+
+def test_a_stop_keeps_the_spread_points_that_had_ended(spark, features, target, spread_fits, monkeypatch, tmp_path):
+    spread_fits()
+    train = training_set(matrix_rows(spark, features, target), NAMES, "label", False, journal_dir=str(tmp_path))
+    plan = BoostingPlan([STUMPS, STUMPS | {"learning_rate": 3}], 3, 1)
+    two_rounds = [scratch_space(spark), scratch_space(spark), InterruptedError]
+    monkeypatch.setattr(binned_rows, "scratch_space", Mock(side_effect=two_rounds))
+    with pytest.raises(InterruptedError):
+        tune_boosting(train, plan, seed=1)
+    journal = train.journal("boosted", seed=1, rounds=3, patience=1, bins=plan.max_bins)
+    assert journal.unfinished(plan.points, train.folds) == [STUMPS]
+
+
+@pytest.mark.parametrize("filled", [[], [0], [3, 8, 20]])
+def test_only_the_filled_cells_of_a_histogram_travel(filled):
+    histogram, sums = np.zeros(21, complex), np.ones(21, complex)
+    histogram[filled] = [1j, -2, 3 + 4j][: len(filled)]
+    add_histogram(sums, packed := pack_histogram(histogram))
+    assert sums.tolist() == (histogram + 1).tolist() and len(packed) == 3 + 16 * len(filled)
+
+
 def test_missing_histograms_are_an_error(spark, features, target, spread_fits):
     spread_fits()
     train = training_set(matrix_rows(spark, features, target), NAMES, "label", classify=False)
@@ -113,7 +158,9 @@ def test_rounded_slopes_add_up_alike_in_any_order():
     assert rounded.cumsum()[-1] == np.sort(rounded).cumsum()[-1] and np.abs(rounded - values).max() < 1e-11
 
 
-def test_a_model_too_large_to_ship_is_refused(monkeypatch):
+def test_a_model_too_large_to_ship_is_refused(spark, features, target, spread_fits, monkeypatch):
+    spread_fits()
     monkeypatch.setattr(ensemble, "MAX_MODEL_NODES", 5)
+    train = training_set(matrix_rows(spark, features, target), NAMES, "label", classify=False)
     with pytest.raises(ValueError, match="more than 5 nodes"):
-        list(ensemble.within_node_limit([ensemble.Tree(*np.zeros((6, 3)))] * 2))
+        fit_boosting(train, BinnedRows.of(train, 8), STUMPS | {"rounds": 1000}, seed=1)
