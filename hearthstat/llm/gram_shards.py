@@ -113,11 +113,10 @@ def decode_counts(codes: np.ndarray, uncoded: np.ndarray) -> tuple[np.ndarray, n
     return np.vstack([CODED_COUNTS, uncoded]), rows
 
 
-def pack_entries(entries: np.ndarray) -> bytes:
-    """Entries by ascending key, at about four bytes each."""
-    steps = np.diff(entries["key"])
-    narrow = steps.astype(np.min_scalar_type(steps.max(initial=0)))
-    return compress([entries["key"][:1], narrow, *encode_counts(entries["counts"])])
+def pack_entries(keys: np.ndarray, codes: np.ndarray, uncoded: np.ndarray) -> bytes:
+    """Ascending keys with their encoded counts, at about four bytes each."""
+    steps = np.diff(keys)
+    return compress([keys[:1], steps.astype(np.min_scalar_type(steps.max(initial=0))), codes, uncoded])
 
 
 def unpack_entries(cell: pa.Scalar) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -126,6 +125,21 @@ def unpack_entries(cell: pa.Scalar) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return np.concatenate([first, steps], dtype=np.int64).cumsum(), codes, uncoded
 
 
+def add_entries(keys: np.ndarray, codes: np.ndarray, uncoded: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different keys in ascending order, and the sums of their encoded counts.
+
+    Most keys come once, or once with their own count and once with their followers. Those are never decoded.
+    """
+    firsts, numbers = distinct(keys)
+    later = np.flatnonzero(firsts.take(numbers) != np.arange(len(keys)))
+    second_codes = np.zeros(len(firsts), np.uint8)
+    second_codes[numbers.take(later)] = codes.take(later)
+    sums = _sums_of_codes()[codes.take(firsts), second_codes]
+    sums[np.bincount(numbers) > 2] = UNCODED
+    (table, rows), rest = decode_counts(codes, uncoded), np.flatnonzero(sums.take(numbers) == UNCODED)
+    return keys.take(firsts), sums, entries_of(numbers.take(rest), table.take(rows.take(rest), axis=0))["counts"]
+
+
 def look_up(shard: pa.ChunkedArray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The encoded counts of some keys in a shard's packed cell, if it has one. Unknown keys count nothing."""
     if not (len(shard) and len(keys)):
@@ -137,6 +151,14 @@ def look_up(shard: pa.ChunkedArray, keys: np.ndarray) -> tuple[np.ndarray, np.nd
     return found, table.take(rows.take(places.compress(found == UNCODED)), axis=0)
 
 
+def _sums_of_codes() -> np.ndarray:
+    """For any two codes, that of their summed counts."""
+    sums, _ = encode_counts(np.concatenate(CODED_COUNTS[:, None] + CODED_COUNTS))
+    sums = sums.reshape(len(CODED_COUNTS), -1)
+    sums[UNCODED] = sums[:, UNCODED] = UNCODED
+    return sums
+
+
 def _places_among(known: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Where keys would stand among ascending ones. Hashes are even, so their high bits lead to within a few places."""
     keys = keys.clip(known[0], known[-1])

@@ -211,8 +211,10 @@ def _sent(keys: np.ndarray, records: np.ndarray, ranges: int) -> pa.RecordBatch:
 def _packed(entries: np.ndarray, shards: int) -> pa.RecordBatch:
     """Entries by ascending key, as one packed cell for each of their shards."""
     numbers, bounds = gram_shards.shard_runs(entries["key"], shards)
-    cells = pa.array([gram_shards.pack_entries(entries[start:stop]) for start, stop in pairwise(bounds)], pa.binary())
-    return pa.record_batch({"shard": numbers, "cell": cells, "kind": np.full(len(cells), PACKED, np.int32)})
+    runs = (entries[start:stop] for start, stop in pairwise(bounds))
+    cells = [gram_shards.pack_entries(run["key"], *gram_shards.encode_counts(run["counts"])) for run in runs]
+    kinds = np.full(len(cells), PACKED, np.int32)
+    return pa.record_batch({"shard": numbers, "cell": pa.array(cells, pa.binary()), "kind": kinds})
 
 
 def _occurrences(
@@ -262,11 +264,9 @@ def _spend(keys: np.ndarray, grams: np.ndarray, ranges: int, shards: int) -> Ite
 
 
 def _merge(shard: pa.Table) -> pa.Table:
-    keys, codes, uncoded = map(np.concatenate, zip(*map(gram_shards.unpack_entries, shard["cell"])))
-    table, rows = gram_shards.decode_counts(codes, uncoded)
-    entries = entries_of(keys, table.take(rows, axis=0))
-    cell = gram_shards.pack_entries(entries)
-    return pa.table({"shard": shard["shard"][:1], "cell": [cell], "entries": [len(entries)]})
+    keys, *counts = gram_shards.add_entries(*map(np.concatenate, zip(*map(gram_shards.unpack_entries, shard["cell"]))))
+    cell = gram_shards.pack_entries(keys, *counts)
+    return pa.table({"shard": shard["shard"][:1], "cell": [cell], "entries": [len(keys)]})
 
 
 def _of_kind(cells: pa.Table, kind: int) -> pa.Table:

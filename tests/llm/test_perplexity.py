@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hearthstat.llm import kneser_ney, perplexity
-from hearthstat.llm.gram_shards import distinct
+from hearthstat.llm.gram_shards import add_entries, decode_counts, distinct, encode_counts
 from hearthstat.llm.perplexity import filter_by_perplexity, train_on_trusted
 from hearthstat.llm.queries import perplexity_verdicts, read_table
 from tests.llm.corpus import ODD_TEXTS, carried, prose, sample, words_of
@@ -146,6 +146,18 @@ def test_keys_that_differ_only_in_their_low_bits_stay_apart():
         assert found.tolist() == expected.tolist()
 
 
+@pytest.mark.parametrize("size", [0, 1, 5000])
+def test_encoded_counts_add_up_like_plain_ones(size):
+    chance = np.random.default_rng(size)
+    keys, (own, one, two) = chance.integers(0, 3000, size), chance.integers(0, [[5], [23], [4]], (3, size))
+    more = chance.random(size) < 0.05
+    counts = np.column_stack([own, one + 2 * two + 7 * more, one, two, more]).astype(np.float32)
+    different, *sums = add_entries(keys, *encode_counts(counts))
+    table, rows = decode_counts(*sums)
+    assert different.tolist() == sorted(set(keys))
+    assert table[rows].tolist() == [counts[keys == key].sum(axis=0).tolist() for key in different]
+
+
 def test_empty_tables(table):
     model = train_on_trusted(table(TEXTS, []), order=2)
     assert filter_by_perplexity(table(TEXTS, []), model).collect() == []
