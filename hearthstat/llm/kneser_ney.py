@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthstat.llm import gram_shards
-from hearthstat.llm.gram_shards import ENTRY, KEY_BITS, distinct, entries_of, from_cells, to_cells
+from hearthstat.llm.gram_shards import ENTRY, KEY_BITS, compress, decompress, distinct, entries_of, from_cells, to_cells
 from hearthstat.llm.staging import Staging, store_bucketed
 from hearthstat.llm.words import GOLDEN, Words, mix, places_within, use_small_batches
 from hearthstat.operators.joins import union_all
@@ -38,6 +38,8 @@ MAX_PASSES = 10
 MERGE_STEPS = 4
 SHARDS_PER_BUCKET = 3
 
+# One row for each batch of training texts.
+NUMBERED_TEXTS = "bytes bigint, text_hashes binary, tokens binary"
 # What a cell holds: n-grams or entries that a range of keys has still to add up, or packed entries of a shard.
 GRAMS, ENTRIES, PACKED = range(3)
 CELLS = "shard int, cell binary, kind int"
@@ -63,7 +65,8 @@ def train_kneser_ney(texts: DataFrame, order: int) -> LanguageModel:
         raise ValueError("a model's order is at least 1")
     use_small_batches(texts.sparkSession)
     with Staging(texts.sparkSession) as staging:
-        texts = staging.store(texts.selectExpr("text", "octet_length(text) AS bytes", *HASHES))
+        numbered = texts.selectExpr("text", *HASHES).mapInArrow(partial(_number_tokens, order=order), NUMBERED_TEXTS)
+        texts = staging.store(numbered)
         size = texts.select(F.sum("bytes")).first()[0] or 1
         # A pass has only its share of the n-grams, so it deals them into wider ranges, each of which is several shards.
         passes = min(math.ceil(size / PASS_BYTES), MAX_PASSES)
@@ -75,9 +78,10 @@ def train_kneser_ney(texts: DataFrame, order: int) -> LanguageModel:
 
         slices = []
         for part in range(passes):
-            cells = texts.mapInArrow(partial(_occurrences, order=order, ranges=ranges, part=part, passes=passes), CELLS)
+            of_pass = partial(_occurrences, order=order, ranges=ranges, part=part, passes=passes)
+            cells = texts.select("tokens").mapInArrow(of_pass, CELLS)
             slices.append(staging.store(counted(reduce(counted, range(order, 1, -1), cells), 1, complete=False)))
-        learnt = texts.select("text_hash").mapInArrow(partial(_learnt_texts, ranges=ranges), CELLS)
+        learnt = texts.select("text_hashes").mapInArrow(partial(_learnt_texts, ranges=ranges), CELLS)
         unigrams = staging.store(counted(union_all([*slices, learnt]).where(f"kind != {PACKED}"), 1))
         staging.discard(texts)
 
@@ -172,7 +176,7 @@ def _tokens(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     tokens = np.full(sizes.sum(), START, np.uint64)
     tokens[sizes.cumsum() - 1] = END
     marks_before = (np.arange(len(sizes)) * order + order - 1).repeat(words.counts)
-    tokens[np.arange(len(marks_before)) + marks_before] = words.hashes()
+    tokens[np.arange(len(marks_before)) + marks_before] = _key(words.hashes())
     return tokens, sizes
 
 
@@ -217,24 +221,40 @@ def _packed(entries: np.ndarray, shards: int) -> pa.RecordBatch:
     return pa.record_batch({"shard": numbers, "cell": pa.array(cells, pa.binary()), "kind": kinds})
 
 
+def _number_tokens(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
+    """Each batch as its ascending vocabulary and its tokens' numbers in it, so that no pass splits or hashes words."""
+    for batch in batches:
+        tokens, sizes = _tokens(batch["text"], order)
+        firsts, numbers = distinct(tokens.view(np.int64))
+        steps = np.diff(tokens.take(firsts), prepend=np.uint64(0))
+        cell = compress([_unsigned(batch["language"]), sizes, steps, numbers.astype(np.int32)])
+        size, hashes = pc.sum(pc.binary_length(batch["text"])).as_py(), _unsigned(batch["text_hash"]).tobytes()
+        yield pa.record_batch({"bytes": [size], "text_hashes": [hashes], "tokens": [cell]})
+
+
 def _occurrences(
     batches: Iterator[pa.RecordBatch], order: int, ranges: int, part: int, passes: int
 ) -> Iterator[pa.RecordBatch]:
-    """The highest n-grams of one pass, counted over as many batches as there are passes."""
-
-    def of_batch(batch: pa.RecordBatch) -> np.ndarray:
-        tokens, sizes = _tokens(batch["text"], order)
-        places = np.flatnonzero(((np.roll(tokens, min(order - 1, 1)) >> 32) * passes >> 32 == part) & (tokens != START))
-        languages = _unsigned(batch["language"]).repeat(np.diff(np.searchsorted(places, sizes.cumsum()), prepend=0))
-        return np.column_stack([np.ones_like(languages), languages, *(tokens[places - back] for back in range(order))])
-
-    for some in batched(map(of_batch, batches), passes):
+    """The highest n-grams of one pass, counted over as many batches of texts as there are passes."""
+
+    def of_texts(cell: pa.Scalar) -> np.ndarray:
+        languages, sizes, steps, numbers = decompress(cell)
+        vocabulary = steps.cumsum()
+        low, high = np.searchsorted(vocabulary.view(np.int64) * passes >> KEY_BITS, [part, part + 1]).tolist()
+        predicted = numbers >= int(np.sum(vocabulary <= START))
+        places = np.flatnonzero(np.roll((low <= numbers) & (numbers < high), min(order - 1, 1)) & predicted)
+        languages = languages.repeat(np.diff(np.searchsorted(places, sizes.cumsum()), prepend=0))
+        tokens = (vocabulary.take(numbers.take(places - back)) for back in range(order))
+        return np.column_stack([np.ones_like(languages), languages, *tokens])
+
+    for some in batched((of_texts(cell) for batch in batches for cell in batch["tokens"]), passes):
         yield _sent(*_summed(np.vstack(some)), ranges)
 
 
 def _learnt_texts(batches: Iterator[pa.RecordBatch], ranges: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        entries = entries_of(_key(_unsigned(batch["text_hash"])), np.ones((len(batch), 1)))
+        keys = _key(from_cells(batch["text_hashes"], np.dtype(np.uint64)))
+        entries = entries_of(keys, np.ones((len(keys), 1)))
         yield _sent(entries["key"], entries, ranges)
 
 
