@@ -23,6 +23,7 @@ from hearthstat.llm import gram_shards
 from hearthstat.llm.gram_shards import ENTRY, KEY_BITS, compress, decompress, distinct, entries_of, from_cells, to_cells
 from hearthstat.llm.staging import Staging, store_bucketed
 from hearthstat.llm.words import GOLDEN, Words, mix, places_within, use_small_batches
+from hearthstat.llm.workers import settle_worker
 from hearthstat.operators.joins import union_all
 
 # Tokens that no word has. How many n-grams of an order count 1 to 4 is kept as the count of a tally token.
@@ -247,6 +248,7 @@ def _occurrences(
         tokens = (vocabulary.take(numbers.take(places - back)) for back in range(order))
         return np.column_stack([np.ones_like(languages), languages, *tokens])
 
+    settle_worker()
     for some in batched((of_texts(cell) for batch in batches for cell in batch["tokens"]), passes):
         yield _sent(*_summed(np.vstack(some)), ranges)
 
@@ -260,6 +262,7 @@ def _learnt_texts(batches: Iterator[pa.RecordBatch], ranges: int) -> Iterator[pa
 
 def _count(cells: pa.Table, n: int, complete: bool, ranges: int, shards: int) -> pa.Table:
     """Add up the n-grams and entries of one range. N-grams whose counts are not ``complete`` stay what they are."""
+    settle_worker()
     keys, grams = _summed(from_cells(_of_kind(cells, GRAMS)["cell"], np.dtype((np.uint64, n + 2))))
     arrived = from_cells(_of_kind(cells, ENTRIES)["cell"], ENTRY)
     made = _spend(keys, grams, ranges, shards) if complete else [_sent(keys, grams, ranges)]

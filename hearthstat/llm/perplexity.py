@@ -34,6 +34,7 @@ from hearthstat.llm.joins import attach
 from hearthstat.llm.kneser_ney import HASHES, LanguageModel, keys_to_score, log_probabilities, train_kneser_ney
 from hearthstat.llm.staging import Staging, store
 from hearthstat.llm.words import flat_bytes, use_small_batches
+from hearthstat.llm.workers import settle_worker
 from hearthstat.operators.columns import derive
 from hearthstat.operators.joins import union_all
 
@@ -146,6 +147,7 @@ def _losses(texts: DataFrame, model: LanguageModel, size: float) -> DataFrame:
 
 
 def _ask(batches: Iterator[pa.RecordBatch], order: int, shards: int) -> Iterator[pa.RecordBatch]:
+    settle_worker()
     for texts in batches:
         keys, sizes = keys_to_score(texts, order)
         firsts, places = distinct(keys)
@@ -159,6 +161,7 @@ def _ask(batches: Iterator[pa.RecordBatch], order: int, shards: int) -> Iterator
 
 
 def _answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
+    settle_worker()
     questions, is_layout = questions.select(range(4)), questions["is_layout"].to_numpy()
     lookups, layouts = questions.filter(~is_layout), questions.filter(is_layout)
     data, byte_bounds = flat_bytes(lookups["cell"].combine_chunks())
@@ -171,6 +174,7 @@ def _answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
 
 
 def _interpolate(answers: pa.Table, order: int) -> pa.Table:
+    settle_worker()
     answers = answers.sort_by([("is_layout", "descending"), ("shard", "ascending")])
     text_keys, sizes, places = decompress(answers["cell"][0])
     counts = decode_counts(from_cells(answers["cell"][1:], np.dtype(np.uint8)), from_cells(answers["uncoded"], COUNTS))

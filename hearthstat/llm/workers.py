@@ -1,0 +1,24 @@
+"""Memory settings for Python workers that run many short tasks on large arrays."""
+
+from __future__ import annotations
+
+import gc
+
+import numpy as np
+
+# A task on arrays makes far fewer objects than this, and importing its libraries far more.
+MAX_TASK_OBJECTS = 10_000
+# The GNU allocator reuses freed blocks up to the size of the largest that it has seen, if that was under 32 MB.
+REUSED_BLOCK_BYTES = 31 * 2**20
+
+
+def settle_worker() -> None:
+    """Spare this process two costs that would recur with every task and batch.
+
+    Spark collects garbage after each task, and need not search the objects of the imported libraries for it. Working
+    arrays need not go back to the system, only to be cleared and mapped again for the next batch.
+    """
+    if len(gc.get_objects()) > MAX_TASK_OBJECTS:
+        gc.collect()
+        gc.freeze()
+    np.empty(REUSED_BLOCK_BYTES, np.uint8)
