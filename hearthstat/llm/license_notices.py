@@ -10,6 +10,9 @@ class Notice(NamedTuple):
 
     A block of text matches if it contains the share ``threshold`` of the template's different words, in any order,
     and among them all of ``required``. A ``verbatim`` notice matches only where all its words stand in a row.
+
+    A license that adds terms to another often quotes its name. It then ``narrows`` that one's label, which a match
+    does not give if it ends inside a match of the narrower license.
     """
 
     label: str
@@ -17,6 +20,7 @@ class Notice(NamedTuple):
     required: str = ""
     threshold: float = 0.8
     verbatim: bool = False
+    narrows: str = ""
 
 
 PHRASES = (
@@ -38,9 +42,10 @@ TEMPLATES = (
     Notice("agpl", "under the GNU Affero General Public License", "gnu affero"),
     Notice("gfdl", "under the GNU Free Documentation License", "gnu documentation"),
     Notice("cc-by", "licensed under a Creative Commons Attribution License", "commons attribution"),
-    Notice("cc-by-nc", "licensed under a Creative Commons Attribution-NonCommercial License", "noncommercial"),
-    Notice("cc-by-sa", "licensed under a Creative Commons Attribution-ShareAlike License", "sharealike"),
-    Notice("cc-by-nd", "licensed under a Creative Commons Attribution-NoDerivatives License", "noderivatives"),
+    *(
+        Notice(label, f"licensed under a Creative Commons Attribution-{term} License", term, narrows="cc-by")
+        for label, term in (("cc-by-nc", "NonCommercial"), ("cc-by-sa", "ShareAlike"), ("cc-by-nd", "NoDerivatives"))
+    ),
     Notice("cc0", "CC0 1.0 Universal Public Domain Dedication", "cc0"),
     Notice("unlicense", "This is free and unencumbered software released into the public domain", "unencumbered"),
     Notice("all-rights-reserved", "All rights reserved"),

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthstat.functions.syntax import array_of
+from hearthstat.functions.syntax import array_of, literal, one_of
 from hearthstat.llm.frames import Carried, digest
 from hearthstat.llm.joins import attach
 from hearthstat.llm.license_notices import NOTICES, Notice
@@ -48,7 +48,8 @@ def scan_licenses(docs: DataFrame, notices: Sequence[Notice] = NOTICES) -> DataF
     A match has its ``label``, its ``first_word`` and ``last_word``, the share of the template that it contains as
     ``score``, and whether it is ``verbatim``. For each template, a block starts every ``stride`` words and is twice as
     long, the stride being the least power of two from ``MIN_STRIDE`` up that holds the template. So no stretch of its
-    length is missed. A verbatim notice matches once at every place where it stands.
+    length is missed. A verbatim notice matches once at every place where it stands. A label is left out if all its
+    matches are part of a narrower license, so a non-commercial text is not also labelled as free to use.
 
     A null or empty text has no words, and a text without matches has score 0. Equal texts get equal results, whatever
     their other columns. An empty table gives an empty one, and input columns named like a result are replaced. A text
@@ -73,7 +74,7 @@ def scan_licenses(docs: DataFrame, notices: Sequence[Notice] = NOTICES) -> DataF
         attach(rows, findings, ["digest"], sizes=findings),
         n_words="n_words",
         matches="matches",
-        labels=F.array_distinct("matches.label"),
+        labels=_labels(notices),
         score=F.coalesce(F.array_max("matches.score"), F.lit(0.0)),
     )
 
@@ -83,6 +84,18 @@ def words_of(text: str) -> list[bytes]:
     return _split(pa.array([text]))[0].to_pylist()
 
 
+def _labels(notices: Sequence[Notice]) -> Column:
+    """The labels of the ``matches``, but for those whose every match ends inside one of a license that narrows it."""
+    labels = "array_distinct(matches.label)"
+    for wider in sorted({notice.narrows for notice in notices if notice.narrows}):
+        narrower = one_of("match.label", (notice.label for notice in notices if notice.narrows == wider))
+        spans = f"transform(filter(matches, match -> {narrower}), match -> sequence(match.first_word, match.last_word))"
+        ends = f"filter(matches, match -> match.label = {literal(wider)}).last_word"
+        stands_alone = f"size(array_except({ends}, flatten({spans}))) > 0"
+        labels = f"filter({labels}, label -> label != {literal(wider)} OR {stands_alone})"
+    return F.expr(labels)
+
+
 def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words of all texts in a row, and how many each text has."""
     data, bounds = flat_bytes(texts)

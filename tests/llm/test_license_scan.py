@@ -33,13 +33,24 @@ def brute_force(text, notices=NOTICES):
     return sorted(matches)
 
 
+def labels_of(matches, notices=NOTICES):
+    narrowed = {
+        (notice.narrows, word)
+        for notice in notices
+        for label, first, last, *_ in matches
+        if label == notice.label
+        for word in range(first, last + 1)
+    }
+    return sorted({label for label, _, last, *_ in matches if (label, last) not in narrowed})
+
+
 def assert_equals_brute_force(docs, notices=NOTICES):
     rows = carried(scan_licenses(docs, notices))
     assert len(rows) == docs.count()
     for row in rows:
         expected = brute_force(row.text, notices)
         assert list(map(tuple, row.matches)) == expected and row.n_words == len(words_of(row.text))
-        assert row.labels == sorted({match[0] for match in expected})
+        assert row.labels == labels_of(expected, notices)
         assert row.score == max((match[3] for match in expected), default=0)
     return rows
 
@@ -56,6 +67,14 @@ def test_notices_worked_by_hand(documents):
     assert {row.text: row.labels for row in assert_equals_brute_force(documents(enumerate(texts)))} == texts
 
 
+def test_a_restricted_license_is_not_also_labelled_as_the_free_one(documents):
+    free = "licensed under a Creative Commons Attribution 4.0 License"
+    restricted = free.replace("Attribution", "Attribution-NonCommercial-ShareAlike")
+    texts = {f"{prose(n, n)} {restricted} {prose(n, 9)}": ["cc-by-nc", "cc-by-sa"] for n in range(17)}
+    texts |= {free: ["cc-by"], f"{free} {prose(0, 20)} {restricted}": ["cc-by", "cc-by-nc", "cc-by-sa"]}
+    assert {row.text: row.labels for row in assert_equals_brute_force(documents(enumerate(texts)))} == texts
+
+
 def test_notices_at_every_offset_among_odd_rows(documents, either_join):
     texts = [f"{prose(n, n)} {notice.text} {prose(n, n % 3)}" for notice in NOTICES for n in range(0, 34, 3)]
     long_text = " ".join(f"{prose(n, 97)} cc by nc" for n in range(1000))
@@ -89,7 +108,7 @@ def test_sample_documents(spark, data_dir):
         base = [match for match in matches if match[4]]
         starts = [match[1] for match in base]
         places = len(base), min(starts, default=None), max(starts, default=None)
-        labels = (",".join(sorted({match[0] for match in some})) for some in (base, matches))
+        labels = (",".join(labels_of(some)) for some in (base, matches))
         expected.append((doc_id, len(words_of(text)), *places, *labels, max((m[3] for m in matches), default=0)))
     assert Counter(map(tuple, license_labels(spark, data_dir).collect())) == Counter(expected)
     assert {"mit", "apache-2", "cc-by-nc", "gpl"} <= {row[-2] for row in expected}
