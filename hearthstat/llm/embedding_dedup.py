@@ -2,8 +2,8 @@
 
 Unit vectors are rotated so that the leading dimensions carry most of their energy. A pair's product is then
 accumulated a block of dimensions at a time. What the remaining dimensions can add is at most the product of their
-norms, so most pairs are given up after the first block. Large labels are divided into overlapping cells first, and
-only the tiles of one cell meet, so that a vector is shuffled a few times however many others there are.
+norms, so most pairs are given up after the first block. All tiles of a label meet, so every link is found at any size.
+A caller who accepts a lower recall can have large labels divided into overlapping cells, within which tiles meet.
 """
 
 from __future__ import annotations
@@ -27,12 +27,16 @@ from hearthstat.llm.staging import Staging, store
 from hearthstat.llm.vector_cells import SINGLE_CELL, Grid, fit_grids
 from hearthstat.operators.columns import derive
 from hearthstat.runtime import task_count
+from hearthstat.workers import settle_worker
 
 GROUP = ("label", "width")
-RECALL = 0.98
 SAMPLE_ROWS = 20_000
 TILE_ROWS = 2048
+# A vector is shuffled once per tile of its cell. Beyond a few tiles they first grow, up to this factor, then multiply.
+FEW_TILES = 4
+MAX_TILE_GROWTH = 8
 STRIP_ROWS = 256
+STRIP_COLUMNS = 2048
 DIMENSION_BLOCKS = 4
 # Tiles are compared in single precision. Pairs this close to the threshold are decided in double precision.
 MARGIN = 1e-3
@@ -42,7 +46,7 @@ def group_similar_vectors(
     vectors: DataFrame,
     threshold: float = 0.93,
     tile_rows: int = TILE_ROWS,
-    recall: float = RECALL,
+    recall: float = 1.0,
     sample_rows: int = SAMPLE_ROWS,
 ) -> DataFrame:
     """Link rows with equal ``label`` whose ``embedding`` has a cosine of at least ``threshold``.
@@ -50,9 +54,10 @@ def group_similar_vectors(
     Adds ``n_links`` (other rows linked directly), ``component_id`` (the smallest ``vec_id`` reachable) and ``kept``.
     Equal vectors are compared once, and a pair of tiles hands on link counts and a spanning forest, not its pairs.
 
-    No link lies below the threshold. A label is divided into cells if that shuffles less than comparing all its tiles.
-    Cells are fitted on at most ``sample_rows`` vectors, take in every row, and overlap enough to find a ``recall`` of
-    the pairs at the very threshold. With a ``recall`` of 1 no label is divided, and every link is found.
+    No link lies below the threshold, and by default every link is found, with work that grows as the square of a
+    label's size. With a ``recall`` below 1, a label is divided into cells if that shuffles less than comparing all its
+    tiles. Cells are fitted on at most ``sample_rows`` vectors, take in every row, and overlap enough to find that share
+    of the pairs at the very threshold.
 
     A null label links with nothing, nor does a vector that is null, empty, zero, or has a null or non-finite
     component. Vectors of different lengths do not link. Repeated rows are copies and link with each other. A null
@@ -188,14 +193,15 @@ def _cells(
 def _tile_pairs(points: DataFrame, tile_rows: int, staging: Staging) -> DataFrame:
     """Each point once for every ``pair`` of tiles that its own ``tile`` takes part in, with its ``earlier`` cells.
 
-    A cell is dealt by hash into tiles of about ``tile_rows``, however crowded it is, and all of those meet.
+    A cell is dealt by hash into tiles of bounded size, however crowded it is, and all of those meet.
     """
     keys, members = [*GROUP, "cell"], points.withColumn("cell", F.explode("cells"))
     crowded = staging.store(members.groupBy(keys).count().where(F.col("count") > tile_rows))
+    few, needed = f"least(ceil(count / {tile_rows}), {FEW_TILES})", f"ceil(count / {tile_rows * MAX_TILE_GROWTH})"
     sized = derive(
         attach(members, crowded, keys, sizes=crowded),
         earlier="filter(cells, other -> other < cell)",
-        tiles=f"coalesce(ceil(count / {tile_rows}), 1)",
+        tiles=f"IF(count IS NULL, 1, greatest({few}, {needed}))",
     )
     tiled = derive(sized, tile="pmod(xxhash64(point), tiles)", partner="explode(sequence(0, tiles - 1))")
     pair = "to_json(struct(label, width, cell, least(tile, partner), greatest(tile, partner))) AS pair"
@@ -204,6 +210,7 @@ def _tile_pairs(points: DataFrame, tile_rows: int, staging: Staging) -> DataFram
 
 def _compare_tiles(tiles: pa.Table, basis: np.ndarray, threshold: float) -> pa.Table:
     """For each point with links in one pair of tiles: to how many rows, and a ``root`` among those connected."""
+    settle_worker()
     points, copies = tiles["point"].to_numpy(), tiles["copies"].to_numpy()
     links, roots = np.zeros(len(points), np.int64), np.arange(len(points))
     for ones, others in _links(tiles, basis, threshold):
@@ -219,8 +226,12 @@ def _links(tiles: pa.Table, basis: np.ndarray, threshold: float) -> Iterator[tup
     axes = _along_axes(vectors, basis)
     side = np.sign(tiles["tile"].to_numpy() - tiles["partner"].to_numpy())
     left, right = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)
-    for start in range(0, len(left), STRIP_ROWS):
-        strip, across = left[start : start + STRIP_ROWS], right if side.any() else right[start:]
+    patches = (
+        (left[start : start + STRIP_ROWS], right[first : first + STRIP_COLUMNS])
+        for start in range(0, len(left), STRIP_ROWS)
+        for first in range(0 if side.any() else start, len(right), STRIP_COLUMNS)
+    )
+    for strip, across in patches:
         rows, columns, cosines = close_pairs(axes[strip], axes[across], threshold - MARGIN)
         ones, others = strip[rows], across[columns]
         linked = cosines >= threshold + MARGIN

@@ -23,8 +23,8 @@ from hearthstat.llm import gram_shards
 from hearthstat.llm.gram_shards import ENTRY, KEY_BITS, compress, decompress, distinct, entries_of, from_cells, to_cells
 from hearthstat.llm.staging import Staging, store_bucketed
 from hearthstat.llm.words import GOLDEN, Words, mix, places_within, use_small_batches
-from hearthstat.llm.workers import settle_worker
 from hearthstat.operators.joins import union_all
+from hearthstat.workers import settle_worker
 
 # Tokens that no word has. How many n-grams of an order count 1 to 4 is kept as the count of a tally token.
 START, END, FIRST_TALLY = 1, 2, 3

@@ -34,9 +34,9 @@ from hearthstat.llm.joins import attach
 from hearthstat.llm.kneser_ney import HASHES, LanguageModel, keys_to_score, log_probabilities, train_kneser_ney
 from hearthstat.llm.staging import Staging, store
 from hearthstat.llm.words import flat_bytes, use_small_batches
-from hearthstat.llm.workers import settle_worker
 from hearthstat.operators.columns import derive
 from hearthstat.operators.joins import union_all
+from hearthstat.workers import settle_worker
 
 # How much text one task looks up in one shard, and how much is worth a pass of its own.
 LANE_BYTES = 16 * 2**20

@@ -61,13 +61,29 @@ def test_cells_find_nearly_all_links_once_and_no_others(with_clashes, either_joi
     vectors = np.vstack([scattered, above, below, crowd, scattered[[1] * 5], scattered[:3], above[:3]])
     labels = [*labels, *labels[:900], *[0] * 70, *[1] * 5, *[2] * 6]
     rows = [(n, vector.tolist(), int(label)) for n, (vector, label) in enumerate(zip(vectors, labels))]
-    result = carried(group_similar_vectors(with_clashes(EMBEDDINGS, rows), 0.93, tile_rows=60, sample_rows=1500))
+    table = with_clashes(EMBEDDINGS, rows)
+    result = carried(group_similar_vectors(table, 0.93, tile_rows=60, recall=0.98, sample_rows=1500))
     found, exact = np.array(sorted(bag(result, *RESULT))), np.array(sorted(brute_force(rows, 0.93)))
     assert np.array_equal(found[:, 0], exact[:, 0]) and np.array_equal(found[-6:], exact[-6:])
     assert (found[:, 1] <= exact[:, 1]).all() and np.array_equal(exact[found[:, 2], 2], exact[:, 2])
     assert found[2:600, 1].sum() >= 0.95 * exact[2:600, 1].sum() and found[2400:2470, 1].min() >= 69
 
 
+def test_a_label_of_many_tiles_loses_no_link_by_default(table):
+    chance = np.random.default_rng(4)
+    scattered = unit_rows(chance.normal(size=(1500, 24)))
+    vectors = np.vstack([scattered, partners_at(scattered, 0.9301, chance)])
+    rows = [(n, vector.tolist(), 0) for n, vector in enumerate(vectors)]
+    result = group_similar_vectors(table(EMBEDDINGS, rows), 0.93, tile_rows=60).collect()
+    assert bag(result, *RESULT) == brute_force(rows, 0.93)
+
+
+def test_tiles_wider_than_a_strip_count_each_link_once(table):
+    rows = [(n, vector.tolist(), 0) for n, vector in enumerate(np.random.default_rng(5).normal(size=(4600, 8)))]
+    result = group_similar_vectors(table(EMBEDDINGS, rows), 0.93, tile_rows=2300).collect()
+    assert bag(result, *RESULT) == brute_force(rows, 0.93)
+
+
 def test_grids_keep_their_recall_while_copies_stay_few():
     chance = np.random.default_rng(3)
     fitted, unseen = (unit_rows(chance.normal(size=(rows, 64))).astype(np.float32) for rows in (8000, 2000))
