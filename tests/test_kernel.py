@@ -6,6 +6,7 @@ import pytest
 from hearthstat.learning.kernel import MAX_GAP, WAVE_COUNTS, KernelModel, fit_kernel, refine_kernel, tune_kernel
 from hearthstat.learning.linear import minimise, squared_hinge_loss, squared_insensitive_loss
 from hearthstat.learning.tuning import grid, training_set
+from hearthstat.runtime import checkpoint
 from tests.support import matrix_rows
 
 NAMES = ("a", "b", "c")
@@ -69,3 +70,22 @@ def test_warm_starts_score_like_cold_ones(problem):
     points = grid(cost=(64.0, 2.0**-6, 1.0), gamma=(0.25,), waves=(16,))
     cold = [tune_kernel(problem[0], [point], seed=1).fold_scores[0] for point in points]
     np.testing.assert_allclose(tune_kernel(problem[0], points, seed=1).fold_scores, cold, atol=1e-3)
+
+
+def test_a_pass_returns_one_hessian_however_many_tasks_count_it(problem, monkeypatch):
+    train, _, loss = problem
+    frequencies, sizes = np.random.default_rng(7).normal(size=(3, 256)), []
+    divided = [checkpoint(train.rows.repartition(tasks)) for tasks in (1, 6)]
+    collect = type(train.rows).collect
+
+    def measured(rows):
+        sizes.append(len(collected := collect(rows)))
+        return collected
+
+    monkeypatch.setattr(type(train.rows), "collect", measured)
+    one, many = (
+        minimise(rows, lambda values: np.cos(values @ frequencies), loss, [0.001], [3], np.zeros(257), 1e-4)
+        for rows in divided
+    )
+    np.testing.assert_allclose(many, one, atol=1e-9)
+    assert set(sizes) == {1}
