@@ -129,3 +129,13 @@ def test_waterfall_steps_need_not_add_up(table):
         (3, "a", "relative", 0.0),
         (4, "end", "total", 88.08),
     ]
+
+
+@pytest.mark.parametrize("spread", [0.05, 1, 45])
+def test_kernel_calls_are_those_of_double_precision_even_at_the_cutoff(spread):
+    generator = np.random.default_rng(12)
+    frequencies, slopes = generator.normal(0, spread, (23, 256)), generator.normal(0, 30, 512)
+    on_cutoff = generator.random((1, 23))
+    model = KernelModel(frequencies, slopes, -KernelModel(frequencies, slopes, 0).predict(on_cutoff)[0])
+    features = on_cutoff + generator.normal(size=(3000, 23)) * np.logspace(-10, 0, 3000)[:, None]
+    assert np.array_equal(model.calls(features), model.predict(features) > 0)
