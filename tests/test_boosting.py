@@ -123,6 +123,39 @@ def test_a_stop_keeps_the_spread_points_that_had_ended(spark, features, target,
     assert journal.unfinished(plan.points, train.folds) == [STUMPS]
 
 
+@pytest.mark.parametrize("unstored_bytes", [0, 5000, 10**6])
+def test_levels_in_portions_give_the_same_trees(spark, features, target, spread_fits, monkeypatch, unstored_bytes):
+    train = training_set(matrix_rows(spark, features, target), NAMES, "label", classify=False)
+    plan = BoostingPlan(grid(learning_rate=(0.3,), max_depth=(2, 4)), 2, 5)
+    undivided = tune_boosting(train, plan, seed=1)
+    nodes = tuples(undivided.model.node_table)
+
+    def scratch_space_after_a_loss(session):
+        for blocks in session.sparkContext._jsc.getPersistentRDDs().values():
+            blocks.unpersist(True)
+        return scratch_space(session)
+
+    spread_fits()
+    monkeypatch.setattr(binned_rows, "scratch_space", scratch_space_after_a_loss)
+    monkeypatch.setattr(binned_rows, "CELLS_PER_PORTION", 80)
+    monkeypatch.setattr(binned_rows, "MAX_UNSTORED_BYTES", unstored_bytes)
+    spread = tune_boosting(train, plan, seed=1)
+    np.testing.assert_allclose(spread.fold_losses, undivided.fold_losses, rtol=1e-13)
+    assert tuples(spread.model.node_table) == nodes
+
+
+def test_a_spread_round_takes_one_job_per_level_and_one_more(spark, features, target, spread_fits):
+    spread_fits()
+    train = training_set(matrix_rows(spark, features, target), NAMES, "label", classify=False)
+    rows, context = BinnedRows.of(train, 8), spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "one tree")
+    try:
+        fit_boosting(train, rows, POINT | {"max_depth": 3, "rounds": 1}, seed=1)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup("one tree")) == 4
+
+
 @pytest.mark.parametrize("filled", [[], [0], [3, 8, 20]])
 def test_only_the_filled_cells_of_a_histogram_travel(filled):
     histogram, sums = np.zeros(21, complex), np.ones(21, complex)
