@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from hearthstat.learning import linear
 from hearthstat.learning.kernel import MAX_GAP, WAVE_COUNTS, KernelModel, fit_kernel, refine_kernel, tune_kernel
 from hearthstat.learning.linear import minimise, squared_hinge_loss, squared_insensitive_loss
 from hearthstat.learning.tuning import grid, training_set
@@ -89,3 +90,24 @@ def test_a_pass_returns_one_hessian_however_many_tasks_count_it(problem, monkeyp
     )
     np.testing.assert_allclose(many, one, atol=1e-9)
     assert set(sizes) == {1}
+
+
+@pytest.mark.parametrize("tasks", [1, 6])
+def test_large_hessians_stay_on_the_executors(problem, monkeypatch, tasks):
+    train, _, loss = problem
+    frequencies, sent = np.random.default_rng(7).normal(size=(3, 256)), []
+    rows, collect = checkpoint(train.rows.repartition(tasks)), type(train.rows).collect
+
+    def measured(summaries):
+        collected = collect(summaries)
+        sent.append(sum(len(row.summary) for row in collected))
+        return collected
+
+    def solve():
+        return minimise(rows, lambda values: np.cos(values @ frequencies), loss, [1e-4, 1e-3], [3], np.zeros(257), 1e-4)
+
+    monkeypatch.setattr(type(train.rows), "collect", measured)
+    in_tasks = solve()
+    assert len(sent) > 2 and max(sent) < 6 * 257 * 8
+    monkeypatch.setattr(linear, "MAX_COLLECTED_BYTES", 2**30)
+    np.testing.assert_allclose(in_tasks, solve(), atol=1e-9)
