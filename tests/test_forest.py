@@ -1,11 +1,14 @@
 """Forests against those of MLlib, and running scores against whole forests."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
 
+from hearthstat.learning import binned_rows
 from hearthstat.learning.binned_rows import BinnedRows
 from hearthstat.learning.ensemble import load_ensemble
 from hearthstat.learning.forest import fit_forest, tune_forest
@@ -81,3 +84,19 @@ def test_equal_labels_are_never_split(spark, features):
     train = training_set(matrix_rows(spark, features, np.full(600, 0.1)), NAMES, "label", classify=False)
     forest = tune_forest(train, [{"max_depth": 3, "min_leaf": 1, "trees": 7}], seed=1).model
     assert forest.node_table.count() == 7 and set(frame(forest.score(train.rows)).score) == {0.1}
+
+
+@pytest.mark.parametrize("classify", [True, False])
+def test_forests_of_several_leaf_sizes_grow_in_the_same_passes(spark, features, spread_fits, monkeypatch, classify):
+    noisy = features + np.random.default_rng(6).normal(0, 0.3, features.shape)
+    train = training_set(matrix_rows(spark, features, labels_of(noisy, classify)), NAMES, "label", classify)
+    points = grid(max_depth=(2, 5), min_leaf=(1, 4, 30), trees=(3, 12)) + [{"max_depth": 3, "min_leaf": 2, "trees": 4}]
+    undivided = tune_forest(train, points, seed=1)
+    nodes = tuples(undivided.model.node_table)
+    spread_fits()
+    monkeypatch.setattr(binned_rows, "HISTOGRAM_BYTES_PER_TASK", 2**20)
+    monkeypatch.setattr(binned_rows, "CELLS_PER_PORTION", 1000)
+    monkeypatch.setattr(binned_rows, "scratch_space", rounds := Mock(wraps=binned_rows.scratch_space))
+    spread = tune_forest(train, points, seed=1)
+    np.testing.assert_allclose(spread.fold_scores, undivided.fold_scores, rtol=1e-12)
+    assert tuples(spread.model.node_table) == nodes and rounds.call_count == 2
