@@ -5,6 +5,7 @@ from itertools import permutations
 import numpy as np
 import pytest
 
+from hearthstat.learning import shapley
 from hearthstat.learning.attribution_reports import waterfall
 from hearthstat.learning.ensemble import Tree, TreeEnsemble
 from hearthstat.learning.kernel import KernelModel
@@ -139,3 +140,16 @@ def test_kernel_calls_are_those_of_double_precision_even_at_the_cutoff(spread):
     model = KernelModel(frequencies, slopes, -KernelModel(frequencies, slopes, 0).predict(on_cutoff)[0])
     features = on_cutoff + generator.normal(size=(3000, 23)) * np.logspace(-10, 0, 3000)[:, None]
     assert np.array_equal(model.calls(features), model.predict(features) > 0)
+
+
+def test_many_rows_look_their_tree_values_up_in_tables_made_once(spark, ensemble, matrix, settings, monkeypatch):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "700"})
+    leaves, add_leaf = spark.sparkContext.accumulator(0), shapley._add_leaf
+    monkeypatch.setattr(shapley, "_add_leaf", lambda *arguments: (leaves.add(1), add_leaf(*arguments)))
+    many = matrix_rows(spark, np.tile(matrix, (250, 1)), np.zeros(250 * len(matrix))).coalesce(1)
+    explained = frame(explain_trees(ensemble, many)).sort_values("rank")
+    expected = [
+        exact_shapley(lambda known: sum(tree_worth(tree, row, known) for tree in ensemble.trees)) for row in matrix
+    ]
+    np.testing.assert_allclose(np.vstack(explained.phi), np.tile(expected, (250, 1)), atol=1e-12)
+    assert leaves.value == 2 + 8 + 32 + 32
