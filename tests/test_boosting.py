@@ -1,5 +1,6 @@
 """Boosting against a plain loop over rounds, and the laws of its search."""
 
+import gc
 from dataclasses import replace
 from itertools import islice
 from unittest.mock import Mock
@@ -197,3 +198,17 @@ def test_a_model_too_large_to_ship_is_refused(spark, features, target, spread_fi
     train = training_set(matrix_rows(spark, features, target), NAMES, "label", classify=False)
     with pytest.raises(ValueError, match="more than 5 nodes"):
         fit_boosting(train, BinnedRows.of(train, 8), STUMPS | {"rounds": 1000}, seed=1)
+
+
+def test_a_spread_search_lets_go_of_the_groves_of_earlier_rounds(spark, features, target, spread_fits, monkeypatch):
+    spread_fits()
+    train, alive = training_set(matrix_rows(spark, features, target), NAMES, "label", classify=False), []
+
+    def scratch_space_after_a_count(session):
+        gc.collect()
+        alive.append(sum(type(thing) is Grove for thing in gc.get_objects()))
+        return scratch_space(session)
+
+    monkeypatch.setattr(binned_rows, "scratch_space", scratch_space_after_a_count)
+    tune_boosting(train, BoostingPlan([STUMPS], 6, 6), seed=1)
+    assert [count - alive[0] for count in alive] == [0, 1, 1, 1, 1, 1]
