@@ -1,8 +1,10 @@
 """Rows are counted once for all features of a bundle and all groves of a thicket, and give the same trees."""
 
 import numpy as np
+import pytest
 
 from hearthstat.learning.binned_rows import BinnedRows
+from hearthstat.learning.bitmaps import TOP_LEVELS, Bitmaps
 from hearthstat.learning.boosting import fit_boosting
 from hearthstat.learning.bundles import find_bundles
 from hearthstat.learning.grove import Grove, Growth, Walk
@@ -41,3 +43,29 @@ def test_bundled_features_give_the_same_trees(spark, spread_fits):
     rows = BinnedRows.of(train, 300)
     assert [bundle.features for bundle in rows.bundles] == [[0, 2, 3, 4]]
     assert tuples(fit_boosting(train, rows, settings, seed=1).node_table) == nodes
+
+
+@pytest.mark.parametrize("leaf_sizes", [(1,), (1, 4, 40)])
+def test_bitmaps_take_rows_where_single_steps_do(leaf_sizes):
+    chance = np.random.default_rng(4)
+    bins, sampled = chance.integers(16, size=(4, 1003), dtype=np.uint8), chance.random((3, 1003)) < 0.7
+    slopes = bins.sum(axis=0) + chance.integers(9, size=sampled.shape) + 1j
+    growths = [Growth(TOP_LEVELS + 2, 0, leaf, 0) for leaf in leaf_sizes]
+    groves = [Grove(3, np.arange(4), np.full(4, 16), growth, chance) for growth in growths]
+    thicket, block, walks = Thicket(groves, []), Bitmaps(bins), {grove: Walk(bins, slopes, sampled) for grove in groves}
+
+    def best_splits(grove):
+        sums = np.zeros((len(grove.left), grove.cells), complex)
+        grove.count(sums.ravel(), bins, sampled.nonzero()[1], walks[grove].nodes[sampled], slopes[sampled])
+        return grove.best_splits(grove.cumulate(sums[grove.open]), np.arange(len(grove.open)))
+
+    while growing := thicket.groves:
+        route = Route(thicket.frontier)
+        for tree, own in enumerate(sampled):
+            expected = route.follow(bins, tree, np.flatnonzero(own))
+            np.testing.assert_array_equal(route.counted_rows(block, tree, own), expected)
+        thicket.split(list(map(best_splits, growing)))
+        for grove in growing:
+            walks[grove].descend(grove)
+            np.testing.assert_array_equal(grove.leaves(block), walks[grove].nodes)
+    assert groves[0].depth > TOP_LEVELS and groves[0].leaves(Bitmaps(bins[:, :0])).shape == (3, 0)
