@@ -6,10 +6,11 @@ import pytest
 from hearthstat.learning.binned_rows import BinnedRows
 from hearthstat.learning.bitmaps import TOP_LEVELS, Bitmaps
 from hearthstat.learning.boosting import fit_boosting
-from hearthstat.learning.bundles import find_bundles
-from hearthstat.learning.grove import Grove, Growth, Walk
-from hearthstat.learning.thicket import Route, Thicket
+from hearthstat.learning.bundles import Bundle, find_bundles
+from hearthstat.learning.grove import Grove, Growth, Walk, add_histogram, shrink_histograms
+from hearthstat.learning.thicket import Chooser, Route, Thicket
 from hearthstat.learning.tuning import training_set
+from tests.plain_trees import best_split
 from tests.support import matrix_rows, tuples
 
 
@@ -69,3 +70,25 @@ def test_bitmaps_take_rows_where_single_steps_do(leaf_sizes):
             walks[grove].descend(grove)
             np.testing.assert_array_equal(grove.leaves(block), walks[grove].nodes)
     assert groves[0].depth > TOP_LEVELS and groves[0].leaves(Bitmaps(bins[:, :0])).shape == (3, 0)
+
+
+@pytest.mark.parametrize("cell, size", [(3 + 7j, 16), (3 + 256j, 32), (70_000j, 64), (0.5 + 1j, 129), (-1 + 2j, 129)])
+def test_counts_travel_in_few_bytes_and_other_sums_unchanged(cell, size):
+    sums, (shrunk,) = np.ones(8, complex), shrink_histograms(np.full((1, 8), cell))
+    add_histogram(sums, *shrunk)
+    assert set(sums) == {cell + 1} and len(shrunk[0]) == size
+
+
+def test_a_node_finds_its_best_split_from_the_drawn_columns_alone():
+    chance, sizes = np.random.default_rng(5), np.array([9, 3, 12, 5])
+    bins = chance.integers(sizes[:, None], size=(4, 500)).astype(np.uint8)
+    labels, draws = bins.sum(axis=0) + chance.normal(size=500) > 12, chance.integers(1, 9, size=(30, 500))
+    bundle = Bundle([1, 3], np.unique(bins[[1, 3]].T.copy().view("S2")))
+    grove = Grove(30, np.arange(4), sizes, Growth(1, 0, 5, 0, columns_per_node=2), chance)
+    frontier, (trees, rows) = Thicket([grove], [bundle]).frontier, draws.nonzero()
+    histograms, coded = np.zeros((30, frontier.cells), complex), np.vstack([bins, bundle.codes(bins)])
+    frontier.layout.counter.count(histograms.ravel(), coded, rows, trees, (draws * (labels + 1j)).ravel())
+    (splits,) = Chooser(frontier).best_splits(histograms, list(frontier.nodes(0, 30)))
+    for columns, own, gain, *found in zip(grove.drawn, draws, splits.gain, *grove.locate(splits.cell), strict=True):
+        expected, place, cut = best_split(bins[columns].T, own * labels, own, 0, 5)
+        assert found == [columns[place], cut] and gain == pytest.approx(expected)
