@@ -7,7 +7,7 @@ from hearthstat.learning.binned_rows import BinnedRows
 from hearthstat.learning.bitmaps import TOP_LEVELS, Bitmaps
 from hearthstat.learning.boosting import fit_boosting
 from hearthstat.learning.bundles import Bundle, find_bundles
-from hearthstat.learning.grove import Grove, Growth, Walk, add_histogram, shrink_histograms
+from hearthstat.learning.grove import Grove, Growth, Splitter, Walk, add_histogram, shrink_histograms
 from hearthstat.learning.thicket import Chooser, Route, Thicket
 from hearthstat.learning.tuning import training_set
 from tests.plain_trees import best_split
@@ -92,3 +92,21 @@ def test_a_node_finds_its_best_split_from_the_drawn_columns_alone():
     for columns, own, gain, *found in zip(grove.drawn, draws, splits.gain, *grove.locate(splits.cell), strict=True):
         expected, place, cut = best_split(bins[columns].T, own * labels, own, 0, 5)
         assert found == [columns[place], cut] and gain == pytest.approx(expected)
+
+
+def test_a_region_is_searched_again_only_for_leaf_sizes_that_bar_its_best_split(monkeypatch):
+    bins, slopes = np.arange(8)[None], np.array([[9, 9, 9, 0, 0, 0, 0, 0]]) + 1j
+    growths = [Growth(2, 0, leaf, 0) for leaf in (4, 1, 2, 3)]
+    groves = [Grove(1, np.array([0]), np.array([8]), growth, np.random.default_rng(0)) for growth in growths]
+    frontier, histograms = Thicket(groves, []).frontier, groves[0].histograms([Walk(bins, slopes)])
+    expected = [grove.best_splits(grove.cumulate(histograms.copy()), np.arange(1)) for grove in groves]
+    best_splits, searched = Splitter.best_splits, []
+
+    def counted(splitter, cumulated, places):
+        searched.append(len(places))
+        return best_splits(splitter, cumulated, places)
+
+    monkeypatch.setattr(Splitter, "best_splits", counted)
+    found = list(Chooser(frontier).best_splits(histograms, list(frontier.nodes(0, 1))))
+    np.testing.assert_array_equal(found, expected)
+    assert [splits.cell[0] for splits in found] == [3, 2, 2, 2] and sum(searched) == 2
