@@ -1,6 +1,7 @@
 """Boosting against a plain loop over rounds, and the laws of its search."""
 
 import gc
+import pickle
 from dataclasses import replace
 from itertools import islice
 from unittest.mock import Mock
@@ -212,3 +213,33 @@ def test_a_spread_search_lets_go_of_the_groves_of_earlier_rounds(spark, features
     monkeypatch.setattr(binned_rows, "scratch_space", scratch_space_after_a_count)
     tune_boosting(train, BoostingPlan([STUMPS], 6, 6), seed=1)
     assert [count - alive[0] for count in alive] == [0, 1, 1, 1, 1, 1]
+
+
+def test_cached_records_do_not_grow_with_the_number_of_points(spark, features, target, spread_fits, monkeypatch):
+    spread_fits()
+    train = training_set(matrix_rows(spark, features, target), NAMES, "label", classify=False)
+    grow, largest = binned_rows._SpreadGrower.grow, []
+
+    def grow_and_measure(grower, groves):
+        tallies = grow(grower, groves)
+        largest.append(grower._cached.map(pickle.dumps).map(len).max())
+        return tallies
+
+    monkeypatch.setattr(binned_rows._SpreadGrower, "grow", grow_and_measure)
+    for rates in ([0.1], [0.1, 0.2, 0.3, 0.4]):
+        tune_boosting(train, BoostingPlan(grid(learning_rate=rates, max_depth=(1,)), 1, 1), seed=1)
+    assert largest == [largest[0]] * 2
+
+
+def test_the_blocks_outlast_the_first_point_that_ends(spark, features, target, spread_fits, monkeypatch, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "37"})
+    monkeypatch.setattr(binned_rows, "JOINED_BLOCK_ROWS", 50)
+    train = training_set(matrix_rows(spark, features, target), NAMES, "label", classify=False)
+    # A rate of 0 learns nothing, so the point that starts first is the first to run out of patience.
+    plan = BoostingPlan(grid(learning_rate=(0, 0.1, 0.3), max_depth=(2,), row_share=(0.9,)), 4, 1)
+    undivided = tune_boosting(train, plan, seed=1)
+    spread_fits()
+    spread = tune_boosting(train, plan, seed=1)
+    assert list(map(len, spread.losses)) == [2, 4, 4]
+    for curves, expected in zip(spread.fold_losses, undivided.fold_losses):
+        np.testing.assert_allclose(curves, expected, rtol=1e-13)
