@@ -21,9 +21,11 @@ FIGURES_TABLE = "report_figures"
 REJECTED_TABLE = "rejected/report_reissues"
 
 
-def tidy_figures(cells: DataFrame, workbook: Sequence[str] = ISSUE, drop_repeats: bool = False) -> DataFrame:
+def tidy_figures(
+    cells: DataFrame, workbook: Sequence[str] = ISSUE, drop_repeats: bool = False, gathered: bool = False
+) -> DataFrame:
     """One row per workbook, report, year, area and measure, for workbooks of all five kinds."""
-    figures = read_figures(cells, ALL_LAYOUTS, workbook, drop_repeats)
+    figures = read_figures(cells, ALL_LAYOUTS, workbook, drop_repeats, gathered)
     return long_figures(derive(figures, area=repair_name("area", RENAMED_COUNTIES)), ALL_LAYOUTS, workbook)
 
 

@@ -10,12 +10,13 @@ import pytest
 from hearthstat.sources.inputs import SCHEMAS
 from hearthstat.sources.store import TableStore
 from hearthstat.sql_definitions import standalone_sql
+from hearthstat.streaming import report_merge
 from hearthstat.streaming.facility_directory import stream_facility_directory
 from hearthstat.streaming.person_scores import stream_person_scores
 from hearthstat.streaming.report_merge import stream_report_merge
 from hearthstat.streaming.town_totals import stream_town_totals
 from tests.pages import facility, page
-from tests.support import assert_same_rows, run_sql, tuples
+from tests.support import assert_same_rows, plan_of, run_sql, tuples
 from tests.workbooks import areas, labor, reissue
 
 STREAMS = {
@@ -62,6 +63,44 @@ def test_a_workbook_that_fails_late_gives_way_to_the_earlier_issue(spark, table,
     assert tuples(rejected.select("workbook_id", "found")) == [(2, "26")]
 
 
+def test_gathered_cells_are_stored_checked_and_tidied_without_a_shuffle(spark, table, tmp_path, monkeypatch):
+    plans = []
+
+    def noted(rows):
+        plans.append(plan_of(rows).partition("InMemoryRelation")[0])
+        return rows
+
+    store = TableStore(spark, str(tmp_path))
+    append, tidy, check = store.append, report_merge.tidy_figures, report_merge.check_reissues
+    monkeypatch.setattr(store, "append", lambda name, rows, batch_no: append(name, noted(rows), batch_no))
+    monkeypatch.setattr(report_merge, "tidy_figures", lambda cells, **options: noted(tidy(cells, **options)))
+    monkeypatch.setattr(report_merge, "check_reissues", lambda cells: noted(check(cells)))
+    cells = reissue(1, 1, labor(108, "marital", areas(25)))
+    for batch_no in (0, 1):
+        report_merge.apply_cells(store, table(SCHEMAS["report_reissues"], cells[batch_no::2]), batch_no)
+    assert len(plans) == 6 and not any("Exchange" in plan for plan in plans)
+    assert store.read("latest_report_figures").count() == 25 * 12
+
+
+@pytest.mark.parametrize("cells_per_task", [500, 5000], ids=["crowded", "even"])
+def test_repeated_failed_and_unnumbered_workbooks(spark, inputs, tmp_path, monkeypatch, cells_per_task):
+    monkeypatch.setattr(report_merge, "CELLS_PER_TASK", cells_per_task)
+    repeated = reissue(1, 1, labor(108, "marital", areas(25)))
+    failed = reissue(2, 2, labor(108, "marital", areas(24)))
+    unnumbered = reissue(None, 3, labor(107, "marital", areas(25)))
+    latest = stream_report_merge(spark, inputs(report_reissues=repeated * 5 + failed + unnumbered), str(tmp_path))
+    assert tuples(latest.groupBy("workbook_id").count()) == [(None, 25 * 12), (1, 25 * 12)]
+
+    store = TableStore(spark, str(tmp_path))
+    assert store.read("reissued_cells").count() == len(repeated + failed + unnumbered)
+    assert tuples(store.read("reissued_figures").groupBy("workbook_id").count()) == [(None, 1), (1, 25 * 12), (2, 1)]
+    assert tuples(store.read("rejected/latest_report_figures").select("workbook_id", "found")) == [(2, "24")]
+
+
+def test_no_cells_give_no_figures(spark, inputs):
+    assert stream_report_merge(spark, inputs(report_reissues=[])).isEmpty()
+
+
 def test_only_a_newer_usable_page_replaces_its_url(spark, table, inputs, tmp_path):
     data = inputs(directory_pages=[page(1, facility(0, name="old") + facility(1, name="closed"), day=2)])
     assert stream_facility_directory(spark, data, str(tmp_path)).count() == 2
