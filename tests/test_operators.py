@@ -68,6 +68,22 @@ def test_salting_spreads_crowded_keys_and_changes_no_row(spark, settings, many_p
     assert per_task.max() < 0.22
 
 
+def test_only_keys_in_crowded_buckets_are_counted(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 100)
+    fullest, counted = joins._fullest, {}
+
+    def noted(rows, keys, limit):
+        counted[keys[0]] = {row[0] for row in rows.select(*keys).collect()}
+        return fullest(rows, keys, limit)
+
+    monkeypatch.setattr(joins, "_fullest", noted)
+    facts = spark.range(6000).selectExpr("id div 2 AS id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS k")
+    names = spark.range(20).selectExpr("nullif(id % 10, 0) AS k", "id AS name")
+    assert tuples(salted_join(facts, names, ["k"], "left")) == tuples(facts.join(names, "k", "left"))
+    assert {7, None} <= counted["k"] and len(counted["k"]) < 50
+    assert salted_join(facts.where("false"), names, ["k"], "left").isEmpty()
+
+
 def test_rows_are_numbered_across_partitions(table, many_partitions):
     rows = [(None if number % 3 == 0 else number % 7, number) for number in range(500)]
     numbered = number_rows(table("code int, id int", rows), [F.asc_nulls_last("code"), "id"], "position")
